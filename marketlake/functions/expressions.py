@@ -1,0 +1,41 @@
+"""Helpers for writing columns as Spark SQL expressions."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+# One symbol's daily series. With one row per date, the calendar bounds its size however large the table is.
+SERIES = "PARTITION BY symbol ORDER BY date"
+
+
+def exprs(**expressions: str | Column) -> dict[str, Column]:
+    """Named expressions in the form that `withColumns` takes."""
+    return {name: F.expr(value) if isinstance(value, str) else value for name, value in expressions.items()}
+
+
+def named(**expressions: str | Column) -> list[Column]:
+    """Named expressions in the form that `select` and `agg` take."""
+    return [
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in expressions.items()
+    ]
+
+
+def nearest_integer(value: str) -> str:
+    """SQL for a double rounded to a whole number, halves away from zero.
+
+    `round` goes through a decimal string for every row, so it is kept for the exact halves that `rint` gets wrong.
+    """
+    return f"IF(abs(({value}) - rint({value})) = 0.5D, round({value}), rint({value}) + 0D)"
+
+
+def rounded(value: str, digits: int) -> str:
+    """SQL for a double rounded the way quotes are: scale, round halves away from zero, scale back.
+
+    This is not Spark's `round(value, digits)`, which works on decimal digits and turns 1.005 into 1.01, not 1.0.
+    """
+    scaled = nearest_integer(f"({value}) * 1E{digits}")
+    return f"({scaled} / 1E{digits})"

@@ -1,0 +1,20 @@
+"""Moving into a store: taking over tables that were kept somewhere else."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from marketlake.operators.bars import final_bars, symbol_classes
+from marketlake.schemas import DAILY_BARS, MINUTE_BARS, SYMBOL_CLASSES, Table
+from marketlake.store import Store
+
+
+def adopt_tables(store: Store, tables: Mapping[Table, DataFrame]) -> None:
+    """Replace the store's tables with the given rows, in one commit. Of bars, only the final ones are kept."""
+    contents = {
+        table: final_bars(rows, table.time) if table in (DAILY_BARS, MINUTE_BARS) else rows
+        for table, rows in tables.items()
+    }
+    if DAILY_BARS in tables:
+        contents[SYMBOL_CLASSES] = symbol_classes(tables[DAILY_BARS])
+    store.commit(*(store.replacing(table, rows) for table, rows in contents.items()))

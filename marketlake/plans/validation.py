@@ -1,0 +1,26 @@
+"""The job that separates sound daily bars from those that need a person's attention."""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from marketlake.operators.quality import check_daily_bars
+from marketlake.runtime import checkpoint
+from marketlake.schemas import DAILY_BARS
+from marketlake.store import Store
+
+CLEAN_BARS = replace(DAILY_BARS, name="clean_daily_bars")
+QUARANTINED_BARS = replace(DAILY_BARS, name="quarantined_daily_bars", schema=f"{DAILY_BARS.schema}, rules array<string>")
+
+
+def validate_daily_bars(store: Store, bars: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Split the final bars into a clean and a quarantine table, and return one row per symbol, date and broken rule.
+
+    Repeated rows are reported but do not put their final bar in quarantine.
+    """
+    checked = checkpoint(check_daily_bars(bars, holidays))
+    store.commit(
+        store.replacing(CLEAN_BARS, checked.where("size(bar_rules) = 0")),
+        store.replacing(QUARANTINED_BARS, checked.where("size(bar_rules) > 0").withColumnRenamed("bar_rules", "rules")),
+    )
+    return checked.selectExpr("symbol", "date", "explode(concat(row_rules, bar_rules)) AS rule", "stored_rows")

@@ -1,0 +1,33 @@
+"""Holiday lists: text in a zip inside the action archive, with one line per year such as `Y7=2010,0101,0501,`."""
+
+import re
+
+from pyspark.sql import DataFrame
+
+from marketlake.functions.times import real_date
+from marketlake.sources.archives import IS_ACTION_ARCHIVE, unzip
+
+INNER_ARCHIVE = "zhb.zip"
+LIST_MEMBER = "needini.dat"
+
+
+def holiday_lists(archives: DataFrame) -> DataFrame:
+    """The holiday lists that can be read, as (path, content)."""
+    inner = unzip(archives.where(IS_ACTION_ARCHIVE).select("path", "content"), re.escape(INNER_ARCHIVE))
+    lists = unzip(inner.drop("member"), re.escape(LIST_MEMBER))
+    return lists.where("content IS NOT NULL").drop("member")
+
+
+def read_holidays(lists: DataFrame) -> DataFrame:
+    """One row per entry that is a real date. A date that is listed twice comes twice."""
+    items = r"transform(split(substring(line, instr(line, '=') + 1), ','), item -> regexp_replace(item, r'^\s+|\s+$', ''))"
+    return (
+        # Latin-1 gives every byte a character, so the other text in the file cannot fail the job.
+        lists.selectExpr(r"explode(split(decode(content, 'ISO-8859-1'), '\n')) AS line")
+        .where(r"line RLIKE r'\A\s*Y' AND contains(line, '=')")
+        .selectExpr(f"array_remove({items}, '') AS items")
+        .selectExpr("get(items, 0) AS year", "posexplode(items) AS (position, month_day)")
+        .where("position > 0 AND length(year) = 4")
+        .select(real_date("concat(year, month_day)").alias("date"))
+        .where("date IS NOT NULL")
+    )
