@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.errors import BadInputError
-from marketlake.folders import Folder
 from marketlake.schemas import ACTION_CIPHER, Table
 
 
@@ -17,10 +16,6 @@ class Landing:
     spark: SparkSession
     folder: str
 
-    def has(self, table: Table) -> bool:
-        """Whether the table has landed."""
-        return Folder(self.spark, self.folder).exists(f"{table.name}.parquet")
-
     def read(self, table: Table) -> DataFrame:
         """The table, with its declared schema."""
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")

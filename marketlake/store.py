@@ -22,7 +22,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.errors import ConcurrentWriteError, SchemaVersionError
+from marketlake.errors import ConcurrentWriteError, MarketLakeError, SchemaVersionError
 from marketlake.folders import Folder
 from marketlake.runtime import concurrently
 from marketlake.schemas import CORE_TABLES, Table
@@ -98,10 +98,16 @@ class Store:
         """A small value that a job committed, or None."""
         return self._current()["notes"].get(name)
 
-    def tables(self) -> dict[str, Table]:
-        """Every table of the store, by name."""
-        described = self._current()["tables"]
-        return {name: Table(**entry | {"key": tuple(entry["key"])}) for name, entry in described.items()}
+    def tables(self) -> list[Table]:
+        """Every table of the store."""
+        return [Table(**entry | {"key": tuple(entry["key"])}) for entry in self._current()["tables"].values()]
+
+    def table(self, name: str) -> Table:
+        """The table of this name."""
+        for table in self.tables():
+            if table.name == name:
+                return table
+        raise MarketLakeError(f"{self.root} has no table {name}")
 
     def periods(self, table: Table, start: date | None = None, end: date | None = None) -> list[str]:
         """The table's partitions that can hold dates within the inclusive bounds, oldest first."""
@@ -142,7 +148,7 @@ class Store:
     def expose_tables(self) -> None:
         """Make each table a temporary view of this session. The views follow the session's later commits."""
         self.spark.conf.set(_EXPOSED_STORE, self.root)
-        self._refresh_views(self.tables().values())
+        self._refresh_views(self.tables())
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored. Only the partitions they fall into are read."""
@@ -188,6 +194,12 @@ class Store:
             self._publish(new_tables, effective, notes or {})
         return any(written)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the partitions that are made of several writes, so that readers open few files."""
+        fragmented = [period for period, writes in self._folders(table).items() if len(writes) > 1]
+        if fragmented:
+            self.commit(self.replacing(table, self.read(table, fragmented), fragmented))
+
     def unused_folders(self) -> list[str]:
         """Folders that no table uses any more. They can be expired once no reader or writer is running."""
         return [

@@ -18,7 +18,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
