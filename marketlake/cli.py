@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import __version__
 from marketlake.errors import MarketLakeError
+from marketlake.operators.bars import table_summary
 from marketlake.plans import daily_bars, minute_bars
 from marketlake.plans.adoption import adopt_tables
-from marketlake.plans.derived import refresh_derived
-from marketlake.plans.update import run_daily_update
+from marketlake.plans.derived import DERIVED_IS_STALE, refresh_derived
+from marketlake.plans.update import STEPS, due_steps, run_daily_update
+from marketlake.plans.validation import validate_daily_bars
 from marketlake.plans.views import publish_views
 from marketlake.queries.catalog import all_queries
 from marketlake.runtime import build_session
-from marketlake.schemas import ARCHIVES
+from marketlake.schemas import ARCHIVES, DAILY_BARS, HOLIDAYS
 from marketlake.sources.csv_files import read_csv, write_csv
 from marketlake.sources.landing import Landing
 from marketlake.store import Store
+from marketlake.streaming.feeds import STREAMS, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -30,11 +33,13 @@ _OPTIONS = {
     "folder": {"help": "a folder of CSV files"},
     "table": {"help": "the name of a stored table"},
     "text": {"help": "a Spark SQL query"},
-    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+    "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
     "--today": {"type": date.fromisoformat, "required": True, "help": "the exchange's date, as YYYY-MM-DD"},
     "--minutes": {"action": "store_true", "help": "also append minute bars from the landed ticks"},
     "--strict": {"action": "store_true", "help": "fail on damaged input instead of reporting and skipping it"},
-    "--output": {"help": "write the result as Parquet to this new folder, instead of showing its first rows"},
+    "--every": {"help": "keep running, with a batch at this interval, such as '30 seconds'"},
+    "--output": {"help": "write the whole result as Parquet to this new folder, instead of showing its first rows"},
 }
 
 
@@ -49,11 +54,27 @@ def update(spark: SparkSession, store: str, landing: str, today: date, minutes:
     log.info("finished steps: %s; failed steps: %s", sorted(report.finished), sorted(report.failed))
 
 
+def status(spark: SparkSession, store: str, today: date) -> None:
+    """Show what each table holds, and which steps of the daily run are due."""
+    opened = Store.open(spark, store)
+    tables = opened.manifest().tables.values()
+    table_summary({table: opened.read(table) for table in tables}).show(len(tables), truncate=False)
+    due = due_steps(opened, today)
+    print("due:", ", ".join(step for step in STEPS if step in due) or "nothing")
+
+
 def repair(spark: SparkSession, store: str, landing: str, today: date, strict: bool) -> None:
     """Merge late and revised snapshots into the daily bars, and recompute what depends on them."""
     opened = Store.open(spark, store)
     daily_bars.upsert_revisions(opened, Landing(spark, landing).read(ARCHIVES), today, strict)
-    refresh_derived(opened)
+    if opened.note(DERIVED_IS_STALE):
+        refresh_derived(opened)
+
+
+def validate(spark: SparkSession, store: str, output: str | None) -> None:
+    """Split the daily bars into a clean and a quarantine table, and list the rules that they break."""
+    opened = Store.open(spark, store)
+    _deliver(validate_daily_bars(opened, opened.read(DAILY_BARS), opened.read(HOLIDAYS)), output)
 
 
 def load_minutes(spark: SparkSession, store: str, files: str, strict: bool) -> None:
@@ -66,6 +87,11 @@ def import_minutes(spark: SparkSession, store: str, files: str, strict: bool) ->
     minute_bars.import_minute_csv(Store.open(spark, store), files, strict)
 
 
+def follow(spark: SparkSession, stream: str, store: str, landing: str, every: str | None) -> None:
+    """Keep a table current from what lands, going on from where this stream last stopped."""
+    start_stream(stream, Store.open(spark, store), Landing(spark, landing), every).awaitTermination()
+
+
 def backup(spark: SparkSession, store: str, table: str, folder: str) -> None:
     """Write a table as CSV files to a new folder."""
     opened = Store.open(spark, store)
@@ -81,7 +107,7 @@ def restore(spark: SparkSession, store: str, table: str, folder: str) -> None:
 def compact(spark: SparkSession, store: str) -> None:
     """Rewrite the partitions that appends have fragmented, and list the folders that are no longer used."""
     opened = Store.open(spark, store)
-    for table in opened.tables():
+    for table in opened.manifest().tables.values():
         opened.compact(table)
     print(*opened.unused_folders(), sep="\n")
 
@@ -92,22 +118,25 @@ def sql(spark: SparkSession, store: str, text: str, output: str | None) -> None:
     _deliver(spark.sql(text), output)
 
 
-def run(spark: SparkSession, name: str, landing: str, output: str | None) -> None:
+def run(spark: SparkSession, query: str, landing: str, output: str | None) -> None:
     """Run one of the ready-made queries over a landing folder."""
-    _deliver(all_queries()[name](spark, landing), output)
+    _deliver(all_queries()[query](spark, landing), output)
 
 
 _COMMANDS = {
     init: ("store", "files", "--strict"),
     update: ("store", "landing", "--today", "--minutes"),
+    status: ("store", "--today"),
     repair: ("store", "landing", "--today", "--strict"),
+    validate: ("store", "--output"),
     load_minutes: ("store", "files", "--strict"),
     import_minutes: ("store", "files", "--strict"),
+    follow: ("stream", "store", "landing", "--every"),
     backup: ("store", "table", "folder"),
     restore: ("store", "table", "folder"),
     compact: ("store",),
     sql: ("store", "text", "--output"),
-    run: ("name", "landing", "--output"),
+    run: ("query", "landing", "--output"),
 }
 
 
@@ -131,3 +160,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 1
     return 0
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)

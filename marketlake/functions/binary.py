@@ -4,11 +4,11 @@ They only turn bytes into values and back. Every rule about those values is a Sp
 """
 
 import io
-import lzma
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from lzma import LZMAError
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,8 @@ CIPHER_TABLE_WORDS = 18 + 4 * 256
 
 _SPARK_TYPES = {"u": "bigint", "f": "double", "S": "string"}
 _UNPACKED_BYTES_PER_BATCH = 32 << 20
-_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+# Damaged bytes fail in the zip reader or in a decompressor, or lead to an impossible offset, name or method.
+_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
 
 def record_layout(size: int, **fields: tuple[int, str]) -> np.dtype:

@@ -1,4 +1,10 @@
-"""Helpers for writing columns as Spark SQL expressions."""
+"""Helpers for writing columns as Spark SQL expressions.
+
+Catalyst makes the same plan of SQL text as of Column operators. But text crosses from Python to the JVM once per
+column instead of a dozen times per operator, which counts in a stream that builds its plans anew for every batch.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +30,11 @@ def named(**expressions: str | Column) -> list[Column]:
     ]
 
 
+def array_of(elements: Iterable[str]) -> str:
+    """SQL for an array of these expressions."""
+    return f"array({', '.join(elements)})"
+
+
 def nearest_integer(value: str) -> str:
     """SQL for a double rounded to a whole number, halves away from zero.
 

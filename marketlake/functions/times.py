@@ -1,8 +1,13 @@
 """Dates and wall-clock times as vendors write them. No result depends on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlake.functions.expressions import array_of
+
 EXCHANGE_OFFSET = "+08:00"
 EXCHANGE_OFFSET_MINUTES = 8 * 60
 
@@ -40,18 +45,25 @@ def real_date(digits: str) -> Column:
 
 def packed_timestamp(day: str, minutes: str) -> Column:
     """The time of a packed date and minutes after midnight, or null. Excess days and minutes roll over."""
-    date = _rolled_date(f"{day} div {PACKED_YEAR_STEP} + {PACKED_FIRST_YEAR}", f"{day} % {PACKED_YEAR_STEP}")
-    return F.expr(f"CAST({date} AS TIMESTAMP_NTZ) + {minutes} * INTERVAL 1 MINUTE")
+    midnight = _rolled_date(f"{day} div {PACKED_YEAR_STEP} + {PACKED_FIRST_YEAR}", f"{day} % {PACKED_YEAR_STEP}")
+    return F.expr(f"CAST({midnight} AS TIMESTAMP_NTZ) + {minutes} * INTERVAL 1 MINUTE")
 
 
-def date_number(date: str) -> Column:
+def date_number(day: str) -> Column:
     """A date as the integer YYYYMMDD."""
-    return F.expr(f"year({date}) * 10000 + month({date}) * 100 + day({date})")
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
+
+
+def packed_date(time: str) -> Column:
+    """The date of a time in the packed form of minute files."""
+    day = f"CAST({time} AS DATE)"
+    return F.expr(f"(year({day}) - {PACKED_FIRST_YEAR}) * {PACKED_YEAR_STEP} + month({day}) * 100 + day({day})")
 
 
-def packed_date(date: str) -> Column:
-    """A date in the packed form of minute files."""
-    return F.expr(f"(year({date}) - {PACKED_FIRST_YEAR}) * {PACKED_YEAR_STEP} + month({date}) * 100 + day({date})")
+def date_array(days: Iterable[date]) -> str:
+    """SQL for an array of these dates."""
+    listed = array_of(f"DATE '{day}'" for day in days)
+    return f"CAST({listed} AS ARRAY<DATE>)"
 
 
 def minute_of_day(time: str) -> Column:

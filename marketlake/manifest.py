@@ -1,0 +1,46 @@
+"""The manifest of a store: a small JSON file that says which Parquet folders make up each table."""
+
+import json
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple, Self
+
+from marketlake.folders import Folder
+from marketlake.schemas import Table
+
+_MANIFESTS = "_manifests"
+
+
+class Part(NamedTuple):
+    """A folder of Parquet files, relative to the store's root, that holds rows of one partition of a table."""
+
+    table: str
+    period: str
+    folder: str
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The state of a store after `version` commits. `notes` are small values that jobs leave for later runs."""
+
+    version: int = 0
+    tables: dict[str, Table] = field(default_factory=dict)
+    parts: frozenset[Part] = frozenset()
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def latest(self, root: Folder) -> Self:
+        """The newest manifest under `root`, which is this one unless something was committed since."""
+        if not root.exists(_file_name(self.version + 1)):
+            return self
+        version = max(int(name.removesuffix(".json")) for name in root.names(_MANIFESTS) if name.endswith(".json"))
+        saved = json.loads(root.read(_file_name(version)))
+        tables = {table["name"]: Table(**table | {"key": tuple(table["key"])}) for table in saved["tables"]}
+        return type(self)(version, tables, frozenset(map(Part._make, saved["parts"])), saved["notes"])
+
+    def save(self, root: Folder) -> bool:
+        """Publish this manifest. Returns False if another writer has taken its version."""
+        content = {"tables": list(map(asdict, self.tables.values())), "parts": sorted(self.parts), "notes": self.notes}
+        return root.create(_file_name(self.version), json.dumps(content).encode())
+
+
+def _file_name(version: int) -> str:
+    return f"{_MANIFESTS}/{version:010d}.json"

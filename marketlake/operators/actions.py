@@ -1,5 +1,7 @@
 """Corporate actions: what their four numbers mean, one summary per day, and differences between editions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +33,20 @@ IS_SPLIT = "(category = 11 AND c3 > 0)"
 IS_PRICE_ACTION = f"({IS_DISTRIBUTION} OR {IS_SPLIT})"
 IS_SHARE_EVENT = f"category IN {tuple(number for number, (_, fields) in CATEGORIES.items() if fields == _SHARE_FIELDS)}"
 
-_RECORD = ("symbol", "date", "category", "c1", "c2", "c3", "c4")
+# What a record says, whatever its place in the file.
+RECORD = ("symbol", "date", "category", "c1", "c2", "c3", "c4")
 
 
 def label_actions(actions: DataFrame) -> DataFrame:
     """Every record with its label, the names of its four numbers, and its `position` by symbol, date and seq."""
 
-    def by_category(texts: dict[int, str | None]) -> str:
-        return f"CASE category {' '.join(f'WHEN {number} THEN {text!r}' for number, text in texts.items() if text)} END"
+    def by_category(texts: Iterable[str | None]) -> str:
+        cases = " ".join(f"WHEN {number} THEN '{text}'" for number, text in zip(CATEGORIES, texts) if text)
+        return f"CASE category {cases} END"
 
-    columns = [f"{by_category({number: label for number, (label, _) in CATEGORIES.items()})} AS label"]
-    for place, value in enumerate(("c1", "c2", "c3", "c4")):
-        names = {number: fields[place] for number, (_, fields) in CATEGORIES.items()}
+    labels, fields = zip(*CATEGORIES.values())
+    columns = [f"{by_category(labels)} AS label"]
+    for value, names in zip(("c1", "c2", "c3", "c4"), zip(*fields)):
         columns += [f"{by_category(names)} AS {value}_name", value]
     ordered = numbered(actions, ["symbol", "date", "seq"], "position")
     return ordered.selectExpr("seq", "position", "symbol", "date", "category", *columns)
@@ -85,10 +89,10 @@ def align_actions(actions: DataFrame, bars: DataFrame) -> DataFrame:
 
 def action_revisions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct records that the two editions hold a different number of times, with the kind of `change`."""
-    both = stored.selectExpr(*_RECORD, "false AS is_new").union(new.selectExpr(*_RECORD, "true AS is_new"))
+    both = stored.selectExpr(*RECORD, "false AS is_new").union(new.selectExpr(*RECORD, "true AS is_new"))
     change = "CASE WHEN stored_count = 0 THEN 'added' WHEN new_count = 0 THEN 'removed' ELSE 'recounted' END"
     return (
-        both.groupBy(*_RECORD)
+        both.groupBy(*RECORD)
         .agg(*named(stored_count="count_if(NOT is_new)", new_count="count_if(is_new)"))
         .where("stored_count != new_count")
         .selectExpr("*", f"{change} AS change")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import SERIES, named
 from marketlake.functions.symbols import price_scale, symbol_class
-from marketlake.schemas import Table
+from marketlake.schemas import PRICES, Table
 
 # A later version of a bar has seen more trading, so the greatest by these fields is the final one.
 BAR_VERSION = "struct(volume, amount, close, high, low, open)"
@@ -19,7 +19,7 @@ BAR_VERSION = "struct(volume, amount, close, high, low, open)"
 def final_bars(bars: DataFrame, time: str = "date") -> DataFrame:
     """One bar per symbol and time: the greatest version, a null ranking lowest. Copies collapse before the shuffle."""
     greatest = bars.groupBy("symbol", time).agg(*named(bar=f"max({BAR_VERSION})"))
-    return greatest.selectExpr("symbol", "bar.open", "bar.high", "bar.low", "bar.close", "bar.amount", "bar.volume", time)
+    return greatest.selectExpr("symbol", *(f"bar.{name}" for name in (*PRICES, "amount", "volume")), time)
 
 
 def symbol_classes(rows: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.functions.expressions import exprs, named
-from marketlake.runtime import checkpoint
+from marketlake.functions.expressions import named
+from marketlake.runtime import checkpoint, measured_checkpoint
 
 TASK_EDGES = 500_000
 
@@ -27,12 +28,12 @@ def spanning_forest(edges: DataFrame, order: Sequence[str], task_edges: int = TA
         return remaining.select(["edge"]).take(local_forest(left, right, len(nodes))[0])
 
     ranks = ", ".join(f"{term} AS term_{place}" for place, term in enumerate(order))
-    live = checkpoint(edges.where("a != b").selectExpr(f"struct({ranks}) AS rank", "struct(*) AS edge", "a", "b"))
+    live, count = _counted(edges.where("a != b").selectExpr(f"struct({ranks}) AS rank", "struct(*) AS edge", "a", "b"))
     kept = []
-    while live.count() > task_edges:
+    while count > task_edges:
         picks, roots = _pick_best_edges(live)
         kept.append(picks.select("edge").distinct())
-        live = _contract(live, roots)
+        live, count = _counted(_contract(live, roots))
     kept.append(_in_one_task(live, finish, live.select("edge").schema))
     return reduce(DataFrame.union, kept).select("edge.*")
 
@@ -44,14 +45,13 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         nodes, left, right = _number_nodes(remaining)
         return pa.table({"node": nodes, "parent": nodes.take(local_forest(left, right, len(nodes))[1])})
 
-    live = checkpoint(
-        edges.where("a != b").selectExpr("struct(least(a, b) AS low, greatest(a, b) AS high) AS rank", "0 AS edge", "a", "b")
-    )
+    rank = "struct(least(a, b) AS low, greatest(a, b) AS high)"
+    live, count = _counted(edges.where("a != b").selectExpr(f"{rank} AS rank", "0 AS edge", "a", "b"))
     merges = []
-    while live.count() > task_edges:
+    while count > task_edges:
         _, roots = _pick_best_edges(live)
         merges.append(roots)
-        live = _contract(live, roots)
+        live, count = _counted(_contract(live, roots))
     merges.append(_in_one_task(live, finish, "node string, parent string"))
     labels = reduce(lambda so_far, merge: _replace(so_far, "parent", merge), merges)
     return labels.selectExpr("node", "parent AS component")
@@ -59,10 +59,13 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
     """Point each `node` of a forest at its root instead of its `parent`. Every pass doubles the distance covered."""
-    pointers = checkpoint(pointers.selectExpr("node", "parent"))
-    for _ in range(pointers.count().bit_length() + 1):
-        jumped = checkpoint(_replace(pointers.selectExpr("*", "parent AS before"), "parent", pointers))
-        if jumped.where("parent != before").isEmpty():
+    pointers, count = _counted(pointers.selectExpr("node", "parent"))
+    if not count:
+        return pointers
+    for _ in range(count.bit_length() + 1):
+        jumped = _replace(pointers.selectExpr("*", "parent AS before"), "parent", pointers)
+        jumped, found = measured_checkpoint(jumped, moves="count_if(parent != before)")
+        if not found.moves:
             return pointers
         pointers = jumped.drop("before")
     raise ValueError("the pointers form a cycle")
@@ -90,8 +93,9 @@ def local_forest(left: np.ndarray, right: np.ndarray, nodes: int) -> tuple[np.nd
 
 def _pick_best_edges(live: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each node's best edge, and the root of the tree that these picks put it in."""
-    ends = live.selectExpr("rank", "edge", "inline(array(struct(a AS node, b AS parent), struct(b AS node, a AS parent)))")
-    picks = checkpoint(ends.groupBy("node").agg(*named(best="min(struct(rank, edge, parent))")).select("node", "best.*"))
+    both_ways = "inline(array(struct(a AS node, b AS parent), struct(b AS node, a AS parent)))"
+    ends = live.selectExpr("rank", "edge", both_ways).groupBy("node")
+    picks = checkpoint(ends.agg(*named(best="min(struct(rank, edge, parent))")).select("node", "best.*"))
     # Each tree has one pair of nodes that picked each other. The lesser of the two becomes its root.
     pointers = _replace(picks.selectExpr("node", "parent", "parent AS grandparent"), "grandparent", picks)
     rooted = pointers.selectExpr("node", "IF(grandparent = node, least(node, parent), parent) AS parent")
@@ -102,13 +106,18 @@ def _contract(live: DataFrame, roots: DataFrame) -> DataFrame:
     """The best edge between each two trees."""
     between = _replace(_replace(live, "a", roots), "b", roots).where("a != b")
     ordered = between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "struct(rank, edge) AS ranked")
-    return checkpoint(ordered.groupBy("a", "b").agg(*named(best="min(ranked)")).select("best.*", "a", "b"))
+    return ordered.groupBy("a", "b").agg(*named(best="min(ranked)")).select("best.*", "a", "b")
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    saved, found = measured_checkpoint(rows, rows="count(*)")
+    return saved, found.rows
 
 
 def _replace(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     """Replace the node in a column by its parent, where it has one."""
     parents = pointers.selectExpr(f"node AS {column}", "parent AS _parent")
-    return rows.join(parents, column, "left").withColumns(exprs(**{column: f"coalesce(_parent, {column})"})).drop("_parent")
+    return rows.join(parents, column, "left").withColumn(column, F.coalesce("_parent", column)).drop("_parent")
 
 
 def _in_one_task(live: DataFrame, finish: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Sector membership over time, and the one-row description of each security."""
+"""Listings over time: sector membership, changes to the security list, and the one-row description of each security."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import RUNNING, exprs, named
 from marketlake.functions.symbols import symbol_class
+from marketlake.functions.times import date_array
 from marketlake.schemas import Table
 
 MEMBERSHIP_HISTORY = Table(
@@ -28,15 +28,12 @@ def membership_spells(pulled_members: DataFrame, pulls: Sequence[date], history:
     Only the members pulled on the dates `pulls` are used. Given the `history` of all earlier pulls, its open
     spells are continued or closed.
     """
-    dates = "array(" + ", ".join([*(f"DATE '{pull}'" for pull in sorted(pulls)), "CAST(NULL AS DATE)"]) + ")"
-    spans = pulled_members.sparkSession.sql(f"SELECT posexplode({dates}) AS (place, pulled_on)").selectExpr(
-        "pulled_on", f"get({dates}, place + 1) AS valid_to"
-    )
-    spells = pulled_members.join(F.broadcast(spans), "pulled_on").selectExpr(
-        "stock_symbol", "block_code", "pulled_on AS valid_from", "valid_to", "1L AS pulls"
+    dates = date_array(sorted(pulls))
+    spells = pulled_members.where(f"array_contains({dates}, pulled_on)").selectExpr(
+        "stock_symbol", "block_code", "pulled_on AS valid_from", f"{_next_pull(dates)} AS valid_to", "1L AS pulls"
     )
     if history is not None:
-        spells = spells.unionByName(history.withColumns(exprs(valid_to=f"coalesce(valid_to, {dates}[0])")))
+        spells = spells.unionByName(history.withColumns(exprs(valid_to=f"coalesce(valid_to, get({dates}, 0))")))
     pair = "PARTITION BY stock_symbol, block_code ORDER BY valid_from"
     return (
         spells.selectExpr("*", f"NOT lag(valid_to) OVER ({pair}) <=> valid_from AS starts_spell")
@@ -47,6 +44,33 @@ def membership_spells(pulled_members: DataFrame, pulls: Sequence[date], history:
     )
 
 
+def listing_changes(listed_names: DataFrame, pulls: Sequence[date]) -> DataFrame:
+    """How each pull of the security list differs from the one before: symbols listed, delisted or renamed.
+
+    A symbol's name in a pull is its least non-null one. The first pull is the starting point and gives no rows.
+    """
+    dates = date_array(sorted(pulls))
+    in_order = "OVER (PARTITION BY symbol ORDER BY pulled_on)"
+    arrival = f"""CASE WHEN stayed THEN IF(old_name <=> name, NULL, 'renamed')
+                       WHEN pulled_on > get({dates}, 0) THEN 'listed' END"""
+    changes = f"""inline(array(
+        struct(pulled_on, {arrival} AS change, IF(stayed, old_name, NULL) AS old_name, name AS new_name),
+        struct(next_pull AS pulled_on, IF(stays, NULL, 'delisted') AS change, name AS old_name, NULL AS new_name)))"""
+    return (
+        listed_names.groupBy("symbol", "class", "pulled_on")
+        .agg(*named(name="min(name)", next_pull=_next_pull(dates)))
+        .withColumns(
+            exprs(
+                old_name=f"lag(name) {in_order}",
+                stayed=f"lag(next_pull) {in_order} <=> pulled_on",
+                stays=f"lead(pulled_on) {in_order} <=> next_pull",
+            )
+        )
+        .selectExpr("symbol", "class", changes)
+        .where("change IS NOT NULL")
+    )
+
+
 def display_names(names: DataFrame) -> DataFrame:
     """One row per named symbol, with its least non-null name."""
     return names.groupBy("symbol").agg(*named(name="min(name)"))
@@ -68,5 +92,10 @@ def security_master(bars: DataFrame, names: DataFrame, sectors: DataFrame, membe
         .join(memberships, "symbol", "left")
         .withColumn("class", symbol_class())
         .fillna({"listed": False, "bars": 0, "sectors": 0})
-        .select("symbol", "class", "listed", "name", "bars", "first_date", "last_date", "last_close", "sectors", "industry")
+        .selectExpr("symbol", "class", "listed", "name", *histories.columns[1:], "sectors", "industry")
     )
+
+
+def _next_pull(dates: str) -> str:
+    """SQL for the date that follows `pulled_on` in a sorted array of dates; null after the last."""
+    return f"get({dates}, CAST(array_position({dates}, pulled_on) AS INT))"

@@ -1,14 +1,20 @@
-"""Data-quality checks on bars."""
+"""Data-quality checks on bars, corporate actions and ticks."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from marketlake.functions.expressions import SERIES, named
-from marketlake.operators.actions import IS_PRICE_ACTION
+from marketlake.functions.expressions import SERIES, array_of, exprs, named
+from marketlake.functions.symbols import CLASS_PREFIXES, in_classes
+from marketlake.functions.times import AFTERNOON, MORNING, in_session, minute_of_day
+from marketlake.operators.actions import CATEGORIES, IS_PRICE_ACTION, IS_SHARE_EVENT, RECORD
+from marketlake.operators.adjust import derive_history
 from marketlake.operators.asof import asof_join
-from marketlake.operators.bars import BAR_VERSION
+from marketlake.operators.bars import BAR_VERSION, final_bars
 from marketlake.operators.calendar import with_day_kinds
-from marketlake.operators.intraday import roll_up
-from marketlake.schemas import DAILY_BARS, PRICES
+from marketlake.operators.intraday import roll_up, session_bars
+from marketlake.operators.trades import IS_VALID_TICK
+from marketlake.schemas import DAILY_BARS, PRICES, TICKS
 
 # What can be wrong with the rows stored for one symbol and date, and what can be wrong with their final bar.
 ROW_RULES = {"copies": "stored_rows > versions", "versions": "versions > 1"}
@@ -19,14 +25,20 @@ BAR_RULES = {
     "amount": "volume > 0 AND try_divide(amount, volume) NOT BETWEEN low / 2 AND high * 2",
     "closed_day": "NOT is_trading_day",
 }
+# What can be wrong with a corporate action.
+ACTION_RULES = {
+    "repeated": "records > 1",
+    "unknown_category": f"category NOT IN {tuple(CATEGORIES)}",
+    "no_bars": "has_bars IS NULL",
+    "closed_day": f"{IS_PRICE_ACTION} AND NOT is_trading_day",
+    "no_ratio": "category IN (11, 12) AND c3 <= 0",
+    "share_counts": f"{IS_SHARE_EVENT} AND (c3 <= 0 OR c3 > c4)",
+    "impossible_price": f"{IS_PRICE_ACTION} AND is_impossible",
+}
 
 
 def check_daily_bars(bars: DataFrame, holidays: DataFrame) -> DataFrame:
     """Each final bar with its `stored_rows` and the rules that they and it break, in `row_rules` and `bar_rules`."""
-
-    def broken(rules: dict[str, str]) -> str:
-        return "array_compact(array(" + ", ".join(f"IF({test}, '{name}', NULL)" for name, test in rules.items()) + "))"
-
     final = (
         bars.groupBy(*DAILY_BARS.columns)
         .agg(*named(copies="count(*)"))
@@ -35,7 +47,86 @@ def check_daily_bars(bars: DataFrame, holidays: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (bar)", "bar.*")
     )
     return with_day_kinds(final, holidays).selectExpr(
-        *DAILY_BARS.columns, "stored_rows", f"{broken(ROW_RULES)} AS row_rules", f"{broken(BAR_RULES)} AS bar_rules"
+        *DAILY_BARS.columns, "stored_rows", f"{_broken(ROW_RULES)} AS row_rules", f"{_broken(BAR_RULES)} AS bar_rules"
+    )
+
+
+def check_actions(actions: DataFrame, bars: DataFrame, holidays: DataFrame) -> DataFrame:
+    """One row per distinct record and `rule` that it breaks, with its first `seq` and its number of `records`.
+
+    A price action breaks impossible_price if the stock or fund bar that it lands on is left with no shares, or with
+    a restated close that is no longer positive.
+    """
+    records = actions.groupBy(*RECORD).agg(*named(seq="min(seq)", records="count(*)"))
+    impossible = "10 + rights + bonus <= 0 OR (prev_close > 0 AND preclose <= 0)"
+    landings = asof_join(
+        records.select("symbol", "date").distinct(),
+        derive_history(final_bars(bars), actions).selectExpr("symbol", "date", f"{impossible} AS is_impossible"),
+        "forward",
+    )
+    return (
+        with_day_kinds(records, holidays)
+        .join(landings, ["symbol", "date"])
+        .join(bars.selectExpr("symbol", "true AS has_bars").distinct(), "symbol", "left")
+        .selectExpr("seq", *RECORD, "records", f"explode({_broken(ACTION_RULES)}) AS rule")
+    )
+
+
+def minute_gaps(bars: DataFrame) -> DataFrame:
+    """Each run of session minutes without a bar, on the dates on which a symbol has any session bar.
+
+    The midday break neither counts nor ends a run. `place` is open or close for a run at an end of the day, which
+    points to a feed that started late or was cut off, and otherwise inside.
+    """
+    morning, minutes = len(MORNING), len(MORNING) + len(AFTERNOON)
+    slot = f"minute_of_day - IF(minute_of_day < {AFTERNOON.start}, {MORNING.start}, {AFTERNOON.start - morning})"
+    in_order = "OVER (PARTITION BY symbol, date ORDER BY slot)"
+
+    def clock(number: str) -> str:
+        minute = f"{number} + IF({number} < {morning}, {MORNING.start}, {AFTERNOON.start - morning})"
+        return f"CAST(date AS TIMESTAMP_NTZ) + ({minute}) * INTERVAL 1 MINUTE"
+
+    runs = """inline(array(struct(0 AS first, IF(opens_day, slot - 1, -1) AS last),
+                           struct(slot + 1 AS first, next_slot - 1 AS last)))"""
+    return (
+        session_bars(bars)
+        .selectExpr("symbol", "date", f"{slot} AS slot")
+        .distinct()
+        .withColumns(exprs(opens_day=f"row_number() {in_order} = 1", next_slot=f"lead(slot, 1, {minutes}) {in_order}"))
+        .selectExpr("symbol", "date", runs)
+        .where("first <= last")
+        .selectExpr(
+            "symbol",
+            f"{clock('first')} AS first_minute",
+            f"{clock('last')} AS last_minute",
+            "last - first + 1 AS minutes",
+            f"CASE WHEN first = 0 THEN 'open' WHEN last = {minutes - 1} THEN 'close' ELSE 'inside' END AS place",
+        )
+    )
+
+
+def audit_ticks(ticks: DataFrame) -> DataFrame:
+    """Per date, how the delivered `ticks` divide into `redeliveries`, `invalid` ticks and valid `trades`.
+
+    Of the trades, `off_session` lie outside the sessions, as auctions do, and `unclassified` have an unknown symbol.
+    """
+    is_trade = f"coalesce({IS_VALID_TICK}, false)"
+    return (
+        ticks.groupBy(*TICKS.columns)
+        .agg(*named(deliveries="count(*)"))
+        .withColumn("minute_of_day", minute_of_day("ts"))
+        .withColumn("in_session", in_session("minute_of_day"))
+        .groupBy(*named(date="CAST(ts AS DATE)"))
+        .agg(
+            *named(
+                ticks="sum(deliveries)",
+                redeliveries="sum(deliveries - 1)",
+                invalid=f"count_if(NOT {is_trade})",
+                trades=f"count_if({is_trade})",
+                off_session=f"count_if({is_trade} AND NOT in_session)",
+                unclassified=f"count_if({is_trade} AND NOT {in_classes(CLASS_PREFIXES)})",
+            )
+        )
     )
 
 
@@ -75,8 +166,13 @@ def unexplained_jumps(history: DataFrame, actions: DataFrame, bound_pct: float =
         )
     )
     ex_dates = actions.where(IS_PRICE_ACTION).select("symbol", "date").distinct()
-    around = asof_join(
-        asof_join(jumps, ex_dates.selectExpr("*", "date AS earlier")), ex_dates.selectExpr("*", "date AS later"), "forward"
-    )
+    after_last = asof_join(jumps, ex_dates.selectExpr("*", "date AS earlier"))
+    around = asof_join(after_last, ex_dates.selectExpr("*", "date AS later"), "forward")
     nearest = "IF(earlier IS NULL OR datediff(later, date) < datediff(date, earlier), later, earlier)"
     return around.selectExpr(*jumps.columns, f"{nearest} AS nearest_action")
+
+
+def _broken(rules: Mapping[str, str]) -> str:
+    """SQL for the names of the rules whose test is true."""
+    names = array_of(f"IF({test}, '{name}', NULL)" for name, test in rules.items())
+    return f"array_compact({names})"

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import named
+from marketlake.functions.expressions import array_of, named
 from marketlake.functions.times import floor_time
 from marketlake.operators.trades import IS_VALID_TICK
 from marketlake.schemas import Table
@@ -50,8 +50,8 @@ def trade_value_quantiles(
     trades: DataFrame, percentiles: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Per symbol and percentile, a trade value whose rank is within `rank_error` of the symbol's trades."""
-    wanted = f"array({', '.join(map(str, percentiles))})"
-    fractions = f"array({', '.join(f'{percentile / 100}D' for percentile in percentiles)})"
+    wanted = array_of(map(str, percentiles))
+    fractions = array_of(f"{percentile / 100}D" for percentile in percentiles)
     estimates = f"approx_percentile(price * volume, {fractions}, {round(1 / rank_error)})"
     return (
         trades.groupBy("symbol")

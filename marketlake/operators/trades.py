@@ -86,25 +86,34 @@ def ticks_to_minute_bars(ticks: DataFrame) -> DataFrame:
 def running_vwap(trades: DataFrame, recent_seconds: int = 300, slice_minutes: int = 10) -> DataFrame:
     """Each trade with the day's volume and volume-weighted price so far, and the volume of the recent seconds.
 
-    `recent_volume` includes both ends of its span, and so every trade with an equal ts. It is a running sum too:
-    a trade adds its volume at its own time and takes it back just after the span has passed.
+    `recent_volume` includes both ends of its span, and so every trade with an equal ts. To each slice's own trades
+    come one opening row with the totals of the earlier slices, and echoes of the earlier trades that are still recent.
     """
-    expiry = f"ts + INTERVAL {recent_seconds} SECONDS + INTERVAL 1 MICROSECOND"
-    moves = trades.selectExpr(
-        "symbol",
-        "CAST(ts AS DATE) AS date",
-        f"""inline(array(struct(ts, seq, price, volume, price * volume AS amount, volume AS recent),
-                         struct({expiry} AS ts, NULL AS seq, NULL AS price, 0 AS volume, 0 AS amount,
-                                -volume AS recent)))""",
-    ).withColumn("slice", floor_time("ts", slice_minutes))
-    carried = {total: f"sum(sum({total})) OVER ({_ACROSS_SLICES} {EARLIER})" for total in ("volume", "amount", "recent")}
-    openings = moves.groupBy("symbol", "date", "slice").agg(*named(ts="slice", **carried))
+    if recent_seconds > slice_minutes * 60:
+        raise ValueError("a slice must be at least as long as the recent span")
+    span, length = f"INTERVAL {recent_seconds} SECONDS", f"INTERVAL {slice_minutes} MINUTES"
+    sliced = trades.withColumns(
+        exprs(date="CAST(ts AS DATE)", slice=floor_time("ts", slice_minutes), amount="price * volume")
+    )
+    carried = {total: f"sum(sum({total})) OVER ({_ACROSS_SLICES} {EARLIER})" for total in ("volume", "amount")}
+    openings = sliced.groupBy("symbol", "date", "slice").agg(*named(ts="slice", is_echo="false", **carried))
+    copies = f"IF(ts + {span} < slice + {length}, array(false), array(false, true))"
+    echoed = sliced.selectExpr("*", "volume AS recent", f"explode({copies}) AS is_echo").withColumns(
+        exprs(slice=f"IF(is_echo, slice + {length}, slice)")
+    )
+
     so_far = f"OVER ({_WITHIN_SLICE}, seq {RUNNING})"
+    too_old = f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{recent_seconds}.000001' SECOND PRECEDING"
+    recent = f"sum(recent) OVER ({_WITHIN_SLICE}) - coalesce(sum(recent) OVER ({_WITHIN_SLICE} {too_old}), 0)"
     return (
-        moves.unionByName(openings, allowMissingColumns=True)
-        .selectExpr("*", f"sum(volume) {so_far} AS day_volume", f"sum(amount) {so_far} AS day_amount")
-        .selectExpr("*", f"sum(recent) OVER ({_WITHIN_SLICE}) AS recent_volume")
-        .where("seq IS NOT NULL")
+        echoed.unionByName(openings, allowMissingColumns=True)
+        .selectExpr(
+            "*",
+            f"sum(IF(is_echo, 0, volume)) {so_far} AS day_volume",
+            f"sum(IF(is_echo, 0, amount)) {so_far} AS day_amount",
+        )
+        .selectExpr("*", f"{recent} AS recent_volume")
+        .where("seq IS NOT NULL AND NOT is_echo")
         .selectExpr("seq", "symbol", "ts", "price", "day_volume", "day_amount / day_volume AS vwap", "recent_volume")
     )
 

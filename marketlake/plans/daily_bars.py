@@ -7,31 +7,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.bars import final_bars, symbol_classes
-from marketlake.plans.faults import screened
+from marketlake.plans.derived import DERIVED_IS_STALE
+from marketlake.plans.faults import reporting_faults
 from marketlake.plans.views import publish_views
-from marketlake.runtime import checkpoint
-from marketlake.schemas import DAILY_BARS, PRICES, SYMBOL_CLASSES
+from marketlake.runtime import alongside, checkpoint, measured_checkpoint
+from marketlake.schemas import DAILY_BARS, SYMBOL_CLASSES
 from marketlake.sources.archives import day_archives
 from marketlake.sources.bar_files import bar_file_faults, read_daily_bars
 from marketlake.sources.files import as_files
-from marketlake.sources.snapshots import first_delivered_bars, last_delivered_bars, snapshot_faults, snapshot_members
+from marketlake.sources.snapshots import first_delivered_bars, last_delivered_bars, read_snapshots, snapshot_faults
 from marketlake.store import Change, Store
 
 log = logging.getLogger(__name__)
 
+_KEY = list(DAILY_BARS.key)
+
 
 def initial_load(store: Store, files: DataFrame | str, strict: bool = False) -> bool:
     """Load day files, given as a table or a folder tree, unless the store has daily bars. Returns whether it did."""
     store.initialize()
-    is_first_load = store.is_empty(DAILY_BARS)
-    if is_first_load:
+    with alongside(store.spark, lambda: publish_views(store)):
+        if not store.is_empty(DAILY_BARS):
+            log.info("%s already holds daily bars; nothing is loaded", store.root)
+            return False
         files = as_files(store.spark, files, "*.day")
-        bars = final_bars(read_daily_bars(files))
-        _append(store, screened(store, "initial_load", bars, bar_file_faults(files, "day"), strict))
-    else:
-        log.info("%s already holds daily bars; nothing is loaded", store.root)
-    publish_views(store)
-    return is_first_load
+        with reporting_faults(store, "initial_load", bar_file_faults(files, "day"), strict):
+            _append(store, final_bars(read_daily_bars(files)))
+        return True
 
 
 def append_new_days(store: Store, archives: DataFrame, today: date, strict: bool = False) -> None:
@@ -40,15 +42,14 @@ def append_new_days(store: Store, archives: DataFrame, today: date, strict: bool
     Archives are chosen by name, so those outside the range are never opened. Earlier gaps are left to
     `backfill_gaps`.
     """
-    latest = store.latest_date(DAILY_BARS)
-
-    def is_new(day: str) -> str:
-        return f"{day} > DATE '{latest}'" if latest else "true"
-
-    members = snapshot_members(day_archives(archives).where(is_new("archive_date")).where(F.col("archive_date") <= today))
-    members = checkpoint(members)
-    bars = first_delivered_bars(members).where(is_new("date"))
-    _append(store, screened(store, "append_new_days", bars, snapshot_faults(members), strict))
+    latest = store.latest_date(DAILY_BARS) or date.min
+    due = day_archives(archives).where(f"archive_date > DATE '{latest}' AND archive_date <= DATE '{today}'")
+    snapshots, found = measured_checkpoint(read_snapshots(due), snapshots="count(*)")
+    if not found.snapshots:
+        log.info("no snapshot has landed for the days after %s", latest)
+        return
+    with reporting_faults(store, "append_new_days", snapshot_faults(snapshots), strict):
+        _append(store, first_delivered_bars(snapshots).where(f"date > DATE '{latest}'"))
 
 
 def backfill_gaps(store: Store, archives: DataFrame, strict: bool = False) -> DataFrame:
@@ -56,52 +57,60 @@ def backfill_gaps(store: Store, archives: DataFrame, strict: bool = False) -> Da
 
     The reason is new_symbol, missed_day if no symbol had a bar on that date, or missed_bar.
     """
-    members = checkpoint(snapshot_members(archives))
-    offers = first_delivered_bars(members).where(F.col("date") <= store.latest_date(DAILY_BARS))
-    offers = screened(store, "backfill_gaps", offers, snapshot_faults(members), strict)
-    stored = store.read(DAILY_BARS, store.periods_of(DAILY_BARS, offers))
-    known_days = stored.select("date").distinct().selectExpr("*", "true AS known_day")
-    known_symbols = store.read(SYMBOL_CLASSES).selectExpr("symbol", "true AS known_symbol")
     reason = """CASE WHEN known_symbol IS NULL THEN 'new_symbol'
                      WHEN known_day IS NULL THEN 'missed_day'
                      ELSE 'missed_bar' END"""
-    gaps = checkpoint(
-        offers.join(stored, ["symbol", "date"], "left_anti")
-        .join(known_symbols, "symbol", "left")
-        .join(known_days, "date", "left")
-        .selectExpr(*DAILY_BARS.columns, f"{reason} AS reason")
-    )
-    _append(store, gaps)
+    snapshots = checkpoint(read_snapshots(archives))
+    with reporting_faults(store, "backfill_gaps", snapshot_faults(snapshots), strict):
+        latest = store.latest_date(DAILY_BARS) or date.min
+        offers, years = store.locate(DAILY_BARS, first_delivered_bars(snapshots).where(f"date <= DATE '{latest}'"))
+        stored = store.read(DAILY_BARS, years)
+        # The calendar bounds the distinct dates.
+        known_days = F.broadcast(stored.selectExpr("date", "true AS known_day").distinct())
+        gaps, found = measured_checkpoint(
+            offers.join(stored, _KEY, "left_anti")
+            .join(store.read(SYMBOL_CLASSES).selectExpr("symbol", "true AS known_symbol"), "symbol", "left")
+            .join(known_days, "date", "left")
+            .selectExpr(*DAILY_BARS.columns, f"{reason} AS reason"),
+            bars="count(*)",
+        )
+        if found.bars:
+            commit_bars(store, gaps, Change(DAILY_BARS, gaps))
     return gaps
 
 
 def upsert_revisions(store: Store, archives: DataFrame, today: date, strict: bool = False) -> DataFrame:
     """Merge in the last delivery of each bar up to `today`, and return the bars written with their `outcome`.
 
-    A bar is inserted if it is absent and updated if one of its prices differs.
+    A bar is inserted if it is absent and updated if one of its prices differs. Only the years that hold an updated
+    bar are rewritten.
     """
-    members = checkpoint(snapshot_members(archives))
-    offers = last_delivered_bars(members).where(F.col("date") <= today)
-    offers = screened(store, "upsert_revisions", offers, snapshot_faults(members), strict)
-    prices = f"struct({', '.join(PRICES)})"
-    stored = store.read(DAILY_BARS, store.periods_of(DAILY_BARS, offers))
-    revisions = checkpoint(
-        offers.join(stored.selectExpr("symbol", "date", f"{prices} AS stored_prices"), ["symbol", "date"], "left")
-        .where(f"NOT stored_prices <=> {prices}")
-        .selectExpr(*DAILY_BARS.columns, "IF(stored_prices IS NULL, 'inserted', 'updated') AS outcome")
-    )
-    if not revisions.isEmpty():
-        revised_periods = store.periods_of(DAILY_BARS, revisions.where("outcome = 'updated'"))
-        store.commit(store.updating(DAILY_BARS, revisions, revised_periods), rebuilt_classes(store, revisions))
+    prices = "struct(open, high, low, close)"
+    snapshots = checkpoint(read_snapshots(archives))
+    with reporting_faults(store, "upsert_revisions", snapshot_faults(snapshots), strict):
+        offers, years = store.locate(DAILY_BARS, last_delivered_bars(snapshots).where(f"date <= DATE '{today}'"))
+        revisions, found = measured_checkpoint(
+            offers.join(store.read(DAILY_BARS, years).selectExpr(*_KEY, f"{prices} AS stored_prices"), _KEY, "left")
+            .where(f"NOT stored_prices <=> {prices}")
+            .selectExpr(*DAILY_BARS.columns, "IF(stored_prices IS NULL, 'inserted', 'updated') AS outcome"),
+            bars="count(*)",
+            revised_years="collect_set(IF(outcome = 'updated', year(date), NULL))",
+        )
+        if found.bars:
+            commit_bars(store, revisions, store.updating(DAILY_BARS, revisions, found.revised_years))
     return revisions
 
 
-def rebuilt_classes(store: Store, new_bars: DataFrame) -> Change:
-    """The class table as it must be once `new_bars` are stored. It is built without scanning the stored bars."""
+def commit_bars(store: Store, new_bars: DataFrame, *changes: Change) -> None:
+    """Commit the changes that store `new_bars`, with the rebuilt class table and a note that the metrics are stale.
+
+    The class table is rebuilt from itself and the new bars, without scanning the stored ones.
+    """
     symbols = store.read(SYMBOL_CLASSES).select("symbol").union(new_bars.select("symbol"))
-    return store.replacing(SYMBOL_CLASSES, symbol_classes(symbols))
+    store.commit(*changes, store.replacing(SYMBOL_CLASSES, symbol_classes(symbols)), notes={DERIVED_IS_STALE: True})
 
 
 def _append(store: Store, bars: DataFrame) -> None:
-    if not bars.isEmpty():
-        store.commit(Change(DAILY_BARS, bars), rebuilt_classes(store, bars))
+    staged = store.stage(Change(DAILY_BARS, bars))
+    if staged.written:
+        commit_bars(store, store.read_staged(staged), staged)

@@ -4,27 +4,28 @@ from pyspark.sql import DataFrame
 
 from marketlake.operators.actions import changed_symbols
 from marketlake.operators.adjust import derive_history
-from marketlake.runtime import checkpoint
-from marketlake.schemas import ADJUST_FACTORS, CORPORATE_ACTIONS, DAILY_BARS, DAILY_METRICS, Table
+from marketlake.runtime import checkpoint, measured_checkpoint
+from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, DERIVED_DAILY, Table
 from marketlake.store import Change, Store
 
-DERIVED_TABLES = (DAILY_METRICS, ADJUST_FACTORS)
+# The note that a job leaves when it changes bars or actions. Dates alone would not show a change to the past.
+DERIVED_IS_STALE = "owed.derived"
 
-_KEY = ["symbol", "date"]
-_VALUES = {table: [name for name in table.columns if name not in _KEY] for table in DERIVED_TABLES}
-_ALL_VALUES = [name for names in _VALUES.values() for name in names]
+_KEY = list(DERIVED_DAILY.key)
+_REPORTED = ("preclose", "floatmv", "hfq_factor")
 
 
 def refresh_derived(store: Store) -> None:
-    """Recompute metrics and factors over all stored history."""
-    store_derived(store, derive_history(store.read(DAILY_BARS), store.read(CORPORATE_ACTIONS)))
+    """Recompute metrics and factors over all stored history, in one pass."""
+    store_derived(store, DERIVED_DAILY, derive_history(store.read(DAILY_BARS), store.read(CORPORATE_ACTIONS)))
+    store.commit(notes={DERIVED_IS_STALE: None})
 
 
-def store_derived(store: Store, history: DataFrame, tables: tuple[Table, ...] = DERIVED_TABLES) -> None:
-    """Replace derived tables from one computation of `history`. An empty history leaves them as they are."""
-    if len(tables) > 1:
-        history = checkpoint(history.selectExpr(*_KEY, *_ALL_VALUES))
-    store.commit(*(store.replacing(table, history, skip_if_empty=True) for table in tables))
+def store_derived(store: Store, table: Table, history: DataFrame) -> None:
+    """Replace a derived table with its columns of `history`. An empty history leaves the table as it is."""
+    staged = store.stage(store.replacing(table, history))
+    if staged.written:
+        store.commit(staged)
 
 
 def apply_action_edition(store: Store, actions: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -35,11 +36,10 @@ def apply_action_edition(store: Store, actions: DataFrame, tolerance: float = 1e
     """
     symbols = changed_symbols(store.read(CORPORATE_ACTIONS), actions)
     restated = restate_symbols(store, symbols, actions, store.replacing(CORPORATE_ACTIONS, actions))
-    reported = ("preclose", "floatmv", "hfq_factor")
     moved = " OR ".join(
-        f"abs({name} - old_{name}) > {tolerance}D * greatest(abs({name}), abs(old_{name}))" for name in reported
+        f"abs({name} - old.{name}) > {tolerance}D * greatest(abs({name}), abs(old.{name}))" for name in _REPORTED
     )
-    pairs = [column for name in reported for column in (f"old_{name}", f"{name} AS new_{name}")]
+    pairs = [column for name in _REPORTED for column in (f"old.{name} AS old_{name}", f"{name} AS new_{name}")]
     return restated.where(moved).selectExpr(*_KEY, *pairs)
 
 
@@ -47,24 +47,20 @@ def restate_symbols(store: Store, symbols: DataFrame, actions: DataFrame, action
     """Recompute some symbols under `actions`, and commit the rows that differ together with `action_change`.
 
     Only the years that hold such a row are rewritten, so a current action leaves older partitions alone.
-    Returns those rows, with their previous values in `old_` columns.
+    Returns those rows, with their previous values in the struct `old`.
     """
     symbols = checkpoint(symbols)
+    values = f"struct({', '.join(name for name in DERIVED_DAILY.columns if name not in _KEY)})"
 
     def of_symbols(rows: DataFrame) -> DataFrame:
         return rows.join(symbols, "symbol", "left_semi")
 
-    def differs(names: list[str]) -> str:
-        return " OR ".join(f"NOT {name} <=> old_{name}" for name in names)
-
-    compared = derive_history(of_symbols(store.read(DAILY_BARS)), of_symbols(actions)).selectExpr(*_KEY, *_ALL_VALUES)
-    for table, names in _VALUES.items():
-        stored = of_symbols(store.read(table)).selectExpr(*_KEY, *(f"{name} AS old_{name}" for name in names))
-        compared = compared.join(stored, _KEY, "left")
-    restated = checkpoint(compared.where(differs(_ALL_VALUES)))
-    changes = [action_change]
-    for table, names in _VALUES.items():
-        rows = restated.where(differs(names))
-        changes.append(store.updating(table, rows, store.periods_of(table, rows)))
-    store.commit(*changes)
+    restated, found = measured_checkpoint(
+        derive_history(of_symbols(store.read(DAILY_BARS)), of_symbols(actions))
+        .selectExpr(*DERIVED_DAILY.columns)
+        .join(of_symbols(store.read(DERIVED_DAILY)).selectExpr(*_KEY, f"{values} AS old"), _KEY, "left")
+        .where(f"NOT old <=> {values}"),
+        years="collect_set(year(date))",
+    )
+    store.commit(action_change, store.updating(DERIVED_DAILY, restated, found.years))
     return restated

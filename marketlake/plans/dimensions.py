@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from marketlake.errors import BadInputError
 from marketlake.operators.membership import MEMBERSHIP_HISTORY, membership_spells, pull_dates
-from marketlake.plans.faults import report_faults
-from marketlake.runtime import checkpoint, concurrently
+from marketlake.plans.derived import DERIVED_IS_STALE
+from marketlake.plans.faults import reporting_faults
+from marketlake.runtime import measured_checkpoint
 from marketlake.schemas import CORPORATE_ACTIONS, HOLIDAYS, SECTOR_MEMBERS, SECTORS, SYMBOL_NAMES
 from marketlake.sources import listings
 from marketlake.sources.action_files import action_file_faults, action_files, read_corporate_actions
@@ -21,30 +22,26 @@ _LAST_MERGED_PULL = "last_merged_pull"
 
 def landed_actions(store: Store, archives: DataFrame, cipher_table: bytes) -> DataFrame:
     """The edition of the actions in the landed archives. Unreadable ones are reported; it fails if all are."""
-    files = checkpoint(action_files(archives))
-    actions, _, none_readable = concurrently(
-        store.spark,
-        lambda: read_corporate_actions(files, cipher_table),
-        lambda: report_faults(store, "refresh_actions", action_file_faults(files)),
-        files.where("fault IS NULL").isEmpty,
-    )
-    if none_readable:
-        raise BadInputError("no corporate-action file can be read; the stored actions are kept")
-    return actions
+    files, found = measured_checkpoint(action_files(archives), readable="count_if(fault IS NULL)")
+    with reporting_faults(store, "refresh_actions", action_file_faults(files)):
+        if not found.readable:
+            raise BadInputError("no corporate-action file can be read; the stored actions are kept")
+        return read_corporate_actions(files, cipher_table)
 
 
 def refresh_actions(store: Store, archives: DataFrame, cipher_table: bytes) -> None:
-    """Replace the action table with the landed edition."""
-    store.replace(CORPORATE_ACTIONS, landed_actions(store, archives, cipher_table))
+    """Replace the action table with the landed edition, and note that the derived tables are stale."""
+    edition = landed_actions(store, archives, cipher_table)
+    store.commit(store.replacing(CORPORATE_ACTIONS, edition), notes={DERIVED_IS_STALE: True})
 
 
 def refresh_holidays(store: Store, archives: DataFrame) -> None:
     """Replace the holidays with the landed lists. If none can be read, warn and keep the stored ones."""
-    lists = checkpoint(holiday_lists(archives))
-    if lists.isEmpty():
-        log.warning("no holiday list can be read; the stored holidays are kept")
-    else:
+    lists, found = measured_checkpoint(holiday_lists(archives), lists="count(*)")
+    if found.lists:
         store.replace(HOLIDAYS, read_holidays(lists))
+    else:
+        log.warning("no holiday list can be read; the stored holidays are kept")
 
 
 def refresh_sectors(store: Store, sector_listing: DataFrame) -> None:

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from marketlake.functions.expressions import named
 from marketlake.operators.trades import minute_summaries, summaries_as_bars, valid_trades
-from marketlake.runtime import checkpoint, concurrently
-from marketlake.schemas import TICKS, Table
+from marketlake.runtime import alongside, checkpoint
+from marketlake.schemas import Table
 from marketlake.sources.archives import unpack_members
 from marketlake.sources.bar_files import encode_minute_files, extend_day_files
 from marketlake.sources.files import as_files, write_file_tree
-from marketlake.sources.snapshots import first_delivered_bars, snapshot_members
+from marketlake.sources.snapshots import first_delivered_bars, read_snapshots
 from marketlake.store import Store
 
 ARCHIVE_MEMBERS = Table(
@@ -25,32 +24,25 @@ def merge_snapshots_to_day_files(files: DataFrame | str, archives: DataFrame, fo
     To keep a tree current, pass it as both `files` and `folder`; merging again then appends nothing.
     Returns one row per file, with its record counts and checksum.
     """
-    bars = first_delivered_bars(checkpoint(snapshot_members(archives)))
+    bars = first_delivered_bars(read_snapshots(archives))
     return write_file_tree(extend_day_files(as_files(archives.sparkSession, files, "*.day"), bars), folder)
 
 
 def convert_ticks(ticks: DataFrame, folder: str) -> DataFrame:
     """Turn the ticks of all symbols, as they land, into files per symbol under a new folder.
 
-    `ticks/symbol=<symbol>/` gets the valid trades in time order as Parquet, a busy symbol's in several files.
-    `minutes/<YYYYMMDD>/<market>/minline/<symbol>.01` gets each day's one-minute bars.
-    Returns one row per symbol and date, with its trade count and its minute file.
+    `ticks/symbol=<symbol>/` gets every valid trade in time order as Parquet, a busy symbol's in several files.
+    `minutes/<YYYYMM>/<symbol>.01` gets the one-minute bars in the vendor's format.
+    Returns one row per minute file, with what it covers and its checksum.
     """
     trades = checkpoint(valid_trades(ticks))
 
     def write_ticks() -> None:
         in_order = trades.repartitionByRange("symbol", "ts", "seq").sortWithinPartitions("symbol", "ts", "seq")
-        in_order.selectExpr(*TICKS.columns).write.partitionBy("symbol").parquet(f"{folder}/ticks")
+        in_order.write.parquet(f"{folder}/ticks", partitionBy="symbol")
 
-    def write_minutes() -> DataFrame:
-        files = encode_minute_files(summaries_as_bars(minute_summaries(trades)))
-        return write_file_tree(files, f"{folder}/minutes")
-
-    _, minute_files = concurrently(ticks.sparkSession, write_ticks, write_minutes)
-    days = trades.groupBy("symbol", *named(date="CAST(ts AS DATE)")).agg(*named(trades="count(*)", volume="sum(volume)"))
-    return days.join(minute_files, ["symbol", "date"]).selectExpr(
-        "symbol", "date", "trades", "volume", "records AS minutes", "'minutes/' || path AS minute_file", "sha256"
-    )
+    with alongside(ticks.sparkSession, write_ticks):
+        return write_file_tree(encode_minute_files(summaries_as_bars(minute_summaries(trades))), f"{folder}/minutes")
 
 
 def unpack_archives(store: Store, archives: DataFrame) -> None:

@@ -1,29 +1,33 @@
 """Damaged input never vanishes silently: each job lists what it skipped in the store's `faults` table."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.errors import BadInputError
-from marketlake.runtime import checkpoint, concurrently
+from marketlake.runtime import alongside
 from marketlake.schemas import FAULTS
 from marketlake.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def report_faults(store: Store, job: str, faults: DataFrame, strict: bool = False) -> None:
-    """Record rows of (path, member, reason), each once. In a strict job, any fault is an error."""
-    if store.append(FAULTS, faults.withColumn("job", F.lit(job))):
-        log.warning("%s skipped damaged input; see the table %s", job, FAULTS.name)
-    if strict and (example := faults.first()):
-        raise BadInputError(
-            f"{job} met damaged input, such as {example.path} ({example.reason}); see the table {FAULTS.name}"
-        )
+@contextmanager
+def reporting_faults(store: Store, job: str, faults: DataFrame, strict: bool = False) -> Iterator[None]:
+    """Record rows of (path, member, reason), each once, while a block loads the sound input.
+
+    In a strict job any fault is an error, which is raised before the block starts.
+    """
 
+    def record() -> None:
+        if store.append(FAULTS, faults.withColumn("job", F.lit(job))):
+            log.warning("%s met damaged input; see the table %s", job, FAULTS.name)
 
-def screened(store: Store, job: str, rows: DataFrame, faults: DataFrame, strict: bool = False) -> DataFrame:
-    """Compute `rows` once while their input's faults are reported. A strict job fails here, before it writes them."""
-    ready, _ = concurrently(store.spark, lambda: checkpoint(rows), lambda: report_faults(store, job, faults, strict))
-    return ready
+    if strict and (example := faults.first()):
+        record()
+        raise BadInputError(f"{job} refuses damaged input, such as {example.path} ({example.reason})")
+    with alongside(store.spark, record):
+        yield

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marketlake.errors import BacklogError
 from marketlake.operators.bars import final_bars
 from marketlake.operators.trades import ticks_to_minute_bars
-from marketlake.plans.faults import screened
+from marketlake.plans.faults import reporting_faults
 from marketlake.runtime import checkpoint
 from marketlake.schemas import MINUTE_BARS
 from marketlake.sources.bar_files import bar_file_faults, read_minute_bars
@@ -37,12 +37,12 @@ def append_new_minutes(store: Store, ticks: DataFrame, today: date, backlog_limi
 def load_minute_files(store: Store, files: DataFrame | str, strict: bool = False) -> None:
     """Append the bars of minute files, given as a table or a folder tree, that are not stored yet."""
     files = as_files(store.spark, files, "*.01")
-    bars = final_bars(read_minute_bars(files), "datetime")
-    store.append(MINUTE_BARS, screened(store, "load_minute_files", bars, bar_file_faults(files, "minute"), strict))
+    with reporting_faults(store, "load_minute_files", bar_file_faults(files, "minute"), strict):
+        store.append(MINUTE_BARS, final_bars(read_minute_bars(files), "datetime"))
 
 
 def import_minute_csv(store: Store, files: DataFrame | str, strict: bool = False) -> None:
     """Append the bars of CSV files that are not stored yet. A file with any faulty line is rejected whole."""
     lines = checkpoint(parse_csv_files(as_files(store.spark, files, "*.csv"), MINUTE_BARS, ("amount", "volume")))
-    bars = final_bars(accepted_rows(lines), "datetime")
-    store.append(MINUTE_BARS, screened(store, "import_minute_csv", bars, rejected_files(lines), strict))
+    with reporting_faults(store, "import_minute_csv", rejected_files(lines), strict):
+        store.append(MINUTE_BARS, final_bars(accepted_rows(lines), "datetime"))

@@ -1,4 +1,4 @@
-"""The daily run: catch up bars, replace actions and holidays, then recompute and refresh everything else.
+"""The daily run: catch up bars, replace actions, recompute metrics and factors, and refresh everything else.
 
 The run notes in the store which steps it owes before it starts any, and strikes each off when it is done. A run
 that is stopped anywhere is therefore finished by the next one, even if the tables' dates already look current.
@@ -16,7 +16,7 @@ from marketlake.errors import BacklogError
 from marketlake.operators.calendar import due_updates
 from marketlake.plans import dimensions
 from marketlake.plans.daily_bars import append_new_days, initial_load
-from marketlake.plans.derived import refresh_derived
+from marketlake.plans.derived import DERIVED_IS_STALE, refresh_derived
 from marketlake.plans.minute_bars import append_new_minutes
 from marketlake.runtime import concurrently
 from marketlake.schemas import (
@@ -36,15 +36,19 @@ from marketlake.store import Store
 log = logging.getLogger(__name__)
 
 # Served prices would be wrong without these steps, so their failure stops the run. Any other failure is reported.
-ESSENTIAL_STEPS = ("daily_bars", "corporate_actions", "derived")
+PRICE_STEPS = ("daily_bars", "corporate_actions", "derived")
 LISTING_STEPS = ("sectors", "sector_members", "symbol_names")
+OTHER_STEPS = ("holidays", "minute_bars", *LISTING_STEPS)
+STEPS = PRICE_STEPS + OTHER_STEPS
+
+_OWED_NOTES = {step: f"owed.{step}" for step in STEPS} | {"derived": DERIVED_IS_STALE}
 
 
 @dataclass
 class RunReport:
     """The steps that a run finished, and the errors of those that it went on without."""
 
-    finished: list[str] = field(default_factory=list)
+    finished: set[str] = field(default_factory=set)
     failed: dict[str, Exception] = field(default_factory=dict)
     needs_first_load: bool = False
 
@@ -57,6 +61,19 @@ def freshness(store: Store, today: date) -> Row:
     return due_updates(state, store.read(HOLIDAYS)).first()
 
 
+def due_steps(store: Store, today: date) -> set[str]:
+    """The steps that the tables' dates call for on `today`, and those that earlier jobs left undone."""
+    state = freshness(store, today)
+    needs = {
+        "daily_bars": state.need_daily,
+        "corporate_actions": state.need_actions,
+        "holidays": state.need_holidays,
+        "derived": state.need_metrics or state.need_factors,
+    }
+    anything = any(needs.values())
+    return {step for step in STEPS if needs.get(step, anything) or store.note(_OWED_NOTES[step])}
+
+
 def run_daily_update(
     store: Store,
     landing: Landing,
@@ -67,39 +84,35 @@ def run_daily_update(
 ) -> RunReport:
     """Bring the store up to `today` from the landed tables. Does nothing if nothing is due.
 
+    Metrics and factors wait for the bars and the actions. All other steps run at the same time.
+
     Args:
         minutes: Also append minute bars from the landed ticks.
         listings: Also refresh sectors, members and names from the landed listings.
-        stop_after: End the run once this step's stage is done, leaving the rest to the next run.
+        stop_after: Start none of the `STEPS` after this one, and leave them to the next run.
     """
     store.check_version()
-    stages = _stages(store, landing, today)
     switched_off = {*(() if minutes else ("minute_bars",)), *(() if listings else LISTING_STEPS)}
-    state = freshness(store, today)
-    unfinished = {step for stage in stages for step in stage if store.note(_owed(step))}
-    due = (_due_steps(state) | unfinished) - switched_off
-    report = RunReport(needs_first_load=not due and state.daily_latest is None)
+    due = due_steps(store, today) - switched_off
     if not due:
+        report = RunReport(needs_first_load=store.is_empty(DAILY_BARS))
         log.info("the store needs its first load" if report.needs_first_load else "the store is up to date")
         return report
 
-    def run_step(step: str, work: Callable[[], None]) -> None:
-        try:
-            work()
-        except Exception as error:
-            if step in ESSENTIAL_STEPS or isinstance(error, BacklogError):
-                raise
-            log.exception("%s failed and is left to the next run", step)
-            report.failed[step] = error
-        else:
-            store.commit(notes={_owed(step): None})
-            report.finished.append(step)
-
-    store.commit(notes={_owed(step): True for step in due})
-    for stage in stages:
-        concurrently(store.spark, *(partial(run_step, step, work) for step, work in stage.items() if step in due))
-        if stop_after in stage:
-            break
+    store.commit(notes={_OWED_NOTES[step]: True for step in due})
+    if stop_after is not None:
+        due -= set(STEPS[STEPS.index(stop_after) + 1 :])
+    jobs, report = _jobs(store, landing, today), RunReport()
+
+    def run(step: str) -> None:
+        if step in due:
+            _run_step(store, step, jobs[step], report)
+
+    def update_prices() -> None:
+        concurrently(store.spark, partial(run, "daily_bars"), partial(run, "corporate_actions"))
+        run("derived")
+
+    concurrently(store.spark, update_prices, *(partial(run, step) for step in OTHER_STEPS))
     return report
 
 
@@ -109,37 +122,28 @@ def rebuild(store: Store, files: DataFrame | str, landing: Landing, today: date)
     return run_daily_update(store, landing, today, listings=False)
 
 
-def _stages(store: Store, landing: Landing, today: date) -> list[dict[str, Callable[[], None]]]:
-    """The run's steps in order. The steps of one stage do not depend on each other."""
+def _jobs(store: Store, landing: Landing, today: date) -> dict[str, Callable[[], None]]:
     read = landing.read
-    return [
-        {"daily_bars": lambda: append_new_days(store, read(ARCHIVES), today)},
-        {
-            "corporate_actions": lambda: dimensions.refresh_actions(store, read(ARCHIVES), landing.cipher_table()),
-            "holidays": lambda: dimensions.refresh_holidays(store, read(ARCHIVES)),
-        },
-        {
-            "derived": lambda: refresh_derived(store),
-            "minute_bars": lambda: append_new_minutes(store, read(TICKS), today),
-            "sectors": lambda: dimensions.refresh_sectors(store, read(SECTOR_LISTING)),
-            "sector_members": lambda: dimensions.refresh_sector_members(
-                store, read(SECTOR_LISTING), read(MEMBER_LISTING)
-            ),
-            "symbol_names": lambda: dimensions.refresh_symbol_names(store, read(SYMBOL_LISTING)),
-        },
-    ]
-
-
-def _due_steps(state: Row) -> set[str]:
-    needs = {
-        "daily_bars": state.need_daily,
-        "corporate_actions": state.need_actions,
-        "holidays": state.need_holidays,
-        "derived": state.need_metrics or state.need_factors,
+    return {
+        "daily_bars": lambda: append_new_days(store, read(ARCHIVES), today),
+        "corporate_actions": lambda: dimensions.refresh_actions(store, read(ARCHIVES), landing.cipher_table()),
+        "derived": lambda: refresh_derived(store),
+        "holidays": lambda: dimensions.refresh_holidays(store, read(ARCHIVES)),
+        "minute_bars": lambda: append_new_minutes(store, read(TICKS), today),
+        "sectors": lambda: dimensions.refresh_sectors(store, read(SECTOR_LISTING)),
+        "sector_members": lambda: dimensions.refresh_sector_members(store, read(SECTOR_LISTING), read(MEMBER_LISTING)),
+        "symbol_names": lambda: dimensions.refresh_symbol_names(store, read(SYMBOL_LISTING)),
     }
-    due = {step for step, needed in needs.items() if needed}
-    return due | {"minute_bars", *LISTING_STEPS} if due else due
 
 
-def _owed(step: str) -> str:
-    return f"owed.{step}"
+def _run_step(store: Store, step: str, job: Callable[[], None], report: RunReport) -> None:
+    try:
+        job()
+    except Exception as error:
+        if step in PRICE_STEPS or isinstance(error, BacklogError):
+            raise
+        log.exception("%s failed and is left to the next run", step)
+        report.failed[step] = error
+    else:
+        store.commit(notes={_OWED_NOTES[step]: None})
+        report.finished.add(step)

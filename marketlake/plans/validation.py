@@ -10,7 +10,9 @@ from marketlake.schemas import DAILY_BARS
 from marketlake.store import Store
 
 CLEAN_BARS = replace(DAILY_BARS, name="clean_daily_bars")
-QUARANTINED_BARS = replace(DAILY_BARS, name="quarantined_daily_bars", schema=f"{DAILY_BARS.schema}, rules array<string>")
+QUARANTINED_BARS = replace(
+    DAILY_BARS, name="quarantined_daily_bars", schema=f"{DAILY_BARS.schema}, rules array<string>"
+)
 
 
 def validate_daily_bars(store: Store, bars: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from marketlake.functions.symbols import in_classes
 from marketlake.operators.prices import ADJUSTMENTS, PRICE_DIGITS, Adjustment, price_columns
-from marketlake.schemas import ADJUST_FACTORS, DAILY_BARS, DAILY_METRICS
 from marketlake.store import Store
 
 
@@ -22,12 +21,12 @@ def view_sql(security_class: str, adjustment: Adjustment) -> str:
         FROM (
             SELECT bars.*, preclose, turnover, floatmv, totalmv, change_pct, amplitude,
                    coalesce(hfq_factor, 1) AS hfq_factor, coalesce(latest_factor, 1) AS latest_factor
-            FROM {DAILY_BARS.name} AS bars
+            FROM daily_bars AS bars
+            LEFT JOIN adjust_factors USING (symbol, date)
+            LEFT JOIN daily_metrics USING (symbol, date)
             LEFT JOIN (
-                SELECT symbol, max_by(hfq_factor, date) AS latest_factor FROM {ADJUST_FACTORS.name} GROUP BY symbol
+                SELECT symbol, max_by(hfq_factor, date) AS latest_factor FROM adjust_factors GROUP BY symbol
             ) USING (symbol)
-            LEFT JOIN {ADJUST_FACTORS.name} USING (symbol, date)
-            LEFT JOIN {DAILY_METRICS.name} USING (symbol, date)
             WHERE {in_classes([security_class])}
         )"""
 

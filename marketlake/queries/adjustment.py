@@ -12,11 +12,12 @@ from marketlake.operators import actions
 from marketlake.operators.bars import symbol_history, where_equal
 from marketlake.operators.prices import ADJUSTMENTS, PRICE_DIGITS, adjusted_prices, latest_factors
 from marketlake.operators.relink import find_code_changes, relinked_history
+from marketlake.plans.adoption import serve_prices
 from marketlake.plans.derived import apply_action_edition, refresh_derived, store_derived
 from marketlake.plans.dimensions import landed_actions
-from marketlake.plans.views import publish_views, view_name
+from marketlake.plans.views import view_name
 from marketlake.queries.inputs import Inputs
-from marketlake.runtime import concurrently
+from marketlake.runtime import alongside
 from marketlake.schemas import ADJUST_FACTORS, ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, DAILY_METRICS, SYMBOL_LISTING
 from marketlake.sources.listings import listed_names
 
@@ -45,7 +46,7 @@ def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return each stock's and fund's restated close, change, amplitude, turnover and market values."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store()
-    store_derived(store, inputs.history(), (DAILY_METRICS,))
+    store_derived(store, DAILY_METRICS, inputs.history())
     return store.read(DAILY_METRICS)
 
 
@@ -53,7 +54,7 @@ def adjust_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the cumulative backward-adjustment factor of every stock and fund bar."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store()
-    store_derived(store, inputs.history(), (ADJUST_FACTORS,))
+    store_derived(store, ADJUST_FACTORS, inputs.history())
     return store.read(ADJUST_FACTORS)
 
 
@@ -66,9 +67,8 @@ def restate_changed_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the landed edition of the actions to stored metrics and factors, and return the bars it restates."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store(DAILY_BARS, CORPORATE_ACTIONS)
-    edition, _ = concurrently(
-        spark, lambda: landed_actions(store, inputs.read(ARCHIVES), inputs.cipher_table()), lambda: refresh_derived(store)
-    )
+    with alongside(spark, lambda: refresh_derived(store)):
+        edition = landed_actions(store, inputs.read(ARCHIVES), inputs.cipher_table())
     return apply_action_edition(store, edition)
 
 
@@ -81,39 +81,39 @@ def relink_changed_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_bfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of unadjusted stock prices, with their metrics and both factors."""
-    return _served(spark, folder).table("v_stock_bfq")
+    return _served(spark, folder, "stock").table("v_stock_bfq")
 
 
 def stock_hfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of backward-adjusted stock prices, in which the first bar keeps its price."""
-    return _served(spark, folder).table("v_stock_hfq")
+    return _served(spark, folder, "stock").table("v_stock_hfq")
 
 
 def stock_qfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of forward-adjusted stock prices, in which the latest bar keeps its price."""
-    return _served(spark, folder).table("v_stock_qfq")
+    return _served(spark, folder, "stock").table("v_stock_qfq")
 
 
 def etf_bfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of unadjusted fund prices, with their metrics and both factors."""
-    return _served(spark, folder).table("v_etf_bfq")
+    return _served(spark, folder, "etf").table("v_etf_bfq")
 
 
 def etf_hfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of backward-adjusted fund prices, in which the first bar keeps its price."""
-    return _served(spark, folder).table("v_etf_hfq")
+    return _served(spark, folder, "etf").table("v_etf_hfq")
 
 
 def etf_qfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of forward-adjusted fund prices, in which the latest bar keeps its price."""
-    return _served(spark, folder).table("v_etf_qfq")
+    return _served(spark, folder, "etf").table("v_etf_qfq")
 
 
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize each of the six price views by year, asking for them by name in SQL."""
-    names = [view_name(name, adjustment) for name in PRICE_DIGITS for adjustment in ADJUSTMENTS]
-    rows = " UNION ALL ".join(f"SELECT '{name}' AS view_name, symbol, date, volume, close FROM {name}" for name in names)
-    return _served(spark, folder).sql(
+    views = [view_name(name, adjustment) for name in PRICE_DIGITS for adjustment in ADJUSTMENTS]
+    rows = " UNION ALL ".join(f"SELECT '{view}' view_name, symbol, date, volume, close FROM {view}" for view in views)
+    return _served(spark, folder, *PRICE_DIGITS).sql(
         f"""SELECT view_name, year(date) AS year, count(*) AS row_count, count(DISTINCT symbol) AS symbols,
                    sum(volume) AS volume, min(close) AS min_close, max(close) AS max_close
             FROM ({rows}) GROUP BY view_name, year(date)"""
@@ -150,8 +150,8 @@ def market_cross_section(
     return where_equal(metrics.selectExpr("date", "symbol", "class", *DAILY_METRICS.columns[2:]), conditions)
 
 
-def _served(spark: SparkSession, folder: str) -> SparkSession:
-    """The session, once a store with the landed bars and their derived tables is published in it."""
-    store = Inputs(spark, folder).new_store(DAILY_BARS, CORPORATE_ACTIONS)
-    concurrently(spark, lambda: refresh_derived(store), lambda: publish_views(store))
+def _served(spark: SparkSession, folder: str, *classes: str) -> SparkSession:
+    """The session, once a store with these classes' bars, metrics and factors is published in it."""
+    inputs = Inputs(spark, folder)
+    serve_prices(inputs.new_store(), inputs.read(DAILY_BARS), inputs.read(CORPORATE_ACTIONS), classes)
     return spark

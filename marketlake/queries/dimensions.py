@@ -70,6 +70,12 @@ def membership_history(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(membership.MEMBERSHIP_HISTORY)
 
 
+def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The securities that were listed, delisted or renamed from each pull of the security list to the next."""
+    listing = Inputs(spark, folder).read(SYMBOL_LISTING)
+    return membership.listing_changes(listings.listed_names(listing), membership.pull_dates(listing))
+
+
 def security_master(spark: SparkSession, folder: str) -> DataFrame:
     """Describe every known symbol in one row: class, name, stored history, sectors and industry."""
     inputs = Inputs(spark, folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import exports
-from marketlake.plans.faults import screened
+from marketlake.plans.faults import reporting_faults
 from marketlake.queries.inputs import Inputs
 from marketlake.runtime import checkpoint, scratch_folder
 from marketlake.schemas import ARCHIVES, BAR_FILES, MINUTE_BARS, TICKS
@@ -19,15 +19,15 @@ def bar_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Inventory the snapshots in the day archives: which have both members, and how much each holds."""
-    return snapshots.pair_snapshots(snapshots.snapshot_members(Inputs(spark, folder).read(ARCHIVES)))
+    return snapshots.snapshot_inventory(snapshots.read_snapshots(Inputs(spark, folder).read(ARCHIVES)))
 
 
 def snapshot_bars(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The first traded quote of each symbol and day in all archives. Damaged input is reported, or fails if strict."""
     inputs = Inputs(spark, folder)
-    members = checkpoint(snapshots.snapshot_members(inputs.read(ARCHIVES)))
-    bars = snapshots.first_delivered_bars(members).drop("landed_at")
-    return screened(inputs.new_store(), "snapshot_bars", bars, snapshots.snapshot_faults(members), strict)
+    opened = checkpoint(snapshots.read_snapshots(inputs.read(ARCHIVES)))
+    with reporting_faults(inputs.new_store(), "snapshot_bars", snapshots.snapshot_faults(opened), strict):
+        return snapshots.first_delivered_bars(opened).drop("landed_at")
 
 
 def unpack_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def merge_snapshots_to_day_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def convert_tick_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the landed ticks as tick files and one-minute files per symbol, and list each symbol's days."""
+    """Write the landed ticks as tick files and one-minute files per symbol, and list the minute files."""
     return exports.convert_ticks(Inputs(spark, folder).read(TICKS), scratch_folder(spark, "tick-files"))
 
 

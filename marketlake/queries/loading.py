@@ -11,14 +11,13 @@ from marketlake.plans.update import rebuild, run_daily_update
 from marketlake.plans.views import view_name
 from marketlake.queries.inputs import Inputs
 from marketlake.schemas import (
-    ADJUST_FACTORS,
     ARCHIVES,
     BAR_FILES,
     CORE_TABLES,
     CORPORATE_ACTIONS,
     CSV_FILES,
     DAILY_BARS,
-    DAILY_METRICS,
+    DERIVED_DAILY,
     FAULTS,
     HOLIDAYS,
     MINUTE_BARS,
@@ -41,8 +40,7 @@ def daily_update_run(spark: SparkSession, folder: str) -> DataFrame:
     store = inputs.new_store(DAILY_BARS, CORPORATE_ACTIONS, HOLIDAYS)
     run_daily_update(store, inputs, inputs.run_date())
     return (
-        store.read(DAILY_METRICS)
-        .join(store.read(ADJUST_FACTORS), ["symbol", "date"])
+        store.read(DERIVED_DAILY)
         .withColumn("class", symbol_class())
         .select("symbol", "date", "class", "close", "preclose", "change_pct", "turnover", "floatmv", "hfq_factor")
     )
@@ -76,7 +74,7 @@ def incremental_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Append the days that landed after the latest stored one, and return the daily table with them marked."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store(DAILY_BARS)
-    before = store.version
+    before = store.manifest()
     daily_bars.append_new_days(store, inputs.read(ARCHIVES), inputs.run_date())
     return store.read_marking_new(DAILY_BARS, before)
 
@@ -100,7 +98,7 @@ def incremental_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Append bars from the ticks after the latest stored day, and return the minute table with them marked."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store(MINUTE_BARS)
-    before = store.version
+    before = store.manifest()
     minute_bars.append_new_minutes(store, inputs.read(TICKS), inputs.latest_date(TICKS) or date.min)
     return store.read_marking_new(MINUTE_BARS, before)
 
@@ -109,7 +107,7 @@ def load_minute_files(spark: SparkSession, folder: str) -> DataFrame:
     """Append the bars of the minute files that are not stored, and return the minute table with them marked."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store(MINUTE_BARS)
-    before = store.version
+    before = store.manifest()
     minute_bars.load_minute_files(store, inputs.read(BAR_FILES))
     return store.read_marking_new(MINUTE_BARS, before)
 

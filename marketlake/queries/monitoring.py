@@ -59,6 +59,22 @@ def validate_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     return validation.validate_daily_bars(inputs.new_store(), inputs.read(DAILY_BARS), inputs.read(HOLIDAYS))
 
 
+def validate_corporate_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """The corporate actions that are repeated, implausible or without bars, each with the rules it breaks."""
+    inputs = Inputs(spark, folder)
+    return quality.check_actions(inputs.read(CORPORATE_ACTIONS), inputs.read(DAILY_BARS), inputs.read(HOLIDAYS))
+
+
+def minute_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's runs of session minutes without a bar, to be filled before the vendor's ticks expire."""
+    return quality.minute_gaps(Inputs(spark, folder).read(MINUTE_BARS))
+
+
+def tick_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's delivered ticks, divided into redeliveries, invalid ticks and trades."""
+    return quality.audit_ticks(Inputs(spark, folder).read(TICKS))
+
+
 def reconcile_minute_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Minute bars rolled up to days and compared with the daily bars."""
     inputs = Inputs(spark, folder)

@@ -4,7 +4,8 @@ SELECT symbol, width, bucket AS datetime, first(open ORDER BY minute_of_day) AS
        min(low) AS low, last(close ORDER BY minute_of_day) AS close, sum(amount) AS amount,
        sum(volume)::BIGINT AS volume, count(*) AS bars
 FROM (
-    SELECT *, time_bucket(to_minutes(width), datetime, date + if(hour(datetime) < 12, TIME '09:30', TIME '13:00')) AS bucket
+    SELECT *,
+        time_bucket(to_minutes(width), datetime, date + if(hour(datetime) < 12, TIME '09:30', TIME '13:00')) AS bucket
     FROM (SELECT *, unnest([5, 15, 30, 60]) AS width FROM session_bars)
 )
 GROUP BY symbol, width, bucket

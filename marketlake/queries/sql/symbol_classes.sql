@@ -1,11 +1,5 @@
 -- The class and price scale of every symbol with daily bars.
-SELECT symbol,
-       CASE WHEN regexp_matches(symbol, '^(sh(600|601|603|605|688|689)|sz(000|001|002|003|300|301|302)|bj(43|83|87|88|920))')
-                THEN 'stock'
-            WHEN regexp_matches(symbol, '^(sh(50|51|52|53|56|58)|sz(15|16|18))') THEN 'etf'
-            WHEN regexp_matches(symbol, '^(sh900|sz20)') THEN 'bstock'
-            WHEN regexp_matches(symbol, '^(sh000|sz399|bj899)') THEN 'index'
-            WHEN regexp_matches(symbol, '^sh(880|881)') THEN 'block'
-            ELSE 'unknown' END AS class,
-       if(class IN ('etf', 'bstock'), 1000, 100) AS price_scale
+-- uses: class_patterns
+SELECT symbol, coalesce(class, 'unknown') AS class, if(class IN ('etf', 'bstock'), 1000, 100) AS price_scale
 FROM (SELECT DISTINCT symbol FROM daily_bars)
+LEFT JOIN class_patterns ON regexp_matches(symbol, pattern)

@@ -3,7 +3,8 @@ SELECT 'daily_bars' AS table_name, count(*) AS row_count, count(DISTINCT (symbol
        min(date)::DATE AS first_date, max(date)::DATE AS last_date
 FROM daily_bars
 UNION ALL
-SELECT 'minute_bars', count(*), count(DISTINCT (symbol, datetime)), min(datetime)::DATE, max(datetime)::DATE FROM minute_bars
+SELECT 'minute_bars', count(*), count(DISTINCT (symbol, datetime)), min(datetime)::DATE, max(datetime)::DATE
+FROM minute_bars
 UNION ALL
 SELECT 'ticks', count(*), count(DISTINCT seq), min(ts)::DATE, max(ts)::DATE FROM ticks
 UNION ALL

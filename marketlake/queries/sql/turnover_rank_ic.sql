@@ -3,8 +3,10 @@
 SELECT date, count(*) AS stocks, if(min(x) = max(x) OR min(y) = max(y), NULL, corr(x, y)) AS rank_ic
 FROM (
     SELECT date,
-           rank() OVER (PARTITION BY date ORDER BY turnover) + (count(*) OVER (PARTITION BY date, turnover) - 1) / 2 AS x,
-           rank() OVER (PARTITION BY date ORDER BY next_ret) + (count(*) OVER (PARTITION BY date, next_ret) - 1) / 2 AS y
+           rank() OVER (PARTITION BY date ORDER BY turnover)
+               + (count(*) OVER (PARTITION BY date, turnover) - 1) / 2 AS x,
+           rank() OVER (PARTITION BY date ORDER BY next_ret)
+               + (count(*) OVER (PARTITION BY date, next_ret) - 1) / 2 AS y
     FROM (
         SELECT date, turnover, round(lead(ret) OVER (PARTITION BY symbol ORDER BY date), 12) + 0.0 AS next_ret
         FROM stock_returns

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans.derived import refresh_derived
 from marketlake.queries.inputs import Inputs
-from marketlake.schemas import ADJUST_FACTORS, ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, DAILY_METRICS, TICKS
+from marketlake.schemas import ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, DERIVED_DAILY, TICKS
 from marketlake.streaming import daily, ticks
 
 
@@ -23,8 +23,7 @@ def stream_factor_restatement(spark: SparkSession, folder: str) -> DataFrame:
     store = inputs.new_store(DAILY_BARS)
     refresh_derived(store)
     daily.follow_actions(store, inputs.stream(CORPORATE_ACTIONS)).awaitTermination()
-    derived = store.read(DAILY_METRICS).join(store.read(ADJUST_FACTORS), ["symbol", "date"])
-    return derived.select("symbol", "date", "preclose", "hfq_factor")
+    return store.read(DERIVED_DAILY).select("symbol", "date", "preclose", "hfq_factor")
 
 
 def stream_minute_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -159,12 +159,14 @@ def return_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def volatility_forecast(spark: SparkSession, folder: str, split_date: date = DEFAULT_SPLIT_DATE) -> DataFrame:
     """Each stock's daily range from `split_date` on, beside the forecast of a model fitted to earlier dates."""
-    return models.forecast_volatility(Inputs(spark, folder).stock_history(), split_date, _model_folder(spark)).predictions
+    history = Inputs(spark, folder).stock_history()
+    return models.forecast_volatility(history, split_date, _model_folder(spark)).predictions
 
 
 def direction_model(spark: SparkSession, folder: str, split_date: date = DEFAULT_SPLIT_DATE) -> DataFrame:
     """Each stock's chance of beating the day's median from `split_date` on, by a model trained on earlier dates."""
-    return models.predict_direction(Inputs(spark, folder).stock_returns(), split_date, _model_folder(spark)).predictions
+    returns = Inputs(spark, folder).stock_returns()
+    return models.predict_direction(returns, split_date, _model_folder(spark)).predictions
 
 
 def stock_style_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,19 +41,17 @@ def anomaly_scores(history: DataFrame) -> DataFrame:
         f"greatest(({name}_quartiles[2] - {name}_quartiles[0]) / {_NORMAL_IQR}D, {_SMALLEST_SPREAD}D)"
         for name in TRAITS
     }
+    logarithms = {f"log_{name}": f"ln(greatest({name}, {_SMALLEST_VALUE}D))" for name in _LOGGED}
     bars = checkpoint(
-        history.selectExpr("symbol", "date", *(f"ln(greatest({name}, {_SMALLEST_VALUE}D)) AS log_{name}" for name in _LOGGED))
+        history.select("symbol", "date", *named(**logarithms))
         .select("symbol", "date", *named(**TRAITS))
         .select("*", *named(**quartiles))
         .select("symbol", "date", *named(**deviations))
     )
     whitened = [" + ".join(f"{weight}D * {name}" for weight, name in zip(row, TRAITS)) for row in _whitening(bars)]
-    scored = bars.selectExpr(
-        "symbol",
-        "date",
-        f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in whitened)}) AS score",
-        f"""greatest({", ".join(f"struct(abs({name}) AS size, '{name}' AS name)" for name in TRAITS)}).name AS blame""",
-    )
+    squares = " + ".join(f"pow({axis}, 2)" for axis in whitened)
+    sizes = ", ".join(f"struct(abs({name}) AS size, '{name}' AS name)" for name in TRAITS)
+    scored = bars.selectExpr("symbol", "date", f"sqrt({squares}) AS score", f"greatest({sizes}).name AS blame")
     return numbered(scored.selectExpr("*", "-score AS calm"), ["calm", "symbol", "date"], "position").drop("calm")
 
 

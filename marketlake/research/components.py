@@ -23,12 +23,14 @@ COMPONENT_LOADINGS = Table(
     key=("symbol", "component"),
 )
 
-_VECTORS_PER_PASS = 48
-_SYMBOLS_AT_ONCE = 256
+_VECTORS_PER_PASS = 64
+_CELLS_AT_ONCE = 4_000_000
 _NEGLIGIBLE = 1e-12
 
 
-def return_components(returns: DataFrame, components: int = 3, min_days: int = 40, tolerance: float = 1e-5) -> DataFrame:
+def return_components(
+    returns: DataFrame, components: int = 3, min_days: int = 40, tolerance: float = 1e-5
+) -> DataFrame:
     """Each symbol's loading on the leading components, and each component's share of the total variance.
 
     Loadings have unit length and sum to at least 0. A component that explains nothing is left out.
@@ -46,7 +48,9 @@ def return_components(returns: DataFrame, components: int = 3, min_days: int = 4
         .sort_by("day")
     )
     days, variance = by_day["day"].to_numpy(), by_day["squares"].to_numpy().sum()
-    values, vectors = _leading_eigenpairs(series, days, components, tolerance) if variance else (np.empty(0), np.empty((len(days), 0)))
+    if not variance:
+        return returns.sparkSession.createDataFrame([], COMPONENT_LOADINGS.schema)
+    values, vectors = _leading_eigenpairs(series, days, components, tolerance)
     weights = vectors * np.where(by_day["total"].to_numpy() @ vectors < 0, -1, 1) / np.sqrt(values)
 
     def loadings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +68,9 @@ def return_components(returns: DataFrame, components: int = 3, min_days: int = 4
     return series.mapInArrow(loadings, COMPONENT_LOADINGS.schema)
 
 
-def _leading_eigenpairs(series: DataFrame, days: np.ndarray, count: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+def _leading_eigenpairs(
+    series: DataFrame, days: np.ndarray, count: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The largest positive eigenvalues of XX' and their vectors. The basis grows until they have converged."""
     basis = images = np.empty((len(days), 0))
     block = _new_directions(np.random.default_rng(0).normal(size=(len(days), max(_VECTORS_PER_PASS, count))), basis)
@@ -90,24 +96,24 @@ def _new_directions(vectors: np.ndarray, basis: np.ndarray) -> np.ndarray:
 
 def _multiply(series: DataFrame, days: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """XX' times the vectors, in one pass over the series."""
-    names = [f"v{number}" for number in range(vectors.shape[1])]
 
     def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros(vectors.shape)
         for _, centred in _centred_blocks(batches, days):
             product += centred.T @ (centred @ vectors)
-        yield pa.record_batch([days, *product.T], ["day", *names])
+        yield pa.record_batch({"cell": np.arange(product.size), "value": product.ravel()})
 
-    partial = series.mapInArrow(partial_product, ", ".join(["day int", *(f"{name} double" for name in names)]))
-    totals = partial.groupBy("day").agg(*named(row=f"array({', '.join(f'sum({name})' for name in names)})"))
-    return totals.toArrow().sort_by("day")["row"].combine_chunks().flatten().to_numpy().reshape(vectors.shape)
+    partial = series.mapInArrow(partial_product, "cell bigint, value double")
+    cells = partial.groupBy("cell").agg(*named(value="sum(value)")).toArrow()
+    return cells.sort_by("cell")["value"].to_numpy().reshape(vectors.shape)
 
 
 def _centred_blocks(batches: Iterator[pa.RecordBatch], days: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """A few symbols at a time, with their centred returns as a matrix of symbols by days, 0 where absent."""
+    symbols_at_once = max(_CELLS_AT_ONCE // len(days), 1)
     for batch in batches:
-        for start in range(0, len(batch), _SYMBOLS_AT_ONCE):
-            block = batch.slice(start, _SYMBOLS_AT_ONCE)
+        for start in range(0, len(batch), symbols_at_once):
+            block = batch.slice(start, symbols_at_once)
             symbol = np.arange(len(block)).repeat(block["days"].value_lengths())
             centred = np.zeros((len(block), len(days)))
             day = days.searchsorted(block["days"].flatten())

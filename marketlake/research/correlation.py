@@ -5,7 +5,7 @@ tile with matrix products and passes on only what the answer can depend on: each
 forest. So memory per task is fixed, and the rows shuffled grow with stocks times blocks rather than stocks squared.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -17,11 +17,12 @@ from marketlake.functions.expressions import exprs, named
 from marketlake.operators.graph import connected_components, local_forest, spanning_forest
 from marketlake.operators.ranking import top_rows
 from marketlake.research.panels import return_series
-from marketlake.runtime import checkpoint
+from marketlake.runtime import checkpoint, measured_checkpoint
 
 BLOCK_SYMBOLS = 1024
 
 _MIN_BLOCKS = 4
+_DAYS_AT_ONCE = 2048
 # Below this ratio of variance to mean square, one-pass sums have lost digits and the pair is computed again.
 _CANCELLATION = 1e-3
 
@@ -64,7 +65,7 @@ def correlated_peers(
         )
 
     schema = "symbol string, peer string, days bigint, correlation double, weakness bigint"
-    candidates = _map_tiles(checkpoint(return_series(returns)), best_peers, schema, min_days, block_symbols)
+    candidates = _map_tiles(_blocked_series(returns, block_symbols), best_peers, schema, min_days)
     best = top_rows(candidates, ["symbol"], ["weakness", "peer"], peers, "position")
     return best.select("symbol", "position", "peer", "days", "correlation")
 
@@ -81,8 +82,8 @@ def correlation_clusters(
         stocks, links = np.unique(np.append(a, b), return_counts=True)
         return pa.table({"a": tile.symbols.take(stocks), "b": tile.symbols.take(roots[stocks]), "links": links})
 
-    series = checkpoint(return_series(returns))
-    stars = checkpoint(_map_tiles(series, local_clusters, "a string, b string, links bigint", min_days, block_symbols))
+    series = _blocked_series(returns, block_symbols)
+    stars = checkpoint(_map_tiles(series, local_clusters, "a string, b string, links bigint", min_days))
     links = stars.groupBy(*named(symbol="a")).agg(*named(links="sum(links)"))
     stocks = checkpoint(
         series.select("symbol")
@@ -110,21 +111,25 @@ def correlation_spanning_tree(returns: DataFrame, min_days: int = 40, block_symb
         )
 
     schema = "a string, b string, correlation double, weakness bigint"
-    edges = _map_tiles(checkpoint(return_series(returns)), local_tree, schema, min_days, block_symbols)
+    edges = _map_tiles(_blocked_series(returns, block_symbols), local_tree, schema, min_days)
     return spanning_forest(edges, ["weakness", "a", "b"]).selectExpr("a AS symbol_a", "b AS symbol_b", "correlation")
 
 
-def _map_tiles(
-    series: DataFrame, reduce_tile: Callable[[_Tile], pa.Table], schema: str, min_days: int, block_symbols: int
-) -> DataFrame:
+def _blocked_series(returns: DataFrame, block_symbols: int) -> DataFrame:
+    """The return series, computed once, each with its `block` and the number of `blocks`."""
+    series, found = measured_checkpoint(return_series(returns), symbols="count(*)")
+    blocks = max(ceil(found.symbols / block_symbols), _MIN_BLOCKS)
+    return series.selectExpr("*", f"pmod(xxhash64(symbol), {blocks}) AS block", f"{blocks} AS blocks")
+
+
+def _map_tiles(series: DataFrame, reduce_tile: Callable[[_Tile], pa.Table], schema: str, min_days: int) -> DataFrame:
     def run(members: pa.Table) -> pa.Table:
         return reduce_tile(_correlate(members, min_days))
 
-    blocks = max(ceil(series.count() / block_symbols), _MIN_BLOCKS)
     return (
         series.where(f"size(days) >= {min_days}")
-        .selectExpr("*", f"pmod(xxhash64(symbol), {blocks}) AS block", f"explode(sequence(0, {blocks - 1})) AS other")
-        .selectExpr("*", f"least(block, other) * {blocks} + greatest(block, other) AS tile")
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        .selectExpr("*", "least(block, other) * blocks + greatest(block, other) AS tile")
         .groupBy("tile")
         .applyInArrow(run, schema)
     )
@@ -133,44 +138,54 @@ def _map_tiles(
 def _correlate(members: pa.Table, min_days: int) -> _Tile:
     """Pearson correlations between a tile's two blocks, each pair over exactly its common days."""
     members = members.sort_by("symbol")
-    values, present = _dense(members["days"].combine_chunks(), members["rets"].combine_chunks())
+    days, rets = members["days"].combine_chunks(), members["rets"].combine_chunks()
     block, other = members["block"].to_numpy(), members["other"].to_numpy()
     rows, columns = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
-    x, y, has_x, has_y = values[rows], values[columns].T, present[rows], present[columns].T
 
-    days = has_x @ has_y
-    wanted = (days >= min_days) & ((block[0] != other[0]) | (rows[:, None] < columns))
-    row, column = wanted.nonzero()
-    a, b, days = rows[row], columns[column], days[wanted]
-    sum_x, sum_y = (x @ has_y)[wanted], (has_x @ y)[wanted]
-    squares_x, squares_y = (x**2 @ has_y)[wanted], (has_x @ y**2)[wanted]
-    xx, yy, xy = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days, (x @ y)[wanted] - sum_x * sum_y / days
+    sums = np.zeros((6, len(rows), len(columns)))
+    for values, present in _dense_stretches(days, rets):
+        x, y, has_x, has_y = values[rows], values[columns].T, present[rows], present[columns].T
+        sums += [has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y]
 
+    wanted = (sums[0] >= min_days) & ((block[0] != other[0]) | (rows[:, None] < columns))
+    row, column = wanted.nonzero()
+    a, b = rows[row], columns[column]
+    common, sum_x, sum_y, squares_x, squares_y, products = sums[:, wanted]
+    xx, yy, xy = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common, products - sum_x * sum_y / common
     for pair in np.flatnonzero((xx < _CANCELLATION * squares_x) | (yy < _CANCELLATION * squares_y)):
-        common = values[[a[pair], b[pair]]][:, present[a[pair]] * present[b[pair]] > 0]
-        shifted = common - common[:, :1]
-        centred = shifted - shifted.mean(axis=1, keepdims=True)
-        (xx[pair], xy[pair]), (_, yy[pair]) = centred @ centred.T
+        (xx[pair], xy[pair]), (_, yy[pair]) = _scatter(days, rets, a[pair], b[pair])
 
     varies = (xx > 0) & (yy > 0)
     return _Tile(
         symbols=members["symbol"].combine_chunks(),
         a=np.minimum(a, b)[varies],
         b=np.maximum(a, b)[varies],
-        days=days[varies].astype(np.int64),
+        days=common[varies].astype(np.int64),
         correlation=(xy[varies] / np.sqrt(xx[varies] * yy[varies])).clip(-1, 1),
     )
 
 
-def _dense(days: pa.ListArray, rets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Series as a matrix of symbols by days, 0 where absent, and its mask.
+def _dense_stretches(days: pa.ListArray, rets: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The series, a stretch of days at a time, as a matrix of symbols by days that is 0 where absent, and its mask.
 
     Each series is shifted by its median, which keeps sums small in spite of outliers and makes a constant one 0.
     """
     symbol = days.value_parent_indices().to_numpy()
     all_days, day = np.unique(days.flatten().to_numpy(), return_inverse=True)
-    medians = np.array([np.median(series.values) for series in rets])
-    values, present = np.zeros((2, len(days), len(all_days)))
-    values[symbol, day] = rets.flatten().to_numpy() - medians[symbol]
-    present[symbol, day] = 1
-    return values, present
+    shifted = rets.flatten().to_numpy() - np.array([np.median(series.values) for series in rets])[symbol]
+    for start in range(0, len(all_days), _DAYS_AT_ONCE):
+        end = min(start + _DAYS_AT_ONCE, len(all_days))
+        inside = (day >= start) & (day < end)
+        values, present = np.zeros((2, len(days), end - start))
+        values[symbol[inside], day[inside] - start] = shifted[inside]
+        present[symbol[inside], day[inside] - start] = 1
+        yield values, present
+
+
+def _scatter(days: pa.ListArray, rets: pa.ListArray, a: int, b: int) -> np.ndarray:
+    """The centred sums of squares and products of two series over their common days, in two passes."""
+    _, in_a, in_b = np.intersect1d(days[a].values, days[b].values, assume_unique=True, return_indices=True)
+    common = np.array([rets[a].values.to_numpy()[in_a], rets[b].values.to_numpy()[in_b]])
+    shifted = common - common[:, :1]
+    centred = shifted - shifted.mean(axis=1, keepdims=True)
+    return centred @ centred.T

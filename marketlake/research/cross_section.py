@@ -7,7 +7,7 @@ Per-date results are broadcast back; the calendar bounds them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import RUNNING, SERIES, exprs, named, rounded
+from marketlake.functions.expressions import RUNNING, SERIES, array_of, exprs, named, rounded
 from marketlake.operators.membership import display_names
 from marketlake.operators.ranking import numbered, rank_correlation, top_rows
 from marketlake.operators.regression import least_squares
@@ -20,7 +20,7 @@ def market_breadth(history: DataFrame) -> DataFrame:
     The exact median keeps one count per distinct change, and changes are whole hundredths of a percent.
     """
     return (
-        history.selectExpr("date", "explode(array(left(symbol, 2), 'all')) AS market", "change_pct", "amount", "floatmv")
+        history.selectExpr("*", "explode(array(left(symbol, 2), 'all')) AS market")
         .groupBy("date", "market")
         .agg(
             *named(
@@ -54,11 +54,11 @@ def ex_date_event_study(returns: DataFrame, reach: int = 10) -> DataFrame:
     kind = "IF(actions > 0, IF(bonus = 0 AND rights = 0 AND split = 1, 'cash', 'shares'), NULL)"
     returns = checkpoint(returns.selectExpr("symbol", "date", "ret", f"{kind} AS kind"))
     market = returns.groupBy("date").agg(*named(market="avg(ret)"))
-    around = ", ".join(f"lead(abnormal, {offset}) OVER ({SERIES})" for offset in range(-reach, reach + 1))
+    around = array_of(f"lead(abnormal, {offset}) OVER ({SERIES})" for offset in range(-reach, reach + 1))
     return (
         returns.join(F.broadcast(market), "date")
         .selectExpr("symbol", "date", "kind", "ret - market AS abnormal")
-        .selectExpr("kind", f"array({around}) AS around")
+        .selectExpr("kind", f"{around} AS around")
         .where("kind IS NOT NULL")
         .selectExpr("kind", "posexplode(around) AS (place, abnormal)")
         .where("abnormal IS NOT NULL")
@@ -70,9 +70,8 @@ def ex_date_event_study(returns: DataFrame, reach: int = 10) -> DataFrame:
 
 def momentum_quintiles(returns: DataFrame) -> DataFrame:
     """Sort stocks each month by their growth over the three months before, and measure each fifth in that month."""
-    monthly = checkpoint(
-        returns.groupBy("symbol", *named(month="trunc(date, 'month')")).agg(F.product(F.expr("1 + ret")).alias("growth"))
-    )
+    growth = F.product(F.expr("1 + ret"))
+    monthly = checkpoint(returns.groupBy("symbol", *named(month="trunc(date, 'month')")).agg(*named(growth=growth)))
     months = "OVER (PARTITION BY symbol ORDER BY month)"
     scored = (
         monthly.selectExpr(
@@ -80,7 +79,7 @@ def momentum_quintiles(returns: DataFrame) -> DataFrame:
             "add_months(month, 1) AS month_start",
             f"lag(month, 2) {months} = add_months(month, -2) AS has_three_months",
             f"lag(growth, 2) {months} * lag(growth) {months} * growth AS score",
-            f"IF(lead(month) {months} = add_months(month, 1), lead(growth) {months}, NULL) AS next_growth",
+            f"IF(lead(month) {months} = add_months(month, 1), lead(growth) {months}, NULL) AS outcome",
         )
         .where("has_three_months")
         .join(F.broadcast(monthly.selectExpr("month AS month_start").distinct()), "month_start", "left_semi")
@@ -89,7 +88,7 @@ def momentum_quintiles(returns: DataFrame) -> DataFrame:
     return (
         numbered(scored, ["rounded_score", "symbol"], "number", per_date="month_start")
         .groupBy("month_start", *named(quintile="CAST(5 * (number - 1) div date_rows + 1 AS INT)"))
-        .agg(*named(stocks="count(*)", mean_score="avg(score)", held="count(next_growth)", mean_growth="avg(next_growth)"))
+        .agg(*named(stocks="count(*)", mean_score="avg(score)", held="count(outcome)", mean_growth="avg(outcome)"))
     )
 
 

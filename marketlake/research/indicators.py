@@ -1,20 +1,23 @@
-"""Indicators along one symbol's daily series. They reuse the partitioning by symbol that a history arrives in."""
+"""Indicators along one symbol's daily series. They reuse the partitioning by symbol that a history arrives in.
+
+A series has one row per date, so the calendar bounds every window and group here.
+"""
 
 from collections.abc import Iterable
-from itertools import accumulate, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketlake.functions.expressions import RUNNING, SERIES, WHOLE, named
+from marketlake.functions.expressions import RUNNING, SERIES, WHOLE, exprs, named
 from marketlake.operators.actions import IS_DISTRIBUTION
 from marketlake.operators.asof import asof_join
 from marketlake.research.panels import adjusted_closes
 
 
 def rolling_indicators(history: DataFrame) -> DataFrame:
-    """Moving averages over 5, 20 and 60 bars, bands two standard deviations around the second, and the 250-bar high."""
+    """Moving averages over 5, 20 and 60 bars, bands of two standard deviations over 20, and the 250-bar high."""
 
     def last_bars(count: int) -> str:
         return f"OVER ({SERIES} ROWS {count - 1} PRECEDING)"
@@ -22,23 +25,29 @@ def rolling_indicators(history: DataFrame) -> DataFrame:
     def full(aggregate: str, count: int) -> str:
         return f"IF(row_number() OVER ({SERIES}) >= {count}, {aggregate}(adj_close) {last_bars(count)}, NULL)"
 
-    # Spark rescans a sliding frame for every row, so the long high is put together from ten short ones.
-    high250 = ", ".join(f"lag(high25, {offset}) OVER ({SERIES})" for offset in range(0, 250, 25))
+    # Spark rescans a sliding frame for every row, so the long frames are put together from short ones.
+    def pieces(column: str, length: int, total: int) -> list[str]:
+        return [f"lag({column}, {offset}) OVER ({SERIES})" for offset in range(0, total, length)]
+
+    short_frames = exprs(
+        ma5=full("avg", 5),
+        ma20=full("avg", 20),
+        spread=full("stddev_samp", 20),
+        high25=f"max(adj_close) {last_bars(25)}",
+    )
     return (
         adjusted_closes(history)
+        .withColumns(short_frames)
         .selectExpr(
             "symbol",
             "date",
             "adj_close",
-            *(f"{full('avg', count)} AS ma{count}" for count in (5, 20, 60)),
-            f"{full('stddev_samp', 20)} AS spread",
-            f"max(adj_close) {last_bars(25)} AS high25",
-        )
-        .selectExpr(
-            "* EXCEPT (spread, high25)",
+            "ma5",
+            "ma20",
+            f"({' + '.join(pieces('ma20', 20, 60))}) / 3 AS ma60",
             "ma20 + 2 * spread AS band_upper",
             "ma20 - 2 * spread AS band_lower",
-            f"greatest({high250}) AS high250",
+            f"greatest({', '.join(pieces('high25', 25, 250))}) AS high250",
         )
     )
 
@@ -48,7 +57,7 @@ def max_drawdown(history: DataFrame) -> DataFrame:
     return (
         adjusted_closes(history)
         .selectExpr("symbol", "date", "adj_close", f"max(adj_close) OVER ({SERIES} {RUNNING}) AS peak")
-        .selectExpr("*", f"min(struct(-(1 - adj_close / peak) AS change, date, peak)) OVER ({SERIES} {WHOLE}) AS worst")
+        .selectExpr("*", f"min(struct(adj_close / peak - 1 AS change, date, peak)) OVER ({SERIES} {WHOLE}) AS worst")
         .selectExpr("*", "abs(worst.change) AS depth")
         .groupBy("symbol")
         .agg(
@@ -98,7 +107,14 @@ def limit_streaks(history: DataFrame, limit_pct: float = 9.9) -> DataFrame:
         .where("direction IS NOT NULL")
         .selectExpr("*", "number - row_number() OVER (PARTITION BY symbol, direction ORDER BY date) AS streak")
         .groupBy("symbol", "direction", "streak")
-        .agg(*named(start_date="min(date)", end_date="max(date)", bars="count(*)", next_change_pct="max_by(next_change, date)"))
+        .agg(
+            *named(
+                start_date="min(date)",
+                end_date="max(date)",
+                bars="count(*)",
+                next_change_pct="max_by(next_change, date)",
+            )
+        )
         .select("symbol", "start_date", "end_date", "direction", "bars", "next_change_pct")
     )
 
@@ -126,7 +142,8 @@ def macd_rsi(history: DataFrame) -> DataFrame:
         )
 
     schema = "symbol string, date date, ema12 double, ema26 double, dif double, dea double, rsi14 double"
-    return adjusted_closes(history).select("symbol", "date", "adj_close").groupBy("symbol").applyInArrow(indicators, schema)
+    closes = adjusted_closes(history).select("symbol", "date", "adj_close")
+    return closes.groupBy("symbol").applyInArrow(indicators, schema)
 
 
 def holder_cost(history: DataFrame) -> DataFrame:
@@ -136,14 +153,17 @@ def holder_cost(history: DataFrame) -> DataFrame:
         series = series.sort_by("date")
         prices = series["adj_close"].to_numpy()
         cost = _smooth(prices, series["turnover"].to_numpy().clip(0, 1)[1:].tolist())
-        return pa.table({"symbol": series["symbol"], "date": series["date"], "cost": cost, "price_to_cost": prices / cost})
+        return pa.table(
+            {"symbol": series["symbol"], "date": series["date"], "cost": cost, "price_to_cost": prices / cost}
+        )
 
-    series = adjusted_closes(history).select("symbol", "date", "adj_close", "turnover")
-    return series.groupBy("symbol").applyInArrow(costs, "symbol string, date date, cost double, price_to_cost double")
+    closes = adjusted_closes(history).select("symbol", "date", "adj_close", "turnover")
+    return closes.groupBy("symbol").applyInArrow(costs, "symbol string, date date, cost double, price_to_cost double")
 
 
 def _smooth(values: np.ndarray, weights: Iterable[float]) -> np.ndarray:
     """Start at the first value, then move towards each later one by its weight. No window can express this."""
-    first, *later = values.tolist() or [None]
-    steps = accumulate(zip(weights, later), lambda level, step: step[0] * step[1] + (1 - step[0]) * level, initial=first)
-    return np.fromiter(steps, float, len(values))
+    levels = values[:1].tolist()
+    for weight, value in zip(weights, values[1:].tolist()):
+        levels.append(weight * value + (1 - weight) * levels[-1])
+    return np.array(levels)

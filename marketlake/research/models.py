@@ -11,10 +11,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import SERIES, exprs, named
+from marketlake.functions.expressions import SERIES, array_of, exprs, named
 from marketlake.operators.ranking import daily_median
 from marketlake.operators.regression import least_squares
-from marketlake.runtime import checkpoint
+from marketlake.runtime import checkpoint, measured_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,10 @@ def forecast_volatility(history: DataFrame, split_date: date, model_folder: str)
     One model is fitted to the bars before `split_date` and saved as a table. The scores are the root mean squared
     errors, from that date on, of the forecast and of simply repeating the previous amplitude.
     """
-    inputs = {f"mean{span}": f"avg(amplitude) OVER ({SERIES} ROWS BETWEEN {span} PRECEDING AND 1 PRECEDING)" for span in RANGE_SPANS}
+    inputs = {
+        f"mean{span}": f"avg(amplitude) OVER ({SERIES} ROWS BETWEEN {span} PRECEDING AND 1 PRECEDING)"
+        for span in RANGE_SPANS
+    }
     examples = checkpoint(
         history.where("amplitude > 0")
         .withColumns(exprs(**inputs, number=f"row_number() OVER ({SERIES})"))
@@ -48,15 +51,12 @@ def forecast_volatility(history: DataFrame, split_date: date, model_folder: str)
         .select("symbol", "date", "amplitude", *inputs)
     )
     earlier, later = _split(examples, split_date)
-    fit = least_squares(earlier, "amplitude", list(inputs))
-    fit.write.parquet(model_folder)
-    model = history.sparkSession.read.schema(fit.schema).parquet(model_folder).first()
-    forecast = sum(
-        (weight * F.col(name) for weight, name in zip(model.coefficients or (), inputs)), F.lit(model.intercept).cast("double")
-    )
-    predictions = later.withColumn("forecast", forecast)
+    model = _saved(least_squares(earlier, "amplitude", list(inputs)), model_folder).first()
+    terms = [weight * F.col(name) for weight, name in zip(model.coefficients or (), inputs)]
+    predictions = later.withColumn("forecast", sum(terms, F.lit(model.intercept).cast("double")))
     scores = predictions.selectExpr(
-        "sqrt(avg(pow(amplitude - forecast, 2))) AS forecast_error", "sqrt(avg(pow(amplitude - mean1, 2))) AS repeat_error"
+        "sqrt(avg(pow(amplitude - forecast, 2))) AS forecast_error",
+        "sqrt(avg(pow(amplitude - mean1, 2))) AS repeat_error",
     ).first()
     log.info("amplitude error from %s on: %s forecast, %s repeating the last", split_date, *scores)
     return Backtest(predictions.select("symbol", "date", "amplitude", "forecast"), scores.asDict())
@@ -65,11 +65,12 @@ def forecast_volatility(history: DataFrame, split_date: date, model_folder: str)
 def direction_examples(returns: DataFrame) -> DataFrame:
     """Each return with a `label`, 1 if it beat the date's median, and its stock's earlier such margins as `inputs`."""
     returns = checkpoint(returns.select("symbol", "date", "ret"))
-    lags = ", ".join(f"lag(margin, {lag}) OVER ({SERIES})" for lag in range(1, DIRECTION_LAGS + 1))
+    lags = array_of(f"lag(margin, {lag}) OVER ({SERIES})" for lag in range(1, DIRECTION_LAGS + 1))
     return (
+        # The calendar bounds the medians.
         returns.join(F.broadcast(daily_median(returns, "ret")), "date")
-        .selectExpr("symbol", "date", "CAST(ret > median AS INT) AS label", f"tanh((ret - median) / {_USUAL_MOVE}D) AS margin")
-        .selectExpr("symbol", "date", "label", f"array({lags}) AS inputs")
+        .withColumns(exprs(label="CAST(ret > median AS INT)", margin=f"tanh((ret - median) / {_USUAL_MOVE}D)"))
+        .selectExpr("symbol", "date", "label", f"{lags} AS inputs")
         .where(f"inputs[{DIRECTION_LAGS - 1}] IS NOT NULL")
     )
 
@@ -83,38 +84,43 @@ def score_direction(examples: DataFrame, model_folder: str) -> DataFrame:
 def predict_direction(returns: DataFrame, split_date: date, model_folder: str) -> Backtest:
     """Train a logistic regression on the examples before `split_date`, save it, and score the later ones with it.
 
-    The score `auc` is the area under their ROC curve. With nothing to train on, every probability is one half.
+    The score `auc` is the area under their ROC curve. Unless the earlier examples have both labels there is
+    nothing to learn, and every probability is one half.
     """
-    earlier, later = _split(checkpoint(direction_examples(returns)), split_date)
-    if earlier.isEmpty():
-        log.warning("there is no example before %s, so no model was trained", split_date)
+    examples, labels = measured_checkpoint(
+        direction_examples(returns),
+        earlier=f"collect_set(IF(date < DATE '{split_date}', label, NULL))",
+        later=f"collect_set(IF(date >= DATE '{split_date}', label, NULL))",
+    )
+    earlier, later = _split(examples, split_date)
+    if len(labels.earlier) < 2:
+        log.warning("there are too few examples before %s, so no model was trained", split_date)
         return Backtest(later.selectExpr("symbol", "date", "label", "0.5D AS probability"), {"auc": None})
-    LogisticRegression(regParam=1e-4).fit(_with_features(earlier, "inputs")).save(model_folder)
+    LogisticRegression(regParam=1e-4, tol=1e-4).fit(_with_features(earlier, "inputs")).save(model_folder)
     predictions = score_direction(later, model_folder)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(predictions)
-    log.info("area under the ROC curve from %s on: %.4f", split_date, auc)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    auc = evaluator.evaluate(predictions) if len(labels.later) == 2 else None
+    log.info("area under the ROC curve from %s on: %s", split_date, auc)
     return Backtest(predictions, {"auc": auc})
 
 
-def style_clusters(returns: DataFrame, model_folder: str, styles: int = 5, min_days: int = 20, seed: int = 0) -> DataFrame:
+def style_clusters(
+    returns: DataFrame, model_folder: str, styles: int = 5, min_days: int = 20, seed: int = 0
+) -> DataFrame:
     """Group stocks by k-means on their standardized volatility, turnover and size.
 
     Returns each stock's traits, `style` and `distance` from its group's mean. The saved table holds each style's
     `centre` together with the `means` and `spreads` that standardize the traits.
     """
-    stocks = checkpoint(
+    stocks, scaling = measured_checkpoint(
         returns.where("weight > 0")
         .groupBy("symbol")
         .agg(*named(**STYLE_TRAITS, days="count(*)"))
-        .where(f"days >= {min_days}")
-        .drop("days")
+        .where(f"days >= {min_days}"),
+        stocks="count(*)",
+        means=array_of(f"avg({trait})" for trait in STYLE_TRAITS),
+        spreads=array_of(f"stddev_pop({trait})" for trait in STYLE_TRAITS),
     )
-    places = range(len(STYLE_TRAITS))
-    scaling = stocks.selectExpr(
-        "count(*) AS stocks",
-        f"array({', '.join(f'avg({trait})' for trait in STYLE_TRAITS)}) AS means",
-        f"array({', '.join(f'stddev_pop({trait})' for trait in STYLE_TRAITS)}) AS spreads",
-    ).first()
     standardized = [
         (F.col(trait) - mean) / spread if spread else F.lit(0.0)
         for trait, mean, spread in zip(STYLE_TRAITS, scaling.means, scaling.spreads)
@@ -124,14 +130,18 @@ def style_clusters(returns: DataFrame, model_folder: str, styles: int = 5, min_d
         grouped = KMeans(k=styles, seed=seed, maxIter=50, tol=1e-2, predictionCol="style").fit(points).transform(points)
     else:
         grouped = points.withColumn("style", F.lit(0))
+
+    axes = range(len(STYLE_TRAITS))
     centres = grouped.groupBy("style").agg(
-        *named(centre=f"array({', '.join(f'avg(point[{place}])' for place in places)})"),
-        *(F.lit(scaling[name]).cast("array<double>").alias(name) for name in ("means", "spreads")),
+        *named(
+            centre=array_of(f"avg(point[{axis}])" for axis in axes),
+            means=F.lit(scaling.means).cast("array<double>"),
+            spreads=F.lit(scaling.spreads).cast("array<double>"),
+        )
     )
-    centres.write.parquet(model_folder)
-    saved = returns.sparkSession.read.schema(centres.schema).parquet(model_folder)
-    distance = " + ".join(f"pow(point[{place}] - centre[{place}], 2)" for place in places)
-    return grouped.join(F.broadcast(saved), "style").selectExpr("symbol", *STYLE_TRAITS, "style", f"sqrt({distance}) AS distance")
+    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)
+    with_centres = grouped.join(F.broadcast(_saved(centres, model_folder)), "style")
+    return with_centres.selectExpr("symbol", *STYLE_TRAITS, "style", f"sqrt({squares}) AS distance")
 
 
 def _split(examples: DataFrame, split_date: date) -> tuple[DataFrame, DataFrame]:
@@ -140,3 +150,9 @@ def _split(examples: DataFrame, split_date: date) -> tuple[DataFrame, DataFrame]
 
 def _with_features(rows: DataFrame, array: str) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col(array)))
+
+
+def _saved(model: DataFrame, folder: str) -> DataFrame:
+    """Write a model's table to a new folder, and go on with what was written."""
+    model.write.parquet(folder)
+    return model.sparkSession.read.schema(model.schema).parquet(folder)

@@ -30,7 +30,8 @@ def return_series(returns: DataFrame) -> DataFrame:
 
     The calendar bounds the arrays: a century of trading makes 25,000 elements.
     """
-    ordered = returns.groupBy("symbol").agg(*named(series="sort_array(collect_list(struct(unix_date(date) AS day, ret)))"))
+    series = "sort_array(collect_list(struct(unix_date(date) AS day, ret)))"
+    ordered = returns.groupBy("symbol").agg(*named(series=series))
     return ordered.selectExpr("symbol", "series.day AS days", "series.ret AS rets")
 
 
@@ -38,13 +39,13 @@ def period_bars(history: DataFrame) -> DataFrame:
     """Weekly and monthly bars from the backward-adjusted daily bars with a positive close."""
     periods = """inline(array(struct('week' AS period, date - weekday(date) AS period_start),
                               struct('month' AS period, trunc(date, 'month') AS period_start)))"""
-    rolled = roll_up("date")
     return (
         history.where("close > 0")
         .selectExpr("symbol", "date", "volume", "amount", *(f"{price} * hfq_factor AS {price}" for price in PRICES))
         .selectExpr("*", periods)
         .groupBy("symbol", "period", "period_start")
-        .agg(*named(**{name: rolled[name] for name in (*PRICES, "volume", "amount")}, bars="count(*)", last_date="max(date)"))
+        .agg(*named(**roll_up("date"), bars="count(*)", last_date="max(date)"))
+        .selectExpr("symbol", "period", "period_start", *PRICES, "volume", "amount", "bars", "last_date")
     )
 
 
@@ -61,7 +62,12 @@ def calendar_panel(history: DataFrame, holidays: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "explode(sequence(0, datediff(carried_to, bar_date))) AS age")
         .selectExpr(
-            "symbol", "bar_date + age AS date", "bar_date", "adj_close", "IF(age > 0, 0, volume) AS volume", "age > 0 AS filled"
+            "symbol",
+            "bar_date + age AS date",
+            "bar_date",
+            "adj_close",
+            "IF(age > 0, 0, volume) AS volume",
+            "age > 0 AS filled",
         )
     )
     return on_trading_days(days, holidays)

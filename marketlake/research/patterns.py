@@ -13,10 +13,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import named
+from marketlake.functions.expressions import exprs
 from marketlake.operators.ranking import top_rows
 from marketlake.research.panels import return_series
-from marketlake.runtime import checkpoint
+from marketlake.runtime import checkpoint, measured_checkpoint
 
 # The cap keeps the directions, which every task receives, under a megabyte. Full cells are split, never cut.
 _MAX_CELLS = 4096
@@ -33,8 +33,8 @@ def similar_patterns(
     More `probes`, the cells searched per stock, find the truly nearest more often. A stock whose cells hold too
     few patterns is compared with all of them, so it always gets `matches` if that many exist.
     """
-    series = checkpoint(return_series(returns).where(f"size(rets) >= {length}"))
-    cells = min(max(ceil(sqrt(probes * series.count())), 1), _MAX_CELLS)
+    series, counted = measured_checkpoint(return_series(returns).where(f"size(rets) >= {length}"), stocks="count(*)")
+    cells = min(max(ceil(sqrt(probes * counted.stocks)), 1), _MAX_CELLS)
     directions = np.random.default_rng(seed).normal(size=(length, cells))
     directions /= np.linalg.norm(directions, axis=0)
 
@@ -53,11 +53,11 @@ def similar_patterns(
             {"cells": cell_of_each_pattern("rets"), "probed": nearest_cells("latest")}
         )
     )
-    found = checkpoint(_search(filed, filed, length, matches))
+    found, full = measured_checkpoint(_search(filed, filed, length, matches), stocks=f"count_if(position = {matches})")
+    if full.stocks == counted.stocks:
+        return found
     served = found.where(f"position = {matches}").select("symbol")
     short = filed.select("symbol", "latest").join(served, "symbol", "left_anti")
-    if short.isEmpty():
-        return found
     everywhere = short.selectExpr("*", f"sequence(0, {cells - 1}) AS probed")
     return found.join(served, "symbol", "left_semi").unionByName(_search(filed, everywhere, length, matches))
 
@@ -99,7 +99,7 @@ def _search(filed: DataFrame, askers: DataFrame, length: int, matches: int) -> D
     )
     offered = (
         filed.selectExpr("symbol", "days", "rets", "posexplode(cells) AS (start, cell)")
-        .selectExpr("symbol", f"days[start + {length - 1}] AS day", f"slice(rets, start + 1, {length}) AS pattern", "cell")
+        .withColumns(exprs(day=f"days[start + {length - 1}]", pattern=f"slice(rets, start + 1, {length})"))
         .join(grid, "cell")
         .selectExpr(
             "symbol AS symbol",
@@ -121,7 +121,7 @@ def _nearest_patterns(
     asking: pa.Table, offered: pa.Table, length: int, matches: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers and distances of each asker's nearest offered patterns of other symbols."""
-    questions, patterns = _matrix(asking["pattern"].combine_chunks(), length), _matrix(offered["pattern"].combine_chunks(), length)
+    questions, patterns = (_matrix(side["pattern"].combine_chunks(), length) for side in (asking, offered))
     if not (len(questions) and len(patterns)):
         return np.empty(0, int), np.empty(0, int), np.empty(0)
     symbols = pa.concat_arrays([*asking["symbol"].chunks, *offered["symbol"].chunks]).dictionary_encode()

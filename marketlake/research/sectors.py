@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import named, rounded
+from marketlake.functions.expressions import exprs, named, rounded
 
 
 def sector_index(returns: DataFrame, members: DataFrame, base_level: float = 1000) -> DataFrame:
@@ -26,6 +26,7 @@ def sector_rotation(returns: DataFrame, membership_history: DataFrame, sectors:
     """Each sector's weekly growth from the members it had at the time, and its rank among sectors of its type."""
     rank = f"row_number() OVER (PARTITION BY block_type, week_start ORDER BY {rounded('growth', 9)} DESC, block_code)"
     weeks = "OVER (PARTITION BY block_code ORDER BY week_start)"
+    previous_position = f"IF(lag(week_start) {weeks} = week_start - 7, lag(position) {weeks}, NULL)"
     return (
         returns.join(membership_history.withColumnRenamed("stock_symbol", "symbol"), "symbol")
         .where("valid_from <= date AND (valid_to IS NULL OR valid_to > date)")
@@ -35,7 +36,7 @@ def sector_rotation(returns: DataFrame, membership_history: DataFrame, sectors:
         .agg(F.product("growth").alias("growth"))
         .join(sectors.select("block_code", "block_type"), "block_code")
         .selectExpr("block_code", "week_start", "block_type", "growth", f"{rank} AS position")
-        .selectExpr("*", f"IF(lag(week_start) {weeks} = week_start - 7, lag(position) {weeks}, NULL) AS previous_position")
+        .selectExpr("*", f"{previous_position} AS previous_position")
     )
 
 
@@ -54,7 +55,11 @@ def sector_overlap(members: DataFrame) -> DataFrame:
             shared = matrix.T @ matrix
             a, b = shared.nonzero()
             yield pa.record_batch(
-                {"block_a": codes.dictionary.take(a), "block_b": codes.dictionary.take(b), "shared": shared[a, b].astype(np.int64)}
+                {
+                    "block_a": codes.dictionary.take(a),
+                    "block_b": codes.dictionary.take(b),
+                    "shared": shared[a, b].astype(np.int64),
+                }
             )
 
     def size_of(side: str) -> str:
@@ -69,5 +74,5 @@ def sector_overlap(members: DataFrame) -> DataFrame:
         # A sector shares the most with itself, namely all its members.
         .selectExpr("block_a", "block_b", size_of("a"), size_of("b"), "shared")
         .where("block_a < block_b")
-        .selectExpr("*", "shared / (size_a + size_b - shared) AS jaccard", "shared / least(size_a, size_b) AS containment")
+        .withColumns(exprs(jaccard="shared / (size_a + size_b - shared)", containment="shared / least(size_a, size_b)"))
     )

@@ -7,20 +7,26 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from marketlake.errors import MarketLakeError
 from marketlake.folders import Folder
+from marketlake.functions.expressions import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Streams checkpoint every batch, so Spark should drop the checkpoints that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A daily run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session suited to this library. Any other session works as well; no job changes a Spark setting."""
-    builder = SparkSession.builder.appName("marketlake").config(
-        map={"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-        | (settings or {})
-    )
+    builder = SparkSession.builder.appName("marketlake").config(map=SESSION_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -37,14 +43,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def measured_checkpoint(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Row]:
+    """As `checkpoint`, together with small aggregates such as `rows="count(*)"` that are taken in the same pass."""
+    observation = Observation()
+    saved = checkpoint(rows.observe(observation, *named(**aggregates)))
+    return saved, Row(**observation.get)
 
 
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
@@ -56,6 +59,15 @@ def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+@contextmanager
+def alongside(spark: SparkSession, call: Callable[[], Any]) -> Iterator[None]:
+    """Run `call` at the same time as a block, and wait for it at the block's end."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(call))
+        yield
+    future.result()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

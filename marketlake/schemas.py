@@ -5,7 +5,7 @@ Volume is in shares and amount in yuan. Timestamps are exchange wall-clock time
 
 import re
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, Self
 
 _TOP_LEVEL_COMMA = re.compile(r",\s*(?![^<]*>)")
 
@@ -37,6 +37,39 @@ class Table:
         """The column names."""
         return list(self.types)
 
+    @property
+    def partition(self) -> str:
+        """SQL for the year or the date that names a row's partition."""
+        return {"year": f"year({self.time})", "day": f"CAST({self.time} AS DATE)", None: "'all'"}[self.period]
+
+    @property
+    def members(self) -> tuple["Table", ...]:
+        """The stored tables that this one stands for."""
+        return (self,)
+
+
+@dataclass(frozen=True)
+class TableGroup(Table):
+    """Tables with the same rows and layout, read and written side by side as if they were one.
+
+    Parquet is columnar, so one set of files serves them all: each table reads its own columns. Tables that are
+    computed together thus cost one write, and no join when they are read together again.
+    """
+
+    tables: tuple[Table, ...] = ()
+
+    @classmethod
+    def of(cls, name: str, *tables: Table) -> Self:
+        """The group of these tables, with every column of any of them."""
+        types = {column: kind for table in tables for column, kind in table.types.items()}
+        schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
+        return cls(name, schema, tables[0].key, tables[0].time, tables[0].period, tables)
+
+    @property
+    def members(self) -> tuple[Table, ...]:
+        """The stored tables that this one stands for."""
+        return self.tables
+
 
 PRICES = ("open", "high", "low", "close")
 _BAR = "symbol string, open double, high double, low double, close double, amount double, volume bigint"
@@ -63,6 +96,7 @@ DAILY_METRICS = Table(
 ADJUST_FACTORS = Table(
     "adjust_factors", "symbol string, date date, hfq_factor double", key=("symbol", "date"), time="date", period="year"
 )
+DERIVED_DAILY = TableGroup.of("derived_daily", DAILY_METRICS, ADJUST_FACTORS)
 HOLIDAYS = Table("holidays", "date date", key=("date",), time="date")
 SECTORS = Table(
     "sectors",

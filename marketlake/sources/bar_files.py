@@ -33,6 +33,8 @@ PLAIN_VOLUME = 0x10000
 FIRST_YEAR = 1900
 
 _BAR_FILE_NAME = r"\A((?:sh|sz|bj)[0-9]+)\.(day|01)\z"
+_RECORD = f"struct({', '.join(BAR_RECORD.names)})"
+_LARGEST_FIELD = 2**32 - 1
 
 
 def scan_bar_files(files: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def audit_bar_files(files: DataFrame) -> DataFrame:
 
 
 def extend_day_files(files: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each symbol's day file with the bars dated after its last record added: (symbol, path, records, appended, content).
+    """Each symbol's day file plus the bars dated after its last record, as (symbol, path, records, appended, content).
 
     A symbol starts from its sound day file directly inside a folder named `lday`, or from nothing. Existing
     bytes never change. `bars` must hold one row per symbol and date, so the calendar bounds each file.
@@ -101,68 +103,75 @@ def extend_day_files(files: DataFrame, bars: DataFrame) -> DataFrame:
         r"kind = 'day' AND status IN ('ok', 'empty') AND path RLIKE r'(\A|/)lday/[^/]*\z'"
     )
     last_record = unpack_records(f"substring(content, -{BAR_RECORD.itemsize})", BAR_RECORD)
-    starts = top_rows(candidates, ["symbol"], ["path"]).select("symbol", "content", last_record.alias("last_record"))
-    fits = "volume < 4294967296"
-    offers = _sorted_records(
-        bars.withColumns(
-            exprs(
-                time=date_number("date"),
-                volume=f"IF({fits}, volume, volume div 100)",
-                flag=f"IF({fits}, {PLAIN_VOLUME}, volume % 100)",
-            )
-        ),
-        "symbol",
+    starts = top_rows(candidates, ["symbol"], ["path"]).select("symbol", "content", *named(last_record=last_record))
+    fields = exprs(
+        time=date_number("date"),
+        volume=f"IF(volume <= {_LARGEST_FIELD}, volume, volume div 100)",
+        flag=f"IF(volume <= {_LARGEST_FIELD}, {PLAIN_VOLUME}, volume % 100)",
     )
+    records = _in_price_units(bars).withColumns(fields)
+    offers = records.groupBy("symbol").agg(*named(offered=f"sort_array(collect_list({_RECORD}))"))
+    newer = "filter(offered, record -> record.time > coalesce(get(last_record, 0).time, -1))"
     return (
         starts.join(offers, "symbol", "full")
-        .withColumns(exprs(last_time="coalesce(get(last_record, 0).time, -1)"))
-        .withColumns(exprs(newer="filter(bars, bar -> bar.time > last_time)"))
-        .withColumn("added", pack_records("newer", BAR_RECORD))
-        .withColumns(exprs(content="concat(coalesce(content, X''), added)"))
+        .withColumn("added", pack_records(newer, BAR_RECORD))
         .selectExpr(
             "symbol",
-            "concat(url_encode(left(symbol, 2)), '/lday/', url_encode(symbol), '.day') AS path",
-            f"length(content) div {BAR_RECORD.itemsize} AS records",
+            "left(symbol, 2) || '/lday/' || symbol || '.day' AS path",
+            f"(coalesce(length(content), 0) + length(added)) div {BAR_RECORD.itemsize} AS records",
             f"length(added) div {BAR_RECORD.itemsize} AS appended",
-            "content",
+            "concat(coalesce(content, X''), added) AS content",
         )
     )
 
 
 def encode_minute_files(bars: DataFrame) -> DataFrame:
-    """One minute file per symbol and date, as (symbol, date, path, records, content). Nulls are written as 0."""
-    records = bars.withColumns(
-        exprs(date="CAST(datetime AS DATE)", day=packed_date("datetime"), minute=minute_of_day("datetime"))
-    ).withColumns(
-        exprs(
-            time="IF(day BETWEEN 0 AND 65535, day + minute * 65536, raise_error('no minute file can hold ' || date))",
-            amount="coalesce(amount, 0)",
-            volume="coalesce(volume, 0)",
-            flag="0",
-        )
+    """One minute file per symbol and month of final minute bars, with its path, content and what it covers.
+
+    Nulls are written as 0. The format ends in 2035 and has 32 bits for each number; `unfit` counts the bars that it
+    cannot hold. The clock bounds each file.
+    """
+    numbers = ", ".join((*PRICES, "volume"))
+    fits = f"day BETWEEN 0 AND 65535 AND least({numbers}) >= 0 AND greatest({numbers}) <= {_LARGEST_FIELD}"
+    fields = exprs(
+        day=packed_date("datetime"),
+        minute=minute_of_day("datetime"),
+        amount="coalesce(amount, 0)",
+        volume="coalesce(volume, 0)",
     )
-    folder = "concat(date_format(date, 'yyyyMMdd'), '/', url_encode(left(symbol, 2)), '/minline/')"
-    return _sorted_records(records, "symbol", "date").select(
-        "symbol",
-        "date",
-        *named(
-            path=f"concat({folder}, url_encode(symbol), '.01')",
-            records="CAST(size(bars) AS BIGINT)",
-            content=pack_records("bars", BAR_RECORD),
-        ),
+    return (
+        _in_price_units(bars)
+        .withColumns(fields)
+        .selectExpr("*", "day + minute * 65536 AS time", "0 AS flag", f"{fits} AS fits")
+        .groupBy("symbol", *named(month="trunc(CAST(datetime AS DATE), 'month')"))
+        .agg(
+            *named(
+                first_minute="min(datetime)",
+                last_minute="max(datetime)",
+                volume="sum(volume)",
+                records="count_if(fits)",
+                unfit="count_if(NOT fits)",
+                content=f"sort_array(collect_list({_RECORD}) FILTER (WHERE fits))",
+            )
+        )
+        .withColumns(
+            exprs(
+                content=pack_records("content", BAR_RECORD),
+                path="format_string('%04d%02d/%s.01', year(month), month(month), url_encode(symbol))",
+            )
+        )
     )
 
 
 def _scaled_records(files: DataFrame, kind: Kind) -> DataFrame:
     sound = scan_bar_files(files).where(f"kind = '{kind}' AND status = 'ok'")
-    records = split_records(sound.select("path", "symbol", price_scale().alias("scale"), "content"), BAR_RECORD)
+    records = split_records(sound.select("path", "symbol", "content", *named(scale=price_scale())), BAR_RECORD)
     return records.withColumns({price: F.expr(f"{price} / scale") for price in PRICES})
 
 
-def _sorted_records(bars: DataFrame, *file_key: str) -> DataFrame:
-    units = {price: F.expr(f"CAST({nearest_integer(f'{price} * scale')} AS BIGINT)") for price in PRICES}
-    records = f"sort_array(collect_list(struct({', '.join(BAR_RECORD.names)})))"
-    return bars.withColumn("scale", price_scale()).withColumns(units).groupBy(*file_key).agg(*named(bars=records))
+def _in_price_units(bars: DataFrame) -> DataFrame:
+    units = {price: F.expr(nearest_integer(f"{price} * scale")) for price in PRICES}
+    return bars.withColumn("scale", price_scale()).withColumns(units)
 
 
 def _record_date() -> Column:

@@ -20,7 +20,8 @@ def holiday_lists(archives: DataFrame) -> DataFrame:
 
 def read_holidays(lists: DataFrame) -> DataFrame:
     """One row per entry that is a real date. A date that is listed twice comes twice."""
-    items = r"transform(split(substring(line, instr(line, '=') + 1), ','), item -> regexp_replace(item, r'^\s+|\s+$', ''))"
+    listed = "split(substring(line, instr(line, '=') + 1), ',')"
+    items = rf"transform({listed}, item -> regexp_replace(item, r'\A\s+|\s+\z', ''))"
     return (
         # Latin-1 gives every byte a character, so the other text in the file cannot fail the job.
         lists.selectExpr(r"explode(split(decode(content, 'ISO-8859-1'), '\n')) AS line")

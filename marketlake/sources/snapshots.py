@@ -1,18 +1,19 @@
 """End-of-day snapshots. Each is a pair of members of a day archive, named for an exchange and a date.
 
-The index `sh250919.cod` maps codes to slots, and `sh250919.md1` holds one quote per slot.
+The index `sh250919.cod` maps codes to slots, and `sh250919.md1` holds one quote per slot. Both halves lie in the
+same archive, so they are paired and joined where that archive is read, without a shuffle.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.binary import record_layout, unpack_records
+from marketlake.functions.binary import record_layout, unpack_records, zip_members
 from marketlake.functions.expressions import exprs, named, nearest_integer
 from marketlake.functions.symbols import price_scale
 from marketlake.functions.times import short_date
 from marketlake.operators.ranking import top_rows
 from marketlake.schemas import DAILY_BARS, PRICES
-from marketlake.sources.archives import day_archives, unzip
+from marketlake.sources.archives import day_archives
 
 INDEX_ENTRY = record_layout(150, code=(0, "S6"), slot=(32, "u2"))
 QUOTE_BLOCK = record_layout(
@@ -20,91 +21,88 @@ QUOTE_BLOCK = record_layout(
 )
 
 _MEMBER_NAME = r"(sh|sz|bj)[0-9]{6}\.(cod|md1)"
-_SNAPSHOT = ["path", "landed_at", "snapshot", "date"]
-_BAD_INDEX = f"kind = 'cod' AND size % {INDEX_ENTRY.itemsize} != 0"
+_SNAPSHOT = ("path", "landed_at", "snapshot", "date")
 
 
-def snapshot_members(archives: DataFrame) -> DataFrame:
-    """Open the day archives and decode their snapshot members: one row per member, with `entries` or `blocks`.
+def read_snapshots(archives: DataFrame) -> DataFrame:
+    """Open the day archives: one row per `snapshot` name in each, with its index `entries` and quote `blocks`.
 
-    A damaged archive gives one row with a null size. The other functions here start from these rows, so
-    checkpoint them to open each archive once.
+    `status` is paired for a usable snapshot, and otherwise no_index, bad_length or no_quotes. A damaged archive
+    gives one row with an empty name and the status corrupt_archive. The other functions here start from these
+    rows, so checkpoint them to open each archive once.
     """
+    members = F.map_from_entries(zip_members("content", _MEMBER_NAME))
+    pairs = """transform(
+        array_distinct(transform(map_keys(members), member -> left(member, 8))),
+        name -> struct(name AS snapshot, members[name || '.cod'] AS index, members[name || '.md1'] AS quotes))"""
+    status = f"""CASE WHEN snapshot = '' THEN 'corrupt_archive'
+                      WHEN index IS NULL THEN 'no_index'
+                      WHEN length(index) % {INDEX_ENTRY.itemsize} != 0 THEN 'bad_length'
+                      WHEN quotes IS NULL THEN 'no_quotes'
+                      ELSE 'paired' END"""
     return (
-        unzip(day_archives(archives).select("path", "landed_at", "content"), _MEMBER_NAME)
-        .withColumns(exprs(snapshot="left(member, 8)", kind="right(member, 3)", date=short_date("substr(member, 3, 6)")))
-        .where("date IS NOT NULL OR content IS NULL")
-        .select(
-            *_SNAPSHOT,
-            "member",
-            "kind",
-            *named(
-                size="length(content)",
-                entries=unpack_records("IF(kind = 'cod', content, NULL)", INDEX_ENTRY),
-                blocks=unpack_records("IF(kind = 'md1', content, NULL)", QUOTE_BLOCK),
-            ),
+        day_archives(archives)
+        .select("path", "landed_at", *named(members=members))
+        .selectExpr("path", "landed_at", f"inline({pairs})")
+        .withColumns(
+            exprs(
+                date=short_date("substr(snapshot, 3)"),
+                status=status,
+                entries=unpack_records("index", INDEX_ENTRY),
+                blocks=unpack_records("quotes", QUOTE_BLOCK),
+            )
         )
+        .where("date IS NOT NULL OR snapshot = ''")
+        .drop("index", "quotes")
     )
 
 
-def snapshot_faults(members: DataFrame) -> DataFrame:
+def snapshot_faults(snapshots: DataFrame) -> DataFrame:
     """Damaged archives and index members of a bad length, as (path, member, reason)."""
-    return members.where(f"size IS NULL OR {_BAD_INDEX}").selectExpr(
-        "path", "member", "IF(size IS NULL, 'corrupt_archive', 'bad_length') AS reason"
+    return snapshots.where("status IN ('corrupt_archive', 'bad_length')").selectExpr(
+        "path", "IF(snapshot = '', '', snapshot || '.cod') AS member", "status AS reason"
     )
 
 
-def pair_snapshots(members: DataFrame) -> DataFrame:
-    """One row per snapshot name in each archive, with its entry and block counts and whether it can be used."""
-    status = f"""CASE WHEN NOT bool_or(kind = 'cod') THEN 'no_index'
-                      WHEN NOT bool_or(kind = 'md1') THEN 'no_quotes'
-                      WHEN bool_or({_BAD_INDEX}) THEN 'bad_length'
-                      ELSE 'paired' END"""
-    return (
-        members.where("size IS NOT NULL")
-        .groupBy("path", "snapshot", "date")
-        .agg(*named(entries="sum(size(entries))", blocks="sum(size(blocks))", status=status))
+def snapshot_inventory(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot of the intact archives, with the number of its entries and blocks and its status."""
+    return snapshots.where("status != 'corrupt_archive'").selectExpr(
+        "path",
+        "snapshot",
+        "date",
+        "CAST(size(entries) AS BIGINT) AS entries",
+        "CAST(size(blocks) AS BIGINT) AS blocks",
+        "status",
     )
 
 
-def snapshot_index(members: DataFrame) -> DataFrame:
-    """The entries of the sound index members whose code is all digits: the snapshot, position, symbol and slot."""
-    code = r"regexp_extract(entry.code, r'\A([0-9]+)[\x00 ]*\z', 1)"
-    return (
-        members.where(f"kind = 'cod' AND NOT ({_BAD_INDEX})")
-        .selectExpr(*_SNAPSHOT, "posexplode(entries) AS (position, entry)")
-        .selectExpr(*_SNAPSHOT, "position", f"concat(left(snapshot, 2), {code}) AS symbol", "entry.slot")
-        .where("length(symbol) > 2")
-    )
+def traded_quotes(snapshots: DataFrame) -> DataFrame:
+    """The quote of every index entry whose code is all digits and whose slot exists, unless nothing was traded.
 
-
-def snapshot_quotes(members: DataFrame) -> DataFrame:
-    """The complete blocks of the quote members: the snapshot, slot, prices, volume and amount."""
-    blocks = members.where("kind = 'md1'").selectExpr(*_SNAPSHOT, "posexplode(blocks) AS (slot, block)")
-    return blocks.selectExpr(*_SNAPSHOT, "CAST(slot AS BIGINT) AS slot", "block.*")
-
-
-def traded_quotes(members: DataFrame) -> DataFrame:
-    """Index entries joined to their quotes, without untraded ones. Prices are rounded to the symbol's price unit."""
+    `position` is the entry's place in its index. Prices are rounded to the symbol's price unit.
+    """
+    quotes = "transform(entries, entry -> struct(entry.code, get(blocks, CAST(entry.slot AS INT)) AS block))"
+    digits = r"regexp_extract(quote.code, r'\A([0-9]+)[\x00 ]*\z', 1)"
     return (
-        snapshot_quotes(members)
-        .where("(volume != 0 OR amount != 0) AND open > 0 AND close > 0")
-        .join(snapshot_index(members), [*_SNAPSHOT, "slot"])
+        snapshots.where("status = 'paired'")
+        .selectExpr(*_SNAPSHOT, f"posexplode({quotes}) AS (position, quote)")
+        .selectExpr(*_SNAPSHOT, "position", f"left(snapshot, 2) || {digits} AS symbol", "quote.block.*")
+        .where("length(symbol) > 2 AND (volume != 0 OR amount != 0) AND open > 0 AND close > 0")
         .withColumn("scale", price_scale())
-        .withColumns({price: F.expr(f"{nearest_integer(f'{price} * scale')} / scale") for price in PRICES})
+        .withColumns({price: F.expr(nearest_integer(f"{price} * scale") + " / scale") for price in PRICES})
     )
 
 
-def first_delivered_bars(members: DataFrame) -> DataFrame:
+def first_delivered_bars(snapshots: DataFrame) -> DataFrame:
     """One bar per symbol and date, from the archive that landed first, with that archive's path and time."""
-    return _one_bar(members, ["landed_at", "path"])
+    return _one_bar(snapshots, ["landed_at", "path"])
 
 
-def last_delivered_bars(members: DataFrame) -> DataFrame:
+def last_delivered_bars(snapshots: DataFrame) -> DataFrame:
     """One bar per symbol and date, from the archive that landed last, with that archive's path and time."""
-    return _one_bar(members, ["landed_at DESC", "path DESC"])
+    return _one_bar(snapshots, ["landed_at DESC", "path DESC"])
 
 
-def _one_bar(members: DataFrame, archive_order: list[str]) -> DataFrame:
-    winners = top_rows(traded_quotes(members), ["symbol", "date"], [*archive_order, "snapshot", "position"])
+def _one_bar(snapshots: DataFrame, archive_order: list[str]) -> DataFrame:
+    winners = top_rows(traded_quotes(snapshots), ["symbol", "date"], [*archive_order, "snapshot", "position"])
     return winners.selectExpr(*DAILY_BARS.columns, "path", "landed_at")

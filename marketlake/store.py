@@ -1,61 +1,67 @@
 """A store: a folder of partitioned Parquet tables that jobs change all at once or not at all.
 
 Overwriting Parquet in place loses the old rows if the job dies halfway. So Spark writes every change to a new
-folder, and a small catalog file then says which folders make up each table::
+folder, and the change takes effect when a new manifest names that folder::
 
-    <root>/_catalog/0000000007.json
-    <root>/daily_bars/written=7-1f3a9c2e/period=2025/part-*.parquet
+    <root>/_manifests/0000000007.json
+    <root>/daily_bars/7-1f3a9c2e/period=2025/part-*.parquet
 
 Nothing is deleted, so a DataFrame read earlier stays valid while the store moves on.
 """
 
-import copy
-import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.errors import ConcurrentWriteError, MarketLakeError, SchemaVersionError
 from marketlake.folders import Folder
-from marketlake.runtime import concurrently
+from marketlake.manifest import Manifest, Part
+from marketlake.runtime import concurrently, measured_checkpoint
 from marketlake.schemas import CORE_TABLES, Table
 
 SCHEMA_VERSION = "5.0"
 
-_CATALOG = "_catalog"
+# Partitions are named by their year or their date. None stands for all of a table's partitions.
+Periods = Collection[int | date | str] | None
+
 _EXPOSED_STORE = "marketlake.exposedStore"
-# A period is written by at least this many hash shards; adaptive execution splits large ones further.
+# A period is spread over this many hash shards; adaptive execution merges small ones and splits large ones.
 _SHARDS = 8
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, and the folders, by period, that they supersede."""
+    """Rows to store in a table. On its own it appends them; `Store.replacing` and `Store.updating` make the others.
+
+    Attributes:
+        periods: The partitions that the rows replace.
+        superseded: What those partitions held when the change was planned.
+        written: Where the rows lie, once they are staged.
+    """
 
     table: Table
     rows: DataFrame
-    supersedes: dict[str, list[str]] = field(default_factory=dict)
-    skip_if_empty: bool = False
+    periods: Periods = ()
+    superseded: frozenset[Part] = frozenset()
+    written: frozenset[Part] | None = None
 
 
 class Store:
-    """The tables under one root folder. Use `create` or `open` to get one."""
+    """The tables under one root folder. Use `create` or `open` to get one; threads may share it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
-        self._lock = threading.RLock()
-        versions = [int(name.removesuffix(".json")) for name in self._folder.names(_CATALOG) if name.endswith(".json")]
-        self._version = max(versions, default=1) - 1
-        self._catalog = {"notes": {}, "tables": {}, "folders": {}}
+        self._lock, self._view_lock = threading.RLock(), threading.Lock()
+        self._manifest = Manifest()
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> Self:
@@ -76,9 +82,7 @@ class Store:
         version = self.note("schema_version")
         if version is not None:
             self.check_version()
-        missing = [table for table in CORE_TABLES if table.name not in self._catalog["tables"]]
-        if missing or version is None:
-            self._publish(missing, [], {"schema_version": version or SCHEMA_VERSION})
+        self._publish(CORE_TABLES, [], {"schema_version": version or SCHEMA_VERSION})
 
     def check_version(self) -> None:
         """Refuse a store without a schema version, or with another major version."""
@@ -88,89 +92,80 @@ class Store:
         if found.split(".")[0] != SCHEMA_VERSION.split(".")[0]:
             raise SchemaVersionError(f"{self.root} has schema version {found}, this library needs {SCHEMA_VERSION}")
 
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        self._current()
-        return self._version
+    def manifest(self) -> Manifest:
+        """The state of the store as of now."""
+        with self._lock:
+            self._manifest = self._manifest.latest(self._folder)
+            return self._manifest
 
     def note(self, name: str) -> Any:
         """A small value that a job committed, or None."""
-        return self._current()["notes"].get(name)
-
-    def tables(self) -> list[Table]:
-        """Every table of the store."""
-        return [Table(**entry | {"key": tuple(entry["key"])}) for entry in self._current()["tables"].values()]
+        return self.manifest().notes.get(name)
 
     def table(self, name: str) -> Table:
-        """The table of this name."""
-        for table in self.tables():
-            if table.name == name:
-                return table
-        raise MarketLakeError(f"{self.root} has no table {name}")
-
-    def periods(self, table: Table, start: date | None = None, end: date | None = None) -> list[str]:
-        """The table's partitions that can hold dates within the inclusive bounds, oldest first."""
-        stored = self._folders(table)
-        if table.period is None:
-            return list(stored)
-        start, end = start or date.min, end or date.max
-        if table.period == "year":
-            return sorted((period for period in stored if start.year <= int(period) <= end.year), key=int)
-        return sorted(period for period in stored if start.isoformat() <= period <= end.isoformat())
-
-    def periods_of(self, table: Table, rows: DataFrame) -> list[str]:
-        """The stored partitions into which `rows` fall. There is at most one per calendar day."""
-        stored = self._folders(table)
-        if not stored or table.period is None:
-            return list(stored)
-        found = rows.selectExpr(f"{_period(table)} AS period").distinct().selectExpr("CAST(period AS STRING)")
-        return [period for (period,) in found.collect() if period in stored]
+        """The stored table of this name."""
+        tables = self.manifest().tables
+        if name not in tables:
+            raise MarketLakeError(f"{self.root} has no table {name}; it has {', '.join(sorted(tables))}")
+        return tables[name]
+
+    def periods(self, table: Table) -> list[str]:
+        """The names of the table's partitions, oldest first."""
+        return sorted({part.period for part in self._parts(table)}, key=lambda period: (len(period), period))
 
     def is_empty(self, table: Table) -> bool:
         """Whether the table has no rows. Reads no data."""
-        return not self._folders(table)
+        return not self._parts(table)
 
     def latest_date(self, table: Table) -> date | None:
         """The table's latest date, from its newest partition alone."""
         newest = self.periods(table)[-1:]
         return self.read(table, newest).selectExpr(f"CAST(max({table.time}) AS DATE)").first()[0] if newest else None
 
-    def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: Table, periods: Periods = None) -> DataFrame:
         """The table's rows as of now: all of them, or those of some partitions."""
-        return self._scan(table, periods).selectExpr(*table.columns)
+        return self._scan(table, self._parts(table, periods))
 
-    def read_marking_new(self, table: Table, since_version: int) -> DataFrame:
-        """The table's rows, with `appended` true for those written after the store was at `since_version`."""
-        appended = f"CAST(substring_index(written, '-', 1) AS BIGINT) > {since_version} AS appended"
-        return self._scan(table, None).selectExpr(*table.columns, appended)
+    def read_marking_new(self, table: Table, before: Manifest) -> DataFrame:
+        """The table's rows, with `appended` true for those written since the store was in the state `before`."""
+        parts = self._parts(table)
+        old, new = self._scan(table, parts & before.parts), self._scan(table, parts - before.parts)
+        return old.selectExpr("*", "false AS appended").union(new.selectExpr("*", "true AS appended"))
+
+    def read_staged(self, staged: Change) -> DataFrame:
+        """The rows of a staged change, from the files that were written."""
+        return self._scan(staged.table, staged.written)
 
     def expose_tables(self) -> None:
         """Make each table a temporary view of this session. The views follow the session's later commits."""
         self.spark.conf.set(_EXPOSED_STORE, self.root)
-        self._refresh_views(self.tables())
+        self._refresh_views(self.manifest().tables.values())
+
+    def locate(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Periods]:
+        """Find the stored partitions into which `rows` can fall. Go on with the rows returned, not to compute twice."""
+        if table.period is None or self.is_empty(table):
+            return rows, None
+        rows, found = measured_checkpoint(rows, periods=f"collect_set({table.partition})")
+        return rows, found.periods
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored. Only the partitions they fall into are read."""
-        stored = self.read(table, self.periods_of(table, rows))
-        return rows.join(stored.select(*table.key), list(table.key), "left_anti")
+        if self.is_empty(table):
+            return rows
+        rows, periods = self.locate(table, rows)
+        return rows.join(self.read(table, periods), list(table.key), "left_anti")
 
-    def replacing(
-        self, table: Table, rows: DataFrame, periods: Collection[str] | None = None, skip_if_empty: bool = False
-    ) -> Change:
+    def replacing(self, table: Table, rows: DataFrame, periods: Periods = None) -> Change:
         """The change that puts `rows` in place of the whole table, or of some of its partitions."""
-        return Change(table, rows, self._folders(table, periods), skip_if_empty)
-
-    def upserting(self, table: Table, rows: DataFrame) -> Change:
-        """The change that stores `rows` by key. Only partitions in which a row is displaced are rewritten."""
-        key = list(table.key)
-        displaced = self.read(table, self.periods_of(table, rows)).join(rows.select(*key), key, "left_semi")
-        return self.updating(table, rows, self.periods_of(table, displaced))
+        return Change(table, rows, periods, self._parts(table, periods))
 
-    def updating(self, table: Table, rows: DataFrame, periods: Collection[str]) -> Change:
-        """As `upserting`, for a caller who knows which partitions hold the displaced rows."""
-        kept = self.read(table, periods).join(rows.select(*table.key), list(table.key), "left_anti")
-        return self.replacing(table, kept.unionByName(rows.selectExpr(*table.columns)), periods)
+    def updating(self, table: Table, rows: DataFrame, periods: Periods) -> Change:
+        """The change that stores `rows` by key. It rewrites `periods`, which must hold every row that is displaced."""
+        stored = self._parts(table, periods)
+        if stored:
+            kept = self._scan(table, stored).join(rows, list(table.key), "left_anti")
+            rows = kept.unionByName(rows.selectExpr(*table.columns))
+        return Change(table, rows, periods, stored)
 
     def append(self, table: Table, rows: DataFrame) -> bool:
         """Add the rows whose key is not stored yet. Returns whether there were any."""
@@ -180,101 +175,105 @@ class Store:
         """Replace the whole table."""
         self.commit(self.replacing(table, rows))
 
+    def stage(self, change: Change) -> Change:
+        """Write a change's rows to a new folder, sorted by key. No reader sees them until they are committed."""
+        if change.written is not None:
+            return change
+        table = change.table
+        folder = f"{table.name}/{self._manifest.version + 1}-{uuid.uuid4().hex[:8]}"
+        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
+        rows = change.rows.selectExpr(*typed, f"{table.partition} AS period")
+        if table.period is not None:
+            # Without this shuffle, every task would write a small file into every partition.
+            shard = f"pmod(xxhash64({table.key[0]}), {_SHARDS}) AS shard"
+            rows = rows.selectExpr("*", shard).hint("rebalance", "period", "shard").drop("shard")
+        rows.sortWithinPartitions("period", *table.key).write.parquet(f"{self.root}/{folder}", partitionBy="period")
+        written = (
+            Part(member.name, name.removeprefix("period="), f"{folder}/{name}")
+            for name in self._partition_names(folder)
+            for member in table.members
+        )
+        return replace(change, written=frozenset(written))
+
     def commit(self, *changes: Change, notes: dict[str, Any] | None = None) -> bool:
-        """Write the changes, then publish them and the notes together. Returns whether any row was written."""
-        write_id = f"{self.version + 1}-{uuid.uuid4().hex[:8]}"
-        written = concurrently(self.spark, *(partial(self._write, change, write_id) for change in changes))
-        effective = [
-            (change, dict.fromkeys(periods, write_id))
-            for change, periods in zip(changes, written)
-            if periods or (change.supersedes and not change.skip_if_empty)
-        ]
-        new_tables = [change.table for change in changes if change.table.name not in self._catalog["tables"]]
-        if effective or new_tables or notes:
-            self._publish(new_tables, effective, notes or {})
-        return any(written)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite the partitions that are made of several writes, so that readers open few files."""
-        fragmented = [period for period, writes in self._folders(table).items() if len(writes) > 1]
-        if fragmented:
+        """Write the changes, then publish them and the notes together. Returns whether any row was written.
+
+        A note with the value None is removed.
+        """
+        staged = concurrently(self.spark, *(partial(self.stage, change) for change in changes))
+        self._publish([member for change in changes for member in change.table.members], staged, notes or {})
+        return any(change.written for change in staged)
+
+    def compact(self, table: Table, max_writes: int = 1) -> None:
+        """Rewrite the partitions that are made of more than `max_writes` writes, so that readers open few files."""
+        writes = Counter(part.period for part in self._parts(table))
+        if fragmented := [period for period, count in writes.items() if count > max_writes]:
             self.commit(self.replacing(table, self.read(table, fragmented), fragmented))
 
     def unused_folders(self) -> list[str]:
         """Folders that no table uses any more. They can be expired once no reader or writer is running."""
-        return [
-            f"{self.root}/{name}/{write}/{part}"
-            for name, folders in self._current()["folders"].items()
-            for write in self._folder.names(name)
-            for part in self._folder.names(f"{name}/{write}")
-            if part.startswith("period=")
-            and write.removeprefix("written=") not in folders.get(part.removeprefix("period="), ())
-        ]
-
-    def _current(self) -> dict:
-        with self._lock:
-            while self._folder.exists(_catalog_file(self._version + 1)):
-                self._version += 1
-                self._catalog = json.loads(self._folder.read(_catalog_file(self._version)))
-            return self._catalog
-
-    def _folders(self, table: Table, periods: Collection[str] | None = None) -> dict[str, list[str]]:
-        stored = self._current()["folders"].get(table.name, {})
-        return {period: writes for period, writes in stored.items() if periods is None or period in periods}
-
-    def _scan(self, table: Table, periods: Collection[str] | None) -> DataFrame:
-        base = f"{self.root}/{table.name}"
-        paths = [
-            f"{base}/written={write}/period={period}"
-            for period, writes in self._folders(table, periods).items()
-            for write in writes
-        ]
-        if not paths:
+        written = {
+            f"{table}/{write}/{partition}"
+            for table in self._folder.names()
+            if not table.startswith("_")
+            for write in self._folder.names(table)
+            for partition in self._partition_names(f"{table}/{write}")
+        }
+        return sorted(f"{self.root}/{folder}" for folder in written - {part.folder for part in self.manifest().parts})
+
+    def _parts(self, table: Table, periods: Periods = None) -> frozenset[Part]:
+        return _select(self.manifest(), table, periods)
+
+    def _partition_names(self, folder: str) -> list[str]:
+        return [name for name in self._folder.names(folder) if name.startswith("period=")]
+
+    def _scan(self, table: Table, parts: Collection[Part]) -> DataFrame:
+        folders = [sorted(part.folder for part in parts if part.table == member.name) for member in table.members]
+        if any(other != folders[0] for other in folders):
+            members = [self._scan(member, parts) for member in table.members]
+            return reduce(lambda left, right: left.join(right, list(table.key), "full"), members).select(table.columns)
+        if not folders[0]:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
-            return self.spark.sql(f"SELECT {nulls}, '0' AS written WHERE false")
-        reader = self.spark.read.schema(f"{table.schema}, written string, period string")
-        return reader.option("basePath", base).parquet(*paths)
-
-    def _write(self, change: Change, write_id: str) -> list[str]:
-        table, folder = change.table, f"{change.table.name}/written={write_id}"
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
-        shard = f"pmod(xxhash64({table.key[0]}), {_SHARDS}) AS shard"
-        (
-            change.rows.selectExpr(*typed, f"{_period(table)} AS period", shard)
-            .hint("rebalance", "period", "shard")
-            .drop("shard")
-            .sortWithinPartitions(*map(F.expr, ("period", *table.key)))
-            .write.partitionBy("period")
-            .parquet(f"{self.root}/{folder}")
-        )
-        return [name.removeprefix("period=") for name in self._folder.names(folder) if name.startswith("period=")]
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{folder}" for folder in folders[0]))
 
-    def _publish(self, new_tables: list[Table], written: list[tuple[Change, dict]], notes: dict[str, Any]) -> None:
+    def _publish(self, tables: Collection[Table], staged: list[Change], notes: dict[str, Any]) -> None:
         with self._lock:
-            catalog = copy.deepcopy(self._current())
-            catalog["notes"] = {name: value for name, value in (catalog["notes"] | notes).items() if value is not None}
-            catalog["tables"] |= {table.name: asdict(table) for table in new_tables}
-            for change, added in written:
-                folders = catalog["folders"].setdefault(change.table.name, {})
-                for period, writes in change.supersedes.items():
-                    if folders.pop(period, None) != writes:
-                        raise ConcurrentWriteError(f"{change.table.name} changed while it was being rewritten")
-                for period, write in added.items():
-                    folders.setdefault(period, []).append(write)
-            if not self._folder.create(_catalog_file(self._version + 1), json.dumps(catalog).encode()):
-                raise ConcurrentWriteError(f"another writer committed to {self.root} first")
-            self._version, self._catalog = self._version + 1, catalog
-            if self.spark.conf.get(_EXPOSED_STORE, None) == self.root:
-                self._refresh_views({*new_tables, *(change.table for change, _ in written)})
+            while True:
+                current = self.manifest()
+                changed = _apply(current, tables, staged, notes)
+                if changed == current:
+                    return
+                changed = replace(changed, version=current.version + 1)
+                if changed.save(self._folder):
+                    break
+            self._manifest = changed
+        if self.spark.conf.get(_EXPOSED_STORE, None) == self.root:
+            self._refresh_views(tables)
 
     def _refresh_views(self, tables: Iterable[Table]) -> None:
         for table in tables:
-            self.read(table).createOrReplaceTempView(table.name)
-
-
-def _catalog_file(version: int) -> str:
-    return f"{_CATALOG}/{version:010d}.json"
-
-
-def _period(table: Table) -> str:
-    return {"year": f"year({table.time})", "day": f"CAST({table.time} AS DATE)", None: "'all'"}[table.period]
+            # Under the lock, a view of an older state cannot replace the one that a commit has just made.
+            with self._view_lock:
+                self.read(table).createOrReplaceTempView(table.name)
+
+
+def _select(manifest: Manifest, table: Table, periods: Periods) -> frozenset[Part]:
+    names = {member.name for member in table.members}
+    wanted = None if periods is None else set(map(str, periods))
+    parts = (part for part in manifest.parts if part.table in names)
+    return frozenset(part for part in parts if wanted is None or part.period in wanted)
+
+
+def _apply(manifest: Manifest, tables: Iterable[Table], staged: list[Change], notes: dict[str, Any]) -> Manifest:
+    parts = manifest.parts
+    for change in staged:
+        if _select(manifest, change.table, change.periods) != change.superseded:
+            raise ConcurrentWriteError(f"{change.table.name} changed while it was being rewritten")
+        parts = parts - change.superseded | change.written
+    return replace(
+        manifest,
+        tables=manifest.tables | {table.name: table for table in tables},
+        parts=parts,
+        notes={name: value for name, value in (manifest.notes | notes).items() if value is not None},
+    )

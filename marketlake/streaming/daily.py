@@ -5,12 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.plans.daily_bars import rebuilt_classes
+from marketlake.plans.daily_bars import commit_bars
 from marketlake.plans.derived import restate_symbols
-from marketlake.plans.faults import screened
-from marketlake.runtime import checkpoint
+from marketlake.plans.faults import reporting_faults
+from marketlake.runtime import checkpoint, measured_checkpoint
 from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS
-from marketlake.sources.snapshots import first_delivered_bars, snapshot_faults, snapshot_members
+from marketlake.sources.snapshots import first_delivered_bars, read_snapshots, snapshot_faults
 from marketlake.store import Change, Store
 from marketlake.streaming.batches import follow
 
@@ -28,23 +28,9 @@ def follow_archives(store: Store, archives: DataFrame, every: str | None = None)
     """
 
     def add_bars(batch: DataFrame) -> None:
-        members = checkpoint(snapshot_members(batch))
-        offers = screened(store, "follow_archives", first_delivered_bars(members), snapshot_faults(members))
-        periods = store.periods_of(DAILY_BARS, offers)
-        stored = store.read(DAILY_BARS, periods).selectExpr("symbol", "date", "true AS is_stored")
-        delivered = store.read(BAR_DELIVERIES, periods).selectExpr("symbol", "date", "struct(landed_at, path) AS source")
-        accepted = checkpoint(
-            offers.join(stored, ["symbol", "date"], "left")
-            .join(delivered, ["symbol", "date"], "left")
-            .where("is_stored IS NULL OR struct(landed_at, path) < source")
-        )
-        if not accepted.isEmpty():
-            displaced = store.periods_of(DAILY_BARS, accepted.where("is_stored"))
-            store.commit(
-                store.updating(DAILY_BARS, accepted, displaced),
-                store.updating(BAR_DELIVERIES, accepted, displaced),
-                rebuilt_classes(store, accepted),
-            )
+        snapshots = checkpoint(read_snapshots(batch))
+        with reporting_faults(store, "follow_archives", snapshot_faults(snapshots)):
+            _keep_first_deliveries(store, first_delivered_bars(snapshots))
 
     return follow(store, archives, "archives", add_bars, every)
 
@@ -53,9 +39,25 @@ def follow_actions(store: Store, actions: DataFrame, every: str | None = None) -
     """Store each arriving action once, and restate the metrics and factors of the symbols that a batch touches."""
 
     def add_actions(batch: DataFrame) -> None:
-        new = checkpoint(store.absent(CORPORATE_ACTIONS, batch.dropDuplicates(["seq"])))
-        if not new.isEmpty():
+        once = batch.dropDuplicates(["seq"])
+        new, found = measured_checkpoint(store.absent(CORPORATE_ACTIONS, once), actions="count(*)")
+        if found.actions:
             known = store.read(CORPORATE_ACTIONS).unionByName(new)
             restate_symbols(store, new.select("symbol").distinct(), known, Change(CORPORATE_ACTIONS, new))
 
     return follow(store, actions, "actions", add_actions, every)
+
+
+def _keep_first_deliveries(store: Store, offers: DataFrame) -> None:
+    key = list(DAILY_BARS.key)
+    offers, years = store.locate(DAILY_BARS, offers)
+    accepted, found = measured_checkpoint(
+        offers.join(store.read(DAILY_BARS, years).selectExpr(*key, "true AS is_stored"), key, "left")
+        .join(store.read(BAR_DELIVERIES, years).selectExpr(*key, "struct(landed_at, path) AS source"), key, "left")
+        .where("is_stored IS NULL OR struct(landed_at, path) < source"),
+        bars="count(*)",
+        displaced_years="collect_set(IF(is_stored, year(date), NULL))",
+    )
+    if found.bars:
+        changes = [store.updating(table, accepted, found.displaced_years) for table in (DAILY_BARS, BAR_DELIVERIES)]
+        commit_bars(store, accepted, *changes)

@@ -1,0 +1,47 @@
+"""Counting every trade exactly once, however late it comes and however often it is delivered.
+
+Deduplicating in operator state would keep every seq for ever, since no watermark may drop a late tick. Instead each
+stream has a ledger table of the seqs it has counted, partitioned by day and sorted by seq. A batch is checked against
+its own days and its own range of seqs only, so the work follows the batch, not the length of history.
+"""
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from marketlake.operators.trades import IS_VALID_TICK
+from marketlake.schemas import TICKS, Table
+from marketlake.store import Change, Store
+from marketlake.streaming.batches import follow
+
+# Every batch adds a folder to the ledger of its day. Beyond this many, they are merged.
+_WRITES_PER_DAY = 16
+
+
+def follow_trades(
+    store: Store,
+    ticks: DataFrame,
+    name: str,
+    merge: Callable[[DataFrame, list[date]], Change],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Commit the change that `merge` makes of each batch's new valid trades and of the days that the batch covers."""
+    ledger = Table(f"{name}_ledger", "seq bigint, date date", key=("seq",), time="date", period="day")
+
+    def apply_batch(batch: DataFrame) -> None:
+        valid = batch.where(IS_VALID_TICK).selectExpr(*TICKS.columns, "CAST(ts AS DATE) AS date")
+        days, first_seq, last_seq = valid.selectExpr("sort_array(collect_set(date))", "min(seq)", "max(seq)").first()
+        if not days:
+            return
+        counted = store.read(ledger, days).where(f"seq BETWEEN {first_seq} AND {last_seq}")
+
+        def uncounted(rows: DataFrame) -> DataFrame:
+            return rows.distinct().join(counted, ledger.columns, "left_anti")
+
+        entries, trades = uncounted(valid.select(ledger.columns)), uncounted(valid).selectExpr(*TICKS.columns)
+        store.commit(Change(ledger, entries), merge(trades, days))
+        store.compact(ledger, _WRITES_PER_DAY)
+
+    return follow(store, ticks, name, apply_batch, every)

@@ -1,33 +1,27 @@
 """Live tables over the tick stream: minute bars, a quote board, price alerts, trading bursts and sector flows.
 
-Each keeps a ledger of the trades it has counted, partitioned by day. A batch is checked against the ledger of its
-own days only, reduced to mergeable summaries, and merged into the days of the result that it touches. So the work
-per batch follows the batch and its days, not the length of history.
+Each reduces a batch's new trades to mergeable summaries, and merges those into the days of its table that they touch.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.expressions import EARLIER, SERIES, exprs, named
-from marketlake.functions.times import floor_time
+from marketlake.functions.times import date_array, floor_time
 from marketlake.operators.ranking import top_rows
 from marketlake.operators.trades import (
-    IS_VALID_TICK,
     SUMMARY_SCHEMA,
     merge_summaries,
     minute_summaries,
     summaries_as_bars,
     summarize_trades,
-    valid_trades,
 )
-from marketlake.runtime import cached, checkpoint
+from marketlake.runtime import checkpoint
 from marketlake.schemas import Table
 from marketlake.store import Change, Store
-from marketlake.streaming.batches import follow
+from marketlake.streaming.ledger import follow_trades
 
 LIVE_MINUTES = Table(
     "live_minutes",
@@ -60,45 +54,12 @@ SECTOR_FLOWS = Table(
 )
 
 
-@dataclass(frozen=True)
-class NewTrades:
-    """The valid trades of a batch that have not been counted before, and the days that the batch covers."""
-
-    rows: DataFrame
-    days: list[date]
-
-    @property
-    def periods(self) -> list[str]:
-        """The days as names of partitions."""
-        return [day.isoformat() for day in self.days]
-
-
-def follow_trades(
-    store: Store, ticks: DataFrame, name: str, merge: Callable[[NewTrades], Change], every: str | None = None
-) -> StreamingQuery:
-    """Commit the change that `merge` makes of each batch's new trades. It sees every trade exactly once."""
-    ledger = Table(f"{name}_ledger", "seq bigint, date date", key=("seq",), time="date", period="day")
-
-    def apply_batch(batch: DataFrame) -> None:
-        days, first_seq, last_seq = (
-            batch.where(IS_VALID_TICK).selectExpr("collect_set(CAST(ts AS DATE))", "min(seq)", "max(seq)").first()
-        )
-        if not days:
-            return
-        counted = store.read(ledger, [day.isoformat() for day in days]).where(f"seq BETWEEN {first_seq} AND {last_seq}")
-        with cached(valid_trades(batch).join(counted, "seq", "left_anti")) as trades:
-            entries = Change(ledger, trades.selectExpr("seq", "CAST(ts AS DATE) AS date"))
-            store.commit(entries, merge(NewTrades(trades, sorted(days))))
-
-    return follow(store, ticks, name, apply_batch, every)
-
-
 def follow_minute_bars(store: Store, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one-minute bars current. A late tick corrects the bar of its own minute."""
 
-    def merge(new: NewTrades) -> Change:
-        minutes = minute_summaries(new.rows).unionByName(store.read(LIVE_MINUTES, new.periods))
-        return store.replacing(LIVE_MINUTES, merge_summaries(minutes, *LIVE_MINUTES.key), new.periods)
+    def merge(trades: DataFrame, days: list[date]) -> Change:
+        minutes = minute_summaries(trades).unionByName(store.read(LIVE_MINUTES, days))
+        return store.replacing(LIVE_MINUTES, merge_summaries(minutes, *LIVE_MINUTES.key), days)
 
     return follow_trades(store, ticks, LIVE_MINUTES.name, merge, every)
 
@@ -111,9 +72,9 @@ def live_minute_bars(store: Store) -> DataFrame:
 def follow_quote_board(store: Store, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row per symbol with the totals of its latest trading date. A tick of an earlier date changes nothing."""
 
-    def merge(new: NewTrades) -> Change:
-        days = summarize_trades(new.rows, symbol="symbol", date="CAST(ts AS DATE)")
-        merged = merge_summaries(days.unionByName(store.read(QUOTE_BOARD)), "symbol", "date")
+    def merge(trades: DataFrame, _: list[date]) -> Change:
+        totals = summarize_trades(trades, symbol="symbol", date="CAST(ts AS DATE)")
+        merged = merge_summaries(totals.unionByName(store.read(QUOTE_BOARD)), "symbol", "date")
         return store.replacing(QUOTE_BOARD, top_rows(merged, ["symbol"], ["date DESC"]))
 
     return follow_trades(store, ticks, QUOTE_BOARD.name, merge, every)
@@ -154,24 +115,23 @@ def follow_price_alerts(
     direction = f"""CASE WHEN price >= reference_close * {up}D THEN 'up'
                          WHEN price <= reference_close * {down}D THEN 'down' END"""
 
-    def merge(new: NewTrades) -> Change:
-        days = ", ".join(f"DATE '{day}'" for day in new.days)
+    def merge(trades: DataFrame, days: list[date]) -> Change:
         last_closes = (
-            closes.where(f"through >= DATE '{new.days[0]}' AND after < DATE '{new.days[-1]}'")
-            .selectExpr("*", f"filter(array({days}), day -> day > after AND day <= through) AS days")
+            closes.where(f"through >= DATE '{days[0]}' AND after < DATE '{days[-1]}'")
+            .selectExpr("*", f"filter({date_array(days)}, day -> day > after AND day <= through) AS days")
             .selectExpr("symbol", "close AS reference_close", "explode(days) AS date")
         )
         # Trades at one price breach together, so a busy symbol enters the join with one row per price.
-        levels = summarize_trades(new.rows, symbol="symbol", date="CAST(ts AS DATE)", price="price")
+        levels = summarize_trades(trades, symbol="symbol", date="CAST(ts AS DATE)", price="price")
         breaches = (
             levels.join(last_closes, ["symbol", "date"])
             .withColumns(exprs(direction=direction))
             .where("direction IS NOT NULL")
             .drop("price")
-            .unionByName(store.read(PRICE_ALERTS, new.periods))
+            .unionByName(store.read(PRICE_ALERTS, days))
         )
         alerts = merge_summaries(breaches, *PRICE_ALERTS.key, reference_close="min_by(reference_close, first_trade)")
-        return store.replacing(PRICE_ALERTS, alerts, new.periods)
+        return store.replacing(PRICE_ALERTS, alerts, days)
 
     return follow_trades(store, ticks, PRICE_ALERTS.name, merge, every)
 
@@ -194,15 +154,10 @@ def follow_trading_bursts(
     silence = f"INTERVAL {silence_seconds} SECONDS"
     in_order = "PARTITION BY symbol ORDER BY first_trade.ts"
 
-    def merge(new: NewTrades) -> Change:
-        first, last = f"TIMESTAMP_NTZ '{new.days[0]}'", f"TIMESTAMP_NTZ '{new.days[-1]}' + INTERVAL 1 DAY"
-        earliest_end = new.days[0] - timedelta(days=1, seconds=silence_seconds)
-        within_reach = store.read(TRADING_BURSTS, store.periods(TRADING_BURSTS, earliest_end)).where(
-            f"end_ts >= {first} - {silence} AND first_trade.ts <= {last} + {silence}"
-        )
-        periods = store.periods_of(TRADING_BURSTS, within_reach)
+    def merge(trades: DataFrame, days: list[date]) -> Change:
+        periods = _days_of_bursts_near(store, days, silence_seconds)
         # No silence fits inside a slot of its own length, so a slot's trades enter the window as one piece.
-        slots = summarize_trades(new.rows, symbol="symbol", slot=f"window(ts, '{silence_seconds} seconds').start")
+        slots = summarize_trades(trades, symbol="symbol", slot=f"window(ts, '{silence_seconds} seconds').start")
         pieces = (
             slots.drop("slot")
             .unionByName(store.read(TRADING_BURSTS, periods).drop("end_ts"))
@@ -234,24 +189,33 @@ def follow_sector_flows(
     if window_minutes % slide_minutes or window_minutes > 24 * 60:
         raise ValueError("the window must be a multiple of the slide, and at most a day long")
     sectors = checkpoint(members.selectExpr("stock_symbol AS symbol", "block_code"))
-    totals = ("trades", "volume", "amount")
-
-    def merge(new: NewTrades) -> Change:
-        # Trades are summed per symbol and slide before they fan out to sectors and windows.
-        flows = (
-            new.rows.withColumn("slot", floor_time("ts", slide_minutes))
-            .groupBy("symbol", "slot")
-            .agg(*named(trades="count(*)", volume="sum(volume)", amount="sum(price * volume)"))
-            .join(sectors, "symbol")
-            .selectExpr(
-                "block_code",
-                f"window(slot, '{window_minutes} minutes', '{slide_minutes} minutes').start AS window_start",
-                *totals,
-            )
+    windows = f"window(slot, '{window_minutes} minutes', '{slide_minutes} minutes')"
+
+    def merge(trades: DataFrame, _: list[date]) -> Change:
+        # Trades are summed per symbol and slide before they fan out to sectors, and again before they fan out to
+        # windows. A window can start on the day before its trades.
+        slots = trades.select(*named(slot=floor_time("ts", slide_minutes), trades="1L", amount="price * volume"), "*")
+        by_sector = _add_flows(_add_flows(slots, "symbol", "slot").join(sectors, "symbol"), "block_code", "slot")
+        flows, periods = store.locate(
+            SECTOR_FLOWS, by_sector.selectExpr("* EXCEPT (slot)", f"{windows}.start AS window_start")
         )
-        window_starts = new.rows.selectExpr(f"ts - INTERVAL {window_minutes - slide_minutes} MINUTES AS window_start")
-        periods = {*new.periods, *store.periods_of(SECTOR_FLOWS, window_starts)}
-        merged = flows.unionByName(store.read(SECTOR_FLOWS, periods)).groupBy(*SECTOR_FLOWS.key)
-        return store.replacing(SECTOR_FLOWS, merged.agg(*named(**{name: f"sum({name})" for name in totals})), periods)
+        merged = _add_flows(flows.unionByName(store.read(SECTOR_FLOWS, periods)), *SECTOR_FLOWS.key)
+        return store.replacing(SECTOR_FLOWS, merged, periods)
 
     return follow_trades(store, ticks, SECTOR_FLOWS.name, merge, every)
+
+
+def _add_flows(flows: DataFrame, *keys: str) -> DataFrame:
+    return flows.groupBy(*keys).agg(*named(trades="sum(trades)", volume="sum(volume)", amount="sum(amount)"))
+
+
+def _days_of_bursts_near(store: Store, days: list[date], silence_seconds: int) -> list[date]:
+    """The partitions with a burst that a trade on one of the sorted `days` could extend."""
+    silence = timedelta(seconds=silence_seconds)
+    earliest, latest = datetime.combine(days[0], time.min) - silence, datetime.combine(days[-1], time.max) + silence
+    candidates = [day for day in store.periods(TRADING_BURSTS) if day >= earliest.date().isoformat()]
+    if not candidates:
+        return []
+    is_near = f"end_ts >= TIMESTAMP_NTZ '{earliest}' AND first_trade.ts <= TIMESTAMP_NTZ '{latest}'"
+    near = store.read(TRADING_BURSTS, candidates).where(is_near)
+    return near.selectExpr(f"collect_set({TRADING_BURSTS.partition})").first()[0]

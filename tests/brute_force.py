@@ -46,11 +46,8 @@ def spanning_tree(returns: pd.DataFrame) -> list[tuple]:
 
 def clusters(returns: pd.DataFrame) -> list[tuple]:
     links = [pair for pair in correlations(returns) if pair[3] >= 0.6]
-    groups = kruskal(links)[1]
-    return [
-        (symbol, min(groups.get(symbol, {symbol})), len(groups.get(symbol, {symbol})), sum(symbol in link for link in links))
-        for symbol in returns.symbol.unique()
-    ]
+    groups = {symbol: {symbol} for symbol in returns.symbol} | kruskal(links)[1]
+    return [(symbol, min(group), len(group), sum(symbol in link for link in links)) for symbol, group in groups.items()]
 
 
 def pattern_distances(returns: pd.DataFrame) -> dict[str, pd.Series]:
@@ -81,7 +78,7 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
 
 
 def check_patterns(found: pd.DataFrame, returns: pd.DataFrame) -> float:
-    """Assert that the matches are complete, distinct and truly measured. Returns the share within a tenth of the best."""
+    """Assert that the matches are complete, distinct and truly measured. Returns the share that is nearly the best."""
     distances, close = pattern_distances(returns), []
     assert set(found.symbol) == {symbol for symbol, others in distances.items() if len(others)}
     for symbol, rows in found.sort_values("position").groupby("symbol"):

@@ -1,27 +1,39 @@
-"""Fixtures: one Spark session, scratch stores, and the sample landing folders named by TEST_DATA_DIR."""
+"""Fixtures: one Spark session, scratch stores, and the landing folders that whole queries are checked on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from marketlake.queries.catalog import all_queries
 from marketlake.runtime import build_session
 from marketlake.store import Store
+from tests import odd_market
 
-pytest.register_assert_rewrite("tests.support", "tests.brute_force")
+SETTINGS = {
+    # A zone with daylight saving, far from the exchanges, shows up any result that depends on the session's zone.
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
+    # The rest only cuts the fixed cost of many tiny queries.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="the folder under TEST_DATA_DIR to check whole queries on")
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving, far from the exchanges, shows up any result that depends on the session's zone.
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "3g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -32,11 +44,24 @@ def store(spark, tmp_path) -> Store:
     return Store.create(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture(scope="session", params=["built", "sample"])
+def landing(request, tmp_path_factory) -> str:
+    """A landing folder: first a small, very dirty one that the tests build, then a sample under TEST_DATA_DIR."""
+    if request.param == "sample":
+        return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
+    folder = tmp_path_factory.mktemp("landing")
+    odd_market.build(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
-def sample(request) -> str:
-    """The landing folder that whole queries are checked on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
+def result(spark, landing) -> Iterator[Callable[[str], pa.Table]]:
+    """The result of a ready-made query on the landing folder, by name. Queries are run ahead, a few at a time."""
 
+    def run(name: str) -> pa.Table:
+        return all_queries()[name](spark.newSession(), landing).toArrow()
 
-def pytest_addoption(parser):
-    parser.addoption("--sample", default="sf0.01", help="the folder under TEST_DATA_DIR to check whole queries on")
+    pool = ThreadPoolExecutor(4)
+    ahead = {name: pool.submit(run, name) for name in all_queries()}
+    yield lambda name: run(name) if ahead[name].cancel() else ahead[name].result()
+    pool.shutdown(cancel_futures=True)

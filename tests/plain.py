@@ -188,7 +188,8 @@ def csv_bars(content: str | None) -> list[tuple]:
                 when = when.astimezone(timezone(timedelta(hours=8))).replace(tzinfo=None)
             if not symbol or len(prices) != 4:
                 return []
-            bars.append((symbol, *map(number, prices), number(amount) if amount else None, int(volume) if volume else None, when))
+            totals = number(amount) if amount else None, int(volume) if volume else None
+            bars.append((symbol, *map(number, prices), *totals, when))
     except ValueError:
         return []
     return bars if ",".join(header) == "symbol,open,high,low,close,amount,volume,datetime" else []
@@ -204,7 +205,8 @@ def market(number: int) -> str:
 
 def symbol_names(listing: list[tuple]) -> list[tuple]:
     latest = max(row[3] for row in listing)
-    rows = [(market(number) + code, clean_name(name)) for number, code, name, on in listing if on == latest and market(number)]
+    pulled = [row for row in listing if row[3] == latest and market(row[0])]
+    rows = [(market(number) + code, clean_name(name)) for number, code, name, _ in pulled]
     return [(symbol, name, class_of(symbol)) for symbol, name in rows if class_of(symbol) not in ("block", "unknown")]
 
 

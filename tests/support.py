@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from functools import cache
 from pathlib import Path
@@ -36,6 +38,13 @@ def land(folder: Path, table: Table, rows: Iterable[Sequence]) -> None:
     pq.write_table(arrow_table(table, rows), target / f"part-{len(list(target.iterdir())):04d}.parquet")
 
 
+def write_tree(folder: Path, files: Mapping[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def bar(symbol: str, when: str, close: float, volume: int | None = 100, **others: float | None) -> tuple:
     """A daily bar, or a minute bar if `when` has a time. Prices default to the close."""
     values = {"open": close, "high": close, "low": close, "close": close, "amount": close * (volume or 0)} | others
@@ -96,4 +105,6 @@ def by_sql(folder: str, name: str) -> pa.Table:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

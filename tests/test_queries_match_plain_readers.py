@@ -4,10 +4,10 @@ import struct
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 
-from marketlake.queries import adjustment, dimensions, files, loading, monitoring, streams, studies
 from marketlake.schemas import (
     ACTION_CIPHER,
     ARCHIVES,
@@ -25,18 +25,18 @@ from tests.support import assert_rows, by_sql, land, landed, tuples
 
 
 @pytest.fixture(scope="module")
-def archives(sample) -> list[tuple]:
-    return landed(sample, ARCHIVES)
+def archives(landing) -> list[tuple]:
+    return landed(landing, ARCHIVES)
 
 
 @pytest.fixture(scope="module")
-def stored(sample) -> dict[tuple, tuple]:
-    return plain.final(landed(sample, DAILY_BARS))
+def stored(landing) -> dict[tuple, tuple]:
+    return plain.final(landed(landing, DAILY_BARS))
 
 
 @pytest.fixture(scope="module")
-def edition(sample, archives) -> list[tuple]:
-    return plain.actions(archives, landed(sample, ACTION_CIPHER)[0][1])
+def edition(landing, archives) -> list[tuple]:
+    return plain.actions(archives, landed(landing, ACTION_CIPHER)[0][1])
 
 
 def derived(folder, bars, actions, *columns: str) -> list[tuple]:
@@ -50,55 +50,57 @@ def marked(bars, mark) -> list[tuple]:
     return [(*bar[:8], mark) for bar in bars]
 
 
-def test_initial_load(spark, sample):
-    assert_rows(loading.initial_load(spark, sample), plain.file_bars(landed(sample, BAR_FILES), "day").values(), 0, 0)
+def test_initial_load(result, landing):
+    assert_rows(result("initial_load"), plain.file_bars(landed(landing, BAR_FILES), "day").values(), 0, 0)
 
 
-def test_bar_file_audit(spark, sample):
+def test_bar_file_audit(result, landing):
     expected = []
-    for path, content in landed(sample, BAR_FILES):
+    for path, content in landed(landing, BAR_FILES):
         symbol, kind = plain.bar_file(path)
         faults = {"ignored": not kind, "unreadable": content is None, "empty": not content}
         status = next((name for name, applies in faults.items() if applies), None)
         status = status or ("bad_length" if len(content) % 32 else "ok")
         times = [bar[7] for bar in plain.bar_records(symbol, kind, content)] if status == "ok" else []
         days = [date(when.year, when.month, when.day) for when in times if when]
-        expected.append((path, symbol, kind, status, len(times), times.count(None), min(days, default=None), max(days, default=None)))
+        extent = min(days, default=None), max(days, default=None)
+        expected.append((path, symbol, kind, status, len(times), times.count(None), *extent))
 
-    assert_rows(files.bar_file_audit(spark, sample), expected)
+    assert_rows(result("bar_file_audit"), expected)
 
 
-def test_load_minute_files(spark, sample):
-    before = plain.final(landed(sample, MINUTE_BARS))
-    new = [bar for key, bar in plain.file_bars(landed(sample, BAR_FILES), "minute").items() if key not in before]
+def test_load_minute_files(result, landing):
+    before = plain.final(landed(landing, MINUTE_BARS))
+    new = [bar for key, bar in plain.file_bars(landed(landing, BAR_FILES), "minute").items() if key not in before]
 
-    assert_rows(loading.load_minute_files(spark, sample), marked(before.values(), False) + marked(new, True), 0, 0)
+    assert_rows(result("load_minute_files"), marked(before.values(), False) + marked(new, True), 0, 0)
 
 
-def test_import_minute_csv(spark, sample):
-    bars = [bar for _, content in landed(sample, CSV_FILES) for bar in plain.csv_bars(content)]
+def test_import_minute_csv(result, landing):
+    bars = [bar for _, content in landed(landing, CSV_FILES) for bar in plain.csv_bars(content)]
 
-    assert_rows(loading.import_minute_csv(spark, sample), plain.final(bars).values(), 0, 0)
+    assert_rows(result("import_minute_csv"), plain.final(bars).values(), 0, 0)
 
 
-def test_snapshot_bars(spark, sample, archives):
-    assert_rows(files.snapshot_bars(spark, sample), plain.snapshot_bars(archives).values(), 0, 0)
+def test_snapshot_bars(result, archives):
+    assert_rows(result("snapshot_bars"), plain.snapshot_bars(archives).values(), 0, 0)
 
 
-def test_snapshots_with_bars_are_paired(spark, sample, archives):
-    paired = {(row[0], row[1][:2], row[2]) for row in tuples(files.pair_snapshots(spark, sample)) if row[5] == "paired"}
+def test_snapshots_with_bars_are_paired(result, archives):
+    paired = {(row[0], row[1][:2], row[2]) for row in tuples(result("pair_snapshots")) if row[5] == "paired"}
 
     assert {(bar[8], bar[0][:2], bar[7]) for bar in plain.snapshot_bars(archives).values()} <= paired
 
 
-def test_unpack_archives(spark, sample, archives):
+def test_unpack_archives(result, archives):
     expected = []
     for path, _, content in archives:
         members = plain.unzip(content)
         if members is None:
             expected.append((path, "", "corrupt", None, None))
             continue
-        for outer in [name for name in members if name.lower().endswith(".zip") and plain.file_name(path) == "gbbq.zip"]:
+        inner_zips = [name for name in members if name.lower().endswith(".zip")]
+        for outer in inner_zips if plain.file_name(path) == "gbbq.zip" else ():
             members |= {f"{outer}/{name}": data for name, data in (plain.unzip(members[outer]) or {}).items()}
         expected += [
             (path, name, "ok", len(data), sha256(data).hexdigest())
@@ -106,12 +108,12 @@ def test_unpack_archives(spark, sample, archives):
             if not name.lower().endswith(".zip")
         ]
 
-    assert_rows(files.unpack_archives(spark, sample), expected)
+    assert_rows(result("unpack_archives"), expected)
 
 
-def test_merge_snapshots_to_day_files(spark, sample, archives):
+def test_merge_snapshots_to_day_files(result, landing, archives):
     contents, appended = {}, Counter()
-    for path, content in sorted(landed(sample, BAR_FILES)):
+    for path, content in sorted(landed(landing, BAR_FILES)):
         symbol, kind = plain.bar_file(path)
         if kind == "day" and path.split("/")[-2:-1] == ["lday"] and content is not None and len(content) % 32 == 0:
             contents.setdefault(symbol, content)
@@ -126,22 +128,22 @@ def test_merge_snapshots_to_day_files(spark, sample, archives):
         for symbol, content in contents.items()
     ]
 
-    assert_rows(files.merge_snapshots_to_day_files(spark, sample), expected)
+    assert_rows(result("merge_snapshots_to_day_files"), expected)
 
 
-def test_incremental_daily(spark, sample, archives, stored):
+def test_incremental_daily(result, archives, stored):
     expected = marked(stored.values(), False) + marked(plain.new_days(stored, archives), True)
 
-    assert_rows(loading.incremental_daily(spark, sample), expected, 0, 0)
+    assert_rows(result("incremental_daily"), expected, 0, 0)
 
 
-def test_stream_daily_bars(spark, sample, archives, stored):
+def test_stream_daily_bars(result, archives, stored):
     new = [bar for key, bar in plain.snapshot_bars(archives).items() if key not in stored]
 
-    assert_rows(streams.stream_daily_bars(spark, sample), marked(stored.values(), False) + marked(new, True), 0, 0)
+    assert_rows(result("stream_daily_bars"), marked(stored.values(), False) + marked(new, True), 0, 0)
 
 
-def test_backfill_daily_gaps(spark, sample, archives, stored):
+def test_backfill_daily_gaps(result, archives, stored):
     symbols, days = map(set, zip(*stored))
     expected = [
         (*bar[:8], "new_symbol" if symbol not in symbols else "missed_bar" if when in days else "missed_day")
@@ -149,70 +151,109 @@ def test_backfill_daily_gaps(spark, sample, archives, stored):
         if when <= max(days) and (symbol, when) not in stored
     ]
 
-    assert_rows(loading.backfill_daily_gaps(spark, sample), expected, 0, 0)
+    assert_rows(result("backfill_daily_gaps"), expected, 0, 0)
 
 
-def test_upsert_revised_bars(spark, sample, archives, stored):
+def test_upsert_revised_bars(result, archives, stored):
     today = max(archive[1] for archive in archives).date()
     expected = {key: (*bar, "kept") for key, bar in stored.items()}
     for key, offer in plain.snapshot_bars(archives, last_wins=True).items():
         if key[1] <= today and (key not in stored or offer[1:5] != stored[key][1:5]):
             expected[key] = (*offer[:8], "updated" if key in stored else "inserted")
 
-    assert_rows(loading.upsert_revised_bars(spark, sample), expected.values(), 0, 0)
+    assert_rows(result("upsert_revised_bars"), expected.values(), 0, 0)
 
 
-def test_pending_dates(spark, sample, archives, stored):
+def test_pending_dates(result, landing, archives, stored):
     latest, today = max(when for _, when in stored), max(archive[1] for archive in archives).date()
     expected = []
     for when in (latest + timedelta(days=step + 1) for step in range((today - latest).days)):
         intact = [plain.unzip(content) is not None for path, _, content in archives if plain.archive_date(path) == when]
         statuses = {
             "delivered": any(intact),
-            "holiday": (when,) in landed(sample, HOLIDAYS),
+            "holiday": (when,) in landed(landing, HOLIDAYS),
             "weekend": when.weekday() >= 5,
             "not_published": when == today,
             "missing": True,
         }
         expected.append((when, len(intact), sum(intact), next(name for name, applies in statuses.items() if applies)))
 
-    assert_rows(monitoring.pending_dates(spark, sample), expected)
+    assert_rows(result("pending_dates"), expected)
 
 
-def test_refresh_corporate_actions(spark, sample, edition):
-    assert_rows(dimensions.refresh_corporate_actions(spark, sample), edition, 0, 0)
+def test_refresh_corporate_actions(result, edition):
+    assert_rows(result("refresh_corporate_actions"), edition, 0, 0)
 
 
-def test_action_revisions(spark, sample, edition):
-    old, new = (Counter((row[2], row[3], row[1], *row[4:]) for row in rows) for rows in (landed(sample, CORPORATE_ACTIONS), edition))
+def test_action_revisions(result, landing, edition):
+    editions = landed(landing, CORPORATE_ACTIONS), edition
+    old, new = (Counter((row[2], row[3], row[1], *row[4:]) for row in rows) for rows in editions)
     expected = [
         (*record, old[record], new[record], "added" if not old[record] else "recounted" if new[record] else "removed")
         for record in old | new
         if old[record] != new[record]
     ]
 
-    assert_rows(dimensions.action_revisions(spark, sample), expected, 0, 0)
+    assert_rows(result("action_revisions"), expected, 0, 0)
 
 
-def test_refresh_holidays(spark, sample, archives):
-    assert_rows(dimensions.refresh_holidays(spark, sample), plain.holidays(archives))
+def test_refresh_holidays(result, archives):
+    assert_rows(result("refresh_holidays"), plain.holidays(archives))
 
 
-def test_refresh_symbol_names(spark, sample):
-    assert_rows(dimensions.refresh_symbol_names(spark, sample), plain.symbol_names(landed(sample, SYMBOL_LISTING)))
+def test_refresh_symbol_names(result, landing):
+    assert_rows(result("refresh_symbol_names"), plain.symbol_names(landed(landing, SYMBOL_LISTING)))
 
 
-def test_refresh_sectors(spark, sample):
-    assert_rows(dimensions.refresh_sectors(spark, sample), plain.sectors(landed(sample, SECTOR_LISTING)))
+def test_listing_changes(result, landing):
+    listing = landed(landing, SYMBOL_LISTING)
+    pulls = sorted({row[3] for row in listing})
+    names = [plain.least_names([row for row in listing if row[3] == pull]) for pull in pulls]
+    expected = []
+    for pull, (old, new) in zip(pulls[1:], pairwise(names)):
+        for symbol in {symbol for symbol, _ in old.items() ^ new.items()}:
+            change = "listed" if symbol not in old else "renamed" if symbol in new else "delisted"
+            expected.append((symbol, plain.class_of(symbol), pull, change, old.get(symbol), new.get(symbol)))
+
+    assert_rows(result("listing_changes"), expected)
+
+
+def test_label_actions_numbers_every_record_in_order(result, landing):
+    records = sorted(landed(landing, CORPORATE_ACTIONS), key=lambda row: (row[2], row[3], row[0]))
+    expected = [(position, *record) for position, record in enumerate(records, 1)]
+
+    assert_rows(result("label_actions").select(["position", *CORPORATE_ACTIONS.columns]), expected, 0, 0)
+
+
+def test_convert_tick_archives_accounts_for_every_minute(result, landing):
+    months = defaultdict(list)
+    for bar in by_sql(landing, "ticks_to_minute_bars").to_pylist():
+        months[bar["symbol"], bar["datetime"].date().replace(day=1)].append(bar["volume"])
+
+    files = result("convert_tick_archives").to_pylist()
+
+    covered = [(file["symbol"], file["month"], file["records"] + file["unfit"], file["volume"]) for file in files]
+    assert_rows(covered, [(*month, len(volumes), sum(volumes)) for month, volumes in months.items()])
+
+
+def test_relinking_changes_nothing_where_no_code_changed(result, landing):
+    columns = ["symbol", "date", "close", "preclose", "hfq_factor"]
+
+    assert_rows(result("relink_changed_symbols").select(columns), by_sql(landing, "derived_bars").select(columns), 0, 0)
+
+
+def test_refresh_sectors(result, landing):
+    assert_rows(result("refresh_sectors"), plain.sectors(landed(landing, SECTOR_LISTING)))
 
 
-def test_security_master(spark, sample, stored):
-    names = plain.least_names(landed(sample, SYMBOL_LISTING))
-    industries = {row[3] for row in plain.sectors(landed(sample, SECTOR_LISTING)) if row[0] == "industry" and row[5] == 1}
+def test_security_master(result, landing, stored):
+    names = plain.least_names(landed(landing, SYMBOL_LISTING))
+    listed = plain.sectors(landed(landing, SECTOR_LISTING))
+    industries = {row[3] for row in listed if row[0] == "industry" and row[5] == 1}
     histories, memberships = defaultdict(list), defaultdict(set)
     for (symbol, _), bar in sorted(stored.items()):
         histories[symbol].append(bar)
-    for symbol, sector in tuples(by_sql(sample, "refresh_sector_members")):
+    for symbol, sector in tuples(by_sql(landing, "refresh_sector_members")):
         memberships[symbol].add(sector)
     expected = []
     for symbol in {*names, *histories}:
@@ -221,33 +262,35 @@ def test_security_master(spark, sample, stored):
         identity = (symbol, plain.class_of(symbol), symbol in names, names.get(symbol))
         expected.append((*identity, len(bars), *extent, len(sectors), min(sectors & industries, default=None)))
 
-    assert_rows(dimensions.security_master(spark, sample), expected)
+    assert_rows(result("security_master"), expected)
 
 
-def test_top_movers(spark, sample):
-    names = plain.least_names(landed(sample, SYMBOL_LISTING))
+def test_top_movers(result, landing):
+    names = plain.least_names(landed(landing, SYMBOL_LISTING))
     boards = defaultdict(list)
-    for row in by_sql(sample, "derived_bars").to_pylist():
-        for board, score in {"gainers": row["change_pct"], "losers": -row["change_pct"], "turnover": row["turnover"]}.items():
+    for row in by_sql(landing, "derived_bars").to_pylist():
+        change, turnover = row["change_pct"], row["turnover"]
+        for board, score in {"gainers": change, "losers": -change, "turnover": turnover}.items():
             if score > 0 and row["class"] == "stock":
-                boards[row["date"], board].append((-score, row["symbol"], row["close"], row["change_pct"], row["turnover"]))
+                boards[row["date"], board].append((-score, row["symbol"], row["close"], change, turnover))
     expected = [
         (*board, position, symbol, names.get(symbol), *values)
         for board, entries in boards.items()
         for position, (_, symbol, *values) in enumerate(sorted(entries)[:10], 1)
     ]
 
-    assert_rows(studies.top_movers(spark, sample), expected)
+    assert_rows(result("top_movers"), expected)
 
 
-def test_daily_update_run(spark, sample, archives, stored, edition, tmp_path):
+def test_daily_update_run(result, archives, stored, edition, tmp_path):
     bars = [*stored.values(), *plain.new_days(stored, archives)]
-    expected = derived(tmp_path, bars, edition, "class", "close", "preclose", "change_pct", "turnover", "floatmv", "hfq_factor")
+    columns = ("class", "close", "preclose", "change_pct", "turnover", "floatmv", "hfq_factor")
+    expected = derived(tmp_path, bars, edition, *columns)
 
-    assert_rows(loading.daily_update_run(spark, sample), expected, 0, 0)
+    assert_rows(result("daily_update_run"), expected, 0, 0)
 
 
-def test_resume_update_run(spark, sample, archives, stored, edition):
+def test_resume_update_run(result, landing, archives, stored, edition):
     def summary(name, symbols, days=()):
         rows = max(len(symbols or ()), len(days))
         return name, rows, symbols and len(set(symbols)), min(days, default=None), max(days, default=None)
@@ -261,29 +304,30 @@ def test_resume_update_run(spark, sample, archives, stored, edition):
         summary("holidays", None, [when for (when,) in plain.holidays(archives)]),
         summary("daily_metrics", *zip(*adjusted)),
         summary("adjust_factors", *zip(*adjusted)),
-        summary("sectors", [row[2] for row in plain.sectors(landed(sample, SECTOR_LISTING))]),
-        summary("sector_members", by_sql(sample, "refresh_sector_members")["stock_symbol"].to_pylist()),
-        summary("symbol_names", [row[0] for row in plain.symbol_names(landed(sample, SYMBOL_LISTING))]),
+        summary("sectors", [row[2] for row in plain.sectors(landed(landing, SECTOR_LISTING))]),
+        summary("sector_members", by_sql(landing, "refresh_sector_members")["stock_symbol"].to_pylist()),
+        summary("symbol_names", [row[0] for row in plain.symbol_names(landed(landing, SYMBOL_LISTING))]),
     ]
 
-    assert_rows(loading.resume_update_run(spark, sample), expected)
+    assert_rows(result("resume_update_run"), expected)
 
 
-def test_rebuild_from_raw(spark, sample, archives, edition, tmp_path):
-    loaded = plain.file_bars(landed(sample, BAR_FILES), "day")
-    rows = derived(tmp_path, [*loaded.values(), *plain.new_days(loaded, archives)], edition, "class", "close", "preclose", "turnover", "hfq_factor")
+def test_rebuild_from_raw(result, landing, archives, edition, tmp_path):
+    loaded = plain.file_bars(landed(landing, BAR_FILES), "day")
+    bars = [*loaded.values(), *plain.new_days(loaded, archives)]
+    rows = derived(tmp_path, bars, edition, "class", "close", "preclose", "turnover", "hfq_factor")
     forward = {row[:2]: row[5] for view in ("stock_qfq", "etf_qfq") for row in tuples(by_sql(str(tmp_path), view))}
 
-    assert_rows(loading.rebuild_from_raw(spark, sample), [(*row, forward[row[:2]]) for row in rows], 0, 0)
+    assert_rows(result("rebuild_from_raw"), [(*row, forward[row[:2]]) for row in rows], 0, 0)
 
 
-def test_restate_changed_symbols(spark, sample, stored, edition, tmp_path):
+def test_restate_changed_symbols(result, landing, stored, edition, tmp_path):
     columns = ("preclose", "floatmv", "hfq_factor")
-    before = {row[:2]: row[2:] for row in tuples(by_sql(sample, "derived_bars").select(["symbol", "date", *columns]))}
+    before = {row[:2]: row[2:] for row in tuples(by_sql(landing, "derived_bars").select(["symbol", "date", *columns]))}
     expected = []
     for row in derived(tmp_path, stored.values(), edition, *columns):
         pairs = list(zip(before[row[:2]], row[2:]))
         if any(abs(old - new) > 1e-9 * max(abs(old), abs(new)) for old, new in pairs):
             expected.append((*row[:2], *(value for pair in pairs for value in pair)))
 
-    assert_rows(adjustment.restate_changed_symbols(spark, sample), expected, 0, 0)
+    assert_rows(result("restate_changed_symbols"), expected, 0, 0)
