@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import __version__
 from marketlake.errors import MarketLakeError
-from marketlake.operators.bars import table_summary
+from marketlake.operators.coverage import table_summary
 from marketlake.plans import daily_bars, minute_bars
 from marketlake.plans.adoption import adopt_tables
 from marketlake.plans.derived import DERIVED_IS_STALE, refresh_derived

@@ -1 +1 @@
-"""Column functions. Their arguments are column names or any other Spark SQL expression."""
+"""Column functions and window specifications. As in `pyspark.sql.functions`, a string argument names a column."""

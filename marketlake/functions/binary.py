@@ -16,6 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CIPHER_TABLE_WORDS = 18 + 4 * 256
+# Patterns for the members of a zip.
+ANY_NAME = "(?s).*"
+NO_NAME = "(?!)"
 
 _SPARK_TYPES = {"u": "bigint", "f": "double", "S": "string"}
 _UNPACKED_BYTES_PER_BATCH = 32 << 20
@@ -35,7 +38,14 @@ def record_layout(size: int, **fields: tuple[int, str]) -> np.dtype:
     )
 
 
-def unpack_records(content: str | Column, layout: np.dtype) -> Column:
+def read_uint32(content: Column | str, offset: int) -> Column:
+    """One little-endian 32-bit number, read without leaving the JVM. A negative offset counts from the end."""
+    first = offset if offset < 0 else offset + 1
+    big_endian = F.concat(*(F.substring(content, first + byte, 1) for byte in reversed(range(4))))
+    return F.conv(F.hex(big_endian), 16, 10).cast("bigint")
+
+
+def unpack_records(content: Column | str, layout: np.dtype) -> Column:
     """The complete records in a binary value, as an array of structs. Numbers are widened without rounding."""
     fields = ", ".join(f"{name} {_SPARK_TYPES[layout[name].kind]}" for name in layout.names)
 
@@ -46,10 +56,10 @@ def unpack_records(content: str | Column, layout: np.dtype) -> Column:
         values = pa.StructArray.from_arrays([_widen(records[name]) for name in layout.names], layout.names)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
-    return unpack(_column(content))
+    return unpack(content)
 
 
-def pack_records(records: str | Column, layout: np.dtype) -> Column:
+def pack_records(records: Column | str, layout: np.dtype) -> Column:
     """The bytes of an array of structs. An integer that does not fit its field fails the job."""
 
     @F.arrow_udf("binary")
@@ -64,10 +74,10 @@ def pack_records(records: str | Column, layout: np.dtype) -> Column:
         offsets = np.cumsum([0, *arrays.value_lengths().fill_null(0).to_pylist()])
         return _split_bytes(packed.view(np.uint8), offsets * layout.itemsize)
 
-    return pack(_column(records))
+    return pack(records)
 
 
-def decipher_records(content: str | Column, cipher_table: bytes, record_size: int, blocks: int) -> Column:
+def decipher_records(content: Column | str, cipher_table: bytes, record_size: int, blocks: int) -> Column:
     """The complete records in a binary value, with the first `blocks` 8-byte blocks of each deciphered.
 
     The cipher is a 16-step Feistel network of the Blowfish form (Schneier, 1993) whose key schedule is given:
@@ -93,10 +103,10 @@ def decipher_records(content: str | Column, cipher_table: bytes, record_size: in
         records[:, : 8 * blocks] = halves.view(np.uint8)
         return _split_bytes(records.ravel(), offsets * record_size)
 
-    return decipher(_column(content))
+    return decipher(content)
 
 
-def zip_members(content: str | Column, wanted: str = "(?s).*") -> Column:
+def zip_members(content: Column | str, wanted: str = ANY_NAME) -> Column:
     """The files in a zip whose names match `wanted`, as an array of (member, content).
 
     Every file's checksum is verified, wanted or not. A null or damaged zip gives one element with null content.
@@ -124,15 +134,15 @@ def zip_members(content: str | Column, wanted: str = "(?s).*") -> Column:
             if ready:
                 yield pa.array(ready, kind)
 
-    return unzip(_column(content))
+    return unzip(content)
 
 
-def is_intact_zip(content: str | Column) -> Column:
+def is_intact_zip(content: Column | str) -> Column:
     """Whether a binary value is a zip whose files all pass their checksums."""
-    return F.size(zip_members(content, wanted="(?!)")) == 0
+    return F.size(zip_members(content, wanted=NO_NAME)) == 0
 
 
-def clean_name(padded: str | Column) -> Column:
+def clean_name(padded: Column | str) -> Column:
     """The text of a padded GBK field: up to the first NUL and trimmed. Damaged characters become U+FFFD."""
 
     @F.arrow_udf("string")
@@ -141,11 +151,7 @@ def clean_name(padded: str | Column) -> Column:
         names = [raw.partition(b"\0")[0].decode("gbk", "replace").strip() for raw in distinct.dictionary.to_pylist()]
         return pa.array(names, pa.string()).take(distinct.indices)
 
-    return decode_gbk(_column(padded))
-
-
-def _column(value: str | Column) -> Column:
-    return F.expr(value) if isinstance(value, str) else value
+    return decode_gbk(padded)
 
 
 def _whole_records(contents: pa.Array, size: int) -> tuple[bytes, np.ndarray]:

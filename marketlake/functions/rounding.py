@@ -1,0 +1,26 @@
+"""Rounding as quotes are rounded: scale, round halves away from zero, scale back, all in double arithmetic.
+
+This is not Spark's `round(value, digits)`, which works on decimal digits and turns 1.005 into 1.01, not 1.0.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# `round` goes through a decimal string for every row, so it is kept for the exact halves that `rint` gets wrong.
+# Adding zero turns a negative zero into a plain one.
+_NEAREST = "IF(abs({x} - rint({x})) = 0.5D, round({x}), rint({x}) + 0D)"
+
+
+def nearest_integer(formula: str) -> Column:
+    """A column or SQL formula rounded to a whole number, as a double."""
+    return F.expr(_NEAREST.format(x=f"({formula})"))
+
+
+def rounded(formula: str, digits: int) -> Column:
+    """A column or SQL formula rounded to some decimals."""
+    return F.expr(rounding_sql(formula, digits))
+
+
+def rounding_sql(formula: str, digits: int) -> str:
+    """The expression of `rounded` as SQL text, for use in views."""
+    return _NEAREST.format(x=f"({formula}) * 1E{digits}") + f" / 1E{digits}"

@@ -5,8 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The markets in the order of their numbers in listings: 0 Shenzhen, 1 Shanghai, 2 Beijing.
-MARKETS = ("sz", "sh", "bj")
+from marketlake.functions.columns import as_column, lookup
+
+# The markets by their numbers in listings: Shenzhen, Shanghai and Beijing.
+MARKETS = {0: "sz", 1: "sh", 2: "bj"}
 
 # The leading digits that each market gives to each class of security.
 CLASS_PREFIXES = {
@@ -21,43 +23,45 @@ TRADED_CLASSES = ("stock", "etf", "bstock")
 THOUSANDTHS_CLASSES = ("etf", "bstock")
 
 
-def in_classes(classes: Iterable[str], symbol: str = "symbol") -> str:
-    """SQL that is true for symbols of these classes. As plain prefix tests, it reaches the Parquet scan."""
-    prefixes = [
-        market + digits
+def class_condition(classes: Iterable[str], symbol: str = "symbol") -> str:
+    """The test of `in_classes` as SQL text, for use in views."""
+    tests = [
+        f"{symbol} LIKE '{market}{digits}%'"
         for name in classes
         for market, listed in CLASS_PREFIXES[name].items()
         for digits in listed.split()
     ]
-    return _starts_with_any(symbol, prefixes)
+    return " OR ".join(tests) or "false"
+
+
+def in_classes(classes: Iterable[str], symbol: str = "symbol") -> Column:
+    """Whether a symbol has one of these classes. As plain prefix tests, this reaches the Parquet scan."""
+    return F.expr(class_condition(classes, symbol))
 
 
 def symbol_class(symbol: str = "symbol") -> Column:
     """The class of a symbol: stock, etf, bstock, index, block or unknown."""
-    cases = " ".join(f"WHEN {in_classes([name], symbol)} THEN '{name}'" for name in CLASS_PREFIXES)
-    return F.expr(f"CASE {cases} ELSE 'unknown' END")
+    return F.coalesce(*(F.when(in_classes([name], symbol), name) for name in CLASS_PREFIXES), F.lit("unknown"))
 
 
 def price_scale(symbol: str = "symbol") -> Column:
     """How many integer price units make a yuan: 1000 for funds and B shares, otherwise 100."""
-    return F.expr(f"IF({in_classes(THOUSANDTHS_CLASSES, symbol)}, 1000, 100)")
+    return F.when(in_classes(THOUSANDTHS_CLASSES, symbol), 1000).otherwise(100)
 
 
-def resolve_code(code: str) -> Column:
+def resolve_code(code: Column | str) -> Column:
     """The symbol of a bare code, judged by the prefixes of traded securities; null if no market uses it."""
-    cases = []
-    for market in MARKETS:
-        prefixes = [digits for name in TRADED_CLASSES for digits in CLASS_PREFIXES[name].get(market, "").split()]
-        cases.append(f"WHEN {_starts_with_any(code, prefixes)} THEN '{market}'")
-    return F.expr(f"concat(CASE {' '.join(cases)} END, {code})")
+    code = as_column(code)
 
+    def is_traded_in(market: str) -> Column:
+        prefixes = [digits for name in TRADED_CLASSES for digits in CLASS_PREFIXES[name].get(market, "").split()]
+        return code.rlike(f"^({'|'.join(prefixes)})")
 
-def market_symbol(market: str = "market", code: str = "code", default_market: str | None = None) -> Column:
-    """The symbol for a market number and a code; null for an unknown market unless there is a default."""
-    cases = " ".join(f"WHEN {number} THEN '{name}'" for number, name in enumerate(MARKETS))
-    otherwise = f"'{default_market}'" if default_market else "NULL"
-    return F.expr(f"concat(CASE {market} {cases} ELSE {otherwise} END, {code})")
+    return F.concat(F.coalesce(*(F.when(is_traded_in(market), market) for market in MARKETS.values())), code)
 
 
-def _starts_with_any(text: str, prefixes: list[str]) -> str:
-    return "(" + (" OR ".join(f"{text} LIKE '{prefix}%'" for prefix in prefixes) or "false") + ")"
+def market_symbol(
+    market: Column | str = "market", code: Column | str = "code", default_market: str | None = None
+) -> Column:
+    """The symbol for a market number and a code; null for an unknown market unless there is a default."""
+    return F.concat(F.coalesce(lookup(market, MARKETS), F.lit(default_market)), code)

@@ -1,12 +1,12 @@
 """Dates and wall-clock times as vendors write them. No result depends on the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import array_of
+from marketlake.functions.columns import any_of, as_column
 
 EXCHANGE_OFFSET = "+08:00"
 EXCHANGE_OFFSET_MINUTES = 8 * 60
@@ -22,85 +22,117 @@ PACKED_YEAR_STEP = 2048
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _PLAIN_TIME = rf"\A{_DATE} {_CLOCK}\z"
-_OFFSET_TIME = rf"\A{_DATE}[Tt ]{_CLOCK}:[0-5][0-9](?:\.[0-9]+)?(?:[Zz]|[+-]{_CLOCK})\z"
+_OFFSET_TIME = rf"\A({_DATE}[Tt ]{_CLOCK}:[0-5][0-9](?:\.[0-9]+)?)(?:[Zz]|[+-]{_CLOCK})\z"
 
 
-def integer_date(number: str, first_year: int = 1) -> Column:
+def integer_date(number: Column | str, first_year: int = 1) -> Column:
     """The date of a YYYYMMDD integer, or null. Excess days roll over, so 31 June is 1 July."""
-    return F.expr(_rolled_date(f"{number} div 10000", f"{number} % 10000", first_year))
+    year, month_day = _divide(as_column(number), 10_000)
+    return _rolled_date(year, month_day, first_year)
 
 
-def short_date(digits: str) -> Column:
+def short_date(digits: Column | str) -> Column:
     """The date of six digits YYMMDD, or null. YY up to 80 is 20YY, otherwise 19YY; excess days roll over."""
-    number = f"try_cast({digits} AS INT)"
-    year = f"{number} div 10000"
-    return F.expr(_rolled_date(f"{year} + IF({year} <= 80, 2000, 1900)", f"{number} % 10000"))
+    year, month_day = _divide(as_column(digits).try_cast("int"), 10_000)
+    return _rolled_date(year + F.when(year <= 80, 2000).otherwise(1900), month_day)
 
 
-def real_date(digits: str) -> Column:
+def real_date(digits: Column | str) -> Column:
     """The date of eight digits YYYYMMDD, or null if the calendar has no such day."""
-    dashed = rf"regexp_replace({digits}, r'\A(....)(..)', '$1-$2-')"
-    return F.expr(rf"IF({digits} RLIKE r'\A(?!0000)[0-9]{{8}}\z', try_cast({dashed} AS DATE), NULL)")
+    dashed = F.regexp_replace(digits, r"\A(....)(..)", "$1-$2-")
+    return F.when(as_column(digits).rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 
-def packed_timestamp(day: str, minutes: str) -> Column:
+def packed_timestamp(day: Column | str, minutes: Column | str) -> Column:
     """The time of a packed date and minutes after midnight, or null. Excess days and minutes roll over."""
-    midnight = _rolled_date(f"{day} div {PACKED_YEAR_STEP} + {PACKED_FIRST_YEAR}", f"{day} % {PACKED_YEAR_STEP}")
-    return F.expr(f"CAST({midnight} AS TIMESTAMP_NTZ) + {minutes} * INTERVAL 1 MINUTE")
+    years, month_day = _divide(as_column(day), PACKED_YEAR_STEP)
+    return at_minute(_rolled_date(years + PACKED_FIRST_YEAR, month_day), minutes)
 
 
-def date_number(day: str) -> Column:
+def date_number(day: Column | str) -> Column:
     """A date as the integer YYYYMMDD."""
-    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
 
 
-def packed_date(time: str) -> Column:
-    """The date of a time in the packed form of minute files."""
-    day = f"CAST({time} AS DATE)"
-    return F.expr(f"(year({day}) - {PACKED_FIRST_YEAR}) * {PACKED_YEAR_STEP} + month({day}) * 100 + day({day})")
+def packed_date(day: Column | str) -> Column:
+    """A date in the packed form of minute files."""
+    return (F.year(day) - PACKED_FIRST_YEAR) * PACKED_YEAR_STEP + F.month(day) * 100 + F.day(day)
 
 
-def date_array(days: Iterable[date]) -> str:
-    """SQL for an array of these dates."""
-    listed = array_of(f"DATE '{day}'" for day in days)
-    return f"CAST({listed} AS ARRAY<DATE>)"
+def date_array(days: Iterable[date]) -> Column:
+    """A constant array of dates, in order."""
+    return F.lit([day.isoformat() for day in sorted(days)]).cast("array<date>")
 
 
-def minute_of_day(time: str) -> Column:
+def days_from(first: Column, last: Column) -> Column:
+    """The dates from `first` through `last`. Unlike `sequence`, it gives none if `first` is the later."""
+    return F.when(first <= last, F.sequence(first, last))
+
+
+def wall_clock(moment: date | datetime) -> Column:
+    """A constant wall-clock time. A date stands for its midnight."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def exchange_time(instant: Column | str) -> Column:
+    """What the exchange's clock shows at an instant."""
+    epoch = datetime(1970, 1, 1) + timedelta(minutes=EXCHANGE_OFFSET_MINUTES)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(epoch))
+
+
+def minute_of_day(time: Column | str) -> Column:
     """Whole minutes after midnight."""
-    return F.expr(f"hour({time}) * 60 + minute({time})")
+    return F.hour(time) * 60 + F.minute(time)
+
+
+def at_minute(day: Column | str, minutes: Column | str) -> Column:
+    """The time that lies some minutes after a date's midnight."""
+    return F.timestamp_add("MINUTE", minutes, as_column(day).cast("timestamp_ntz"))
 
 
-def in_session(minute: str) -> Column:
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The microseconds between two times up to 100 days apart. `timestamp_diff` would pass through a time zone."""
+    return ((as_column(end) - as_column(start)) * 1_000_000).cast("bigint")
+
+
+def in_session(minute: Column | str) -> Column:
     """Whether a minute of the day starts within a trading session."""
-    return F.expr(" OR ".join(f"{minute} BETWEEN {part[0]} AND {part[-1]}" for part in (MORNING, AFTERNOON)))
+    minute = as_column(minute)
+    return any_of(minute.between(session[0], session[-1]) for session in (MORNING, AFTERNOON))
+
+
+def session_minutes() -> Column:
+    """The minutes of the day that start within a session, as a constant array in order."""
+    return F.concat(*(F.sequence(F.lit(session[0]), F.lit(session[-1])) for session in (MORNING, AFTERNOON)))
 
 
-def floor_time(time: str, minutes: int = 1) -> Column:
+def floor_time(time: Column | str, minutes: int = 1) -> Column:
     """A time cut down to a multiple of `minutes`. Unlike `date_trunc`, it never passes through a time zone."""
-    return F.expr(f"window({time}, '{minutes} minutes').start")
+    return F.window(time, f"{minutes} minutes")["start"]
 
 
-def parse_wall_clock(text: str) -> Column:
+def parse_wall_clock(text: Column | str) -> Column:
     """Exchange time from `YYYY-MM-DD HH:MM` or from RFC 3339 text with any offset; null for anything else."""
-    is_utc = f"upper(right({text}, 1)) = 'Z'"
-    local = f"try_cast(upper(left({text}, length({text}) - IF({is_utc}, 1, 6))) AS TIMESTAMP_NTZ)"
-    size = f"try_cast(substr({text}, -5, 2) AS INT) * 60 + try_cast(right({text}, 2) AS INT)"
-    offset = f"IF({is_utc}, 0, IF(substr({text}, -6, 1) = '-', -1, 1) * ({size}))"
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_PLAIN_TIME}' THEN try_cast({text} AS TIMESTAMP_NTZ)
-                 WHEN {text} RLIKE r'{_OFFSET_TIME}'
-                 THEN {local} + ({EXCHANGE_OFFSET_MINUTES} - {offset}) * INTERVAL 1 MINUTE END"""
-    )
-
-
-def format_wall_clock(time: str) -> Column:
+    text = as_column(text)
+    local = F.upper(F.regexp_extract(text, _OFFSET_TIME, 1)).try_cast("timestamp_ntz")
+    # An offset such as -05:30 reads as the number -530. A text that ends in Z reads as no number.
+    offset = F.coalesce(F.translate(F.substring(text, -6, 6), ":", "").try_cast("int"), F.lit(0))
+    hours, minutes = _divide(offset, 100)
+    shifted = F.timestamp_add("MINUTE", EXCHANGE_OFFSET_MINUTES - (hours * 60 + minutes), local)
+    return F.when(text.rlike(_PLAIN_TIME), text.try_cast("timestamp_ntz")).otherwise(shifted)
+
+
+def format_wall_clock(time: Column | str) -> Column:
     """Exchange time as RFC 3339 text. Fractions of a second appear only where there are any."""
-    return F.expr(f"concat(replace(CAST({time} AS STRING), ' ', 'T'), '{EXCHANGE_OFFSET}')")
+    return F.concat(F.translate(as_column(time).cast("string"), " ", "T"), F.lit(EXCHANGE_OFFSET))
+
+
+def _divide(number: Column, divisor: int) -> tuple[Column, Column]:
+    """The quotient and the remainder, both with the sign of `number`."""
+    return (number / divisor).cast("int"), (number % divisor).cast("int")
 
 
-def _rolled_date(year: str, month_day: str, first_year: int = 1) -> str:
-    month, day = f"({month_day}) div 100", f"({month_day}) % 100"
-    readable = f"{year} BETWEEN {first_year} AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND 31"
-    first_of_month = f"make_date(CAST({year} AS INT), CAST({month} AS INT), 1)"
-    return f"IF({readable}, date_add({first_of_month}, CAST({day} AS INT) - 1), NULL)"
+def _rolled_date(year: Column, month_day: Column, first_year: int = 1) -> Column:
+    month, day = _divide(month_day, 100)
+    is_readable = year.between(first_year, 9999) & month.between(1, 12) & day.between(1, 31)
+    return F.when(is_readable, F.date_add(F.make_date(year, month, F.lit(1)), day - 1))

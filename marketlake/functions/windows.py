@@ -1,0 +1,23 @@
+"""The window specifications that recur throughout the library."""
+
+from pyspark.sql import Window, WindowSpec
+
+
+def daily_series() -> WindowSpec:
+    """One symbol's rows in date order. With one row per date, the calendar bounds it however large the table is."""
+    return Window.partitionBy("symbol").orderBy("date")
+
+
+def running(window: WindowSpec) -> WindowSpec:
+    """The rows up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def earlier(window: WindowSpec) -> WindowSpec:
+    """The rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows of the partition. Keeping the order lets Spark compute it in one pass with the running frames."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

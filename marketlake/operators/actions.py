@@ -1,108 +1,112 @@
 """Corporate actions: what their four numbers mean, one summary per day, and differences between editions."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import named
+from marketlake.functions.columns import lookup
 from marketlake.operators.asof import asof_join
 from marketlake.operators.ranking import numbered
 
 # Each category's label and the meaning of c1 to c4. Distributions are per 10 shares, share counts in 10,000s.
-_SHARE_FIELDS = ("float_before", "total_before", "float_after", "total_after")
+_SHARE_FIELDS = {"c1": "float_before", "c2": "total_before", "c3": "float_after", "c4": "total_after"}
 CATEGORIES = {
-    1: ("distribution", ("cash", "rights_price", "bonus", "rights")),
+    1: ("distribution", {"c1": "cash", "c2": "rights_price", "c3": "bonus", "c4": "rights"}),
     2: ("bonus_listing", _SHARE_FIELDS),
     3: ("locked_listing", _SHARE_FIELDS),
-    4: ("unknown_change", (None, None, None, None)),
+    4: ("unknown_change", {}),
     5: ("capital_change", _SHARE_FIELDS),
-    6: ("new_issue", (None, "price", "quantity", None)),
+    6: ("new_issue", {"c2": "price", "c3": "quantity"}),
     7: ("buyback", _SHARE_FIELDS),
     8: ("issue_listing", _SHARE_FIELDS),
     9: ("transfer_listing", _SHARE_FIELDS),
     10: ("convertible_listing", _SHARE_FIELDS),
-    11: ("split", (None, None, "ratio", None)),
-    12: ("locked_consolidation", (None, None, "ratio", None)),
-    13: ("call_warrant", ("strike", None, "units", None)),
-    14: ("put_warrant", ("strike", None, "units", None)),
+    11: ("split", {"c3": "ratio"}),
+    12: ("locked_consolidation", {"c3": "ratio"}),
+    13: ("call_warrant", {"c1": "strike", "c3": "units"}),
+    14: ("put_warrant", {"c1": "strike", "c3": "units"}),
 }
 
-IS_DISTRIBUTION = "category = 1"
-IS_SPLIT = "(category = 11 AND c3 > 0)"
-IS_PRICE_ACTION = f"({IS_DISTRIBUTION} OR {IS_SPLIT})"
-IS_SHARE_EVENT = f"category IN {tuple(number for number, (_, fields) in CATEGORIES.items() if fields == _SHARE_FIELDS)}"
-
+NUMBERS = ("c1", "c2", "c3", "c4")
 # What a record says, whatever its place in the file.
-RECORD = ("symbol", "date", "category", "c1", "c2", "c3", "c4")
+RECORD = ("symbol", "date", "category", *NUMBERS)
 
 
-def label_actions(actions: DataFrame) -> DataFrame:
-    """Every record with its label, the names of its four numbers, and its `position` by symbol, date and seq."""
+def is_distribution() -> Column:
+    """Whether an action pays cash, or issues bonus shares or rights."""
+    return F.expr("category = 1")
+
+
+def is_split() -> Column:
+    """Whether an action splits or consolidates shares by a usable ratio."""
+    return F.expr("category = 11 AND c3 > 0")
+
 
-    def by_category(texts: Iterable[str | None]) -> str:
-        cases = " ".join(f"WHEN {number} THEN '{text}'" for number, text in zip(CATEGORIES, texts) if text)
-        return f"CASE category {cases} END"
+def is_price_action() -> Column:
+    """Whether an action restates the previous close."""
+    return is_distribution() | is_split()
 
-    labels, fields = zip(*CATEGORIES.values())
-    columns = [f"{by_category(labels)} AS label"]
-    for value, names in zip(("c1", "c2", "c3", "c4"), zip(*fields)):
-        columns += [f"{by_category(names)} AS {value}_name", value]
+
+def is_share_event() -> Column:
+    """Whether an action gives the share capital before and after it."""
+    return F.expr("category IN (2, 3, 5, 7, 8, 9, 10)")
+
+
+def label_actions(actions: DataFrame) -> DataFrame:
+    """Every record with its label, the names of its four numbers, and its `position` by symbol, date and seq."""
+    columns = [lookup("category", {category: label for category, (label, _) in CATEGORIES.items()}).alias("label")]
+    for number in NUMBERS:
+        names = {category: fields[number] for category, (_, fields) in CATEGORIES.items() if number in fields}
+        columns += [lookup("category", names).alias(f"{number}_name"), number]
     ordered = numbered(actions, ["symbol", "date", "seq"], "position")
-    return ordered.selectExpr("seq", "position", "symbol", "date", "category", *columns)
+    return ordered.select("seq", "position", "symbol", "date", "category", *columns)
 
 
 def action_days(actions: DataFrame) -> DataFrame:
-    """All that prices and share counts depend on, reduced to one row per symbol and date.
+    """All that prices and share counts depend on, reduced to one struct `day` per symbol and date.
 
     Price actions give their count, summed cash, bonus and rights, last positive rights price and combined split.
     Share events give (float, total) pairs: `shares` after the day's last event, `shares_before` its first, and
     `first_shares` after the first one that leaves any floating. The day's records are ordered by seq.
     """
-    after, before = "struct(c3 AS float, c4 AS total)", "struct(c1 AS float, c2 AS total)"
-    return (
-        actions.where(f"{IS_PRICE_ACTION} OR {IS_SHARE_EVENT}")
-        .groupBy("symbol", "date")
-        .agg(
-            *named(
-                actions=f"count_if({IS_PRICE_ACTION})",
-                cash=f"sum(c1) FILTER (WHERE {IS_DISTRIBUTION})",
-                bonus=f"sum(c3) FILTER (WHERE {IS_DISTRIBUTION})",
-                rights=f"sum(c4) FILTER (WHERE {IS_DISTRIBUTION})",
-                rights_price=f"max_by(c2, seq) FILTER (WHERE {IS_DISTRIBUTION} AND c2 > 0)",
-                split=F.product(F.expr(f"IF({IS_SPLIT}, c3, NULL)")),
-                shares=f"max_by({after}, seq) FILTER (WHERE {IS_SHARE_EVENT})",
-                shares_before=f"min_by({before}, seq) FILTER (WHERE {IS_SHARE_EVENT})",
-                first_shares=f"min_by({after}, seq) FILTER (WHERE {IS_SHARE_EVENT} AND c3 > 0)",
-            )
-        )
+    kinds = {"is_distribution": is_distribution(), "is_split": is_split(), "is_share_event": is_share_event()}
+    day = F.struct(
+        F.expr("count_if(is_distribution OR is_split) AS actions"),
+        F.expr("sum(c1) FILTER (WHERE is_distribution) AS cash"),
+        F.expr("sum(c3) FILTER (WHERE is_distribution) AS bonus"),
+        F.expr("sum(c4) FILTER (WHERE is_distribution) AS rights"),
+        F.expr("max_by(c2, seq) FILTER (WHERE is_distribution AND c2 > 0) AS rights_price"),
+        F.product(F.expr("IF(is_split, c3, NULL)")).alias("split"),
+        F.expr("max_by((c3 AS float, c4 AS total), seq) FILTER (WHERE is_share_event) AS shares"),
+        F.expr("min_by((c1 AS float, c2 AS total), seq) FILTER (WHERE is_share_event) AS shares_before"),
+        F.expr("min_by((c3 AS float, c4 AS total), seq) FILTER (WHERE is_share_event AND c3 > 0) AS first_shares"),
     )
+    relevant = actions.withColumns(kinds).where("is_distribution OR is_split OR is_share_event")
+    return relevant.groupBy("symbol", "date").agg(day.alias("day"))
 
 
 def align_actions(actions: DataFrame, bars: DataFrame) -> DataFrame:
     """Every price action with `bar_date`: its symbol's first bar on or after it, null if there is none yet."""
-    priced = actions.where(IS_PRICE_ACTION)
-    bar_dates = bars.select("symbol", "date").distinct().selectExpr("*", "date AS bar_date")
+    priced = actions.where(is_price_action())
+    bar_dates = bars.select("symbol", "date").distinct().withColumn("bar_date", F.col("date"))
     landings = asof_join(priced.select("symbol", "date").distinct(), bar_dates, "forward")
-    return priced.join(landings, ["symbol", "date"]).selectExpr(*actions.columns, "bar_date")
+    return priced.join(landings, ["symbol", "date"]).select(*actions.columns, "bar_date")
 
 
 def action_revisions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct records that the two editions hold a different number of times, with the kind of `change`."""
-    both = stored.selectExpr(*RECORD, "false AS is_new").union(new.selectExpr(*RECORD, "true AS is_new"))
-    change = "CASE WHEN stored_count = 0 THEN 'added' WHEN new_count = 0 THEN 'removed' ELSE 'recounted' END"
+    is_new, stored_count, new_count = F.col("is_new"), F.col("stored_count"), F.col("new_count")
+    change = F.when(stored_count == 0, "added").when(new_count == 0, "removed").otherwise("recounted")
     return (
-        both.groupBy(*RECORD)
-        .agg(*named(stored_count="count_if(NOT is_new)", new_count="count_if(is_new)"))
-        .where("stored_count != new_count")
-        .selectExpr("*", f"{change} AS change")
+        stored.select(*RECORD, F.lit(False).alias("is_new"))
+        .union(new.select(*RECORD, F.lit(True).alias("is_new")))
+        .groupBy(*RECORD)
+        .agg(F.count_if(~is_new).alias("stored_count"), F.count_if(is_new).alias("new_count"))
+        .where(stored_count != new_count)
+        .withColumn("change", change)
     )
 
 
 def changed_symbols(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The symbols whose actions differ between two editions, in value or in order, in a way that can reach a bar."""
-    old_days, new_days = (
-        action_days(edition).selectExpr("symbol", "date", f"struct(* EXCEPT (symbol, date)) AS {name}")
-        for edition, name in ((stored, "old"), (new, "new"))
-    )
-    return old_days.join(new_days, ["symbol", "date"], "full").where("NOT old <=> new").select("symbol").distinct()
+    days = action_days(stored).withColumnRenamed("day", "old_day").join(action_days(new), ["symbol", "date"], "full")
+    return days.where(~F.equal_null("old_day", "day")).select("symbol").distinct()

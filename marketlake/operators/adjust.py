@@ -6,16 +6,41 @@ date, so the calendar bounds every window, however many copies or records a symb
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import RUNNING, SERIES, exprs, rounded
+from marketlake.functions.rounding import rounded
 from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
+from marketlake.functions.windows import daily_series, running
 from marketlake.operators.actions import action_days
 
-SHARE_UNIT = 10_000
-# A ratio this close to 1 is arithmetic noise and leaves the factor alone.
-RATIO_TOLERANCE = 1e-9
+# The value of ten shares, less the cash paid out and plus that paid in, over the shares they have become.
+_PRECLOSE = """CASE WHEN actions = 0 OR 10 + rights + bonus = 0 THEN prev_close
+                    ELSE try_divide(((prev_close * 10 - cash) + rights * rights_price) / (10 + rights + bonus), split)
+               END"""
+
+# What a bar multiplies the factor by. A ratio within 1e-9 of 1 is arithmetic noise.
+_FACTOR_STEP = """CASE WHEN prev_date IS NULL OR preclose = 0 THEN 1
+                       WHEN abs(prev_close / preclose - 1) < 1e-9 THEN 1
+                       ELSE prev_close / preclose
+                  END"""
+
+# Share capital is that of the latest event. Before the first event it is backfilled from later ones.
+_CAPITAL = "coalesce(shares, IF(shares_before.float > 0, shares_before, first_shares), (0D AS float, 0D AS total))"
+_CAPITAL_SOURCE = """CASE WHEN shares IS NOT NULL THEN 'event'
+                          WHEN shares_before.float > 0 THEN 'before'
+                          WHEN first_shares IS NOT NULL THEN 'after'
+                          ELSE 'none'
+                     END"""
+
+# Each metric's formula and its decimals. A metric whose basis is not positive is unknown, and stored as 0.
+_METRICS = {
+    "change_pct": ("IF(preclose > 0, (close - preclose) / preclose * 100, 0)", 2),
+    "amplitude": ("IF(preclose > 0, (high - low) / preclose * 100, 0)", 2),
+    "turnover": ("IF(float_shares > 0, volume / (float_shares * 10000), 0)", 6),
+    "floatmv": ("IF(float_shares > 0, float_shares * 10000 * close, 0)", 2),
+    "totalmv": ("IF(total_shares > 0, total_shares * 10000 * close, 0)", 2),
+}
 
 
 def derive_history(bars: DataFrame, actions: DataFrame, classes: Iterable[str] = ADJUSTED_CLASSES) -> DataFrame:
@@ -32,97 +57,59 @@ def derive_history(bars: DataFrame, actions: DataFrame, classes: Iterable[str] =
     - hfq_factor: the cumulative backward-adjustment factor, 1 on the first bar.
     """
     wanted = in_classes(classes)
-    merged = _merge_onto_bars(_timeline(bars.where(wanted), action_days(actions.where(wanted))))
-    return _with_metrics(_with_factor_and_shares(_with_preclose(merged)))
+    return (
+        _timeline(bars.where(wanted), action_days(actions.where(wanted)))
+        .transform(_merge_onto_bars)
+        .withColumn("preclose", F.expr(_PRECLOSE))
+        .transform(_carry_forward)
+        .withColumns({name: rounded(formula, digits) for name, (formula, digits) in _METRICS.items()})
+    )
 
 
-def cumulative_factor(prev_close: str = "prev_close", preclose: str = "preclose") -> Column:
-    """The running product of previous close over restated close along a symbol's series.
+def _timeline(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """Bars and action days together. Read from the newest back, each action day learns the `date` of its bar.
 
-    A bar without a previous close, or with a restated close of 0, leaves the factor as it is.
+    The same pass gives each bar the bar before it, and the share counts of the next events after it.
     """
-    ratio = f"try_divide({prev_close}, {preclose})"
-    step = F.expr(f"IF(abs({ratio} - 1) >= {RATIO_TOLERANCE}, {ratio}, 1D)")
-    return F.product(step).over(_running(["symbol"], ["date"]))
-
-
-def _timeline(bars: DataFrame, days: DataFrame) -> DataFrame:
-    """Bars and action days together. Read from the newest back, each action day learns the bar it lands on."""
-    backwards = "PARTITION BY symbol ORDER BY event_date DESC, is_bar DESC"
-    events = bars.selectExpr("* EXCEPT (date)", "date AS event_date", "true AS is_bar").unionByName(
-        days.selectExpr("symbol", "date AS event_date", "false AS is_bar", "struct(* EXCEPT (symbol, date)) AS day"),
-        allowMissingColumns=True,
-    )
-    return events.selectExpr(
-        "*",
-        f"last(IF(is_bar, event_date, NULL), true) OVER ({backwards} {RUNNING}) AS date",
-        f"lead(IF(is_bar, event_date, NULL)) IGNORE NULLS OVER ({backwards}) AS prev_date",
-        f"lead(close) IGNORE NULLS OVER ({backwards}) AS last_close",
-        f"last(day.shares_before, true) OVER ({backwards} {RUNNING}) AS shares_before",
-        f"last(day.first_shares, true) OVER ({backwards} {RUNNING}) AS first_shares",
-    )
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("event_date"), F.desc("is_bar"))
+    from_newest = running(backwards)
+    neighbours = {
+        "date": F.expr("last(IF(is_bar, event_date, NULL)) IGNORE NULLS").over(from_newest),
+        "prev_date": F.expr("lead(IF(is_bar, event_date, NULL)) IGNORE NULLS").over(backwards),
+        "prev_close": F.expr("lead(close) IGNORE NULLS").over(backwards),
+        "shares_before": F.expr("last(day.shares_before) IGNORE NULLS").over(from_newest),
+        "first_shares": F.expr("last(day.first_shares) IGNORE NULLS").over(from_newest),
+    }
+    events = bars.unionByName(days, allowMissingColumns=True).withColumnRenamed("date", "event_date")
+    return events.withColumn("is_bar", F.isnull("day.actions")).withColumns(neighbours)
 
 
 def _merge_onto_bars(timeline: DataFrame) -> DataFrame:
     """The bars alone, each with the action days that land on it. Distributions add up; they do not compound."""
-    landed = _running(["symbol", "date"], ["event_date", "is_bar"])
-    merges = exprs(
-        actions="sum(coalesce(day.actions, 0))",
-        cash="sum(coalesce(day.cash, 0))",
-        bonus="sum(coalesce(day.bonus, 0))",
-        rights="sum(coalesce(day.rights, 0))",
-        rights_price="last(day.rights_price, true)",
-        split=F.product(F.expr("coalesce(day.split, 1)")),
-        new_shares="last(day.shares, true)",
-    )
-    return (
-        timeline.withColumns({name: merge.over(landed) for name, merge in merges.items()})
-        .where("is_bar")
-        .selectExpr(
-            "* EXCEPT (day, event_date, is_bar, rights_price)",
-            "coalesce(rights_price, 0) AS rights_price",
-            "coalesce(last_close, close) AS prev_close",
-        )
-    )
-
-
-def _with_preclose(bars: DataFrame) -> DataFrame:
-    """The value of ten shares, less the cash paid out and plus that paid in, over the shares they have become."""
-    restated = "((prev_close * 10 - cash) + rights * rights_price) / (10 + rights + bonus) / split"
-    return bars.selectExpr("*", f"IF(actions = 0 OR 10 + rights + bonus = 0, prev_close, {restated}) AS preclose")
-
-
-def _with_factor_and_shares(bars: DataFrame) -> DataFrame:
-    """Share capital is that of the latest event. Before the first event it is backfilled from later ones."""
-    shares = "coalesce(shares, IF(shares_before.float > 0, shares_before, first_shares))"
-    source = """CASE WHEN shares IS NOT NULL THEN 'event'
-                     WHEN shares_before.float > 0 THEN 'before'
-                     WHEN first_shares IS NOT NULL THEN 'after'
-                     ELSE 'none' END"""
-    return bars.withColumns(
-        exprs(hfq_factor=cumulative_factor("last_close"), shares=f"last(new_shares, true) OVER ({SERIES} {RUNNING})")
-    ).selectExpr(
-        "* EXCEPT (last_close, new_shares, shares, shares_before, first_shares)",
-        f"coalesce({shares}.float, 0) AS float_shares",
-        f"coalesce({shares}.total, 0) AS total_shares",
-        f"{source} AS source",
-    )
-
-
-def _with_metrics(bars: DataFrame) -> DataFrame:
-    def known(basis: str, value: str, digits: int) -> str:
-        return f"IF({basis} > 0, {rounded(value, digits)}, 0D)"
-
-    return bars.withColumns(
-        exprs(
-            change_pct=known("preclose", "(close - preclose) / preclose * 100", 2),
-            amplitude=known("preclose", "(high - low) / preclose * 100", 2),
-            turnover=known("float_shares", f"volume / (float_shares * {SHARE_UNIT})", 6),
-            floatmv=known("float_shares", f"float_shares * {SHARE_UNIT} * close", 2),
-            totalmv=known("total_shares", f"total_shares * {SHARE_UNIT} * close", 2),
-        )
-    )
-
-
-def _running(partition: list[str], order: list[str]) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    landed = running(Window.partitionBy("symbol", "date").orderBy("event_date", "is_bar"))
+
+    def merged(aggregate: Column, default: int = 0) -> Column:
+        return F.coalesce(aggregate.over(landed), F.lit(default))
+
+    merges = {
+        "prev_close": F.coalesce("prev_close", "close"),
+        "actions": merged(F.sum("day.actions")),
+        "cash": merged(F.sum("day.cash")),
+        "bonus": merged(F.sum("day.bonus")),
+        "rights": merged(F.sum("day.rights")),
+        "rights_price": merged(F.last("day.rights_price", ignorenulls=True)),
+        "split": merged(F.product("day.split"), default=1),
+        "shares": F.last("day.shares", ignorenulls=True).over(landed),
+    }
+    return timeline.withColumns(merges).where("is_bar").drop("day", "event_date", "is_bar")
+
+
+def _carry_forward(bars: DataFrame) -> DataFrame:
+    """Add what builds up along a symbol's bars: the running product of the factor, and the share capital in force."""
+    so_far, capital = running(daily_series()), F.expr(_CAPITAL)
+    carried = {
+        "hfq_factor": F.product(F.expr(_FACTOR_STEP)).over(so_far),
+        "shares": F.last("shares", ignorenulls=True).over(so_far),
+    }
+    in_force = {"float_shares": capital["float"], "total_shares": capital["total"], "source": F.expr(_CAPITAL_SOURCE)}
+    return bars.withColumns(carried).withColumns(in_force).drop("shares", "shares_before", "first_shares")

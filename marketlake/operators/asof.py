@@ -2,9 +2,10 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import RUNNING
+from marketlake.functions.windows import running
 
 
 def asof_join(rows: DataFrame, events: DataFrame, direction: Literal["backward", "forward"] = "backward") -> DataFrame:
@@ -13,15 +14,13 @@ def asof_join(rows: DataFrame, events: DataFrame, direction: Literal["backward",
     With `direction="forward"` it is the first event on or after the date. Both sides have `symbol` and `date`.
     Reduce each to one row per symbol and date first; the calendar then bounds what one task holds.
     """
-    values = ", ".join(name for name in events.columns if name not in ("symbol", "date"))
-    order = f"date {'ASC' if direction == 'backward' else 'DESC'}, _is_row"
+    values = [name for name in events.columns if name not in ("symbol", "date")]
+    by_date = F.asc("date") if direction == "backward" else F.desc("date")
+    events_first = Window.partitionBy("symbol").orderBy(by_date, "_is_row")
     return (
-        rows.selectExpr("*", "true AS _is_row")
-        .unionByName(
-            events.selectExpr("symbol", "date", "false AS _is_row", f"struct({values}) AS _event"),
-            allowMissingColumns=True,
-        )
-        .selectExpr("*", f"last(_event, true) OVER (PARTITION BY symbol ORDER BY {order} {RUNNING}) AS _match")
+        rows.unionByName(events.select("symbol", "date", F.struct(*values).alias("_event")), allowMissingColumns=True)
+        .withColumn("_is_row", F.isnull("_event"))
+        .withColumn("_match", F.last("_event", ignorenulls=True).over(running(events_first)))
         .where("_is_row")
-        .selectExpr(*rows.columns, "_match.*")
+        .select(*rows.columns, "_match.*")
     )

@@ -1,25 +1,37 @@
-"""Bar tables: choosing among versions of a bar, classifying symbols, looking rows up and measuring coverage."""
+"""Bar tables: choosing among versions of a bar, rolling bars up, classifying symbols and looking rows up."""
 
 from collections.abc import Collection, Mapping
 from datetime import date
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import SERIES, named
 from marketlake.functions.symbols import price_scale, symbol_class
-from marketlake.schemas import PRICES, Table
+from marketlake.functions.windows import daily_series
 
-# A later version of a bar has seen more trading, so the greatest by these fields is the final one.
-BAR_VERSION = "struct(volume, amount, close, high, low, open)"
+
+def final_version() -> Column:
+    """The aggregate that picks a bar's final version, as a struct. A later version has seen more trading."""
+    return F.max(F.struct("volume", "amount", "close", "high", "low", "open"))
 
 
 def final_bars(bars: DataFrame, time: str = "date") -> DataFrame:
     """One bar per symbol and time: the greatest version, a null ranking lowest. Copies collapse before the shuffle."""
-    greatest = bars.groupBy("symbol", time).agg(*named(bar=f"max({BAR_VERSION})"))
-    return greatest.selectExpr("symbol", *(f"bar.{name}" for name in (*PRICES, "amount", "volume")), time)
+    final = bars.groupBy("symbol", time).agg(final_version().alias("bar"))
+    return final.select("symbol", "bar.open", "bar.high", "bar.low", "bar.close", "bar.amount", "bar.volume", time)
+
+
+def roll_up(time: str) -> list[Column]:
+    """The aggregates that merge bars, ordered by `time`, into a longer one. Sums of nothing but nulls stay null."""
+    return [
+        F.min_by("open", time).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", time).alias("close"),
+        F.sum("amount").alias("amount"),
+        F.sum("volume").alias("volume"),
+    ]
 
 
 def symbol_classes(rows: DataFrame) -> DataFrame:
@@ -39,49 +51,16 @@ def where_equal(rows: DataFrame, conditions: Mapping[str, Any] | None = None) ->
     return rows
 
 
-def symbol_history(rows: DataFrame, symbol: str, start: date | None = None, end: date | None = None) -> DataFrame:
-    """One symbol's rows within the inclusive bounds, in date order and numbered from 1 in `position`."""
-    rows = where_equal(rows, {"symbol": symbol})
+def between_dates(rows: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The rows whose `date` is within the inclusive bounds. Either bound may be left out."""
     if start is not None:
         rows = rows.where(F.col("date") >= start)
     if end is not None:
         rows = rows.where(F.col("date") <= end)
-    return rows.selectExpr("*", f"CAST(row_number() OVER ({SERIES}) AS BIGINT) AS position").orderBy("date")
-
-
-def table_coverage(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per table, its rows, distinct keys, and first and last date. An empty table has zeros and nulls."""
-    return _profiles(
-        {table: rows.selectExpr(*table.key, f"{_date_of(table)} AS _date") for table, rows in tables.items()},
-        "key_count",
-    )
-
-
-def table_summary(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per table, its rows, distinct symbols, and first and last date; null where it has no such column."""
-    narrowed = {}
-    for table, rows in tables.items():
-        symbols = [name for name in table.columns if name.endswith("symbol")]
-        narrowed[table] = rows.selectExpr(*symbols[:1], f"{_date_of(table)} AS _date")
-    return _profiles(narrowed, "symbols")
-
-
-def _profiles(tables: Mapping[Table, DataFrame], distinct_name: str) -> DataFrame:
-    profiles = []
-    for table, rows in tables.items():
-        counted = ", ".join(name for name in rows.columns if name != "_date")
-        distinct = f"count(DISTINCT {counted})" if counted else "CAST(NULL AS BIGINT)"
-        profiles.append(
-            rows.selectExpr(
-                f"'{table.name}' AS table_name",
-                "count(*) AS row_count",
-                f"{distinct} AS {distinct_name}",
-                "min(_date) AS first_date",
-                "max(_date) AS last_date",
-            )
-        )
-    return reduce(DataFrame.union, profiles)
-
-
-def _date_of(table: Table) -> str:
-    return f"CAST({table.time or 'NULL'} AS DATE)"
+    return rows
+
+
+def symbol_history(rows: DataFrame, symbol: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """One symbol's rows within the inclusive bounds, in date order and numbered from 1 in `position`."""
+    selected = between_dates(where_equal(rows, {"symbol": symbol}), start, end)
+    return selected.withColumn("position", F.row_number().over(daily_series()).cast("bigint")).orderBy("date")

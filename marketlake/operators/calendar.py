@@ -6,51 +6,52 @@ calendar bounds them, whatever the size of the tables they come from.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import SERIES, exprs, named
+from marketlake.functions.times import days_from
+from marketlake.functions.windows import daily_series
 
 LOOK_BACK_DAYS = 30
 
+_SATURDAY = 5
+
 
 def with_day_kinds(rows: DataFrame, holidays: DataFrame, day: str = "date") -> DataFrame:
     """Add is_holiday, is_weekend and is_trading_day for a date column."""
-    listed = holidays.selectExpr(f"date AS {day}").distinct().selectExpr("*", "true AS _listed")
-    return rows.join(F.broadcast(listed), day, "left").selectExpr(
-        *rows.columns,
-        "_listed IS NOT NULL AS is_holiday",
-        f"weekday({day}) >= 5 AS is_weekend",
-        f"_listed IS NULL AND weekday({day}) < 5 AS is_trading_day",
-    )
+    listed = holidays.select(F.col("date").alias("_holiday")).distinct()
+    is_holiday, is_weekend = F.isnotnull("_holiday"), F.weekday(day) >= _SATURDAY
+    kinds = {"is_holiday": is_holiday, "is_weekend": is_weekend, "is_trading_day": ~(is_holiday | is_weekend)}
+    return rows.join(F.broadcast(listed), F.col(day) == F.col("_holiday"), "left").withColumns(kinds).drop("_holiday")
 
 
-def on_trading_days(rows: DataFrame, holidays: DataFrame, day: str = "date") -> DataFrame:
-    """The rows whose date is a trading day."""
-    return with_day_kinds(rows, holidays, day).where("is_trading_day").selectExpr(*rows.columns)
+def on_trading_days(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The rows whose `date` is a trading day."""
+    return with_day_kinds(rows, holidays).where("is_trading_day").select(rows.columns)
 
 
 def with_last_trading_day(days: DataFrame, holidays: DataFrame, day: str = "date") -> DataFrame:
     """Add to distinct rows the latest trading day of the 30 days up to their date, or else the day before those."""
-    recent = days.selectExpr("*", f"explode(sequence({day} - {LOOK_BACK_DAYS - 1}, {day})) AS _recent")
-    latest = f"coalesce(max(_recent) FILTER (WHERE is_trading_day), {day} - {LOOK_BACK_DAYS})"
-    return with_day_kinds(recent, holidays, "_recent").groupBy(*days.columns).agg(*named(last_trading_day=latest))
-
-
-def days_from(first: str, last: str) -> str:
-    """SQL for the dates from `first` through `last`. Unlike `sequence`, it gives none if `first` is the later."""
-    return f"IF({first} <= {last}, sequence({first}, {last}), NULL)"
+    recent = days.withColumn("_recent", F.explode(F.sequence(F.date_sub(day, LOOK_BACK_DAYS - 1), day)))
+    latest = F.max(F.when(F.col("is_trading_day"), F.col("_recent")))
+    return (
+        with_day_kinds(recent, holidays, "_recent")
+        .groupBy(days.columns)
+        .agg(F.coalesce(latest, F.date_sub(day, LOOK_BACK_DAYS)).alias("last_trading_day"))
+    )
 
 
 def trading_calendar(bars: DataFrame, holidays: DataFrame) -> DataFrame:
     """Every date of the years that have bars, with its kind, its last trading day and the symbols with a bar."""
-    counts = bars.groupBy("date").agg(*named(symbols="count(DISTINCT symbol)"))
-    whole_years = days_from("trunc(min(date), 'year')", "make_date(year(max(date)), 12, 31)")
-    days = counts.selectExpr(f"{whole_years} AS days").selectExpr("explode(days) AS date")
+    counts = bars.groupBy("date").agg(F.count_distinct("symbol").alias("symbols"))
+    first_day, last_day = F.trunc(F.min("date"), "year"), F.make_date(F.year(F.max("date")), F.lit(12), F.lit(31))
+    days = bars.agg(days_from(first_day, last_day).alias("days")).select(F.explode("days").alias("date"))
     return (
-        with_day_kinds(with_last_trading_day(days, holidays), holidays)
+        with_last_trading_day(days, holidays)
+        .transform(with_day_kinds, holidays)
         .join(F.broadcast(counts), "date", "left")
-        .selectExpr("* EXCEPT (last_trading_day, symbols)", "last_trading_day", "coalesce(symbols, 0) AS symbols")
+        .fillna({"symbols": 0})
+        .select("date", "is_holiday", "is_weekend", "is_trading_day", "last_trading_day", "symbols")
     )
 
 
@@ -61,39 +62,38 @@ def due_updates(states: DataFrame, holidays: DataFrame) -> DataFrame:
     because the first load has to come first.
     """
 
-    def behind(table: str, leader: str) -> str:
-        return f"({leader} IS NOT NULL AND ({table} IS NULL OR {table} < {leader}))"
+    def behind(table: str, leader: str) -> Column:
+        return F.isnotnull("daily_latest") & F.coalesce(F.col(table) < F.col(leader), F.isnotnull(leader))
 
-    need_daily = "true" if holidays.isEmpty() else "coalesce(daily_latest < last_trading_day, false)"
-    need_metrics = f"{need_daily} OR {behind('metrics_latest', 'daily_latest')}"
-    need_factors = f"{need_metrics} OR (daily_latest IS NOT NULL AND {behind('factors_latest', 'metrics_latest')})"
+    need_daily = F.lit(holidays.isEmpty()) | behind("daily_latest", "last_trading_day")
+    need_metrics = need_daily | behind("metrics_latest", "daily_latest")
     return with_last_trading_day(states, holidays, "today").withColumns(
-        exprs(
-            need_daily=need_daily,
-            need_actions=need_daily,
-            need_holidays=need_daily,
-            need_metrics=need_metrics,
-            need_factors=need_factors,
-        )
+        {
+            "need_daily": need_daily,
+            "need_actions": need_daily,
+            "need_holidays": need_daily,
+            "need_metrics": need_metrics,
+            "need_factors": need_metrics | behind("factors_latest", "metrics_latest"),
+        }
     )
 
 
-def pending_dates(deliveries: DataFrame, holidays: DataFrame, since: date | None, today: date | None) -> DataFrame:
+def pending_dates(deliveries: DataFrame, holidays: DataFrame, since: date, today: date) -> DataFrame:
     """Explain each date after `since` through `today`, given per-date counts of landed and readable archives."""
-    days = holidays.sparkSession.sql(
-        f"SELECT explode({days_from('CAST(:since AS DATE) + 1', 'CAST(:today AS DATE)')}) AS date, :today AS today",
-        {"since": since, "today": today},
+    days_back = holidays.sparkSession.range(max((today - since).days, 0))
+    days = days_back.select(F.date_sub(F.lit(today), F.col("id").cast("int")).alias("date"))
+    status = (
+        F.when(F.col("readable") > 0, "delivered")
+        .when(F.col("is_holiday"), "holiday")
+        .when(F.col("is_weekend"), "weekend")
+        .when(F.col("date") == today, "not_published")
+        .otherwise("missing")
     )
-    status = """CASE WHEN readable > 0 THEN 'delivered'
-                     WHEN is_holiday THEN 'holiday'
-                     WHEN is_weekend THEN 'weekend'
-                     WHEN date = today THEN 'not_published'
-                     ELSE 'missing' END"""
     return (
         with_day_kinds(days, holidays)
         .join(F.broadcast(deliveries), "date", "left")
         .fillna({"archives": 0, "readable": 0})
-        .selectExpr("date", "archives", "readable", f"{status} AS status")
+        .select("date", "archives", "readable", status.alias("status"))
     )
 
 
@@ -102,21 +102,26 @@ def suspension_spells(bars: DataFrame, holidays: DataFrame) -> DataFrame:
 
     `market_days` counts the run's days on which any symbol has a bar, so 0 marks a missed load.
     """
-    present = bars.select("symbol", "date").distinct()
-    market_days = present.groupBy("date").agg(*named(market_symbols="count(symbol)"))
-    is_edge = f"lag(date) OVER ({SERIES}) IS NULL OR lead(date) OVER ({SERIES}) IS NULL"
+    series = daily_series()
+    previous_date, next_date = F.lag("date").over(series), F.lead("date").over(series)
     absent = (
+        with_day_kinds(bars.select("symbol", "date").distinct(), holidays)
         # A bar on a closed day ends no run, but it can still be where the symbol's history starts or ends.
-        with_day_kinds(present, holidays)
-        .selectExpr("symbol", "date", f"is_trading_day OR {is_edge} AS bounds_run")
+        .withColumn("bounds_run", F.col("is_trading_day") | previous_date.isNull() | next_date.isNull())
         .where("bounds_run")
-        .selectExpr("symbol", "date AS after", f"lead(date) OVER ({SERIES}) AS before")
-        .selectExpr("symbol", "after", f"explode({days_from('after + 1', 'before - 1')}) AS date")
+        .select("symbol", F.col("date").alias("after"), next_date.alias("before"))
+        .withColumn("date", F.explode(days_from(F.date_add("after", 1), F.date_sub("before", 1))))
     )
+    loaded_days = bars.select("date").distinct().withColumn("is_loaded", F.lit(True))
     return (
         on_trading_days(absent, holidays)
-        .join(F.broadcast(market_days), "date", "left")
+        .join(F.broadcast(loaded_days), "date", "left")
         .groupBy("symbol", "after")
-        .agg(*named(start_date="min(date)", end_date="max(date)", days="count(*)", market_days="count(market_symbols)"))
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count("*").alias("days"),
+            F.count("is_loaded").alias("market_days"),
+        )
         .drop("after")
     )

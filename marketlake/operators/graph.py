@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.functions.expressions import named
-from marketlake.runtime import checkpoint, measured_checkpoint
+from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint
 
 TASK_EDGES = 500_000
 
@@ -25,17 +24,19 @@ def spanning_forest(edges: DataFrame, order: Sequence[str], task_edges: int = TA
 
     def finish(remaining: pa.Table) -> pa.Table:
         nodes, left, right = _number_nodes(remaining)
-        return remaining.select(["edge"]).take(local_forest(left, right, len(nodes))[0])
+        chosen, _ = local_forest(left, right, len(nodes))
+        return remaining.select(["edge"]).take(chosen)
 
-    ranks = ", ".join(f"{term} AS term_{place}" for place, term in enumerate(order))
-    live, count = _counted(edges.where("a != b").selectExpr(f"struct({ranks}) AS rank", "struct(*) AS edge", "a", "b"))
+    # As a struct that starts with the columns of `order`, an edge is its own sort key.
+    edge = F.struct(*order, *(name for name in edges.columns if name not in order))
+    live, count = counted_checkpoint(edges.where("a != b").select(edge.alias("edge"), "a", "b"))
     kept = []
     while count > task_edges:
         picks, roots = _pick_best_edges(live)
         kept.append(picks.select("edge").distinct())
-        live, count = _counted(_contract(live, roots))
+        live, count = counted_checkpoint(_contract(live, roots))
     kept.append(_in_one_task(live, finish, live.select("edge").schema))
-    return reduce(DataFrame.union, kept).select("edge.*")
+    return reduce(DataFrame.union, kept).select("edge.*").select(edges.columns)
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -43,28 +44,28 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     def finish(remaining: pa.Table) -> pa.Table:
         nodes, left, right = _number_nodes(remaining)
-        return pa.table({"node": nodes, "parent": nodes.take(local_forest(left, right, len(nodes))[1])})
+        _, roots = local_forest(left, right, len(nodes))
+        return pa.table({"node": nodes, "parent": nodes.take(roots)})
 
-    rank = "struct(least(a, b) AS low, greatest(a, b) AS high)"
-    live, count = _counted(edges.where("a != b").selectExpr(f"{rank} AS rank", "0 AS edge", "a", "b"))
+    live, count = counted_checkpoint(edges.where("a != b").select(F.struct("a", "b").alias("edge"), "a", "b"))
     merges = []
     while count > task_edges:
         _, roots = _pick_best_edges(live)
         merges.append(roots)
-        live, count = _counted(_contract(live, roots))
+        live, count = counted_checkpoint(_contract(live, roots))
     merges.append(_in_one_task(live, finish, "node string, parent string"))
-    labels = reduce(lambda so_far, merge: _replace(so_far, "parent", merge), merges)
-    return labels.selectExpr("node", "parent AS component")
+    labels = reduce(lambda so_far, merge: _replace_by_parent(so_far, "parent", merge), merges)
+    return labels.select("node", F.col("parent").alias("component"))
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
     """Point each `node` of a forest at its root instead of its `parent`. Every pass doubles the distance covered."""
-    pointers, count = _counted(pointers.selectExpr("node", "parent"))
+    pointers, count = counted_checkpoint(pointers.select("node", "parent"))
     if not count:
         return pointers
     for _ in range(count.bit_length() + 1):
-        jumped = _replace(pointers.selectExpr("*", "parent AS before"), "parent", pointers)
-        jumped, found = measured_checkpoint(jumped, moves="count_if(parent != before)")
+        jumped = _replace_by_parent(pointers.withColumn("before", F.col("parent")), "parent", pointers)
+        jumped, found = measured_checkpoint(jumped, moves=F.count_if(F.col("parent") != F.col("before")))
         if not found.moves:
             return pointers
         pointers = jumped.drop("before")
@@ -72,7 +73,10 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
 
 
 def local_forest(left: np.ndarray, right: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
-    """For edges between numbered nodes, best first: the indexes of the forest's edges, and each node's root."""
+    """For edges between numbered nodes, best first: the indexes of the forest's edges, and each node's root.
+
+    These are the same passes as on the cluster, on arrays inside one task.
+    """
     own = np.arange(nodes)
     roots, live, kept = own, np.arange(len(left)), np.zeros(len(left), bool)
     while len(live := live[roots[left[live]] != roots[right[live]]]):
@@ -83,7 +87,7 @@ def local_forest(left: np.ndarray, right: np.ndarray, nodes: int) -> tuple[np.nd
         picks = best[pickers]
         kept[picks] = True
         parents = own.copy()
-        parents[pickers] = roots[left[picks]] + roots[right[picks]] - pickers
+        parents[pickers] = np.where(roots[left[picks]] == pickers, roots[right[picks]], roots[left[picks]])
         parents = np.where(parents[parents] == own, np.minimum(own, parents), parents)
         while not np.array_equal(parents, parents[parents]):
             parents = parents[parents]
@@ -93,30 +97,28 @@ def local_forest(left: np.ndarray, right: np.ndarray, nodes: int) -> tuple[np.nd
 
 def _pick_best_edges(live: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each node's best edge, and the root of the tree that these picks put it in."""
-    both_ways = "inline(array(struct(a AS node, b AS parent), struct(b AS node, a AS parent)))"
-    ends = live.selectExpr("rank", "edge", both_ways).groupBy("node")
-    picks = checkpoint(ends.agg(*named(best="min(struct(rank, edge, parent))")).select("node", "best.*"))
+    ends = live.select("edge", "a", "b").union(live.select("edge", "b", "a")).toDF("edge", "node", "parent")
+    best = ends.groupBy("node").agg(F.min("edge").alias("edge"), F.min_by("parent", "edge").alias("parent"))
+    picks = checkpoint(best)
     # Each tree has one pair of nodes that picked each other. The lesser of the two becomes its root.
-    pointers = _replace(picks.selectExpr("node", "parent", "parent AS grandparent"), "grandparent", picks)
-    rooted = pointers.selectExpr("node", "IF(grandparent = node, least(node, parent), parent) AS parent")
-    return picks, follow_to_roots(rooted)
+    pointers = _replace_by_parent(picks.withColumn("grandparent", F.col("parent")), "grandparent", picks)
+    parent = F.when(F.col("grandparent") == F.col("node"), F.least("node", "parent")).otherwise(F.col("parent"))
+    return picks, follow_to_roots(pointers.withColumn("parent", parent))
 
 
 def _contract(live: DataFrame, roots: DataFrame) -> DataFrame:
     """The best edge between each two trees."""
-    between = _replace(_replace(live, "a", roots), "b", roots).where("a != b")
-    ordered = between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "struct(rank, edge) AS ranked")
-    return ordered.groupBy("a", "b").agg(*named(best="min(ranked)")).select("best.*", "a", "b")
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    saved, found = measured_checkpoint(rows, rows="count(*)")
-    return saved, found.rows
+    return (
+        _replace_by_parent(_replace_by_parent(live, "a", roots), "b", roots)
+        .where("a != b")
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.min("edge").alias("edge"))
+    )
 
 
-def _replace(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
+def _replace_by_parent(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     """Replace the node in a column by its parent, where it has one."""
-    parents = pointers.selectExpr(f"node AS {column}", "parent AS _parent")
+    parents = pointers.select("node", "parent").toDF(column, "_parent")
     return rows.join(parents, column, "left").withColumn(column, F.coalesce("_parent", column)).drop("_parent")
 
 
@@ -125,7 +127,7 @@ def _in_one_task(live: DataFrame, finish: Callable[[pa.Table], pa.Table], schema
         if gathered := list(batches):
             yield from finish(pa.Table.from_batches(gathered)).to_batches()
 
-    return live.coalesce(1).sortWithinPartitions("rank").mapInArrow(run, schema)
+    return live.coalesce(1).sortWithinPartitions("edge").mapInArrow(run, schema)
 
 
 def _number_nodes(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:

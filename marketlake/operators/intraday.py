@@ -3,53 +3,40 @@
 from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import RUNNING, SERIES, WHOLE, exprs, named
 from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
-from marketlake.functions.times import AFTERNOON, MORNING, in_session, minute_of_day
+from marketlake.functions.times import AFTERNOON, MORNING, at_minute, in_session, minute_of_day, session_minutes
+from marketlake.functions.windows import running, whole
+from marketlake.operators.bars import roll_up
 from marketlake.schemas import MINUTE_BARS, PRICES
 
-_DAY = "PARTITION BY symbol, date ORDER BY datetime"
-
-
-def roll_up(time: str) -> dict[str, str]:
-    """The aggregates that merge bars, ordered by `time`, into a longer one. Sums of nothing but nulls stay null."""
-    return {
-        "open": f"min_by(open, {time})",
-        "high": "max(high)",
-        "low": "min(low)",
-        "close": f"max_by(close, {time})",
-        "amount": "sum(amount)",
-        "volume": "sum(volume)",
-    }
-
 
 def session_bars(bars: DataFrame) -> DataFrame:
     """The bars that start within a session, with their `date` and `minute_of_day`."""
-    timed = bars.withColumns(exprs(date="CAST(datetime AS DATE)", minute_of_day=minute_of_day("datetime")))
+    timed = bars.withColumns({"date": F.to_date("datetime"), "minute_of_day": minute_of_day("datetime")})
     return timed.where(in_session("minute_of_day"))
 
 
 def resample(bars: DataFrame, widths: Sequence[int] = (5, 15, 30, 60)) -> DataFrame:
     """Session bars at each width in minutes. Buckets count from their session's start, so none spans the break."""
+    minute = F.col("minute_of_day")
+    into_session = minute - F.when(minute < AFTERNOON.start, MORNING.start).otherwise(AFTERNOON.start)
 
-    def bucket(minute: str, width: str) -> str:
-        session_start = f"IF({minute} < {AFTERNOON.start}, {MORNING.start}, {AFTERNOON.start})"
-        return f"{minute} - ({minute} - {session_start}) % {width}"
+    def bucket(width: Column | int) -> Column:
+        return minute - into_session % width
 
     # Every width is built from the finest common one, so the rows are reduced before they are multiplied.
     finest = (
         session_bars(bars)
-        .groupBy("symbol", "date", *named(minute=bucket("minute_of_day", str(gcd(*widths)))))
-        .agg(*named(**roll_up("datetime"), bars="count(*)"))
+        .groupBy("symbol", "date", bucket(gcd(*widths)).alias("minute_of_day"))
+        .agg(*roll_up("datetime"), F.count("*").alias("bars"))
     )
-    start = f"CAST(date AS TIMESTAMP_NTZ) + ({bucket('minute', 'width')}) * INTERVAL 1 MINUTE"
     return (
         finest.withColumn("width", F.explode(F.lit(list(widths))))
-        .groupBy("symbol", "width", *named(datetime=start))
-        .agg(*named(**roll_up("minute"), bars="sum(bars)"))
+        .groupBy("symbol", "width", at_minute("date", bucket(F.col("width"))).alias("datetime"))
+        .agg(*roll_up("minute_of_day"), F.sum("bars").alias("bars"))
     )
 
 
@@ -58,59 +45,63 @@ def forward_adjust(bars: DataFrame, factors: DataFrame) -> DataFrame:
 
     A missing factor counts as 1, and a latest factor of 0 gives nulls. The as-of lookup runs on days, not minutes.
     """
-    dated = bars.where(in_classes(ADJUSTED_CLASSES)).withColumns(exprs(date="CAST(datetime AS DATE)"))
-    days = dated.select("symbol", "date").distinct()
-
-    def factor(frame: str) -> str:
-        return f"coalesce(last(hfq_factor, true) OVER ({SERIES}, hfq_factor NULLS LAST {frame}), 1)"
-
+    dated = bars.where(in_classes(ADJUSTED_CLASSES)).withColumn("date", F.to_date("datetime"))
+    factors_first = Window.partitionBy("symbol").orderBy("date", F.asc_nulls_last("hfq_factor"))
+    as_of, latest = (
+        F.coalesce(F.last("hfq_factor", ignorenulls=True).over(frame), F.lit(1.0))
+        for frame in (running(factors_first), whole(factors_first))
+    )
     day_factors = (
-        days.unionByName(factors.select("symbol", "date", "hfq_factor"), allowMissingColumns=True)
-        .selectExpr("*", f"try_divide({factor(RUNNING)}, {factor(WHOLE)}) AS qfq_factor")
-        .where("hfq_factor IS NULL")
+        dated.select("symbol", "date")
+        .distinct()
+        .unionByName(factors.select("symbol", "date", "hfq_factor"), allowMissingColumns=True)
+        .withColumn("qfq_factor", F.try_divide(as_of, latest))
+        .where(F.isnull("hfq_factor"))
     )
     return (
         dated.join(day_factors, ["symbol", "date"])
-        .withColumns({price: F.expr(f"{price} * qfq_factor") for price in PRICES})
-        .selectExpr(*MINUTE_BARS.columns, "qfq_factor")
+        .withColumns({price: F.col(price) * F.col("qfq_factor") for price in PRICES})
+        .select(*MINUTE_BARS.columns, "qfq_factor")
     )
 
 
 def volume_profile(bars: DataFrame) -> DataFrame:
     """Per symbol and session minute, the mean share of the day's volume and its running total."""
-    shares = session_bars(bars.where("volume > 0")).selectExpr(
-        "symbol",
-        "minute_of_day",
-        f"volume / sum(volume) OVER ({_DAY} {WHOLE}) AS share",
-        f"row_number() OVER ({_DAY}) = 1 AS opens_day",
+    day = Window.partitionBy("symbol", "date").orderBy("datetime")
+    share, opens_day = F.col("volume") / F.sum("volume").over(whole(day)), F.row_number().over(day) == 1
+    traded = (
+        session_bars(bars.where("volume > 0"))
+        .withColumns({"share": share, "opens_day": opens_day})
+        .groupBy("symbol", "minute_of_day")
+        .agg(F.sum("share").alias("share"), F.count_if("opens_day").alias("days"))
     )
-    traded = shares.groupBy("symbol", "minute_of_day").agg(*named(share="sum(share)", days="count_if(opens_day)"))
-    all_minutes = ", ".join(f"sequence({part[0]}, {part[-1]})" for part in (MORNING, AFTERNOON))
+    shares = F.map_from_entries(F.collect_list(F.struct("minute_of_day", "share")))
+    mean_share = F.coalesce(F.try_element_at("shares", "minute_of_day"), F.lit(0.0)) / F.col("days")
+    so_far = running(Window.partitionBy("symbol").orderBy("minute_of_day"))
     return (
         traded.groupBy("symbol")
-        .agg(*named(days="sum(days)", shares="map_from_entries(collect_list(struct(minute_of_day, share)))"))
-        .selectExpr("*", f"explode(concat({all_minutes})) AS minute_of_day")
-        .selectExpr("symbol", "minute_of_day", "days", "coalesce(shares[minute_of_day], 0) / days AS mean_share")
-        .selectExpr(
-            "*", f"sum(mean_share) OVER (PARTITION BY symbol ORDER BY minute_of_day {RUNNING}) AS cumulative_share"
-        )
+        .agg(F.sum("days").alias("days"), shares.alias("shares"))
+        .withColumn("minute_of_day", F.explode(session_minutes()))
+        .select("symbol", "minute_of_day", "days", mean_share.alias("mean_share"))
+        .withColumn("cumulative_share", F.sum("mean_share").over(so_far))
     )
 
 
 def realized_volatility(bars: DataFrame) -> DataFrame:
     """Per symbol and date, the root of the summed squared log returns, its downside part and the largest move."""
+    previous_close = F.lag("close").over(Window.partitionBy("symbol", "date").orderBy("datetime"))
+    move = F.col("move")
+    fall = F.least(move, F.lit(0.0))
     return (
         bars.where("close > 0")
-        .selectExpr("symbol", "CAST(datetime AS DATE) AS date", "datetime", "close")
-        .selectExpr("symbol", "date", f"ln(close / lag(close) OVER ({_DAY})) AS move")
-        .where("move IS NOT NULL")
+        .withColumn("date", F.to_date("datetime"))
+        .withColumn("move", F.ln(F.col("close") / previous_close))
+        .where(move.isNotNull())
         .groupBy("symbol", "date")
         .agg(
-            *named(
-                return_count="count(*)",
-                volatility="sqrt(sum(move * move))",
-                downside="sqrt(sum(IF(move < 0, move * move, 0)))",
-                largest_move="max(abs(move))",
-            )
+            F.count("*").alias("return_count"),
+            F.sqrt(F.sum(move * move)).alias("volatility"),
+            F.sqrt(F.sum(fall * fall)).alias("downside"),
+            F.max(F.abs(move)).alias("largest_move"),
         )
     )

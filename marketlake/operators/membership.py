@@ -1,13 +1,14 @@
 """Listings over time: sector membership, changes to the security list, and the one-row description of each security."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import RUNNING, exprs, named
 from marketlake.functions.symbols import symbol_class
 from marketlake.functions.times import date_array
+from marketlake.functions.windows import running
 from marketlake.schemas import Table
 
 MEMBERSHIP_HISTORY = Table(
@@ -18,84 +19,90 @@ MEMBERSHIP_HISTORY = Table(
 
 
 def pull_dates(listing: DataFrame) -> list[date]:
-    """The dates of a listing's pulls, in order."""
-    return sorted(pulled_on for (pulled_on,) in listing.select("pulled_on").distinct().collect())
+    """The dates of a listing's pulls, in order. The calendar bounds their number."""
+    return sorted(listing.agg(F.collect_set("pulled_on")).first()[0])
 
 
-def membership_spells(pulled_members: DataFrame, pulls: Sequence[date], history: DataFrame | None = None) -> DataFrame:
+def membership_spells(
+    pulled_members: DataFrame, pulls: Collection[date], history: DataFrame | None = None
+) -> DataFrame:
     """One row per pair and run of consecutive pulls that hold it; `valid_to` is the first pull without it.
 
-    Only the members pulled on the dates `pulls` are used. Given the `history` of all earlier pulls, its open
+    `pulls` are the dates of all pulls that the members come from. Given the `history` of all earlier pulls, its open
     spells are continued or closed.
     """
-    dates = date_array(sorted(pulls))
-    spells = pulled_members.where(f"array_contains({dates}, pulled_on)").selectExpr(
-        "stock_symbol", "block_code", "pulled_on AS valid_from", f"{_next_pull(dates)} AS valid_to", "1L AS pulls"
+    spells = pulled_members.select(
+        "stock_symbol",
+        "block_code",
+        F.col("pulled_on").alias("valid_from"),
+        _next_pull(pulls).alias("valid_to"),
+        F.lit(1).alias("pulls"),
     )
     if history is not None:
-        spells = spells.unionByName(history.withColumns(exprs(valid_to=f"coalesce(valid_to, get({dates}, 0))")))
-    pair = "PARTITION BY stock_symbol, block_code ORDER BY valid_from"
+        spells = spells.unionByName(history.withColumn("valid_to", F.coalesce("valid_to", _first_pull(pulls))))
+    pair = Window.partitionBy("stock_symbol", "block_code").orderBy("valid_from")
     return (
-        spells.selectExpr("*", f"NOT lag(valid_to) OVER ({pair}) <=> valid_from AS starts_spell")
-        .selectExpr("*", f"count_if(starts_spell) OVER ({pair} {RUNNING}) AS spell")
+        spells.withColumn("starts_spell", ~F.lag("valid_to").over(pair).eqNullSafe(F.col("valid_from")))
+        .withColumn("spell", F.count_if("starts_spell").over(running(pair)))
         .groupBy("stock_symbol", "block_code", "spell")
-        .agg(*named(valid_from="min(valid_from)", valid_to="max_by(valid_to, valid_from)", pulls="sum(pulls)"))
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.sum("pulls").alias("pulls"),
+        )
         .drop("spell")
     )
 
 
-def listing_changes(listed_names: DataFrame, pulls: Sequence[date]) -> DataFrame:
+def listing_changes(listed_names: DataFrame, pulls: Collection[date]) -> DataFrame:
     """How each pull of the security list differs from the one before: symbols listed, delisted or renamed.
 
     A symbol's name in a pull is its least non-null one. The first pull is the starting point and gives no rows.
     """
-    dates = date_array(sorted(pulls))
-    in_order = "OVER (PARTITION BY symbol ORDER BY pulled_on)"
-    arrival = f"""CASE WHEN stayed THEN IF(old_name <=> name, NULL, 'renamed')
-                       WHEN pulled_on > get({dates}, 0) THEN 'listed' END"""
-    changes = f"""inline(array(
-        struct(pulled_on, {arrival} AS change, IF(stayed, old_name, NULL) AS old_name, name AS new_name),
-        struct(next_pull AS pulled_on, IF(stays, NULL, 'delisted') AS change, name AS old_name, NULL AS new_name)))"""
+    key = ["symbol", "class", "pulled_on"]
+    entries = listed_names.groupBy(key).agg(F.struct(F.min("name").alias("name")).alias("new"))
+    carried_over = entries.withColumn("pulled_on", _next_pull(pulls)).withColumnRenamed("new", "old")
+    change = F.when(F.isnull("old"), "listed").when(F.isnull("new"), "delisted").otherwise("renamed")
     return (
-        listed_names.groupBy("symbol", "class", "pulled_on")
-        .agg(*named(name="min(name)", next_pull=_next_pull(dates)))
-        .withColumns(
-            exprs(
-                old_name=f"lag(name) {in_order}",
-                stayed=f"lag(next_pull) {in_order} <=> pulled_on",
-                stays=f"lead(pulled_on) {in_order} <=> next_pull",
-            )
-        )
-        .selectExpr("symbol", "class", changes)
-        .where("change IS NOT NULL")
+        entries.join(carried_over, key, "full")
+        .where((F.col("pulled_on") > _first_pull(pulls)) & ~F.equal_null("old", "new"))
+        .select(*key, change.alias("change"), F.col("old.name").alias("old_name"), F.col("new.name").alias("new_name"))
     )
 
 
 def display_names(names: DataFrame) -> DataFrame:
     """One row per named symbol, with its least non-null name."""
-    return names.groupBy("symbol").agg(*named(name="min(name)"))
+    return names.groupBy("symbol").agg(F.min("name").alias("name"))
 
 
 def security_master(bars: DataFrame, names: DataFrame, sectors: DataFrame, members: DataFrame) -> DataFrame:
     """One row per symbol with final bars or a name: its class, name, stored history, sector count and industry."""
     histories = bars.groupBy("symbol").agg(
-        *named(bars="count(*)", first_date="min(date)", last_date="max(date)", last_close="max_by(close, date)")
+        F.count("*").alias("bars"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.max_by("close", "date").alias("last_close"),
     )
-    industry = "min(block_code) FILTER (WHERE block_type = 'industry' AND block_level = 1)"
+    is_main_industry = (F.col("block_type") == "industry") & (F.col("block_level") == 1)
     memberships = (
         members.join(sectors, "block_code")
-        .groupBy(*named(symbol="stock_symbol"))
-        .agg(*named(sectors="count(*)", industry=industry))
+        .groupBy(F.col("stock_symbol").alias("symbol"))
+        .agg(F.count("*").alias("sectors"), F.min(F.when(is_main_industry, F.col("block_code"))).alias("industry"))
     )
     return (
-        histories.join(display_names(names).selectExpr("*", "true AS listed"), "symbol", "full")
+        histories.join(display_names(names).withColumn("listed", F.lit(True)), "symbol", "full")
         .join(memberships, "symbol", "left")
         .withColumn("class", symbol_class())
         .fillna({"listed": False, "bars": 0, "sectors": 0})
-        .selectExpr("symbol", "class", "listed", "name", *histories.columns[1:], "sectors", "industry")
+        .select("symbol", "class", "listed", "name", *histories.columns[1:], "sectors", "industry")
     )
 
 
-def _next_pull(dates: str) -> str:
-    """SQL for the date that follows `pulled_on` in a sorted array of dates; null after the last."""
-    return f"get({dates}, CAST(array_position({dates}, pulled_on) AS INT))"
+def _first_pull(pulls: Collection[date]) -> Column:
+    return F.lit(min(pulls, default=None))
+
+
+def _next_pull(pulls: Collection[date]) -> Column:
+    """The pull that follows `pulled_on`; null after the last."""
+    dates = date_array(pulls)
+    return F.get(dates, F.array_position(dates, F.col("pulled_on")).cast("int"))

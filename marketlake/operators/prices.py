@@ -7,8 +7,10 @@ earlier forward-adjusted price but no earlier backward factor, so only backward
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import SERIES, WHOLE, named, rounded
+from marketlake.functions.rounding import rounding_sql
+from marketlake.functions.windows import daily_series, whole
 from marketlake.operators.adjust import derive_history
 from marketlake.schemas import PRICES
 
@@ -17,6 +19,10 @@ Adjustment = Literal["bfq", "hfq", "qfq"]
 ADJUSTMENTS = ("bfq", "hfq", "qfq")
 PRICE_DIGITS = {"stock": 2, "etf": 3}
 
+# The formulas are SQL text because the SQL views are made of them too.
+_FORMULAS = {"hfq": "{price} * hfq_factor", "qfq": "try_divide({price} * hfq_factor, latest_factor)"}
+_QFQ_FACTOR = "try_divide(hfq_factor, latest_factor) AS qfq_factor"
+_FACTORS = {"bfq": ["hfq_factor", _QFQ_FACTOR], "hfq": ["hfq_factor"], "qfq": [_QFQ_FACTOR]}
 _NEVER_ADJUSTED = ("volume", "amount", "turnover", "floatmv", "totalmv", "change_pct", "amplitude")
 
 
@@ -25,22 +31,18 @@ def price_columns(security_class: str, adjustment: Adjustment) -> list[str]:
 
     Forward-adjusted values are null if the latest factor is 0.
     """
-    qfq_factor = "try_divide(hfq_factor, latest_factor) AS qfq_factor"
-    formula, factors = {
-        "bfq": (None, ["hfq_factor", qfq_factor]),
-        "hfq": ("{} * hfq_factor", ["hfq_factor"]),
-        "qfq": ("try_divide({} * hfq_factor, latest_factor)", [qfq_factor]),
-    }[adjustment]
-    prices = [
-        f"{rounded(formula.format(price), PRICE_DIGITS[security_class])} AS {price}" if formula else price
-        for price in (*PRICES, "preclose")
-    ]
-    return ["symbol", "date", *prices, *_NEVER_ADJUSTED, *factors]
+
+    def served(price: str) -> str:
+        if adjustment == "bfq":
+            return price
+        return rounding_sql(_FORMULAS[adjustment].format(price=price), PRICE_DIGITS[security_class]) + f" AS {price}"
+
+    return ["symbol", "date", *map(served, (*PRICES, "preclose")), *_NEVER_ADJUSTED, *_FACTORS[adjustment]]
 
 
 def with_latest_factor(history: DataFrame) -> DataFrame:
     """Add `latest_factor`, the factor of the symbol's last bar."""
-    return history.selectExpr("*", f"last(hfq_factor) OVER ({SERIES} {WHOLE}) AS latest_factor")
+    return history.withColumn("latest_factor", F.last("hfq_factor").over(whole(daily_series())))
 
 
 def adjusted_prices(bars: DataFrame, actions: DataFrame, security_class: str, adjustment: Adjustment) -> DataFrame:
@@ -51,4 +53,6 @@ def adjusted_prices(bars: DataFrame, actions: DataFrame, security_class: str, ad
 
 def latest_factors(factors: DataFrame) -> DataFrame:
     """Each symbol's last `date` and the `latest_factor` on it, by which forward adjustment divides."""
-    return factors.groupBy("symbol").agg(*named(date="max(date)", latest_factor="max_by(hfq_factor, date)"))
+    return factors.groupBy("symbol").agg(
+        F.max("date").alias("date"), F.max_by("hfq_factor", "date").alias("latest_factor")
+    )

@@ -2,18 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import SERIES, array_of, exprs, named
+from marketlake.functions.columns import any_of
 from marketlake.functions.symbols import CLASS_PREFIXES, in_classes
-from marketlake.functions.times import AFTERNOON, MORNING, in_session, minute_of_day
-from marketlake.operators.actions import CATEGORIES, IS_PRICE_ACTION, IS_SHARE_EVENT, RECORD
+from marketlake.functions.times import AFTERNOON, MORNING, at_minute, in_session, minute_of_day, session_minutes
+from marketlake.functions.windows import daily_series
+from marketlake.operators.actions import CATEGORIES, RECORD, is_price_action, is_share_event
 from marketlake.operators.adjust import derive_history
 from marketlake.operators.asof import asof_join
-from marketlake.operators.bars import BAR_VERSION, final_bars
+from marketlake.operators.bars import final_bars, final_version, roll_up
 from marketlake.operators.calendar import with_day_kinds
-from marketlake.operators.intraday import roll_up, session_bars
-from marketlake.operators.trades import IS_VALID_TICK
+from marketlake.operators.intraday import session_bars
+from marketlake.operators.trades import is_valid_tick
 from marketlake.schemas import DAILY_BARS, PRICES, TICKS
 
 # What can be wrong with the rows stored for one symbol and date, and what can be wrong with their final bar.
@@ -25,29 +27,20 @@ BAR_RULES = {
     "amount": "volume > 0 AND try_divide(amount, volume) NOT BETWEEN low / 2 AND high * 2",
     "closed_day": "NOT is_trading_day",
 }
-# What can be wrong with a corporate action.
-ACTION_RULES = {
-    "repeated": "records > 1",
-    "unknown_category": f"category NOT IN {tuple(CATEGORIES)}",
-    "no_bars": "has_bars IS NULL",
-    "closed_day": f"{IS_PRICE_ACTION} AND NOT is_trading_day",
-    "no_ratio": "category IN (11, 12) AND c3 <= 0",
-    "share_counts": f"{IS_SHARE_EVENT} AND (c3 <= 0 OR c3 > c4)",
-    "impossible_price": f"{IS_PRICE_ACTION} AND is_impossible",
-}
 
 
 def check_daily_bars(bars: DataFrame, holidays: DataFrame) -> DataFrame:
     """Each final bar with its `stored_rows` and the rules that they and it break, in `row_rules` and `bar_rules`."""
+    row_rules, bar_rules = ({name: F.expr(test) for name, test in rules.items()} for rules in (ROW_RULES, BAR_RULES))
     final = (
-        bars.groupBy(*DAILY_BARS.columns)
-        .agg(*named(copies="count(*)"))
+        bars.groupBy(DAILY_BARS.columns)
+        .agg(F.count("*").alias("copies"))
         .groupBy("symbol", "date")
-        .agg(*named(bar=f"max({BAR_VERSION})", stored_rows="sum(copies)", versions="count(*)"))
-        .selectExpr("* EXCEPT (bar)", "bar.*")
+        .agg(final_version().alias("bar"), F.sum("copies").alias("stored_rows"), F.count("*").alias("versions"))
+        .select("symbol", "date", "bar.*", "stored_rows", "versions")
     )
-    return with_day_kinds(final, holidays).selectExpr(
-        *DAILY_BARS.columns, "stored_rows", f"{_broken(ROW_RULES)} AS row_rules", f"{_broken(BAR_RULES)} AS bar_rules"
+    return with_day_kinds(final, holidays).select(
+        *DAILY_BARS.columns, "stored_rows", _broken(row_rules).alias("row_rules"), _broken(bar_rules).alias("bar_rules")
     )
 
 
@@ -57,18 +50,26 @@ def check_actions(actions: DataFrame, bars: DataFrame, holidays: DataFrame) -> D
     A price action breaks impossible_price if the stock or fund bar that it lands on is left with no shares, or with
     a restated close that is no longer positive.
     """
-    records = actions.groupBy(*RECORD).agg(*named(seq="min(seq)", records="count(*)"))
-    impossible = "10 + rights + bonus <= 0 OR (prev_close > 0 AND preclose <= 0)"
-    landings = asof_join(
-        records.select("symbol", "date").distinct(),
-        derive_history(final_bars(bars), actions).selectExpr("symbol", "date", f"{impossible} AS is_impossible"),
-        "forward",
+    category, c3, price_action = F.col("category"), F.col("c3"), is_price_action()
+    with_ratio = [number for number, (_, fields) in CATEGORIES.items() if "ratio" in fields.values()]
+    rules = {
+        "repeated": F.col("records") > 1,
+        "unknown_category": ~category.isin(list(CATEGORIES)),
+        "no_bars": F.isnull("has_bars"),
+        "closed_day": price_action & ~F.col("is_trading_day"),
+        "no_ratio": category.isin(with_ratio) & (c3 <= 0),
+        "share_counts": is_share_event() & ((c3 <= 0) | (c3 > F.col("c4"))),
+        "impossible_price": price_action & F.col("is_impossible"),
+    }
+    records = actions.groupBy(*RECORD).agg(F.min("seq").alias("seq"), F.count("*").alias("records"))
+    outcomes = derive_history(final_bars(bars), actions).selectExpr(
+        "symbol", "date", "10 + rights + bonus <= 0 OR (prev_close > 0 AND preclose <= 0) AS is_impossible"
     )
     return (
         with_day_kinds(records, holidays)
-        .join(landings, ["symbol", "date"])
-        .join(bars.selectExpr("symbol", "true AS has_bars").distinct(), "symbol", "left")
-        .selectExpr("seq", *RECORD, "records", f"explode({_broken(ACTION_RULES)}) AS rule")
+        .join(asof_join(records.select("symbol", "date").distinct(), outcomes, "forward"), ["symbol", "date"])
+        .join(bars.select("symbol").distinct().withColumn("has_bars", F.lit(True)), "symbol", "left")
+        .select("seq", *RECORD, "records", F.explode(_broken(rules)).alias("rule"))
     )
 
 
@@ -78,29 +79,26 @@ def minute_gaps(bars: DataFrame) -> DataFrame:
     The midday break neither counts nor ends a run. `place` is open or close for a run at an end of the day, which
     points to a feed that started late or was cut off, and otherwise inside.
     """
-    morning, minutes = len(MORNING), len(MORNING) + len(AFTERNOON)
-    slot = f"minute_of_day - IF(minute_of_day < {AFTERNOON.start}, {MORNING.start}, {AFTERNOON.start - morning})"
-    in_order = "OVER (PARTITION BY symbol, date ORDER BY slot)"
-
-    def clock(number: str) -> str:
-        minute = f"{number} + IF({number} < {morning}, {MORNING.start}, {AFTERNOON.start - morning})"
-        return f"CAST(date AS TIMESTAMP_NTZ) + ({minute}) * INTERVAL 1 MINUTE"
-
-    runs = """inline(array(struct(0 AS first, IF(opens_day, slot - 1, -1) AS last),
-                           struct(slot + 1 AS first, next_slot - 1 AS last)))"""
+    minutes, last_slot = session_minutes(), len(MORNING) + len(AFTERNOON)
+    slot, first, last = F.col("slot"), F.col("first"), F.col("last")
+    day = Window.partitionBy("symbol", "date").orderBy("slot")
+    run_before = F.when(F.col("opens_day"), F.struct(F.lit(1).alias("first"), (slot - 1).alias("last")))
+    run_after = F.struct((slot + 1).alias("first"), (F.col("next_slot") - 1).alias("last"))
     return (
         session_bars(bars)
-        .selectExpr("symbol", "date", f"{slot} AS slot")
+        .select("symbol", "date", F.array_position(minutes, F.col("minute_of_day")).cast("int").alias("slot"))
         .distinct()
-        .withColumns(exprs(opens_day=f"row_number() {in_order} = 1", next_slot=f"lead(slot, 1, {minutes}) {in_order}"))
-        .selectExpr("symbol", "date", runs)
-        .where("first <= last")
-        .selectExpr(
+        .withColumns(
+            {"opens_day": F.row_number().over(day) == 1, "next_slot": F.lead(slot, 1, last_slot + 1).over(day)}
+        )
+        .select("symbol", "date", F.inline(F.array(run_before, run_after)))
+        .where(first <= last)
+        .select(
             "symbol",
-            f"{clock('first')} AS first_minute",
-            f"{clock('last')} AS last_minute",
-            "last - first + 1 AS minutes",
-            f"CASE WHEN first = 0 THEN 'open' WHEN last = {minutes - 1} THEN 'close' ELSE 'inside' END AS place",
+            at_minute("date", F.try_element_at(minutes, first)).alias("first_minute"),
+            at_minute("date", F.try_element_at(minutes, last)).alias("last_minute"),
+            (last - first + 1).alias("minutes"),
+            F.when(first == 1, "open").when(last == last_slot, "close").otherwise("inside").alias("place"),
         )
     )
 
@@ -110,39 +108,38 @@ def audit_ticks(ticks: DataFrame) -> DataFrame:
 
     Of the trades, `off_session` lie outside the sessions, as auctions do, and `unclassified` have an unknown symbol.
     """
-    is_trade = f"coalesce({IS_VALID_TICK}, false)"
+    is_trade = is_valid_tick()
+    delivered, distinct, trades = F.sum("deliveries"), F.count("*"), F.count_if(is_trade)
     return (
-        ticks.groupBy(*TICKS.columns)
-        .agg(*named(deliveries="count(*)"))
-        .withColumn("minute_of_day", minute_of_day("ts"))
-        .withColumn("in_session", in_session("minute_of_day"))
-        .groupBy(*named(date="CAST(ts AS DATE)"))
+        ticks.groupBy(TICKS.columns)
+        .agg(F.count("*").alias("deliveries"))
+        .groupBy(F.to_date("ts").alias("date"))
         .agg(
-            *named(
-                ticks="sum(deliveries)",
-                redeliveries="sum(deliveries - 1)",
-                invalid=f"count_if(NOT {is_trade})",
-                trades=f"count_if({is_trade})",
-                off_session=f"count_if({is_trade} AND NOT in_session)",
-                unclassified=f"count_if({is_trade} AND NOT {in_classes(CLASS_PREFIXES)})",
-            )
+            delivered.alias("ticks"),
+            (delivered - distinct).alias("redeliveries"),
+            (distinct - trades).alias("invalid"),
+            trades.alias("trades"),
+            F.count_if(is_trade & ~in_session(minute_of_day("ts"))).alias("off_session"),
+            F.count_if(is_trade & ~in_classes(CLASS_PREFIXES)).alias("unclassified"),
         )
     )
 
 
 def reconcile_minutes(minute_bars: DataFrame, daily_bars: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """Final minute bars rolled up to days, with the `status` of their comparison with the final daily bars."""
-    days = minute_bars.groupBy("symbol", *named(date="CAST(datetime AS DATE)")).agg(
-        *named(minutes="count(*)", **roll_up("datetime"))
+    days = minute_bars.groupBy("symbol", F.to_date("datetime").alias("date"))
+    daily = daily_bars.withColumnsRenamed({name: f"daily_{name}" for name in (*PRICES, "amount", "volume")})
+    price_differs = any_of(F.abs(F.col(price) - F.col(f"daily_{price}")) > tolerance for price in PRICES)
+    status = (
+        F.when(F.isnull("daily_close"), "no_daily")
+        .when(price_differs, "price_differs")
+        .when(F.col("volume") == F.col("daily_volume"), "match")
+        .otherwise("volume_differs")
     )
-    daily = daily_bars.selectExpr("symbol", "date", *(f"{name} AS daily_{name}" for name in (*PRICES, "volume")))
-    price_differs = " OR ".join(f"abs({price} - daily_{price}) > {tolerance}D" for price in PRICES)
-    status = f"""CASE WHEN daily_close IS NULL THEN 'no_daily'
-                      WHEN {price_differs} THEN 'price_differs'
-                      WHEN volume IS NULL OR volume != daily_volume THEN 'volume_differs'
-                      ELSE 'match' END"""
-    return days.join(daily, ["symbol", "date"], "left").selectExpr(
-        "symbol", "date", "minutes", *PRICES, "volume", "daily_close", "daily_volume", f"{status} AS status"
+    return (
+        days.agg(F.count("*").alias("minutes"), *roll_up("datetime"))
+        .join(daily, ["symbol", "date"], "left")
+        .select("symbol", "date", "minutes", *PRICES, "volume", "daily_close", "daily_volume", status.alias("status"))
     )
 
 
@@ -151,28 +148,23 @@ def unexplained_jumps(history: DataFrame, actions: DataFrame, bound_pct: float =
 
     A jump that `reverts` on the next bar points to a bad bar, and a `nearest_action` close by to a wrong ex-date.
     """
+    next_change = F.lead("change_pct", 1, 0.0).over(daily_series())
+    reverts = next_change * F.sign("change_pct") < -bound_pct
     jumps = (
-        history.selectExpr("*", f"lead(change_pct, 1, 0D) OVER ({SERIES}) AS next_change")
-        .where(f"abs(change_pct) > {bound_pct}D")
-        .selectExpr(
-            "symbol",
-            "date",
-            "close",
-            "preclose",
-            "change_pct",
-            "actions",
-            "datediff(date, prev_date) AS gap_days",
-            f"abs(next_change) > {bound_pct}D AND next_change * change_pct < 0 AS reverts",
-        )
+        history.withColumns({"gap_days": F.datediff("date", "prev_date"), "reverts": reverts})
+        .where(F.abs("change_pct") > bound_pct)
+        .select("symbol", "date", "close", "preclose", "change_pct", "actions", "gap_days", "reverts")
+    )
+    ex_dates = actions.where(is_price_action()).select("symbol", "date").distinct()
+    later_is_nearer = F.isnull("earlier") | (F.datediff("later", "date") < F.datediff("date", "earlier"))
+    nearest = F.when(later_is_nearer, F.col("later")).otherwise(F.col("earlier"))
+    return (
+        asof_join(jumps, ex_dates.withColumn("earlier", F.col("date")))
+        .transform(asof_join, ex_dates.withColumn("later", F.col("date")), "forward")
+        .select(*jumps.columns, nearest.alias("nearest_action"))
     )
-    ex_dates = actions.where(IS_PRICE_ACTION).select("symbol", "date").distinct()
-    after_last = asof_join(jumps, ex_dates.selectExpr("*", "date AS earlier"))
-    around = asof_join(after_last, ex_dates.selectExpr("*", "date AS later"), "forward")
-    nearest = "IF(earlier IS NULL OR datediff(later, date) < datediff(date, earlier), later, earlier)"
-    return around.selectExpr(*jumps.columns, f"{nearest} AS nearest_action")
 
 
-def _broken(rules: Mapping[str, str]) -> str:
-    """SQL for the names of the rules whose test is true."""
-    names = array_of(f"IF({test}, '{name}', NULL)" for name, test in rules.items())
-    return f"array_compact({names})"
+def _broken(rules: Mapping[str, Column]) -> Column:
+    """The names of the rules whose test is true."""
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))

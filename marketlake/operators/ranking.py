@@ -2,65 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import EARLIER, WHOLE, exprs, named
+from marketlake.functions.windows import running, whole
 from marketlake.runtime import checkpoint
 
+# Away from zero, this many buckets of ranks cover each step by a factor of e.
+_BUCKETS_PER_STEP = 16
+
 
 def top_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int = 1, position: str | None = None
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int = 1, position: str | None = None
 ) -> DataFrame:
     """Each group's first `limit` rows, optionally numbered from 1 in the column `position`.
 
     Spark applies a small limit before the shuffle, so a large group sends only that many rows from each task.
     """
-    number = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)})"
-    kept = rows.selectExpr("*", f"{number} AS _number").where(f"_number <= {limit}")
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    kept = rows.withColumn("_number", number).where(F.col("_number") <= limit)
     return kept.withColumnRenamed("_number", position) if position else kept.drop("_number")
 
 
-def numbered(rows: DataFrame, order: Sequence[str], position: str, per_date: str | None = None) -> DataFrame:
-    """Number the rows from 1 without gaps, in ascending order of the columns `order`.
+def numbered(rows: DataFrame, order: Sequence[Column | str], position: str, per_date: str | None = None) -> DataFrame:
+    """Number the rows from 1 without gaps, in the given order.
 
     With `per_date`, the numbers restart at each value of that date column, and `date_rows` counts the date's rows.
     The rows are sorted in parallel ranges, and each range is then offset by the rows before it.
     """
     group = [per_date] if per_date else []
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     # Range boundaries are sampled, so they have to be fixed before two steps rely on them.
-    ranges = checkpoint(
-        rows.orderBy(*group, *order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"
-        )
-    )
-    within = f"PARTITION BY {per_date}" if per_date else ""
+    ranges = checkpoint(rows.orderBy(*group, *order).withColumns(places))
+    in_order = Window.partitionBy(*group).orderBy("_range")
     offsets = (
         ranges.groupBy(*group, "_range")
-        .agg(*named(_rows="count(*)", _first_row="min(_row)"))
-        .selectExpr(
-            *group,
-            "_range",
-            f"coalesce(sum(_rows) OVER ({within} ORDER BY _range {EARLIER}), 0) + 1 - _first_row AS _offset",
-            *([f"sum(_rows) OVER ({within}) AS date_rows"] if per_date else []),
-        )
+        .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last_row"))
+        .withColumn("_offset", F.sum("_rows").over(running(in_order)) - F.col("_last_row"))
     )
+    if per_date:
+        offsets = offsets.withColumn("date_rows", F.sum("_rows").over(whole(in_order)))
     # There are no more offsets than ranges plus calendar dates.
     return (
         ranges.join(F.broadcast(offsets), [*group, "_range"])
-        .withColumn(position, F.expr("_row + _offset"))
-        .drop("_range", "_row", "_offset")
+        .withColumn(position, F.col("_row") + F.col("_offset"))
+        .drop("_range", "_row", "_rows", "_last_row", "_offset")
     )
 
 
 def daily_median(rows: DataFrame, value: str) -> DataFrame:
     """The exact `median` of a column on each `date`: the mean of the two middle values for an even count."""
     ranked = numbered(rows.select("date", value), [value], "rank", per_date="date")
-    middle = ranked.where("rank IN ((date_rows + 1) div 2, date_rows div 2 + 1)")
-    return middle.groupBy("date").agg(*named(median=f"avg({value})"))
+    is_middle = F.abs(F.col("rank") - (F.col("date_rows") + 1) / 2) < 1
+    return ranked.where(is_middle).groupBy("date").agg(F.avg(value).alias("median"))
 
 
-def rank_correlation(rows: DataFrame, group: str, x: str, y: str, resolution: float = 1e-4) -> DataFrame:
+def rank_correlation(rows: DataFrame, group: str, x: str, y: str, resolution: float = 1e-3) -> DataFrame:
     """Spearman's `correlation` of two columns in each group, with the group's `rows`.
 
     Equal values share their mean rank, and a constant column gives null. Values are ranked inside buckets that are
@@ -69,34 +66,33 @@ def rank_correlation(rows: DataFrame, group: str, x: str, y: str, resolution: fl
     """
     # "Rows below minus rows above" is twice the centred mean rank, and it adds up across buckets.
     for axis, value in (("x", x), ("y", y)):
-        bucket = f"floor(asinh({value} / {16 * resolution}D) * 16)"
-        rows = rows.selectExpr("*", f"{bucket} AS {axis}_bucket").selectExpr(
-            "*", f"{_below_minus_above('1D', f'{group}, {axis}_bucket', value)} AS {axis}_local"
-        )
+        bucket = F.floor(F.asinh(F.col(value) / (resolution * _BUCKETS_PER_STEP)) * _BUCKETS_PER_STEP)
+        local_rank = _below_minus_above(F.lit(1.0), [group, f"{axis}_bucket"], value)
+        rows = rows.withColumn(f"{axis}_bucket", bucket).withColumn(f"{axis}_local", local_rank)
+
     cells = rows.groupBy(group, "x_bucket", "y_bucket").agg(
-        *named(
-            n="count(*)",
-            x="sum(x_local)",
-            y="sum(y_local)",
-            xx="sum(x_local * x_local)",
-            yy="sum(y_local * y_local)",
-            xy="sum(x_local * y_local)",
-        )
+        F.count("*").alias("rows"),
+        *(F.sum(f"{axis}_local").alias(f"{axis}_sum") for axis in "xy"),
+        *(F.sum(F.col(f"{a}_local") * F.col(f"{b}_local")).alias(f"{a}{b}_sum") for a, b in ("xx", "yy", "xy")),
     )
-    shifted = cells.withColumns(
-        exprs(
-            a=_below_minus_above("CAST(n AS DOUBLE)", group, "x_bucket"),
-            b=_below_minus_above("CAST(n AS DOUBLE)", group, "y_bucket"),
-        )
-    )
-    spread = "sqrt(sum(n * a * a + 2 * a * x + xx) * sum(n * b * b + 2 * b * y + yy))"
-    correlation = f"IF({spread} > 0, greatest(-1, least(1, sum(n * a * b + a * y + b * x + xy) / {spread})), NULL)"
-    return shifted.groupBy(group).agg(*named(rows="sum(n)", correlation=correlation))
-
-
-def _below_minus_above(weight: str, partition: str, order: str) -> str:
-    """SQL for the weight of a partition's rows that sort before this one, minus that of the rows after it."""
-    ordered = f"PARTITION BY {partition} ORDER BY {order}"
-    up_to_here = f"sum({weight}) OVER ({ordered})"
-    equal = f"sum({weight}) OVER (PARTITION BY {partition}, {order})"
-    return f"(2 * {up_to_here} - sum({weight}) OVER ({ordered} {WHOLE}) - {equal})"
+    size = F.col("rows").cast("double")
+    shifted = cells.withColumns({f"{axis}_shift": _below_minus_above(size, [group], f"{axis}_bucket") for axis in "xy"})
+
+    def products(a: str, b: str) -> Column:
+        """The sum over a group's rows of (local rank + shift) on one axis times the same on another."""
+        shift_a, shift_b = F.col(f"{a}_shift"), F.col(f"{b}_shift")
+        mixed = shift_a * F.col(f"{b}_sum") + shift_b * F.col(f"{a}_sum")
+        return F.sum(F.col(f"{a}{b}_sum") + mixed + size * shift_a * shift_b)
+
+    correlation = F.try_divide(products("x", "y"), F.sqrt(products("x", "x") * products("y", "y")))
+    within_bounds = correlation / F.greatest(F.abs(correlation), F.lit(1.0))
+    return shifted.groupBy(group).agg(F.sum("rows").alias("rows"), within_bounds.alias("correlation"))
+
+
+def _below_minus_above(weight: Column, partition: Sequence[str], order: str) -> Column:
+    """The weight of a partition's rows that sort before this one, minus that of the rows after it."""
+    ordered = Window.partitionBy(*partition).orderBy(order)
+    total = F.sum(weight)
+    up_to_here = total.over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    below = up_to_here - total.over(Window.partitionBy(*partition, order))
+    return below - (total.over(whole(ordered)) - up_to_here)

@@ -7,8 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import array_of, named
-
 # Inputs whose correlation matrix has an eigenvalue below this are taken to be collinear.
 _COLLINEAR = 1e-12
 
@@ -43,11 +41,11 @@ def least_squares(rows: DataFrame, target: str, inputs: Sequence[str], groups: S
         kind = pa.struct({"intercept": pa.float64(), "coefficients": pa.list_(pa.float64()), "r2": pa.float64()})
         return pa.array(list(map(fit, means.to_pylist(), covariances.to_pylist())), kind)
 
-    means = array_of(f"avg({name})" for name in variables)
-    covariances = array_of(f"covar_pop({variables[i]}, {variables[j]})" for i, j in zip(*upper))
+    means = F.array(*map(F.avg, variables))
+    covariances = F.array(*(F.covar_pop(variables[i], variables[j]) for i, j in zip(*upper)))
     return (
         rows.groupBy(*groups)
-        .agg(*named(rows="count(*)", means=means, covariances=covariances))
+        .agg(F.count("*").alias("rows"), means.alias("means"), covariances.alias("covariances"))
         .withColumn("fit", solve("means", "covariances"))
         .select(*groups, "rows", "fit.*")
     )

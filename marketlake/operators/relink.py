@@ -1,8 +1,10 @@
 """Securities whose code changed: finding the changes and joining the histories."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import exprs, named
 from marketlake.functions.symbols import ADJUSTED_CLASSES
 from marketlake.operators.adjust import derive_history
 from marketlake.operators.graph import follow_to_roots
@@ -20,30 +22,12 @@ def find_code_changes(bars: DataFrame, listed_names: DataFrame, max_gap_days: in
     a later pull, and the second's bars start within `max_gap_days` after the first's end. Symbols that shared a
     name are compared with their neighbours in time only, and not at all if their histories overlap.
     """
-    name = rf"regexp_replace(name, r'{_NAME_NOISE}', '')"
-    listed = (
-        listed_names.where(f"class IN {ADJUSTED_CLASSES} AND {name} != ''")
-        .groupBy("symbol", "class")
-        .agg(*named(entered=f"min(struct(pulled_on, {name} AS name))", left=f"max(struct(pulled_on, {name} AS name))"))
-    )
-    traded = bars.groupBy("symbol").agg(*named(first_date="min(date)", last_date="max(date)"))
-    # Symbols that start or end on one day under one name cannot be told apart. Merging them also bounds the window.
-    events = (
-        listed.join(traded, "symbol")
-        .selectExpr(
-            "symbol",
-            "class",
-            """inline(array(struct(entered.name, entered.pulled_on, first_date AS date, false AS ends),
-                            struct(left.name, left.pulled_on, last_date AS date, true AS ends)))""",
-        )
-        .groupBy("class", "name", "date", "ends")
-        .agg(*named(symbol="IF(count(*) = 1, min(symbol), NULL)", pulled_on="min(pulled_on)"))
-    )
-    previous = "lag(struct(symbol, pulled_on, date, ends)) OVER (PARTITION BY class, name ORDER BY date, ends)"
+    same_name = Window.partitionBy("class", "name").orderBy("date", "ends")
     return (
-        events.selectExpr("*", f"{previous} AS old")
+        _starts_and_ends(bars, listed_names)
+        .withColumn("old", F.lag(F.struct("symbol", "pulled_on", "date", "ends")).over(same_name))
         .where("old.ends AND NOT ends AND old.symbol != symbol AND old.pulled_on < pulled_on")
-        .where(f"datediff(date, old.date) <= {max_gap_days}")
+        .where(F.datediff("date", "old.date") <= max_gap_days)
         .selectExpr("old.symbol AS old_symbol", "symbol AS new_symbol", "old.date AS last_date", "date AS first_date")
     )
 
@@ -55,31 +39,50 @@ def relinked_history(bars: DataFrame, actions: DataFrame, changes: DataFrame) ->
     changes are followed to their end. Vendors often repeat old actions under the new code, so on each date only
     the records of the newest code that has any count. `traded_as` is the symbol that the bar was stored under.
     """
-    changes = checkpoint(changes)
-    current = follow_to_roots(changes.selectExpr("old_symbol AS node", "new_symbol AS parent"))
-    aliases = current.selectExpr("node AS symbol", "parent AS current").join(
-        changes.selectExpr("old_symbol AS symbol", "last_date AS retired_on"), "symbol"
-    )
+    changes = checkpoint(changes.withColumnsRenamed({"old_symbol": "node", "new_symbol": "parent"}))
+    aliases = follow_to_roots(changes).join(changes.select("node", "last_date"), "node")
 
     def under_current_symbol(rows: DataFrame) -> DataFrame:
-        return rows.join(aliases, "symbol", "left").withColumns(
-            exprs(
-                traded_as="symbol",
-                symbol="coalesce(current, symbol)",
-                retired_on="coalesce(retired_on, DATE '9999-12-31')",
-            )
-        )
+        renamed = {
+            "traded_as": F.col("symbol"),
+            "symbol": F.coalesce("parent", "symbol"),
+            "last_date": F.coalesce("last_date", F.lit(date.max)),
+        }
+        return rows.join(aliases.withColumnRenamed("node", "symbol"), "symbol", "left").withColumns(renamed)
 
     relinked = under_current_symbol(actions)
-    newest_codes = relinked.groupBy("symbol", "date").agg(*named(retired_on="max(retired_on)"))
-    kept_actions = relinked.join(newest_codes, ["symbol", "date", "retired_on"], "left_semi")
-    kept_bars = under_current_symbol(bars).where("date <= retired_on").drop("current", "retired_on")
-    return with_latest_factor(derive_history(kept_bars, kept_actions)).select(
-        "symbol",
-        "date",
-        "traded_as",
-        "close",
-        "preclose",
-        "hfq_factor",
-        *named(hfq_close="close * hfq_factor", qfq_close="try_divide(close * hfq_factor, latest_factor)"),
+    newest_codes = relinked.groupBy("symbol", "date").agg(F.max("last_date").alias("last_date"))
+    kept_actions = relinked.join(newest_codes, ["symbol", "date", "last_date"], "left_semi")
+    kept_bars = under_current_symbol(bars).where("date <= last_date")
+    hfq_close = F.col("close") * F.col("hfq_factor")
+    return (
+        with_latest_factor(derive_history(kept_bars, kept_actions))
+        .withColumns({"hfq_close": hfq_close, "qfq_close": F.try_divide(hfq_close, "latest_factor")})
+        .select("symbol", "date", "traded_as", "close", "preclose", "hfq_factor", "hfq_close", "qfq_close")
+    )
+
+
+def _starts_and_ends(bars: DataFrame, listed_names: DataFrame) -> DataFrame:
+    """The dates on which a history starts or `ends` under a name, with its symbol and its first or last pull.
+
+    Symbols that do so on one day under one name cannot be told apart, and give one row with a null symbol. So the
+    calendar bounds the rows of a name, however many symbols share it.
+    """
+    entry = F.struct("pulled_on", "name")
+    listed = (
+        listed_names.withColumn("name", F.regexp_replace("name", _NAME_NOISE, ""))
+        .where(F.col("class").isin(*ADJUSTED_CLASSES) & (F.col("name") != ""))
+        .groupBy("symbol", "class")
+        .agg(F.min(entry).alias("first_entry"), F.max(entry).alias("last_entry"))
+    )
+    traded = bars.groupBy("symbol").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    both_ends = (
+        F.struct(f"{side}_entry.*", F.col(f"{side}_date").alias("date"), F.lit(side == "last").alias("ends"))
+        for side in ("first", "last")
+    )
+    return (
+        listed.join(traded, "symbol")
+        .select("symbol", "class", F.inline(F.array(*both_ends)))
+        .groupBy("class", "name", "date", "ends")
+        .agg(F.when(F.count("*") == 1, F.min("symbol")).alias("symbol"), F.min("pulled_on").alias("pulled_on"))
     )

@@ -6,58 +6,55 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import array_of, named
 from marketlake.functions.times import floor_time
-from marketlake.operators.trades import IS_VALID_TICK
+from marketlake.operators.bars import between_dates
+from marketlake.operators.trades import is_valid_tick, trade_value
 from marketlake.schemas import Table
 
 ACTIVITY_SKETCHES = Table(
     "activity_sketches", "date date, symbols binary, symbol_minutes binary", key=("date",), time="date"
 )
+
+_SKETCHES = ("symbols", "symbol_minutes")
 # 2^14 registers: a standard error of 0.8 percent in at most 16 kB per sketch.
 _REGISTER_BITS = 14
 
 
 def activity_sketches(ticks: DataFrame) -> DataFrame:
     """Per date, HyperLogLog sketches of the symbols and symbol-minutes that traded. Redeliveries change nothing."""
-    hashed = ticks.where(IS_VALID_TICK).select(
-        *named(date="CAST(ts AS DATE)", symbol_hash="xxhash64(symbol)", minute=floor_time("ts"))
-    )
-    return hashed.groupBy("date").agg(
-        *named(
-            symbols=f"hll_sketch_agg(symbol_hash, {_REGISTER_BITS})",
-            symbol_minutes=f"hll_sketch_agg(xxhash64(symbol_hash, minute), {_REGISTER_BITS})",
+    return (
+        ticks.where(is_valid_tick())
+        .withColumn("minute", floor_time("ts"))
+        .groupBy(F.to_date("ts").alias("date"))
+        .agg(
+            F.hll_sketch_agg(F.xxhash64("symbol"), _REGISTER_BITS).alias("symbols"),
+            F.hll_sketch_agg(F.xxhash64("symbol", "minute"), _REGISTER_BITS).alias("symbol_minutes"),
         )
     )
 
 
 def daily_activity(sketches: DataFrame) -> DataFrame:
     """The estimated symbols and symbol-minutes of each date."""
-    return sketches.selectExpr(
-        "date", "hll_sketch_estimate(symbols) AS symbols", "hll_sketch_estimate(symbol_minutes) AS symbol_minutes"
-    )
+    return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in _SKETCHES})
 
 
-def activity_between(sketches: DataFrame, start: date = date.min, end: date = date.max) -> DataFrame:
+def activity_between(sketches: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """One row with the estimated symbols and symbol-minutes over an inclusive range of dates."""
-    return sketches.where(F.col("date").between(start.isoformat(), end.isoformat())).selectExpr(
-        "hll_sketch_estimate(hll_union_agg(symbols)) AS symbols",
-        "hll_sketch_estimate(hll_union_agg(symbol_minutes)) AS symbol_minutes",
-    )
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHES)
+    return between_dates(sketches, start, end).agg(*estimates)
 
 
 def trade_value_quantiles(
     trades: DataFrame, percentiles: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Per symbol and percentile, a trade value whose rank is within `rank_error` of the symbol's trades."""
-    wanted = array_of(map(str, percentiles))
-    fractions = array_of(f"{percentile / 100}D" for percentile in percentiles)
-    estimates = f"approx_percentile(price * volume, {fractions}, {round(1 / rank_error)})"
+    fractions = [percentile / 100 for percentile in percentiles]
+    estimates = F.approx_percentile(trade_value(), fractions, round(1 / rank_error))
     return (
         trades.groupBy("symbol")
-        .agg(*named(trades="count(*)", estimates=estimates))
-        .selectExpr("symbol", "trades", "posexplode(estimates) AS (place, estimate)")
-        .selectExpr("symbol", f"{wanted}[place] AS percentile", "trades", "estimate")
+        .agg(F.count("*").alias("trades"), estimates.alias("estimates"))
+        .select("symbol", "trades", F.posexplode("estimates").alias("place", "estimate"))
+        .select("symbol", F.get(F.lit(list(percentiles)), "place").alias("percentile"), "trades", "estimate")
     )
 
 
@@ -67,6 +64,6 @@ def heavy_price_levels(trades: DataFrame, min_share: float = 0.02) -> DataFrame:
     Prices lie on a grid of ticks, so counting them exactly, with partial counts in each task, moves no more data
     than a frequent-items sketch would.
     """
-    levels = trades.groupBy("symbol", "price").agg(*named(estimate="count(*)"))
-    totals = levels.groupBy("symbol").agg(*named(symbol_trades="sum(estimate)"))
-    return levels.join(totals, "symbol").where(f"estimate >= {min_share} * symbol_trades")
+    levels = trades.groupBy("symbol", "price").agg(F.count("*").alias("estimate"))
+    totals = levels.groupBy("symbol").agg(F.sum("estimate").alias("symbol_trades"))
+    return levels.join(totals, "symbol").where(F.col("estimate") / F.col("symbol_trades") >= min_share)

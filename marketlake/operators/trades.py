@@ -4,78 +4,69 @@ Totals are mergeable aggregates. Running values are computed inside short slices
 takes over from the small summaries of the slices before it.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
 
-from marketlake.functions.expressions import EARLIER, RUNNING, exprs, named
-from marketlake.functions.times import floor_time
-from marketlake.schemas import TICKS
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-IS_VALID_TICK = "price > 0 AND volume > 0"
+from marketlake.functions.times import floor_time, micros_between
+from marketlake.functions.windows import earlier, running
+from marketlake.schemas import TICKS
 
 _TRADE = "struct<ts:timestamp_ntz, seq:bigint, price:double>"
 # What a set of trades boils down to. Summaries of disjoint sets merge into the summary of their union.
 SUMMARY_SCHEMA = (
     f"first_trade {_TRADE}, last_trade {_TRADE}, high double, low double, volume bigint, amount double, trades bigint"
 )
-_MERGES = {
-    "first_trade": "min(first_trade)",
-    "last_trade": "max(last_trade)",
-    "high": "max(high)",
-    "low": "min(low)",
-    "volume": "sum(volume)",
-    "amount": "sum(amount)",
-    "trades": "sum(trades)",
-}
 
-_ACROSS_SLICES = "PARTITION BY symbol, date ORDER BY slice"
-_WITHIN_SLICE = "PARTITION BY symbol, date, slice ORDER BY ts"
+_SLICE = ("symbol", "date", "slice")
+
+
+def is_valid_tick() -> Column:
+    """Whether a tick reports a real trade."""
+    return F.expr("price > 0 AND volume > 0")
+
+
+def trade_value() -> Column:
+    """The money that a trade moved."""
+    return F.expr("price * volume")
 
 
 def valid_trades(ticks: DataFrame) -> DataFrame:
     """The ticks with a positive price and volume, each once. A redelivery repeats the whole row."""
-    return ticks.where(IS_VALID_TICK).selectExpr(*TICKS.columns).distinct()
-
-
-def summarize_trades(trades: DataFrame, **keys: str | Column) -> DataFrame:
-    """One summary per value of the keys, each given as an expression over a trade."""
-    single = trades.select(
-        *named(
-            **keys,
-            first_trade="struct(ts, seq, price)",
-            last_trade="struct(ts, seq, price)",
-            high="price",
-            low="price",
-            volume="volume",
-            amount="price * volume",
-            trades="1L",
-        )
-    )
-    return merge_summaries(single, *keys)
+    return ticks.where(is_valid_tick()).select(TICKS.columns).distinct()
+
 
+def summarize_trades(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One summary per value of the key columns."""
+    trade, price = F.struct("ts", "seq", "price"), F.col("price")
+    single = {"first_trade": trade, "last_trade": trade, "high": price, "low": price}
+    return merge_summaries(trades.withColumns(single | {"amount": trade_value(), "trades": F.lit(1)}), keys)
 
-def merge_summaries(summaries: DataFrame, *keys: str, **further: str) -> DataFrame:
+
+def merge_summaries(summaries: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
     """Merge summaries of disjoint sets of trades by key, along with any `further` aggregates."""
-    return summaries.groupBy(*keys).agg(*named(**further, **_MERGES))
+    return summaries.groupBy(*keys).agg(
+        *further,
+        F.min("first_trade").alias("first_trade"),
+        F.max("last_trade").alias("last_trade"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("volume").alias("volume"),
+        F.sum("amount").alias("amount"),
+        F.sum("trades").alias("trades"),
+    )
 
 
 def minute_summaries(trades: DataFrame) -> DataFrame:
     """One summary per symbol and minute, labelled with the minute's start."""
-    return summarize_trades(trades, symbol="symbol", datetime=floor_time("ts"))
+    return summarize_trades(trades.withColumn("datetime", floor_time("ts")), ["symbol", "datetime"])
 
 
 def summaries_as_bars(minutes: DataFrame) -> DataFrame:
     """Minute summaries in the shape of minute bars, with their number of `trades`."""
-    return minutes.selectExpr(
-        "symbol",
-        "first_trade.price AS open",
-        "high",
-        "low",
-        "last_trade.price AS close",
-        "amount",
-        "volume",
-        "datetime",
-        "trades",
-    )
+    priced = minutes.withColumns({"open": F.col("first_trade.price"), "close": F.col("last_trade.price")})
+    return priced.select("symbol", "open", "high", "low", "close", "amount", "volume", "datetime", "trades")
 
 
 def ticks_to_minute_bars(ticks: DataFrame) -> DataFrame:
@@ -91,30 +82,32 @@ def running_vwap(trades: DataFrame, recent_seconds: int = 300, slice_minutes: in
     """
     if recent_seconds > slice_minutes * 60:
         raise ValueError("a slice must be at least as long as the recent span")
-    span, length = f"INTERVAL {recent_seconds} SECONDS", f"INTERVAL {slice_minutes} MINUTES"
-    sliced = trades.withColumns(
-        exprs(date="CAST(ts AS DATE)", slice=floor_time("ts", slice_minutes), amount="price * volume")
-    )
-    carried = {total: f"sum(sum({total})) OVER ({_ACROSS_SLICES} {EARLIER})" for total in ("volume", "amount")}
-    openings = sliced.groupBy("symbol", "date", "slice").agg(*named(ts="slice", is_echo="false", **carried))
-    copies = f"IF(ts + {span} < slice + {length}, array(false), array(false, true))"
-    echoed = sliced.selectExpr("*", "volume AS recent", f"explode({copies}) AS is_echo").withColumns(
-        exprs(slice=f"IF(is_echo, slice + {length}, slice)")
-    )
+    sliced = _in_slices(trades, slice_minutes).withColumn("amount", trade_value())
+    carried = (F.sum(F.sum(total)).over(earlier(_across_slices())).alias(total) for total in ("volume", "amount"))
+    openings = sliced.groupBy(*_SLICE).agg(*carried).withColumns({"ts": F.col("slice"), "is_own": F.lit(True)})
+
+    is_own, next_slice = F.col("is_own"), F.timestamp_add("MINUTE", F.lit(slice_minutes), "slice")
+    has_echo = F.timestamp_add("SECOND", F.lit(recent_seconds), "ts") >= next_slice
+    copies = sliced.withColumn("is_own", F.explode(F.when(has_echo, F.lit([True, False])).otherwise(F.lit([True]))))
+    placed = copies.withColumn("slice", F.when(is_own, F.col("slice")).otherwise(next_slice))
+
+    so_far = running(Window.partitionBy(*_SLICE).orderBy("micros", "seq"))
+    day_volume, day_amount = (F.sum(F.when(is_own, F.col(total))).over(so_far) for total in ("volume", "amount"))
+    is_trade = F.isnotnull("seq")
+
+    def volume_until(micros_ago: int) -> Column:
+        frame = Window.partitionBy(*_SLICE).orderBy("micros").rangeBetween(Window.unboundedPreceding, -micros_ago)
+        return F.coalesce(F.sum(F.when(is_trade, F.col("volume"))).over(frame), F.lit(0))
 
-    so_far = f"OVER ({_WITHIN_SLICE}, seq {RUNNING})"
-    too_old = f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{recent_seconds}.000001' SECOND PRECEDING"
-    recent = f"sum(recent) OVER ({_WITHIN_SLICE}) - coalesce(sum(recent) OVER ({_WITHIN_SLICE} {too_old}), 0)"
+    # Spark rescans a sliding frame for every row. The difference of two growing frames takes one pass.
+    recent_volume = volume_until(0) - volume_until(recent_seconds * 1_000_000 + 1)
     return (
-        echoed.unionByName(openings, allowMissingColumns=True)
-        .selectExpr(
-            "*",
-            f"sum(IF(is_echo, 0, volume)) {so_far} AS day_volume",
-            f"sum(IF(is_echo, 0, amount)) {so_far} AS day_amount",
-        )
-        .selectExpr("*", f"{recent} AS recent_volume")
-        .where("seq IS NOT NULL AND NOT is_echo")
-        .selectExpr("seq", "symbol", "ts", "price", "day_volume", "day_amount / day_volume AS vwap", "recent_volume")
+        placed.unionByName(openings, allowMissingColumns=True)
+        .withColumn("micros", micros_between("slice", "ts"))
+        .withColumns({"day_volume": day_volume, "vwap": F.try_divide(day_amount, day_volume)})
+        .withColumn("recent_volume", recent_volume)
+        .where(is_trade & is_own)
+        .select("seq", "symbol", "ts", "price", "day_volume", "vwap", "recent_volume")
     )
 
 
@@ -123,50 +116,64 @@ def order_flow(trades: DataFrame, large_volume: int = 5000, slice_minutes: int =
 
     A trade above the previous price is a buy and one below it a sell; at the same price it keeps the previous side.
     """
-    in_slice = f"{_WITHIN_SLICE}, seq"
-    slices = (
-        trades.withColumns(
-            exprs(
-                date="CAST(ts AS DATE)",
-                slice=floor_time("ts", slice_minutes),
-                large=f"IF(volume >= {large_volume}, volume, 0)",
-            )
-        )
-        .selectExpr("*", f"row_number() OVER ({in_slice}) AS number", f"lag(price) OVER ({in_slice}) AS prev_price")
-        .selectExpr("*", f"last({_direction('price', 'prev_price')}, true) OVER ({in_slice} {RUNNING}) AS side")
-        .groupBy("symbol", "date", "slice")
+    slices = _slice_flows(_in_slices(trades, slice_minutes), large_volume)
+    # The trades before a slice's first price change all take their side from how the slice was entered.
+    entry_side = _side(F.col("first_price"), F.lag("last_price").over(_across_slices()))
+    side_so_far = F.last(F.coalesce("last_side", "entry_side"), ignorenulls=True).over(earlier(_across_slices()))
+    lead_side = F.col("lead_side")
+    return (
+        slices.withColumn("entry_side", entry_side)
+        .withColumn("lead_side", F.coalesce("entry_side", side_so_far, F.lit(0)))
+        .groupBy("symbol", "date")
         .agg(
-            *named(
-                trades="count(*)",
-                first_price="min_by(price, number)",
-                last_price="max_by(price, number)",
-                last_side="max_by(side, number)",
-                bought="sum(IF(side = 1, volume, 0))",
-                sold="sum(IF(side = -1, volume, 0))",
-                large_net="sum(coalesce(side, 0) * large)",
-                lead_volume="sum(IF(side IS NULL, volume, 0))",
-                lead_large="sum(IF(side IS NULL, large, 0))",
-            )
+            F.sum("trades").alias("trades"),
+            (F.sum("bought") + _sum_where(lead_side == 1, "lead_volume")).alias("buy_volume"),
+            (F.sum("sold") + _sum_where(lead_side == -1, "lead_volume")).alias("sell_volume"),
+            _sum_where(lead_side == 0, "lead_volume").alias("unsided_volume"),
+            F.sum(F.col("large_net") + lead_side * F.col("lead_large")).alias("large_net_volume"),
         )
     )
-    # The trades before a slice's first price change all take their side from how the slice was entered.
-    side_so_far = f"last(coalesce(last_side, entry), true) OVER ({_ACROSS_SLICES} {EARLIER})"
+
+
+def _slice_flows(sliced: DataFrame, large_volume: int) -> DataFrame:
+    """Each slice's volume by side, as far as the slice itself can tell. The rest is its `lead_volume`."""
+    in_order = Window.partitionBy(*_SLICE).orderBy("ts", "seq")
+    volume, side = F.col("volume"), F.col("side")
     return (
-        slices.selectExpr("*", f"lag(last_price) OVER ({_ACROSS_SLICES}) AS prev_price")
-        .selectExpr("*", f"{_direction('first_price', 'prev_price')} AS entry")
-        .selectExpr("*", f"coalesce(entry, {side_so_far}, 0) AS lead_side")
-        .groupBy("symbol", "date")
+        sliced.withColumns(
+            {
+                "large": F.when(volume >= large_volume, volume).otherwise(0),
+                "number": F.row_number().over(in_order),
+                "own_side": _side(F.col("price"), F.lag("price").over(in_order)),
+            }
+        )
+        .withColumn("side", F.last("own_side", ignorenulls=True).over(running(in_order)))
+        .groupBy(*_SLICE)
         .agg(
-            *named(
-                trades="sum(trades)",
-                buy_volume="sum(bought + IF(lead_side = 1, lead_volume, 0))",
-                sell_volume="sum(sold + IF(lead_side = -1, lead_volume, 0))",
-                unsided_volume="sum(IF(lead_side = 0, lead_volume, 0))",
-                large_net_volume="sum(large_net + lead_side * lead_large)",
-            )
+            F.count("*").alias("trades"),
+            F.min_by("price", "number").alias("first_price"),
+            F.max_by("price", "number").alias("last_price"),
+            F.max_by(side, "number").alias("last_side"),
+            _sum_where(side == 1, "volume").alias("bought"),
+            _sum_where(side == -1, "volume").alias("sold"),
+            F.sum(F.coalesce(side, F.lit(0)) * F.col("large")).alias("large_net"),
+            _sum_where(side.isNull(), "volume").alias("lead_volume"),
+            _sum_where(side.isNull(), "large").alias("lead_large"),
         )
     )
 
 
-def _direction(price: str, previous: str) -> str:
-    return f"CASE WHEN {price} > {previous} THEN 1 WHEN {price} < {previous} THEN -1 END"
+def _in_slices(trades: DataFrame, minutes: int) -> DataFrame:
+    return trades.withColumns({"date": F.to_date("ts"), "slice": floor_time("ts", minutes)})
+
+
+def _across_slices() -> WindowSpec:
+    return Window.partitionBy("symbol", "date").orderBy("slice")
+
+
+def _side(price: Column, previous: Column) -> Column:
+    return F.when(price > previous, 1).when(price < previous, -1)
+
+
+def _sum_where(condition: Column, value: str) -> Column:
+    return F.sum(F.when(condition, F.col(value)).otherwise(0))

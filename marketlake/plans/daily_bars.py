@@ -3,15 +3,15 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.bars import final_bars, symbol_classes
 from marketlake.plans.derived import DERIVED_IS_STALE
 from marketlake.plans.faults import reporting_faults
 from marketlake.plans.views import publish_views
-from marketlake.runtime import alongside, checkpoint, measured_checkpoint
-from marketlake.schemas import DAILY_BARS, SYMBOL_CLASSES
+from marketlake.runtime import alongside, checkpoint, counted_checkpoint, measured_checkpoint
+from marketlake.schemas import DAILY_BARS, PRICES, SYMBOL_CLASSES
 from marketlake.sources.archives import day_archives
 from marketlake.sources.bar_files import bar_file_faults, read_daily_bars
 from marketlake.sources.files import as_files
@@ -42,14 +42,18 @@ def append_new_days(store: Store, archives: DataFrame, today: date, strict: bool
     Archives are chosen by name, so those outside the range are never opened. Earlier gaps are left to
     `backfill_gaps`.
     """
-    latest = store.latest_date(DAILY_BARS) or date.min
-    due = day_archives(archives).where(f"archive_date > DATE '{latest}' AND archive_date <= DATE '{today}'")
-    snapshots, found = measured_checkpoint(read_snapshots(due), snapshots="count(*)")
-    if not found.snapshots:
+    latest = store.latest_date(DAILY_BARS)
+
+    def is_new(day: str) -> Column:
+        return F.col(day) > latest if latest else F.lit(True)
+
+    due = day_archives(archives).where(is_new("archive_date") & (F.col("archive_date") <= today))
+    snapshots, count = counted_checkpoint(read_snapshots(due))
+    if not count:
         log.info("no snapshot has landed for the days after %s", latest)
         return
     with reporting_faults(store, "append_new_days", snapshot_faults(snapshots), strict):
-        _append(store, first_delivered_bars(snapshots).where(f"date > DATE '{latest}'"))
+        _append(store, first_delivered_bars(snapshots).where(is_new("date")))
 
 
 def backfill_gaps(store: Store, archives: DataFrame, strict: bool = False) -> DataFrame:
@@ -57,24 +61,23 @@ def backfill_gaps(store: Store, archives: DataFrame, strict: bool = False) -> Da
 
     The reason is new_symbol, missed_day if no symbol had a bar on that date, or missed_bar.
     """
-    reason = """CASE WHEN known_symbol IS NULL THEN 'new_symbol'
-                     WHEN known_day IS NULL THEN 'missed_day'
-                     ELSE 'missed_bar' END"""
+    reason = (
+        F.when(F.isnull("class"), "new_symbol").when(F.isnull("is_loaded_day"), "missed_day").otherwise("missed_bar")
+    )
     snapshots = checkpoint(read_snapshots(archives))
     with reporting_faults(store, "backfill_gaps", snapshot_faults(snapshots), strict):
-        latest = store.latest_date(DAILY_BARS) or date.min
-        offers, years = store.locate(DAILY_BARS, first_delivered_bars(snapshots).where(f"date <= DATE '{latest}'"))
+        offers = first_delivered_bars(snapshots).where(F.col("date") <= store.latest_date(DAILY_BARS))
+        offers, years = store.locate(DAILY_BARS, offers)
         stored = store.read(DAILY_BARS, years)
         # The calendar bounds the distinct dates.
-        known_days = F.broadcast(stored.selectExpr("date", "true AS known_day").distinct())
-        gaps, found = measured_checkpoint(
+        loaded_days = F.broadcast(stored.select("date").distinct().withColumn("is_loaded_day", F.lit(True)))
+        gaps, count = counted_checkpoint(
             offers.join(stored, _KEY, "left_anti")
-            .join(store.read(SYMBOL_CLASSES).selectExpr("symbol", "true AS known_symbol"), "symbol", "left")
-            .join(known_days, "date", "left")
-            .selectExpr(*DAILY_BARS.columns, f"{reason} AS reason"),
-            bars="count(*)",
+            .join(store.read(SYMBOL_CLASSES), "symbol", "left")
+            .join(loaded_days, "date", "left")
+            .select(*DAILY_BARS.columns, reason.alias("reason"))
         )
-        if found.bars:
+        if count:
             commit_bars(store, gaps, Change(DAILY_BARS, gaps))
     return gaps
 
@@ -85,16 +88,17 @@ def upsert_revisions(store: Store, archives: DataFrame, today: date, strict: boo
     A bar is inserted if it is absent and updated if one of its prices differs. Only the years that hold an updated
     bar are rewritten.
     """
-    prices = "struct(open, high, low, close)"
+    prices = F.struct(*PRICES)
+    outcome = F.when(F.isnull("stored_prices"), "inserted").otherwise("updated")
     snapshots = checkpoint(read_snapshots(archives))
     with reporting_faults(store, "upsert_revisions", snapshot_faults(snapshots), strict):
-        offers, years = store.locate(DAILY_BARS, last_delivered_bars(snapshots).where(f"date <= DATE '{today}'"))
+        offers, years = store.locate(DAILY_BARS, last_delivered_bars(snapshots).where(F.col("date") <= today))
         revisions, found = measured_checkpoint(
-            offers.join(store.read(DAILY_BARS, years).selectExpr(*_KEY, f"{prices} AS stored_prices"), _KEY, "left")
-            .where(f"NOT stored_prices <=> {prices}")
-            .selectExpr(*DAILY_BARS.columns, "IF(stored_prices IS NULL, 'inserted', 'updated') AS outcome"),
-            bars="count(*)",
-            revised_years="collect_set(IF(outcome = 'updated', year(date), NULL))",
+            offers.join(store.read(DAILY_BARS, years).select(*_KEY, prices.alias("stored_prices")), _KEY, "left")
+            .where(~F.equal_null("stored_prices", prices))
+            .select(*DAILY_BARS.columns, outcome.alias("outcome")),
+            bars=F.count("*"),
+            revised_years=F.collect_set(F.when(F.col("outcome") == "updated", F.year("date"))),
         )
         if found.bars:
             commit_bars(store, revisions, store.updating(DAILY_BARS, revisions, found.revised_years))

@@ -1,7 +1,9 @@
 """Jobs that keep the metric and factor tables equal to what the bars and actions imply."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marketlake.functions.columns import any_of
 from marketlake.operators.actions import changed_symbols
 from marketlake.operators.adjust import derive_history
 from marketlake.runtime import checkpoint, measured_checkpoint
@@ -36,11 +38,12 @@ def apply_action_edition(store: Store, actions: DataFrame, tolerance: float = 1e
     """
     symbols = changed_symbols(store.read(CORPORATE_ACTIONS), actions)
     restated = restate_symbols(store, symbols, actions, store.replacing(CORPORATE_ACTIONS, actions))
-    moved = " OR ".join(
-        f"abs({name} - old.{name}) > {tolerance}D * greatest(abs({name}), abs(old.{name}))" for name in _REPORTED
-    )
-    pairs = [column for name in _REPORTED for column in (f"old.{name} AS old_{name}", f"{name} AS new_{name}")]
-    return restated.where(moved).selectExpr(*_KEY, *pairs)
+    moved, columns = [], []
+    for name in _REPORTED:
+        old, new = F.col(f"old.{name}"), F.col(name)
+        moved.append(F.abs(new - old) > F.greatest(F.abs(old), F.abs(new)) * tolerance)
+        columns += [old.alias(f"old_{name}"), new.alias(f"new_{name}")]
+    return restated.where(any_of(moved)).select(*_KEY, *columns)
 
 
 def restate_symbols(store: Store, symbols: DataFrame, actions: DataFrame, action_change: Change) -> DataFrame:
@@ -50,17 +53,17 @@ def restate_symbols(store: Store, symbols: DataFrame, actions: DataFrame, action
     Returns those rows, with their previous values in the struct `old`.
     """
     symbols = checkpoint(symbols)
-    values = f"struct({', '.join(name for name in DERIVED_DAILY.columns if name not in _KEY)})"
+    values = F.struct(*(name for name in DERIVED_DAILY.columns if name not in _KEY))
 
     def of_symbols(rows: DataFrame) -> DataFrame:
         return rows.join(symbols, "symbol", "left_semi")
 
     restated, found = measured_checkpoint(
         derive_history(of_symbols(store.read(DAILY_BARS)), of_symbols(actions))
-        .selectExpr(*DERIVED_DAILY.columns)
-        .join(of_symbols(store.read(DERIVED_DAILY)).selectExpr(*_KEY, f"{values} AS old"), _KEY, "left")
-        .where(f"NOT old <=> {values}"),
-        years="collect_set(year(date))",
+        .select(DERIVED_DAILY.columns)
+        .join(of_symbols(store.read(DERIVED_DAILY)).select(*_KEY, values.alias("old")), _KEY, "left")
+        .where(~F.equal_null("old", values)),
+        years=F.collect_set(F.year("date")),
     )
     store.commit(action_change, store.updating(DERIVED_DAILY, restated, found.years))
     return restated

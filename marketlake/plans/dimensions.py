@@ -3,12 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.errors import BadInputError
 from marketlake.operators.membership import MEMBERSHIP_HISTORY, membership_spells, pull_dates
 from marketlake.plans.derived import DERIVED_IS_STALE
 from marketlake.plans.faults import reporting_faults
-from marketlake.runtime import measured_checkpoint
+from marketlake.runtime import counted_checkpoint, measured_checkpoint
 from marketlake.schemas import CORPORATE_ACTIONS, HOLIDAYS, SECTOR_MEMBERS, SECTORS, SYMBOL_NAMES
 from marketlake.sources import listings
 from marketlake.sources.action_files import action_file_faults, action_files, read_corporate_actions
@@ -22,7 +23,7 @@ _LAST_MERGED_PULL = "last_merged_pull"
 
 def landed_actions(store: Store, archives: DataFrame, cipher_table: bytes) -> DataFrame:
     """The edition of the actions in the landed archives. Unreadable ones are reported; it fails if all are."""
-    files, found = measured_checkpoint(action_files(archives), readable="count_if(fault IS NULL)")
+    files, found = measured_checkpoint(action_files(archives), readable=F.count_if(F.isnull("fault")))
     with reporting_faults(store, "refresh_actions", action_file_faults(files)):
         if not found.readable:
             raise BadInputError("no corporate-action file can be read; the stored actions are kept")
@@ -37,8 +38,8 @@ def refresh_actions(store: Store, archives: DataFrame, cipher_table: bytes) -> N
 
 def refresh_holidays(store: Store, archives: DataFrame) -> None:
     """Replace the holidays with the landed lists. If none can be read, warn and keep the stored ones."""
-    lists, found = measured_checkpoint(holiday_lists(archives), lists="count(*)")
-    if found.lists:
+    lists, count = counted_checkpoint(holiday_lists(archives))
+    if count:
         store.replace(HOLIDAYS, read_holidays(lists))
     else:
         log.warning("no holiday list can be read; the stored holidays are kept")

@@ -3,8 +3,10 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.errors import BacklogError
+from marketlake.functions.times import wall_clock
 from marketlake.operators.bars import final_bars
 from marketlake.operators.trades import ticks_to_minute_bars
 from marketlake.plans.faults import reporting_faults
@@ -26,8 +28,8 @@ def append_new_minutes(store: Store, ticks: DataFrame, today: date, backlog_limi
     """
     latest = store.latest_date(MINUTE_BARS)
     first = latest + timedelta(days=1) if latest else today
-    new = ticks.where(f"ts >= TIMESTAMP_NTZ '{first}' AND ts < TIMESTAMP_NTZ '{today}' + INTERVAL 1 DAY")
-    (delivered,) = new.selectExpr("count(DISTINCT CAST(ts AS DATE))").first()
+    new = ticks.where((F.col("ts") >= wall_clock(first)) & (F.col("ts") < wall_clock(today + timedelta(days=1))))
+    (delivered,) = new.agg(F.count_distinct(F.to_date("ts"))).first()
     if delivered >= backlog_limit:
         raise BacklogError(f"{delivered} days of ticks follow {latest}; load the gap from history files first")
     if delivered:

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.operators.quality import check_daily_bars
 from marketlake.runtime import checkpoint
@@ -25,4 +26,4 @@ def validate_daily_bars(store: Store, bars: DataFrame, holidays: DataFrame) -> D
         store.replacing(CLEAN_BARS, checked.where("size(bar_rules) = 0")),
         store.replacing(QUARANTINED_BARS, checked.where("size(bar_rules) > 0").withColumnRenamed("bar_rules", "rules")),
     )
-    return checked.selectExpr("symbol", "date", "explode(concat(row_rules, bar_rules)) AS rule", "stored_rows")
+    return checked.select("symbol", "date", F.explode(F.concat("row_rules", "bar_rules")).alias("rule"), "stored_rows")

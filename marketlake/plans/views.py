@@ -1,6 +1,6 @@
 """SQL access to a store: every table by its name, and the price views `v_{stock,etf}_{bfq,hfq,qfq}`."""
 
-from marketlake.functions.symbols import in_classes
+from marketlake.functions.symbols import class_condition
 from marketlake.operators.prices import ADJUSTMENTS, PRICE_DIGITS, Adjustment, price_columns
 from marketlake.store import Store
 
@@ -27,7 +27,7 @@ def view_sql(security_class: str, adjustment: Adjustment) -> str:
             LEFT JOIN (
                 SELECT symbol, max_by(hfq_factor, date) AS latest_factor FROM adjust_factors GROUP BY symbol
             ) USING (symbol)
-            WHERE {in_classes([security_class])}
+            WHERE {class_condition([security_class])}
         )"""
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 from types import MappingProxyType
 from typing import Any
 
@@ -24,6 +25,12 @@ from marketlake.sources.listings import listed_names
 DEFAULT_SYMBOL = "sz000001"
 DEFAULT_CONDITIONS = MappingProxyType({"class": "stock", "date": date(2025, 9, 19)})
 
+VIEW_BY_YEAR = """
+    SELECT :view AS view_name, year(date) AS year, count(*) AS row_count, count(DISTINCT symbol) AS symbols,
+           sum(volume) AS volume, min(close) AS min_close, max(close) AS max_close
+    FROM IDENTIFIER(:view)
+    GROUP BY year(date)"""
+
 
 def align_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Every dividend, bonus, rights issue and split, with the bar on which it takes effect."""
@@ -111,13 +118,9 @@ def etf_qfq(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize each of the six price views by year, asking for them by name in SQL."""
+    _served(spark, folder, *PRICE_DIGITS)
     views = [view_name(name, adjustment) for name in PRICE_DIGITS for adjustment in ADJUSTMENTS]
-    rows = " UNION ALL ".join(f"SELECT '{view}' view_name, symbol, date, volume, close FROM {view}" for view in views)
-    return _served(spark, folder, *PRICE_DIGITS).sql(
-        f"""SELECT view_name, year(date) AS year, count(*) AS row_count, count(DISTINCT symbol) AS symbols,
-                   sum(volume) AS volume, min(close) AS min_close, max(close) AS max_close
-            FROM ({rows}) GROUP BY view_name, year(date)"""
-    )
+    return reduce(DataFrame.union, (spark.sql(VIEW_BY_YEAR, {"view": view}) for view in views))
 
 
 def bar_history(
@@ -133,7 +136,7 @@ def bar_history(
 
 def metric_history(spark: SparkSession, folder: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     """One stock's or fund's daily metrics over its whole history, in date order."""
-    return symbol_history(Inputs(spark, folder).history().selectExpr(*DAILY_METRICS.columns), symbol)
+    return symbol_history(Inputs(spark, folder).history().select(DAILY_METRICS.columns), symbol)
 
 
 def adjusted_history(spark: SparkSession, folder: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
@@ -147,7 +150,7 @@ def market_cross_section(
 ) -> DataFrame:
     """The daily metrics, with each symbol's class, in which every named column equals its value."""
     metrics = Inputs(spark, folder).history().withColumn("class", symbol_class())
-    return where_equal(metrics.selectExpr("date", "symbol", "class", *DAILY_METRICS.columns[2:]), conditions)
+    return where_equal(metrics.select("date", "symbol", "class", *DAILY_METRICS.columns[2:]), conditions)
 
 
 def _served(spark: SparkSession, folder: str, *classes: str) -> SparkSession:

@@ -24,6 +24,8 @@ from marketlake.sources import listings
 from marketlake.sources.landing import Landing
 from marketlake.store import Store
 
+BEFORE_ALL_DATA = date(1899, 12, 31)
+
 
 class Inputs(Landing):
     """A landing folder, with the derived tables that many runs share."""
@@ -34,9 +36,9 @@ class Inputs(Landing):
         adopt_tables(store, {table: self.read(table) for table in tables})
         return store
 
-    def run_date(self) -> date:
-        """The day on which the latest archive landed. Without archives, no day has come."""
-        return self.latest_date(ARCHIVES) or date.min
+    def run_date(self, table: Table = ARCHIVES) -> date:
+        """The day on which the table's latest row landed. If nothing has, it is a day before all data."""
+        return self.latest_date(table) or BEFORE_ALL_DATA
 
     def daily_bars(self) -> DataFrame:
         """The final daily bars."""

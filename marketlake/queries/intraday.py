@@ -1,6 +1,7 @@
 """Minute bars and ticks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators import intraday, sketches, trades
 from marketlake.queries.inputs import Inputs
@@ -59,8 +60,8 @@ def approx_active_symbols(spark: SparkSession, folder: str) -> DataFrame:
     store = inputs.new_store()
     store.replace(sketches.ACTIVITY_SKETCHES, sketches.activity_sketches(inputs.read(TICKS)))
     stored = store.read(sketches.ACTIVITY_SKETCHES)
-    days = sketches.daily_activity(stored).selectExpr("CAST(date AS STRING) AS period", "* EXCEPT (date)")
-    return days.union(sketches.activity_between(stored).selectExpr("'all' AS period", "*"))
+    days = sketches.daily_activity(stored).select(F.col("date").cast("string").alias("period"), "*").drop("date")
+    return days.unionByName(sketches.activity_between(stored).withColumn("period", F.lit("all")))
 
 
 def _trades(spark: SparkSession, folder: str) -> DataFrame:

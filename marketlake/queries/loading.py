@@ -1,11 +1,10 @@
 """Loading and updating a store."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlake.functions.symbols import ADJUSTED_CLASSES, symbol_class
-from marketlake.operators.bars import table_summary
+from marketlake.functions.symbols import symbol_class
+from marketlake.operators.coverage import table_summary
 from marketlake.plans import daily_bars, minute_bars
 from marketlake.plans.update import rebuild, run_daily_update
 from marketlake.plans.views import view_name
@@ -60,14 +59,13 @@ def rebuild_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Build a store from history files and archives alone, and return its prices through the views."""
     inputs = Inputs(spark, folder)
     rebuild(inputs.new_store(), inputs.read(BAR_FILES), inputs, inputs.run_date())
-    return spark.sql(
-        " UNION ALL ".join(
-            f"""SELECT symbol, date, '{name}' AS class, raw.close, raw.preclose, raw.turnover, raw.hfq_factor,
-                       forward.close AS qfq_close
-                FROM {view_name(name, "bfq")} AS raw JOIN {view_name(name, "qfq")} AS forward USING (symbol, date)"""
-            for name in ADJUSTED_CLASSES
-        )
-    )
+
+    def prices_of(name: str) -> DataFrame:
+        forward = spark.table(view_name(name, "qfq")).select("symbol", "date", F.col("close").alias("qfq_close"))
+        both = spark.table(view_name(name, "bfq")).join(forward, ["symbol", "date"]).withColumn("class", F.lit(name))
+        return both.select("symbol", "date", "class", "close", "preclose", "turnover", "hfq_factor", "qfq_close")
+
+    return prices_of("stock").union(prices_of("etf"))
 
 
 def incremental_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +89,7 @@ def upsert_revised_bars(spark: SparkSession, folder: str) -> DataFrame:
     store = inputs.new_store(DAILY_BARS)
     written = daily_bars.upsert_revisions(store, inputs.read(ARCHIVES), inputs.run_date())
     outcomes = store.read(DAILY_BARS).join(written.select("symbol", "date", "outcome"), ["symbol", "date"], "left")
-    return outcomes.selectExpr(*DAILY_BARS.columns, "coalesce(outcome, 'kept') AS outcome")
+    return outcomes.fillna({"outcome": "kept"}).select(*DAILY_BARS.columns, "outcome")
 
 
 def incremental_minute(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +97,7 @@ def incremental_minute(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     store = inputs.new_store(MINUTE_BARS)
     before = store.manifest()
-    minute_bars.append_new_minutes(store, inputs.read(TICKS), inputs.latest_date(TICKS) or date.min)
+    minute_bars.append_new_minutes(store, inputs.read(TICKS), inputs.run_date(TICKS))
     return store.read_marking_new(MINUTE_BARS, before)
 
 

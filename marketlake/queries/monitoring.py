@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
-from marketlake.operators import bars, calendar, quality
+from marketlake.operators import calendar, coverage, quality
 from marketlake.plans import validation
 from marketlake.queries.inputs import Inputs
 from marketlake.schemas import ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, HOLIDAYS, MINUTE_BARS, TICKS
@@ -24,33 +24,35 @@ def freshness_report(spark: SparkSession, folder: str, days_ahead: int = 30) ->
     A derived table has a row for every stock and fund bar, so it ends where those bars end.
     """
     inputs = Inputs(spark, folder)
-    latest = inputs.read(DAILY_BARS).selectExpr(
-        "max(date) AS daily_latest", f"max(date) FILTER (WHERE {in_classes(ADJUSTED_CLASSES)}) AS derived_latest"
+    latest = inputs.read(DAILY_BARS).agg(
+        F.max("date").alias("daily_latest"),
+        F.max(F.when(in_classes(ADJUSTED_CLASSES), F.col("date"))).alias("derived_latest"),
     )
-    states = latest.selectExpr("*", "explode(array('bars', 'metrics', 'complete')) AS state").selectExpr(
+    states = latest.withColumn("state", F.explode(F.lit(["bars", "metrics", "complete"]))).select(
         "state",
-        f"explode(sequence(daily_latest, daily_latest + {days_ahead})) AS today",
+        F.explode(F.sequence("daily_latest", F.date_add("daily_latest", days_ahead))).alias("today"),
         "daily_latest",
-        "IF(state != 'bars', derived_latest, NULL) AS metrics_latest",
-        "IF(state = 'complete', derived_latest, NULL) AS factors_latest",
+        F.when(F.col("state") != "bars", F.col("derived_latest")).alias("metrics_latest"),
+        F.when(F.col("state") == "complete", F.col("derived_latest")).alias("factors_latest"),
     )
-    leading = "state, today, last_trading_day"
-    return calendar.due_updates(states, inputs.read(HOLIDAYS)).selectExpr(*leading.split(", "), f"* EXCEPT ({leading})")
+    report, leading = calendar.due_updates(states, inputs.read(HOLIDAYS)), ["state", "today", "last_trading_day"]
+    return report.select(*leading, *(name for name in report.columns if name not in leading))
 
 
 def pending_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Explain every day since the last stored bar: delivered, closed, not yet published or missing."""
     inputs = Inputs(spark, folder)
-    latest = inputs.latest_date(DAILY_BARS)
+    today = inputs.run_date()
+    latest = inputs.latest_date(DAILY_BARS) or today
     newer = day_archives(inputs.read(ARCHIVES)).where(F.col("archive_date") > latest)
-    return calendar.pending_dates(deliveries(newer), inputs.read(HOLIDAYS), latest, inputs.run_date())
+    return calendar.pending_dates(deliveries(newer), inputs.read(HOLIDAYS), latest, today)
 
 
 def table_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each main table's rows, distinct keys, and first and last date."""
     inputs = Inputs(spark, folder)
     tables = (DAILY_BARS, MINUTE_BARS, TICKS, CORPORATE_ACTIONS, HOLIDAYS)
-    return bars.table_coverage({table: inputs.read(table) for table in tables})
+    return coverage.table_coverage({table: inputs.read(table) for table in tables})
 
 
 def validate_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +80,7 @@ def tick_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_minute_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Minute bars rolled up to days and compared with the daily bars."""
     inputs = Inputs(spark, folder)
-    (first_day,) = inputs.read(MINUTE_BARS).selectExpr("CAST(min(datetime) AS DATE)").first()
+    (first_day,) = inputs.read(MINUTE_BARS).agg(F.to_date(F.min("datetime"))).first()
     return quality.reconcile_minutes(inputs.minute_bars(), inputs.daily_bars().where(F.col("date") >= first_day))
 
 

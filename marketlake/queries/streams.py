@@ -1,6 +1,7 @@
 """The streaming jobs, each run over a landed table until it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.plans.derived import refresh_derived
 from marketlake.queries.inputs import Inputs
@@ -14,7 +15,7 @@ def stream_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     store = inputs.new_store(DAILY_BARS)
     daily.follow_archives(store, inputs.stream(ARCHIVES)).awaitTermination()
     bars = store.read(DAILY_BARS).join(store.read(daily.BAR_DELIVERIES), ["symbol", "date"], "left")
-    return bars.selectExpr(*DAILY_BARS.columns, "path IS NOT NULL AS appended")
+    return bars.select(*DAILY_BARS.columns, F.isnotnull("path").alias("appended"))
 
 
 def stream_factor_restatement(spark: SparkSession, folder: str) -> DataFrame:

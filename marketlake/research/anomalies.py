@@ -1,28 +1,23 @@
 """Ranking bars by how unlike normal bars they are, to catch what fixed validation rules let through."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import SERIES, WHOLE, named
+from marketlake.functions.columns import all_of
+from marketlake.functions.windows import daily_series, whole
 from marketlake.operators.ranking import numbered
 from marketlake.runtime import checkpoint
 
-# A bar is described by logarithms of ratios, which are alike for cheap and dear, small and large securities.
-TRAITS = {
-    "move": "log_close - log_preclose",
-    "gap": "log_open - log_preclose",
-    "range": "log_high - log_low",
-    "volume": f"log_volume - avg(log_volume) OVER ({SERIES} ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING)",
-    "mean_price": "log_amount - log_volume - (log_high + log_low) / 2",
-}
+TRAITS = ("move", "gap", "range", "volume", "mean_price")
 
-_LOGGED = ("open", "high", "low", "close", "preclose", "amount", "volume")
 # Stands in for zero and negative values, which thereby come out as extreme rather than missing.
 _SMALLEST_VALUE = 1e-4
 _SMALLEST_SPREAD = 1e-3
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 _ORDINARY_DEVIATION = 5
+_NEIGHBOURING_BARS = 10
 _RIDGE = 0.05
 
 
@@ -31,33 +26,52 @@ def anomaly_scores(history: DataFrame) -> DataFrame:
 
     Each trait is scaled by the median and quartiles of the bar's own symbol. How traits vary together is learned
     from the ordinary bars of all symbols, and the score is the Mahalanobis distance under that covariance. So a bar
-    also stands out when each value is plausible alone, such as a large move inside a narrow range.
+    also stands out when each value is plausible alone, such as an opening gap without the usual move.
     """
-    quartiles = {
-        f"{name}_quartiles": f"percentile({name}, array(0.25, 0.5, 0.75)) OVER ({SERIES} {WHOLE})" for name in TRAITS
-    }
-    deviations = {
-        name: f"({name} - {name}_quartiles[1]) / "
-        f"greatest(({name}_quartiles[2] - {name}_quartiles[0]) / {_NORMAL_IQR}D, {_SMALLEST_SPREAD}D)"
-        for name in TRAITS
-    }
-    logarithms = {f"log_{name}": f"ln(greatest({name}, {_SMALLEST_VALUE}D))" for name in _LOGGED}
-    bars = checkpoint(
-        history.select("symbol", "date", *named(**logarithms))
-        .select("symbol", "date", *named(**TRAITS))
-        .select("*", *named(**quartiles))
-        .select("symbol", "date", *named(**deviations))
+    bars = checkpoint(_standardized(_traits(history)))
+    traits = [F.col(name) for name in TRAITS]
+    whitened = (sum(trait * weight for trait, weight in zip(traits, row)) for row in _whitening(bars).tolist())
+    score = F.sqrt(sum(F.pow(axis, 2) for axis in whitened))
+    largest = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in TRAITS))
+    scored = bars.select("symbol", "date", score.alias("score"), largest["name"].alias("blame"))
+    return numbered(scored, [F.desc("score"), "symbol", "date"], "position")
+
+
+def _traits(history: DataFrame) -> DataFrame:
+    """Describe each bar by logarithms of ratios, which are alike for cheap and dear, small and large securities."""
+
+    def log(name: str) -> Column:
+        return F.ln(F.greatest(name, F.lit(_SMALLEST_VALUE)))
+
+    volume, high, low, preclose = F.col("log_volume"), log("high"), log("low"), log("preclose")
+    usual_volume = F.avg(volume).over(daily_series().rowsBetween(-_NEIGHBOURING_BARS, _NEIGHBOURING_BARS))
+    return history.withColumn("log_volume", log("volume")).select(
+        "symbol",
+        "date",
+        (log("close") - preclose).alias("move"),
+        (log("open") - preclose).alias("gap"),
+        (high - low).alias("range"),
+        (volume - usual_volume).alias("volume"),
+        (log("amount") - volume - (high + low) / 2).alias("mean_price"),
     )
-    whitened = [" + ".join(f"{weight}D * {name}" for weight, name in zip(row, TRAITS)) for row in _whitening(bars)]
-    squares = " + ".join(f"pow({axis}, 2)" for axis in whitened)
-    sizes = ", ".join(f"struct(abs({name}) AS size, '{name}' AS name)" for name in TRAITS)
-    scored = bars.selectExpr("symbol", "date", f"sqrt({squares}) AS score", f"greatest({sizes}).name AS blame")
-    return numbered(scored.selectExpr("*", "-score AS calm"), ["calm", "symbol", "date"], "position").drop("calm")
+
+
+def _standardized(traits: DataFrame) -> DataFrame:
+    """Each trait as its distance from its symbol's median, in robust standard deviations."""
+    same_symbol = whole(daily_series())
+    quartiles = {f"{name}_quartiles": F.percentile(name, [0.25, 0.5, 0.75]).over(same_symbol) for name in TRAITS}
+
+    def deviation(name: str) -> Column:
+        lower, median, upper = (F.get(f"{name}_quartiles", place) for place in range(3))
+        return (F.col(name) - median) / F.greatest((upper - lower) / _NORMAL_IQR, F.lit(_SMALLEST_SPREAD))
+
+    return traits.withColumns(quartiles).select("symbol", "date", *(deviation(name).alias(name) for name in TRAITS))
 
 
 def _whitening(bars: DataFrame) -> np.ndarray:
     """The matrix that makes the traits of ordinary bars uncorrelated, each with a variance near 1."""
-    ordinary = bars.where(" AND ".join(f"abs({name}) < {_ORDINARY_DEVIATION}" for name in TRAITS))
-    moments = ordinary.selectExpr(*(f"coalesce(avg({a} * {b}), 0)" for a in TRAITS for b in TRAITS)).first()
+    traits = [F.col(name) for name in TRAITS]
+    ordinary = bars.where(all_of(F.abs(trait) < _ORDINARY_DEVIATION for trait in traits))
+    moments = ordinary.agg(*(F.coalesce(F.avg(a * b), F.lit(0.0)) for a in traits for b in traits)).first()
     covariance = np.reshape(tuple(moments), (len(TRAITS), len(TRAITS))) + _RIDGE * np.eye(len(TRAITS))
     return np.linalg.inv(np.linalg.cholesky(covariance))

@@ -11,8 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import named
 from marketlake.research.panels import return_series
 from marketlake.runtime import checkpoint
 from marketlake.schemas import Table
@@ -23,7 +23,7 @@ COMPONENT_LOADINGS = Table(
     key=("symbol", "component"),
 )
 
-_VECTORS_PER_PASS = 64
+_VECTORS_PER_PASS = 24
 _CELLS_AT_ONCE = 4_000_000
 _NEGLIGIBLE = 1e-12
 
@@ -35,15 +35,13 @@ def return_components(
 
     Loadings have unit length and sum to at least 0. A component that explains nothing is left out.
     """
-    series = checkpoint(
-        return_series(returns)
-        .where(f"size(days) >= {min_days}")
-        .selectExpr("*", "aggregate(rets, 0D, (total, ret) -> total + ret) / size(rets) AS mean")
-    )
+    mean = F.aggregate("rets", F.lit(0.0), lambda total, ret: total + ret) / F.size("rets")
+    series = checkpoint(return_series(returns).where(F.size("days") >= min_days).withColumn("mean", mean))
+    deviation = F.col("ret") - F.col("mean")
     by_day = (
-        series.selectExpr("mean", "inline(arrays_zip(days, rets)) AS (day, ret)")
+        series.select("mean", F.inline(F.arrays_zip("days", "rets")).alias("day", "ret"))
         .groupBy("day")
-        .agg(*named(total="sum(ret - mean)", squares="sum((ret - mean) * (ret - mean))"))
+        .agg(F.sum(deviation).alias("total"), F.sum(deviation * deviation).alias("squares"))
         .toArrow()
         .sort_by("day")
     )
@@ -104,7 +102,7 @@ def _multiply(series: DataFrame, days: np.ndarray, vectors: np.ndarray) -> np.nd
         yield pa.record_batch({"cell": np.arange(product.size), "value": product.ravel()})
 
     partial = series.mapInArrow(partial_product, "cell bigint, value double")
-    cells = partial.groupBy("cell").agg(*named(value="sum(value)")).toArrow()
+    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     return cells.sort_by("cell")["value"].to_numpy().reshape(vectors.shape)
 
 

@@ -12,12 +12,12 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import exprs, named
 from marketlake.operators.graph import connected_components, local_forest, spanning_forest
 from marketlake.operators.ranking import top_rows
 from marketlake.research.panels import return_series
-from marketlake.runtime import checkpoint, measured_checkpoint
+from marketlake.runtime import checkpoint, counted_checkpoint
 
 BLOCK_SYMBOLS = 1024
 
@@ -84,14 +84,16 @@ def correlation_clusters(
 
     series = _blocked_series(returns, block_symbols)
     stars = checkpoint(_map_tiles(series, local_clusters, "a string, b string, links bigint", min_days))
-    links = stars.groupBy(*named(symbol="a")).agg(*named(links="sum(links)"))
+    links = stars.groupBy(F.col("a").alias("symbol")).agg(F.sum("links").alias("links"))
     stocks = checkpoint(
         series.select("symbol")
         .join(links, "symbol", "left")
         .join(connected_components(stars).withColumnRenamed("node", "symbol"), "symbol", "left")
-        .withColumns(exprs(links="coalesce(links, 0)", component="coalesce(component, symbol)"))
+        .withColumns({"links": F.coalesce("links", F.lit(0)), "component": F.coalesce("component", "symbol")})
+    )
+    clusters = stocks.groupBy("component").agg(
+        F.min("symbol").alias("cluster_symbol"), F.count("*").alias("cluster_size")
     )
-    clusters = stocks.groupBy("component").agg(*named(cluster_symbol="min(symbol)", cluster_size="count(*)"))
     return stocks.join(clusters, "component").select("symbol", "cluster_symbol", "cluster_size", "links")
 
 
@@ -112,14 +114,15 @@ def correlation_spanning_tree(returns: DataFrame, min_days: int = 40, block_symb
 
     schema = "a string, b string, correlation double, weakness bigint"
     edges = _map_tiles(_blocked_series(returns, block_symbols), local_tree, schema, min_days)
-    return spanning_forest(edges, ["weakness", "a", "b"]).selectExpr("a AS symbol_a", "b AS symbol_b", "correlation")
+    tree = spanning_forest(edges, ["weakness", "a", "b"])
+    return tree.select(F.col("a").alias("symbol_a"), F.col("b").alias("symbol_b"), "correlation")
 
 
 def _blocked_series(returns: DataFrame, block_symbols: int) -> DataFrame:
     """The return series, computed once, each with its `block` and the number of `blocks`."""
-    series, found = measured_checkpoint(return_series(returns), symbols="count(*)")
-    blocks = max(ceil(found.symbols / block_symbols), _MIN_BLOCKS)
-    return series.selectExpr("*", f"pmod(xxhash64(symbol), {blocks}) AS block", f"{blocks} AS blocks")
+    series, symbols = counted_checkpoint(return_series(returns))
+    blocks = F.lit(max(ceil(symbols / block_symbols), _MIN_BLOCKS))
+    return series.withColumns({"block": F.pmod(F.xxhash64("symbol"), blocks), "blocks": blocks})
 
 
 def _map_tiles(series: DataFrame, reduce_tile: Callable[[_Tile], pa.Table], schema: str, min_days: int) -> DataFrame:
@@ -127,9 +130,9 @@ def _map_tiles(series: DataFrame, reduce_tile: Callable[[_Tile], pa.Table], sche
         return reduce_tile(_correlate(members, min_days))
 
     return (
-        series.where(f"size(days) >= {min_days}")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("*", "least(block, other) * blocks + greatest(block, other) AS tile")
+        series.where(F.size("days") >= min_days)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("tile", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
         .groupBy("tile")
         .applyInArrow(run, schema)
     )

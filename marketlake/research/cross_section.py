@@ -4,13 +4,15 @@ A date's stocks are only ever aggregated, cut to a top few or ranked in parallel
 Per-date results are broadcast back; the calendar bounds them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import RUNNING, SERIES, array_of, exprs, named, rounded
+from marketlake.functions.rounding import rounded
+from marketlake.functions.windows import daily_series, running
 from marketlake.operators.membership import display_names
 from marketlake.operators.ranking import numbered, rank_correlation, top_rows
 from marketlake.operators.regression import least_squares
+from marketlake.research.panels import weighted_return
 from marketlake.runtime import checkpoint
 
 
@@ -19,31 +21,29 @@ def market_breadth(history: DataFrame) -> DataFrame:
 
     The exact median keeps one count per distinct change, and changes are whole hundredths of a percent.
     """
+    change, so_far = F.col("change_pct"), running(Window.partitionBy("market").orderBy("date"))
     return (
-        history.selectExpr("*", "explode(array(left(symbol, 2), 'all')) AS market")
+        history.withColumn("market", F.explode(F.array(F.substring("symbol", 1, 2), F.lit("all"))))
         .groupBy("date", "market")
         .agg(
-            *named(
-                stocks="count(*)",
-                advancers="count_if(change_pct > 0)",
-                decliners="count_if(change_pct < 0)",
-                median_change="median(change_pct)",
-                amount="sum(amount)",
-                floatmv="sum(floatmv)",
-            )
+            F.count("*").alias("stocks"),
+            F.count_if(change > 0).alias("advancers"),
+            F.count_if(change < 0).alias("decliners"),
+            F.median(change).alias("median_change"),
+            F.sum("amount").alias("amount"),
+            F.sum("floatmv").alias("floatmv"),
         )
-        .selectExpr("*", f"sum(advancers - decliners) OVER (PARTITION BY market ORDER BY date {RUNNING}) AS ad_line")
+        .withColumn("ad_line", F.sum(F.col("advancers") - F.col("decliners")).over(so_far))
     )
 
 
 def top_movers(history: DataFrame, names: DataFrame, size: int = 10) -> DataFrame:
     """Each date's boards of the biggest gainers, the biggest losers and the highest turnover, with names."""
-    boards = """inline(array(struct('gainers' AS board, change_pct AS score),
-                             struct('losers' AS board, -change_pct AS score),
-                             struct('turnover' AS board, turnover AS score)))"""
-    entries = history.selectExpr("date", "symbol", "close", "change_pct", "turnover", boards).where("score > 0")
+    scores = {"gainers": F.col("change_pct"), "losers": -F.col("change_pct"), "turnover": F.col("turnover")}
+    boards = F.array(*(F.struct(F.lit(board).alias("board"), score.alias("score")) for board, score in scores.items()))
+    entries = history.select("date", "symbol", "close", "change_pct", "turnover", F.inline(boards)).where("score > 0")
     return (
-        top_rows(entries, ["date", "board"], ["score DESC", "symbol"], size, "position")
+        top_rows(entries, ["date", "board"], [F.desc("score"), "symbol"], size, "position")
         .join(display_names(names), "symbol", "left")
         .select("date", "board", "position", "symbol", "name", "close", "change_pct", "turnover")
     )
@@ -51,93 +51,95 @@ def top_movers(history: DataFrame, names: DataFrame, size: int = 10) -> DataFram
 
 def ex_date_event_study(returns: DataFrame, reach: int = 10) -> DataFrame:
     """The mean return against the market at each offset of up to `reach` bars from cash and from share ex-dates."""
-    kind = "IF(actions > 0, IF(bonus = 0 AND rights = 0 AND split = 1, 'cash', 'shares'), NULL)"
-    returns = checkpoint(returns.selectExpr("symbol", "date", "ret", f"{kind} AS kind"))
-    market = returns.groupBy("date").agg(*named(market="avg(ret)"))
-    around = array_of(f"lead(abnormal, {offset}) OVER ({SERIES})" for offset in range(-reach, reach + 1))
+    is_cash_only = F.expr("bonus = 0 AND rights = 0 AND split = 1")
+    kind = F.when(F.col("actions") > 0, F.when(is_cash_only, "cash").otherwise("shares"))
+    returns = checkpoint(returns.select("symbol", "date", "ret", kind.alias("kind")))
+    market = returns.groupBy("date").agg(F.avg("ret").alias("market"))
+    series, so_far = daily_series(), running(Window.partitionBy("kind").orderBy("bar_offset"))
+    around = F.array(*(F.lead("abnormal", offset).over(series) for offset in range(-reach, reach + 1)))
     return (
         returns.join(F.broadcast(market), "date")
-        .selectExpr("symbol", "date", "kind", "ret - market AS abnormal")
-        .selectExpr("kind", f"{around} AS around")
-        .where("kind IS NOT NULL")
-        .selectExpr("kind", "posexplode(around) AS (place, abnormal)")
-        .where("abnormal IS NOT NULL")
-        .groupBy("kind", *named(bar_offset=f"place - {reach}"))
-        .agg(*named(events="count(*)", mean_abnormal="avg(abnormal)"))
-        .selectExpr("*", f"sum(mean_abnormal) OVER (PARTITION BY kind ORDER BY bar_offset {RUNNING}) AS cumulative")
+        .withColumn("abnormal", F.col("ret") - F.col("market"))
+        .select("kind", around.alias("around"))
+        .where(F.isnotnull("kind"))
+        .select("kind", F.posexplode("around").alias("place", "abnormal"))
+        .where(F.isnotnull("abnormal"))
+        .groupBy("kind", (F.col("place") - reach).alias("bar_offset"))
+        .agg(F.count("*").alias("events"), F.avg("abnormal").alias("mean_abnormal"))
+        .withColumn("cumulative", F.sum("mean_abnormal").over(so_far))
     )
 
 
 def momentum_quintiles(returns: DataFrame) -> DataFrame:
     """Sort stocks each month by their growth over the three months before, and measure each fifth in that month."""
-    growth = F.product(F.expr("1 + ret"))
-    monthly = checkpoint(returns.groupBy("symbol", *named(month="trunc(date, 'month')")).agg(*named(growth=growth)))
-    months = "OVER (PARTITION BY symbol ORDER BY month)"
+    by_month = returns.groupBy("symbol", F.trunc("date", "month").alias("month"))
+    monthly = checkpoint(by_month.agg(F.product(F.col("ret") + 1).alias("growth")))
+    months, next_month = Window.partitionBy("symbol").orderBy("month"), F.add_months("month", 1)
+    traded_months = monthly.select(F.col("month").alias("month_start")).distinct()
     scored = (
-        monthly.selectExpr(
+        monthly.select(
             "symbol",
-            "add_months(month, 1) AS month_start",
-            f"lag(month, 2) {months} = add_months(month, -2) AS has_three_months",
-            f"lag(growth, 2) {months} * lag(growth) {months} * growth AS score",
-            f"IF(lead(month) {months} = add_months(month, 1), lead(growth) {months}, NULL) AS outcome",
+            next_month.alias("month_start"),
+            (F.lag("month", 2).over(months) == F.add_months("month", -2)).alias("has_three_months"),
+            (F.lag("growth", 2).over(months) * F.lag("growth").over(months) * F.col("growth")).alias("score"),
+            F.when(F.lead("month").over(months) == next_month, F.lead("growth").over(months)).alias("next_growth"),
         )
         .where("has_three_months")
-        .join(F.broadcast(monthly.selectExpr("month AS month_start").distinct()), "month_start", "left_semi")
-        .withColumns(exprs(rounded_score=rounded("score", 9)))
+        .join(F.broadcast(traded_months), "month_start", "left_semi")
     )
+    quintile = (5 * (F.col("number") - 1) / F.col("date_rows")).cast("int") + 1
     return (
-        numbered(scored, ["rounded_score", "symbol"], "number", per_date="month_start")
-        .groupBy("month_start", *named(quintile="CAST(5 * (number - 1) div date_rows + 1 AS INT)"))
-        .agg(*named(stocks="count(*)", mean_score="avg(score)", held="count(outcome)", mean_growth="avg(outcome)"))
+        numbered(scored, [rounded("score", 9), "symbol"], "number", per_date="month_start")
+        .groupBy("month_start", quintile.alias("quintile"))
+        .agg(
+            F.count("*").alias("stocks"),
+            F.avg("score").alias("mean_score"),
+            F.count("next_growth").alias("held"),
+            F.avg("next_growth").alias("mean_growth"),
+        )
     )
 
 
 def turnover_rank_ic(returns: DataFrame, min_stocks: int = 5) -> DataFrame:
     """Per date, the rank correlation of turnover with each stock's next return."""
     pairs = (
-        returns.selectExpr("date", "turnover", f"lead(ret) OVER ({SERIES}) AS next_ret")
+        returns.withColumn("next_ret", F.lead("ret").over(daily_series()))
         .where("turnover > 0 AND next_ret IS NOT NULL")
-        .withColumns(exprs(next_ret=rounded("next_ret", 12)))
+        .select("date", "turnover", rounded("next_ret", 12).alias("next_ret"))
     )
-    correlations = rank_correlation(pairs, "date", "turnover", "next_ret").where(f"rows >= {min_stocks}")
-    return correlations.selectExpr("date", "rows AS stocks", "correlation AS rank_ic")
+    correlations = rank_correlation(pairs, "date", "turnover", "next_ret").where(F.col("rows") >= min_stocks)
+    return correlations.withColumnsRenamed({"rows": "stocks", "correlation": "rank_ic"})
 
 
 def stock_beta(returns: DataFrame, min_days: int = 20) -> DataFrame:
     """Per stock and year, the regression of its return on the value-weighted market's, and its volatility."""
     returns = checkpoint(returns.select("symbol", "date", "ret", "weight"))
-    market = returns.where("weight > 0").groupBy("date").agg(*named(market="sum(ret * weight) / sum(weight)"))
+    market = returns.where("weight > 0").groupBy("date").agg(weighted_return().alias("market"))
     return (
         returns.join(F.broadcast(market), "date")
-        .groupBy("symbol", *named(year="year(date)"))
+        .groupBy("symbol", F.year("date").alias("year"))
         .agg(
-            *named(
-                days="count(*)",
-                beta="regr_slope(ret, market)",
-                alpha="regr_intercept(ret, market)",
-                volatility="stddev_samp(ret)",
-            )
+            F.count("*").alias("days"),
+            F.regr_slope("ret", "market").alias("beta"),
+            F.regr_intercept("ret", "market").alias("alpha"),
+            F.stddev_samp("ret").alias("volatility"),
         )
-        .where(f"days >= {min_days}")
+        .where(F.col("days") >= min_days)
     )
 
 
 def factor_returns(returns: DataFrame, min_stocks: int = 8) -> DataFrame:
-    """Per date, the regression of returns on log size and on each stock's previous return and turnover."""
-    exposures = returns.selectExpr(
-        "date",
-        "ret",
-        "ln(weight) AS log_size",
-        f"lag(ret) OVER ({SERIES}) AS prev_ret",
-        f"lag(turnover) OVER ({SERIES}) AS prev_turnover",
-    ).where("log_size IS NOT NULL AND prev_ret IS NOT NULL")
-    fits = least_squares(exposures, "ret", ["log_size", "prev_ret", "prev_turnover"], ["date"])
-    terms = {
-        "intercept": "intercept",
-        "size_coef": "coefficients[0]",
-        "ret_coef": "coefficients[1]",
-        "turnover_coef": "coefficients[2]",
+    """Per date, the regression of returns on log size and on each stock's previous return and turnover.
+
+    The whole fit is null if it is not unique or if all returns are equal.
+    """
+    exposures = {
+        "size_coef": F.ln("weight"),
+        "ret_coef": F.lag("ret").over(daily_series()),
+        "turnover_coef": F.lag("turnover").over(daily_series()),
     }
-    return fits.where(f"rows >= {min_stocks}").selectExpr(
-        "date", "rows AS stocks", *(f"IF(r2 IS NULL, NULL, {term}) AS {name}" for name, term in terms.items()), "r2"
-    )
+    known = returns.withColumns(exposures).dropna(subset=list(exposures))
+    fits = least_squares(known, "ret", list(exposures), ["date"]).where(F.col("rows") >= min_stocks)
+    terms = {"intercept": F.col("intercept")} | {name: F.get("coefficients", n) for n, name in enumerate(exposures)}
+    explained = (F.when(F.isnotnull("r2"), term).alias(name) for name, term in terms.items())
+    return fits.select("date", F.col("rows").alias("stocks"), *explained, "r2")

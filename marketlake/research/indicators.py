@@ -8,66 +8,72 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import RUNNING, SERIES, WHOLE, exprs, named
-from marketlake.operators.actions import IS_DISTRIBUTION
+from marketlake.functions.windows import daily_series, running, whole
+from marketlake.operators.actions import is_distribution
 from marketlake.operators.asof import asof_join
 from marketlake.research.panels import adjusted_closes
 
 
 def rolling_indicators(history: DataFrame) -> DataFrame:
     """Moving averages over 5, 20 and 60 bars, bands of two standard deviations over 20, and the 250-bar high."""
+    series = daily_series()
 
-    def last_bars(count: int) -> str:
-        return f"OVER ({SERIES} ROWS {count - 1} PRECEDING)"
+    def last_bars(count: int) -> WindowSpec:
+        return series.rowsBetween(1 - count, Window.currentRow)
 
-    def full(aggregate: str, count: int) -> str:
-        return f"IF(row_number() OVER ({SERIES}) >= {count}, {aggregate}(adj_close) {last_bars(count)}, NULL)"
+    def once_full(aggregate: Column, count: int) -> Column:
+        return F.when(F.row_number().over(series) >= count, aggregate.over(last_bars(count)))
 
     # Spark rescans a sliding frame for every row, so the long frames are put together from short ones.
-    def pieces(column: str, length: int, total: int) -> list[str]:
-        return [f"lag({column}, {offset}) OVER ({SERIES})" for offset in range(0, total, length)]
-
-    short_frames = exprs(
-        ma5=full("avg", 5),
-        ma20=full("avg", 20),
-        spread=full("stddev_samp", 20),
-        high25=f"max(adj_close) {last_bars(25)}",
-    )
+    def pieces(column: str, length: int, total: int) -> list[Column]:
+        return [F.lag(column, offset).over(series) for offset in range(0, total, length)]
+
+    short_frames = {
+        "ma5": once_full(F.avg("adj_close"), 5),
+        "ma20": once_full(F.avg("adj_close"), 20),
+        "band": once_full(F.stddev_samp("adj_close"), 20) * 2,
+        "high25": F.max("adj_close").over(last_bars(25)),
+    }
     return (
         adjusted_closes(history)
         .withColumns(short_frames)
-        .selectExpr(
+        .select(
             "symbol",
             "date",
             "adj_close",
             "ma5",
             "ma20",
-            f"({' + '.join(pieces('ma20', 20, 60))}) / 3 AS ma60",
-            "ma20 + 2 * spread AS band_upper",
-            "ma20 - 2 * spread AS band_lower",
-            f"greatest({', '.join(pieces('high25', 25, 250))}) AS high250",
+            (sum(pieces("ma20", 20, 60)) / 3).alias("ma60"),
+            (F.col("ma20") + F.col("band")).alias("band_upper"),
+            (F.col("ma20") - F.col("band")).alias("band_lower"),
+            F.greatest(*pieces("high25", 25, 250)).alias("high250"),
         )
     )
 
 
 def max_drawdown(history: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from a peak, the dates of that peak, the trough and the recovery, and its growth."""
+    price, day = F.col("adj_close"), F.col("date")
+    fall = F.struct((price / F.col("peak") - 1).alias("change"), "date", "peak")
+    worst_peak, trough_date = F.col("worst.peak"), F.col("worst.date")
+
+    def first_date(condition: Column) -> Column:
+        return F.min(F.when((F.col("worst.change") < 0) & condition, day))
+
     return (
         adjusted_closes(history)
-        .selectExpr("symbol", "date", "adj_close", f"max(adj_close) OVER ({SERIES} {RUNNING}) AS peak")
-        .selectExpr("*", f"min(struct(adj_close / peak - 1 AS change, date, peak)) OVER ({SERIES} {WHOLE}) AS worst")
-        .selectExpr("*", "abs(worst.change) AS depth")
+        .withColumn("peak", F.max(price).over(running(daily_series())))
+        .withColumn("worst", F.min(fall).over(whole(daily_series())))
         .groupBy("symbol")
         .agg(
-            *named(
-                max_drawdown="max(depth)",
-                peak_date="min(date) FILTER (WHERE depth > 0 AND adj_close = worst.peak)",
-                trough_date="min(worst.date) FILTER (WHERE depth > 0)",
-                recovery_date="min(date) FILTER (WHERE depth > 0 AND date > worst.date AND adj_close >= worst.peak)",
-                growth="max_by(adj_close, date) / min_by(adj_close, date)",
-            )
+            F.max(F.abs("worst.change")).alias("max_drawdown"),
+            first_date(price == worst_peak).alias("peak_date"),
+            first_date(day == trough_date).alias("trough_date"),
+            first_date((day > trough_date) & (price >= worst_peak)).alias("recovery_date"),
+            (F.max_by(price, day) / F.min_by(price, day)).alias("growth"),
         )
     )
 
@@ -77,43 +83,44 @@ def dividend_yield(bars: DataFrame, actions: DataFrame, days: int = 365) -> Data
 
     The trailing sum changes only when a payment enters or leaves the span, so it is computed on those dates alone.
     """
-    changes = actions.where(f"{IS_DISTRIBUTION} AND c1 > 0").selectExpr(
-        "symbol",
-        f"""inline(array(struct(date, 1 AS payments, c1 / 10 AS cash),
-                         struct(date + {days} AS date, 0 AS payments, 0D AS cash)))""",
-    )
-    span = f"OVER ({SERIES} RANGE {days - 1} PRECEDING)"
-    trailing = changes.groupBy("symbol", "date").agg(
-        *named(payments=f"sum(sum(payments)) {span}", cash_per_share=f"sum(sum(cash)) {span}")
+    enters = F.struct("date", (F.col("c1") / 10).alias("cash"))
+    leaves = F.struct(F.date_add("date", days).alias("date"), F.lit(None).alias("cash"))
+    span = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(1 - days, Window.currentRow)
+    trailing = (
+        actions.where(is_distribution() & (F.col("c1") > 0))
+        .select("symbol", F.inline(F.array(enters, leaves)))
+        .groupBy("symbol", "date")
+        .agg(F.count("cash").alias("payments"), F.sum("cash").alias("cash_per_share"))
+        .withColumns({name: F.sum(name).over(span) for name in ("payments", "cash_per_share")})
     )
     return (
         asof_join(bars.select("symbol", "date", "close"), trailing)
         .fillna({"payments": 0, "cash_per_share": 0.0})
-        .selectExpr("* EXCEPT (close)", "IF(close > 0, cash_per_share / close, NULL) AS dividend_yield")
+        .withColumn("dividend_yield", F.when(F.col("close") > 0, F.col("cash_per_share") / F.col("close")))
+        .drop("close")
     )
 
 
 def limit_streaks(history: DataFrame, limit_pct: float = 9.9) -> DataFrame:
     """Each run of consecutive bars that moved by the limit in one direction, with the change on the bar after it."""
-    direction = f"CASE WHEN change_pct >= {limit_pct}D THEN 'up' WHEN change_pct <= -{limit_pct}D THEN 'down' END"
+    change = F.col("change_pct")
+    marks = {
+        "direction": F.when(change >= limit_pct, "up").when(change <= -limit_pct, "down"),
+        "number": F.row_number().over(daily_series()),
+        "next_change": F.lead(change).over(daily_series()),
+    }
+    # Within a run, a bar's number among all bars and its number among those of its direction rise together.
+    streak = F.col("number") - F.row_number().over(Window.partitionBy("symbol", "direction").orderBy("date"))
     return (
-        history.selectExpr(
-            "symbol",
-            "date",
-            f"{direction} AS direction",
-            f"row_number() OVER ({SERIES}) AS number",
-            f"lead(change_pct) OVER ({SERIES}) AS next_change",
-        )
-        .where("direction IS NOT NULL")
-        .selectExpr("*", "number - row_number() OVER (PARTITION BY symbol, direction ORDER BY date) AS streak")
+        history.withColumns(marks)
+        .where(F.isnotnull("direction"))
+        .withColumn("streak", streak)
         .groupBy("symbol", "direction", "streak")
         .agg(
-            *named(
-                start_date="min(date)",
-                end_date="max(date)",
-                bars="count(*)",
-                next_change_pct="max_by(next_change, date)",
-            )
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count("*").alias("bars"),
+            F.max_by("next_change", "date").alias("next_change_pct"),
         )
         .select("symbol", "start_date", "end_date", "direction", "bars", "next_change_pct")
     )

@@ -8,10 +8,10 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import SERIES, array_of, exprs, named
+from marketlake.functions.windows import daily_series
 from marketlake.operators.ranking import daily_median
 from marketlake.operators.regression import least_squares
 from marketlake.runtime import checkpoint, measured_checkpoint
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 RANGE_SPANS = (1, 5, 20)
 DIRECTION_LAGS = 5
-STYLE_TRAITS = {"mean_move": "avg(abs(ret))", "mean_turnover": "avg(turnover)", "log_size": "ln(avg(weight))"}
+STYLE_TRAITS = ("mean_move", "mean_turnover", "log_size")
 
 # Returns against the market are squashed at about this size, so that bad bars cannot dominate the fit.
 _USUAL_MOVE = 0.03
@@ -40,24 +40,24 @@ def forecast_volatility(history: DataFrame, split_date: date, model_folder: str)
     One model is fitted to the bars before `split_date` and saved as a table. The scores are the root mean squared
     errors, from that date on, of the forecast and of simply repeating the previous amplitude.
     """
-    inputs = {
-        f"mean{span}": f"avg(amplitude) OVER ({SERIES} ROWS BETWEEN {span} PRECEDING AND 1 PRECEDING)"
-        for span in RANGE_SPANS
-    }
+    series = daily_series()
+    inputs = {f"mean{span}": F.avg("amplitude").over(series.rowsBetween(-span, -1)) for span in RANGE_SPANS}
     examples = checkpoint(
         history.where("amplitude > 0")
-        .withColumns(exprs(**inputs, number=f"row_number() OVER ({SERIES})"))
-        .where(f"number > {max(RANGE_SPANS)}")
+        .withColumns(inputs | {"number": F.row_number().over(series)})
+        .where(F.col("number") > max(RANGE_SPANS))
         .select("symbol", "date", "amplitude", *inputs)
     )
     earlier, later = _split(examples, split_date)
     model = _saved(least_squares(earlier, "amplitude", list(inputs)), model_folder).first()
     terms = [weight * F.col(name) for weight, name in zip(model.coefficients or (), inputs)]
     predictions = later.withColumn("forecast", sum(terms, F.lit(model.intercept).cast("double")))
-    scores = predictions.selectExpr(
-        "sqrt(avg(pow(amplitude - forecast, 2))) AS forecast_error",
-        "sqrt(avg(pow(amplitude - mean1, 2))) AS repeat_error",
-    ).first()
+
+    def error_of(guess: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("amplitude") - F.col(guess), 2)))
+
+    errors = predictions.agg(error_of("forecast").alias("forecast_error"), error_of("mean1").alias("repeat_error"))
+    scores = errors.first()
     log.info("amplitude error from %s on: %s forecast, %s repeating the last", split_date, *scores)
     return Backtest(predictions.select("symbol", "date", "amplitude", "forecast"), scores.asDict())
 
@@ -65,13 +65,14 @@ def forecast_volatility(history: DataFrame, split_date: date, model_folder: str)
 def direction_examples(returns: DataFrame) -> DataFrame:
     """Each return with a `label`, 1 if it beat the date's median, and its stock's earlier such margins as `inputs`."""
     returns = checkpoint(returns.select("symbol", "date", "ret"))
-    lags = array_of(f"lag(margin, {lag}) OVER ({SERIES})" for lag in range(1, DIRECTION_LAGS + 1))
+    series, excess = daily_series(), F.col("ret") - F.col("median")
+    lags = F.array(*(F.lag("margin", lag).over(series) for lag in range(1, DIRECTION_LAGS + 1)))
     return (
         # The calendar bounds the medians.
         returns.join(F.broadcast(daily_median(returns, "ret")), "date")
-        .withColumns(exprs(label="CAST(ret > median AS INT)", margin=f"tanh((ret - median) / {_USUAL_MOVE}D)"))
-        .selectExpr("symbol", "date", "label", f"{lags} AS inputs")
-        .where(f"inputs[{DIRECTION_LAGS - 1}] IS NOT NULL")
+        .withColumns({"label": (excess > 0).cast("int"), "margin": F.tanh(excess / _USUAL_MOVE)})
+        .select("symbol", "date", "label", lags.alias("inputs"))
+        .where(F.get("inputs", DIRECTION_LAGS - 1).isNotNull())
     )
 
 
@@ -89,8 +90,8 @@ def predict_direction(returns: DataFrame, split_date: date, model_folder: str) -
     """
     examples, labels = measured_checkpoint(
         direction_examples(returns),
-        earlier=f"collect_set(IF(date < DATE '{split_date}', label, NULL))",
-        later=f"collect_set(IF(date >= DATE '{split_date}', label, NULL))",
+        earlier=F.collect_set(F.when(F.col("date") < split_date, F.col("label"))),
+        later=F.collect_set(F.when(F.col("date") >= split_date, F.col("label"))),
     )
     earlier, later = _split(examples, split_date)
     if len(labels.earlier) < 2:
@@ -113,13 +114,10 @@ def style_clusters(
     `centre` together with the `means` and `spreads` that standardize the traits.
     """
     stocks, scaling = measured_checkpoint(
-        returns.where("weight > 0")
-        .groupBy("symbol")
-        .agg(*named(**STYLE_TRAITS, days="count(*)"))
-        .where(f"days >= {min_days}"),
-        stocks="count(*)",
-        means=array_of(f"avg({trait})" for trait in STYLE_TRAITS),
-        spreads=array_of(f"stddev_pop({trait})" for trait in STYLE_TRAITS),
+        _style_traits(returns).where(F.col("days") >= min_days),
+        stocks=F.count("*"),
+        means=F.array(*map(F.avg, STYLE_TRAITS)),
+        spreads=F.array(*map(F.stddev_pop, STYLE_TRAITS)),
     )
     standardized = [
         (F.col(trait) - mean) / spread if spread else F.lit(0.0)
@@ -133,19 +131,27 @@ def style_clusters(
 
     axes = range(len(STYLE_TRAITS))
     centres = grouped.groupBy("style").agg(
-        *named(
-            centre=array_of(f"avg(point[{axis}])" for axis in axes),
-            means=F.lit(scaling.means).cast("array<double>"),
-            spreads=F.lit(scaling.spreads).cast("array<double>"),
-        )
+        F.array(*(F.avg(F.get("point", axis)) for axis in axes)).alias("centre"),
+        F.lit(scaling.means).cast("array<double>").alias("means"),
+        F.lit(scaling.spreads).cast("array<double>").alias("spreads"),
     )
-    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)
+    distance = F.sqrt(sum(F.pow(F.get("point", axis) - F.get("centre", axis), 2) for axis in axes))
     with_centres = grouped.join(F.broadcast(_saved(centres, model_folder)), "style")
-    return with_centres.selectExpr("symbol", *STYLE_TRAITS, "style", f"sqrt({squares}) AS distance")
+    return with_centres.select("symbol", *STYLE_TRAITS, "style", distance.alias("distance"))
+
+
+def _style_traits(returns: DataFrame) -> DataFrame:
+    stocks = returns.where("weight > 0").groupBy("symbol")
+    return stocks.agg(
+        F.avg(F.abs("ret")).alias("mean_move"),
+        F.avg("turnover").alias("mean_turnover"),
+        F.ln(F.avg("weight")).alias("log_size"),
+        F.count("*").alias("days"),
+    )
 
 
 def _split(examples: DataFrame, split_date: date) -> tuple[DataFrame, DataFrame]:
-    return examples.where(f"date < DATE '{split_date}'"), examples.where(f"date >= DATE '{split_date}'")
+    return examples.where(F.col("date") < split_date), examples.where(F.col("date") >= split_date)
 
 
 def _with_features(rows: DataFrame, array: str) -> DataFrame:

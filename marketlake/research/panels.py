@@ -1,10 +1,11 @@
 """The panels that research starts from: returns, weekly and monthly bars, and a calendar-aligned panel."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import SERIES, named
+from marketlake.functions.windows import daily_series
+from marketlake.operators.bars import roll_up
 from marketlake.operators.calendar import on_trading_days
-from marketlake.operators.intraday import roll_up
 from marketlake.schemas import PRICES
 
 
@@ -14,15 +15,20 @@ def daily_returns(history: DataFrame) -> DataFrame:
     A symbol's first bar has none, nor has a bar whose close, previous close or restated close is not positive.
     """
     return (
-        history.selectExpr("*", f"lag(floatmv, 1, 0D) OVER ({SERIES}) AS weight")
+        history.withColumn("weight", F.lag("floatmv", 1, 0.0).over(daily_series()))
         .where("prev_date IS NOT NULL AND close > 0 AND prev_close > 0 AND preclose > 0")
-        .selectExpr("*", "try_divide(close, preclose) - 1 AS ret")
+        .withColumn("ret", F.try_divide("close", "preclose") - 1)
     )
 
 
+def weighted_return() -> Column:
+    """The aggregate for the value-weighted mean of returns whose weights are positive."""
+    return F.expr("sum(ret * weight) / sum(weight)")
+
+
 def adjusted_closes(history: DataFrame) -> DataFrame:
     """The bars whose backward-adjusted close `adj_close` is positive."""
-    return history.selectExpr("*", "close * hfq_factor AS adj_close").where("adj_close > 0")
+    return history.withColumn("adj_close", _adjusted("close")).where("adj_close > 0")
 
 
 def return_series(returns: DataFrame) -> DataFrame:
@@ -30,44 +36,42 @@ def return_series(returns: DataFrame) -> DataFrame:
 
     The calendar bounds the arrays: a century of trading makes 25,000 elements.
     """
-    series = "sort_array(collect_list(struct(unix_date(date) AS day, ret)))"
-    ordered = returns.groupBy("symbol").agg(*named(series=series))
-    return ordered.selectExpr("symbol", "series.day AS days", "series.ret AS rets")
+    series = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("days"), F.col("ret").alias("rets"))))
+    return returns.groupBy("symbol").agg(series.alias("series")).select("symbol", "series.days", "series.rets")
 
 
-def period_bars(history: DataFrame) -> DataFrame:
-    """Weekly and monthly bars from the backward-adjusted daily bars with a positive close."""
-    periods = """inline(array(struct('week' AS period, date - weekday(date) AS period_start),
-                              struct('month' AS period, trunc(date, 'month') AS period_start)))"""
+def period_bars(history: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> DataFrame:
+    """Bars per week, month, quarter or year from the backward-adjusted daily bars with a positive close."""
+    starts = (F.struct(F.lit(name).alias("period"), F.trunc("date", name).alias("period_start")) for name in periods)
     return (
         history.where("close > 0")
-        .selectExpr("symbol", "date", "volume", "amount", *(f"{price} * hfq_factor AS {price}" for price in PRICES))
-        .selectExpr("*", periods)
+        .withColumns({price: _adjusted(price) for price in PRICES})
+        .select("*", F.inline(F.array(*starts)))
         .groupBy("symbol", "period", "period_start")
-        .agg(*named(**roll_up("date"), bars="count(*)", last_date="max(date)"))
-        .selectExpr("symbol", "period", "period_start", *PRICES, "volume", "amount", "bars", "last_date")
+        .agg(*roll_up("date"), F.count("*").alias("bars"), F.max("date").alias("last_date"))
+        .select("symbol", "period", "period_start", *PRICES, "volume", "amount", "bars", "last_date")
     )
 
 
 def calendar_panel(history: DataFrame, holidays: DataFrame) -> DataFrame:
     """One row per symbol and trading day of its life, carrying the adjusted close through days without a bar."""
-    days = (
+    carried_days = F.coalesce(F.datediff(F.lead("date").over(daily_series()), "date") - 1, F.lit(0))
+    is_filled = F.col("age") > 0
+    return (
         history.where("close > 0")
-        .selectExpr(
+        .withColumn("carried_days", carried_days)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "carried_days")))
+        .select(
             "symbol",
-            "date AS bar_date",
-            "close * hfq_factor AS adj_close",
-            "volume",
-            f"coalesce(lead(date) OVER ({SERIES}) - 1, date) AS carried_to",
-        )
-        .selectExpr("*", "explode(sequence(0, datediff(carried_to, bar_date))) AS age")
-        .selectExpr(
-            "symbol",
-            "bar_date + age AS date",
-            "bar_date",
-            "adj_close",
-            "IF(age > 0, 0, volume) AS volume",
-            "age > 0 AS filled",
+            F.date_add("date", "age").alias("date"),
+            F.col("date").alias("bar_date"),
+            _adjusted("close").alias("adj_close"),
+            F.when(is_filled, 0).otherwise(F.col("volume")).alias("volume"),
+            is_filled.alias("filled"),
         )
+        .transform(on_trading_days, holidays)
     )
-    return on_trading_days(days, holidays)
+
+
+def _adjusted(price: str) -> Column:
+    return F.col(price) * F.col("hfq_factor")

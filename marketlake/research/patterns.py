@@ -10,13 +10,12 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import exprs
 from marketlake.operators.ranking import top_rows
 from marketlake.research.panels import return_series
-from marketlake.runtime import checkpoint, measured_checkpoint
+from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint
 
 # The cap keeps the directions, which every task receives, under a megabyte. Full cells are split, never cut.
 _MAX_CELLS = 4096
@@ -33,8 +32,8 @@ def similar_patterns(
     More `probes`, the cells searched per stock, find the truly nearest more often. A stock whose cells hold too
     few patterns is compared with all of them, so it always gets `matches` if that many exist.
     """
-    series, counted = measured_checkpoint(return_series(returns).where(f"size(rets) >= {length}"), stocks="count(*)")
-    cells = min(max(ceil(sqrt(probes * counted.stocks)), 1), _MAX_CELLS)
+    series, stocks = counted_checkpoint(return_series(returns).where(F.size("rets") >= length))
+    cells = min(max(ceil(sqrt(probes * stocks)), 1), _MAX_CELLS)
     directions = np.random.default_rng(seed).normal(size=(length, cells))
     directions /= np.linalg.norm(directions, axis=0)
 
@@ -48,18 +47,17 @@ def similar_patterns(
         nearest = np.argsort(-_matrix(patterns, length) @ directions, axis=1, kind="stable")[:, :probes]
         return pa.array(list(nearest), pa.list_(pa.int32()))
 
+    latest = F.slice("rets", -length, length)
     filed = checkpoint(
-        series.selectExpr("*", f"slice(rets, -{length}, {length}) AS latest").withColumns(
-            {"cells": cell_of_each_pattern("rets"), "probed": nearest_cells("latest")}
-        )
+        series.withColumns({"latest": latest, "cells": cell_of_each_pattern("rets"), "probed": nearest_cells(latest)})
     )
-    found, full = measured_checkpoint(_search(filed, filed, length, matches), stocks=f"count_if(position = {matches})")
-    if full.stocks == counted.stocks:
+    is_last_match = F.col("position") == matches
+    found, served = measured_checkpoint(_search(filed, filed, length, matches), stocks=F.count_if(is_last_match))
+    if served.stocks == stocks:
         return found
-    served = found.where(f"position = {matches}").select("symbol")
-    short = filed.select("symbol", "latest").join(served, "symbol", "left_anti")
-    everywhere = short.selectExpr("*", f"sequence(0, {cells - 1}) AS probed")
-    return found.join(served, "symbol", "left_semi").unionByName(_search(filed, everywhere, length, matches))
+    complete = found.where(is_last_match).select("symbol")
+    short = filed.join(complete, "symbol", "left_anti").withColumn("probed", _numbers_below(F.lit(cells)))
+    return found.join(complete, "symbol", "left_semi").unionByName(_search(filed, short, length, matches))
 
 
 def _search(filed: DataFrame, askers: DataFrame, length: int, matches: int) -> DataFrame:
@@ -70,51 +68,51 @@ def _search(filed: DataFrame, askers: DataFrame, length: int, matches: int) -> D
         return pa.table(
             {
                 "symbol": asking["symbol"].take(asker),
-                "match_symbol": offered["symbol"].take(pattern),
-                "day": offered["day"].take(pattern),
+                "match_symbol": offered["match_symbol"].take(pattern),
+                "match_end": offered["match_end"].take(pattern),
                 "distance": distance,
             }
         )
 
-    def shards(rows: DataFrame, cells: str, name: str, per_task: int) -> DataFrame:
-        counted = rows.selectExpr(f"explode({cells}) AS cell").groupBy("cell")
-        return counted.agg(F.expr(f"ceil(count(*) / {per_task}) AS {name}"))
+    def tasks_per_cell(rows: DataFrame, cells: str, name: str, per_task: int) -> DataFrame:
+        entries = rows.select(F.explode(cells).alias("cell"))
+        return entries.groupBy("cell").agg(F.ceil(F.count("*") / per_task).alias(name))
 
-    # One row per cell at most.
+    # There is one row per cell at most.
     grid = F.broadcast(
-        shards(filed, "cells", "grid_columns", _PATTERNS_PER_TASK).join(
-            shards(askers, "probed", "grid_rows", _ASKERS_PER_TASK), "cell"
+        tasks_per_cell(filed, "cells", "grid_columns", _PATTERNS_PER_TASK).join(
+            tasks_per_cell(askers, "probed", "grid_rows", _ASKERS_PER_TASK), "cell"
         )
     )
+    task = ["cell", "grid_row", "grid_column"]
     asking = (
-        askers.selectExpr("symbol", "latest AS pattern", "explode(probed) AS cell")
+        askers.select("symbol", F.col("latest").alias("pattern"), F.explode("probed").alias("cell"))
         .join(grid, "cell")
-        .selectExpr(
-            "symbol",
-            "pattern",
-            "cell",
-            "pmod(xxhash64(symbol), grid_rows) AS grid_row",
-            "explode(sequence(0, grid_columns - 1)) AS grid_column",
-        )
+        .withColumn("grid_row", F.pmod(F.xxhash64("symbol"), "grid_rows"))
+        .withColumn("grid_column", F.explode(_numbers_below(F.col("grid_columns"))))
+        .select(*task, "symbol", "pattern")
     )
     offered = (
-        filed.selectExpr("symbol", "days", "rets", "posexplode(cells) AS (start, cell)")
-        .withColumns(exprs(day=f"days[start + {length - 1}]", pattern=f"slice(rets, start + 1, {length})"))
-        .join(grid, "cell")
-        .selectExpr(
-            "symbol AS symbol",
-            "day",
-            "pattern",
+        filed.select("symbol", "days", "rets", F.posexplode("cells").alias("start", "cell"))
+        .select(
+            F.col("symbol").alias("match_symbol"),
+            F.date_from_unix_date(F.get("days", F.col("start") + (length - 1))).alias("match_end"),
+            F.slice("rets", F.col("start") + 1, length).alias("pattern"),
             "cell",
-            "explode(sequence(0, grid_rows - 1)) AS grid_row",
-            "pmod(xxhash64(symbol, day), grid_columns) AS grid_column",
         )
+        .join(grid, "cell")
+        .withColumn("grid_row", F.explode(_numbers_below(F.col("grid_rows"))))
+        .withColumn("grid_column", F.pmod(F.xxhash64("match_symbol", "match_end"), "grid_columns"))
+        .select(*task, "match_symbol", "match_end", "pattern")
     )
-    task = ["cell", "grid_row", "grid_column"]
-    schema = "symbol string, match_symbol string, day int, distance double"
-    candidates = asking.groupBy(*task).cogroup(offered.groupBy(*task)).applyInArrow(nearest, schema)
-    best = top_rows(candidates, ["symbol"], ["distance", "match_symbol", "day"], matches, "position")
-    return best.selectExpr("symbol", "position", "match_symbol", "date_from_unix_date(day) AS match_end", "distance")
+    schema = "symbol string, match_symbol string, match_end date, distance double"
+    candidates = asking.groupBy(task).cogroup(offered.groupBy(task)).applyInArrow(nearest, schema)
+    best = top_rows(candidates, ["symbol"], ["distance", "match_symbol", "match_end"], matches, "position")
+    return best.select("symbol", "position", "match_symbol", "match_end", "distance")
+
+
+def _numbers_below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
 def _nearest_patterns(
@@ -124,7 +122,7 @@ def _nearest_patterns(
     questions, patterns = (_matrix(side["pattern"].combine_chunks(), length) for side in (asking, offered))
     if not (len(questions) and len(patterns)):
         return np.empty(0, int), np.empty(0, int), np.empty(0)
-    symbols = pa.concat_arrays([*asking["symbol"].chunks, *offered["symbol"].chunks]).dictionary_encode()
+    symbols = pa.concat_arrays([*asking["symbol"].chunks, *offered["match_symbol"].chunks]).dictionary_encode()
     asked_by, owned_by = np.split(symbols.indices.to_numpy(), [len(questions)])
     half_norms = (patterns**2).sum(axis=1) / 2
     keep, step = min(matches, len(patterns)), max(_DISTANCES_AT_ONCE // len(patterns), 1)

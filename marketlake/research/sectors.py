@@ -7,36 +7,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import exprs, named, rounded
+from marketlake.functions.rounding import rounded
+from marketlake.functions.windows import running
+from marketlake.research.panels import weighted_return
 
 
 def sector_index(returns: DataFrame, members: DataFrame, base_level: float = 1000) -> DataFrame:
     """Per sector and date, its members' value-weighted and plain mean return, and the weighted index level."""
-    daily = (
-        returns.where("weight > 0")
-        .join(members.withColumnRenamed("stock_symbol", "symbol"), "symbol")
+    growth = F.product(F.col("weighted_ret") + 1).over(running(Window.partitionBy("block_code").orderBy("date")))
+    return (
+        _member_returns(returns.where("weight > 0"), members)
         .groupBy("block_code", "date")
-        .agg(*named(members="count(*)", weighted_ret="sum(ret * weight) / sum(weight)", equal_ret="avg(ret)"))
+        .agg(F.count("*").alias("members"), weighted_return().alias("weighted_ret"), F.avg("ret").alias("equal_ret"))
+        .withColumn("level", growth * base_level)
     )
-    growth = F.product(F.expr("1 + weighted_ret")).over(Window.partitionBy("block_code").orderBy("date"))
-    return daily.withColumn("level", base_level * growth)
 
 
 def sector_rotation(returns: DataFrame, membership_history: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each sector's weekly growth from the members it had at the time, and its rank among sectors of its type."""
-    rank = f"row_number() OVER (PARTITION BY block_type, week_start ORDER BY {rounded('growth', 9)} DESC, block_code)"
-    weeks = "OVER (PARTITION BY block_code ORDER BY week_start)"
-    previous_position = f"IF(lag(week_start) {weeks} = week_start - 7, lag(position) {weeks}, NULL)"
+    best_first = Window.partitionBy("block_type", "week_start").orderBy(rounded("growth", 9).desc(), "block_code")
+    weeks = Window.partitionBy("block_code").orderBy("week_start")
+    was_ranked_last_week = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
     return (
-        returns.join(membership_history.withColumnRenamed("stock_symbol", "symbol"), "symbol")
+        _member_returns(returns, membership_history)
         .where("valid_from <= date AND (valid_to IS NULL OR valid_to > date)")
         .groupBy("block_code", "date")
-        .agg(*named(growth="1 + avg(ret)"))
-        .groupBy("block_code", *named(week_start="date - weekday(date)"))
+        .agg((F.avg("ret") + 1).alias("growth"))
+        .groupBy("block_code", F.trunc("date", "week").alias("week_start"))
         .agg(F.product("growth").alias("growth"))
-        .join(sectors.select("block_code", "block_type"), "block_code")
-        .selectExpr("block_code", "week_start", "block_type", "growth", f"{rank} AS position")
-        .selectExpr("*", f"{previous_position} AS previous_position")
+        .join(sectors, "block_code")
+        .select("block_code", "week_start", "block_type", "growth", F.row_number().over(best_first).alias("position"))
+        .withColumn("previous_position", F.when(was_ranked_last_week, F.lag("position").over(weeks)))
     )
 
 
@@ -46,33 +47,32 @@ def sector_overlap(members: DataFrame) -> DataFrame:
     Each batch of stocks multiplies its membership matrix by itself, so pairs are counted without being listed per
     stock. The length of the sector list bounds both a stock's sectors and that product.
     """
-
-    def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch["sectors"].flatten().dictionary_encode()
-            matrix = np.zeros((len(batch), len(codes.dictionary)))
-            matrix[batch["sectors"].value_parent_indices(), codes.indices] = 1
-            shared = matrix.T @ matrix
-            a, b = shared.nonzero()
-            yield pa.record_batch(
-                {
-                    "block_a": codes.dictionary.take(a),
-                    "block_b": codes.dictionary.take(b),
-                    "shared": shared[a, b].astype(np.int64),
-                }
-            )
-
-    def size_of(side: str) -> str:
-        return f"max(shared) OVER (PARTITION BY block_{side}) AS size_{side}"
-
+    # A sector shares the most with itself, namely all its members.
+    sizes = [F.max("shared").over(Window.partitionBy(f"block_{side}")).alias(f"size_{side}") for side in "ab"]
+    shared, size_a, size_b = F.col("shared"), F.col("size_a"), F.col("size_b")
     return (
         members.groupBy("stock_symbol")
-        .agg(*named(sectors="collect_list(block_code)"))
-        .mapInArrow(count_shared, "block_a string, block_b string, shared bigint")
+        .agg(F.collect_list("block_code").alias("sectors"))
+        .mapInArrow(_count_shared, "block_a string, block_b string, shared bigint")
         .groupBy("block_a", "block_b")
-        .agg(*named(shared="sum(shared)"))
-        # A sector shares the most with itself, namely all its members.
-        .selectExpr("block_a", "block_b", size_of("a"), size_of("b"), "shared")
+        .agg(F.sum(shared).alias("shared"))
+        .select("block_a", "block_b", *sizes, "shared")
         .where("block_a < block_b")
-        .withColumns(exprs(jaccard="shared / (size_a + size_b - shared)", containment="shared / least(size_a, size_b)"))
+        .withColumns({"jaccard": shared / (size_a + size_b - shared), "containment": shared / F.least(size_a, size_b)})
     )
+
+
+def _member_returns(returns: DataFrame, members: DataFrame) -> DataFrame:
+    """Both sides grow with the market, so neither is broadcast. Returns arrive partitioned and sorted by symbol."""
+    return returns.join(members.withColumnRenamed("stock_symbol", "symbol").hint("merge"), "symbol")
+
+
+def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sectors = batch["sectors"].flatten().dictionary_encode()
+        codes = sectors.dictionary
+        membership = np.zeros((len(batch), len(codes)))
+        membership[batch["sectors"].value_parent_indices(), sectors.indices] = 1
+        shared = (membership.T @ membership).astype(np.int64)
+        a, b = shared.nonzero()
+        yield pa.record_batch({"block_a": codes.take(a), "block_b": codes.take(b), "shared": shared[a, b]})

@@ -7,11 +7,11 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.errors import MarketLakeError
 from marketlake.folders import Folder
-from marketlake.functions.expressions import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A daily run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operator costs more than running a small micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -43,13 +45,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Row]:
-    """As `checkpoint`, together with small aggregates such as `rows="count(*)"` that are taken in the same pass."""
+def measured_checkpoint(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """As `checkpoint`, together with some small aggregates over the rows that are taken in the same pass."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, *named(**aggregates)))
+    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return saved, Row(**observation.get)
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """As `checkpoint`, together with the number of rows."""
+    saved, found = measured_checkpoint(rows, rows=F.count("*"))
+    return saved, found.rows
+
+
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together and return their results. All finish before any error is raised."""
     if len(calls) < 2:

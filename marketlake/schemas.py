@@ -37,11 +37,6 @@ class Table:
         """The column names."""
         return list(self.types)
 
-    @property
-    def partition(self) -> str:
-        """SQL for the year or the date that names a row's partition."""
-        return {"year": f"year({self.time})", "day": f"CAST({self.time} AS DATE)", None: "'all'"}[self.period]
-
     @property
     def members(self) -> tuple["Table", ...]:
         """The stored tables that this one stands for."""

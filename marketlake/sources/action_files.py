@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.binary import decipher_records, record_layout, zip_members
-from marketlake.functions.expressions import exprs
+from marketlake.functions.binary import decipher_records, read_uint32, record_layout, zip_members
 from marketlake.functions.symbols import resolve_code
 from marketlake.functions.times import integer_date
 from marketlake.operators.ranking import numbered
 from marketlake.schemas import CORPORATE_ACTIONS
-from marketlake.sources.archives import IS_ACTION_ARCHIVE
+from marketlake.sources.archives import is_action_archive
 from marketlake.sources.files import split_records
 
 ACTION_MEMBER = "gbbq"
@@ -30,20 +29,22 @@ _COUNT_BYTES = 4
 
 def action_files(archives: DataFrame) -> DataFrame:
     """One row per action archive: its path, the action file's `content`, and the `fault` that rules it out, if any."""
-    opened = archives.where(IS_ACTION_ARCHIVE).select("path", F.inline_outer(zip_members("content", ACTION_MEMBER)))
-    return opened.selectExpr(
-        "path",
-        "content",
-        f"""CASE WHEN member IS NULL THEN 'missing_member'
-                 WHEN content IS NULL THEN 'corrupt_archive'
-                 WHEN length(content) < {_COUNT_BYTES} THEN 'bad_length' END AS fault""",
+    fault = (
+        F.when(F.isnull("member"), "missing_member")
+        .when(F.isnull("content"), "corrupt_archive")
+        .when(F.length("content") < _COUNT_BYTES, "bad_length")
+    )
+    return (
+        archives.where(is_action_archive())
+        .select("path", F.inline_outer(zip_members("content", ACTION_MEMBER)))
+        .withColumn("fault", fault)
     )
 
 
 def action_file_faults(files: DataFrame) -> DataFrame:
     """The action archives that give nothing, as (path, member, reason)."""
-    member = f"IF(fault = 'corrupt_archive', '', '{ACTION_MEMBER}')"
-    return files.where("fault IS NOT NULL").selectExpr("path", f"{member} AS member", "fault AS reason")
+    member = F.coalesce("member", F.lit(ACTION_MEMBER))
+    return files.where(F.isnotnull("fault")).select("path", member.alias("member"), F.col("fault").alias("reason"))
 
 
 def action_records(files: DataFrame, cipher_table: bytes) -> DataFrame:
@@ -51,16 +52,13 @@ def action_records(files: DataFrame, cipher_table: bytes) -> DataFrame:
 
     A file is read as far as its count says, or to its last complete record.
     """
-    count_digits = ", ".join(f"hex(substring(content, {byte}, 1))" for byte in range(_COUNT_BYTES, 0, -1))
-    counted_bytes = f"CAST(conv(concat({count_digits}), 16, 10) AS BIGINT) * {ACTION_RECORD.itemsize}"
-    body = f"substring(content, {_COUNT_BYTES + 1}, CAST(least({counted_bytes}, length(content)) AS INT))"
-    bodies = files.selectExpr("path", f"IF(fault IS NULL, {body}, NULL) AS content")
+    counted_bytes = F.least(read_uint32("content", 0) * ACTION_RECORD.itemsize, F.length("content")).cast("int")
+    body = F.when(F.isnull("fault"), F.substring("content", _COUNT_BYTES + 1, counted_bytes))
     clear = decipher_records("content", cipher_table, ACTION_RECORD.itemsize, ENCIPHERED_BLOCKS)
     return (
-        split_records(bodies, ACTION_RECORD, clear)
-        .withColumns(exprs(symbol=resolve_code("code"), date=integer_date("day")))
-        .where("symbol IS NOT NULL AND date IS NOT NULL")
-        .withColumns(exprs(symbol="substring_index(symbol, chr(0), 1)"))
+        split_records(files.select("path", body.alias("content")), ACTION_RECORD, clear)
+        .withColumns({"symbol": resolve_code(F.substring_index("code", "\0", 1)), "date": integer_date("day")})
+        .dropna(subset=["symbol", "date"])
         .drop("code", "day")
     )
 
@@ -68,4 +66,4 @@ def action_records(files: DataFrame, cipher_table: bytes) -> DataFrame:
 def read_corporate_actions(files: DataFrame, cipher_table: bytes) -> DataFrame:
     """The edition that the action files hold together, with `seq` counting from 0 by path, then position."""
     records = numbered(action_records(files, cipher_table), ["path", "position"], "number")
-    return records.withColumns(exprs(seq="number - 1")).selectExpr(*CORPORATE_ACTIONS.columns)
+    return records.withColumn("seq", F.col("number") - 1).select(CORPORATE_ACTIONS.columns)

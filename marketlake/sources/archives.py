@@ -1,29 +1,34 @@
 """Landed zip archives: `YYYYMMDDday.zip` holds a day's snapshots and `gbbq.zip` corporate actions and holidays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.binary import is_intact_zip, zip_members
-from marketlake.functions.expressions import named
+from marketlake.functions.binary import ANY_NAME, is_intact_zip, zip_members
 from marketlake.functions.times import real_date
-from marketlake.sources.files import FILE_NAME
+from marketlake.sources.files import file_name
 
-IS_ACTION_ARCHIVE = f"{FILE_NAME} = 'gbbq.zip'"
+ACTION_ARCHIVE = "gbbq.zip"
+
+_DAY_ARCHIVE_NAME = r"\A([0-9]{8})day\.zip\z"
+
+
+def is_action_archive() -> Column:
+    """Whether an archive holds corporate actions, going by its `path`."""
+    return file_name() == ACTION_ARCHIVE
 
 
 def day_archives(archives: DataFrame) -> DataFrame:
     """The archives that are named for a real day, with that `archive_date`. None is opened."""
-    dated = archives.where(rf"{FILE_NAME} RLIKE r'\A[0-9]{{8}}day\.zip\z'")
-    return dated.withColumn("archive_date", real_date(f"left({FILE_NAME}, 8)")).where("archive_date IS NOT NULL")
+    archive_date = real_date(F.regexp_extract(file_name(), _DAY_ARCHIVE_NAME, 1))
+    return archives.withColumn("archive_date", archive_date).where(F.isnotnull("archive_date"))
 
 
-def unzip(archives: DataFrame, wanted: str = "(?s).*") -> DataFrame:
-    """One row per file whose name matches `wanted`: the archive's other columns, `member` and its `content`.
+def unzip(archives: DataFrame, wanted: str = ANY_NAME) -> DataFrame:
+    """One row per file whose name matches `wanted`, as (path, member, content).
 
     A null or damaged archive gives one row with an empty member name and null content.
     """
-    kept = [name for name in archives.columns if name != "content"]
-    return archives.select(*kept, F.inline(zip_members("content", wanted)))
+    return archives.select("path", F.inline(zip_members("content", wanted)))
 
 
 def unpack_members(archives: DataFrame) -> DataFrame:
@@ -32,21 +37,24 @@ def unpack_members(archives: DataFrame) -> DataFrame:
     Inner zips are not listed. Those of action archives are opened one level deep, and their files named
     `<inner zip>/<file>`. A damaged archive gives one row with the status corrupt.
     """
-    is_zip = "lower(right(member, 4)) = '.zip'"
-    is_opened = f"{is_zip} AND {IS_ACTION_ARCHIVE}"
-    inner_files = "filter(inner, file -> file.content IS NOT NULL)"
-    renamed = f"transform({inner_files}, file -> struct(member || '/' || file.member AS member, file.content))"
+    is_zip = F.lower("member").endswith(".zip")
+    is_opened = is_zip & is_action_archive()
+
+    def under_outer_name(file: Column) -> Column:
+        return file.withField("member", F.concat_ws("/", "member", file["member"]))
+
+    inner_files = F.transform(F.filter("inner", lambda file: file["content"].isNotNull()), under_outer_name)
     return (
-        unzip(archives.select("path", "content"))
-        .withColumn("inner", zip_members(f"IF({is_opened}, content, NULL)"))
-        .selectExpr("path", f"inline(IF({is_opened}, {renamed}, array(struct(member, content))))")
-        .where(f"NOT {is_zip}")
-        .selectExpr(
+        unzip(archives)
+        .withColumn("inner", zip_members(F.when(is_opened, F.col("content"))))
+        .select("path", F.inline(F.when(is_opened, inner_files).otherwise(F.array(F.struct("member", "content")))))
+        .where(~is_zip)
+        .select(
             "path",
             "member",
-            "IF(content IS NULL, 'corrupt', 'ok') AS status",
-            "CAST(length(content) AS BIGINT) AS size",
-            "sha2(content, 256) AS sha256",
+            F.when(F.isnull("content"), "corrupt").otherwise("ok").alias("status"),
+            F.length("content").cast("bigint").alias("size"),
+            F.sha2("content", 256).alias("sha256"),
             "content",
         )
     )
@@ -54,5 +62,8 @@ def unpack_members(archives: DataFrame) -> DataFrame:
 
 def deliveries(dated_archives: DataFrame) -> DataFrame:
     """Per archive date, how many day archives landed and how many of them are intact."""
-    checked = dated_archives.select(*named(date="archive_date", intact=is_intact_zip("content")))
-    return checked.groupBy("date").agg(*named(archives="count(*)", readable="count_if(intact)"))
+    return (
+        dated_archives.withColumn("is_intact", is_intact_zip("content"))
+        .groupBy(F.col("archive_date").alias("date"))
+        .agg(F.count("*").alias("archives"), F.count_if("is_intact").alias("readable"))
+    )

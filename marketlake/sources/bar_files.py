@@ -5,13 +5,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.binary import pack_records, record_layout, unpack_records
-from marketlake.functions.expressions import exprs, named, nearest_integer
+from marketlake.functions.binary import pack_records, read_uint32, record_layout
+from marketlake.functions.columns import lookup
+from marketlake.functions.rounding import nearest_integer
 from marketlake.functions.symbols import price_scale
 from marketlake.functions.times import date_number, integer_date, minute_of_day, packed_date, packed_timestamp
 from marketlake.operators.ranking import top_rows
 from marketlake.schemas import DAILY_BARS, MINUTE_BARS, PRICES
-from marketlake.sources.files import FILE_NAME, split_records
+from marketlake.sources.files import file_name, split_records
 
 Kind = Literal["day", "minute"]
 
@@ -28,67 +29,64 @@ BAR_RECORD = record_layout(
     volume=(24, "u4"),
     flag=(28, "u4"),
 )
-# With this flag a day record counts shares. With any other it counts lots of 100, the odd shares in the low byte.
+# With this flag a day record counts shares. With any other it counts lots, and the odd shares are in the low byte.
 PLAIN_VOLUME = 0x10000
+LOT = 100
 FIRST_YEAR = 1900
 
-_BAR_FILE_NAME = r"\A((?:sh|sz|bj)[0-9]+)\.(day|01)\z"
-_RECORD = f"struct({', '.join(BAR_RECORD.names)})"
-_LARGEST_FIELD = 2**32 - 1
+_BAR_FILE_NAME = r"\A(?:sh|sz|bj)[0-9]+\.(day|01)\z"
+_KINDS = {"day": "day", "01": "minute"}
+_HALF_WORD = 2**16
+_WORD = 2**32
 
 
 def scan_bar_files(files: DataFrame) -> DataFrame:
     """Every file with its `symbol`, `kind` and `status`: ignored, unreadable, empty, bad_length or ok."""
-    suffix = f"regexp_extract({FILE_NAME}, r'{_BAR_FILE_NAME}', 2)"
-    return files.selectExpr(
-        "path",
-        f"nullif(regexp_extract({FILE_NAME}, r'{_BAR_FILE_NAME}', 1), '') AS symbol",
-        f"CASE {suffix} WHEN 'day' THEN 'day' WHEN '01' THEN 'minute' END AS kind",
-        "content",
-    ).selectExpr(
-        "*",
-        f"""CASE WHEN kind IS NULL THEN 'ignored'
-                 WHEN content IS NULL THEN 'unreadable'
-                 WHEN length(content) = 0 THEN 'empty'
-                 WHEN length(content) % {BAR_RECORD.itemsize} != 0 THEN 'bad_length'
-                 ELSE 'ok' END AS status""",
+    length = F.length("content")
+    status = (
+        F.when(F.isnull("kind"), "ignored")
+        .when(length.isNull(), "unreadable")
+        .when(length == 0, "empty")
+        .when(length % BAR_RECORD.itemsize != 0, "bad_length")
+        .otherwise("ok")
     )
+    symbol = F.when(F.isnotnull("kind"), F.substring_index(file_name(), ".", 1))
+    named = files.withColumn("kind", lookup(F.regexp_extract(file_name(), _BAR_FILE_NAME, 1), _KINDS))
+    return named.select("path", symbol.alias("symbol"), "kind", status.alias("status"), "content")
 
 
 def bar_file_faults(files: DataFrame, kind: Kind) -> DataFrame:
     """The bar files of one kind that cannot be loaded, as (path, member, reason)."""
-    damaged = scan_bar_files(files).where(f"kind = '{kind}' AND status IN ('unreadable', 'bad_length')")
-    return damaged.selectExpr("path", "'' AS member", "status AS reason")
+    damaged = scan_bar_files(files).where((F.col("kind") == kind) & F.col("status").isin("unreadable", "bad_length"))
+    return damaged.select("path", F.lit("").alias("member"), F.col("status").alias("reason"))
 
 
 def read_daily_bars(files: DataFrame) -> DataFrame:
     """Every record with a readable date in the sound day files, repeats included."""
-    volume = f"IF(flag = {PLAIN_VOLUME}, volume, volume * 100 + flag % 256)"
-    bars = _scaled_records(files, "day").withColumns(exprs(date=_record_date(), volume=volume))
-    return bars.where("date IS NOT NULL").selectExpr(*DAILY_BARS.columns)
+    volume, flag = F.col("volume"), F.col("flag")
+    shares = F.when(flag == PLAIN_VOLUME, volume).otherwise(volume * LOT + flag.bitwiseAND(0xFF))
+    bars = _scaled_records(files, "day").withColumns({"date": _record_date(), "volume": shares})
+    return bars.where(F.isnotnull("date")).select(DAILY_BARS.columns)
 
 
 def read_minute_bars(files: DataFrame) -> DataFrame:
     """Every record with a readable date in the sound minute files, repeats included."""
     bars = _scaled_records(files, "minute").withColumn("datetime", _record_time())
-    return bars.where("datetime IS NOT NULL").selectExpr(*MINUTE_BARS.columns)
+    return bars.where(F.isnotnull("datetime")).select(MINUTE_BARS.columns)
 
 
 def audit_bar_files(files: DataFrame) -> DataFrame:
     """One row per file: its status, and for a sound one its record count, unreadable dates and date range."""
-    scanned = scan_bar_files(files).withColumns(exprs(content="IF(status = 'ok', content, NULL)"))
+    scanned = scan_bar_files(files).withColumn("content", F.when(F.col("status") == "ok", F.col("content")))
     return (
         split_records(scanned, BAR_RECORD)
-        .withColumns(exprs(day=_record_date(), minute=_record_time()))
-        .withColumns(exprs(date="IF(kind = 'day', day, CAST(minute AS DATE))"))
+        .withColumn("date", F.when(F.col("kind") == "day", _record_date()).otherwise(F.to_date(_record_time())))
         .groupBy("path", "symbol", "kind", "status")
         .agg(
-            *named(
-                records="count(position)",
-                bad_dates="count(position) - count(date)",
-                first_date="min(date)",
-                last_date="max(date)",
-            )
+            F.count("position").alias("records"),
+            (F.count("position") - F.count("date")).alias("bad_dates"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
         )
     )
 
@@ -99,28 +97,25 @@ def extend_day_files(files: DataFrame, bars: DataFrame) -> DataFrame:
     A symbol starts from its sound day file directly inside a folder named `lday`, or from nothing. Existing
     bytes never change. `bars` must hold one row per symbol and date, so the calendar bounds each file.
     """
-    candidates = scan_bar_files(files).where(
-        r"kind = 'day' AND status IN ('ok', 'empty') AND path RLIKE r'(\A|/)lday/[^/]*\z'"
-    )
-    last_record = unpack_records(f"substring(content, -{BAR_RECORD.itemsize})", BAR_RECORD)
-    starts = top_rows(candidates, ["symbol"], ["path"]).select("symbol", "content", *named(last_record=last_record))
-    fields = exprs(
-        time=date_number("date"),
-        volume=f"IF(volume <= {_LARGEST_FIELD}, volume, volume div 100)",
-        flag=f"IF(volume <= {_LARGEST_FIELD}, {PLAIN_VOLUME}, volume % 100)",
-    )
-    records = _in_price_units(bars).withColumns(fields)
-    offers = records.groupBy("symbol").agg(*named(offered=f"sort_array(collect_list({_RECORD}))"))
-    newer = "filter(offered, record -> record.time > coalesce(get(last_record, 0).time, -1))"
+    sound = scan_bar_files(files).where("kind = 'day' AND status IN ('ok', 'empty')")
+    starts = top_rows(sound.where(F.col("path").rlike(r"(\A|/)lday/[^/]*\z")), ["symbol"], ["path"])
+    last_time = F.when(F.col("status") == "ok", read_uint32("content", -BAR_RECORD.itemsize)).otherwise(-1)
+    newer = F.filter("offered", lambda record: record["time"] > F.col("last_time"))
+
+    def records_in(content: str) -> Column:
+        return (F.length(content) / BAR_RECORD.itemsize).cast("bigint")
+
     return (
-        starts.join(offers, "symbol", "full")
+        starts.join(_day_records(bars), "symbol", "full")
+        .withColumn("last_time", last_time)
         .withColumn("added", pack_records(newer, BAR_RECORD))
-        .selectExpr(
+        .withColumn("content", F.coalesce(F.concat("content", "added"), "added"))
+        .select(
             "symbol",
-            "left(symbol, 2) || '/lday/' || symbol || '.day' AS path",
-            f"(coalesce(length(content), 0) + length(added)) div {BAR_RECORD.itemsize} AS records",
-            f"length(added) div {BAR_RECORD.itemsize} AS appended",
-            "concat(coalesce(content, X''), added) AS content",
+            F.format_string("%.2s/lday/%s.day", "symbol", "symbol").alias("path"),
+            records_in("content").alias("records"),
+            records_in("added").alias("appended"),
+            "content",
         )
     )
 
@@ -131,46 +126,45 @@ def encode_minute_files(bars: DataFrame) -> DataFrame:
     Nulls are written as 0. The format ends in 2035 and has 32 bits for each number; `unfit` counts the bars that it
     cannot hold. The clock bounds each file.
     """
-    numbers = ", ".join((*PRICES, "volume"))
-    fits = f"day BETWEEN 0 AND 65535 AND least({numbers}) >= 0 AND greatest({numbers}) <= {_LARGEST_FIELD}"
-    fields = exprs(
-        day=packed_date("datetime"),
-        minute=minute_of_day("datetime"),
-        amount="coalesce(amount, 0)",
-        volume="coalesce(volume, 0)",
-    )
+    day, numbers = packed_date(F.to_date("datetime")), (*PRICES, "volume")
+    fits = day.between(0, _HALF_WORD - 1) & (F.least(*numbers) >= 0) & (F.greatest(*numbers) < _WORD)
+    path = F.format_string("%04d%02d/%s.01", F.year("month"), F.month("month"), F.url_encode("symbol"))
     return (
-        _in_price_units(bars)
-        .withColumns(fields)
-        .selectExpr("*", "day + minute * 65536 AS time", "0 AS flag", f"{fits} AS fits")
-        .groupBy("symbol", *named(month="trunc(CAST(datetime AS DATE), 'month')"))
+        _in_price_units(bars.fillna({"amount": 0.0, "volume": 0}))
+        .withColumns({"time": day + minute_of_day("datetime") * _HALF_WORD, "flag": F.lit(0)})
+        .groupBy("symbol", F.trunc(F.to_date("datetime"), "month").alias("month"))
         .agg(
-            *named(
-                first_minute="min(datetime)",
-                last_minute="max(datetime)",
-                volume="sum(volume)",
-                records="count_if(fits)",
-                unfit="count_if(NOT fits)",
-                content=f"sort_array(collect_list({_RECORD}) FILTER (WHERE fits))",
-            )
-        )
-        .withColumns(
-            exprs(
-                content=pack_records("content", BAR_RECORD),
-                path="format_string('%04d%02d/%s.01', year(month), month(month), url_encode(symbol))",
-            )
+            F.min("datetime").alias("first_minute"),
+            F.max("datetime").alias("last_minute"),
+            F.sum("volume").alias("volume"),
+            F.count_if(fits).alias("records"),
+            F.count_if(~fits).alias("unfit"),
+            F.sort_array(F.collect_list(F.when(fits, F.struct("datetime", *BAR_RECORD.names)))).alias("content"),
         )
+        .withColumns({"content": pack_records("content", BAR_RECORD), "path": path})
     )
 
 
 def _scaled_records(files: DataFrame, kind: Kind) -> DataFrame:
-    sound = scan_bar_files(files).where(f"kind = '{kind}' AND status = 'ok'")
-    records = split_records(sound.select("path", "symbol", "content", *named(scale=price_scale())), BAR_RECORD)
-    return records.withColumns({price: F.expr(f"{price} / scale") for price in PRICES})
+    sound = scan_bar_files(files).where((F.col("kind") == kind) & (F.col("status") == "ok"))
+    records = split_records(sound.select("path", "symbol", price_scale().alias("scale"), "content"), BAR_RECORD)
+    return records.withColumns({price: F.try_divide(price, "scale") for price in PRICES})
+
+
+def _day_records(bars: DataFrame) -> DataFrame:
+    """Per symbol, its bars as the array `offered` of day records in date order."""
+    volume = F.col("volume")
+    fields = {
+        "time": date_number("date"),
+        "volume": F.when(volume < _WORD, volume).otherwise(F.floor(volume / LOT)),
+        "flag": F.when(volume < _WORD, PLAIN_VOLUME).otherwise(volume % LOT),
+    }
+    records = _in_price_units(bars).withColumns(fields)
+    return records.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct(*BAR_RECORD.names))).alias("offered"))
 
 
 def _in_price_units(bars: DataFrame) -> DataFrame:
-    units = {price: F.expr(nearest_integer(f"{price} * scale")) for price in PRICES}
+    units = {price: nearest_integer(f"{price} * scale") for price in PRICES}
     return bars.withColumn("scale", price_scale()).withColumns(units)
 
 
@@ -179,4 +173,4 @@ def _record_date() -> Column:
 
 
 def _record_time() -> Column:
-    return packed_timestamp("(time % 65536)", "(time div 65536)")
+    return packed_timestamp(F.col("time") % _HALF_WORD, F.shiftright("time", 16))

@@ -5,13 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import exprs, named
 from marketlake.functions.times import format_wall_clock, parse_wall_clock
 from marketlake.schemas import Table
 
 CHUNK_LINES = 4096
 
 _TIME = "timestamp_ntz"
+# Spark's casts also accept padding, type suffixes and partial dates, which would let damaged fields through.
 _WELL_FORMED = {
     "double": r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z",
     "bigint": r"\A[+-]?[0-9]+\z",
@@ -37,16 +37,17 @@ def read_csv(spark: SparkSession, folder: str, table: Table, keep_text: Collecti
 
     Each time column in `keep_text` is also returned as written, in `<column>_text`.
     """
+
+    def converted(name: str, kind: str) -> Column:
+        text = F.col(name)
+        return F.coalesce(_from_text(text, kind), F.assert_true(text.isNull(), F.concat(F.lit(f"bad {name}: "), text)))
+
     schema = ", ".join(f"{name} {'string' if _needs_text(kind) else kind}" for name, kind in table.types.items())
     # With a null marker that never occurs, only an unquoted empty field is null.
     options = _DIALECT | {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True, "nullValue": "\0"}
-    values = {
-        name: F.coalesce(_from_text(name, kind), F.expr(f"assert_true({name} IS NULL, 'bad {name}: ' || {name})"))
-        for name, kind in table.types.items()
-        if _needs_text(kind)
-    }
+    values = {name: converted(name, kind) for name, kind in table.types.items() if _needs_text(kind)}
     texts = {f"{name}_text": F.col(name) for name in keep_text}
-    return spark.read.schema(schema).options(**options).csv(folder).withColumns(texts).withColumns(values)
+    return spark.read.schema(schema).options(**options).csv(folder).withColumns(values | texts)
 
 
 def parse_csv_files(files: DataFrame, table: Table, optional: Collection[str] = ()) -> DataFrame:
@@ -55,48 +56,57 @@ def parse_csv_files(files: DataFrame, table: Table, optional: Collection[str] =
     Line 0 is the header. Only the columns in `optional` may be empty. Lines are spread over the cluster before
     they are parsed, so one long file is parsed by many tasks.
     """
-    lines = files.selectExpr(
-        "path",
-        "content IS NULL AS unreadable",
-        r"posexplode_outer(filter(split(CAST(content AS STRING), r'\r?\n'), line -> trim(line) != ''))"
-        " AS (line_number, line)",
-    ).repartition(F.col("path"), F.expr(f"line_number div {CHUNK_LINES}"))
+    non_blank = F.filter(F.split(F.col("content").cast("string"), r"\r?\n"), lambda line: F.trim(line) != "")
     text_schema = ", ".join(f"{name} string" for name in [*table.columns, "malformed"])
     fields = F.from_csv("line", text_schema, {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
-    is_header = " AND ".join(f"text.{name} <=> '{name}'" for name in table.columns)
-    bad_values = " ".join(
-        f"WHEN {name} IS NULL AND {f'text.{name} IS NOT NULL' if name in optional else 'true'} "
-        f"THEN 'bad_{name}: ' || line"
-        for name in table.columns
-    )
-    fault = f"""CASE WHEN unreadable THEN 'unreadable'
-                     WHEN line IS NULL THEN 'no_header'
-                     WHEN line_number = 0 THEN IF({is_header} AND text.malformed IS NULL, NULL, 'bad_header: ' || line)
-                     WHEN text.malformed IS NOT NULL THEN 'bad_field_count: ' || line
-                     {bad_values} END"""
     return (
-        lines.withColumn("text", fields)
-        .withColumns({name: _from_text(f"text.{name}", kind) for name, kind in table.types.items()})
-        .withColumns(exprs(fault=fault))
-        .selectExpr("path", "line_number", *table.columns, "fault")
+        files.withColumn("unreadable", F.isnull("content"))
+        .select("path", "unreadable", F.posexplode_outer(non_blank).alias("line_number", "line"))
+        .repartition("path", F.floor(F.col("line_number") / CHUNK_LINES))
+        .withColumn("text", fields)
+        .withColumns({name: _from_text(F.col(f"text.{name}"), kind) for name, kind in table.types.items()})
+        .select("path", "line_number", *table.columns, _line_fault(table, optional).alias("fault"))
     )
 
 
 def rejected_files(lines: DataFrame) -> DataFrame:
     """The files with a faulty line, as (path, member, reason). The reason is that of the first such line."""
-    faulty = lines.where("fault IS NOT NULL").groupBy("path")
-    return faulty.agg(*named(member="''", reason="min_by(fault, coalesce(line_number, 0))"))
+    first_fault = F.min(F.struct("line_number", "fault"))["fault"]
+    return lines.where(F.isnotnull("fault")).groupBy("path").agg(F.lit("").alias("member"), first_fault.alias("reason"))
 
 
 def accepted_rows(lines: DataFrame) -> DataFrame:
     """The rows of the files in which no line is faulty."""
-    rejected = lines.where("fault IS NOT NULL").select("path").distinct()
     rows = lines.where("line_number > 0 AND fault IS NULL")
-    return rows.join(rejected, "path", "left_anti").drop("path", "line_number", "fault")
+    return rows.join(rejected_files(lines), "path", "left_anti").drop("path", "line_number", "fault")
+
+
+def _line_fault(table: Table, optional: Collection[str]) -> Column:
+    """What is wrong with a line, followed by the line itself; null for a sound one."""
+
+    def is_bad(name: str) -> Column:
+        return F.isnull(name) & F.isnotnull(f"text.{name}") if name in optional else F.isnull(name)
+
+    is_malformed = F.isnotnull("text.malformed")
+    has_other_names = F.array(*(f"text.{name}" for name in table.columns)) != F.lit(table.columns)
+    problem = (
+        F.when(F.col("line_number") == 0, F.when(is_malformed | has_other_names, "bad_header"))
+        .when(is_malformed, "bad_field_count")
+        .otherwise(F.coalesce(*(F.when(is_bad(name), f"bad_{name}") for name in table.columns)))
+    )
+    return (
+        F.when(F.col("unreadable"), "unreadable")
+        .when(F.isnull("line"), "no_header")
+        .otherwise(F.concat(problem, F.lit(": "), "line"))
+    )
+
+
+def _is_nested(kind: str) -> bool:
+    return kind.startswith(("array", "map", "struct"))
 
 
 def _needs_text(kind: str) -> bool:
-    return kind in (_TIME, "binary") or "<" in kind
+    return kind in (_TIME, "binary") or _is_nested(kind)
 
 
 def _as_text(value: str, kind: str) -> Column:
@@ -107,16 +117,15 @@ def _as_text(value: str, kind: str) -> Column:
     return F.to_json(value, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
 
 
-def _from_text(text: str, kind: str) -> Column:
+def _from_text(text: Column, kind: str) -> Column:
     """The value that a field spells, or null if it is not a well-formed, finite value of its type."""
     if kind == _TIME:
         return parse_wall_clock(text)
     if kind == "binary":
         return F.unhex(text)
-    if "<" in kind:
+    if _is_nested(kind):
         return F.from_json(text, kind)
-    value = f"try_cast({text} AS {kind})"
-    checks = [f"{text} RLIKE r'{_WELL_FORMED[kind]}'"] if kind in _WELL_FORMED else ["true"]
+    value = text.try_cast(kind)
     if kind == "double":
-        checks.append(f"abs({value}) < double('infinity')")
-    return F.expr(f"IF({' AND '.join(checks)}, {value}, NULL)")
+        value = F.when(F.abs(value) < float("inf"), value)
+    return F.when(text.rlike(_WELL_FORMED[kind]), value) if kind in _WELL_FORMED else value

@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 
 from marketlake.folders import Folder
 from marketlake.functions.binary import unpack_records
+from marketlake.functions.times import exchange_time
 from marketlake.runtime import checkpoint
 
-FILE_NAME = "substring_index(path, '/', -1)"
 CHUNK_RECORDS = 16_384
 
 
+def file_name() -> Column:
+    """What follows the last slash in `path`."""
+    return F.substring_index("path", "/", -1)
+
+
 def read_file_tree(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """The files at any depth whose names match the glob, as (path, landed_at, content).
 
     `landed_at` is the modification time on the exchange's clock. Spark leaves out files of length zero.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    landed_at = "TIMESTAMP_NTZ '1970-01-01 08:00:00' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
-    return reader.load(folder).selectExpr("path", f"{landed_at} AS landed_at", "content")
+    return reader.load(folder).select("path", exchange_time("modificationTime").alias("landed_at"), "content")
 
 
 def as_files(spark: SparkSession, source: DataFrame | str, names: str = "*") -> DataFrame:
@@ -33,7 +37,7 @@ def as_files(spark: SparkSession, source: DataFrame | str, names: str = "*") ->
     return read_file_tree(spark, source, names) if isinstance(source, str) else source
 
 
-def split_records(files: DataFrame, layout: np.dtype, clear_content: str | Column = "content") -> DataFrame:
+def split_records(files: DataFrame, layout: np.dtype, clear_content: Column | str = "content") -> DataFrame:
     """One row per complete record in `content`: the file's other columns, `position` from 0 and the fields.
 
     Files are cut into chunks that are spread over the cluster, so one large file is decoded by many tasks.
@@ -41,13 +45,14 @@ def split_records(files: DataFrame, layout: np.dtype, clear_content: str | Colum
     """
     kept = [name for name in files.columns if name != "content"]
     size = CHUNK_RECORDS * layout.itemsize
-    starts = f"sequence(1, greatest(length(content), 1), {size})"
-    pieces = f"transform({starts}, start -> substring(content, start, {size}))"
+    starts = F.sequence(F.lit(1), F.greatest(F.length("content"), F.lit(1)), F.lit(size))
+    pieces = F.transform(starts, lambda start: F.substring("content", start, size))
+    position = F.col("chunk").cast("bigint") * CHUNK_RECORDS + F.col("place")
     return (
-        files.selectExpr(*kept, f"posexplode({pieces}) AS (chunk, content)")
+        files.select(*kept, F.posexplode(pieces).alias("chunk", "content"))
         .repartition("path", "chunk")
-        .select(*kept, "chunk", F.posexplode_outer(unpack_records(clear_content, layout)))
-        .selectExpr(*kept, f"chunk * {CHUNK_RECORDS}L + pos AS position", "col.*")
+        .select(*kept, "chunk", F.posexplode_outer(unpack_records(clear_content, layout)).alias("place", "record"))
+        .select(*kept, position.alias("position"), "record.*")
     )
 
 
@@ -74,5 +79,5 @@ def write_file_tree(files: DataFrame, folder: str) -> DataFrame:
                 system.move(draft, f"{parent}/{name}")
             yield batch.drop_columns("content")
 
-    hashed = files.selectExpr("*", "sha2(content, 256) AS sha256")
+    hashed = files.withColumn("sha256", F.sha2("content", 256))
     return checkpoint(hashed.mapInArrow(write, hashed.drop("content").schema))

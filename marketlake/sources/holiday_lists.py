@@ -3,32 +3,34 @@
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.functions.times import real_date
-from marketlake.sources.archives import IS_ACTION_ARCHIVE, unzip
+from marketlake.sources.archives import is_action_archive, unzip
 
 INNER_ARCHIVE = "zhb.zip"
 LIST_MEMBER = "needini.dat"
 
+_YEAR_LINE = r"(?s)\A\s*Y[^=]*=(.*)"
+
 
 def holiday_lists(archives: DataFrame) -> DataFrame:
     """The holiday lists that can be read, as (path, content)."""
-    inner = unzip(archives.where(IS_ACTION_ARCHIVE).select("path", "content"), re.escape(INNER_ARCHIVE))
-    lists = unzip(inner.drop("member"), re.escape(LIST_MEMBER))
-    return lists.where("content IS NOT NULL").drop("member")
+    inner = unzip(archives.where(is_action_archive()), re.escape(INNER_ARCHIVE))
+    return unzip(inner, re.escape(LIST_MEMBER)).where(F.isnotnull("content")).drop("member")
 
 
 def read_holidays(lists: DataFrame) -> DataFrame:
     """One row per entry that is a real date. A date that is listed twice comes twice."""
-    listed = "split(substring(line, instr(line, '=') + 1), ',')"
-    items = rf"transform({listed}, item -> regexp_replace(item, r'\A\s+|\s+\z', ''))"
+    # Latin-1 gives every byte a character, so the other text in the file cannot fail the job.
+    lines = F.split(F.decode("content", "ISO-8859-1"), "\n")
+    listed = F.split(F.regexp_extract("line", _YEAR_LINE, 1), ",")
+    entries = F.array_remove(F.transform(listed, lambda entry: F.regexp_replace(entry, r"\A\s+|\s+\z", "")), "")
     return (
-        # Latin-1 gives every byte a character, so the other text in the file cannot fail the job.
-        lists.selectExpr(r"explode(split(decode(content, 'ISO-8859-1'), '\n')) AS line")
-        .where(r"line RLIKE r'\A\s*Y' AND contains(line, '=')")
-        .selectExpr(f"array_remove({items}, '') AS items")
-        .selectExpr("get(items, 0) AS year", "posexplode(items) AS (position, month_day)")
+        lists.select(F.explode(lines).alias("line"))
+        .select(entries.alias("entries"))
+        .select(F.get("entries", 0).alias("year"), F.posexplode("entries").alias("position", "month_day"))
         .where("position > 0 AND length(year) = 4")
-        .select(real_date("concat(year, month_day)").alias("date"))
-        .where("date IS NOT NULL")
+        .select(real_date(F.concat("year", "month_day")).alias("date"))
+        .dropna()
     )

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.errors import BadInputError
 from marketlake.schemas import ACTION_CIPHER, Table
@@ -28,7 +29,7 @@ class Landing:
 
     def latest_date(self, table: Table) -> date | None:
         """The date of the table's latest row; None if it is empty."""
-        return self.read(table).selectExpr(f"CAST(max({table.time}) AS DATE)").first()[0]
+        return self.read(table).agg(F.to_date(F.max(table.time))).first()[0]
 
     def cipher_table(self) -> bytes:
         """The table that deciphers corporate-action files."""

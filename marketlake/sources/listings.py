@@ -4,25 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.binary import clean_name
-from marketlake.functions.expressions import exprs, named
-from marketlake.functions.symbols import market_symbol, symbol_class
+from marketlake.functions.columns import lookup
+from marketlake.functions.symbols import in_classes, market_symbol, symbol_class
 from marketlake.operators.ranking import top_rows
 
-# The type and level of a sector by its type number. Other numbers are not sectors.
-SECTOR_TYPES = {
-    3: ("concept", 1),
-    4: ("style", 1),
-    5: ("region", 1),
-    7: ("industry", 1),
-    8: ("industry", 2),
-    9: ("industry", 3),
-}
+# The type and the level of a sector by its type number. Other numbers are not sectors.
+SECTOR_TYPES = {3: "concept", 4: "style", 5: "region", 7: "industry", 8: "industry", 9: "industry"}
+SECTOR_LEVELS = {3: 1, 4: 1, 5: 1, 7: 1, 8: 2, 9: 3}
 NAMED_CLASSES = ("stock", "bstock", "etf", "index")
 
 
 def latest_pull(listing: DataFrame) -> DataFrame:
     """The rows of the listing's latest pull. Its date is looked up first, so that the scan skips other pulls."""
-    (latest,) = listing.selectExpr("max(pulled_on)").first()
+    (latest,) = listing.agg(F.max("pulled_on")).first()
     return listing.where(F.col("pulled_on") == latest)
 
 
@@ -30,9 +24,8 @@ def listed_names(symbol_listing: DataFrame) -> DataFrame:
     """One row per listing row of a stock, B share, fund or index: (symbol, name, class, pulled_on)."""
     return (
         symbol_listing.withColumn("symbol", market_symbol())
-        .withColumn("class", symbol_class())
-        .where(F.col("class").isin(*NAMED_CLASSES))
-        .select("symbol", clean_name("name").alias("name"), "class", "pulled_on")
+        .where(in_classes(NAMED_CLASSES))
+        .select("symbol", clean_name("name").alias("name"), symbol_class().alias("class"), "pulled_on")
     )
 
 
@@ -43,24 +36,20 @@ def symbol_names(symbol_listing: DataFrame) -> DataFrame:
 
 def sectors(sector_listing: DataFrame) -> DataFrame:
     """One row per sector, taken from its listing row with the least type number, then the first received."""
-    kinds = ", ".join(f"{number}, '{kind}'" for number, (kind, _) in SECTOR_TYPES.items())
-    levels = ", ".join(f"{number}, {level}L" for number, (_, level) in SECTOR_TYPES.items())
     return top_rows(_sector_rows(sector_listing), ["block_code"], ["type_id", "ordinal"]).select(
-        *named(
-            block_type=f"map({kinds})[type_id]",
-            block_name=clean_name("name"),
-            block_symbol="block_code",
-            block_code="block_code",
-            parent_code="''",
-            block_level=f"map({levels})[type_id]",
-        )
+        lookup("type_id", SECTOR_TYPES).alias("block_type"),
+        clean_name("name").alias("block_name"),
+        F.col("block_code").alias("block_symbol"),
+        "block_code",
+        F.lit("").alias("parent_code"),
+        lookup("type_id", SECTOR_LEVELS).cast("bigint").alias("block_level"),
     )
 
 
 def pulled_members(sector_listing: DataFrame, member_listing: DataFrame) -> DataFrame:
     """The distinct (stock_symbol, block_code, pulled_on) of every pull, for members in a known market."""
-    codes = _sector_rows(sector_listing).selectExpr("code AS sector_code", "block_code").distinct()
-    members = member_listing.withColumns(exprs(stock_symbol=market_symbol())).where("stock_symbol IS NOT NULL")
+    codes = _sector_rows(sector_listing).select(F.col("code").alias("sector_code"), "block_code").distinct()
+    members = member_listing.withColumn("stock_symbol", market_symbol()).where(F.isnotnull("stock_symbol"))
     return members.join(codes, "sector_code").select("stock_symbol", "block_code", "pulled_on").distinct()
 
 
@@ -70,5 +59,5 @@ def sector_members(sector_listing: DataFrame, member_listing: DataFrame) -> Data
 
 
 def _sector_rows(sector_listing: DataFrame) -> DataFrame:
-    listed = sector_listing.where(f"type_id IN {tuple(SECTOR_TYPES)}")
+    listed = sector_listing.where(F.col("type_id").isin(list(SECTOR_TYPES)))
     return listed.withColumn("block_code", market_symbol(default_market="sh"))

@@ -4,11 +4,11 @@ The index `sh250919.cod` maps codes to slots, and `sh250919.md1` holds one quote
 same archive, so they are paired and joined where that archive is read, without a shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.binary import record_layout, unpack_records, zip_members
-from marketlake.functions.expressions import exprs, named, nearest_integer
+from marketlake.functions.rounding import nearest_integer
 from marketlake.functions.symbols import price_scale
 from marketlake.functions.times import short_date
 from marketlake.operators.ranking import top_rows
@@ -21,6 +21,7 @@ QUOTE_BLOCK = record_layout(
 )
 
 _MEMBER_NAME = r"(sh|sz|bj)[0-9]{6}\.(cod|md1)"
+_PADDED_DIGITS = r"\A([0-9]+)[\x00 ]*\z"
 _SNAPSHOT = ("path", "landed_at", "snapshot", "date")
 
 
@@ -31,49 +32,45 @@ def read_snapshots(archives: DataFrame) -> DataFrame:
     gives one row with an empty name and the status corrupt_archive. The other functions here start from these
     rows, so checkpoint them to open each archive once.
     """
-    members = F.map_from_entries(zip_members("content", _MEMBER_NAME))
-    pairs = """transform(
-        array_distinct(transform(map_keys(members), member -> left(member, 8))),
-        name -> struct(name AS snapshot, members[name || '.cod'] AS index, members[name || '.md1'] AS quotes))"""
-    status = f"""CASE WHEN snapshot = '' THEN 'corrupt_archive'
-                      WHEN index IS NULL THEN 'no_index'
-                      WHEN length(index) % {INDEX_ENTRY.itemsize} != 0 THEN 'bad_length'
-                      WHEN quotes IS NULL THEN 'no_quotes'
-                      ELSE 'paired' END"""
+
+    def pair(name: Column) -> Column:
+        index, quotes = (F.try_element_at("members", F.concat(name, F.lit(suffix))) for suffix in (".cod", ".md1"))
+        return F.struct(name.alias("snapshot"), index.alias("index"), quotes.alias("quotes"))
+
+    names = F.array_distinct(F.transform(F.map_keys("members"), lambda member: F.substring_index(member, ".", 1)))
+    is_corrupt = F.col("snapshot") == ""
+    decoded = {
+        "date": short_date(F.substring("snapshot", 3, 6)),
+        "status": F.when(is_corrupt, "corrupt_archive")
+        .when(F.isnull("index"), "no_index")
+        .when(F.length("index") % INDEX_ENTRY.itemsize != 0, "bad_length")
+        .when(F.isnull("quotes"), "no_quotes")
+        .otherwise("paired"),
+        "entries": unpack_records("index", INDEX_ENTRY),
+        "blocks": unpack_records("quotes", QUOTE_BLOCK),
+    }
     return (
         day_archives(archives)
-        .select("path", "landed_at", *named(members=members))
-        .selectExpr("path", "landed_at", f"inline({pairs})")
-        .withColumns(
-            exprs(
-                date=short_date("substr(snapshot, 3)"),
-                status=status,
-                entries=unpack_records("index", INDEX_ENTRY),
-                blocks=unpack_records("quotes", QUOTE_BLOCK),
-            )
-        )
-        .where("date IS NOT NULL OR snapshot = ''")
+        .withColumn("members", F.map_from_entries(zip_members("content", _MEMBER_NAME)))
+        .select("path", "landed_at", F.inline(F.transform(names, pair)))
+        .withColumns(decoded)
+        .where(F.isnotnull("date") | is_corrupt)
         .drop("index", "quotes")
     )
 
 
 def snapshot_faults(snapshots: DataFrame) -> DataFrame:
     """Damaged archives and index members of a bad length, as (path, member, reason)."""
-    return snapshots.where("status IN ('corrupt_archive', 'bad_length')").selectExpr(
-        "path", "IF(snapshot = '', '', snapshot || '.cod') AS member", "status AS reason"
-    )
+    status = F.col("status")
+    member = F.when(status == "bad_length", F.concat("snapshot", F.lit(".cod"))).otherwise("")
+    damaged = snapshots.where(status.isin("corrupt_archive", "bad_length"))
+    return damaged.select("path", member.alias("member"), status.alias("reason"))
 
 
 def snapshot_inventory(snapshots: DataFrame) -> DataFrame:
     """Each snapshot of the intact archives, with the number of its entries and blocks and its status."""
-    return snapshots.where("status != 'corrupt_archive'").selectExpr(
-        "path",
-        "snapshot",
-        "date",
-        "CAST(size(entries) AS BIGINT) AS entries",
-        "CAST(size(blocks) AS BIGINT) AS blocks",
-        "status",
-    )
+    counts = (F.size(name).cast("bigint").alias(name) for name in ("entries", "blocks"))
+    return snapshots.where("status != 'corrupt_archive'").select("path", "snapshot", "date", *counts, "status")
 
 
 def traded_quotes(snapshots: DataFrame) -> DataFrame:
@@ -81,28 +78,32 @@ def traded_quotes(snapshots: DataFrame) -> DataFrame:
 
     `position` is the entry's place in its index. Prices are rounded to the symbol's price unit.
     """
-    quotes = "transform(entries, entry -> struct(entry.code, get(blocks, CAST(entry.slot AS INT)) AS block))"
-    digits = r"regexp_extract(quote.code, r'\A([0-9]+)[\x00 ]*\z', 1)"
+
+    def quote_of(entry: Column) -> Column:
+        return F.struct(entry["code"].alias("code"), F.get("blocks", entry["slot"].cast("int")).alias("block"))
+
+    digits, scale = F.regexp_extract("quote.code", _PADDED_DIGITS, 1), F.col("scale")
     return (
         snapshots.where("status = 'paired'")
-        .selectExpr(*_SNAPSHOT, f"posexplode({quotes}) AS (position, quote)")
-        .selectExpr(*_SNAPSHOT, "position", f"left(snapshot, 2) || {digits} AS symbol", "quote.block.*")
-        .where("length(symbol) > 2 AND (volume != 0 OR amount != 0) AND open > 0 AND close > 0")
+        .select(*_SNAPSHOT, F.posexplode(F.transform("entries", quote_of)).alias("position", "quote"))
+        .select(*_SNAPSHOT, "position", digits.alias("code"), "quote.block.*")
+        .where("code != '' AND (volume != 0 OR amount != 0) AND open > 0 AND close > 0")
+        .withColumn("symbol", F.concat(F.substring("snapshot", 1, 2), "code"))
         .withColumn("scale", price_scale())
-        .withColumns({price: F.expr(nearest_integer(f"{price} * scale") + " / scale") for price in PRICES})
+        .withColumns({price: nearest_integer(f"{price} * scale") / scale for price in PRICES})
     )
 
 
 def first_delivered_bars(snapshots: DataFrame) -> DataFrame:
     """One bar per symbol and date, from the archive that landed first, with that archive's path and time."""
-    return _one_bar(snapshots, ["landed_at", "path"])
+    return _one_bar(snapshots, F.asc("landed_at"), F.asc("path"))
 
 
 def last_delivered_bars(snapshots: DataFrame) -> DataFrame:
     """One bar per symbol and date, from the archive that landed last, with that archive's path and time."""
-    return _one_bar(snapshots, ["landed_at DESC", "path DESC"])
+    return _one_bar(snapshots, F.desc("landed_at"), F.desc("path"))
 
 
-def _one_bar(snapshots: DataFrame, archive_order: list[str]) -> DataFrame:
+def _one_bar(snapshots: DataFrame, *archive_order: Column) -> DataFrame:
     winners = top_rows(traded_quotes(snapshots), ["symbol", "date"], [*archive_order, "snapshot", "position"])
-    return winners.selectExpr(*DAILY_BARS.columns, "path", "landed_at")
+    return winners.select(*DAILY_BARS.columns, "path", "landed_at")

@@ -18,7 +18,9 @@ from datetime import date
 from functools import partial, reduce
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.errors import ConcurrentWriteError, MarketLakeError, SchemaVersionError
 from marketlake.folders import Folder
@@ -33,7 +35,7 @@ Periods = Collection[int | date | str] | None
 
 _EXPOSED_STORE = "marketlake.exposedStore"
 # A period is spread over this many hash shards; adaptive execution merges small ones and splits large ones.
-_SHARDS = 8
+_SHARDS = 32
 
 
 @dataclass(frozen=True)
@@ -120,7 +122,7 @@ class Store:
     def latest_date(self, table: Table) -> date | None:
         """The table's latest date, from its newest partition alone."""
         newest = self.periods(table)[-1:]
-        return self.read(table, newest).selectExpr(f"CAST(max({table.time}) AS DATE)").first()[0] if newest else None
+        return self.read(table, newest).agg(F.to_date(F.max(table.time))).first()[0] if newest else None
 
     def read(self, table: Table, periods: Periods = None) -> DataFrame:
         """The table's rows as of now: all of them, or those of some partitions."""
@@ -130,7 +132,7 @@ class Store:
         """The table's rows, with `appended` true for those written since the store was in the state `before`."""
         parts = self._parts(table)
         old, new = self._scan(table, parts & before.parts), self._scan(table, parts - before.parts)
-        return old.selectExpr("*", "false AS appended").union(new.selectExpr("*", "true AS appended"))
+        return old.withColumn("appended", F.lit(False)).union(new.withColumn("appended", F.lit(True)))
 
     def read_staged(self, staged: Change) -> DataFrame:
         """The rows of a staged change, from the files that were written."""
@@ -145,7 +147,7 @@ class Store:
         """Find the stored partitions into which `rows` can fall. Go on with the rows returned, not to compute twice."""
         if table.period is None or self.is_empty(table):
             return rows, None
-        rows, found = measured_checkpoint(rows, periods=f"collect_set({table.partition})")
+        rows, found = measured_checkpoint(rows, periods=F.collect_set(_period_of(table)))
         return rows, found.periods
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -164,7 +166,7 @@ class Store:
         stored = self._parts(table, periods)
         if stored:
             kept = self._scan(table, stored).join(rows, list(table.key), "left_anti")
-            rows = kept.unionByName(rows.selectExpr(*table.columns))
+            rows = kept.unionByName(rows.select(table.columns))
         return Change(table, rows, periods, stored)
 
     def append(self, table: Table, rows: DataFrame) -> bool:
@@ -181,12 +183,12 @@ class Store:
             return change
         table = change.table
         folder = f"{table.name}/{self._manifest.version + 1}-{uuid.uuid4().hex[:8]}"
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
-        rows = change.rows.selectExpr(*typed, f"{table.partition} AS period")
+        rows = change.rows.select(table.columns).to(StructType.fromDDL(table.schema))
+        rows = rows.withColumn("period", _period_of(table))
         if table.period is not None:
             # Without this shuffle, every task would write a small file into every partition.
-            shard = f"pmod(xxhash64({table.key[0]}), {_SHARDS}) AS shard"
-            rows = rows.selectExpr("*", shard).hint("rebalance", "period", "shard").drop("shard")
+            shard = F.pmod(F.xxhash64(table.key[0]), _SHARDS)
+            rows = rows.withColumn("shard", shard).hint("rebalance", "period", "shard").drop("shard")
         rows.sortWithinPartitions("period", *table.key).write.parquet(f"{self.root}/{folder}", partitionBy="period")
         written = (
             Part(member.name, name.removeprefix("period="), f"{folder}/{name}")
@@ -258,6 +260,13 @@ class Store:
                 self.read(table).createOrReplaceTempView(table.name)
 
 
+def _period_of(table: Table) -> Column:
+    """The year or the date that names a row's partition."""
+    if table.period is None:
+        return F.lit("all")
+    return F.year(table.time) if table.period == "year" else F.to_date(table.time)
+
+
 def _select(manifest: Manifest, table: Table, periods: Periods) -> frozenset[Part]:
     names = {member.name for member in table.members}
     wanted = None if periods is None else set(map(str, periods))

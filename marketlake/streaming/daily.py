@@ -3,12 +3,13 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.plans.daily_bars import commit_bars
 from marketlake.plans.derived import restate_symbols
 from marketlake.plans.faults import reporting_faults
-from marketlake.runtime import checkpoint, measured_checkpoint
+from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint
 from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS
 from marketlake.sources.snapshots import first_delivered_bars, read_snapshots, snapshot_faults
 from marketlake.store import Change, Store
@@ -39,9 +40,8 @@ def follow_actions(store: Store, actions: DataFrame, every: str | None = None) -
     """Store each arriving action once, and restate the metrics and factors of the symbols that a batch touches."""
 
     def add_actions(batch: DataFrame) -> None:
-        once = batch.dropDuplicates(["seq"])
-        new, found = measured_checkpoint(store.absent(CORPORATE_ACTIONS, once), actions="count(*)")
-        if found.actions:
+        new, count = counted_checkpoint(store.absent(CORPORATE_ACTIONS, batch.dropDuplicates(["seq"])))
+        if count:
             known = store.read(CORPORATE_ACTIONS).unionByName(new)
             restate_symbols(store, new.select("symbol").distinct(), known, Change(CORPORATE_ACTIONS, new))
 
@@ -49,14 +49,14 @@ def follow_actions(store: Store, actions: DataFrame, every: str | None = None) -
 
 
 def _keep_first_deliveries(store: Store, offers: DataFrame) -> None:
-    key = list(DAILY_BARS.key)
+    key, delivery = list(DAILY_BARS.key), F.struct("landed_at", "path")
     offers, years = store.locate(DAILY_BARS, offers)
     accepted, found = measured_checkpoint(
-        offers.join(store.read(DAILY_BARS, years).selectExpr(*key, "true AS is_stored"), key, "left")
-        .join(store.read(BAR_DELIVERIES, years).selectExpr(*key, "struct(landed_at, path) AS source"), key, "left")
-        .where("is_stored IS NULL OR struct(landed_at, path) < source"),
-        bars="count(*)",
-        displaced_years="collect_set(IF(is_stored, year(date), NULL))",
+        offers.join(store.read(DAILY_BARS, years).select(*key, F.lit(True).alias("is_stored")), key, "left")
+        .join(store.read(BAR_DELIVERIES, years).select(*key, delivery.alias("stored_delivery")), key, "left")
+        .where(F.isnull("is_stored") | (delivery < F.col("stored_delivery"))),
+        bars=F.count("*"),
+        displaced_years=F.collect_set(F.when(F.col("is_stored"), F.year("date"))),
     )
     if found.bars:
         changes = [store.updating(table, accepted, found.displaced_years) for table in (DAILY_BARS, BAR_DELIVERIES)]

@@ -9,9 +9,10 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.operators.trades import IS_VALID_TICK
+from marketlake.operators.trades import is_valid_tick
 from marketlake.schemas import TICKS, Table
 from marketlake.store import Change, Store
 from marketlake.streaming.batches import follow
@@ -27,20 +28,23 @@ def follow_trades(
     merge: Callable[[DataFrame, list[date]], Change],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Commit the change that `merge` makes of each batch's new valid trades and of the days that the batch covers."""
+    """Commit the change that `merge` makes of each batch, together with the batch's ledger entries.
+
+    `merge` is given the valid trades that are new, each with its `date`, and the batch's days in order.
+    """
     ledger = Table(f"{name}_ledger", "seq bigint, date date", key=("seq",), time="date", period="day")
 
     def apply_batch(batch: DataFrame) -> None:
-        valid = batch.where(IS_VALID_TICK).selectExpr(*TICKS.columns, "CAST(ts AS DATE) AS date")
-        days, first_seq, last_seq = valid.selectExpr("sort_array(collect_set(date))", "min(seq)", "max(seq)").first()
+        valid = batch.where(is_valid_tick()).select(*TICKS.columns, F.to_date("ts").alias("date"))
+        days, first_seq, last_seq = valid.agg(F.sort_array(F.collect_set("date")), F.min("seq"), F.max("seq")).first()
         if not days:
             return
-        counted = store.read(ledger, days).where(f"seq BETWEEN {first_seq} AND {last_seq}")
+        counted = store.read(ledger, days).where(F.col("seq").between(first_seq, last_seq))
 
         def uncounted(rows: DataFrame) -> DataFrame:
             return rows.distinct().join(counted, ledger.columns, "left_anti")
 
-        entries, trades = uncounted(valid.select(ledger.columns)), uncounted(valid).selectExpr(*TICKS.columns)
+        entries, trades = uncounted(valid.select(ledger.columns)), uncounted(valid)
         store.commit(Change(ledger, entries), merge(trades, days))
         store.compact(ledger, _WRITES_PER_DAY)
 

@@ -5,11 +5,12 @@ Each reduces a batch's new trades to mergeable summaries, and merges those into
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.expressions import EARLIER, SERIES, exprs, named
-from marketlake.functions.times import date_array, floor_time
+from marketlake.functions.times import date_array, floor_time, wall_clock
+from marketlake.functions.windows import daily_series, earlier, running
 from marketlake.operators.ranking import top_rows
 from marketlake.operators.trades import (
     SUMMARY_SCHEMA,
@@ -17,6 +18,7 @@ from marketlake.operators.trades import (
     minute_summaries,
     summaries_as_bars,
     summarize_trades,
+    trade_value,
 )
 from marketlake.runtime import checkpoint
 from marketlake.schemas import Table
@@ -59,7 +61,7 @@ def follow_minute_bars(store: Store, ticks: DataFrame, every: str | None = None)
 
     def merge(trades: DataFrame, days: list[date]) -> Change:
         minutes = minute_summaries(trades).unionByName(store.read(LIVE_MINUTES, days))
-        return store.replacing(LIVE_MINUTES, merge_summaries(minutes, *LIVE_MINUTES.key), days)
+        return store.replacing(LIVE_MINUTES, merge_summaries(minutes, LIVE_MINUTES.key), days)
 
     return follow_trades(store, ticks, LIVE_MINUTES.name, merge, every)
 
@@ -73,20 +75,20 @@ def follow_quote_board(store: Store, ticks: DataFrame, every: str | None = None)
     """Keep one row per symbol with the totals of its latest trading date. A tick of an earlier date changes nothing."""
 
     def merge(trades: DataFrame, _: list[date]) -> Change:
-        totals = summarize_trades(trades, symbol="symbol", date="CAST(ts AS DATE)")
-        merged = merge_summaries(totals.unionByName(store.read(QUOTE_BOARD)), "symbol", "date")
-        return store.replacing(QUOTE_BOARD, top_rows(merged, ["symbol"], ["date DESC"]))
+        totals = summarize_trades(trades, ["symbol", "date"]).unionByName(store.read(QUOTE_BOARD))
+        latest = top_rows(merge_summaries(totals, ["symbol", "date"]), ["symbol"], [F.desc("date")])
+        return store.replacing(QUOTE_BOARD, latest)
 
     return follow_trades(store, ticks, QUOTE_BOARD.name, merge, every)
 
 
 def quote_board(store: Store) -> DataFrame:
     """Each symbol's latest price and the running totals of that day."""
-    return store.read(QUOTE_BOARD).selectExpr(
+    return store.read(QUOTE_BOARD).select(
         "symbol",
-        "last_trade.ts AS last_ts",
-        "last_trade.price AS last_price",
-        "first_trade.price AS open",
+        F.col("last_trade.ts").alias("last_ts"),
+        F.col("last_trade.price").alias("last_price"),
+        F.col("first_trade.price").alias("open"),
         "high",
         "low",
         "volume",
@@ -108,42 +110,40 @@ def follow_price_alerts(
     The last close is that of the latest of the final `daily_bars` that is positive and dated before the trade.
     """
     closes = checkpoint(
-        daily_bars.where("close > 0").selectExpr(
-            "symbol", "close", "date AS after", f"lead(date, 1, DATE '9999-12-31') OVER ({SERIES}) AS through"
+        daily_bars.where("close > 0").select(
+            "symbol",
+            F.col("close").alias("reference_close"),
+            F.date_add("date", 1).alias("valid_from"),
+            F.coalesce(F.lead("date").over(daily_series()), F.lit(date.max)).alias("valid_through"),
         )
     )
-    direction = f"""CASE WHEN price >= reference_close * {up}D THEN 'up'
-                         WHEN price <= reference_close * {down}D THEN 'down' END"""
+    price, reference = F.col("price"), F.col("reference_close")
+    direction = F.when(price >= reference * up, "up").when(price <= reference * down, "down")
+    first_reference = F.min_by(reference, "first_trade").alias("reference_close")
 
     def merge(trades: DataFrame, days: list[date]) -> Change:
-        last_closes = (
-            closes.where(f"through >= DATE '{days[0]}' AND after < DATE '{days[-1]}'")
-            .selectExpr("*", f"filter({date_array(days)}, day -> day > after AND day <= through) AS days")
-            .selectExpr("symbol", "close AS reference_close", "explode(days) AS date")
-        )
-        # Trades at one price breach together, so a busy symbol enters the join with one row per price.
-        levels = summarize_trades(trades, symbol="symbol", date="CAST(ts AS DATE)", price="price")
         breaches = (
-            levels.join(last_closes, ["symbol", "date"])
-            .withColumns(exprs(direction=direction))
-            .where("direction IS NOT NULL")
+            # Trades at one price breach together, so a busy symbol enters the join with one row per price.
+            summarize_trades(trades, ["symbol", "date", "price"])
+            .join(_closes_in_force(closes, days), ["symbol", "date"])
+            .withColumn("direction", direction)
+            .where(F.isnotnull("direction"))
             .drop("price")
             .unionByName(store.read(PRICE_ALERTS, days))
         )
-        alerts = merge_summaries(breaches, *PRICE_ALERTS.key, reference_close="min_by(reference_close, first_trade)")
-        return store.replacing(PRICE_ALERTS, alerts, days)
+        return store.replacing(PRICE_ALERTS, merge_summaries(breaches, PRICE_ALERTS.key, first_reference), days)
 
     return follow_trades(store, ticks, PRICE_ALERTS.name, merge, every)
 
 
 def price_alerts(store: Store) -> DataFrame:
     """The alerts so far, each with its first breach and its number of breaches."""
-    return store.read(PRICE_ALERTS).selectExpr(
+    return store.read(PRICE_ALERTS).select(
         *PRICE_ALERTS.key,
         "reference_close",
-        "first_trade.ts AS first_ts",
-        "first_trade.price AS first_price",
-        "trades AS breaches",
+        F.col("first_trade.ts").alias("first_ts"),
+        F.col("first_trade.price").alias("first_price"),
+        F.col("trades").alias("breaches"),
     )
 
 
@@ -151,20 +151,22 @@ def follow_trading_bursts(
     store: Store, ticks: DataFrame, silence_seconds: int = 60, every: str | None = None
 ) -> StreamingQuery:
     """Keep each symbol's bursts: runs of trades at most `silence_seconds` apart. A late trade can join two."""
-    silence = f"INTERVAL {silence_seconds} SECONDS"
-    in_order = "PARTITION BY symbol ORDER BY first_trade.ts"
+    in_order = Window.partitionBy("symbol").orderBy("start_ts")
+    reach = F.timestamp_add("SECOND", F.lit(silence_seconds), F.max("last_trade.ts").over(earlier(in_order)))
+    # No silence fits inside a slot of its own length, so a slot's trades enter the window as one piece.
+    slot = F.window("ts", f"{silence_seconds} seconds")["start"]
 
     def merge(trades: DataFrame, days: list[date]) -> Change:
-        periods = _days_of_bursts_near(store, days, silence_seconds)
-        # No silence fits inside a slot of its own length, so a slot's trades enter the window as one piece.
-        slots = summarize_trades(trades, symbol="symbol", slot=f"window(ts, '{silence_seconds} seconds').start")
+        periods = _days_of_bursts_near(store, days, timedelta(seconds=silence_seconds))
         pieces = (
-            slots.drop("slot")
+            summarize_trades(trades.withColumn("slot", slot), ["symbol", "slot"])
+            .drop("slot")
             .unionByName(store.read(TRADING_BURSTS, periods).drop("end_ts"))
-            .selectExpr("*", f"first_trade.ts > max(last_trade.ts) OVER ({in_order} {EARLIER}) + {silence} AS starts")
-            .selectExpr("*", f"count_if(starts) OVER ({in_order}) AS burst")
+            .withColumn("start_ts", F.col("first_trade.ts"))
+            .withColumn("follows_silence", F.col("start_ts") > reach)
+            .withColumn("burst", F.count_if("follows_silence").over(running(in_order)))
         )
-        bursts = merge_summaries(pieces, "symbol", "burst", end_ts="max(last_trade.ts)")
+        bursts = merge_summaries(pieces, ["symbol", "burst"], F.max("last_trade.ts").alias("end_ts"))
         return store.replacing(TRADING_BURSTS, bursts, periods)
 
     return follow_trades(store, ticks, TRADING_BURSTS.name, merge, every)
@@ -172,8 +174,8 @@ def follow_trading_bursts(
 
 def trading_bursts(store: Store) -> DataFrame:
     """The bursts so far."""
-    return store.read(TRADING_BURSTS).selectExpr(
-        "symbol", "first_trade.ts AS start_ts", "end_ts", "trades", "volume", "high", "low"
+    return store.read(TRADING_BURSTS).select(
+        "symbol", F.col("first_trade.ts").alias("start_ts"), "end_ts", "trades", "volume", "high", "low"
     )
 
 
@@ -186,36 +188,41 @@ def follow_sector_flows(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep each sector's trades, volume and amount over sliding windows, whose length is a multiple of the slide."""
-    if window_minutes % slide_minutes or window_minutes > 24 * 60:
-        raise ValueError("the window must be a multiple of the slide, and at most a day long")
-    sectors = checkpoint(members.selectExpr("stock_symbol AS symbol", "block_code"))
-    windows = f"window(slot, '{window_minutes} minutes', '{slide_minutes} minutes')"
+    if window_minutes % slide_minutes:
+        raise ValueError("the window must be a multiple of the slide")
+    sectors = checkpoint(members.withColumnRenamed("stock_symbol", "symbol"))
+    flow_of_trade = {"slot": floor_time("ts", slide_minutes), "trades": F.lit(1), "amount": trade_value()}
+    window_start = F.window("slot", f"{window_minutes} minutes", f"{slide_minutes} minutes")["start"]
 
     def merge(trades: DataFrame, _: list[date]) -> Change:
         # Trades are summed per symbol and slide before they fan out to sectors, and again before they fan out to
         # windows. A window can start on the day before its trades.
-        slots = trades.select(*named(slot=floor_time("ts", slide_minutes), trades="1L", amount="price * volume"), "*")
-        by_sector = _add_flows(_add_flows(slots, "symbol", "slot").join(sectors, "symbol"), "block_code", "slot")
-        flows, periods = store.locate(
-            SECTOR_FLOWS, by_sector.selectExpr("* EXCEPT (slot)", f"{windows}.start AS window_start")
-        )
+        by_symbol = _add_flows(trades.withColumns(flow_of_trade), "symbol", "slot")
+        by_sector = _add_flows(by_symbol.join(sectors, "symbol"), "block_code", "slot")
+        flows, periods = store.locate(SECTOR_FLOWS, by_sector.withColumn("window_start", window_start).drop("slot"))
         merged = _add_flows(flows.unionByName(store.read(SECTOR_FLOWS, periods)), *SECTOR_FLOWS.key)
         return store.replacing(SECTOR_FLOWS, merged, periods)
 
     return follow_trades(store, ticks, SECTOR_FLOWS.name, merge, every)
 
 
-def _add_flows(flows: DataFrame, *keys: str) -> DataFrame:
-    return flows.groupBy(*keys).agg(*named(trades="sum(trades)", volume="sum(volume)", amount="sum(amount)"))
+def _closes_in_force(closes: DataFrame, days: list[date]) -> DataFrame:
+    """Each symbol's reference close on each of the sorted `days`."""
+    valid_from, valid_through = F.col("valid_from"), F.col("valid_through")
+    covered = F.filter(date_array(days), lambda day: day.between(valid_from, valid_through))
+    current = closes.where((valid_through >= days[0]) & (valid_from <= days[-1]))
+    return current.select("symbol", "reference_close", F.explode(covered).alias("date"))
 
 
-def _days_of_bursts_near(store: Store, days: list[date], silence_seconds: int) -> list[date]:
+def _days_of_bursts_near(store: Store, days: list[date], silence: timedelta) -> list[date]:
     """The partitions with a burst that a trade on one of the sorted `days` could extend."""
-    silence = timedelta(seconds=silence_seconds)
     earliest, latest = datetime.combine(days[0], time.min) - silence, datetime.combine(days[-1], time.max) + silence
     candidates = [day for day in store.periods(TRADING_BURSTS) if day >= earliest.date().isoformat()]
     if not candidates:
         return []
-    is_near = f"end_ts >= TIMESTAMP_NTZ '{earliest}' AND first_trade.ts <= TIMESTAMP_NTZ '{latest}'"
-    near = store.read(TRADING_BURSTS, candidates).where(is_near)
-    return near.selectExpr(f"collect_set({TRADING_BURSTS.partition})").first()[0]
+    is_near = (F.col("end_ts") >= wall_clock(earliest)) & (F.col("first_trade.ts") <= wall_clock(latest))
+    return store.read(TRADING_BURSTS, candidates).where(is_near).agg(F.collect_set(F.to_date("end_ts"))).first()[0]
+
+
+def _add_flows(flows: DataFrame, *keys: str) -> DataFrame:
+    return flows.groupBy(*keys).agg(*(F.sum(total).alias(total) for total in ("trades", "volume", "amount")))

@@ -21,7 +21,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # The rest only cuts the fixed cost of many tiny queries.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }

@@ -43,7 +43,7 @@ def test_converted_ticks_read_back_as_the_trades_and_their_minute_bars(spark, tm
     trades = [
         tick("sh510300", "2025-01-02 09:30:01", 5, 4.001),
         tick("sh510300", "2025-01-02 09:30:01", 6, 3.999),
-        tick("sh510300", "2025-01-03 14:59:59", 1, 4.5),
+        tick("sh510300", "2025-01-03 09:25:59", 1, 4.5),
         tick("sh510300", "2025-01-03 15:00:00", 2, 4.5, 2**32),
         tick("../odd", "2025-01-02 09:30:00", 3, 1.0),
     ]
@@ -56,7 +56,7 @@ def test_converted_ticks_read_back_as_the_trades_and_their_minute_bars(spark, tm
     assert_rows(spark.read.schema(TICKS.schema).parquet(str(tmp_path / "ticks")).select(TICKS.columns), trades)
     assert list(plain.bar_records("sh510300", "minute", (tmp_path / "minutes/202501/sh510300.01").read_bytes())) == [
         bar("sh510300", "2025-01-02 09:30", 3.999, 200, open=4.001, high=4.001, amount=800.0),
-        bar("sh510300", "2025-01-03 14:59", 4.5),
+        bar("sh510300", "2025-01-03 09:25", 4.5),
     ]
 
 

@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from marketlake.functions import binary, symbols, times
-from marketlake.functions.expressions import rounded
+from marketlake.functions.rounding import rounded
 from marketlake.sources.bar_files import BAR_RECORD
 from tests import plain, vendor
 from tests.support import day, frame, time, tuples
@@ -37,7 +37,7 @@ def test_bare_codes_resolve_by_traded_securities_only(spark):
 
 
 def test_market_numbers(spark):
-    columns = symbols.market_symbol("value", "'1'"), symbols.market_symbol("value", "'1'", default_market="sh")
+    columns = (symbols.market_symbol("value", F.lit("1"), default_market) for default_market in (None, "sh"))
     expected = {0: ("sz1", "sz1"), 1: ("sh1", "sh1"), 2: ("bj1", "bj1"), 3: (None, "sh1"), -1: (None, "sh1")}
 
     assert evaluate(spark, "int", expected, *columns) == expected
@@ -46,7 +46,7 @@ def test_market_numbers(spark):
 def test_rounding_scales_first_and_takes_halves_away_from_zero(spark):
     expected = {0.125: 0.13, -0.125: -0.13, 0.375: 0.38, 1.005: 1.0, 2.675: 2.68, -0.001: 0.0, 1e300: 1e300, None: None}
 
-    assert evaluate(spark, "double", expected, F.expr(rounded("value", 2))) == expected
+    assert evaluate(spark, "double", expected, rounded("value", 2)) == expected
 
 
 def test_integer_dates_roll_over(spark):
@@ -102,7 +102,7 @@ def test_a_number_that_does_not_fit_its_field_fails(spark):
     layout = binary.record_layout(2, slot=(0, "u2"))
 
     with pytest.raises(PythonException, match="65536 does not fit"):
-        evaluate(spark, "bigint", [65536], binary.pack_records("array(struct(value AS slot))", layout))
+        evaluate(spark, "bigint", [65536], binary.pack_records(F.expr("array(struct(value AS slot))"), layout))
 
 
 def test_a_zip_is_intact_only_if_every_file_is(spark):

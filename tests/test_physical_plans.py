@@ -51,7 +51,8 @@ def test_a_symbol_lookup_reaches_every_scan(spark, folder, name):
 def test_a_busy_symbols_day_is_split_into_slices(spark, folder, name):
     plan = physical_plan(all_queries()[name](spark, folder))
 
-    over_trades = [window for window in re.findall(r"windowspecdefinition\(([^(]*)", plan) if "ts#" in window]
+    windows = re.findall(r"windowspecdefinition\(([^(]*)", plan)
+    over_trades = [window for window in windows if re.search("(ts|micros)#", window)]
     assert over_trades and all("slice#" in window for window in over_trades)
 
 
