@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import __version__
 from marketlake.errors import MarketLakeError
+from marketlake.operators.bars import symbol_history
 from marketlake.operators.coverage import table_summary
 from marketlake.plans import daily_bars, minute_bars
 from marketlake.plans.adoption import adopt_tables
@@ -18,7 +19,7 @@ from marketlake.plans.validation import validate_daily_bars
 from marketlake.plans.views import publish_views
 from marketlake.queries.catalog import all_queries
 from marketlake.runtime import build_session
-from marketlake.schemas import ARCHIVES, DAILY_BARS, HOLIDAYS
+from marketlake.schemas import ARCHIVES, DAILY_BARS, HOLIDAYS, PRICED_BARS
 from marketlake.sources.csv_files import read_csv, write_csv
 from marketlake.sources.landing import Landing
 from marketlake.store import Store
@@ -32,10 +33,13 @@ _OPTIONS = {
     "files": {"help": "the root of a folder tree of files"},
     "folder": {"help": "a folder of CSV files"},
     "table": {"help": "the name of a stored table"},
+    "symbol": {"help": "a symbol such as sz000001"},
     "text": {"help": "a Spark SQL query"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
     "--today": {"type": date.fromisoformat, "required": True, "help": "the exchange's date, as YYYY-MM-DD"},
+    "--start": {"type": date.fromisoformat, "help": "the first date to include"},
+    "--end": {"type": date.fromisoformat, "help": "the last date to include"},
     "--minutes": {"action": "store_true", "help": "also append minute bars from the landed ticks"},
     "--strict": {"action": "store_true", "help": "fail on damaged input instead of reporting and skipping it"},
     "--every": {"help": "keep running, with a batch at this interval, such as '30 seconds'"},
@@ -93,7 +97,7 @@ def follow(spark: SparkSession, stream: str, store: str, landing: str, every: st
 
 
 def backup(spark: SparkSession, store: str, table: str, folder: str) -> None:
-    """Write a table as CSV files to a new folder."""
+    """Write a whole table as CSV files to a new folder."""
     opened = Store.open(spark, store)
     write_csv(opened.read(opened.table(table)), folder)
 
@@ -112,6 +116,13 @@ def compact(spark: SparkSession, store: str) -> None:
     print(*opened.unused_folders(), sep="\n")
 
 
+def history(
+    spark: SparkSession, store: str, symbol: str, start: date | None, end: date | None, output: str | None
+) -> None:
+    """Look up one symbol's daily bars with their metrics and factors, in date order."""
+    _deliver(symbol_history(Store.open(spark, store).read_between(PRICED_BARS, start, end), symbol), output)
+
+
 def sql(spark: SparkSession, store: str, text: str, output: str | None) -> None:
     """Query the store's tables and price views."""
     publish_views(Store.open(spark, store))
@@ -135,6 +146,7 @@ _COMMANDS = {
     backup: ("store", "table", "folder"),
     restore: ("store", "table", "folder"),
     compact: ("store",),
+    history: ("store", "symbol", "--start", "--end", "--output"),
     sql: ("store", "text", "--output"),
     run: ("query", "landing", "--output"),
 }

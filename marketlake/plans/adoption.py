@@ -8,22 +8,9 @@ from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
 from marketlake.operators.adjust import derive_history
 from marketlake.operators.bars import final_bars, symbol_classes
 from marketlake.plans.derived import DERIVED_IS_STALE
-from marketlake.plans.views import publish_views
-from marketlake.runtime import alongside
-from marketlake.schemas import (
-    ADJUST_FACTORS,
-    CORPORATE_ACTIONS,
-    DAILY_BARS,
-    DAILY_METRICS,
-    MINUTE_BARS,
-    SYMBOL_CLASSES,
-    Table,
-    TableGroup,
-)
+from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, MINUTE_BARS, PRICED_BARS, SYMBOL_CLASSES, Table
 from marketlake.store import Store
 
-_PRICED_BARS = TableGroup.of("priced_bars", DAILY_BARS, DAILY_METRICS, ADJUST_FACTORS)
-
 
 def adopt_tables(store: Store, tables: Mapping[Table, DataFrame]) -> None:
     """Replace the store's tables with the given rows, in one commit. Of bars, only the final ones are kept."""
@@ -37,15 +24,17 @@ def adopt_tables(store: Store, tables: Mapping[Table, DataFrame]) -> None:
     store.commit(*(store.replacing(table, rows) for table, rows in contents.items()), notes=notes)
 
 
-def serve_prices(
+def adopt_prices(
     store: Store, bars: DataFrame, actions: DataFrame, classes: Collection[str] = ADJUSTED_CLASSES
 ) -> None:
-    """Fill a store that only serves the price views of some classes, from bars and actions kept elsewhere.
+    """Fill a store that only serves adjusted prices of some classes. Bars of other classes are left out.
 
-    The final bars, their metrics and their factors are computed in one pass and replace what the store held.
+    The final bars, their metrics and their factors are computed in one pass and written once. Together with the
+    actions they replace what the store held.
     """
-    with alongside(store.spark, lambda: publish_views(store)):
-        store.commit(
-            store.replacing(_PRICED_BARS, derive_history(final_bars(bars), actions, classes)),
-            store.replacing(SYMBOL_CLASSES, symbol_classes(bars.where(in_classes(classes)))),
-        )
+    store.commit(
+        store.replacing(PRICED_BARS, derive_history(final_bars(bars), actions, classes)),
+        store.replacing(SYMBOL_CLASSES, symbol_classes(bars.where(in_classes(classes)))),
+        store.replacing(CORPORATE_ACTIONS, actions),
+        notes={DERIVED_IS_STALE: None},
+    )

@@ -4,37 +4,38 @@ from marketlake.functions.symbols import class_condition
 from marketlake.operators.prices import ADJUSTMENTS, PRICE_DIGITS, Adjustment, price_columns
 from marketlake.store import Store
 
+# `priced_bars` is the daily bars with their metrics and factors, where they have any. A symbol's class follows from
+# its prefix; testing that instead of joining the class table lets Spark push the test into every scan.
+_PRICE_VIEW = """
+    CREATE OR REPLACE TEMPORARY VIEW {name} AS
+    SELECT {columns}
+    FROM (
+        SELECT * EXCEPT (hfq_factor, latest_factor),
+               coalesce(hfq_factor, 1) AS hfq_factor, coalesce(latest_factor, 1) AS latest_factor
+        FROM priced_bars
+        LEFT JOIN (
+            SELECT symbol, max_by(hfq_factor, date) AS latest_factor FROM adjust_factors GROUP BY symbol
+        ) USING (symbol)
+    )
+    WHERE {is_of_class}"""
+
 
 def view_name(security_class: str, adjustment: Adjustment) -> str:
     """The name of a price view, such as `v_stock_qfq`."""
     return f"v_{security_class}_{adjustment}"
 
 
-def view_sql(security_class: str, adjustment: Adjustment) -> str:
-    """The query behind a price view. A bar that the derived tables lack has factor 1 and null metrics.
+def publish_views(store: Store) -> None:
+    """Make the tables and the six price views available to `spark.sql`. They follow later changes of the store.
 
-    A symbol's class follows from its prefix. Testing that instead of joining the class table lets Spark push the
-    test into every scan.
+    A bar that the derived tables lack is served with factor 1 and null metrics.
     """
-    return f"""
-        SELECT {", ".join(price_columns(security_class, adjustment))}
-        FROM (
-            SELECT bars.*, preclose, turnover, floatmv, totalmv, change_pct, amplitude,
-                   coalesce(hfq_factor, 1) AS hfq_factor, coalesce(latest_factor, 1) AS latest_factor
-            FROM daily_bars AS bars
-            LEFT JOIN adjust_factors USING (symbol, date)
-            LEFT JOIN daily_metrics USING (symbol, date)
-            LEFT JOIN (
-                SELECT symbol, max_by(hfq_factor, date) AS latest_factor FROM adjust_factors GROUP BY symbol
-            ) USING (symbol)
-            WHERE {class_condition([security_class])}
-        )"""
-
-
-def publish_views(store: Store) -> None:
-    """Make the tables and the six price views available to `spark.sql`. They follow later changes of the store."""
     store.expose_tables()
     for security_class in PRICE_DIGITS:
         for adjustment in ADJUSTMENTS:
-            name, query = view_name(security_class, adjustment), view_sql(security_class, adjustment)
-            store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+            definition = _PRICE_VIEW.format(
+                name=view_name(security_class, adjustment),
+                columns=", ".join(price_columns(security_class, adjustment)),
+                is_of_class=class_condition([security_class]),
+            )
+            store.spark.sql(definition)

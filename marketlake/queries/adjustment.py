@@ -13,10 +13,10 @@ from marketlake.operators import actions
 from marketlake.operators.bars import symbol_history, where_equal
 from marketlake.operators.prices import ADJUSTMENTS, PRICE_DIGITS, adjusted_prices, latest_factors
 from marketlake.operators.relink import find_code_changes, relinked_history
-from marketlake.plans.adoption import serve_prices
-from marketlake.plans.derived import apply_action_edition, refresh_derived, store_derived
+from marketlake.plans.adoption import adopt_prices
+from marketlake.plans.derived import apply_action_edition, store_derived
 from marketlake.plans.dimensions import landed_actions
-from marketlake.plans.views import view_name
+from marketlake.plans.views import publish_views, view_name
 from marketlake.queries.inputs import Inputs
 from marketlake.runtime import alongside
 from marketlake.schemas import ADJUST_FACTORS, ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, DAILY_METRICS, SYMBOL_LISTING
@@ -41,7 +41,7 @@ def align_actions(spark: SparkSession, folder: str) -> DataFrame:
 def ex_rights_preclose(spark: SparkSession, folder: str) -> DataFrame:
     """Each stock and fund bar with the price actions that land on it and its previous close restated for them."""
     merged = ("actions", "cash", "bonus", "rights", "rights_price", "split")
-    return Inputs(spark, folder).history().selectExpr("symbol", "date", "prev_close", *merged, "preclose")
+    return Inputs(spark, folder).history().select("symbol", "date", "prev_close", *merged, "preclose")
 
 
 def shares_asof(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +73,8 @@ def latest_factor(spark: SparkSession, folder: str) -> DataFrame:
 def restate_changed_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the landed edition of the actions to stored metrics and factors, and return the bars it restates."""
     inputs = Inputs(spark, folder)
-    store = inputs.new_store(DAILY_BARS, CORPORATE_ACTIONS)
-    with alongside(spark, lambda: refresh_derived(store)):
+    store = inputs.new_store()
+    with alongside(spark, lambda: adopt_prices(store, inputs.read(DAILY_BARS), inputs.read(CORPORATE_ACTIONS))):
         edition = landed_actions(store, inputs.read(ARCHIVES), inputs.cipher_table())
     return apply_action_edition(store, edition)
 
@@ -156,5 +156,7 @@ def market_cross_section(
 def _served(spark: SparkSession, folder: str, *classes: str) -> SparkSession:
     """The session, once a store with these classes' bars, metrics and factors is published in it."""
     inputs = Inputs(spark, folder)
-    serve_prices(inputs.new_store(), inputs.read(DAILY_BARS), inputs.read(CORPORATE_ACTIONS), classes)
+    store = inputs.new_store()
+    with alongside(spark, lambda: publish_views(store)):
+        adopt_prices(store, inputs.read(DAILY_BARS), inputs.read(CORPORATE_ACTIONS), classes)
     return spark

@@ -45,7 +45,7 @@ class Table:
 
 @dataclass(frozen=True)
 class TableGroup(Table):
-    """Tables with the same rows and layout, read and written side by side as if they were one.
+    """Tables with the same key and layout, read and written side by side. The first says which rows there are.
 
     Parquet is columnar, so one set of files serves them all: each table reads its own columns. Tables that are
     computed together thus cost one write, and no join when they are read together again.
@@ -92,6 +92,7 @@ ADJUST_FACTORS = Table(
     "adjust_factors", "symbol string, date date, hfq_factor double", key=("symbol", "date"), time="date", period="year"
 )
 DERIVED_DAILY = TableGroup.of("derived_daily", DAILY_METRICS, ADJUST_FACTORS)
+PRICED_BARS = TableGroup.of("priced_bars", DAILY_BARS, DAILY_METRICS, ADJUST_FACTORS)
 HOLIDAYS = Table("holidays", "date date", key=("date",), time="date")
 SECTORS = Table(
     "sectors",

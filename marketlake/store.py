@@ -11,11 +11,11 @@ Nothing is deleted, so a DataFrame read earlier stays valid while the store move
 
 import threading
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +26,7 @@ from marketlake.errors import ConcurrentWriteError, MarketLakeError, SchemaVersi
 from marketlake.folders import Folder
 from marketlake.manifest import Manifest, Part
 from marketlake.runtime import concurrently, measured_checkpoint
-from marketlake.schemas import CORE_TABLES, Table
+from marketlake.schemas import CORE_TABLES, PRICED_BARS, Table, TableGroup
 
 SCHEMA_VERSION = "5.0"
 
@@ -128,6 +128,17 @@ class Store:
         """The table's rows as of now: all of them, or those of some partitions."""
         return self._scan(table, self._parts(table, periods))
 
+    def read_between(self, table: Table, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The rows dated within the inclusive bounds. Partitions outside them are not even listed."""
+        first, last = start or date.min, end or date.max
+        is_wanted = {
+            "year": lambda period: first.year <= int(period) <= last.year,
+            "day": lambda period: first <= date.fromisoformat(period) <= last,
+            None: lambda period: True,
+        }[table.period]
+        rows = self.read(table, list(filter(is_wanted, self.periods(table))))
+        return rows.where(F.to_date(table.time).between(first.isoformat(), last.isoformat()))
+
     def read_marking_new(self, table: Table, before: Manifest) -> DataFrame:
         """The table's rows, with `appended` true for those written since the store was in the state `before`."""
         parts = self._parts(table)
@@ -139,7 +150,7 @@ class Store:
         return self._scan(staged.table, staged.written)
 
     def expose_tables(self) -> None:
-        """Make each table a temporary view of this session. The views follow the session's later commits."""
+        """Make each table, and the group `priced_bars`, a temporary view that follows this session's later commits."""
         self.spark.conf.set(_EXPOSED_STORE, self.root)
         self._refresh_views(self.manifest().tables.values())
 
@@ -230,14 +241,22 @@ class Store:
         return [name for name in self._folder.names(folder) if name.startswith("period=")]
 
     def _scan(self, table: Table, parts: Collection[Part]) -> DataFrame:
-        folders = [sorted(part.folder for part in parts if part.table == member.name) for member in table.members]
-        if any(other != folders[0] for other in folders):
-            members = [self._scan(member, parts) for member in table.members]
-            return reduce(lambda left, right: left.join(right, list(table.key), "full"), members).select(table.columns)
-        if not folders[0]:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
+        """Read the parts. Members of a group that share their files are read in one scan, and the others joined."""
+        sharing = defaultdict(list)
+        for member in table.members:
+            sharing[frozenset(part.folder for part in parts if part.table == member.name)].append(member)
+        rows, *others = (self._read_folders(members, folders) for folders, members in sharing.items())
+        for other in others:
+            repeated = set(rows.columns) - set(table.key)
+            rows = rows.join(other.drop(*repeated), list(table.key), "left")
+        return rows.select(table.columns) if others else rows
+
+    def _read_folders(self, tables: list[Table], folders: Collection[str]) -> DataFrame:
+        together = TableGroup.of("together", *tables)
+        if not folders:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in together.types.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{folder}" for folder in folders[0]))
+        return self.spark.read.schema(together.schema).parquet(*(f"{self.root}/{name}" for name in sorted(folders)))
 
     def _publish(self, tables: Collection[Table], staged: list[Change], notes: dict[str, Any]) -> None:
         with self._lock:
@@ -253,8 +272,9 @@ class Store:
         if self.spark.conf.get(_EXPOSED_STORE, None) == self.root:
             self._refresh_views(tables)
 
-    def _refresh_views(self, tables: Iterable[Table]) -> None:
-        for table in tables:
+    def _refresh_views(self, tables: Collection[Table]) -> None:
+        groups = [PRICED_BARS] if set(tables) & set(PRICED_BARS.members) else []
+        for table in [*tables, *groups]:
             # Under the lock, a view of an older state cannot replace the one that a commit has just made.
             with self._view_lock:
                 self.read(table).createOrReplaceTempView(table.name)

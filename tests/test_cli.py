@@ -34,6 +34,7 @@ def test_load_update_repair_and_query(spark, command, tmp_path):
     command("sql", root, "SELECT day(date) AS day, close FROM v_stock_qfq", "--output", tmp_path / "prices")
 
     assert_rows(spark.read.parquet(str(tmp_path / "prices")), [(2, 5.0), (3, 5.25)])
+    assert command("history", root, "sh600000", "--start=2025-01-03").count("sh600000") == 1
     assert "due: nothing" in command("status", root, today)
     assert "closed_day" in command("validate", root)
     assert "/daily_bars/" in command("compact", root)

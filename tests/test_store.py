@@ -4,7 +4,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from marketlake.errors import ConcurrentWriteError, MarketLakeError, SchemaVersionError
-from marketlake.schemas import ADJUST_FACTORS, CORE_TABLES, DAILY_BARS, DAILY_METRICS, DERIVED_DAILY, HOLIDAYS
+from marketlake.schemas import (
+    ADJUST_FACTORS,
+    CORE_TABLES,
+    DAILY_BARS,
+    DAILY_METRICS,
+    DERIVED_DAILY,
+    HOLIDAYS,
+    MINUTE_BARS,
+)
 from marketlake.store import Change, Store
 from tests.support import assert_rows, bar, day, frame, tuples
 
@@ -59,6 +67,18 @@ def test_an_update_rewrites_only_its_partitions_and_earlier_reads_stay_valid(spa
     assert_rows(earlier, [OLD, NEW, other])
 
 
+def test_reading_between_dates_lists_only_their_partitions(spark, store):
+    minutes = [bar("sh600000", f"2025-01-0{n} 23:59", 1.0) for n in (1, 2, 3)]
+    days = [OLD, NEW, bar("sh600000", "2025-01-03", 3.0)]
+    tables = {MINUTE_BARS: minutes, DAILY_BARS: days}
+    store.commit(*(Change(table, frame(spark, table, rows)) for table, rows in tables.items()))
+
+    for table, rows in tables.items():
+        between = store.read_between(table, day("2025-01-02"), day("2025-01-02"))
+        assert tuples(between) == rows[1:2] and len(between.inputFiles()) == 1
+        assert_rows(store.read_between(table), rows)
+
+
 def test_a_failed_commit_publishes_nothing(spark, store):
     store.replace(DAILY_BARS, frame(spark, DAILY_BARS, [OLD]))
     before = store.manifest()

@@ -3,7 +3,7 @@
 import pytest
 
 from marketlake.operators.adjust import derive_history
-from marketlake.plans.adoption import adopt_tables
+from marketlake.plans.adoption import adopt_prices, adopt_tables
 from marketlake.plans.derived import apply_action_edition, refresh_derived
 from marketlake.plans.views import publish_views
 from marketlake.schemas import CORE_TABLES, CORPORATE_ACTIONS, DAILY_BARS, DERIVED_DAILY
@@ -43,6 +43,15 @@ def test_views_follow_the_tables_and_serve_a_bar_that_is_not_derived_yet(spark,
     assert served("v_etf_qfq", "qfq_factor") == [(3.333, 0, 1 / 3), (10, 200, 1)]
 
 
+def test_a_revised_bar_is_served_with_its_own_close_before_its_metrics_catch_up(spark, store):
+    adopt_prices(store, frame(spark, DAILY_BARS, BARS), frame(spark, CORPORATE_ACTIONS, SPLITS))
+    publish_views(store)
+
+    store.commit(store.updating(DAILY_BARS, frame(spark, DAILY_BARS, [bar(STOCK, "2025-01-02", 11.0)]), [2025]))
+
+    assert_rows(spark.sql("SELECT close, change_pct, hfq_factor FROM v_stock_bfq"), [(10, 0, 1), (11, 200, 3)])
+
+
 def test_an_empty_result_leaves_the_derived_tables_alone(spark, derived):
     derived.replace(DAILY_BARS, frame(spark, DAILY_BARS, [bar("sh000001", "2025-01-02", 3000.0)]))
 
