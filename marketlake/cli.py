@@ -41,6 +41,7 @@ _OPTIONS = {
     "--start": {"type": date.fromisoformat, "help": "the first date to include"},
     "--end": {"type": date.fromisoformat, "help": "the last date to include"},
     "--minutes": {"action": "store_true", "help": "also append minute bars from the landed ticks"},
+    "--incremental": {"action": "store_true", "help": "recompute only new days and symbols whose actions changed"},
     "--strict": {"action": "store_true", "help": "fail on damaged input instead of reporting and skipping it"},
     "--every": {"help": "keep running, with a batch at this interval, such as '30 seconds'"},
     "--output": {"help": "write the whole result as Parquet to this new folder, instead of showing its first rows"},
@@ -52,9 +53,10 @@ def init(spark: SparkSession, store: str, files: str, strict: bool) -> None:
     daily_bars.initial_load(Store.create(spark, store), files, strict)
 
 
-def update(spark: SparkSession, store: str, landing: str, today: date, minutes: bool) -> None:
+def update(spark: SparkSession, store: str, landing: str, today: date, minutes: bool, incremental: bool) -> None:
     """Do the daily run, or finish one that was stopped."""
-    report = run_daily_update(Store.open(spark, store), Landing(spark, landing), today, minutes)
+    opened = Store.open(spark, store)
+    report = run_daily_update(opened, Landing(spark, landing), today, minutes, incremental=incremental)
     log.info("finished steps: %s; failed steps: %s", sorted(report.finished), sorted(report.failed))
 
 
@@ -136,7 +138,7 @@ def run(spark: SparkSession, query: str, landing: str, output: str | None) -> No
 
 _COMMANDS = {
     init: ("store", "files", "--strict"),
-    update: ("store", "landing", "--today", "--minutes"),
+    update: ("store", "landing", "--today", "--minutes", "--incremental"),
     status: ("store", "--today"),
     repair: ("store", "landing", "--today", "--strict"),
     validate: ("store", "--output"),

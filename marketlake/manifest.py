@@ -29,9 +29,12 @@ class Manifest:
 
     def latest(self, root: Folder) -> Self:
         """The newest manifest under `root`, which is this one unless something was committed since."""
-        if not root.exists(_file_name(self.version + 1)):
+        if root.exists(_file_name(self.version)) and not root.exists(_file_name(self.version + 1)):
             return self
-        version = max(int(name.removesuffix(".json")) for name in root.names(_MANIFESTS) if name.endswith(".json"))
+        names = [name for name in root.names(_MANIFESTS) if name.endswith(".json")]
+        if not names:
+            return self
+        version = int(max(names).removesuffix(".json"))
         saved = json.loads(root.read(_file_name(version)))
         tables = {table["name"]: Table(**table | {"key": tuple(table["key"])}) for table in saved["tables"]}
         return type(self)(version, tables, frozenset(map(Part._make, saved["parts"])), saved["notes"])

@@ -20,7 +20,8 @@ _PRECLOSE = """CASE WHEN actions = 0 OR 10 + rights + bonus = 0 THEN prev_close
                END"""
 
 # What a bar multiplies the factor by. A ratio within 1e-9 of 1 is arithmetic noise.
-_FACTOR_STEP = """CASE WHEN prev_date IS NULL OR preclose = 0 THEN 1
+_FACTOR_STEP = """CASE WHEN prev_date IS NULL THEN coalesce(opening_factor, 1)
+                       WHEN preclose = 0 THEN 1
                        WHEN abs(prev_close / preclose - 1) < 1e-9 THEN 1
                        ELSE prev_close / preclose
                   END"""
@@ -42,6 +43,8 @@ _METRICS = {
     "totalmv": ("IF(total_shares > 0, total_shares * 10000 * close, 0)", 2),
 }
 
+_WORKING_COLUMNS = ("opening_factor", "shares", "shares_before", "first_shares")
+
 
 def derive_history(bars: DataFrame, actions: DataFrame, classes: Iterable[str] = ADJUSTED_CLASSES) -> DataFrame:
     """Each bar of the given classes with everything derived from it. Select what you need; Spark drops the rest.
@@ -56,6 +59,25 @@ def derive_history(bars: DataFrame, actions: DataFrame, classes: Iterable[str] =
     - change_pct, amplitude (percent), turnover (a fraction), floatmv, totalmv (yuan): 0 when unknown.
     - hfq_factor: the cumulative backward-adjustment factor, 1 on the first bar.
     """
+    return _derive(bars.withColumn("opening_factor", F.lit(1.0)), actions, classes)
+
+
+def continue_history(derived: DataFrame, new_bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """As `derive_history`, for stock and fund bars that follow those already `derived` under the same actions.
+
+    Of the past, only each symbol's last close and factor are needed, so the past is scanned but not shuffled.
+    The values are those of a full derivation, bit for bit.
+    """
+    last_bars = derived.groupBy("symbol").agg(
+        F.max("date").alias("date"),
+        F.max_by("close", "date").alias("close"),
+        F.max_by("hfq_factor", "date").alias("opening_factor"),
+    )
+    bars = new_bars.withColumn("is_new", F.lit(True)).unionByName(last_bars, allowMissingColumns=True)
+    return _derive(bars, actions, ADJUSTED_CLASSES).where("is_new").drop("is_new")
+
+
+def _derive(bars: DataFrame, actions: DataFrame, classes: Iterable[str]) -> DataFrame:
     wanted = in_classes(classes)
     return (
         _timeline(bars.where(wanted), action_days(actions.where(wanted)))
@@ -112,4 +134,4 @@ def _carry_forward(bars: DataFrame) -> DataFrame:
         "shares": F.last("shares", ignorenulls=True).over(so_far),
     }
     in_force = {"float_shares": capital["float"], "total_shares": capital["total"], "source": F.expr(_CAPITAL_SOURCE)}
-    return bars.withColumns(carried).withColumns(in_force).drop("shares", "shares_before", "first_shares")
+    return bars.withColumns(carried).withColumns(in_force).drop(*_WORKING_COLUMNS)

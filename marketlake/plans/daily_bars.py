@@ -32,7 +32,7 @@ def initial_load(store: Store, files: DataFrame | str, strict: bool = False) ->
             return False
         files = as_files(store.spark, files, "*.day")
         with reporting_faults(store, "initial_load", bar_file_faults(files, "day"), strict):
-            _append(store, final_bars(read_daily_bars(files)))
+            _append_later_bars(store, final_bars(read_daily_bars(files)))
         return True
 
 
@@ -53,7 +53,7 @@ def append_new_days(store: Store, archives: DataFrame, today: date, strict: bool
         log.info("no snapshot has landed for the days after %s", latest)
         return
     with reporting_faults(store, "append_new_days", snapshot_faults(snapshots), strict):
-        _append(store, first_delivered_bars(snapshots).where(is_new("date")))
+        _append_later_bars(store, first_delivered_bars(snapshots).where(is_new("date")))
 
 
 def backfill_gaps(store: Store, archives: DataFrame, strict: bool = False) -> DataFrame:
@@ -78,7 +78,7 @@ def backfill_gaps(store: Store, archives: DataFrame, strict: bool = False) -> Da
             .select(*DAILY_BARS.columns, reason.alias("reason"))
         )
         if count:
-            commit_bars(store, gaps, Change(DAILY_BARS, gaps))
+            commit_past_bars(store, gaps, Change(DAILY_BARS, gaps))
     return gaps
 
 
@@ -101,20 +101,22 @@ def upsert_revisions(store: Store, archives: DataFrame, today: date, strict: boo
             revised_years=F.collect_set(F.when(F.col("outcome") == "updated", F.year("date"))),
         )
         if found.bars:
-            commit_bars(store, revisions, store.updating(DAILY_BARS, revisions, found.revised_years))
+            commit_past_bars(store, revisions, store.updating(DAILY_BARS, revisions, found.revised_years))
     return revisions
 
 
-def commit_bars(store: Store, new_bars: DataFrame, *changes: Change) -> None:
-    """Commit the changes that store `new_bars`, with the rebuilt class table and a note that the metrics are stale.
-
-    The class table is rebuilt from itself and the new bars, without scanning the stored ones.
-    """
-    symbols = store.read(SYMBOL_CLASSES).select("symbol").union(new_bars.select("symbol"))
-    store.commit(*changes, store.replacing(SYMBOL_CLASSES, symbol_classes(symbols)), notes={DERIVED_IS_STALE: True})
+def commit_past_bars(store: Store, new_bars: DataFrame, *changes: Change) -> None:
+    """Commit the changes that store `new_bars` of any date, with their classes and a note that metrics are stale."""
+    store.commit(*changes, _rebuilt_classes(store, new_bars), notes={DERIVED_IS_STALE: True})
 
 
-def _append(store: Store, bars: DataFrame) -> None:
+def _append_later_bars(store: Store, bars: DataFrame) -> None:
     staged = store.stage(Change(DAILY_BARS, bars))
     if staged.written:
-        commit_bars(store, store.read_staged(staged), staged)
+        store.commit(staged, _rebuilt_classes(store, store.read_staged(staged)))
+
+
+def _rebuilt_classes(store: Store, new_bars: DataFrame) -> Change:
+    """The class table is rebuilt from itself and the new bars, without scanning the stored ones."""
+    symbols = store.read(SYMBOL_CLASSES).select("symbol").union(new_bars.select("symbol"))
+    return store.replacing(SYMBOL_CLASSES, symbol_classes(symbols))

@@ -1,17 +1,19 @@
 """Jobs that keep the metric and factor tables equal to what the bars and actions imply."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import any_of
 from marketlake.operators.actions import changed_symbols
-from marketlake.operators.adjust import derive_history
+from marketlake.operators.adjust import continue_history, derive_history
 from marketlake.runtime import checkpoint, measured_checkpoint
-from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, DERIVED_DAILY, Table
+from marketlake.schemas import ADJUST_FACTORS, CORPORATE_ACTIONS, DAILY_BARS, DAILY_METRICS, DERIVED_DAILY, Table
 from marketlake.store import Change, Store
 
-# The note that a job leaves when it changes bars or actions. Dates alone would not show a change to the past.
-DERIVED_IS_STALE = "owed.derived"
+# The note that a job leaves when it changes the actions or past bars, which the tables' dates would not show.
+DERIVED_IS_STALE = "derived_is_stale"
 
 _KEY = list(DERIVED_DAILY.key)
 _REPORTED = ("preclose", "floatmv", "hfq_factor")
@@ -23,6 +25,17 @@ def refresh_derived(store: Store) -> None:
     store.commit(notes={DERIVED_IS_STALE: None})
 
 
+def catch_up_derived(store: Store) -> None:
+    """Append the metrics and factors of the days that lack them. Recompute all only if the past has changed."""
+    latest = store.latest_date(DAILY_METRICS)
+    if latest is None or latest != store.latest_date(ADJUST_FACTORS) or store.note(DERIVED_IS_STALE):
+        refresh_derived(store)
+        return
+    new_bars = store.read_between(DAILY_BARS, start=latest + timedelta(days=1))
+    history = continue_history(store.read(DERIVED_DAILY), new_bars, store.read(CORPORATE_ACTIONS))
+    store.commit(Change(DERIVED_DAILY, history))
+
+
 def store_derived(store: Store, table: Table, history: DataFrame) -> None:
     """Replace a derived table with its columns of `history`. An empty history leaves the table as it is."""
     staged = store.stage(store.replacing(table, history))
@@ -49,8 +62,9 @@ def apply_action_edition(store: Store, actions: DataFrame, tolerance: float = 1e
 def restate_symbols(store: Store, symbols: DataFrame, actions: DataFrame, action_change: Change) -> DataFrame:
     """Recompute some symbols under `actions`, and commit the rows that differ together with `action_change`.
 
-    Only the years that hold such a row are rewritten, so a current action leaves older partitions alone.
-    Returns those rows, with their previous values in the struct `old`.
+    Only the years that hold such a row are rewritten, so a current action leaves older partitions alone. Bars that
+    are not derived yet stay so; adding them for some symbols only would make the tables look current.
+    Returns the restated rows, with their previous values in the struct `old`.
     """
     symbols = checkpoint(symbols)
     values = F.struct(*(name for name in DERIVED_DAILY.columns if name not in _KEY))
@@ -61,7 +75,7 @@ def restate_symbols(store: Store, symbols: DataFrame, actions: DataFrame, action
     restated, found = measured_checkpoint(
         derive_history(of_symbols(store.read(DAILY_BARS)), of_symbols(actions))
         .select(DERIVED_DAILY.columns)
-        .join(of_symbols(store.read(DERIVED_DAILY)).select(*_KEY, values.alias("old")), _KEY, "left")
+        .join(of_symbols(store.read(DERIVED_DAILY)).select(*_KEY, values.alias("old")), _KEY)
         .where(~F.equal_null("old", values)),
         years=F.collect_set(F.year("date")),
     )

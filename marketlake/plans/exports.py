@@ -21,11 +21,13 @@ ARCHIVE_MEMBERS = Table(
 def merge_snapshots_to_day_files(files: DataFrame | str, archives: DataFrame, folder: str) -> DataFrame:
     """Write `<market>/lday/<symbol>.day` under `folder`: each symbol's file in `files` plus its newer snapshot bars.
 
-    To keep a tree current, pass it as both `files` and `folder`; merging again then appends nothing.
+    To keep a tree current, pass it as both `files` and `folder`; merging again then appends nothing. A damaged file
+    in the way fails the job instead of being overwritten.
     Returns one row per file, with its record counts and checksum.
     """
     bars = first_delivered_bars(read_snapshots(archives))
-    return write_file_tree(extend_day_files(as_files(archives.sparkSession, files, "*.day"), bars), folder)
+    extended = extend_day_files(as_files(archives.sparkSession, files, "*.day"), bars)
+    return write_file_tree(extended, folder, extend=True)
 
 
 def convert_ticks(ticks: DataFrame, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from marketlake.errors import BacklogError
 from marketlake.operators.calendar import due_updates
 from marketlake.plans import dimensions
 from marketlake.plans.daily_bars import append_new_days, initial_load
-from marketlake.plans.derived import DERIVED_IS_STALE, refresh_derived
+from marketlake.plans.derived import DERIVED_IS_STALE, apply_action_edition, catch_up_derived, refresh_derived
 from marketlake.plans.minute_bars import append_new_minutes
 from marketlake.runtime import concurrently
 from marketlake.schemas import (
@@ -41,7 +41,7 @@ LISTING_STEPS = ("sectors", "sector_members", "symbol_names")
 OTHER_STEPS = ("holidays", "minute_bars", *LISTING_STEPS)
 STEPS = PRICE_STEPS + OTHER_STEPS
 
-_OWED_NOTES = {step: f"owed.{step}" for step in STEPS} | {"derived": DERIVED_IS_STALE}
+_OWED_NOTES = {step: f"owed.{step}" for step in STEPS}
 
 
 @dataclass
@@ -71,7 +71,8 @@ def due_steps(store: Store, today: date) -> set[str]:
         "derived": state.need_metrics or state.need_factors,
     }
     anything = any(needs.values())
-    return {step for step in STEPS if needs.get(step, anything) or store.note(_OWED_NOTES[step])}
+    due = {step for step in STEPS if needs.get(step, anything) or store.note(_OWED_NOTES[step])}
+    return due | {"derived"} if store.note(DERIVED_IS_STALE) else due
 
 
 def run_daily_update(
@@ -80,6 +81,7 @@ def run_daily_update(
     today: date,
     minutes: bool = False,
     listings: bool = True,
+    incremental: bool = False,
     stop_after: str | None = None,
 ) -> RunReport:
     """Bring the store up to `today` from the landed tables. Does nothing if nothing is due.
@@ -89,6 +91,8 @@ def run_daily_update(
     Args:
         minutes: Also append minute bars from the landed ticks.
         listings: Also refresh sectors, members and names from the landed listings.
+        incremental: Reach the same tables without recomputing all history. The new days are derived first, and the
+            new edition of the actions then restates only the symbols and years that it changes.
         stop_after: Start none of the `STEPS` after this one, and leave them to the next run.
     """
     store.check_version()
@@ -102,15 +106,21 @@ def run_daily_update(
     store.commit(notes={_OWED_NOTES[step]: True for step in due})
     if stop_after is not None:
         due -= set(STEPS[STEPS.index(stop_after) + 1 :])
-    jobs, report = _jobs(store, landing, today), RunReport()
+    jobs = _jobs(store, landing, today) | (_incremental_jobs(store, landing) if incremental else {})
+    report = RunReport()
 
     def run(step: str) -> None:
         if step in due:
             _run_step(store, step, jobs[step], report)
 
     def update_prices() -> None:
-        concurrently(store.spark, partial(run, "daily_bars"), partial(run, "corporate_actions"))
-        run("derived")
+        if incremental:
+            run("daily_bars")
+            run("derived")
+            run("corporate_actions")
+        else:
+            concurrently(store.spark, partial(run, "daily_bars"), partial(run, "corporate_actions"))
+            run("derived")
 
     concurrently(store.spark, update_prices, *(partial(run, step) for step in OTHER_STEPS))
     return report
@@ -136,6 +146,13 @@ def _jobs(store: Store, landing: Landing, today: date) -> dict[str, Callable[[],
     }
 
 
+def _incremental_jobs(store: Store, landing: Landing) -> dict[str, Callable[[], None]]:
+    def restate() -> None:
+        apply_action_edition(store, dimensions.landed_actions(store, landing.read(ARCHIVES), landing.cipher_table()))
+
+    return {"derived": lambda: catch_up_derived(store), "corporate_actions": restate}
+
+
 def _run_step(store: Store, step: str, job: Callable[[], None], report: RunReport) -> None:
     try:
         job()

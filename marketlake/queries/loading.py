@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.symbols import symbol_class
 from marketlake.operators.coverage import table_summary
 from marketlake.plans import daily_bars, minute_bars
+from marketlake.plans.derived import refresh_derived
 from marketlake.plans.update import rebuild, run_daily_update
 from marketlake.plans.views import view_name
 from marketlake.queries.inputs import Inputs
@@ -38,11 +39,16 @@ def daily_update_run(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     store = inputs.new_store(DAILY_BARS, CORPORATE_ACTIONS, HOLIDAYS)
     run_daily_update(store, inputs, inputs.run_date())
-    return (
-        store.read(DERIVED_DAILY)
-        .withColumn("class", symbol_class())
-        .select("symbol", "date", "class", "close", "preclose", "change_pct", "turnover", "floatmv", "hfq_factor")
-    )
+    return _derived_rows(store)
+
+
+def incremental_update_run(spark: SparkSession, folder: str) -> DataFrame:
+    """As `daily_update_run` on a store with derived tables, recomputing only new days and changed symbols."""
+    inputs = Inputs(spark, folder)
+    store = inputs.new_store(DAILY_BARS, CORPORATE_ACTIONS, HOLIDAYS)
+    refresh_derived(store)
+    run_daily_update(store, inputs, inputs.run_date(), incremental=True)
+    return _derived_rows(store)
 
 
 def resume_update_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +122,10 @@ def import_minute_csv(spark: SparkSession, folder: str) -> DataFrame:
     store = inputs.new_store()
     minute_bars.import_minute_csv(store, inputs.read(CSV_FILES))
     return store.read(MINUTE_BARS)
+
+
+def _derived_rows(store: Store) -> DataFrame:
+    classified = store.read(DERIVED_DAILY).withColumn("class", symbol_class())
+    return classified.select(
+        "symbol", "date", "class", "close", "preclose", "change_pct", "turnover", "floatmv", "hfq_factor"
+    )

@@ -39,7 +39,7 @@ def similar_patterns(
 
     @F.arrow_udf("array<int>")
     def cell_of_each_pattern(rets: pa.Array) -> pa.Array:
-        filed = [(sliding_window_view(one.values, length).copy() @ directions).argmax(axis=1) for one in rets]
+        filed = [_nearest_direction(sliding_window_view(one.values, length), directions) for one in rets]
         return pa.array(filed, pa.list_(pa.int32()))
 
     @F.arrow_udf("array<int>")
@@ -115,6 +115,11 @@ def _numbers_below(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
 
+def _nearest_direction(patterns: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    pieces = np.array_split(patterns, ceil(len(patterns) * directions.shape[1] / _DISTANCES_AT_ONCE))
+    return np.concatenate([(piece.copy() @ directions).argmax(axis=1) for piece in pieces])
+
+
 def _nearest_patterns(
     asking: pa.Table, offered: pa.Table, length: int, matches: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

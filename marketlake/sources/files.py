@@ -10,6 +10,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.errors import MarketLakeError
 from marketlake.folders import Folder
 from marketlake.functions.binary import unpack_records
 from marketlake.functions.times import exchange_time
@@ -56,14 +57,18 @@ def split_records(files: DataFrame, layout: np.dtype, clear_content: Column | st
     )
 
 
-def write_file_tree(files: DataFrame, folder: str) -> DataFrame:
+def write_file_tree(files: DataFrame, folder: str, extend: bool = False) -> DataFrame:
     """Write each row's `content` to its relative `path` under a shared folder, from the executors.
 
-    A file appears whole or not at all, so a retried task is harmless. The files are written before this
-    returns; the result lists them, with `sha256` in place of `content`.
+    The folder must be new, unless `extend` is set. A file that is already there must then be the start of its new
+    content, so no byte is ever lost. Each file appears whole or not at all, which makes a retried task harmless.
+    The files are written before this returns; the result lists them, with `sha256` in place of `content`.
     """
+    target = Folder(files.sparkSession, folder)
+    if not extend and target.names():
+        raise MarketLakeError(f"{target.path} is not empty")
     # Arrow knows Amazon's object store by the scheme s3 only.
-    uri = Folder(files.sparkSession, folder).uri.replace("s3a://", "s3://", 1)
+    uri = target.uri.replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
@@ -71,13 +76,24 @@ def write_file_tree(files: DataFrame, folder: str) -> DataFrame:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 if {"", ".."} & set(path.split("/")):
                     raise ValueError(f"{path!r} is not a path inside the target folder")
-                parent, name = posixpath.split(posixpath.join(root, path))
-                draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-                system.create_dir(parent)
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                system.move(draft, f"{parent}/{name}")
+                _write_file(system, posixpath.join(root, path), content.as_py(), extend)
             yield batch.drop_columns("content")
 
     hashed = files.withColumn("sha256", F.sha2("content", 256))
     return checkpoint(hashed.mapInArrow(write, hashed.drop("content").schema))
+
+
+def _write_file(system: fs.FileSystem, path: str, content: bytes, extend: bool) -> None:
+    if extend and system.get_file_info(path).is_file:
+        with system.open_input_file(path) as stream:
+            existing = stream.read()
+        if not content.startswith(existing):
+            raise ValueError(f"{path} holds bytes that its new content lacks; repair it or move it aside")
+        if content == existing:
+            return
+    parent = posixpath.dirname(path)
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(parent)
+    with system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    system.move(draft, path)

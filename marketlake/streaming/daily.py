@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.plans.daily_bars import commit_bars
+from marketlake.plans.daily_bars import commit_past_bars
 from marketlake.plans.derived import restate_symbols
 from marketlake.plans.faults import reporting_faults
 from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint
@@ -60,4 +60,4 @@ def _keep_first_deliveries(store: Store, offers: DataFrame) -> None:
     )
     if found.bars:
         changes = [store.updating(table, accepted, found.displaced_years) for table in (DAILY_BARS, BAR_DELIVERIES)]
-        commit_bars(store, accepted, *changes)
+        commit_past_bars(store, accepted, *changes)

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -31,6 +31,12 @@ def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder under TEST_DATA_DIR to check whole queries on")
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items):
+    """Check whole queries last, so that they can be run ahead while the other tests go on."""
+    items.sort(key=lambda test: "result" in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session("local[*]", SETTINGS)
@@ -44,24 +50,46 @@ def store(spark, tmp_path) -> Store:
     return Store.create(spark, str(tmp_path / "store"))
 
 
-@pytest.fixture(scope="session", params=["built", "sample"])
-def landing(request, tmp_path_factory) -> str:
-    """A landing folder: first a small, very dirty one that the tests build, then a sample under TEST_DATA_DIR."""
-    if request.param == "sample":
-        return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
+@pytest.fixture(scope="session")
+def built_landing(tmp_path_factory) -> str:
+    """A small, very dirty landing folder."""
     folder = tmp_path_factory.mktemp("landing")
     odd_market.build(folder)
     return str(folder)
 
 
-@pytest.fixture(scope="session")
-def result(spark, landing) -> Iterator[Callable[[str], pa.Table]]:
-    """The result of a ready-made query on the landing folder, by name. Queries are run ahead, a few at a time."""
+@pytest.fixture(scope="session", params=["built", "sample"])
+def landing(request) -> str:
+    """The built landing folder, and then a sample under TEST_DATA_DIR."""
+    return _landing_folder(request, request.param)
 
-    def run(name: str) -> pa.Table:
-        return all_queries()[name](spark.newSession(), landing).toArrow()
 
+@pytest.fixture(scope="session", autouse=True)
+def results_ahead(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the ready-made queries a few at a time, on the landing folders that selected tests need."""
+    kinds = sorted({test.callspec.params["landing"] for test in request.session.items if "result" in test.fixturenames})
+    runs = [(name, _landing_folder(request, kind)) for kind in kinds for name in all_queries()]
     pool = ThreadPoolExecutor(4)
-    ahead = {name: pool.submit(run, name) for name in all_queries()}
-    yield lambda name: run(name) if ahead[name].cancel() else ahead[name].result()
+    yield {run: pool.submit(_run_query, spark, *run) for run in runs}
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def result(spark, landing, results_ahead) -> Callable[[str], pa.Table]:
+    """The result of a ready-made query on the landing folder, by name."""
+
+    def get(name: str) -> pa.Table:
+        ahead = results_ahead[name, landing]
+        return _run_query(spark, name, landing) if ahead.cancel() else ahead.result()
+
+    return get
+
+
+def _landing_folder(request, kind: str) -> str:
+    if kind == "built":
+        return request.getfixturevalue("built_landing")
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
+
+
+def _run_query(spark: SparkSession, name: str, folder: str) -> pa.Table:
+    return all_queries()[name](spark.newSession(), folder).toArrow()

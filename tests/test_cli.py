@@ -1,9 +1,13 @@
 """A store's life through the command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from marketlake import schemas
 from marketlake.cli import main
+from marketlake.queries.catalog import all_queries
 from marketlake.store import Store
 from tests import vendor
 from tests.odd_market import CSV_HEADER
@@ -62,6 +66,12 @@ def test_streams_and_ready_made_queries(command, store, tmp_path):
     assert "2025-01-02 09:30:00" in command("run", "ticks_to_minute_bars", tmp_path)
 
 
+def test_every_ready_made_query_is_documented():
+    catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+
+    assert re.findall(r"^\| `(\w+)` ", catalogue, re.MULTILINE) == list(all_queries())
+
+
 def test_a_refusal_gives_a_message_and_status_1(spark, tmp_path, caplog):
     assert main(["status", str(tmp_path), "--today=2025-01-03"]) == 1
     assert "run the first load" in caplog.text

@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, PythonException
 
+from marketlake.errors import MarketLakeError
 from marketlake.plans import exports
 from marketlake.plans.validation import CLEAN_BARS, QUARANTINED_BARS, validate_daily_bars
 from marketlake.schemas import ARCHIVES, BAR_FILES, DAILY_BARS, HOLIDAYS, MINUTE_BARS, TICKS, Table
@@ -33,6 +34,20 @@ def test_merging_into_a_tree_appends_newer_days_once(spark, tmp_path):
     assert_rows(second.select("path", "appended", "sha256"), checksums)
 
 
+def test_existing_bytes_are_never_overwritten(spark, tmp_path):
+    # The cut-off file is made up for the test.
+    damaged = vendor.day_record(20260317) + b"cut"
+    tree = write_tree(tmp_path, {"sh/lday/sh600000.day": damaged})
+    archives = frame(spark, ARCHIVES, [vendor.day_archive("2026-03-18", {"sh600000": 10.0})])
+
+    with pytest.raises(PythonException, match="holds bytes that its new content lacks"):
+        exports.merge_snapshots_to_day_files(tree, archives, tree)
+    with pytest.raises(MarketLakeError, match="not empty"):
+        write_file_tree(frame(spark, BAR_FILES, [("sh/lday/sh600000.day", b"")]), tree)
+
+    assert (tmp_path / "sh/lday/sh600000.day").read_bytes() == damaged
+
+
 @pytest.mark.parametrize("path", ["../outside", "/outside"])
 def test_no_file_is_written_outside_the_target_folder(spark, tmp_path, path):
     with pytest.raises(PythonException, match="not a path inside"):

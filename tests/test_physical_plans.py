@@ -8,23 +8,20 @@ from marketlake.operators.adjust import derive_history
 from marketlake.queries.catalog import all_queries
 from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS
 from marketlake.sources.landing import Landing
-from tests import odd_market
 from tests.support import physical_plan
 
 
-@pytest.fixture(scope="module")
-def folder(tmp_path_factory) -> str:
-    path = tmp_path_factory.mktemp("plans")
-    odd_market.build(path)
-    return str(path)
+@pytest.fixture
+def query(spark, built_landing):
+    return lambda name: all_queries()[name](spark, built_landing)
 
 
 def shuffle_keys(plan: str) -> list[str]:
     return sorted(re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan))
 
 
-def test_stored_bars_are_adjusted_in_one_shuffle_without_a_join(spark, folder):
-    landing = Landing(spark, folder)
+def test_stored_bars_are_adjusted_in_one_shuffle_without_a_join(spark, built_landing):
+    landing = Landing(spark, built_landing)
 
     plan = physical_plan(derive_history(landing.read(DAILY_BARS), landing.read(CORPORATE_ACTIONS)))
 
@@ -33,35 +30,35 @@ def test_stored_bars_are_adjusted_in_one_shuffle_without_a_join(spark, folder):
 
 
 @pytest.mark.parametrize("name", ["rolling_indicators", "max_drawdown", "limit_streaks", "period_bars", "macd_rsi"])
-def test_studies_of_a_series_reuse_the_shuffle_by_symbol(spark, folder, name):
-    plan = physical_plan(all_queries()[name](spark, folder))
+def test_studies_of_a_series_reuse_the_shuffle_by_symbol(query, name):
+    plan = physical_plan(query(name))
 
     assert shuffle_keys(plan) == ["symbol", "symbol, date", "symbol, date"]
 
 
 @pytest.mark.parametrize("name", ["bar_history", "metric_history", "adjusted_history", "stock_qfq"])
-def test_a_symbol_lookup_reaches_every_scan(spark, folder, name):
-    rows = all_queries()[name](spark, folder)
+def test_a_symbol_lookup_reaches_every_scan(query, name):
+    rows = query(name)
     plan = physical_plan(rows.where("symbol = 'sz000001'") if name == "stock_qfq" else rows)
 
     assert plan.count("EqualTo(symbol,sz000001)") == plan.count("ReadSchema") > 0
 
 
 @pytest.mark.parametrize("name", ["running_vwap", "tick_order_flow"])
-def test_a_busy_symbols_day_is_split_into_slices(spark, folder, name):
-    plan = physical_plan(all_queries()[name](spark, folder))
+def test_a_busy_symbols_day_is_split_into_slices(query, name):
+    plan = physical_plan(query(name))
 
     windows = re.findall(r"windowspecdefinition\(([^(]*)", plan)
     over_trades = [window for window in windows if re.search("(ts|micros)#", window)]
     assert over_trades and all("slice#" in window for window in over_trades)
 
 
-def test_snapshots_are_paired_without_a_shuffle(spark, folder):
-    assert "Exchange" not in physical_plan(all_queries()["pair_snapshots"](spark, folder))
+def test_snapshots_are_paired_without_a_shuffle(query):
+    assert "Exchange" not in physical_plan(query("pair_snapshots"))
 
 
-def test_boards_are_cut_before_their_shuffle(spark, folder):
-    assert re.search(r"row_number\(\), 10, Partial", physical_plan(all_queries()["top_movers"](spark, folder)))
+def test_boards_are_cut_before_their_shuffle(query):
+    assert re.search(r"row_number\(\), 10, Partial", physical_plan(query("top_movers")))
 
 
 @pytest.mark.parametrize(
@@ -79,7 +76,7 @@ def test_boards_are_cut_before_their_shuffle(spark, folder):
         "validate_corporate_actions",
     ],
 )
-def test_no_python_no_pairing_and_no_single_task(spark, folder, name):
-    plan = physical_plan(all_queries()[name](spark, folder))
+def test_no_python_no_pairing_and_no_single_task(query, name):
+    plan = physical_plan(query(name))
 
     assert not re.search("EvalPython|InArrow|Cartesian|NestedLoop|SinglePartition", plan)

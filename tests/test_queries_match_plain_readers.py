@@ -282,12 +282,13 @@ def test_top_movers(result, landing):
     assert_rows(result("top_movers"), expected)
 
 
-def test_daily_update_run(result, archives, stored, edition, tmp_path):
+@pytest.mark.parametrize("name", ["daily_update_run", "incremental_update_run"])
+def test_daily_runs(result, archives, stored, edition, tmp_path, name):
     bars = [*stored.values(), *plain.new_days(stored, archives)]
     columns = ("class", "close", "preclose", "change_pct", "turnover", "floatmv", "hfq_factor")
     expected = derived(tmp_path, bars, edition, *columns)
 
-    assert_rows(result("daily_update_run"), expected, 0, 0)
+    assert_rows(result(name), expected, 0, 0)
 
 
 def test_resume_update_run(result, landing, archives, stored, edition):

@@ -4,7 +4,7 @@ import pytest
 
 from marketlake.operators.adjust import derive_history
 from marketlake.plans.adoption import adopt_prices, adopt_tables
-from marketlake.plans.derived import apply_action_edition, refresh_derived
+from marketlake.plans.derived import apply_action_edition, catch_up_derived, refresh_derived
 from marketlake.plans.views import publish_views
 from marketlake.schemas import CORE_TABLES, CORPORATE_ACTIONS, DAILY_BARS, DERIVED_DAILY
 from marketlake.store import Store
@@ -72,3 +72,14 @@ def test_a_new_edition_rewrites_only_what_it_changes_and_equals_a_full_recomputa
     assert_rows(derived.read(DERIVED_DAILY), recomputed, 0, 0)
     assert_rows(derived.read(CORPORATE_ACTIONS), edition)
     assert apply_action_edition(derived, edition).isEmpty()
+
+
+def test_restating_one_symbol_does_not_hide_that_a_new_day_is_not_derived_yet(spark, derived):
+    derived.append(DAILY_BARS, frame(spark, DAILY_BARS, [bar(symbol, "2025-01-03", 9.0) for symbol in (STOCK, FUND)]))
+    edition = frame(spark, CORPORATE_ACTIONS, SPLITS[1:])
+
+    apply_action_edition(derived, edition)
+    catch_up_derived(derived)
+
+    recomputed = derive_history(derived.read(DAILY_BARS), edition).select(DERIVED_DAILY.columns)
+    assert_rows(derived.read(DERIVED_DAILY), recomputed, 0, 0)
