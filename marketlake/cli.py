@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 _OPTIONS = {
     "store": {"help": "the root folder of the store"},
-    "landing": {"help": "the folder of landed Parquet tables"},
+    "landing": {"help": "the folder of landed tables and files"},
     "files": {"help": "the root of a folder tree of files"},
     "folder": {"help": "a folder of CSV files"},
     "table": {"help": "the name of a stored table"},

@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from marketlake.errors import MarketLakeError
 from marketlake.folders import Folder
@@ -16,26 +17,33 @@ from marketlake.functions.binary import unpack_records
 from marketlake.functions.times import exchange_time
 from marketlake.runtime import checkpoint
 
+Reader = DataFrameReader | DataStreamReader
+
 CHUNK_RECORDS = 16_384
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def file_name() -> Column:
     """What follows the last slash in `path`."""
     return F.substring_index("path", "/", -1)
 
 
-def read_file_tree(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+def read_file_tree(reader: Reader, folder: str, names: str = "*") -> DataFrame:
     """The files at any depth whose names match the glob, as (path, landed_at, content).
 
-    `landed_at` is the modification time on the exchange's clock. Spark leaves out files of length zero.
+    `landed_at` is the modification time on the exchange's clock. `path` is a URI from the file listing, so a filter
+    on it keeps files from being read at all. Spark leaves out files of length zero.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    return reader.load(folder).select("path", exchange_time("modificationTime").alias("landed_at"), "content")
+    reader = reader.format("binaryFile").schema(_BINARY_FILE).options(recursiveFileLookup=True, pathGlobFilter=names)
+    return reader.load(folder).select(
+        F.col("_metadata.file_path").alias("path"), exchange_time("modificationTime").alias("landed_at"), "content"
+    )
 
 
 def as_files(spark: SparkSession, source: DataFrame | str, names: str = "*") -> DataFrame:
     """Rows of files from either a table of them or the root of a folder tree."""
-    return read_file_tree(spark, source, names) if isinstance(source, str) else source
+    return read_file_tree(spark.read, source, names) if isinstance(source, str) else source
 
 
 def split_records(files: DataFrame, layout: np.dtype, clear_content: Column | str = "content") -> DataFrame:

@@ -1,4 +1,7 @@
-"""A landing folder: Parquet tables named `<table>.parquet`, each a file or a folder of files."""
+"""A landing folder: Parquet tables named `<table>.parquet`, each a file or a folder of files.
+
+A table of files, such as `archives`, may instead be a folder `<table>` that holds the files themselves.
+"""
 
 from dataclasses import dataclass
 from datetime import date
@@ -7,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.errors import BadInputError
+from marketlake.folders import Folder
 from marketlake.schemas import ACTION_CIPHER, Table
+from marketlake.sources.files import Reader, file_name, read_file_tree
+
+# By default a stream ignores files that are dated a week before the newest one. No input is ever too late here.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -19,13 +27,13 @@ class Landing:
 
     def read(self, table: Table) -> DataFrame:
         """The table, with its declared schema."""
-        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
+        return self._load(self.spark.read, table, f"{table.name}.parquet")
 
     def stream(self, table: Table, batch_bytes: int = 256 << 30) -> DataFrame:
         """The table as a stream of its files. A backlog is taken in batches of about `batch_bytes`."""
-        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
         # The file source insists on a folder unless it is given a pattern.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return self._load(reader, table, f"{{{table.name}.parquet}}")
 
     def latest_date(self, table: Table) -> date | None:
         """The date of the table's latest row; None if it is empty."""
@@ -37,3 +45,15 @@ class Landing:
         if found is None:
             raise BadInputError(f"{ACTION_CIPHER.name} has no row named 'actions'")
         return bytes(found.content)
+
+    def _load(self, reader: Reader, table: Table, parquet_name: str) -> DataFrame:
+        if self._is_file_tree(table):
+            files = read_file_tree(reader, f"{self.folder}/{table.name}").withColumn("name", file_name())
+            return files.select([F.col(name).cast(kind) for name, kind in table.types.items()])
+        return reader.schema(table.schema).parquet(f"{self.folder}/{parquet_name}")
+
+    def _is_file_tree(self, table: Table) -> bool:
+        if "content" not in table.columns:
+            return False
+        folder = Folder(self.spark, self.folder)
+        return folder.exists(table.name) and not folder.exists(f"{table.name}.parquet")

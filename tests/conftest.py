@@ -39,7 +39,8 @@ def pytest_collection_modifyitems(items):
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", SETTINGS)
+    """A session that, like a cluster, runs a failed task again."""
+    session = build_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
