@@ -38,7 +38,7 @@ def valid_trades(ticks: DataFrame) -> DataFrame:
 
 
 def summarize_trades(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One summary per value of the key columns."""
+    """One summary per value of the key columns. Spark sorts by them, so put the most varied one first."""
     trade, price = F.struct("ts", "seq", "price"), F.col("price")
     single = {"first_trade": trade, "last_trade": trade, "high": price, "low": price}
     return merge_summaries(trades.withColumns(single | {"amount": trade_value(), "trades": F.lit(1)}), keys)
@@ -60,7 +60,7 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str], *further: Column)
 
 def minute_summaries(trades: DataFrame) -> DataFrame:
     """One summary per symbol and minute, labelled with the minute's start."""
-    return summarize_trades(trades.withColumn("datetime", floor_time("ts")), ["symbol", "datetime"])
+    return summarize_trades(trades.withColumn("datetime", floor_time("ts")), ["datetime", "symbol"])
 
 
 def summaries_as_bars(minutes: DataFrame) -> DataFrame:

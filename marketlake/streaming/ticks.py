@@ -124,7 +124,7 @@ def follow_price_alerts(
     def merge(trades: DataFrame, days: list[date]) -> Change:
         breaches = (
             # Trades at one price breach together, so a busy symbol enters the join with one row per price.
-            summarize_trades(trades, ["symbol", "date", "price"])
+            summarize_trades(trades, ["price", "symbol", "date"])
             .join(_closes_in_force(closes, days), ["symbol", "date"])
             .withColumn("direction", direction)
             .where(F.isnotnull("direction"))
@@ -159,7 +159,7 @@ def follow_trading_bursts(
     def merge(trades: DataFrame, days: list[date]) -> Change:
         periods = _days_of_bursts_near(store, days, timedelta(seconds=silence_seconds))
         pieces = (
-            summarize_trades(trades.withColumn("slot", slot), ["symbol", "slot"])
+            summarize_trades(trades.withColumn("slot", slot), ["slot", "symbol"])
             .drop("slot")
             .unionByName(store.read(TRADING_BURSTS, periods).drop("end_ts"))
             .withColumn("start_ts", F.col("first_trade.ts"))
