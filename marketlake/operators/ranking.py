@@ -24,6 +24,15 @@ def top_rows(
     return kept.withColumnRenamed("_number", position) if position else kept.drop("_number")
 
 
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows in parallel ranges of similar size. `_range` rises with the order, and `_row` by 1 within each.
+
+    Spark picks the boundaries anew in every evaluation, so the result is checkpointed before anything relies on it.
+    """
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*order).withColumns(places))
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], position: str, per_date: str | None = None) -> DataFrame:
     """Number the rows from 1 without gaps, in the given order.
 
@@ -31,9 +40,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], position: str, per_
     The rows are sorted in parallel ranges, and each range is then offset by the rows before it.
     """
     group = [per_date] if per_date else []
-    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    # Range boundaries are sampled, so they have to be fixed before two steps rely on them.
-    ranges = checkpoint(rows.orderBy(*group, *order).withColumns(places))
+    ranges = sorted_ranges(rows, [*group, *order])
     in_order = Window.partitionBy(*group).orderBy("_range")
     offsets = (
         ranges.groupBy(*group, "_range")

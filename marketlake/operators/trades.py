@@ -1,16 +1,11 @@
-"""Tick data. One symbol can hold a large share of all trades, so no step here gathers a symbol's whole day.
-
-Totals are mergeable aggregates. Running values are computed inside short slices of time, and each slice then
-takes over from the small summaries of the slices before it.
-"""
+"""Ticks, trades and their summaries. Summaries merge, so each task reduces its share of a busy symbol first."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import floor_time, micros_between
-from marketlake.functions.windows import earlier, running
+from marketlake.functions.times import floor_time
 from marketlake.schemas import TICKS
 
 _TRADE = "struct<ts:timestamp_ntz, seq:bigint, price:double>"
@@ -19,8 +14,6 @@ SUMMARY_SCHEMA = (
     f"first_trade {_TRADE}, last_trade {_TRADE}, high double, low double, volume bigint, amount double, trades bigint"
 )
 
-_SLICE = ("symbol", "date", "slice")
-
 
 def is_valid_tick() -> Column:
     """Whether a tick reports a real trade."""
@@ -72,108 +65,3 @@ def summaries_as_bars(minutes: DataFrame) -> DataFrame:
 def ticks_to_minute_bars(ticks: DataFrame) -> DataFrame:
     """One bar per symbol and minute with a valid trade. Trades are ordered by ts, then seq."""
     return summaries_as_bars(minute_summaries(valid_trades(ticks)))
-
-
-def running_vwap(trades: DataFrame, recent_seconds: int = 300, slice_minutes: int = 10) -> DataFrame:
-    """Each trade with the day's volume and volume-weighted price so far, and the volume of the recent seconds.
-
-    `recent_volume` includes both ends of its span, and so every trade with an equal ts. To each slice's own trades
-    come one opening row with the totals of the earlier slices, and echoes of the earlier trades that are still recent.
-    """
-    if recent_seconds > slice_minutes * 60:
-        raise ValueError("a slice must be at least as long as the recent span")
-    sliced = _in_slices(trades, slice_minutes).withColumn("amount", trade_value())
-    carried = (F.sum(F.sum(total)).over(earlier(_across_slices())).alias(total) for total in ("volume", "amount"))
-    openings = sliced.groupBy(*_SLICE).agg(*carried).withColumns({"ts": F.col("slice"), "is_own": F.lit(True)})
-
-    is_own, next_slice = F.col("is_own"), F.timestamp_add("MINUTE", F.lit(slice_minutes), "slice")
-    has_echo = F.timestamp_add("SECOND", F.lit(recent_seconds), "ts") >= next_slice
-    copies = sliced.withColumn("is_own", F.explode(F.when(has_echo, F.lit([True, False])).otherwise(F.lit([True]))))
-    placed = copies.withColumn("slice", F.when(is_own, F.col("slice")).otherwise(next_slice))
-
-    so_far = running(Window.partitionBy(*_SLICE).orderBy("micros", "seq"))
-    day_volume, day_amount = (F.sum(F.when(is_own, F.col(total))).over(so_far) for total in ("volume", "amount"))
-    is_trade = F.isnotnull("seq")
-
-    def volume_until(micros_ago: int) -> Column:
-        frame = Window.partitionBy(*_SLICE).orderBy("micros").rangeBetween(Window.unboundedPreceding, -micros_ago)
-        return F.coalesce(F.sum(F.when(is_trade, F.col("volume"))).over(frame), F.lit(0))
-
-    # Spark rescans a sliding frame for every row. The difference of two growing frames takes one pass.
-    recent_volume = volume_until(0) - volume_until(recent_seconds * 1_000_000 + 1)
-    return (
-        placed.unionByName(openings, allowMissingColumns=True)
-        .withColumn("micros", micros_between("slice", "ts"))
-        .withColumns({"day_volume": day_volume, "vwap": F.try_divide(day_amount, day_volume)})
-        .withColumn("recent_volume", recent_volume)
-        .where(is_trade & is_own)
-        .select("seq", "symbol", "ts", "price", "day_volume", "vwap", "recent_volume")
-    )
-
-
-def order_flow(trades: DataFrame, large_volume: int = 5000, slice_minutes: int = 10) -> DataFrame:
-    """Each symbol's daily volume split into buying, selling and unsided by the tick rule (Lee and Ready, 1991).
-
-    A trade above the previous price is a buy and one below it a sell; at the same price it keeps the previous side.
-    """
-    slices = _slice_flows(_in_slices(trades, slice_minutes), large_volume)
-    # The trades before a slice's first price change all take their side from how the slice was entered.
-    entry_side = _side(F.col("first_price"), F.lag("last_price").over(_across_slices()))
-    side_so_far = F.last(F.coalesce("last_side", "entry_side"), ignorenulls=True).over(earlier(_across_slices()))
-    lead_side = F.col("lead_side")
-    return (
-        slices.withColumn("entry_side", entry_side)
-        .withColumn("lead_side", F.coalesce("entry_side", side_so_far, F.lit(0)))
-        .groupBy("symbol", "date")
-        .agg(
-            F.sum("trades").alias("trades"),
-            (F.sum("bought") + _sum_where(lead_side == 1, "lead_volume")).alias("buy_volume"),
-            (F.sum("sold") + _sum_where(lead_side == -1, "lead_volume")).alias("sell_volume"),
-            _sum_where(lead_side == 0, "lead_volume").alias("unsided_volume"),
-            F.sum(F.col("large_net") + lead_side * F.col("lead_large")).alias("large_net_volume"),
-        )
-    )
-
-
-def _slice_flows(sliced: DataFrame, large_volume: int) -> DataFrame:
-    """Each slice's volume by side, as far as the slice itself can tell. The rest is its `lead_volume`."""
-    in_order = Window.partitionBy(*_SLICE).orderBy("ts", "seq")
-    volume, side = F.col("volume"), F.col("side")
-    return (
-        sliced.withColumns(
-            {
-                "large": F.when(volume >= large_volume, volume).otherwise(0),
-                "number": F.row_number().over(in_order),
-                "own_side": _side(F.col("price"), F.lag("price").over(in_order)),
-            }
-        )
-        .withColumn("side", F.last("own_side", ignorenulls=True).over(running(in_order)))
-        .groupBy(*_SLICE)
-        .agg(
-            F.count("*").alias("trades"),
-            F.min_by("price", "number").alias("first_price"),
-            F.max_by("price", "number").alias("last_price"),
-            F.max_by(side, "number").alias("last_side"),
-            _sum_where(side == 1, "volume").alias("bought"),
-            _sum_where(side == -1, "volume").alias("sold"),
-            F.sum(F.coalesce(side, F.lit(0)) * F.col("large")).alias("large_net"),
-            _sum_where(side.isNull(), "volume").alias("lead_volume"),
-            _sum_where(side.isNull(), "large").alias("lead_large"),
-        )
-    )
-
-
-def _in_slices(trades: DataFrame, minutes: int) -> DataFrame:
-    return trades.withColumns({"date": F.to_date("ts"), "slice": floor_time("ts", minutes)})
-
-
-def _across_slices() -> WindowSpec:
-    return Window.partitionBy("symbol", "date").orderBy("slice")
-
-
-def _side(price: Column, previous: Column) -> Column:
-    return F.when(price > previous, 1).when(price < previous, -1)
-
-
-def _sum_where(condition: Column, value: str) -> Column:
-    return F.sum(F.when(condition, F.col(value)).otherwise(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import intraday, sketches, trades
+from marketlake.operators import intraday, sketches, trade_sequences, trades
 from marketlake.queries.inputs import Inputs
 from marketlake.schemas import TICKS
 
@@ -36,12 +36,12 @@ def ticks_to_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_vwap(spark: SparkSession, folder: str) -> DataFrame:
     """Every trade with the day's volume-weighted price so far and the volume of the last five minutes."""
-    return trades.running_vwap(_trades(spark, folder))
+    return trade_sequences.running_vwap(Inputs(spark, folder).read(TICKS))
 
 
 def tick_order_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's daily volume split into buying and selling by the direction of price changes."""
-    return trades.order_flow(_trades(spark, folder))
+    return trade_sequences.order_flow(Inputs(spark, folder).read(TICKS))
 
 
 def approx_trade_quantiles(spark: SparkSession, folder: str) -> DataFrame:
