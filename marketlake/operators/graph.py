@@ -1,61 +1,44 @@
-"""Spanning forests and connected components of an edge table with the string columns `a` and `b`.
+"""Spanning forests and connected components of an edge table whose columns `a` and `b` name the nodes.
 
 Both contract the graph as Borůvka's algorithm does: every node picks its best edge, and the trees that the picks
-form become the nodes of the next pass. Each pass at least halves the nodes and uses only aggregations and joins, so
-a node of any degree is fine. Once the remaining edges are counted to fit one task, that task finishes the work.
+form become the nodes of the next pass. The passes are logarithmic in number and use only aggregations and joins, so
+a node of any degree is fine.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint
 
-TASK_EDGES = 500_000
 
-
-def spanning_forest(edges: DataFrame, order: Sequence[str], task_edges: int = TASK_EDGES) -> DataFrame:
+def spanning_forest(edges: DataFrame, order: Sequence[str]) -> DataFrame:
     """The edges whose ends are not connected by earlier edges. `order` must sort all edges, ascending, without ties."""
-
-    def finish(remaining: pa.Table) -> pa.Table:
-        nodes, left, right = _number_nodes(remaining)
-        chosen, _ = local_forest(left, right, len(nodes))
-        return remaining.select(["edge"]).take(chosen)
-
     # As a struct that starts with the columns of `order`, an edge is its own sort key.
     edge = F.struct(*order, *(name for name in edges.columns if name not in order))
-    live, count = counted_checkpoint(edges.where("a != b").select(edge.alias("edge"), "a", "b"))
-    kept = []
-    while count > task_edges:
+    live, count = counted_checkpoint(edges.where(F.col("a") != F.col("b")).select(edge.alias("edge"), "a", "b"))
+    kept = [live.select("edge").limit(0)]
+    while count:
         picks, roots = _pick_best_edges(live)
         kept.append(picks.select("edge").distinct())
         live, count = counted_checkpoint(_contract(live, roots))
-    kept.append(_in_one_task(live, finish, live.select("edge").schema))
     return reduce(DataFrame.union, kept).select("edge.*").select(edges.columns)
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Each `node` that has an edge, with a `component` label that it shares with exactly the nodes it reaches."""
-
-    def finish(remaining: pa.Table) -> pa.Table:
-        nodes, left, right = _number_nodes(remaining)
-        _, roots = local_forest(left, right, len(nodes))
-        return pa.table({"node": nodes, "parent": nodes.take(roots)})
-
-    live, count = counted_checkpoint(edges.where("a != b").select(F.struct("a", "b").alias("edge"), "a", "b"))
-    merges = []
-    while count > task_edges:
-        _, roots = _pick_best_edges(live)
-        merges.append(roots)
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` that has an edge to another, with the least node that it reaches as its `component`."""
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(0).alias("edge"))
+    live, count = counted_checkpoint(ordered.where(F.col("a") != F.col("b")))
+    labels = live.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    while count:
+        # Here the best edge leads to the least neighbour, and only downwards, so the picks cannot form a cycle.
+        roots = follow_to_roots(live.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
+        labels = _replace_by_parent(labels, "component", roots)
         live, count = counted_checkpoint(_contract(live, roots))
-    merges.append(_in_one_task(live, finish, "node string, parent string"))
-    labels = reduce(lambda so_far, merge: _replace_by_parent(so_far, "parent", merge), merges)
-    return labels.select("node", F.col("parent").alias("component"))
+    return labels.select("node", "component")
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
@@ -75,7 +58,7 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
 def local_forest(left: np.ndarray, right: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
     """For edges between numbered nodes, best first: the indexes of the forest's edges, and each node's root.
 
-    These are the same passes as on the cluster, on arrays inside one task.
+    These are the same passes on arrays, with which a task thins out its own edges before they are shuffled.
     """
     own = np.arange(nodes)
     roots, live, kept = own, np.arange(len(left)), np.zeros(len(left), bool)
@@ -110,7 +93,7 @@ def _contract(live: DataFrame, roots: DataFrame) -> DataFrame:
     """The best edge between each two trees."""
     return (
         _replace_by_parent(_replace_by_parent(live, "a", roots), "b", roots)
-        .where("a != b")
+        .where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.min("edge").alias("edge"))
     )
@@ -120,17 +103,3 @@ def _replace_by_parent(rows: DataFrame, column: str, pointers: DataFrame) -> Dat
     """Replace the node in a column by its parent, where it has one."""
     parents = pointers.select("node", "parent").toDF(column, "_parent")
     return rows.join(parents, column, "left").withColumn(column, F.coalesce("_parent", column)).drop("_parent")
-
-
-def _in_one_task(live: DataFrame, finish: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if gathered := list(batches):
-            yield from finish(pa.Table.from_batches(gathered)).to_batches()
-
-    return live.coalesce(1).sortWithinPartitions("edge").mapInArrow(run, schema)
-
-
-def _number_nodes(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
-    left, right = np.split(ends.indices.to_numpy(), 2)
-    return ends.dictionary, left, right

@@ -1,4 +1,4 @@
-"""Graph algorithms give the same answer whether they contract on the cluster or finish in one task."""
+"""Graph contraction gives the same forests and components as Kruskal's algorithm."""
 
 from random import Random
 
@@ -20,19 +20,23 @@ def edges() -> list[tuple]:
     return sorted(((a, b, random.randrange(4)) for a, b in pairs), key=lambda edge: (edge[2], edge[0], edge[1]))
 
 
-@pytest.mark.parametrize("task_edges", [5, 1000])
-def test_spanning_forest(spark, edges, task_edges):
-    forest = spanning_forest(frame(spark, SCHEMA, edges[::-1]), ["weight", "a", "b"], task_edges)
+def test_spanning_forest(spark, edges):
+    forest = spanning_forest(frame(spark, SCHEMA, edges[::-1]), ["weight", "a", "b"])
 
     assert_rows(forest, brute_force.kruskal(edges)[0])
 
 
-@pytest.mark.parametrize("task_edges", [0, 1000])
-def test_connected_components(spark, edges, task_edges):
-    labels = dict(tuples(connected_components(frame(spark, SCHEMA, edges), task_edges)))
+def test_connected_components(spark, edges):
+    labels = dict(tuples(connected_components(frame(spark, SCHEMA, edges))))
 
     found = {node: {other for other in labels if labels[other] == label} for node, label in labels.items()}
     assert found == brute_force.kruskal(edges)[1]
+    assert labels == {node: min(reached) for node, reached in found.items()}
+
+
+def test_a_graph_without_edges(spark):
+    assert spanning_forest(frame(spark, SCHEMA, []), ["weight", "a", "b"]).isEmpty()
+    assert connected_components(frame(spark, SCHEMA, [("x", "x", 1)])).isEmpty()
 
 
 def test_a_cycle_of_pointers_is_refused(spark):
