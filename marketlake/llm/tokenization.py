@@ -70,10 +70,15 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
 
     Each row is encoded on its own, whatever the other rows hold. `ranks` must have a token for every single byte.
     """
+    vocabulary = SparkSession.active().sparkContext.broadcast({"ranks": ranks})
 
     @F.arrow_udf("binary")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        run, split = Transducer(ranks).run, regex.compile(SPLIT_PATTERN).findall
+        # A Python worker keeps its copy of a broadcast from task to task, and so goes on extending one machine.
+        kept = vocabulary.value
+        if "transducer" not in kept:
+            kept["transducer"] = Transducer(kept["ranks"])
+        run, split = kept["transducer"].run, regex.compile(SPLIT_PATTERN).findall
 
         def encode_words(words: Sequence[str]) -> pa.Array:
             return pa.array([b"".join([run(piece.encode()) for piece in split(word)]) for word in words], pa.binary())
