@@ -1,132 +1,57 @@
 """Values that run along each symbol's trades of a day, in the order of ts and then seq.
 
-One symbol can hold a large share of all trades, so no task gets its whole day. Values are computed inside slices of
-the day, and each slice then takes over from the small summaries of the slices before it. Ordinary days are sliced by
-the clock, which costs nothing. A day with a crowded slice, such as a huge auction, is sorted into ranges of equal size
-instead, which can cut through a single instant. The result is the same either way.
+One symbol can hold a large share of all trades, and one auction a large share of those, so no task gets a whole day
+or even a whole instant. Trades are sorted into ranges of equal size. Values are computed inside each range's *slice*
+of a day, and each slice then takes over from the small summaries of the slices before it.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import floor_time, micros_between
 from marketlake.functions.windows import earlier, running
 from marketlake.operators.ranking import sorted_ranges
 from marketlake.operators.trades import trade_value, valid_trades
-from marketlake.runtime import counted_checkpoint
-
-Transform = Callable[[DataFrame], DataFrame]
 
 _DAY = ["symbol", "date"]
-_SLICE = [*_DAY, "slice"]
-_MAX_BROADCAST_DAYS = 100_000
+_SLICE = [*_DAY, "_range"]
 _MICROS_PER_SECOND = 1_000_000
-_VWAP_COLUMNS = ["seq", "symbol", "ts", "price", "day_volume", "vwap", "recent_volume"]
-
-
-@dataclass(frozen=True)
-class Slicing:
-    """How long a slice is, and with how many of one symbol's ticks it counts as crowded."""
 
-    minutes: int = 10
-    max_ticks: int = 250_000
 
-
-DEFAULT_SLICING = Slicing()
-
-
-def running_vwap(ticks: DataFrame, recent_seconds: int = 300, slicing: Slicing = DEFAULT_SLICING) -> DataFrame:
+def running_vwap(ticks: DataFrame, recent_seconds: int = 300) -> DataFrame:
     """Each valid trade with the day's volume and volume-weighted price so far, and the volume of the recent seconds.
 
-    `recent_volume` includes both ends of its span, and so every trade with an equal ts.
-    """
-    if recent_seconds > slicing.minutes * 60:
-        raise ValueError("a slice must be at least as long as the recent span")
-    return _by_crowding(
-        ticks,
-        slicing,
-        ordinary=lambda trades: _vwap_by_clock(trades, recent_seconds, slicing.minutes),
-        crowded=lambda trades: _vwap_in_ranges(trades, recent_seconds),
-    )
-
-
-def order_flow(ticks: DataFrame, large_volume: int = 5000, slicing: Slicing = DEFAULT_SLICING) -> DataFrame:
-    """Each symbol's daily volume split into buying, selling and unsided by the tick rule (Lee and Ready, 1991).
-
-    A trade above the previous price is a buy and one below it a sell; at the same price it keeps the previous side.
+    `recent_volume` includes both ends of its span, and so every trade with an equal ts. It is a running sum too: an
+    instant's volume enters before the instant's trades, and leaves again when the span has passed.
     """
-    return _by_crowding(
-        ticks,
-        slicing,
-        ordinary=lambda trades: _slice_flows(trades, large_volume).transform(_day_flows),
-        crowded=lambda trades: _slice_flows(_in_ranges(trades), large_volume).transform(_day_flows),
-    )
-
-
-def _by_crowding(ticks: DataFrame, slicing: Slicing, ordinary: Transform, crowded: Transform) -> DataFrame:
-    """Put the valid trades of each symbol's day, with their `date` and `slice`, through one of two transforms."""
-    places = {"date": F.to_date("ts"), "slice": floor_time("ts", slicing.minutes)}
-    sizes = ticks.withColumns(places).groupBy(_SLICE).count()
-    days, count = counted_checkpoint(sizes.where(F.col("count") > slicing.max_ticks).select(_DAY))
-    trades = valid_trades(ticks).withColumns(places)
-    if not count:
-        return ordinary(trades)
-    if count <= _MAX_BROADCAST_DAYS:
-        days = F.broadcast(days)
-    return ordinary(trades.join(days, _DAY, "left_anti")).unionByName(crowded(trades.join(days, _DAY, "left_semi")))
-
-
-def _vwap_by_clock(trades: DataFrame, recent_seconds: int, slice_minutes: int) -> DataFrame:
-    """Each slice also gets echoes of the trades that were still recent when it began."""
-    trades = trades.withColumn("amount", trade_value())
-    is_own, next_slice = F.col("is_own"), F.timestamp_add("MINUTE", F.lit(slice_minutes), "slice")
-    has_echo = F.timestamp_add("SECOND", F.lit(recent_seconds), "ts") >= next_slice
-    copies = trades.withColumn("is_own", F.explode(F.when(has_echo, F.lit([True, False])).otherwise(F.lit([True]))))
-    placed = copies.withColumn("slice", F.when(is_own, F.col("slice")).otherwise(next_slice))
-    openings = _openings(trades, "volume", "amount").withColumns({"ts": F.col("slice"), "is_own": F.lit(True)})
-
-    so_far = running(Window.partitionBy(_SLICE).orderBy("micros", "seq"))
-    day_volume, day_amount = (F.sum(F.when(is_own, F.col(total))).over(so_far) for total in ("volume", "amount"))
-    is_trade = F.isnotnull("seq")
-
-    def volume_until(micros_ago: int) -> Column:
-        frame = Window.partitionBy(_SLICE).orderBy("micros").rangeBetween(Window.unboundedPreceding, -micros_ago)
-        return F.coalesce(F.sum(F.when(is_trade, F.col("volume"))).over(frame), F.lit(0))
-
-    # Spark rescans a sliding frame for every row. The difference of two growing frames takes one pass.
-    recent_volume = volume_until(0) - volume_until(recent_seconds * _MICROS_PER_SECOND + 1)
-    return (
-        placed.unionByName(openings, allowMissingColumns=True)
-        .withColumn("micros", micros_between("slice", "ts"))
-        .withColumns({"day_volume": day_volume, "vwap": F.try_divide(day_amount, day_volume)})
-        .withColumn("recent_volume", recent_volume)
-        .where(is_trade & is_own)
-        .select(_VWAP_COLUMNS)
-    )
-
-
-def _vwap_in_ranges(trades: DataFrame, recent_seconds: int) -> DataFrame:
-    """Here the recent volume is a running sum too: an instant's volume enters before its trades, and later leaves."""
+    trades = valid_trades(ticks).withColumns({"date": F.to_date("ts"), "amount": trade_value()})
     expiry = F.timestamp_add("MICROSECOND", F.lit(recent_seconds * _MICROS_PER_SECOND + 1), "ts")
     enters, leaves = F.struct("ts", "change"), F.struct(expiry.alias("ts"), (-F.col("change")).alias("change"))
     instants = trades.groupBy(*_DAY, "ts").agg(F.sum("volume").alias("change"))
     changes = instants.select(*_DAY, F.inline(F.array(enters, leaves)))
-    events = _in_ranges(trades.withColumn("amount", trade_value()).unionByName(changes, allowMissingColumns=True))
+    events = sorted_ranges(trades.unionByName(changes, allowMissingColumns=True), [*_DAY, "ts", "seq"])
 
-    totals = ("volume", "amount", "change")
+    # Each slice opens with one row that holds the totals of its day's earlier slices.
+    totals, before = ("volume", "amount", "change"), earlier(_across_slices())
+    openings = events.groupBy(_SLICE).agg(*(F.sum(F.sum(total)).over(before).alias(total) for total in totals))
     so_far = running(Window.partitionBy(_SLICE).orderBy(F.asc_nulls_first("ts"), F.asc_nulls_first("seq")))
     volume, amount, recent_volume = (F.sum(total).over(so_far) for total in totals)
     return (
-        events.unionByName(_openings(events, *totals), allowMissingColumns=True)
+        events.unionByName(openings, allowMissingColumns=True)
         .withColumns({"day_volume": volume, "vwap": F.try_divide(amount, volume), "recent_volume": recent_volume})
         .where(F.isnotnull("seq"))
-        .select(_VWAP_COLUMNS)
+        .select("seq", "symbol", "ts", "price", "day_volume", "vwap", "recent_volume")
     )
 
 
+def order_flow(ticks: DataFrame, large_volume: int = 5000) -> DataFrame:
+    """Each symbol's daily volume split into buying, selling and unsided by the tick rule (Lee and Ready, 1991).
+
+    A trade above the previous price is a buy and one below it a sell; at the same price it keeps the previous side.
+    """
+    sliced = sorted_ranges(valid_trades(ticks).withColumn("date", F.to_date("ts")), [*_DAY, "ts", "seq"])
+    return _day_flows(_slice_flows(sliced, large_volume))
+
+
 def _slice_flows(sliced: DataFrame, large_volume: int) -> DataFrame:
     """Each slice's volume by side, as far as the slice itself can tell. The rest is its `lead_volume`."""
     in_order = Window.partitionBy(_SLICE).orderBy("ts", "seq")
@@ -173,18 +98,8 @@ def _day_flows(slices: DataFrame) -> DataFrame:
     )
 
 
-def _in_ranges(trades: DataFrame) -> DataFrame:
-    return sorted_ranges(trades.drop("slice"), [*_DAY, "ts", "seq"]).withColumnRenamed("_range", "slice")
-
-
-def _openings(sliced: DataFrame, *totals: str) -> DataFrame:
-    """One row per slice, with the totals of its day's earlier slices."""
-    before = earlier(_across_slices())
-    return sliced.groupBy(_SLICE).agg(*(F.sum(F.sum(total)).over(before).alias(total) for total in totals))
-
-
 def _across_slices() -> WindowSpec:
-    return Window.partitionBy(_DAY).orderBy("slice")
+    return Window.partitionBy(_DAY).orderBy("_range")
 
 
 def _side(price: Column, previous: Column) -> Column:
