@@ -9,34 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import __version__
 from marketlake.errors import MarketLakeError
-from marketlake.operators.bars import symbol_history
+from marketlake.operators.bars import between_dates, symbol_history
 from marketlake.operators.coverage import table_summary
 from marketlake.plans import daily_bars, minute_bars
 from marketlake.plans.adoption import adopt_tables
-from marketlake.plans.derived import DERIVED_IS_STALE, refresh_derived
+from marketlake.plans.derived import refresh_derived
 from marketlake.plans.update import STEPS, due_steps, run_daily_update
-from marketlake.plans.validation import validate_daily_bars
+from marketlake.plans.validation import CLEAN_BARS, QUARANTINED_BARS, validate_daily_bars
 from marketlake.plans.views import publish_views
 from marketlake.queries.catalog import all_queries
 from marketlake.runtime import build_session
-from marketlake.schemas import ARCHIVES, DAILY_BARS, HOLIDAYS, PRICED_BARS
+from marketlake.schemas import ARCHIVES, CORE_TABLES, DAILY_BARS, HOLIDAYS, PRICED_BARS, PRICES
 from marketlake.sources.csv_files import read_csv, write_csv
 from marketlake.sources.landing import Landing
 from marketlake.store import Store
-from marketlake.streaming.feeds import STREAMS, start_stream
+from marketlake.streaming.feeds import LIVE_TABLES, STREAMS, start_stream
 
 log = logging.getLogger(__name__)
 
+_TABLES = {table.name: table for table in (*CORE_TABLES, CLEAN_BARS, QUARANTINED_BARS, *LIVE_TABLES)}
 _OPTIONS = {
     "store": {"help": "the root folder of the store"},
     "landing": {"help": "the folder of landed tables and files"},
     "files": {"help": "the root of a folder tree of files"},
     "folder": {"help": "a folder of CSV files"},
-    "table": {"help": "the name of a stored table"},
+    "table": {"choices": _TABLES, "metavar": "table", "help": "one of: %(choices)s"},
     "symbol": {"help": "a symbol such as sz000001"},
     "text": {"help": "a Spark SQL query"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
+    "--database": {"help": "the name under which other sessions will find the tables and views"},
     "--today": {"type": date.fromisoformat, "required": True, "help": "the exchange's date, as YYYY-MM-DD"},
     "--start": {"type": date.fromisoformat, "help": "the first date to include"},
     "--end": {"type": date.fromisoformat, "help": "the last date to include"},
@@ -48,9 +50,9 @@ _OPTIONS = {
 }
 
 
-def init(spark: SparkSession, store: str, files: str, strict: bool) -> None:
+def init(spark: SparkSession, store: str, files: str, database: str | None, strict: bool) -> None:
     """Create a store and load a tree of day files into it."""
-    daily_bars.initial_load(Store.create(spark, store), files, strict)
+    daily_bars.initial_load(Store.create(spark, store, database), files, strict)
 
 
 def update(spark: SparkSession, store: str, landing: str, today: date, minutes: bool, incremental: bool) -> None:
@@ -63,7 +65,8 @@ def update(spark: SparkSession, store: str, landing: str, today: date, minutes:
 def status(spark: SparkSession, store: str, today: date) -> None:
     """Show what each table holds, and which steps of the daily run are due."""
     opened = Store.open(spark, store)
-    tables = opened.manifest().tables.values()
+    tables = [table for table in _TABLES.values() if table in CORE_TABLES or not opened.is_empty(table)]
+    print("database:", opened.database)
     table_summary({table: opened.read(table) for table in tables}).show(len(tables), truncate=False)
     due = due_steps(opened, today)
     print("due:", ", ".join(step for step in STEPS if step in due) or "nothing")
@@ -73,8 +76,7 @@ def repair(spark: SparkSession, store: str, landing: str, today: date, strict: b
     """Merge late and revised snapshots into the daily bars, and recompute what depends on them."""
     opened = Store.open(spark, store)
     daily_bars.upsert_revisions(opened, Landing(spark, landing).read(ARCHIVES), today, strict)
-    if opened.note(DERIVED_IS_STALE):
-        refresh_derived(opened)
+    refresh_derived(opened)
 
 
 def validate(spark: SparkSession, store: str, output: str | None) -> None:
@@ -101,33 +103,42 @@ def follow(spark: SparkSession, stream: str, store: str, landing: str, every: st
 def backup(spark: SparkSession, store: str, table: str, folder: str) -> None:
     """Write a whole table as CSV files to a new folder."""
     opened = Store.open(spark, store)
-    write_csv(opened.read(opened.table(table)), folder)
+    write_csv(opened.read(_TABLES[table]), folder)
 
 
 def restore(spark: SparkSession, store: str, table: str, folder: str) -> None:
     """Replace a table with the rows of a CSV backup."""
     opened = Store.create(spark, store)
-    adopt_tables(opened, {opened.table(table): read_csv(spark, folder, opened.table(table))})
+    adopt_tables(opened, {_TABLES[table]: read_csv(spark, folder, _TABLES[table])})
 
 
 def compact(spark: SparkSession, store: str) -> None:
     """Rewrite the partitions that appends have fragmented, and list the folders that are no longer used."""
     opened = Store.open(spark, store)
-    for table in opened.manifest().tables.values():
+    for table in _TABLES.values():
         opened.compact(table)
-    print(*opened.unused_folders(), sep="\n")
+        for folder in opened.unused_folders(table):
+            print(folder)
 
 
 def history(
     spark: SparkSession, store: str, symbol: str, start: date | None, end: date | None, output: str | None
 ) -> None:
     """Look up one symbol's daily bars with their metrics and factors, in date order."""
-    _deliver(symbol_history(Store.open(spark, store).read_between(PRICED_BARS, start, end), symbol), output)
+    opened = Store.open(spark, store)
+    metrics = spark.table(opened.register(PRICED_BARS)).drop(*PRICES, "amount", "volume", *PRICED_BARS.partitioning)
+    bars = between_dates(opened.read(DAILY_BARS), start, end).join(metrics, ["symbol", "date"], "left")
+    _deliver(symbol_history(bars, symbol), output)
 
 
 def sql(spark: SparkSession, store: str, text: str, output: str | None) -> None:
     """Query the store's tables and price views."""
-    publish_views(Store.open(spark, store))
+    opened = Store.open(spark, store)
+    publish_views(opened)
+    for table in _TABLES.values():
+        if not opened.is_empty(table):
+            opened.register(table)
+    spark.catalog.setCurrentDatabase(opened.database)
     _deliver(spark.sql(text), output)
 
 
@@ -137,7 +148,7 @@ def run(spark: SparkSession, query: str, landing: str, output: str | None) -> No
 
 
 _COMMANDS = {
-    init: ("store", "files", "--strict"),
+    init: ("store", "files", "--database", "--strict"),
     update: ("store", "landing", "--today", "--minutes", "--incremental"),
     status: ("store", "--today"),
     repair: ("store", "landing", "--today", "--strict"),

@@ -1,5 +1,6 @@
 """Small-file operations on shared storage, through the file systems and credentials that Spark itself uses."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,22 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._child(subfolder))]
 
+    def glob(self, pattern: str) -> list[str]:
+        """The absolute paths of the subfolders that match a pattern."""
+        return [status.getPath().toString() for status in self._matches(pattern) if status.isDirectory()]
+
+    def hidden_subfolders(self) -> list[str]:
+        """The absolute paths of the subfolders, at any depth, whose names start with `_` or `.`."""
+        found, above = [], ""
+        while len(self._matches(f"{above}*")):
+            found += self.glob(f"{above}[_.]*")
+            above += "*/"
+        return found
+
+    def remove(self, subfolder: str) -> None:
+        """Remove a subfolder that this run has made."""
+        self._files.delete(self._child(subfolder), True)
+
     def read(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._files.open(self._child(name))
@@ -63,3 +80,11 @@ class Folder:
 
     def _child(self, name: str):
         return self._new_path(self._path, name)
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")) or []
+
+
+def escape_glob(path: str) -> str:
+    """A path as the pattern that matches it alone. Spark and Hadoop read every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

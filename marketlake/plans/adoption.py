@@ -1,40 +1,25 @@
 """Moving into a store: taking over tables that were kept somewhere else."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
-from marketlake.operators.adjust import derive_history
 from marketlake.operators.bars import final_bars, symbol_classes
-from marketlake.plans.derived import DERIVED_IS_STALE
-from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, MINUTE_BARS, PRICED_BARS, SYMBOL_CLASSES, Table
+from marketlake.schemas import DAILY_BARS, LATEST_FACTORS, MINUTE_BARS, PRICED_BARS, SYMBOL_CLASSES, Table
 from marketlake.store import Store
 
 
 def adopt_tables(store: Store, tables: Mapping[Table, DataFrame]) -> None:
-    """Replace the store's tables with the given rows, in one commit. Of bars, only the final ones are kept."""
+    """Replace the store's tables with the given rows, in one commit. Of bars, only the final ones are kept.
+
+    New daily bars get their classes, and what was derived from the old ones is withdrawn until it is recomputed.
+    """
     contents = {
         table: final_bars(rows, table.time) if table in (DAILY_BARS, MINUTE_BARS) else rows
         for table, rows in tables.items()
     }
     if DAILY_BARS in tables:
         contents[SYMBOL_CLASSES] = symbol_classes(tables[DAILY_BARS])
-    notes = {DERIVED_IS_STALE: True} if DAILY_BARS in tables or CORPORATE_ACTIONS in tables else None
-    store.commit(*(store.replacing(table, rows) for table, rows in contents.items()), notes=notes)
-
-
-def adopt_prices(
-    store: Store, bars: DataFrame, actions: DataFrame, classes: Collection[str] = ADJUSTED_CLASSES
-) -> None:
-    """Fill a store that only serves adjusted prices of some classes. Bars of other classes are left out.
-
-    The final bars, their metrics and their factors are computed in one pass and written once. Together with the
-    actions they replace what the store held.
-    """
-    store.commit(
-        store.replacing(PRICED_BARS, derive_history(final_bars(bars), actions, classes)),
-        store.replacing(SYMBOL_CLASSES, symbol_classes(bars.where(in_classes(classes)))),
-        store.replacing(CORPORATE_ACTIONS, actions),
-        notes={DERIVED_IS_STALE: None},
-    )
+        if not store.is_empty(PRICED_BARS):
+            contents |= {table: store.read(table).limit(0) for table in (PRICED_BARS, LATEST_FACTORS)}
+    store.commit(*(store.replacing(table, rows) for table, rows in contents.items()))

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
 from marketlake.operators.bars import final_bars, symbol_classes
-from marketlake.plans.derived import DERIVED_IS_STALE
 from marketlake.plans.faults import reporting_faults
 from marketlake.plans.views import publish_views
 from marketlake.runtime import alongside, checkpoint, counted_checkpoint, measured_checkpoint
-from marketlake.schemas import DAILY_BARS, PRICES, SYMBOL_CLASSES
+from marketlake.schemas import DAILY_BARS, PRICED_BARS, PRICES, SYMBOL_CLASSES
 from marketlake.sources.archives import day_archives
 from marketlake.sources.bar_files import bar_file_faults, read_daily_bars
 from marketlake.sources.files import as_files
@@ -25,7 +25,7 @@ _KEY = list(DAILY_BARS.key)
 
 def initial_load(store: Store, files: DataFrame | str, strict: bool = False) -> bool:
     """Load day files, given as a table or a folder tree, unless the store has daily bars. Returns whether it did."""
-    store.initialize()
+    store.check_version()
     with alongside(store.spark, lambda: publish_views(store)):
         if not store.is_empty(DAILY_BARS):
             log.info("%s already holds daily bars; nothing is loaded", store.root)
@@ -106,14 +106,24 @@ def upsert_revisions(store: Store, archives: DataFrame, today: date, strict: boo
 
 
 def commit_past_bars(store: Store, new_bars: DataFrame, *changes: Change) -> None:
-    """Commit the changes that store `new_bars` of any date, with their classes and a note that metrics are stale."""
-    store.commit(*changes, _rebuilt_classes(store, new_bars), notes={DERIVED_IS_STALE: True})
+    """Commit the changes that store `new_bars` of any date, together with their classes.
+
+    The price views take the days that are already derived from the priced bars, so bars of those days go there too.
+    Until the next derivation, a revised bar keeps its metrics and a new one has none.
+    """
+    if derived_through := store.latest_date(PRICED_BARS):
+        served = new_bars.where(in_classes(ADJUSTED_CLASSES) & (F.col("date") <= derived_through))
+        served, partitions = store.locate(PRICED_BARS, served.select(DAILY_BARS.columns))
+        if partitions:
+            metrics = store.read(PRICED_BARS, partitions).drop(*PRICES, "amount", "volume")
+            changes += (store.updating(PRICED_BARS, served.join(metrics, _KEY, "left"), partitions),)
+    store.commit(*changes, _rebuilt_classes(store, new_bars))
 
 
 def _append_later_bars(store: Store, bars: DataFrame) -> None:
     staged = store.stage(Change(DAILY_BARS, bars))
     if staged.written:
-        store.commit(staged, _rebuilt_classes(store, store.read_staged(staged)))
+        store.commit(staged, _rebuilt_classes(store, store.read_parts(DAILY_BARS, staged.written)))
 
 
 def _rebuilt_classes(store: Store, new_bars: DataFrame) -> Change:

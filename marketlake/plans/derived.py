@@ -1,6 +1,9 @@
-"""Jobs that keep the metric and factor tables equal to what the bars and actions imply."""
+"""Jobs that keep metrics and factors equal to what the bars and actions imply.
 
-from datetime import timedelta
+They are stored beside their bars in `priced_bars`, of which `daily_metrics` and `adjust_factors` are views, together
+with each symbol's latest factor. The same commit notes which parts of the bars and actions they were derived from.
+Whatever is stored later, even during the derivation, therefore shows as not yet derived.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,39 +11,54 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import any_of
 from marketlake.operators.actions import changed_symbols
 from marketlake.operators.adjust import continue_history, derive_history
+from marketlake.operators.prices import latest_factors
 from marketlake.runtime import checkpoint, measured_checkpoint
-from marketlake.schemas import ADJUST_FACTORS, CORPORATE_ACTIONS, DAILY_BARS, DAILY_METRICS, DERIVED_DAILY, Table
-from marketlake.store import Change, Store
+from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, LATEST_FACTORS, PRICED_BARS
+from marketlake.store import Change, Parts, Store, partition_of
 
-# The note that a job leaves when it changes the actions or past bars, which the tables' dates would not show.
-DERIVED_IS_STALE = "derived_is_stale"
-
-_KEY = list(DERIVED_DAILY.key)
+_BARS_NOTE, _ACTIONS_NOTE = "derived_from.daily_bars", "derived_from.corporate_actions"
+_KEY = list(PRICED_BARS.key)
 _REPORTED = ("preclose", "floatmv", "hfq_factor")
 
 
+def derived_history(store: Store) -> DataFrame:
+    """The stored bars that have their metrics and factor."""
+    return store.read(PRICED_BARS).where(F.col("hfq_factor").isNotNull())
+
+
+def derived_is_stale(store: Store) -> bool:
+    """Whether any bar or action was stored or changed after those that metrics and factors were derived from."""
+    return _inputs(store) != _derived_inputs(store)
+
+
 def refresh_derived(store: Store) -> None:
-    """Recompute metrics and factors over all stored history, in one pass."""
-    store_derived(store, DERIVED_DAILY, derive_history(store.read(DAILY_BARS), store.read(CORPORATE_ACTIONS)))
-    store.commit(notes={DERIVED_IS_STALE: None})
+    """Recompute metrics and factors over all stored history in one pass, unless their inputs are unchanged."""
+    if derived_is_stale(store):
+        bars, actions = _inputs(store)
+        history = derive_history(store.read_parts(DAILY_BARS, bars), store.read_parts(CORPORATE_ACTIONS, actions))
+        store_derived(store, history, {_BARS_NOTE: sorted(bars), _ACTIONS_NOTE: sorted(actions)})
+
+
+def store_derived(store: Store, history: DataFrame, notes: dict | None = None) -> None:
+    """Replace the priced bars and the latest factors. An empty history leaves them as they are."""
+    priced = store.stage(store.replacing(PRICED_BARS, history))
+    latest = store.replacing(LATEST_FACTORS, latest_factors(store.read_parts(PRICED_BARS, priced.written)))
+    store.commit(*([priced, latest] if priced.written else []), notes=notes)
 
 
 def catch_up_derived(store: Store) -> None:
     """Append the metrics and factors of the days that lack them. Recompute all only if the past has changed."""
-    latest = store.latest_date(DAILY_METRICS)
-    if latest is None or latest != store.latest_date(ADJUST_FACTORS) or store.note(DERIVED_IS_STALE):
+    (bars, actions), (derived_bars, derived_actions) = _inputs(store), _derived_inputs(store)
+    new_bars, latest = store.read_parts(DAILY_BARS, bars - derived_bars), store.latest_date(PRICED_BARS)
+    only_appended = latest and derived_bars < bars and derived_actions == actions
+    if not only_appended or not new_bars.where(F.col("date") <= latest).isEmpty():
         refresh_derived(store)
         return
-    new_bars = store.read_between(DAILY_BARS, start=latest + timedelta(days=1))
-    history = continue_history(store.read(DERIVED_DAILY), new_bars, store.read(CORPORATE_ACTIONS))
-    store.commit(Change(DERIVED_DAILY, history))
-
-
-def store_derived(store: Store, table: Table, history: DataFrame) -> None:
-    """Replace a derived table with its columns of `history`. An empty history leaves the table as it is."""
-    staged = store.stage(store.replacing(table, history))
-    if staged.written:
-        store.commit(staged)
+    history = continue_history(derived_history(store), new_bars, store.read_parts(CORPORATE_ACTIONS, actions))
+    priced = store.stage(Change(PRICED_BARS, history))
+    factors = latest_factors(store.read_parts(PRICED_BARS, priced.written))
+    notes = {_BARS_NOTE: sorted(bars), _ACTIONS_NOTE: sorted(actions)}
+    store.commit(priced, store.updating(LATEST_FACTORS, factors), notes=notes)
 
 
 def apply_action_edition(store: Store, actions: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -49,8 +67,9 @@ def apply_action_edition(store: Store, actions: DataFrame, tolerance: float = 1e
     Returns the old and new preclose, floatmv and hfq_factor of the bars on which one of them moved by more than
     `tolerance`, relative to the larger value.
     """
-    symbols = changed_symbols(store.read(CORPORATE_ACTIONS), actions)
-    restated = restate_symbols(store, symbols, actions, store.replacing(CORPORATE_ACTIONS, actions))
+    edition = store.stage(store.replacing(CORPORATE_ACTIONS, actions))
+    stored, landed = (store.read_parts(CORPORATE_ACTIONS, parts) for parts in (edition.superseded, edition.written))
+    restated = restate_symbols(store, changed_symbols(stored, landed), edition)
     moved, columns = [], []
     for name in _REPORTED:
         old, new = F.col(f"old.{name}"), F.col(name)
@@ -59,25 +78,38 @@ def apply_action_edition(store: Store, actions: DataFrame, tolerance: float = 1e
     return restated.where(any_of(moved)).select(*_KEY, *columns)
 
 
-def restate_symbols(store: Store, symbols: DataFrame, actions: DataFrame, action_change: Change) -> DataFrame:
-    """Recompute some symbols under `actions`, and commit the rows that differ together with `action_change`.
+def restate_symbols(store: Store, symbols: DataFrame, action_change: Change) -> DataFrame:
+    """Commit a change of the actions together with the recomputed rows of the symbols that it affects.
 
-    Only the years that hold such a row are rewritten, so a current action leaves older partitions alone. Bars that
-    are not derived yet stay so; adding them for some symbols only would make the tables look current.
+    Only the years and symbol buckets in which a row differs are rewritten. Bars that are not derived yet stay so.
     Returns the restated rows, with their previous values in the struct `old`.
     """
-    symbols = checkpoint(symbols)
-    values = F.struct(*(name for name in DERIVED_DAILY.columns if name not in _KEY))
-
-    def of_symbols(rows: DataFrame) -> DataFrame:
-        return rows.join(symbols, "symbol", "left_semi")
-
+    symbols, action_change = checkpoint(symbols), store.stage(action_change)
+    actions_before = store.parts(CORPORATE_ACTIONS)
+    actions_after = actions_before - action_change.superseded | action_change.written
+    values = F.struct(*(name for name in PRICED_BARS.columns if name not in _KEY))
+
+    bars = store.read(DAILY_BARS).join(symbols, "symbol", "left_semi")
+    actions = store.read_parts(CORPORATE_ACTIONS, actions_after).join(symbols, "symbol", "left_semi")
+    stored = derived_history(store).join(symbols, "symbol", "left_semi").select(*_KEY, values.alias("old"))
+    recomputed = derive_history(bars, actions).select(PRICED_BARS.columns)
     restated, found = measured_checkpoint(
-        derive_history(of_symbols(store.read(DAILY_BARS)), of_symbols(actions))
-        .select(DERIVED_DAILY.columns)
-        .join(of_symbols(store.read(DERIVED_DAILY)).select(*_KEY, values.alias("old")), _KEY)
-        .where(~F.equal_null("old", values)),
-        years=F.collect_set(F.year("date")),
+        recomputed.join(stored, _KEY).where(~F.equal_null("old", values)),
+        partitions=F.collect_set(partition_of(PRICED_BARS)),
     )
-    store.commit(action_change, store.updating(DERIVED_DAILY, restated, found.years))
+    changes = [action_change]
+    if found.partitions:
+        factors = latest_factors(restated.join(store.read(LATEST_FACTORS), _KEY, "left_semi"))
+        changes += [store.updating(PRICED_BARS, restated, found.partitions), store.updating(LATEST_FACTORS, factors)]
+    # If the other symbols lagged behind the actions before, they still do.
+    was_current = actions_before == _derived_inputs(store)[1]
+    store.commit(*changes, notes={_ACTIONS_NOTE: sorted(actions_after)} if was_current else None)
     return restated
+
+
+def _inputs(store: Store) -> tuple[Parts, Parts]:
+    return store.parts(DAILY_BARS), store.parts(CORPORATE_ACTIONS)
+
+
+def _derived_inputs(store: Store) -> tuple[Parts, Parts]:
+    return frozenset(store.note(_BARS_NOTE) or ()), frozenset(store.note(_ACTIONS_NOTE) or ())

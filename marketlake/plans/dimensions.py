@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlake.errors import BadInputError
 from marketlake.operators.membership import MEMBERSHIP_HISTORY, membership_spells, pull_dates
-from marketlake.plans.derived import DERIVED_IS_STALE
 from marketlake.plans.faults import reporting_faults
-from marketlake.runtime import counted_checkpoint, measured_checkpoint
+from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint
 from marketlake.schemas import CORPORATE_ACTIONS, HOLIDAYS, SECTOR_MEMBERS, SECTORS, SYMBOL_NAMES
 from marketlake.sources import listings
 from marketlake.sources.action_files import action_file_faults, action_files, read_corporate_actions
@@ -31,9 +30,11 @@ def landed_actions(store: Store, archives: DataFrame, cipher_table: bytes) -> Da
 
 
 def refresh_actions(store: Store, archives: DataFrame, cipher_table: bytes) -> None:
-    """Replace the action table with the landed edition, and note that the derived tables are stale."""
-    edition = landed_actions(store, archives, cipher_table)
-    store.commit(store.replacing(CORPORATE_ACTIONS, edition), notes={DERIVED_IS_STALE: True})
+    """Replace the action table with the landed edition. An equal edition is not written, so nothing becomes stale."""
+    edition = checkpoint(landed_actions(store, archives, cipher_table).select(CORPORATE_ACTIONS.columns))
+    stored = store.read(CORPORATE_ACTIONS)
+    if edition.count() != stored.count() or not edition.exceptAll(stored).isEmpty():
+        store.replace(CORPORATE_ACTIONS, edition)
 
 
 def refresh_holidays(store: Store, archives: DataFrame) -> None:
@@ -65,6 +66,6 @@ def extend_membership_history(store: Store, sector_listing: DataFrame, member_li
     merged_through = store.note(_LAST_MERGED_PULL) or ""
     pulls = [pull for pull in pull_dates(member_listing) if pull.isoformat() > merged_through]
     if pulls:
-        pulled = listings.pulled_members(sector_listing, member_listing.where(f"pulled_on >= DATE '{pulls[0]}'"))
+        pulled = listings.pulled_members(sector_listing, member_listing.where(F.col("pulled_on") >= pulls[0]))
         spells = membership_spells(pulled, pulls, store.read(MEMBERSHIP_HISTORY))
         store.commit(store.replacing(MEMBERSHIP_HISTORY, spells), notes={_LAST_MERGED_PULL: pulls[-1].isoformat()})

@@ -11,21 +11,22 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from marketlake.errors import BacklogError
 from marketlake.operators.calendar import due_updates
 from marketlake.plans import dimensions
 from marketlake.plans.daily_bars import append_new_days, initial_load
-from marketlake.plans.derived import DERIVED_IS_STALE, apply_action_edition, catch_up_derived, refresh_derived
+from marketlake.plans.derived import apply_action_edition, catch_up_derived, derived_is_stale, refresh_derived
 from marketlake.plans.minute_bars import append_new_minutes
 from marketlake.runtime import concurrently
 from marketlake.schemas import (
-    ADJUST_FACTORS,
     ARCHIVES,
     DAILY_BARS,
-    DAILY_METRICS,
     HOLIDAYS,
+    LATEST_FACTORS,
     MEMBER_LISTING,
+    PRICED_BARS,
     SECTOR_LISTING,
     SYMBOL_LISTING,
     TICKS,
@@ -53,11 +54,21 @@ class RunReport:
     needs_first_load: bool = False
 
 
+def latest_dates(store: Store) -> dict[str, date | None]:
+    """The latest dates of the stored bars, metrics and factors."""
+    factors = store.read(LATEST_FACTORS)
+    return {
+        "daily_latest": store.latest_date(DAILY_BARS),
+        "metrics_latest": store.latest_date(PRICED_BARS),
+        "factors_latest": None if store.is_empty(LATEST_FACTORS) else factors.agg(F.max("date")).first()[0],
+    }
+
+
 def freshness(store: Store, today: date) -> Row:
     """The latest dates of the store's tables, and which updates are due on `today`."""
-    tables = {"daily_latest": DAILY_BARS, "metrics_latest": DAILY_METRICS, "factors_latest": ADJUST_FACTORS}
-    dates = {"today": today} | {name: store.latest_date(table) for name, table in tables.items()}
-    state = store.spark.sql("SELECT " + ", ".join(f"CAST(:{name} AS DATE) AS {name}" for name in dates), dates)
+    dates = {"today": today} | latest_dates(store)
+    columns = [F.lit(value).cast("date").alias(name) for name, value in dates.items()]
+    state = store.spark.range(1, numPartitions=1).select(columns)
     return due_updates(state, store.read(HOLIDAYS)).first()
 
 
@@ -72,7 +83,7 @@ def due_steps(store: Store, today: date) -> set[str]:
     }
     anything = any(needs.values())
     due = {step for step in STEPS if needs.get(step, anything) or store.note(_OWED_NOTES[step])}
-    return due | {"derived"} if store.note(DERIVED_IS_STALE) else due
+    return due | {"derived"} if derived_is_stale(store) else due
 
 
 def run_daily_update(

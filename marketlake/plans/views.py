@@ -1,23 +1,36 @@
-"""SQL access to a store: every table by its name, and the price views `v_{stock,etf}_{bfq,hfq,qfq}`."""
+"""SQL access to a store: every table by its name, and the price views `v_{stock,etf}_{bfq,hfq,qfq}`.
+
+All are permanent objects of the store's database. Other sessions on the same catalog, and with a metastore other
+applications, query them without this library and see every later commit.
+"""
 
 from marketlake.functions.symbols import class_condition
 from marketlake.operators.prices import ADJUSTMENTS, PRICE_DIGITS, Adjustment, price_columns
+from marketlake.schemas import ADJUST_FACTORS, CORE_TABLES, DAILY_BARS, DAILY_METRICS, PRICED_BARS
 from marketlake.store import Store
 
-# `priced_bars` is the daily bars with their metrics and factors, where they have any. A symbol's class follows from
-# its prefix; testing that instead of joining the class table lets Spark push the test into every scan.
+# `priced_bars` holds every stock and fund bar through the last derived day, beside its metrics and factor. Only the
+# bars after that day come from `daily_bars`, so the one join is with a table of one row per symbol. A symbol's class
+# follows from its prefix; testing that instead of joining the class table lets Spark push the test into every scan.
 _PRICE_VIEW = """
-    CREATE OR REPLACE TEMPORARY VIEW {name} AS
+    CREATE VIEW IF NOT EXISTS {database}.{name} AS
     SELECT {columns}
     FROM (
         SELECT * EXCEPT (hfq_factor, latest_factor),
                coalesce(hfq_factor, 1) AS hfq_factor, coalesce(latest_factor, 1) AS latest_factor
-        FROM priced_bars
-        LEFT JOIN (
-            SELECT symbol, max_by(hfq_factor, date) AS latest_factor FROM adjust_factors GROUP BY symbol
-        ) USING (symbol)
+        FROM (
+            SELECT {priced} FROM {database}.priced_bars
+            UNION ALL
+            SELECT {unpriced} FROM {database}.daily_bars
+            WHERE year >= year({derived_through}) AND date > {derived_through}
+        )
+        LEFT JOIN (SELECT symbol, latest_factor FROM {database}.latest_factors) USING (symbol)
     )
     WHERE {is_of_class}"""
+_DERIVED_THROUGH = "(SELECT coalesce(max(date), DATE '0000-01-01') FROM {database}.latest_factors)"
+_DERIVED_VIEW = """
+    CREATE VIEW IF NOT EXISTS {database}.{name} AS
+    SELECT {columns} FROM {database}.priced_bars WHERE {present} IS NOT NULL"""
 
 
 def view_name(security_class: str, adjustment: Adjustment) -> str:
@@ -26,16 +39,25 @@ def view_name(security_class: str, adjustment: Adjustment) -> str:
 
 
 def publish_views(store: Store) -> None:
-    """Make the tables and the six price views available to `spark.sql`. They follow later changes of the store.
+    """Create the core tables and the views in the store's database, where they are missing. No row is lost.
 
-    A bar that the derived tables lack is served with factor 1 and null metrics.
+    A bar that is not derived yet is served with factor 1 and null metrics.
     """
-    store.expose_tables()
+    spark, database = store.spark, store.database
+    for table in CORE_TABLES:
+        store.register(table)
+    for view, present in ((DAILY_METRICS, "preclose"), (ADJUST_FACTORS, "hfq_factor")):
+        columns = ", ".join(view.columns)
+        spark.sql(_DERIVED_VIEW.format(database=database, name=view.name, columns=columns, present=present))
     for security_class in PRICE_DIGITS:
         for adjustment in ADJUSTMENTS:
             definition = _PRICE_VIEW.format(
+                database=database,
                 name=view_name(security_class, adjustment),
                 columns=", ".join(price_columns(security_class, adjustment)),
+                priced=", ".join(PRICED_BARS.columns),
+                unpriced=", ".join(name if name in DAILY_BARS.columns else "NULL" for name in PRICED_BARS.columns),
+                derived_through=_DERIVED_THROUGH.format(database=database),
                 is_of_class=class_condition([security_class]),
             )
-            store.spark.sql(definition)
+            spark.sql(definition)

@@ -10,21 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.symbols import symbol_class
 from marketlake.operators import actions
-from marketlake.operators.bars import symbol_history, where_equal
+from marketlake.operators.bars import final_bars, symbol_history, where_equal
 from marketlake.operators.prices import ADJUSTMENTS, PRICE_DIGITS, adjusted_prices, latest_factors
 from marketlake.operators.relink import find_code_changes, relinked_history
-from marketlake.plans.adoption import adopt_prices
-from marketlake.plans.derived import apply_action_edition, store_derived
-from marketlake.plans.dimensions import landed_actions
+from marketlake.plans.daily_bars import append_new_days
+from marketlake.plans.derived import apply_action_edition, derived_history, refresh_derived, store_derived
+from marketlake.plans.dimensions import landed_actions, refresh_actions
 from marketlake.plans.views import publish_views, view_name
 from marketlake.queries.inputs import Inputs
-from marketlake.runtime import alongside
-from marketlake.schemas import ADJUST_FACTORS, ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, DAILY_METRICS, SYMBOL_LISTING
+from marketlake.runtime import alongside, checkpoint
+from marketlake.schemas import (
+    ADJUST_FACTORS,
+    ARCHIVES,
+    CORPORATE_ACTIONS,
+    DAILY_BARS,
+    DAILY_METRICS,
+    RECODED_ACTIONS,
+    RECODED_BARS,
+    RECODED_LISTING,
+    SYMBOL_LISTING,
+)
 from marketlake.sources.listings import listed_names
+from marketlake.store import Store
 
 DEFAULT_SYMBOL = "sz000001"
 DEFAULT_CONDITIONS = MappingProxyType({"class": "stock", "date": date(2025, 9, 19)})
 
+PRICE_VIEWS = [view_name(name, adjustment) for name in PRICE_DIGITS for adjustment in ADJUSTMENTS]
+VIEW_BY_SYMBOL = """
+    SELECT :stage AS stage, :view AS view_name, symbol, count(*) AS row_count, max(date) AS last_date,
+           min_by(close, date) AS first_close, max_by(close, date) AS last_close, max_by(floatmv, date) AS last_floatmv
+    FROM IDENTIFIER(:view)
+    GROUP BY symbol"""
 VIEW_BY_YEAR = """
     SELECT :view AS view_name, year(date) AS year, count(*) AS row_count, count(DISTINCT symbol) AS symbols,
            sum(volume) AS volume, min(close) AS min_close, max(close) AS max_close
@@ -53,16 +70,16 @@ def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return each stock's and fund's restated close, change, amplitude, turnover and market values."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store()
-    store_derived(store, DAILY_METRICS, inputs.history())
-    return store.read(DAILY_METRICS)
+    store_derived(store, inputs.history())
+    return derived_history(store).select(DAILY_METRICS.columns)
 
 
 def adjust_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the cumulative backward-adjustment factor of every stock and fund bar."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store()
-    store_derived(store, ADJUST_FACTORS, inputs.history())
-    return store.read(ADJUST_FACTORS)
+    store_derived(store, inputs.history())
+    return derived_history(store).select(ADJUST_FACTORS.columns)
 
 
 def latest_factor(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +90,8 @@ def latest_factor(spark: SparkSession, folder: str) -> DataFrame:
 def restate_changed_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the landed edition of the actions to stored metrics and factors, and return the bars it restates."""
     inputs = Inputs(spark, folder)
-    store = inputs.new_store()
-    with alongside(spark, lambda: adopt_prices(store, inputs.read(DAILY_BARS), inputs.read(CORPORATE_ACTIONS))):
+    store = inputs.new_store(DAILY_BARS, CORPORATE_ACTIONS)
+    with alongside(spark, lambda: refresh_derived(store)):
         edition = landed_actions(store, inputs.read(ARCHIVES), inputs.cipher_table())
     return apply_action_edition(store, edition)
 
@@ -86,41 +103,71 @@ def relink_changed_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return relinked_history(inputs.daily_bars(), inputs.read(CORPORATE_ACTIONS), changes)
 
 
+def relink_recoded_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """As `relink_changed_symbols`, together with the separate delivery of securities whose code has changed."""
+    inputs = Inputs(spark, folder)
+    bars = inputs.read(DAILY_BARS).unionByName(inputs.read(RECODED_BARS))
+    all_actions = inputs.read(CORPORATE_ACTIONS).unionByName(inputs.read(RECODED_ACTIONS))
+    listing = inputs.read(SYMBOL_LISTING).unionByName(inputs.read(RECODED_LISTING))
+    return relinked_history(final_bars(bars), all_actions, find_code_changes(bars, listed_names(listing)))
+
+
 def stock_bfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of unadjusted stock prices, with their metrics and both factors."""
-    return _served(spark, folder, "stock").table("v_stock_bfq")
+    _serve(spark, folder)
+    return spark.table("v_stock_bfq")
 
 
 def stock_hfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of backward-adjusted stock prices, in which the first bar keeps its price."""
-    return _served(spark, folder, "stock").table("v_stock_hfq")
+    _serve(spark, folder)
+    return spark.table("v_stock_hfq")
 
 
 def stock_qfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of forward-adjusted stock prices, in which the latest bar keeps its price."""
-    return _served(spark, folder, "stock").table("v_stock_qfq")
+    _serve(spark, folder)
+    return spark.table("v_stock_qfq")
 
 
 def etf_bfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of unadjusted fund prices, with their metrics and both factors."""
-    return _served(spark, folder, "etf").table("v_etf_bfq")
+    _serve(spark, folder)
+    return spark.table("v_etf_bfq")
 
 
 def etf_hfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of backward-adjusted fund prices, in which the first bar keeps its price."""
-    return _served(spark, folder, "etf").table("v_etf_hfq")
+    _serve(spark, folder)
+    return spark.table("v_etf_hfq")
 
 
 def etf_qfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of forward-adjusted fund prices, in which the latest bar keeps its price."""
-    return _served(spark, folder, "etf").table("v_etf_qfq")
+    _serve(spark, folder)
+    return spark.table("v_etf_qfq")
 
 
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize each of the six price views by year, asking for them by name in SQL."""
-    _served(spark, folder, *PRICE_DIGITS)
-    views = [view_name(name, adjustment) for name in PRICE_DIGITS for adjustment in ADJUSTMENTS]
-    return reduce(DataFrame.union, (spark.sql(VIEW_BY_YEAR, {"view": view}) for view in views))
+    _serve(spark, folder)
+    return reduce(DataFrame.union, (spark.sql(VIEW_BY_YEAR, {"view": view}) for view in PRICE_VIEWS))
+
+
+def serve_other_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """What a second session, which uses nothing but SQL, reads from each price view before and after an update."""
+    inputs, store, reader = Inputs(spark, folder), _serve(spark, folder), spark.newSession()
+    reader.sql(f"USE {store.database}")
+
+    def read_views(stage: str) -> DataFrame:
+        summaries = (reader.sql(VIEW_BY_SYMBOL, {"stage": stage, "view": view}) for view in PRICE_VIEWS)
+        return reduce(DataFrame.union, summaries)
+
+    before = checkpoint(read_views("before"))
+    with alongside(spark, lambda: append_new_days(store, inputs.read(ARCHIVES), inputs.run_date())):
+        refresh_actions(store, inputs.read(ARCHIVES), inputs.cipher_table())
+    refresh_derived(store)
+    return before.union(read_views("after"))
 
 
 def bar_history(
@@ -153,10 +200,10 @@ def market_cross_section(
     return where_equal(metrics.select("date", "symbol", "class", *DAILY_METRICS.columns[2:]), conditions)
 
 
-def _served(spark: SparkSession, folder: str, *classes: str) -> SparkSession:
-    """The session, once a store with these classes' bars, metrics and factors is published in it."""
-    inputs = Inputs(spark, folder)
-    store = inputs.new_store()
+def _serve(spark: SparkSession, folder: str) -> Store:
+    """Store all bars and actions, derive the rest as the daily run does, and make that the current database."""
+    store = Inputs(spark, folder).new_store(DAILY_BARS, CORPORATE_ACTIONS)
     with alongside(spark, lambda: publish_views(store)):
-        adopt_prices(store, inputs.read(DAILY_BARS), inputs.read(CORPORATE_ACTIONS), classes)
-    return spark
+        refresh_derived(store)
+    spark.catalog.setCurrentDatabase(store.database)
+    return store

@@ -6,24 +6,28 @@ from pyspark.sql import functions as F
 from marketlake.functions.symbols import symbol_class
 from marketlake.operators.coverage import table_summary
 from marketlake.plans import daily_bars, minute_bars
-from marketlake.plans.derived import refresh_derived
+from marketlake.plans.derived import derived_history, refresh_derived
 from marketlake.plans.update import rebuild, run_daily_update
 from marketlake.plans.views import view_name
 from marketlake.queries.inputs import Inputs
 from marketlake.schemas import (
+    ADJUST_FACTORS,
     ARCHIVES,
     BAR_FILES,
-    CORE_TABLES,
     CORPORATE_ACTIONS,
     CSV_FILES,
     DAILY_BARS,
-    DERIVED_DAILY,
-    FAULTS,
+    DAILY_METRICS,
     HOLIDAYS,
     MINUTE_BARS,
+    SECTOR_MEMBERS,
+    SECTORS,
+    SYMBOL_CLASSES,
+    SYMBOL_NAMES,
     TICKS,
+    Table,
 )
-from marketlake.store import Store
+from marketlake.store import Parts, Store
 
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,17 +62,21 @@ def resume_update_run(spark: SparkSession, folder: str) -> DataFrame:
     run_daily_update(store, inputs, today, stop_after="daily_bars")
     reopened = Store.open(spark, store.root)
     run_daily_update(reopened, inputs, today)
-    return table_summary({table: reopened.read(table) for table in CORE_TABLES if table not in (MINUTE_BARS, FAULTS)})
+    stored = (DAILY_BARS, SYMBOL_CLASSES, CORPORATE_ACTIONS, HOLIDAYS, SECTORS, SECTOR_MEMBERS, SYMBOL_NAMES)
+    derived = dict.fromkeys((DAILY_METRICS, ADJUST_FACTORS), derived_history(reopened))
+    return table_summary({table: reopened.read(table) for table in stored} | derived)
 
 
 def rebuild_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Build a store from history files and archives alone, and return its prices through the views."""
     inputs = Inputs(spark, folder)
-    rebuild(inputs.new_store(), inputs.read(BAR_FILES), inputs, inputs.run_date())
+    store = inputs.new_store()
+    rebuild(store, inputs.read(BAR_FILES), inputs, inputs.run_date())
 
     def prices_of(name: str) -> DataFrame:
-        forward = spark.table(view_name(name, "qfq")).select("symbol", "date", F.col("close").alias("qfq_close"))
-        both = spark.table(view_name(name, "bfq")).join(forward, ["symbol", "date"]).withColumn("class", F.lit(name))
+        unadjusted, forward = (spark.table(f"{store.database}.{view_name(name, kind)}") for kind in ("bfq", "qfq"))
+        forward = forward.select("symbol", "date", F.col("close").alias("qfq_close"))
+        both = unadjusted.join(forward, ["symbol", "date"]).withColumn("class", F.lit(name))
         return both.select("symbol", "date", "class", "close", "preclose", "turnover", "hfq_factor", "qfq_close")
 
     return prices_of("stock").union(prices_of("etf"))
@@ -78,9 +86,9 @@ def incremental_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Append the days that landed after the latest stored one, and return the daily table with them marked."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store(DAILY_BARS)
-    before = store.manifest()
+    before = store.parts(DAILY_BARS)
     daily_bars.append_new_days(store, inputs.read(ARCHIVES), inputs.run_date())
-    return store.read_marking_new(DAILY_BARS, before)
+    return _marking_appended(store, DAILY_BARS, before)
 
 
 def backfill_daily_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,18 +110,18 @@ def incremental_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Append bars from the ticks after the latest stored day, and return the minute table with them marked."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store(MINUTE_BARS)
-    before = store.manifest()
+    before = store.parts(MINUTE_BARS)
     minute_bars.append_new_minutes(store, inputs.read(TICKS), inputs.run_date(TICKS))
-    return store.read_marking_new(MINUTE_BARS, before)
+    return _marking_appended(store, MINUTE_BARS, before)
 
 
 def load_minute_files(spark: SparkSession, folder: str) -> DataFrame:
     """Append the bars of the minute files that are not stored, and return the minute table with them marked."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store(MINUTE_BARS)
-    before = store.manifest()
+    before = store.parts(MINUTE_BARS)
     minute_bars.load_minute_files(store, inputs.read(BAR_FILES))
-    return store.read_marking_new(MINUTE_BARS, before)
+    return _marking_appended(store, MINUTE_BARS, before)
 
 
 def import_minute_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,8 +132,15 @@ def import_minute_csv(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(MINUTE_BARS)
 
 
+def _marking_appended(store: Store, table: Table, before: Parts) -> DataFrame:
+    """The table's rows, with `appended` true for those that are not in the parts it had `before`."""
+    parts = store.parts(table)
+    old, new = store.read_parts(table, parts & before), store.read_parts(table, parts - before)
+    return old.withColumn("appended", F.lit(False)).union(new.withColumn("appended", F.lit(True)))
+
+
 def _derived_rows(store: Store) -> DataFrame:
-    classified = store.read(DERIVED_DAILY).withColumn("class", symbol_class())
+    classified = derived_history(store).withColumn("class", symbol_class())
     return classified.select(
         "symbol", "date", "class", "close", "preclose", "change_pct", "turnover", "floatmv", "hfq_factor"
     )

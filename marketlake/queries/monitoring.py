@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
 from marketlake.operators import calendar, coverage, quality
+from marketlake.operators.adjust import derive_history
 from marketlake.plans import validation
+from marketlake.plans.derived import refresh_derived
+from marketlake.plans.update import latest_dates
 from marketlake.queries.inputs import Inputs
-from marketlake.schemas import ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, HOLIDAYS, MINUTE_BARS, TICKS
+from marketlake.schemas import ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, HOLIDAYS, MINUTE_BARS, PRICED_BARS, TICKS
 from marketlake.sources.archives import day_archives, deliveries
 
 
@@ -21,21 +23,19 @@ def freshness_report(spark: SparkSession, folder: str, days_ahead: int = 30) ->
     """Which updates would be due on each day from the latest bar on, at three stages of filling a store.
 
     In the state `bars` nothing is derived yet, in `metrics` the factors are missing, and `complete` has both.
-    A derived table has a row for every stock and fund bar, so it ends where those bars end.
     """
     inputs = Inputs(spark, folder)
-    latest = inputs.read(DAILY_BARS).agg(
-        F.max("date").alias("daily_latest"),
-        F.max(F.when(in_classes(ADJUSTED_CLASSES), F.col("date"))).alias("derived_latest"),
-    )
-    states = latest.withColumn("state", F.explode(F.lit(["bars", "metrics", "complete"]))).select(
-        "state",
-        F.explode(F.sequence("daily_latest", F.date_add("daily_latest", days_ahead))).alias("today"),
-        "daily_latest",
-        F.when(F.col("state") != "bars", F.col("derived_latest")).alias("metrics_latest"),
-        F.when(F.col("state") == "complete", F.col("derived_latest")).alias("factors_latest"),
-    )
-    report, leading = calendar.due_updates(states, inputs.read(HOLIDAYS)), ["state", "today", "last_trading_day"]
+    store = inputs.new_store(DAILY_BARS, CORPORATE_ACTIONS, HOLIDAYS)
+    stages = [{"state": "bars"} | latest_dates(store)]
+    history = derive_history(store.read(DAILY_BARS), store.read(CORPORATE_ACTIONS))
+    store.replace(PRICED_BARS, history.withColumn("hfq_factor", F.lit(None)))
+    stages.append({"state": "metrics"} | latest_dates(store))
+    refresh_derived(store)
+    stages.append({"state": "complete"} | latest_dates(store))
+
+    states = spark.createDataFrame(stages, "state string, daily_latest date, metrics_latest date, factors_latest date")
+    states = states.withColumn("today", F.explode(F.sequence("daily_latest", F.date_add("daily_latest", days_ahead))))
+    report, leading = calendar.due_updates(states, store.read(HOLIDAYS)), ["state", "today", "last_trading_day"]
     return report.select(*leading, *(name for name in report.columns if name not in leading))
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans.adoption import adopt_prices
+from marketlake.plans.derived import derived_history, refresh_derived
 from marketlake.queries.inputs import Inputs
-from marketlake.schemas import ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, DERIVED_DAILY, TICKS
+from marketlake.schemas import ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, TICKS
 from marketlake.streaming import daily, ticks
 
 
@@ -21,10 +21,10 @@ def stream_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 def stream_factor_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the actions into a store that starts without any, and return its restated closes and factors."""
     inputs = Inputs(spark, folder)
-    store = inputs.new_store()
-    adopt_prices(store, inputs.read(DAILY_BARS), actions=store.read(CORPORATE_ACTIONS))
+    store = inputs.new_store(DAILY_BARS)
+    refresh_derived(store)
     daily.follow_actions(store, inputs.stream(CORPORATE_ACTIONS)).awaitTermination()
-    return store.read(DERIVED_DAILY).select("symbol", "date", "preclose", "hfq_factor")
+    return derived_history(store).select("symbol", "date", "preclose", "hfq_factor")
 
 
 def stream_minute_bars(spark: SparkSession, folder: str) -> DataFrame:

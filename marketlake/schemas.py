@@ -4,8 +4,8 @@ Volume is in shares and amount in yuan. Timestamps are exchange wall-clock time
 """
 
 import re
-from dataclasses import dataclass
-from typing import Literal, Self
+from dataclasses import dataclass, replace
+from typing import Literal
 
 _TOP_LEVEL_COMMA = re.compile(r",\s*(?![^<]*>)")
 
@@ -18,14 +18,16 @@ class Table:
         schema: The columns, as Spark DDL.
         key: The columns that identify a row. Files are sorted by them.
         time: The date or timestamp column, if there is one.
-        period: Whether the table is partitioned by the year or by the day of `time`.
+        period: Whether the table is partitioned by the year, the day or the half hour of `time`.
+        buckets: Into how many partitions each period is split, by the hash of the first key column.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     time: str | None = None
-    period: Literal["year", "day"] | None = None
+    period: Literal["year", "day", "half_hour"] | None = None
+    buckets: int = 1
 
     @property
     def types(self) -> dict[str, str]:
@@ -38,32 +40,18 @@ class Table:
         return list(self.types)
 
     @property
-    def members(self) -> tuple["Table", ...]:
-        """The stored tables that this one stands for."""
-        return (self,)
-
-
-@dataclass(frozen=True)
-class TableGroup(Table):
-    """Tables with the same key and layout, read and written side by side. The first says which rows there are.
-
-    Parquet is columnar, so one set of files serves them all: each table reads its own columns. Tables that are
-    computed together thus cost one write, and no join when they are read together again.
-    """
-
-    tables: tuple[Table, ...] = ()
-
-    @classmethod
-    def of(cls, name: str, *tables: Table) -> Self:
-        """The group of these tables, with every column of any of them."""
-        types = {column: kind for table in tables for column, kind in table.types.items()}
-        schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
-        return cls(name, schema, tables[0].key, tables[0].time, tables[0].period, tables)
-
-    @property
-    def members(self) -> tuple[Table, ...]:
-        """The stored tables that this one stands for."""
-        return self.tables
+    def partitioning(self) -> dict[str, tuple[str, str]]:
+        """Each partition column's type and formula. Formulas are SQL text because views are made of them too."""
+        day = {"date": ("date", f"CAST({self.time} AS DATE)")}
+        by_time = {
+            None: {},
+            "year": {"year": ("int", f"year({self.time})")},
+            "day": day,
+            "half_hour": day | {"half_hour": ("int", f"hour({self.time}) * 2 + int(minute({self.time}) / 30)")},
+        }[self.period]
+        if self.buckets == 1:
+            return by_time
+        return by_time | {"bucket": ("int", f"pmod(hash({self.key[0]}), {self.buckets})")}
 
 
 PRICES = ("open", "high", "low", "close")
@@ -80,19 +68,15 @@ CORPORATE_ACTIONS = Table(
     key=("seq",),
     time="date",
 )
-DAILY_METRICS = Table(
-    "daily_metrics",
-    "date date, symbol string, close double, preclose double, change_pct double, amplitude double, "
-    "turnover double, floatmv double, totalmv double",
-    key=("symbol", "date"),
-    time="date",
-    period="year",
-)
-ADJUST_FACTORS = Table(
-    "adjust_factors", "symbol string, date date, hfq_factor double", key=("symbol", "date"), time="date", period="year"
+_METRICS = "preclose double, change_pct double, amplitude double, turnover double, floatmv double, totalmv double"
+# The buckets keep the restatement of one symbol from rewriting the whole market.
+PRICED_BARS = replace(
+    DAILY_BARS, name="priced_bars", schema=f"{DAILY_BARS.schema}, {_METRICS}, hfq_factor double", buckets=16
 )
-DERIVED_DAILY = TableGroup.of("derived_daily", DAILY_METRICS, ADJUST_FACTORS)
-PRICED_BARS = TableGroup.of("priced_bars", DAILY_BARS, DAILY_METRICS, ADJUST_FACTORS)
+LATEST_FACTORS = Table("latest_factors", "symbol string, date date, latest_factor double", key=("symbol",), time="date")
+# These two are views of the priced bars.
+DAILY_METRICS = Table("daily_metrics", f"date date, symbol string, close double, {_METRICS}", PRICED_BARS.key, "date")
+ADJUST_FACTORS = Table("adjust_factors", "symbol string, date date, hfq_factor double", PRICED_BARS.key, "date")
 HOLIDAYS = Table("holidays", "date date", key=("date",), time="date")
 SECTORS = Table(
     "sectors",
@@ -109,8 +93,8 @@ CORE_TABLES = (
     MINUTE_BARS,
     SYMBOL_CLASSES,
     CORPORATE_ACTIONS,
-    DAILY_METRICS,
-    ADJUST_FACTORS,
+    PRICED_BARS,
+    LATEST_FACTORS,
     HOLIDAYS,
     SECTORS,
     SECTOR_MEMBERS,
@@ -132,3 +116,7 @@ SECTOR_LISTING = Table(
 MEMBER_LISTING = Table(
     "member_listing", "sector_code string, market int, code string, name binary, pulled_on date", time="pulled_on"
 )
+TICK_ARCHIVES = replace(ARCHIVES, name="tick_archives")
+RECODED_BARS = replace(DAILY_BARS, name="recoded_bars")
+RECODED_ACTIONS = replace(CORPORATE_ACTIONS, name="recoded_actions")
+RECODED_LISTING = replace(SYMBOL_LISTING, name="recoded_listing")

@@ -1,19 +1,22 @@
-"""A store: a folder of partitioned Parquet tables that jobs change all at once or not at all.
+"""A store: a database of partitioned Parquet tables in Spark's catalog, which jobs change all at once or not at all.
 
-Overwriting Parquet in place loses the old rows if the job dies halfway. So Spark writes every change to a new
-folder, and the change takes effect when a new manifest names that folder::
+Overwriting Parquet in place loses the old rows if the job dies halfway. So every write is a new batch of partitions
+of the catalog table `<name>_batches`, and the view `<name>` selects the current ones::
 
-    <root>/_manifests/0000000007.json
-    <root>/daily_bars/7-1f3a9c2e/period=2025/part-*.parquet
+    <root>/daily_bars/batch=7-1f3a9c2e/year=2025/part-*.parquet
+    <root>/_commits/0000000007.json
 
-Nothing is deleted, so a DataFrame read earlier stays valid while the store moves on.
+A change takes effect when a commit file lists its partitions, and the views are then pointed at them. Finding and
+pruning files is left to Spark, so any session on the same catalog reads the tables by name, without this library.
 """
 
+import json
 import threading
+import time
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
 from typing import Any, Self
@@ -24,18 +27,28 @@ from pyspark.sql.types import StructType
 
 from marketlake.errors import ConcurrentWriteError, MarketLakeError, SchemaVersionError
 from marketlake.folders import Folder
-from marketlake.manifest import Manifest, Part
 from marketlake.runtime import concurrently, measured_checkpoint
-from marketlake.schemas import CORE_TABLES, PRICED_BARS, Table, TableGroup
+from marketlake.schemas import Table
 
 SCHEMA_VERSION = "5.0"
 
-# Partitions are named by their year or their date. None stands for all of a table's partitions.
-Periods = Collection[int | date | str] | None
+# A partition is named by its values, such as 2025 or "2025-01-02/19". None stands for all of a table's partitions.
+Partitions = Collection[int | date | str] | None
+# A part is what one batch wrote to one partition, such as "7-1f3a9c2e/2025".
+Parts = frozenset[str]
 
-_EXPOSED_STORE = "marketlake.exposedStore"
-# A period is spread over this many hash shards; adaptive execution merges small ones and splits large ones.
+# A partition is spread over this many hash shards; adaptive execution merges small ones and splits large ones.
 _SHARDS = 32
+_LOCKS = defaultdict(threading.RLock)
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The current parts of each table after `version` commits, and small `notes` that jobs leave for later runs."""
+
+    version: int = 0
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -43,33 +56,44 @@ class Change:
     """Rows to store in a table. On its own it appends them; `Store.replacing` and `Store.updating` make the others.
 
     Attributes:
-        periods: The partitions that the rows replace.
+        partitions: The partitions that the rows replace.
         superseded: What those partitions held when the change was planned.
         written: Where the rows lie, once they are staged.
     """
 
     table: Table
     rows: DataFrame
-    periods: Periods = ()
-    superseded: frozenset[Part] = frozenset()
-    written: frozenset[Part] | None = None
+    partitions: Partitions = ()
+    superseded: Parts = frozenset()
+    written: Parts | None = None
+
+
+def partition_of(table: Table) -> Column:
+    """The name of the partition into which a row falls."""
+    return F.concat_ws("/", *(F.expr(formula) for _, formula in table.partitioning.values()))
 
 
 class Store:
     """The tables under one root folder. Use `create` or `open` to get one; threads may share it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self._folder = Folder(spark, root)
+        self.spark, self._folder = spark, Folder(spark, root)
         self.root = self._folder.path
-        self._lock, self._view_lock = threading.RLock(), threading.Lock()
-        self._manifest = Manifest()
+        self._lock, self._manifest = _LOCKS[self.root], Manifest()
+        self._in_catalog: dict[str, Parts] = {}
+        self._own_batches: set[str] = set()
+        self._superseded_at: dict[tuple[Table, str], float] = {}
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str) -> Self:
-        """Open a store, setting it up first if it is new."""
+    def create(cls, spark: SparkSession, root: str, database: str | None = None) -> Self:
+        """Open a store, setting it up first if it is new. Its `database` gets a new name unless one is given."""
         store = cls(spark, root)
-        store.initialize()
+        if store.note("schema_version") is None:
+            database = database or f"marketlake_{uuid.uuid4().hex[:12]}"
+            if not database.isidentifier() or spark.catalog.databaseExists(database):
+                raise MarketLakeError(f"{database} is not a free name for a database")
+            store.commit(notes={"schema_version": SCHEMA_VERSION, "database": database})
+        store.check_version()
         return store
 
     @classmethod
@@ -79,12 +103,10 @@ class Store:
         store.check_version()
         return store
 
-    def initialize(self) -> None:
-        """Record the schema version and create the core tables where they are missing. No row is lost."""
-        version = self.note("schema_version")
-        if version is not None:
-            self.check_version()
-        self._publish(CORE_TABLES, [], {"schema_version": version or SCHEMA_VERSION})
+    @property
+    def database(self) -> str:
+        """The database that holds the store's tables and views."""
+        return self._manifest.notes["database"]
 
     def check_version(self) -> None:
         """Refuse a store without a schema version, or with another major version."""
@@ -95,118 +117,118 @@ class Store:
             raise SchemaVersionError(f"{self.root} has schema version {found}, this library needs {SCHEMA_VERSION}")
 
     def manifest(self) -> Manifest:
-        """The state of the store as of now."""
+        """The latest commit."""
         with self._lock:
-            self._manifest = self._manifest.latest(self._folder)
+            if not self._manifest.version or self._folder.exists(_commit_file(self._manifest.version + 1)):
+                if names := [name for name in self._folder.names("_commits") if name.endswith(".json")]:
+                    self._manifest = Manifest(**json.loads(self._folder.read(f"_commits/{max(names)}")))
             return self._manifest
 
     def note(self, name: str) -> Any:
         """A small value that a job committed, or None."""
         return self.manifest().notes.get(name)
 
-    def table(self, name: str) -> Table:
-        """The stored table of this name."""
-        tables = self.manifest().tables
-        if name not in tables:
-            raise MarketLakeError(f"{self.root} has no table {name}; it has {', '.join(sorted(tables))}")
-        return tables[name]
-
-    def periods(self, table: Table) -> list[str]:
-        """The names of the table's partitions, oldest first."""
-        return sorted({part.period for part in self._parts(table)}, key=lambda period: (len(period), period))
+    def parts(self, table: Table, partitions: Partitions = None) -> Parts:
+        """The current parts of a table, or of some of its partitions. They change exactly when its rows do."""
+        parts, wanted = self.manifest().parts.get(table.name, ()), set(map(str, partitions or ()))
+        return frozenset(part for part in parts if partitions is None or part.partition("/")[2] in wanted)
 
     def is_empty(self, table: Table) -> bool:
         """Whether the table has no rows. Reads no data."""
-        return not self._parts(table)
+        return not self.parts(table)
 
     def latest_date(self, table: Table) -> date | None:
-        """The table's latest date, from its newest partition alone."""
-        newest = self.periods(table)[-1:]
-        return self.read(table, newest).agg(F.to_date(F.max(table.time))).first()[0] if newest else None
-
-    def read(self, table: Table, periods: Periods = None) -> DataFrame:
-        """The table's rows as of now: all of them, or those of some partitions."""
-        return self._scan(table, self._parts(table, periods))
-
-    def read_between(self, table: Table, start: date | None = None, end: date | None = None) -> DataFrame:
-        """The rows dated within the inclusive bounds. Partitions outside them are not even listed."""
-        first, last = start or date.min, end or date.max
-        is_wanted = {
-            "year": lambda period: first.year <= int(period) <= last.year,
-            "day": lambda period: first <= date.fromisoformat(period) <= last,
-            None: lambda period: True,
-        }[table.period]
-        rows = self.read(table, list(filter(is_wanted, self.periods(table))))
-        return rows.where(F.to_date(table.time).between(first.isoformat(), last.isoformat()))
-
-    def read_marking_new(self, table: Table, before: Manifest) -> DataFrame:
-        """The table's rows, with `appended` true for those written since the store was in the state `before`."""
-        parts = self._parts(table)
-        old, new = self._scan(table, parts & before.parts), self._scan(table, parts - before.parts)
-        return old.withColumn("appended", F.lit(False)).union(new.withColumn("appended", F.lit(True)))
-
-    def read_staged(self, staged: Change) -> DataFrame:
-        """The rows of a staged change, from the files that were written."""
-        return self._scan(staged.table, staged.written)
-
-    def expose_tables(self) -> None:
-        """Make each table, and the group `priced_bars`, a temporary view that follows this session's later commits."""
-        self.spark.conf.set(_EXPOSED_STORE, self.root)
-        self._refresh_views(self.manifest().tables.values())
-
-    def locate(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Periods]:
-        """Find the stored partitions into which `rows` can fall. Go on with the rows returned, not to compute twice."""
-        if table.period is None or self.is_empty(table):
+        """The latest date of a table that is partitioned by time, from its newest year or day alone."""
+        periods = [part.split("/")[1] for part in self.parts(table)]
+        if not periods:
+            return None
+        is_newest = F.col(next(iter(table.partitioning))) == max(periods, key=lambda period: (len(period), period))
+        return self.spark.table(self.register(table)).where(is_newest).agg(F.to_date(F.max(table.time))).first()[0]
+
+    def register(self, table: Table) -> str:
+        """The table's name in the catalog, where it is created if it is missing and brought up to the last commit."""
+        name = f"{self.database}.{table.name}"
+        with self._lock:
+            parts, known = self.parts(table), self._in_catalog.get(table.name)
+            if parts == known:
+                return name
+            is_new = known is None and not self.spark.catalog.tableExists(name)
+            if is_new:
+                self._create_table(table)
+            self._alter_partitions(table, "ADD IF NOT EXISTS", parts - (known or frozenset()))
+            # Stating how the partition columns follow from the others lets Spark turn a filter on one date or one
+            # symbol into a partition filter.
+            added = {column: sql for column, (_, sql) in table.partitioning.items() if column not in table.columns}
+            conditions = [_is_one_of(table, parts), *(f"{column} = {sql}" for column, sql in added.items())]
+            self.spark.sql(
+                f"{'CREATE' if is_new else 'ALTER'} VIEW {name} AS "
+                f"SELECT {', '.join([*table.columns, *added])} FROM {name}_batches WHERE {' AND '.join(conditions)}"
+            )
+            self._in_catalog[table.name] = parts
+        return name
+
+    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
+        """The table's rows as of now, or those of some partitions. Later commits do not change them."""
+        return self.read_parts(table, self.parts(table, partitions))
+
+    def read_parts(self, table: Table, parts: Parts) -> DataFrame:
+        """The rows of some parts, such as those of a staged change or those added since some moment."""
+        batches = self.spark.table(f"{self.register(table)}_batches")
+        return batches.where(F.expr(_is_one_of(table, parts))).select(table.columns)
+
+    def locate(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Partitions]:
+        """Find the partitions into which `rows` fall. Go on with the rows returned, not to compute them twice."""
+        if not table.partitioning or self.is_empty(table):
             return rows, None
-        rows, found = measured_checkpoint(rows, periods=F.collect_set(_period_of(table)))
-        return rows, found.periods
+        rows, found = measured_checkpoint(rows, partitions=F.collect_set(partition_of(table)))
+        return rows, found.partitions
 
-    def absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is not stored. Only the partitions they fall into are read."""
-        if self.is_empty(table):
-            return rows
-        rows, periods = self.locate(table, rows)
-        return rows.join(self.read(table, periods), list(table.key), "left_anti")
-
-    def replacing(self, table: Table, rows: DataFrame, periods: Periods = None) -> Change:
+    def replacing(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> Change:
         """The change that puts `rows` in place of the whole table, or of some of its partitions."""
-        return Change(table, rows, periods, self._parts(table, periods))
+        return Change(table, rows, partitions, self.parts(table, partitions))
 
-    def updating(self, table: Table, rows: DataFrame, periods: Periods) -> Change:
-        """The change that stores `rows` by key. It rewrites `periods`, which must hold every row that is displaced."""
-        stored = self._parts(table, periods)
+    def updating(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> Change:
+        """The change that stores `rows` by key. It rewrites `partitions`, which must hold every displaced row."""
+        stored = self.parts(table, partitions)
         if stored:
-            kept = self._scan(table, stored).join(rows, list(table.key), "left_anti")
+            kept = self.read_parts(table, stored).join(rows, list(table.key), "left_anti")
             rows = kept.unionByName(rows.select(table.columns))
-        return Change(table, rows, periods, stored)
+        return Change(table, rows, partitions, stored)
 
     def append(self, table: Table, rows: DataFrame) -> bool:
         """Add the rows whose key is not stored yet. Returns whether there were any."""
-        return self.commit(Change(table, self.absent(table, rows)))
+        if not self.is_empty(table):
+            rows, partitions = self.locate(table, rows)
+            rows = rows.join(self.read(table, partitions), list(table.key), "left_anti")
+        return self.commit(Change(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table."""
         self.commit(self.replacing(table, rows))
 
     def stage(self, change: Change) -> Change:
-        """Write a change's rows to a new folder, sorted by key. No reader sees them until they are committed."""
+        """Write a change's rows as a new batch, sorted by key. No reader sees them until they are committed."""
         if change.written is not None:
             return change
-        table = change.table
-        folder = f"{table.name}/{self._manifest.version + 1}-{uuid.uuid4().hex[:8]}"
+        table, batch = change.table, f"{self._manifest.version + 1}-{uuid.uuid4().hex[:8]}"
+        folder, columns = f"{table.name}/batch={batch}", list(table.partitioning)
         rows = change.rows.select(table.columns).to(StructType.fromDDL(table.schema))
-        rows = rows.withColumn("period", _period_of(table))
-        if table.period is not None:
+        if columns:
             # Without this shuffle, every task would write a small file into every partition.
+            rows = rows.withColumns({column: F.expr(sql) for column, (_, sql) in table.partitioning.items()})
             shard = F.pmod(F.xxhash64(table.key[0]), _SHARDS)
-            rows = rows.withColumn("shard", shard).hint("rebalance", "period", "shard").drop("shard")
-        rows.sortWithinPartitions("period", *table.key).write.parquet(f"{self.root}/{folder}", partitionBy="period")
-        written = (
-            Part(member.name, name.removeprefix("period="), f"{folder}/{name}")
-            for name in self._partition_names(folder)
-            for member in table.members
-        )
-        return replace(change, written=frozenset(written))
+            rows = rows.withColumn("shard", shard).hint("rebalance", *columns, "shard").drop("shard")
+        rows.sortWithinPartitions(*columns, *table.key).write.parquet(f"{self.root}/{folder}", partitionBy=columns)
+        self._own_batches.add(batch)
+
+        if columns:
+            written = frozenset(map(_part_in, self._folder.glob(folder + "/*=*" * len(columns))))
+        else:
+            is_empty = self.spark.read.schema(table.schema).parquet(f"{self.root}/{folder}").isEmpty()
+            written = frozenset([] if is_empty else [batch])
+        self.register(table)
+        self._alter_partitions(table, "ADD IF NOT EXISTS", written)
+        return replace(change, written=written)
 
     def commit(self, *changes: Change, notes: dict[str, Any] | None = None) -> bool:
         """Write the changes, then publish them and the notes together. Returns whether any row was written.
@@ -214,95 +236,78 @@ class Store:
         A note with the value None is removed.
         """
         staged = concurrently(self.spark, *(partial(self.stage, change) for change in changes))
-        self._publish([member for change in changes for member in change.table.members], staged, notes or {})
+        with self._lock:
+            last = self.manifest()
+            parts = dict(last.parts)
+            for change in staged:
+                if self.parts(change.table, change.partitions) != change.superseded:
+                    raise ConcurrentWriteError(f"{change.table.name} changed while it was being rewritten")
+                parts[change.table.name] = sorted(self.parts(change.table) - change.superseded | change.written)
+            parts = {name: listed for name, listed in parts.items() if listed}
+            notes = {name: value for name, value in (last.notes | (notes or {})).items() if value is not None}
+            if (parts, notes) != (last.parts, last.notes):
+                manifest = Manifest(last.version + 1, parts, notes)
+                if not self._folder.create(_commit_file(manifest.version), json.dumps(asdict(manifest)).encode()):
+                    raise ConcurrentWriteError(f"another application is writing to {self.root}")
+                self._manifest = manifest
+            for change in staged:
+                self._superseded_at |= {(change.table, part): time.monotonic() for part in change.superseded}
+                self.register(change.table)
         return any(change.written for change in staged)
 
-    def compact(self, table: Table, max_writes: int = 1) -> None:
-        """Rewrite the partitions that are made of more than `max_writes` writes, so that readers open few files."""
-        writes = Counter(part.period for part in self._parts(table))
-        if fragmented := [period for period, count in writes.items() if count > max_writes]:
-            self.commit(self.replacing(table, self.read(table, fragmented), fragmented))
-
-    def unused_folders(self) -> list[str]:
-        """Folders that no table uses any more. They can be expired once no reader or writer is running."""
-        written = {
-            f"{table}/{write}/{partition}"
-            for table in self._folder.names()
-            if not table.startswith("_")
-            for write in self._folder.names(table)
-            for partition in self._partition_names(f"{table}/{write}")
-        }
-        return sorted(f"{self.root}/{folder}" for folder in written - {part.folder for part in self.manifest().parts})
-
-    def _parts(self, table: Table, periods: Periods = None) -> frozenset[Part]:
-        return _select(self.manifest(), table, periods)
-
-    def _partition_names(self, folder: str) -> list[str]:
-        return [name for name in self._folder.names(folder) if name.startswith("period=")]
-
-    def _scan(self, table: Table, parts: Collection[Part]) -> DataFrame:
-        """Read the parts. Members of a group that share their files are read in one scan, and the others joined."""
-        sharing = defaultdict(list)
-        for member in table.members:
-            sharing[frozenset(part.folder for part in parts if part.table == member.name)].append(member)
-        rows, *others = (self._read_folders(members, folders) for folders, members in sharing.items())
-        for other in others:
-            repeated = set(rows.columns) - set(table.key)
-            rows = rows.join(other.drop(*repeated), list(table.key), "left")
-        return rows.select(table.columns) if others else rows
-
-    def _read_folders(self, tables: list[Table], folders: Collection[str]) -> DataFrame:
-        together = TableGroup.of("together", *tables)
-        if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in together.types.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
-        return self.spark.read.schema(together.schema).parquet(*(f"{self.root}/{name}" for name in sorted(folders)))
-
-    def _publish(self, tables: Collection[Table], staged: list[Change], notes: dict[str, Any]) -> None:
+    def compact(self, table: Table, max_batches: int = 1) -> None:
+        """Rewrite the partitions that more than `max_batches` have written to, so that readers open few files."""
+        batches = Counter(part.partition("/")[2] for part in self.parts(table))
+        if fragmented := [partition for partition, count in batches.items() if count > max_batches]:
+            parts = self.parts(table, fragmented)
+            self.commit(Change(table, self.read_parts(table, parts), fragmented, parts))
+
+    def expire(self, grace_seconds: float = 3600) -> None:
+        """Remove the parts that this object both wrote and superseded, once running queries have had time to end."""
         with self._lock:
-            while True:
-                current = self.manifest()
-                changed = _apply(current, tables, staged, notes)
-                if changed == current:
-                    return
-                changed = replace(changed, version=current.version + 1)
-                if changed.save(self._folder):
-                    break
-            self._manifest = changed
-        if self.spark.conf.get(_EXPOSED_STORE, None) == self.root:
-            self._refresh_views(tables)
-
-    def _refresh_views(self, tables: Collection[Table]) -> None:
-        groups = [PRICED_BARS] if set(tables) & set(PRICED_BARS.members) else []
-        for table in [*tables, *groups]:
-            # Under the lock, a view of an older state cannot replace the one that a commit has just made.
-            with self._view_lock:
-                self.read(table).createOrReplaceTempView(table.name)
-
-
-def _period_of(table: Table) -> Column:
-    """The year or the date that names a row's partition."""
-    if table.period is None:
-        return F.lit("all")
-    return F.year(table.time) if table.period == "year" else F.to_date(table.time)
-
-
-def _select(manifest: Manifest, table: Table, periods: Periods) -> frozenset[Part]:
-    names = {member.name for member in table.members}
-    wanted = None if periods is None else set(map(str, periods))
-    parts = (part for part in manifest.parts if part.table in names)
-    return frozenset(part for part in parts if wanted is None or part.period in wanted)
-
-
-def _apply(manifest: Manifest, tables: Iterable[Table], staged: list[Change], notes: dict[str, Any]) -> Manifest:
-    parts = manifest.parts
-    for change in staged:
-        if _select(manifest, change.table, change.periods) != change.superseded:
-            raise ConcurrentWriteError(f"{change.table.name} changed while it was being rewritten")
-        parts = parts - change.superseded | change.written
-    return replace(
-        manifest,
-        tables=manifest.tables | {table.name: table for table in tables},
-        parts=parts,
-        notes={name: value for name, value in (manifest.notes | notes).items() if value is not None},
-    )
+            for (table, part), since in list(self._superseded_at.items()):
+                if part.partition("/")[0] in self._own_batches and time.monotonic() - since >= grace_seconds:
+                    self._alter_partitions(table, "DROP IF EXISTS", [part])
+                    self._folder.remove(_folder_of(table, part))
+                    del self._superseded_at[table, part]
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that are not current. They can be removed once no reader or writer is running."""
+        written = self._folder.glob(table.name + "/*=*" * (1 + len(table.partitioning)))
+        unused = set(map(_part_in, written)) - self.parts(table)
+        return sorted(f"{self.root}/{_folder_of(table, part)}" for part in unused)
+
+    def _create_table(self, table: Table) -> None:
+        root = self.root.replace("\\", "\\\\").replace("'", "\\'")
+        types = table.types | {"batch": "string"} | {name: kind for name, (kind, _) in table.partitioning.items()}
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{root}/_database'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.database}.{table.name}_batches "
+            f"({', '.join(f'{name} {kind}' for name, kind in types.items())}) USING parquet "
+            f"PARTITIONED BY ({', '.join(['batch', *table.partitioning])}) LOCATION '{root}/{table.name}'"
+        )
+
+    def _alter_partitions(self, table: Table, action: str, parts: Collection[str]) -> None:
+        columns = ["batch", *table.partitioning]
+        specs = (", ".join(f"{name} = '{value}'" for name, value in zip(columns, part.split("/"))) for part in parts)
+        if listed := " ".join(f"PARTITION ({spec})" for spec in specs):
+            self.spark.sql(f"ALTER TABLE {self.database}.{table.name}_batches {action} {listed}")
+
+
+def _is_one_of(table: Table, parts: Parts) -> str:
+    """The condition on the partition columns that selects these parts, as SQL because views are made of it."""
+    listed = ", ".join(f"'{part}'" for part in sorted(parts))
+    return f"concat_ws('/', {', '.join(['batch', *table.partitioning])}) IN ({listed})" if parts else "false"
+
+
+def _folder_of(table: Table, part: str) -> str:
+    levels = (f"{name}={value}" for name, value in zip(["batch", *table.partitioning], part.split("/")))
+    return "/".join([table.name, *levels])
+
+
+def _part_in(folder: str) -> str:
+    return "/".join(level.rpartition("=")[2] for level in folder.rpartition("/batch=")[2].split("/"))
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"

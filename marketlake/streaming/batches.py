@@ -15,9 +15,14 @@ def follow(
 
     The query ends when it has caught up, unless `every` gives an interval such as "30 seconds".
     """
+
+    def apply_and_tidy(batch: DataFrame, _: int) -> None:
+        apply_batch(batch)
+        store.expire()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+        stream.writeStream.foreachBatch(apply_and_tidy)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

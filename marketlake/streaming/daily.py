@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.errors import BadInputError
 from marketlake.plans.daily_bars import commit_past_bars
 from marketlake.plans.derived import restate_symbols
 from marketlake.plans.faults import reporting_faults
-from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint
+from marketlake.runtime import checkpoint, measured_checkpoint
 from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS
 from marketlake.sources.snapshots import first_delivered_bars, read_snapshots, snapshot_faults
 from marketlake.store import Change, Store
@@ -37,13 +38,24 @@ def follow_archives(store: Store, archives: DataFrame, every: str | None = None)
 
 
 def follow_actions(store: Store, actions: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Store each arriving action once, and restate the metrics and factors of the symbols that a batch touches."""
+    """Store each arriving action once, and restate the metrics and factors of the symbols that a batch touches.
+
+    A full edition numbers its records afresh, so a feed that is numbered otherwise can bring a stored `seq` with
+    another record. The stream then stops rather than lose either; nothing of that batch is stored.
+    """
 
     def add_actions(batch: DataFrame) -> None:
-        new, count = counted_checkpoint(store.absent(CORPORATE_ACTIONS, batch.dropDuplicates(["seq"])))
-        if count:
-            known = store.read(CORPORATE_ACTIONS).unionByName(new)
-            restate_symbols(store, new.select("symbol").distinct(), known, Change(CORPORATE_ACTIONS, new))
+        record = F.struct(*CORPORATE_ACTIONS.columns)
+        stored = store.read(CORPORATE_ACTIONS).select("seq", record.alias("stored"))
+        new, found = measured_checkpoint(
+            batch.dropDuplicates(["seq"]).join(stored, "seq", "left").where(~F.equal_null("stored", record)),
+            actions=F.count("*"),
+            clash=F.min("stored.seq"),
+        )
+        if found.clash is not None:
+            raise BadInputError(f"action {found.clash} differs from the stored action with that seq")
+        if found.actions:
+            restate_symbols(store, new.select("symbol").distinct(), Change(CORPORATE_ACTIONS, new))
 
     return follow(store, actions, "actions", add_actions, every)
 

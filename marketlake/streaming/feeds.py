@@ -16,6 +16,7 @@ STREAMS = {
     "trading_bursts": (ticks.follow_trading_bursts, TICKS, ()),
     "sector_flows": (ticks.follow_sector_flows, TICKS, (SECTOR_MEMBERS,)),
 }
+LIVE_TABLES = (ticks.LIVE_MINUTES, ticks.QUOTE_BOARD, ticks.PRICE_ALERTS, ticks.TRADING_BURSTS, ticks.SECTOR_FLOWS)
 
 
 def start_stream(name: str, store: Store, landing: Landing, every: str | None = None) -> StreamingQuery:

@@ -1,51 +1,52 @@
 """Counting every trade exactly once, however late it comes and however often it is delivered.
 
 Deduplicating in operator state would keep every seq for ever, since no watermark may drop a late tick. Instead each
-stream has a ledger table of the seqs it has counted, partitioned by day and sorted by seq. A batch is checked against
-its own days and its own range of seqs only, so the work follows the batch, not the length of history.
+stream has a ledger table of the seqs it has counted, partitioned by half hour and sorted by seq. A batch is checked
+against its own half hours and its own range of seqs only, so the work follows the batch, not the length of the day.
 """
 
 from collections.abc import Callable
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators.trades import is_valid_tick
+from marketlake.runtime import counted_checkpoint
 from marketlake.schemas import TICKS, Table
-from marketlake.store import Change, Store
+from marketlake.store import Change, Store, partition_of
 from marketlake.streaming.batches import follow
 
-# Every batch adds a folder to the ledger of its day. Beyond this many, they are merged.
-_WRITES_PER_DAY = 16
+# Every batch adds a folder to the ledger of its half hour. Beyond this many, they are merged.
+_BATCHES_PER_PARTITION = 16
 
 
 def follow_trades(
     store: Store,
     ticks: DataFrame,
     name: str,
-    merge: Callable[[DataFrame, list[date]], Change],
+    merge: Callable[[DataFrame, list[Row]], Change],
     every: str | None = None,
 ) -> StreamingQuery:
     """Commit the change that `merge` makes of each batch, together with the batch's ledger entries.
 
-    `merge` is given the valid trades that are new, each with its `date`, and the batch's days in order.
+    `merge` is given the valid trades that are new, each with its `date`, and the batch's half hours. Each of those
+    has its `partition` and the times of its `first` and `last` tick; the clock bounds their number.
     """
-    ledger = Table(f"{name}_ledger", "seq bigint, date date", key=("seq",), time="date", period="day")
+    ledger = Table(f"{name}_ledger", "seq bigint, ts timestamp_ntz", key=("seq",), time="ts", period="half_hour")
 
     def apply_batch(batch: DataFrame) -> None:
-        valid = batch.where(is_valid_tick()).select(*TICKS.columns, F.to_date("ts").alias("date"))
-        days, first_seq, last_seq = valid.agg(F.sort_array(F.collect_set("date")), F.min("seq"), F.max("seq")).first()
-        if not days:
+        valid = batch.where(is_valid_tick()).select(TICKS.columns)
+        extents = F.min("ts").alias("first"), F.max("ts").alias("last"), F.min("seq"), F.max("seq")
+        half_hours = valid.groupBy(partition_of(ledger).alias("partition")).agg(*extents).collect()
+        if not half_hours:
             return
-        counted = store.read(ledger, days).where(F.col("seq").between(first_seq, last_seq))
-
-        def uncounted(rows: DataFrame) -> DataFrame:
-            return rows.distinct().join(counted, ledger.columns, "left_anti")
-
-        entries, trades = uncounted(valid.select(ledger.columns)), uncounted(valid)
-        store.commit(Change(ledger, entries), merge(trades, days))
-        store.compact(ledger, _WRITES_PER_DAY)
+        partitions, _, _, first_seqs, last_seqs = zip(*half_hours)
+        counted = store.read(ledger, partitions).where(F.col("seq").between(min(first_seqs), max(last_seqs)))
+        # Redeliveries repeat the whole row, so each task can drop its own before the shuffle.
+        trades, count = counted_checkpoint(valid.distinct().join(counted, "seq", "left_anti"))
+        if count:
+            store.commit(Change(ledger, trades), merge(trades.withColumn("date", F.to_date("ts")), half_hours))
+            store.compact(ledger, _BATCHES_PER_PARTITION)
 
     return follow(store, ticks, name, apply_batch, every)

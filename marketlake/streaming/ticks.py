@@ -1,11 +1,14 @@
 """Live tables over the tick stream: minute bars, a quote board, price alerts, trading bursts and sector flows.
 
-Each reduces a batch's new trades to mergeable summaries, and merges those into the days of its table that they touch.
+Each reduces a batch's new trades to mergeable summaries and merges those into its table. The tables that grow
+through the day are partitioned by half hour, and a batch rewrites only those it touches. The board and a day's alerts
+have at most two rows per symbol.
 """
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +25,7 @@ from marketlake.operators.trades import (
 )
 from marketlake.runtime import checkpoint
 from marketlake.schemas import Table
-from marketlake.store import Change, Store
+from marketlake.store import Change, Store, partition_of
 from marketlake.streaming.ledger import follow_trades
 
 LIVE_MINUTES = Table(
@@ -30,7 +33,7 @@ LIVE_MINUTES = Table(
     f"symbol string, datetime timestamp_ntz, {SUMMARY_SCHEMA}",
     key=("symbol", "datetime"),
     time="datetime",
-    period="day",
+    period="half_hour",
 )
 QUOTE_BOARD = Table("quote_board", f"symbol string, date date, {SUMMARY_SCHEMA}", key=("symbol",), time="date")
 PRICE_ALERTS = Table(
@@ -45,23 +48,24 @@ TRADING_BURSTS = Table(
     f"symbol string, end_ts timestamp_ntz, {SUMMARY_SCHEMA}",
     key=("symbol", "end_ts"),
     time="end_ts",
-    period="day",
+    period="half_hour",
 )
 SECTOR_FLOWS = Table(
     "sector_flows",
     "block_code string, window_start timestamp_ntz, trades bigint, volume bigint, amount double",
     key=("block_code", "window_start"),
     time="window_start",
-    period="day",
+    period="half_hour",
 )
 
 
 def follow_minute_bars(store: Store, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one-minute bars current. A late tick corrects the bar of its own minute."""
 
-    def merge(trades: DataFrame, days: list[date]) -> Change:
-        minutes = minute_summaries(trades).unionByName(store.read(LIVE_MINUTES, days))
-        return store.replacing(LIVE_MINUTES, merge_summaries(minutes, LIVE_MINUTES.key), days)
+    def merge(trades: DataFrame, half_hours: list[Row]) -> Change:
+        partitions = [half_hour.partition for half_hour in half_hours]
+        minutes = minute_summaries(trades).unionByName(store.read(LIVE_MINUTES, partitions))
+        return store.replacing(LIVE_MINUTES, merge_summaries(minutes, LIVE_MINUTES.key), partitions)
 
     return follow_trades(store, ticks, LIVE_MINUTES.name, merge, every)
 
@@ -74,7 +78,7 @@ def live_minute_bars(store: Store) -> DataFrame:
 def follow_quote_board(store: Store, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row per symbol with the totals of its latest trading date. A tick of an earlier date changes nothing."""
 
-    def merge(trades: DataFrame, _: list[date]) -> Change:
+    def merge(trades: DataFrame, _: list[Row]) -> Change:
         totals = summarize_trades(trades, ["symbol", "date"]).unionByName(store.read(QUOTE_BOARD))
         latest = top_rows(merge_summaries(totals, ["symbol", "date"]), ["symbol"], [F.desc("date")])
         return store.replacing(QUOTE_BOARD, latest)
@@ -110,7 +114,7 @@ def follow_price_alerts(
     The last close is that of the latest of the final `daily_bars` that is positive and dated before the trade.
     """
     closes = checkpoint(
-        daily_bars.where("close > 0").select(
+        daily_bars.where(F.col("close") > 0).select(
             "symbol",
             F.col("close").alias("reference_close"),
             F.date_add("date", 1).alias("valid_from"),
@@ -121,11 +125,20 @@ def follow_price_alerts(
     direction = F.when(price >= reference * up, "up").when(price <= reference * down, "down")
     first_reference = F.min_by(reference, "first_trade").alias("reference_close")
 
-    def merge(trades: DataFrame, days: list[date]) -> Change:
+    # Most batches cover the same days as one shortly before, so the history of closes is rarely read again.
+    @lru_cache(maxsize=8)
+    def closes_on(days: tuple[date, ...]) -> DataFrame:
+        valid_from, valid_through = F.col("valid_from"), F.col("valid_through")
+        covered = F.filter(date_array(days), lambda day: day.between(valid_from, valid_through))
+        current = closes.where((valid_through >= days[0]) & (valid_from <= days[-1]))
+        return checkpoint(current.select("symbol", "reference_close", F.explode(covered).alias("date")))
+
+    def merge(trades: DataFrame, half_hours: list[Row]) -> Change:
+        days = tuple(sorted({half_hour.first.date() for half_hour in half_hours}))
         breaches = (
             # Trades at one price breach together, so a busy symbol enters the join with one row per price.
             summarize_trades(trades, ["price", "symbol", "date"])
-            .join(_closes_in_force(closes, days), ["symbol", "date"])
+            .join(closes_on(days), ["symbol", "date"])
             .withColumn("direction", direction)
             .where(F.isnotnull("direction"))
             .drop("price")
@@ -156,18 +169,18 @@ def follow_trading_bursts(
     # No silence fits inside a slot of its own length, so a slot's trades enter the window as one piece.
     slot = F.window("ts", f"{silence_seconds} seconds")["start"]
 
-    def merge(trades: DataFrame, days: list[date]) -> Change:
-        periods = _days_of_bursts_near(store, days, timedelta(seconds=silence_seconds))
+    def merge(trades: DataFrame, half_hours: list[Row]) -> Change:
+        partitions = _partitions_of_bursts_near(store, half_hours, timedelta(seconds=silence_seconds))
         pieces = (
             summarize_trades(trades.withColumn("slot", slot), ["slot", "symbol"])
             .drop("slot")
-            .unionByName(store.read(TRADING_BURSTS, periods).drop("end_ts"))
+            .unionByName(store.read(TRADING_BURSTS, partitions).drop("end_ts"))
             .withColumn("start_ts", F.col("first_trade.ts"))
             .withColumn("follows_silence", F.col("start_ts") > reach)
             .withColumn("burst", F.count_if("follows_silence").over(running(in_order)))
         )
         bursts = merge_summaries(pieces, ["symbol", "burst"], F.max("last_trade.ts").alias("end_ts"))
-        return store.replacing(TRADING_BURSTS, bursts, periods)
+        return store.replacing(TRADING_BURSTS, bursts, partitions)
 
     return follow_trades(store, ticks, TRADING_BURSTS.name, merge, every)
 
@@ -194,34 +207,30 @@ def follow_sector_flows(
     flow_of_trade = {"slot": floor_time("ts", slide_minutes), "trades": F.lit(1), "amount": trade_value()}
     window_start = F.window("slot", f"{window_minutes} minutes", f"{slide_minutes} minutes")["start"]
 
-    def merge(trades: DataFrame, _: list[date]) -> Change:
+    def merge(trades: DataFrame, _: list[Row]) -> Change:
         # Trades are summed per symbol and slide before they fan out to sectors, and again before they fan out to
         # windows. A window can start on the day before its trades.
         by_symbol = _add_flows(trades.withColumns(flow_of_trade), "symbol", "slot")
         by_sector = _add_flows(by_symbol.join(sectors, "symbol"), "block_code", "slot")
-        flows, periods = store.locate(SECTOR_FLOWS, by_sector.withColumn("window_start", window_start).drop("slot"))
-        merged = _add_flows(flows.unionByName(store.read(SECTOR_FLOWS, periods)), *SECTOR_FLOWS.key)
-        return store.replacing(SECTOR_FLOWS, merged, periods)
+        flows, partitions = store.locate(SECTOR_FLOWS, by_sector.withColumn("window_start", window_start).drop("slot"))
+        merged = _add_flows(flows.unionByName(store.read(SECTOR_FLOWS, partitions)), *SECTOR_FLOWS.key)
+        return store.replacing(SECTOR_FLOWS, merged, partitions)
 
     return follow_trades(store, ticks, SECTOR_FLOWS.name, merge, every)
 
 
-def _closes_in_force(closes: DataFrame, days: list[date]) -> DataFrame:
-    """Each symbol's reference close on each of the sorted `days`."""
-    valid_from, valid_through = F.col("valid_from"), F.col("valid_through")
-    covered = F.filter(date_array(days), lambda day: day.between(valid_from, valid_through))
-    current = closes.where((valid_through >= days[0]) & (valid_from <= days[-1]))
-    return current.select("symbol", "reference_close", F.explode(covered).alias("date"))
-
-
-def _days_of_bursts_near(store: Store, days: list[date], silence: timedelta) -> list[date]:
-    """The partitions with a burst that a trade on one of the sorted `days` could extend."""
-    earliest, latest = datetime.combine(days[0], time.min) - silence, datetime.combine(days[-1], time.max) + silence
-    candidates = [day for day in store.periods(TRADING_BURSTS) if day >= earliest.date().isoformat()]
-    if not candidates:
-        return []
-    is_near = (F.col("end_ts") >= wall_clock(earliest)) & (F.col("first_trade.ts") <= wall_clock(latest))
-    return store.read(TRADING_BURSTS, candidates).where(is_near).agg(F.collect_set(F.to_date("end_ts"))).first()[0]
+def _partitions_of_bursts_near(store: Store, half_hours: list[Row], silence: timedelta) -> list[str]:
+    """The batch's own half hours, and those in which a burst ends that one of its trades could extend."""
+    reaches = [(half_hour.first - silence, half_hour.last + silence) for half_hour in half_hours]
+    earliest = min(start for start, _ in reaches)
+    is_near = F.exists(
+        F.array(*(F.array(wall_clock(start), wall_clock(end)) for start, end in reaches)),
+        lambda reach: (F.col("end_ts") >= reach[0]) & (F.col("first_trade.ts") <= reach[1]),
+    )
+    not_before = (F.col("date") > earliest.date()) | (F.col("half_hour") >= 2 * earliest.hour)
+    bursts = store.spark.table(store.register(TRADING_BURSTS)).where((F.col("date") >= earliest.date()) & not_before)
+    (near,) = bursts.where(is_near).agg(F.collect_set(partition_of(TRADING_BURSTS))).first()
+    return [*near, *(half_hour.partition for half_hour in half_hours)]
 
 
 def _add_flows(flows: DataFrame, *keys: str) -> DataFrame:

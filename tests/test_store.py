@@ -1,31 +1,24 @@
 """Changes to a store take effect whole or not at all."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
 from marketlake.errors import ConcurrentWriteError, MarketLakeError, SchemaVersionError
-from marketlake.schemas import (
-    ADJUST_FACTORS,
-    CORE_TABLES,
-    DAILY_BARS,
-    DAILY_METRICS,
-    DERIVED_DAILY,
-    HOLIDAYS,
-    MINUTE_BARS,
-)
+from marketlake.schemas import CORE_TABLES, DAILY_BARS, HOLIDAYS, MINUTE_BARS
 from marketlake.store import Change, Store
-from tests.support import assert_rows, bar, day, frame, tuples
+from tests.support import assert_rows, bar, day, frame, physical_plan, tuples
 
 OLD, NEW = bar("sh600000", "2024-12-31", 1.0), bar("sh600000", "2025-01-02", 2.0)
 
 
 def test_a_new_store_has_every_core_table_empty(spark, store):
     for table in CORE_TABLES:
-        assert store.table(table.name) == table
         assert store.read(table).dtypes == list(table.types.items())
     assert store.is_empty(DAILY_BARS) and store.latest_date(DAILY_BARS) is None
-    with pytest.raises(MarketLakeError, match="no table"):
-        store.table("other")
+    with pytest.raises(MarketLakeError, match="not a free name"):
+        Store.create(spark, f"{store.root}-other", store.database)
 
 
 def test_the_schema_version_is_checked(spark, store, tmp_path):
@@ -42,9 +35,9 @@ def test_the_schema_version_is_checked(spark, store, tmp_path):
 
 
 def test_appending_adds_only_absent_keys(spark, tmp_path):
-    store = Store.create(spark, str(tmp_path / "a folder" / "period=odd"))
+    store = Store.create(spark, str(tmp_path / "a folder's" / "batch=odd"))
     assert store.append(DAILY_BARS, frame(spark, DAILY_BARS, [OLD]))
-    before = store.manifest()
+    before = store.parts(DAILY_BARS)
 
     batch = frame(spark, DAILY_BARS, [bar("sh600000", "2024-12-31", 9.0), NEW])
     assert store.append(DAILY_BARS, batch)
@@ -52,31 +45,43 @@ def test_appending_adds_only_absent_keys(spark, tmp_path):
     assert not store.append(DAILY_BARS, batch)
 
     assert store.manifest() == after == Store.create(spark, store.root).manifest()
-    assert_rows(store.read_marking_new(DAILY_BARS, before), [(*OLD, False), (*NEW, True)])
+    assert_rows(store.read(DAILY_BARS), [OLD, NEW])
+    assert_rows(store.read_parts(DAILY_BARS, store.parts(DAILY_BARS) - before), [NEW])
     assert store.latest_date(DAILY_BARS) == day("2025-01-02")
 
 
 def test_an_update_rewrites_only_its_partitions_and_earlier_reads_stay_valid(spark, store):
     other, revised = bar("sh600001", "2025-01-02", 3.0), bar("sh600000", "2025-01-02", 4.0)
     store.replace(DAILY_BARS, frame(spark, DAILY_BARS, [OLD, NEW, other]))
-    earlier, before = store.read(DAILY_BARS), store.manifest()
+    earlier, before = store.read(DAILY_BARS), store.parts(DAILY_BARS)
 
     store.commit(store.updating(DAILY_BARS, frame(spark, DAILY_BARS, [revised]), [2025]))
 
-    assert_rows(store.read_marking_new(DAILY_BARS, before), [(*OLD, False), (*other, True), (*revised, True)])
+    assert_rows(store.read(DAILY_BARS), [OLD, other, revised])
+    assert_rows(store.read_parts(DAILY_BARS, store.parts(DAILY_BARS) - before), [other, revised])
     assert_rows(earlier, [OLD, NEW, other])
 
 
-def test_reading_between_dates_lists_only_their_partitions(spark, store):
+def test_sql_for_one_day_reads_only_its_partition(spark, store):
     minutes = [bar("sh600000", f"2025-01-0{n} 23:59", 1.0) for n in (1, 2, 3)]
     days = [OLD, NEW, bar("sh600000", "2025-01-03", 3.0)]
     tables = {MINUTE_BARS: minutes, DAILY_BARS: days}
     store.commit(*(Change(table, frame(spark, table, rows)) for table, rows in tables.items()))
 
     for table, rows in tables.items():
-        between = store.read_between(table, day("2025-01-02"), day("2025-01-02"))
-        assert tuples(between) == rows[1:2] and len(between.inputFiles()) == 1
-        assert_rows(store.read_between(table), rows)
+        name = store.register(table)
+        one_day = spark.newSession().sql(f"SELECT * FROM {name} WHERE date = '2025-01-02'").select(table.columns)
+        assert tuples(one_day) == rows[1:2] and len(one_day.inputFiles()) == 1
+        assert re.search(r"PartitionFilters: .*(year#\d+ = 2025|date#\d+ = 2025-01-02)", physical_plan(one_day))
+        assert_rows(spark.table(name).select(table.columns), rows)
+
+
+def test_an_application_with_an_empty_catalog_finds_the_tables_again(spark, store):
+    store.replace(DAILY_BARS, frame(spark, DAILY_BARS, [OLD]))
+    store.replace(DAILY_BARS, frame(spark, DAILY_BARS, [NEW]))
+    spark.sql(f"DROP DATABASE {store.database} CASCADE")
+
+    assert tuples(Store.open(spark, store.root).read(DAILY_BARS)) == [NEW]
 
 
 def test_a_failed_commit_publishes_nothing(spark, store):
@@ -90,7 +95,7 @@ def test_a_failed_commit_publishes_nothing(spark, store):
 
     assert Store.open(spark, store.root).manifest() == before
     assert tuples(store.read(DAILY_BARS)) == [OLD]
-    assert [folder.rpartition("/")[2] for folder in store.unused_folders()] == ["period=2025"]
+    assert [folder.rpartition("/")[2] for folder in store.unused_folders(DAILY_BARS)] == ["year=2025"]
 
 
 def test_a_rewrite_never_discards_what_another_writer_added(spark, store):
@@ -105,16 +110,17 @@ def test_a_rewrite_never_discards_what_another_writer_added(spark, store):
     assert_rows(store.read(DAILY_BARS), [OLD, NEW])
 
 
-def test_tables_written_together_can_still_change_apart(spark, store):
-    metrics = (day("2025-01-02"), "sh600000", *[1.0] * 7)
-    store.replace(DERIVED_DAILY, frame(spark, DERIVED_DAILY, [(*metrics, 2.0)]))
-    assert store.read(DAILY_METRICS).inputFiles() == store.read(ADJUST_FACTORS).inputFiles()
+def test_expiry_removes_only_what_the_same_writer_made_and_superseded(spark, store):
+    Store.open(spark, store.root).replace(DAILY_BARS, frame(spark, DAILY_BARS, [OLD]))
+    for _ in range(2):
+        store.replace(DAILY_BARS, frame(spark, DAILY_BARS, [NEW]))
 
-    store.replace(ADJUST_FACTORS, frame(spark, ADJUST_FACTORS, [("sh600000", day("2025-01-02"), 3.0)]))
+    store.expire()
+    assert len(store.unused_folders(DAILY_BARS)) == 2
+    store.expire(grace_seconds=0)
 
-    assert tuples(store.read(DAILY_METRICS)) == [metrics]
-    assert tuples(store.read(DERIVED_DAILY)) == [(*metrics, 3.0)]
-    assert store.unused_folders() == []
+    assert [folder.rpartition("/")[2] for folder in store.unused_folders(DAILY_BARS)] == ["year=2024"]
+    assert tuples(store.read(DAILY_BARS)) == [NEW]
 
 
 def test_compaction_merges_appends_and_keeps_the_rows(spark, store):
@@ -124,6 +130,6 @@ def test_compaction_merges_appends_and_keeps_the_rows(spark, store):
 
     store.compact(DAILY_BARS)
 
-    assert sorted(part.period for part in store.manifest().parts) == ["2024", "2025"]
-    assert len(store.unused_folders()) == 2
+    assert sorted(part.partition("/")[2] for part in store.parts(DAILY_BARS)) == ["2024", "2025"]
+    assert len(store.unused_folders(DAILY_BARS)) == 2
     assert_rows(store.read(DAILY_BARS), [OLD, NEW, later])

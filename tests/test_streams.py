@@ -6,11 +6,12 @@ from random import Random
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from marketlake import schemas
 from marketlake.plans.adoption import adopt_tables
 from marketlake.plans.derived import refresh_derived
-from marketlake.schemas import ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, DERIVED_DAILY, SECTOR_MEMBERS, TICKS
+from marketlake.schemas import ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, PRICED_BARS, SECTOR_MEMBERS, TICKS
 from marketlake.sources.landing import Landing
 from marketlake.store import Store
 from marketlake.streaming import ticks
@@ -99,6 +100,29 @@ def test_late_actions_restate_history_and_merge_across_batches(spark, store, tmp
 
     deliver(store, tmp_path, CORPORATE_ACTIONS, [first, late], "corporate_actions")
 
-    factors = store.read(DERIVED_DAILY).select("symbol", "date", "preclose", "hfq_factor")
+    factors = store.read(PRICED_BARS).select("symbol", "date", "preclose", "hfq_factor")
     assert_rows(factors, by_sql(str(tmp_path), "stream_factor_restatement"), 0, 0)
     assert_rows(store.read(CORPORATE_ACTIONS), first + late)
+
+
+def test_a_streamed_action_never_vanishes_behind_a_stored_seq(spark, store, tmp_path):
+    stored = [action(0, 1, STOCK, "2025-01-02", 1)]
+    adopt_tables(store, {CORPORATE_ACTIONS: frame(spark, CORPORATE_ACTIONS, stored)})
+
+    with pytest.raises(StreamingQueryException, match="action 0 differs"):
+        deliver(store, tmp_path, CORPORATE_ACTIONS, [[action(0, 11, STOCK, "2025-01-03", c3=2)]], "corporate_actions")
+
+    assert_rows(store.read(CORPORATE_ACTIONS), stored)
+
+
+def test_rows_written_per_batch_do_not_grow_with_the_day(spark, store, tmp_path):
+    adopt_tables(store, {SECTOR_MEMBERS: frame(spark, SECTOR_MEMBERS, [(STOCK, "sh880001")])})
+    tables, written = (ticks.LIVE_MINUTES, ticks.TRADING_BURSTS, ticks.SECTOR_FLOWS), []
+    for hour in range(9, 14):
+        land(tmp_path, TICKS, [tick(STOCK, f"2025-01-02 {hour:02d}:{n}", hour * 60 + n, 1.0) for n in (10, 15, 20)])
+        before = {table: store.parts(table) for table in tables}
+        for query in [start_stream(table.name, store, Landing(spark, str(tmp_path))) for table in tables]:
+            query.awaitTermination()
+        written.append([store.read_parts(table, store.parts(table) - before[table]).count() for table in tables])
+
+    assert written == [[3, 3, 4]] * 5

@@ -1,14 +1,20 @@
 """The derived tables, and the SQL views over a store."""
 
+import re
+
 import pytest
 
 from marketlake.operators.adjust import derive_history
-from marketlake.plans.adoption import adopt_prices, adopt_tables
-from marketlake.plans.derived import apply_action_edition, catch_up_derived, refresh_derived
+from marketlake.operators.prices import latest_factors
+from marketlake.plans import derived as derived_jobs
+from marketlake.plans.adoption import adopt_tables
+from marketlake.plans.daily_bars import commit_past_bars
+from marketlake.plans.derived import apply_action_edition, catch_up_derived, derived_is_stale, refresh_derived
 from marketlake.plans.views import publish_views
-from marketlake.schemas import CORE_TABLES, CORPORATE_ACTIONS, DAILY_BARS, DERIVED_DAILY
-from marketlake.store import Store
-from tests.support import action, assert_rows, bar, frame, tuples
+from marketlake.queries.adjustment import PRICE_VIEWS, stock_qfq
+from marketlake.schemas import CORE_TABLES, CORPORATE_ACTIONS, DAILY_BARS, LATEST_FACTORS, PRICED_BARS
+from marketlake.store import Change, Store
+from tests.support import action, assert_rows, bar, by_sql, frame, physical_plan, tuples
 
 STOCK, FUND = "sh600000", "sh510300"
 BARS = [bar(symbol, when, 10.0) for symbol in (STOCK, FUND) for when in ("2024-12-31", "2025-01-02")]
@@ -23,33 +29,97 @@ def derived(spark, store) -> Store:
     return store
 
 
-def test_every_table_and_view_of_a_new_store_can_be_queried(spark, store):
+def serve(store: Store):
+    """Another session, which shares only the catalog with the one that writes."""
     publish_views(store)
+    reader = store.spark.newSession()
+    reader.sql(f"USE {store.database}")
+    return reader
+
+
+def assert_fully_derived(store: Store) -> None:
+    recomputed = derive_history(store.read(DAILY_BARS), store.read(CORPORATE_ACTIONS)).select(PRICED_BARS.columns)
+    assert_rows(store.read(PRICED_BARS), recomputed, 0, 0)
+    assert_rows(store.read(LATEST_FACTORS), latest_factors(recomputed), 0, 0)
+    assert not derived_is_stale(store)
+
+
+def test_every_table_and_view_of_a_new_store_can_be_queried(store):
+    names = [*PRICE_VIEWS, "daily_metrics", "adjust_factors", *(table.name for table in CORE_TABLES)]
+
+    assert serve(store).sql(" UNION ALL ".join(f"SELECT 1 FROM {name}" for name in names)).isEmpty()
+
 
-    views = [f"v_{name}_{adjustment}" for name in ("stock", "etf") for adjustment in ("bfq", "hfq", "qfq")]
-    names = [*views, *(table.name for table in CORE_TABLES)]
-    assert spark.sql(" UNION ALL ".join(f"SELECT 1 FROM {name}" for name in names)).isEmpty()
+def test_after_one_view_query_every_bar_is_stored_and_every_view_is_full(spark, built_landing):
+    session = spark.newSession()
+
+    stock_qfq(session, built_landing)
+
+    final_bars = by_sql(built_landing, "final_daily_bars").select(DAILY_BARS.columns)
+    assert_rows(session.table("daily_bars").select(DAILY_BARS.columns), final_bars)
+    for name in ("symbol_classes", "daily_metrics", "adjust_factors", *PRICE_VIEWS):
+        assert_rows(session.table(name), by_sql(built_landing, name.removeprefix("v_")))
+
+
+def test_a_price_view_joins_the_bars_with_the_latest_factors_alone(derived):
+    reader = serve(derived)
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    plan = physical_plan(reader.table("v_stock_qfq"))
+
+    assert re.findall(r"Left keys \[\d+\]: \[(.*)#\d+\]", plan) == ["symbol"]
 
 
 def test_views_follow_the_tables_and_serve_a_bar_that_is_not_derived_yet(spark, derived):
-    publish_views(derived)
+    reader = serve(derived)
+    assert reader.table("v_stock_qfq").count() == 2
     Store.create(spark, derived.root).append(DAILY_BARS, frame(spark, DAILY_BARS, [bar(STOCK, "2025-01-03", 12.0)]))
 
     def served(view: str, factor: str) -> list[tuple]:
-        return tuples(spark.sql(f"SELECT close, change_pct, {factor} FROM {view} ORDER BY date"))
+        return tuples(reader.sql(f"SELECT close, change_pct, {factor} FROM {view} ORDER BY date"))
 
     assert served("v_stock_hfq", "hfq_factor") == [(10, 0, 1), (30, 200, 3), (12, None, 1)]
     assert served("v_stock_qfq", "qfq_factor") == [(3.33, 0, 1 / 3), (10, 200, 1), (4, None, 1 / 3)]
     assert served("v_etf_qfq", "qfq_factor") == [(3.333, 0, 1 / 3), (10, 200, 1)]
 
 
-def test_a_revised_bar_is_served_with_its_own_close_before_its_metrics_catch_up(spark, store):
-    adopt_prices(store, frame(spark, DAILY_BARS, BARS), frame(spark, CORPORATE_ACTIONS, SPLITS))
-    publish_views(store)
+def test_revised_and_late_bars_are_served_before_their_metrics_catch_up(spark, derived):
+    reader = serve(derived)
+    bars = frame(spark, DAILY_BARS, [bar(STOCK, "2025-01-02", 11.0), bar(STOCK, "2025-01-01", 7.0)])
 
-    store.commit(store.updating(DAILY_BARS, frame(spark, DAILY_BARS, [bar(STOCK, "2025-01-02", 11.0)]), [2025]))
+    commit_past_bars(derived, bars, derived.updating(DAILY_BARS, bars, [2025]))
+
+    served = reader.sql("SELECT close, change_pct, hfq_factor FROM v_stock_bfq")
+    assert_rows(served, [(10, 0, 1), (7, None, 1), (11, 200, 3)])
+    assert reader.table("daily_metrics").count() == len(BARS)
+    catch_up_derived(derived)
+    assert_fully_derived(derived)
+
+
+@pytest.mark.parametrize("late_day", ["2025-01-01", "2025-01-03"])
+def test_a_bar_that_is_stored_during_a_refresh_stays_due(spark, derived, monkeypatch, late_day):
+    def derive_while_a_bar_lands(*inputs):
+        late = frame(spark, DAILY_BARS, [bar(STOCK, late_day, 11.0)])
+        commit_past_bars(derived, late, Change(DAILY_BARS, late))
+        return derive_history(*inputs)
+
+    derived.append(DAILY_BARS, frame(spark, DAILY_BARS, [bar(STOCK, "2025-01-06", 12.0)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(derived_jobs, "derive_history", derive_while_a_bar_lands)
+        refresh_derived(derived)
+
+    assert derived_is_stale(derived)
+    catch_up_derived(derived)
+    assert_fully_derived(derived)
 
-    assert_rows(spark.sql("SELECT close, change_pct, hfq_factor FROM v_stock_bfq"), [(10, 0, 1), (11, 200, 3)])
+
+def test_unchanged_inputs_are_not_derived_again(derived):
+    before = derived.manifest()
+
+    refresh_derived(derived)
+    catch_up_derived(derived)
+
+    assert derived.manifest() == before
 
 
 def test_an_empty_result_leaves_the_derived_tables_alone(spark, derived):
@@ -57,19 +127,19 @@ def test_an_empty_result_leaves_the_derived_tables_alone(spark, derived):
 
     refresh_derived(derived)
 
-    assert derived.read(DERIVED_DAILY).count() == len(BARS)
+    assert derived.read(PRICED_BARS).count() == len(BARS)
 
 
 def test_a_new_edition_rewrites_only_what_it_changes_and_equals_a_full_recomputation(spark, derived):
     edition = frame(spark, CORPORATE_ACTIONS, [action(5, 11, STOCK, "2025-01-01", c3=2), (6, *SPLITS[1][1:])])
-    before = derived.manifest()
+    before = derived.parts(PRICED_BARS)
 
     restated = apply_action_edition(derived, edition)
 
     assert tuples(restated.select("symbol", "old_hfq_factor", "new_hfq_factor")) == [(STOCK, 3, 2)]
-    assert {part.period for part in derived.manifest().parts - before.parts} == {"2025", "all"}
-    recomputed = derive_history(derived.read(DAILY_BARS), edition).select(DERIVED_DAILY.columns)
-    assert_rows(derived.read(DERIVED_DAILY), recomputed, 0, 0)
+    rewritten = derived.read_parts(PRICED_BARS, derived.parts(PRICED_BARS) - before)
+    assert tuples(rewritten.select(DAILY_BARS.columns)) == [bar(STOCK, "2025-01-02", 10.0)]
+    assert_fully_derived(derived)
     assert_rows(derived.read(CORPORATE_ACTIONS), edition)
     assert apply_action_edition(derived, edition).isEmpty()
 
@@ -81,5 +151,4 @@ def test_restating_one_symbol_does_not_hide_that_a_new_day_is_not_derived_yet(sp
     apply_action_edition(derived, edition)
     catch_up_derived(derived)
 
-    recomputed = derive_history(derived.read(DAILY_BARS), edition).select(DERIVED_DAILY.columns)
-    assert_rows(derived.read(DERIVED_DAILY), recomputed, 0, 0)
+    assert_fully_derived(derived)
