@@ -20,7 +20,7 @@ CIPHER_TABLE_WORDS = 18 + 4 * 256
 ANY_NAME = "(?s).*"
 NO_NAME = "(?!)"
 
-_SPARK_TYPES = {"u": "bigint", "f": "double", "S": "string"}
+_SPARK_TYPES = {"u": "bigint", "i": "bigint", "f": "double", "S": "string"}
 _UNPACKED_BYTES_PER_BATCH = 32 << 20
 # Damaged bytes fail in the zip reader or in a decompressor, or lead to an impossible offset, name or method.
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
@@ -167,4 +167,4 @@ def _split_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _widen(values: np.ndarray) -> pa.Array:
     if values.dtype.kind == "S":
         return pa.array([text.decode("latin-1") for text in values.tolist()], pa.string())
-    return pa.array(values.astype(np.int64 if values.dtype.kind == "u" else np.float64))
+    return pa.array(values.astype(np.int64 if values.dtype.kind in "ui" else np.float64))

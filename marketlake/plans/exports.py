@@ -1,14 +1,17 @@
 """Jobs whose product is files: vendor-format history for charting tools, tick files and unpacked archives."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.operators.trades import minute_summaries, summaries_as_bars, valid_trades
+from marketlake.plans.faults import reporting_faults
 from marketlake.runtime import alongside, checkpoint
 from marketlake.schemas import Table
 from marketlake.sources.archives import unpack_members
-from marketlake.sources.bar_files import encode_minute_files, extend_day_files
+from marketlake.sources.bar_files import encode_minute_files, extend_day_files, with_fit
 from marketlake.sources.files import as_files, write_file_tree
-from marketlake.sources.snapshots import first_delivered_bars, read_snapshots
+from marketlake.sources.snapshots import first_delivered_bars, read_snapshots, snapshot_faults
+from marketlake.sources.tick_archives import read_ticks, tick_members
 from marketlake.store import Store
 
 ARCHIVE_MEMBERS = Table(
@@ -18,24 +21,28 @@ ARCHIVE_MEMBERS = Table(
 )
 
 
-def merge_snapshots_to_day_files(files: DataFrame | str, archives: DataFrame, folder: str) -> DataFrame:
+def merge_snapshots_to_day_files(store: Store, files: DataFrame | str, archives: DataFrame, folder: str) -> DataFrame:
     """Write `<market>/lday/<symbol>.day` under `folder`: each symbol's file in `files` plus its newer snapshot bars.
 
     To keep a tree current, pass it as both `files` and `folder`; merging again then appends nothing. A damaged file
-    in the way fails the job instead of being overwritten.
-    Returns one row per file, with its record counts and checksum.
+    in the way fails the job instead of being overwritten. Damaged archives, and quotes that the format cannot hold,
+    are listed in the store's faults. Returns one row per file, with its record counts and checksum.
     """
-    bars = first_delivered_bars(read_snapshots(archives))
-    extended = extend_day_files(as_files(archives.sparkSession, files, "*.day"), bars)
-    return write_file_tree(extended, folder, extend=True)
+    snapshots = checkpoint(read_snapshots(archives))
+    bars = checkpoint(with_fit(first_delivered_bars(snapshots), "day"))
+    unfit = bars.where(~F.col("fits")).select("path", F.concat_ws(" ", "symbol", "date"), F.lit("unfit_quote"))
+    with reporting_faults(store, "merge_snapshots_to_day_files", snapshot_faults(snapshots).union(unfit)):
+        extended = extend_day_files(as_files(store.spark, files, "*.day"), bars.where(F.col("fits")))
+        return write_file_tree(extended, folder, extend=True)
 
 
 def convert_ticks(ticks: DataFrame, folder: str) -> DataFrame:
     """Turn the ticks of all symbols, as they land, into files per symbol under a new folder.
 
     `ticks/symbol=<symbol>/` gets every valid trade in time order as Parquet, a busy symbol's in several files.
-    `minutes/<YYYYMM>/<symbol>.01` gets the one-minute bars in the vendor's format.
-    Returns one row per minute file, with what it covers and its checksum.
+    `minutes/<YYYYMM>/<symbol>.01` gets the one-minute bars in the vendor's format, and `overflow/` as Parquet those
+    that the format cannot hold. Returns one row per symbol and month: what its minute file covers, that file's
+    checksum, and the number and volume of the `unfit` bars in the overflow.
     """
     trades = checkpoint(valid_trades(ticks))
 
@@ -44,7 +51,23 @@ def convert_ticks(ticks: DataFrame, folder: str) -> DataFrame:
         in_order.write.parquet(f"{folder}/ticks", partitionBy="symbol")
 
     with alongside(ticks.sparkSession, write_ticks):
-        return write_file_tree(encode_minute_files(summaries_as_bars(minute_summaries(trades))), f"{folder}/minutes")
+        bars = checkpoint(with_fit(summaries_as_bars(minute_summaries(trades)), "minute"))
+        overflow = bars.where(~F.col("fits")).drop("fits")
+        overflow.write.parquet(f"{folder}/overflow")
+        files = write_file_tree(encode_minute_files(bars.where(F.col("fits"))), f"{folder}/minutes")
+    unfit = overflow.groupBy("symbol", F.trunc(F.to_date("datetime"), "month").alias("month"))
+    unfit = unfit.agg(F.count("*").alias("unfit"), F.sum("volume").alias("unfit_volume"))
+    return files.join(unfit, ["symbol", "month"], "full").fillna(0, ["volume", "records", "unfit", "unfit_volume"])
+
+
+def convert_zipped_ticks(store: Store, archives: DataFrame, folder: str) -> DataFrame:
+    """As `convert_ticks`, from daily tick archives. Damaged ones and times beyond the day go to the store's faults."""
+    members = checkpoint(tick_members(archives))
+    ticks = checkpoint(read_ticks(members))
+    corrupt = members.where(F.isnull("content")).select("path", "member", F.lit("corrupt_archive").alias("reason"))
+    untimed = ticks.where(F.col("ts").isNull()).select("path", F.concat_ws(" ", "symbol", "seq"), F.lit("bad_time"))
+    with reporting_faults(store, "convert_zipped_ticks", corrupt.union(untimed)):
+        return convert_ticks(ticks.where(F.col("ts").isNotNull()), folder)
 
 
 def unpack_archives(store: Store, archives: DataFrame) -> None:

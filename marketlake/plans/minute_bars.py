@@ -13,7 +13,7 @@ from marketlake.plans.faults import reporting_faults
 from marketlake.runtime import checkpoint
 from marketlake.schemas import MINUTE_BARS
 from marketlake.sources.bar_files import bar_file_faults, read_minute_bars
-from marketlake.sources.csv_files import accepted_rows, parse_csv_files, rejected_files
+from marketlake.sources.csv_files import accepted_rows, lines_of_files, lines_of_tree, parse_lines, rejected_files
 from marketlake.sources.files import as_files
 from marketlake.store import Change, Store
 
@@ -45,6 +45,7 @@ def load_minute_files(store: Store, files: DataFrame | str, strict: bool = False
 
 def import_minute_csv(store: Store, files: DataFrame | str, strict: bool = False) -> None:
     """Append the bars of CSV files that are not stored yet. A file with any faulty line is rejected whole."""
-    lines = checkpoint(parse_csv_files(as_files(store.spark, files, "*.csv"), MINUTE_BARS, ("amount", "volume")))
+    lines = lines_of_tree(store.spark, files) if isinstance(files, str) else lines_of_files(files)
+    lines = checkpoint(parse_lines(lines, MINUTE_BARS, optional=("amount", "volume")))
     with reporting_faults(store, "import_minute_csv", rejected_files(lines), strict):
         store.append(MINUTE_BARS, final_bars(accepted_rows(lines), "datetime"))

@@ -6,7 +6,7 @@ from marketlake.plans import exports
 from marketlake.plans.faults import reporting_faults
 from marketlake.queries.inputs import Inputs
 from marketlake.runtime import checkpoint, scratch_folder
-from marketlake.schemas import ARCHIVES, BAR_FILES, MINUTE_BARS, TICKS
+from marketlake.schemas import ARCHIVES, BAR_FILES, MINUTE_BARS, TICK_ARCHIVES, TICKS
 from marketlake.sources import snapshots
 from marketlake.sources.bar_files import audit_bar_files
 from marketlake.sources.csv_files import read_csv, write_csv
@@ -41,8 +41,8 @@ def unpack_archives(spark: SparkSession, folder: str) -> DataFrame:
 def merge_snapshots_to_day_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write each symbol's day file extended with its newer snapshot bars, and list the files."""
     inputs = Inputs(spark, folder)
-    target = scratch_folder(spark, "day-files")
-    return exports.merge_snapshots_to_day_files(inputs.read(BAR_FILES), inputs.read(ARCHIVES), target)
+    store, target = inputs.new_store(), scratch_folder(spark, "day-files")
+    return exports.merge_snapshots_to_day_files(store, inputs.read(BAR_FILES), inputs.read(ARCHIVES), target)
 
 
 def convert_tick_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +50,13 @@ def convert_tick_archives(spark: SparkSession, folder: str) -> DataFrame:
     return exports.convert_ticks(Inputs(spark, folder).read(TICKS), scratch_folder(spark, "tick-files"))
 
 
+def convert_zipped_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the zipped daily tick archives, write them as `convert_tick_archives` does, and list the minute files."""
+    inputs = Inputs(spark, folder)
+    store, target = inputs.new_store(), scratch_folder(spark, "tick-files")
+    return exports.convert_zipped_ticks(store, inputs.read(TICK_ARCHIVES), target)
+
+
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Back up the final minute bars as CSV, and return them as read back, with each time as it was written."""
     backup = f"{scratch_folder(spark, 'backup')}/{MINUTE_BARS.name}"

@@ -97,7 +97,7 @@ def extend_day_files(files: DataFrame, bars: DataFrame) -> DataFrame:
     A symbol starts from its sound day file directly inside a folder named `lday`, or from nothing. Existing
     bytes never change. `bars` must hold one row per symbol and date, so the calendar bounds each file.
     """
-    sound = scan_bar_files(files).where("kind = 'day' AND status IN ('ok', 'empty')")
+    sound = scan_bar_files(files).where((F.col("kind") == "day") & F.col("status").isin("ok", "empty"))
     starts = top_rows(sound.where(F.col("path").rlike(r"(\A|/)lday/[^/]*\z")), ["symbol"], ["path"])
     last_time = F.when(F.col("status") == "ok", read_uint32("content", -BAR_RECORD.itemsize)).otherwise(-1)
     newer = F.filter("offered", lambda record: record["time"] > F.col("last_time"))
@@ -120,26 +120,33 @@ def extend_day_files(files: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def with_fit(bars: DataFrame, kind: Kind) -> DataFrame:
+    """Add `fits`: whether a file of this kind can hold the bar. Numbers have 32 bits, and minute files end in 2035."""
+    volume = F.col("volume") if kind == "minute" else F.floor(F.col("volume") / LOT)
+    numbers = [volume, *(nearest_integer(f"{price} * scale") for price in PRICES)]
+    fits = (F.least(*numbers) >= 0) & (F.greatest(*numbers) < _WORD)
+    if kind == "minute":
+        fits &= packed_date(F.to_date("datetime")).between(0, _HALF_WORD - 1)
+    return bars.withColumn("scale", price_scale()).withColumn("fits", fits).drop("scale")
+
+
 def encode_minute_files(bars: DataFrame) -> DataFrame:
-    """One minute file per symbol and month of final minute bars, with its path, content and what it covers.
+    """One minute file per symbol and month of final minute bars that fit, with its path, content and what it covers.
 
-    Nulls are written as 0. The format ends in 2035 and has 32 bits for each number; `unfit` counts the bars that it
-    cannot hold. The clock bounds each file.
+    Nulls are written as 0. The clock bounds each file.
     """
-    day, numbers = packed_date(F.to_date("datetime")), (*PRICES, "volume")
-    fits = day.between(0, _HALF_WORD - 1) & (F.least(*numbers) >= 0) & (F.greatest(*numbers) < _WORD)
+    time = packed_date(F.to_date("datetime")) + minute_of_day("datetime") * _HALF_WORD
     path = F.format_string("%04d%02d/%s.01", F.year("month"), F.month("month"), F.url_encode("symbol"))
     return (
         _in_price_units(bars.fillna({"amount": 0.0, "volume": 0}))
-        .withColumns({"time": day + minute_of_day("datetime") * _HALF_WORD, "flag": F.lit(0)})
+        .withColumns({"time": time, "flag": F.lit(0)})
         .groupBy("symbol", F.trunc(F.to_date("datetime"), "month").alias("month"))
         .agg(
             F.min("datetime").alias("first_minute"),
             F.max("datetime").alias("last_minute"),
             F.sum("volume").alias("volume"),
-            F.count_if(fits).alias("records"),
-            F.count_if(~fits).alias("unfit"),
-            F.sort_array(F.collect_list(F.when(fits, F.struct("datetime", *BAR_RECORD.names)))).alias("content"),
+            F.count("*").alias("records"),
+            F.sort_array(F.collect_list(F.struct("datetime", *BAR_RECORD.names))).alias("content"),
         )
         .withColumns({"content": pack_records("content", BAR_RECORD), "path": path})
     )

@@ -2,11 +2,12 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import format_wall_clock, parse_wall_clock
 from marketlake.schemas import Table
+from marketlake.sources.files import tree_roots
 
 CHUNK_LINES = 4096
 
@@ -18,6 +19,9 @@ _WELL_FORMED = {
     "int": r"\A[+-]?[0-9]+\z",
     "date": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
+# A field that opens a quote must close it at its end. Spark's parser would let it run to the end of the line.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # Inner quotes are doubled, and white space around a field belongs to it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -50,20 +54,49 @@ def read_csv(spark: SparkSession, folder: str, table: Table, keep_text: Collecti
     return spark.read.schema(schema).options(**options).csv(folder).withColumns(values | texts)
 
 
-def parse_csv_files(files: DataFrame, table: Table, optional: Collection[str] = ()) -> DataFrame:
-    """One row per non-blank line of the files: path, `line_number` from 0, the table's columns and any `fault`.
+def lines_of_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-blank lines of the CSV files in a tree, as `lines_of_files` gives them. Many tasks read a long file.
 
-    Line 0 is the header. Only the columns in `optional` may be empty. Lines are spread over the cluster before
-    they are parsed, so one long file is parsed by many tasks.
+    Lines are numbered within each split and offset by its first byte, so their numbers rise through a file.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
+    line = F.regexp_replace("value", r"\r\z", "")
+    lines = reader.text(tree_roots(spark, folder)).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.when(F.trim(line) != "", line).alias("line"),
+    )
+    in_split = Window.partitionBy("path", "split").orderBy(F.col("line").isNull(), "place")
+    return (
+        lines.withColumn("line_number", F.col("split") + F.row_number().over(in_split) - 1)
+        .where(F.col("line").isNotNull() | (F.col("line_number") == 0))
+        .select("path", F.lit(False).alias("unreadable"), "line_number", "line")
+    )
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """The non-blank lines of a table of files: path, `unreadable`, `line_number` from 0 and `line`.
+
+    A file without any keeps one row with a null line. Lines are spread out, so that many tasks parse a long file.
     """
     non_blank = F.filter(F.split(F.col("content").cast("string"), r"\r?\n"), lambda line: F.trim(line) != "")
-    text_schema = ", ".join(f"{name} string" for name in [*table.columns, "malformed"])
-    fields = F.from_csv("line", text_schema, {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
     return (
         files.withColumn("unreadable", F.isnull("content"))
         .select("path", "unreadable", F.posexplode_outer(non_blank).alias("line_number", "line"))
         .repartition("path", F.floor(F.col("line_number") / CHUNK_LINES))
-        .withColumn("text", fields)
+    )
+
+
+def parse_lines(lines: DataFrame, table: Table, optional: Collection[str] = ()) -> DataFrame:
+    """Each line's path and number, the table's columns, and any `fault`.
+
+    Line 0 is the header. Only the columns in `optional` may be empty.
+    """
+    text_schema = ", ".join(f"{name} string" for name in [*table.columns, "malformed"])
+    fields = F.from_csv("line", text_schema, {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
+    return (
+        lines.withColumn("text", fields)
         .withColumns({name: _from_text(F.col(f"text.{name}"), kind) for name, kind in table.types.items()})
         .select("path", "line_number", *table.columns, _line_fault(table, optional).alias("fault"))
     )
@@ -77,7 +110,7 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 
 def accepted_rows(lines: DataFrame) -> DataFrame:
     """The rows of the files in which no line is faulty."""
-    rows = lines.where("line_number > 0 AND fault IS NULL")
+    rows = lines.where((F.col("line_number") > 0) & F.isnull("fault"))
     return rows.join(rejected_files(lines), "path", "left_anti").drop("path", "line_number", "fault")
 
 
@@ -90,7 +123,8 @@ def _line_fault(table: Table, optional: Collection[str]) -> Column:
     is_malformed = F.isnotnull("text.malformed")
     has_other_names = F.array(*(f"text.{name}" for name in table.columns)) != F.lit(table.columns)
     problem = (
-        F.when(F.col("line_number") == 0, F.when(is_malformed | has_other_names, "bad_header"))
+        F.when(F.col("line").contains('"') & ~F.col("line").rlike(_WELL_QUOTED), "bad_quotes")
+        .when(F.col("line_number") == 0, F.when(is_malformed | has_other_names, "bad_header"))
         .when(is_malformed, "bad_field_count")
         .otherwise(F.coalesce(*(F.when(is_bad(name), f"bad_{name}") for name in table.columns)))
     )

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from marketlake.errors import MarketLakeError
-from marketlake.folders import Folder
+from marketlake.folders import Folder, escape_glob
 from marketlake.functions.binary import unpack_records
 from marketlake.functions.times import exchange_time
 from marketlake.runtime import checkpoint
@@ -29,24 +29,35 @@ def file_name() -> Column:
     return F.substring_index("path", "/", -1)
 
 
-def read_file_tree(reader: Reader, folder: str, names: str = "*") -> DataFrame:
+def tree_roots(spark: SparkSession, folder: str) -> list[str]:
+    """The paths to give a recursive reader so that it finds every file under a folder once.
+
+    Spark passes over subfolders whose names start with `_` or `.`, unless they are given to it themselves.
+    """
+    return [escape_glob(root) for root in (folder, *Folder(spark, folder).hidden_subfolders())]
+
+
+def read_file_tree(reader: Reader, roots: str | list[str], names: str = "*") -> DataFrame:
     """The files at any depth whose names match the glob, as (path, landed_at, content).
 
     `landed_at` is the modification time on the exchange's clock. `path` is a URI from the file listing, so a filter
-    on it keeps files from being read at all. Spark leaves out files of length zero.
+    on it keeps files from being read at all. Spark leaves out files of length zero, and those whose own names start
+    with `_` or `.`, as no vendor file's does.
     """
     reader = reader.format("binaryFile").schema(_BINARY_FILE).options(recursiveFileLookup=True, pathGlobFilter=names)
-    return reader.load(folder).select(
+    return reader.load(roots).select(
         F.col("_metadata.file_path").alias("path"), exchange_time("modificationTime").alias("landed_at"), "content"
     )
 
 
 def as_files(spark: SparkSession, source: DataFrame | str, names: str = "*") -> DataFrame:
     """Rows of files from either a table of them or the root of a folder tree."""
-    return read_file_tree(spark.read, source, names) if isinstance(source, str) else source
+    return read_file_tree(spark.read, tree_roots(spark, source), names) if isinstance(source, str) else source
 
 
-def split_records(files: DataFrame, layout: np.dtype, clear_content: Column | str = "content") -> DataFrame:
+def split_records(
+    files: DataFrame, layout: np.dtype, clear_content: Column | str = "content", spread_by: Sequence[str] = ("path",)
+) -> DataFrame:
     """One row per complete record in `content`: the file's other columns, `position` from 0 and the fields.
 
     Files are cut into chunks that are spread over the cluster, so one large file is decoded by many tasks.
@@ -59,7 +70,7 @@ def split_records(files: DataFrame, layout: np.dtype, clear_content: Column | st
     position = F.col("chunk").cast("bigint") * CHUNK_RECORDS + F.col("place")
     return (
         files.select(*kept, F.posexplode(pieces).alias("chunk", "content"))
-        .repartition("path", "chunk")
+        .repartition(*spread_by, "chunk")
         .select(*kept, "chunk", F.posexplode_outer(unpack_records(clear_content, layout)).alias("place", "record"))
         .select(*kept, position.alias("position"), "record.*")
     )

@@ -30,7 +30,7 @@ def read_holidays(lists: DataFrame) -> DataFrame:
         lists.select(F.explode(lines).alias("line"))
         .select(entries.alias("entries"))
         .select(F.get("entries", 0).alias("year"), F.posexplode("entries").alias("position", "month_day"))
-        .where("position > 0 AND length(year) = 4")
+        .where((F.col("position") > 0) & (F.length("year") == 4))
         .select(real_date(F.concat("year", "month_day")).alias("date"))
         .dropna()
     )

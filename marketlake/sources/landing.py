@@ -6,13 +6,13 @@ A table of files, such as `archives`, may instead be a folder `<table>` that hol
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.errors import BadInputError
 from marketlake.folders import Folder
 from marketlake.schemas import ACTION_CIPHER, Table
-from marketlake.sources.files import Reader, file_name, read_file_tree
+from marketlake.sources.files import Reader, file_name, read_file_tree, tree_roots
 
 # By default a stream ignores files that are dated a week before the newest one. No input is ever too late here.
 _ANY_AGE = "36500d"
@@ -41,14 +41,17 @@ class Landing:
 
     def cipher_table(self) -> bytes:
         """The table that deciphers corporate-action files."""
-        found = self.read(ACTION_CIPHER).where("name = 'actions'").first()
+        found = self.read(ACTION_CIPHER).where(F.col("name") == "actions").first()
         if found is None:
             raise BadInputError(f"{ACTION_CIPHER.name} has no row named 'actions'")
         return bytes(found.content)
 
     def _load(self, reader: Reader, table: Table, parquet_name: str) -> DataFrame:
         if self._is_file_tree(table):
-            files = read_file_tree(reader, f"{self.folder}/{table.name}").withColumn("name", file_name())
+            tree = f"{self.folder}/{table.name}"
+            # A stream takes a single path, so it does not follow hidden subfolders.
+            roots = tree_roots(self.spark, tree) if isinstance(reader, DataFrameReader) else tree
+            files = read_file_tree(reader, roots).withColumn("name", file_name())
             return files.select([F.col(name).cast(kind) for name, kind in table.types.items()])
         return reader.schema(table.schema).parquet(f"{self.folder}/{parquet_name}")
 

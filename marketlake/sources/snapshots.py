@@ -68,9 +68,10 @@ def snapshot_faults(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_inventory(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot of the intact archives, with the number of its entries and blocks and its status."""
+    """Each snapshot of the intact archives, with its status and its entries and blocks, 0 for a missing member."""
     counts = (F.size(name).cast("bigint").alias(name) for name in ("entries", "blocks"))
-    return snapshots.where("status != 'corrupt_archive'").select("path", "snapshot", "date", *counts, "status")
+    intact = snapshots.where(F.col("status") != "corrupt_archive")
+    return intact.select("path", "snapshot", "date", *counts, "status")
 
 
 def traded_quotes(snapshots: DataFrame) -> DataFrame:
@@ -84,10 +85,11 @@ def traded_quotes(snapshots: DataFrame) -> DataFrame:
 
     digits, scale = F.regexp_extract("quote.code", _PADDED_DIGITS, 1), F.col("scale")
     return (
-        snapshots.where("status = 'paired'")
+        snapshots.where(F.col("status") == "paired")
         .select(*_SNAPSHOT, F.posexplode(F.transform("entries", quote_of)).alias("position", "quote"))
         .select(*_SNAPSHOT, "position", digits.alias("code"), "quote.block.*")
-        .where("code != '' AND (volume != 0 OR amount != 0) AND open > 0 AND close > 0")
+        .where((F.col("code") != "") & (F.col("open") > 0) & (F.col("close") > 0))
+        .where((F.col("volume") != 0) | (F.col("amount") != 0))
         .withColumn("symbol", F.concat(F.substring("snapshot", 1, 2), "code"))
         .withColumn("scale", price_scale())
         .withColumns({price: nearest_integer(f"{price} * scale") / scale for price in PRICES})

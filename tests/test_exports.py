@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException, PythonException
 from marketlake.errors import MarketLakeError
 from marketlake.plans import exports
 from marketlake.plans.validation import CLEAN_BARS, QUARANTINED_BARS, validate_daily_bars
-from marketlake.schemas import ARCHIVES, BAR_FILES, DAILY_BARS, HOLIDAYS, MINUTE_BARS, TICKS, Table
+from marketlake.schemas import ARCHIVES, BAR_FILES, DAILY_BARS, FAULTS, HOLIDAYS, MINUTE_BARS, TICKS, Table
 from marketlake.sources.csv_files import read_csv, write_csv
 from marketlake.sources.files import write_file_tree
 from tests import plain, vendor
@@ -17,31 +17,45 @@ from tests.odd_market import CSV_HEADER
 from tests.support import assert_rows, bar, day, frame, tick, time, tuples, write_tree
 
 
-def test_merging_into_a_tree_appends_newer_days_once(spark, tmp_path):
+def test_merging_into_a_tree_appends_newer_days_once(spark, store, tmp_path):
     existing = vendor.day_record(20260318)
-    tree = write_tree(tmp_path, {"sh/lday/sh600000.day": existing})
+    folder = tmp_path / "days"
+    tree = write_tree(folder, {"sh/lday/sh600000.day": existing})
     days = [vendor.day_archive(f"2026-03-{n}", {"sh600000": 10.0, "sz159915": 10.0}) for n in (19, 17, 18)]
 
-    first, second = (exports.merge_snapshots_to_day_files(tree, frame(spark, ARCHIVES, days), tree) for _ in range(2))
+    archives = frame(spark, ARCHIVES, days)
+    first, second = (exports.merge_snapshots_to_day_files(store, tree, archives, tree) for _ in range(2))
 
     expected = {
         "sh/lday/sh600000.day": existing + vendor.day_record(20260319),
         "sz/lday/sz159915.day": b"".join(vendor.day_record(20260300 + n, 10_000) for n in (17, 18, 19)),
     }
-    assert {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*.*")} == expected
+    assert {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*.*")} == expected
     assert_rows(first.select("records", "appended"), [(2, 1), (3, 3)])
     checksums = [(path, 0, sha256(content).hexdigest()) for path, content in expected.items()]
     assert_rows(second.select("path", "appended", "sha256"), checksums)
 
 
-def test_existing_bytes_are_never_overwritten(spark, tmp_path):
+def test_the_merge_reports_what_it_cannot_write_and_goes_on(spark, store, tmp_path):
+    # The huge price and the damaged archive are made up for the test.
+    quotes = vendor.day_archive("2026-03-18", {"sh600000": 10.0, "sh600001": 2**32 / 100})
+    archives = frame(spark, ARCHIVES, [quotes, ("20260319day.zip", time("2026-03-19"), b"no zip")])
+
+    files = exports.merge_snapshots_to_day_files(store, frame(spark, BAR_FILES), archives, str(tmp_path / "days"))
+
+    assert_rows(files.select("symbol", "appended"), [("sh600000", 1)])
+    expected = [(quotes[0], "sh600001 2026-03-18", "unfit_quote"), ("20260319day.zip", "", "corrupt_archive")]
+    assert_rows(store.read(FAULTS).drop("job"), expected)
+
+
+def test_existing_bytes_are_never_overwritten(spark, store, tmp_path):
     # The cut-off file is made up for the test.
     damaged = vendor.day_record(20260317) + b"cut"
     tree = write_tree(tmp_path, {"sh/lday/sh600000.day": damaged})
     archives = frame(spark, ARCHIVES, [vendor.day_archive("2026-03-18", {"sh600000": 10.0})])
 
     with pytest.raises(PythonException, match="holds bytes that its new content lacks"):
-        exports.merge_snapshots_to_day_files(tree, archives, tree)
+        exports.merge_snapshots_to_day_files(store, tree, archives, tree)
     with pytest.raises(MarketLakeError, match="not empty"):
         write_file_tree(frame(spark, BAR_FILES, [("sh/lday/sh600000.day", b"")]), tree)
 
@@ -66,8 +80,13 @@ def test_converted_ticks_read_back_as_the_trades_and_their_minute_bars(spark, tm
 
     files = exports.convert_ticks(frame(spark, TICKS, [*noise, *trades[::-1]]), str(tmp_path))
 
-    listed = [("202501/sh510300.01", 2, 1), ("202501/..%2Fodd.01", 1, 0)]
-    assert_rows(files.select("path", "records", "unfit"), listed)
+    listed = [
+        ("202501/sh510300.01", 2, 300, time("2025-01-03 09:25"), 1, 2**32),
+        ("202501/..%2Fodd.01", 1, 100, time("2025-01-02 09:30"), 0, 0),
+    ]
+    assert_rows(files.select("path", "records", "volume", "last_minute", "unfit", "unfit_volume"), listed)
+    overflow = spark.read.parquet(str(tmp_path / "overflow")).select(MINUTE_BARS.columns)
+    assert_rows(overflow, [bar("sh510300", "2025-01-03 15:00", 4.5, 2**32)])
     assert_rows(spark.read.schema(TICKS.schema).parquet(str(tmp_path / "ticks")).select(TICKS.columns), trades)
     assert list(plain.bar_records("sh510300", "minute", (tmp_path / "minutes/202501/sh510300.01").read_bytes())) == [
         bar("sh510300", "2025-01-02 09:30", 3.999, 200, open=4.001, high=4.001, amount=800.0),

@@ -7,6 +7,7 @@ from marketlake.errors import BacklogError, BadInputError
 from marketlake.operators.membership import MEMBERSHIP_HISTORY
 from marketlake.plans import daily_bars, dimensions, minute_bars
 from marketlake.plans.adoption import adopt_tables
+from marketlake.runtime import checkpoint
 from marketlake.schemas import (
     ARCHIVES,
     BAR_FILES,
@@ -21,6 +22,9 @@ from marketlake.schemas import (
     SYMBOL_CLASSES,
     TICKS,
 )
+from marketlake.sources.csv_files import lines_of_tree
+from marketlake.sources.files import as_files
+from marketlake.store import Store
 from tests import vendor
 from tests.odd_market import CSV_HEADER
 from tests.support import action, assert_rows, bar, day, frame, tick, time, tuples, write_tree
@@ -41,7 +45,7 @@ def test_the_first_load_reads_a_folder_tree_once(spark, store, tmp_path):
     assert not daily_bars.initial_load(store, frame(spark, BAR_FILES, [("sz000001.day", lots)]))
 
     expected = [(STOCK, 10.0, 100), (STOCK, 10.0, 47_800_000_042), ("sh510300", 1.0, 47_800_000_042)]
-    assert_rows(spark.sql("SELECT symbol, close, volume FROM daily_bars"), expected)
+    assert_rows(spark.sql(f"SELECT symbol, close, volume FROM {store.database}.daily_bars"), expected)
     assert_rows(store.read(SYMBOL_CLASSES), [(STOCK, "stock", 100), ("sh510300", "etf", 1000)])
     assert faults(store) == [(f"file:{tree}/sz1.day", "", "bad_length")]
 
@@ -64,7 +68,7 @@ def test_a_strict_load_fails_before_any_bar_is_written(spark, store, load, table
     with pytest.raises(BadInputError, match=rows[1][0]):
         load(store, frame(spark, table, rows), strict=True)
 
-    assert store.is_empty(DAILY_BARS) and store.is_empty(MINUTE_BARS) and not store.unused_folders()
+    assert all(store.is_empty(bars) and not store.unused_folders(bars) for bars in (DAILY_BARS, MINUTE_BARS))
     assert [fault[0] for fault in faults(store)] == [rows[1][0]]
 
 
@@ -75,7 +79,7 @@ def test_new_days_come_from_archives_in_range_and_only_once(spark, store):
     rows = [vendor.day_archive(f"2025-01-0{n}", {STOCK: n, "sh510300": 1.2345}) for n in (2, 3, 7, 9)]
     rows += [("20250106day.zip", time("2025-01-06"), b"no zip"), ("20250107day.zip", time("2025-01-07"), bad_index)]
     untouchable = F.expr("IF(path RLIKE '0[239]day', raise_error('opened ' || path), content)")
-    archives = frame(spark, ARCHIVES, rows).checkpoint().withColumn("content", untouchable)
+    archives = checkpoint(frame(spark, ARCHIVES, rows)).withColumn("content", untouchable)
 
     daily_bars.append_new_days(store, archives, day("2025-01-08"))
     after = store.manifest()
@@ -127,6 +131,7 @@ def test_rejected_csv_files_are_listed_with_their_first_fault(spark, store):
         "header": "symbol,close",
         "null": None,
         "number": f"{CSV_HEADER}\ns,1,x,1,1,,,2025-01-02 09:30",
+        "quote": f'{CSV_HEADER}\ns,1,1,1,1,,,"2025-01-02 09:31',
         "sound": f"{CSV_HEADER}\n{sound}",
         "void": "\n\n",
     }
@@ -139,10 +144,38 @@ def test_rejected_csv_files_are_listed_with_their_first_fault(spark, store):
         ("header", "bad_header: symbol,close"),
         ("null", "unreadable"),
         ("number", "bad_high: s,1,x,1,1,,,2025-01-02 09:30"),
+        ("quote", 'bad_quotes: s,1,1,1,1,,,"2025-01-02 09:31'),
         ("void", "no_header"),
     ]
 
 
+def test_files_in_hidden_folders_are_loaded_once(spark, store, tmp_path):
+    folders = ["sh/lday", "_old", ".x", "sh/_a/b/.c", "_[odd]"]
+    files = {f"{folder}/sh60000{n}.day": vendor.day_record(20250102) for n, folder in enumerate(folders)}
+    tree = write_tree(tmp_path / "files", files)
+
+    daily_bars.initial_load(store, tree)
+
+    assert as_files(spark, tree).count() == store.read(DAILY_BARS).count() == len(folders)
+
+
+def test_a_long_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = [f"s{n},1,1,1,1,,,2025-01-02 09:30" for n in range(400)]
+    # The faulty last line is made up for the test.
+    texts = {"_in/long.csv": ["", CSV_HEADER, *lines, ""], "late.csv": [CSV_HEADER, *lines, "x"], "void.csv": [" ", ""]}
+    tree = write_tree(tmp_path / "files", {name: "\r\n".join(text).encode() for name, text in texts.items()})
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    store = Store.create(session, str(tmp_path / "store"))
+
+    minute_bars.import_minute_csv(store, tree)
+
+    numbers = lines_of_tree(session, tree).where(F.col("path").endswith("long.csv")).agg(F.max("line_number"))
+    assert numbers.first()[0] > 5 * 2000, "the last line should lie in a later split"
+    assert store.read(MINUTE_BARS).count() == len(lines)
+    assert [reason for _, _, reason in faults(store)] == ["bad_field_count: x", "no_header"]
+
+
 def test_unreadable_editions_leave_the_stored_actions_and_holidays(spark, store, caplog):
     stored = {CORPORATE_ACTIONS: [action(7, 1, STOCK, "2020-01-01")], HOLIDAYS: [(day("2020-01-01"),)]}
     adopt_tables(store, {table: frame(spark, table, rows) for table, rows in stored.items()})
