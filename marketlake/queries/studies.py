@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes, symbol_class
 from marketlake.operators.membership import membership_spells, pull_dates
+from marketlake.operators.prices import adjusted_prices
 from marketlake.queries.inputs import Inputs
 from marketlake.research import (
     anomalies,
@@ -17,6 +18,7 @@ from marketlake.research import (
     panels,
     patterns,
     sectors,
+    strategies,
 )
 from marketlake.runtime import scratch_folder
 from marketlake.schemas import CORPORATE_ACTIONS, HOLIDAYS, MEMBER_LISTING, SECTOR_LISTING, SYMBOL_LISTING
@@ -157,21 +159,25 @@ def return_components(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(components.COMPONENT_LOADINGS)
 
 
-def volatility_forecast(spark: SparkSession, folder: str, split_date: date = DEFAULT_SPLIT_DATE) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, folder: str, split_date: date = DEFAULT_SPLIT_DATE, model_folder: str | None = None
+) -> DataFrame:
     """Each stock's daily range from `split_date` on, beside the forecast of a model fitted to earlier dates."""
     history = Inputs(spark, folder).stock_history()
-    return models.forecast_volatility(history, split_date, _model_folder(spark)).predictions
+    return models.forecast_volatility(history, split_date, model_folder or scratch_folder(spark, "model")).predictions
 
 
-def direction_model(spark: SparkSession, folder: str, split_date: date = DEFAULT_SPLIT_DATE) -> DataFrame:
+def direction_model(
+    spark: SparkSession, folder: str, split_date: date = DEFAULT_SPLIT_DATE, model_folder: str | None = None
+) -> DataFrame:
     """Each stock's chance of beating the day's median from `split_date` on, by a model trained on earlier dates."""
     returns = Inputs(spark, folder).stock_returns()
-    return models.predict_direction(returns, split_date, _model_folder(spark)).predictions
+    return models.predict_direction(returns, split_date, model_folder or scratch_folder(spark, "model")).predictions
 
 
-def stock_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def stock_style_clusters(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """Stocks grouped into five styles by volatility, trading activity and size."""
-    return models.style_clusters(Inputs(spark, folder).stock_returns(), _model_folder(spark))
+    return models.style_clusters(Inputs(spark, folder).stock_returns(), model_folder or scratch_folder(spark, "model"))
 
 
 def bar_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,5 +185,14 @@ def bar_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.anomaly_scores(Inputs(spark, folder).history())
 
 
-def _model_folder(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'model')}/fitted"
+def tradable_universe(spark: SparkSession, folder: str) -> DataFrame:
+    """The stocks that a strategy could have traded each day, from what was known then."""
+    inputs = Inputs(spark, folder)
+    return strategies.tradable_universe(inputs.daily_bars(), inputs.read(SYMBOL_LISTING), inputs.read(HOLIDAYS))
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """A grid of moving-average rules on every stock, with costs, and the rule that each year before would choose."""
+    inputs = Inputs(spark, folder)
+    prices = adjusted_prices(inputs.daily_bars(), inputs.read(CORPORATE_ACTIONS), "stock", "hfq")
+    return strategies.walk_forward_backtest(prices)

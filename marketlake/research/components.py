@@ -33,7 +33,8 @@ def return_components(
 ) -> DataFrame:
     """Each symbol's loading on the leading components, and each component's share of the total variance.
 
-    Loadings have unit length and sum to at least 0. A component that explains nothing is left out.
+    Loadings have unit length, are orthogonal and sum to at least 0. If the returns vary in fewer directions than
+    there are components, the rest explain nothing and have the share 0. There are never more than symbols.
     """
     mean = F.aggregate("rets", F.lit(0.0), lambda total, ret: total + ret) / F.size("rets")
     series = checkpoint(return_series(returns).where(F.size("days") >= min_days).withColumn("mean", mean))
@@ -46,26 +47,44 @@ def return_components(
         .sort_by("day")
     )
     days, variance = by_day["day"].to_numpy(), by_day["squares"].to_numpy().sum()
-    if not variance:
-        return returns.sparkSession.createDataFrame([], COMPONENT_LOADINGS.schema)
-    values, vectors = _leading_eigenpairs(series, days, components, tolerance)
-    weights = vectors * np.where(by_day["total"].to_numpy() @ vectors < 0, -1, 1) / np.sqrt(values)
+    values, weights = np.empty(0), np.empty((len(days), 0))
+    if variance:
+        values, vectors = _leading_eigenpairs(series, days, components, tolerance)
+        weights = vectors * np.where(by_day["total"].to_numpy() @ vectors < 0, -1, 1) / np.sqrt(values)
+    idle_symbols, idle = _idle_components(series, days, weights, components)
+    shares = np.append(values / (variance or 1), np.zeros(idle.shape[1]))
 
     def loadings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for symbols, centred in _centred_blocks(batches, days):
-            symbol, component = np.indices((len(symbols), len(values))).reshape(2, -1)
+            symbol, component = np.indices((len(symbols), len(shares))).reshape(2, -1)
+            is_idle_symbol = symbols.to_numpy(zero_copy_only=False)[:, None] == idle_symbols
             yield pa.record_batch(
                 {
                     "symbol": symbols.take(symbol),
                     "component": pa.array(component + 1, pa.int32()),
-                    "loading": (centred @ weights).ravel(),
-                    "variance_share": values[component] / variance,
+                    "loading": np.hstack([centred @ weights, is_idle_symbol @ idle]).ravel(),
+                    "variance_share": shares[component],
                 }
             )
 
     return series.mapInArrow(loadings, COMPONENT_LOADINGS.schema)
 
 
+def _idle_components(
+    series: DataFrame, days: np.ndarray, weights: np.ndarray, components: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A few symbols, and their loadings on the components that are still missing. All others load 0 on those.
+
+    Components are missing only if those found explain everything, so any directions orthogonal to them will do.
+    """
+    if weights.shape[1] == components or not len(days):
+        return np.empty(0, object), np.empty((0, 0))
+    few = series.orderBy("symbol").limit(components).toArrow()
+    found = np.vstack([centred @ weights for _, centred in _centred_blocks(few.to_batches(), days)])
+    idle = np.linalg.qr(found, mode="complete").Q[:, weights.shape[1] :]
+    return few["symbol"].to_numpy(), idle * np.where(idle.sum(axis=0) < 0, -1, 1)
+
+
 def _leading_eigenpairs(
     series: DataFrame, days: np.ndarray, count: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +127,7 @@ def _multiply(series: DataFrame, days: np.ndarray, vectors: np.ndarray) -> np.nd
 
 def _centred_blocks(batches: Iterator[pa.RecordBatch], days: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """A few symbols at a time, with their centred returns as a matrix of symbols by days, 0 where absent."""
-    symbols_at_once = max(_CELLS_AT_ONCE // len(days), 1)
+    symbols_at_once = max(_CELLS_AT_ONCE // max(len(days), 1), 1)
     for batch in batches:
         for start in range(0, len(batch), symbols_at_once):
             block = batch.slice(start, symbols_at_once)

@@ -7,7 +7,7 @@ forest. So memory per task is fixed, and the rows shuffled grow with stocks time
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,13 @@ from marketlake.operators.ranking import top_rows
 from marketlake.research.panels import return_series
 from marketlake.runtime import checkpoint, counted_checkpoint
 
-BLOCK_SYMBOLS = 1024
+# Every series is shuffled once per block, so blocks are as large as a task's memory allows at 200 bytes a pair.
+TILE_BYTES = 1 << 30
+BLOCK_SYMBOLS = isqrt(TILE_BYTES // 200)
 
 _MIN_BLOCKS = 4
 _DAYS_AT_ONCE = 2048
+_CELLS_AT_ONCE = 1_000_000
 # Below this ratio of variance to mean square, one-pass sums have lost digits and the pair is computed again.
 _CANCELLATION = 1e-3
 
@@ -155,8 +158,8 @@ def _correlate(members: pa.Table, min_days: int) -> _Tile:
     a, b = rows[row], columns[column]
     common, sum_x, sum_y, squares_x, squares_y, products = sums[:, wanted]
     xx, yy, xy = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common, products - sum_x * sum_y / common
-    for pair in np.flatnonzero((xx < _CANCELLATION * squares_x) | (yy < _CANCELLATION * squares_y)):
-        (xx[pair], xy[pair]), (_, yy[pair]) = _scatter(days, rets, a[pair], b[pair])
+    inexact = np.flatnonzero((xx < _CANCELLATION * squares_x) | (yy < _CANCELLATION * squares_y))
+    xx[inexact], yy[inexact], xy[inexact] = _scatter(days, rets, a[inexact], b[inexact])
 
     varies = (xx > 0) & (yy > 0)
     return _Tile(
@@ -185,10 +188,21 @@ def _dense_stretches(days: pa.ListArray, rets: pa.ListArray) -> Iterator[tuple[n
         yield values, present
 
 
-def _scatter(days: pa.ListArray, rets: pa.ListArray, a: int, b: int) -> np.ndarray:
-    """The centred sums of squares and products of two series over their common days, in two passes."""
-    _, in_a, in_b = np.intersect1d(days[a].values, days[b].values, assume_unique=True, return_indices=True)
-    common = np.array([rets[a].values.to_numpy()[in_a], rets[b].values.to_numpy()[in_b]])
-    shifted = common - common[:, :1]
-    centred = shifted - shifted.mean(axis=1, keepdims=True)
-    return centred @ centred.T
+def _scatter(days: pa.ListArray, rets: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For pairs of series, both centred sums of squares and the sum of products over common days, in two passes."""
+    all_days, sums = np.sort(days.flatten().unique().to_numpy()), np.empty((3, len(a)))
+
+    def by_day(series: np.ndarray) -> np.ndarray:
+        matrix, own_days = np.full((len(series), len(all_days)), np.nan), days.take(series)
+        matrix[own_days.value_parent_indices(), all_days.searchsorted(own_days.flatten())] = rets.take(series).flatten()
+        return matrix
+
+    step = max(_CELLS_AT_ONCE // len(all_days), 1)
+    for pairs in (slice(start, start + step) for start in range(0, len(a), step)):
+        both = np.stack([by_day(a[pairs]), by_day(b[pairs])])
+        both[:, np.isnan(both).any(axis=0)] = np.nan
+        # Shifting by one of its own values makes a constant series exactly zero.
+        both -= np.nanmax(both, axis=2, keepdims=True)
+        x, y = both - np.nanmean(both, axis=2, keepdims=True)
+        sums[:, pairs] = np.nansum([x * x, y * y, x * y], axis=2)
+    return sums

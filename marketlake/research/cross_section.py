@@ -41,7 +41,8 @@ def top_movers(history: DataFrame, names: DataFrame, size: int = 10) -> DataFram
     """Each date's boards of the biggest gainers, the biggest losers and the highest turnover, with names."""
     scores = {"gainers": F.col("change_pct"), "losers": -F.col("change_pct"), "turnover": F.col("turnover")}
     boards = F.array(*(F.struct(F.lit(board).alias("board"), score.alias("score")) for board, score in scores.items()))
-    entries = history.select("date", "symbol", "close", "change_pct", "turnover", F.inline(boards)).where("score > 0")
+    entries = history.select("date", "symbol", "close", "change_pct", "turnover", F.inline(boards))
+    entries = entries.where(F.col("score") > 0)
     return (
         top_rows(entries, ["date", "board"], [F.desc("score"), "symbol"], size, "position")
         .join(display_names(names), "symbol", "left")
@@ -51,7 +52,7 @@ def top_movers(history: DataFrame, names: DataFrame, size: int = 10) -> DataFram
 
 def ex_date_event_study(returns: DataFrame, reach: int = 10) -> DataFrame:
     """The mean return against the market at each offset of up to `reach` bars from cash and from share ex-dates."""
-    is_cash_only = F.expr("bonus = 0 AND rights = 0 AND split = 1")
+    is_cash_only = (F.col("bonus") == 0) & (F.col("rights") == 0) & (F.col("split") == 1)
     kind = F.when(F.col("actions") > 0, F.when(is_cash_only, "cash").otherwise("shares"))
     returns = checkpoint(returns.select("symbol", "date", "ret", kind.alias("kind")))
     market = returns.groupBy("date").agg(F.avg("ret").alias("market"))
@@ -84,7 +85,7 @@ def momentum_quintiles(returns: DataFrame) -> DataFrame:
             (F.lag("growth", 2).over(months) * F.lag("growth").over(months) * F.col("growth")).alias("score"),
             F.when(F.lead("month").over(months) == next_month, F.lead("growth").over(months)).alias("next_growth"),
         )
-        .where("has_three_months")
+        .where(F.col("has_three_months"))
         .join(F.broadcast(traded_months), "month_start", "left_semi")
     )
     quintile = (5 * (F.col("number") - 1) / F.col("date_rows")).cast("int") + 1
@@ -104,7 +105,7 @@ def turnover_rank_ic(returns: DataFrame, min_stocks: int = 5) -> DataFrame:
     """Per date, the rank correlation of turnover with each stock's next return."""
     pairs = (
         returns.withColumn("next_ret", F.lead("ret").over(daily_series()))
-        .where("turnover > 0 AND next_ret IS NOT NULL")
+        .where((F.col("turnover") > 0) & F.isnotnull("next_ret"))
         .select("date", "turnover", rounded("next_ret", 12).alias("next_ret"))
     )
     correlations = rank_correlation(pairs, "date", "turnover", "next_ret").where(F.col("rows") >= min_stocks)
@@ -114,7 +115,7 @@ def turnover_rank_ic(returns: DataFrame, min_stocks: int = 5) -> DataFrame:
 def stock_beta(returns: DataFrame, min_days: int = 20) -> DataFrame:
     """Per stock and year, the regression of its return on the value-weighted market's, and its volatility."""
     returns = checkpoint(returns.select("symbol", "date", "ret", "weight"))
-    market = returns.where("weight > 0").groupBy("date").agg(weighted_return().alias("market"))
+    market = returns.where(F.col("weight") > 0).groupBy("date").agg(weighted_return().alias("market"))
     return (
         returns.join(F.broadcast(market), "date")
         .groupBy("symbol", F.year("date").alias("year"))

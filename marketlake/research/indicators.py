@@ -3,9 +3,6 @@
 A series has one row per date, so the calendar bounds every window and group here.
 """
 
-from collections.abc import Iterable
-from itertools import repeat
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -129,48 +126,60 @@ def limit_streaks(history: DataFrame, limit_pct: float = 9.9) -> DataFrame:
 def macd_rsi(history: DataFrame) -> DataFrame:
     """MACD (12, 26, 9) and Wilder's 14-bar RSI, smoothed from each symbol's first bar without any cut-off."""
 
-    def indicators(series: pa.Table) -> pa.Table:
-        series = series.sort_by("date")
-        prices = series["adj_close"].to_numpy()
-        fast, slow = _smooth(prices, repeat(2 / 13)), _smooth(prices, repeat(2 / 27))
-        moves = np.diff(prices)
-        gain, loss = (np.append(0, _smooth(np.maximum(side, 0), repeat(1 / 14))) for side in (moves, -moves))
-        no_movement = gain + loss == 0
-        return pa.table(
-            {
-                "symbol": series["symbol"],
-                "date": series["date"],
-                "ema12": fast,
-                "ema26": slow,
-                "dif": fast - slow,
-                "dea": _smooth(fast - slow, repeat(2 / 10)),
-                "rsi14": pa.array(100 * gain / np.where(no_movement, 1, gain + loss), mask=no_movement),
-            }
-        )
+    @F.arrow_udf("array<struct<ema12 double, ema26 double, dea double, gain double, loss double>>")
+    def averages(closes: pa.Array) -> pa.Array:
+        prices, lengths = closes.flatten().to_numpy(), closes.value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        fast, slow = (_smooth(prices, weight, starts, lengths) for weight in (2 / 13, 2 / 27))
+        signal = _smooth(fast - slow, 2 / 10, starts, lengths)
+        moves = np.diff(prices, prepend=0)
+        moves[starts] = 0
+        gain, loss = (_smooth(np.maximum(side, 0), 1 / 14, starts + 1, lengths - 1) for side in (moves, -moves))
+        values = pa.StructArray.from_arrays([fast, slow, signal, gain, loss], ["ema12", "ema26", "dea", "gain", "loss"])
+        return pa.ListArray.from_arrays(np.append(starts, len(prices)).astype(np.int32), values)
 
-    schema = "symbol string, date date, ema12 double, ema26 double, dif double, dea double, rsi14 double"
-    closes = adjusted_closes(history).select("symbol", "date", "adj_close")
-    return closes.groupBy("symbol").applyInArrow(indicators, schema)
+    return (
+        _as_arrays(adjusted_closes(history), "adj_close")
+        .withColumn("averages", averages("adj_close"))
+        .select("symbol", F.inline(F.arrays_zip("date", "averages")))
+        .select("symbol", "date", "averages.*")
+        .withColumn("dif", F.col("ema12") - F.col("ema26"))
+        .withColumn("rsi14", F.try_divide(100 * F.col("gain"), F.col("gain") + F.col("loss")))
+        .select("symbol", "date", "ema12", "ema26", "dif", "dea", "rsi14")
+    )
 
 
 def holder_cost(history: DataFrame) -> DataFrame:
     """What current holders paid on average, if each day's turnover replaces that share of the earlier holdings."""
 
-    def costs(series: pa.Table) -> pa.Table:
-        series = series.sort_by("date")
-        prices = series["adj_close"].to_numpy()
-        cost = _smooth(prices, series["turnover"].to_numpy().clip(0, 1)[1:].tolist())
-        return pa.table(
-            {"symbol": series["symbol"], "date": series["date"], "cost": cost, "price_to_cost": prices / cost}
-        )
+    @F.arrow_udf("array<double>")
+    def costs(closes: pa.Array, turnovers: pa.Array) -> pa.Array:
+        lengths = closes.value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        values = _smooth(closes.flatten().to_numpy(), turnovers.flatten().to_numpy().clip(0, 1), starts, lengths)
+        return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
-    closes = adjusted_closes(history).select("symbol", "date", "adj_close", "turnover")
-    return closes.groupBy("symbol").applyInArrow(costs, "symbol string, date date, cost double, price_to_cost double")
+    return (
+        _as_arrays(adjusted_closes(history), "adj_close", "turnover")
+        .withColumn("cost", costs("adj_close", "turnover"))
+        .select("symbol", F.inline(F.arrays_zip("date", "adj_close", "cost")))
+        .select("symbol", "date", "cost", (F.col("adj_close") / F.col("cost")).alias("price_to_cost"))
+    )
+
+
+def _as_arrays(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per symbol, with `date` and the columns as arrays in date order."""
+    series = rows.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("date", *columns))).alias("series"))
+    return series.select("symbol", *(F.col("series")[name].alias(name) for name in ("date", *columns)))
 
 
-def _smooth(values: np.ndarray, weights: Iterable[float]) -> np.ndarray:
-    """Start at the first value, then move towards each later one by its weight. No window can express this."""
-    levels = values[:1].tolist()
-    for weight, value in zip(weights, values[1:].tolist()):
-        levels.append(weight * value + (1 - weight) * levels[-1])
-    return np.array(levels)
+def _smooth(values: np.ndarray, weights: float | np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """In each series, start at the first value, then move towards each later one by its weight.
+
+    No window can express this recursion. The series lie end to end, and each step advances all of them by one bar.
+    """
+    levels, weights = values.copy(), np.broadcast_to(weights, values.shape)
+    for step in range(1, lengths.max(initial=0)):
+        places = starts[lengths > step] + step
+        levels[places] = weights[places] * values[places] + (1 - weights[places]) * levels[places - 1]
+    return levels

@@ -1,4 +1,7 @@
-"""Learned models: next-day range, next-day direction and stock styles. Each is saved to a new folder."""
+"""Learned models: next-day range, next-day direction and stock styles.
+
+Each is saved under a new folder as `model`, beside a table `scores` if it is tested on later dates.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -43,13 +46,13 @@ def forecast_volatility(history: DataFrame, split_date: date, model_folder: str)
     series = daily_series()
     inputs = {f"mean{span}": F.avg("amplitude").over(series.rowsBetween(-span, -1)) for span in RANGE_SPANS}
     examples = checkpoint(
-        history.where("amplitude > 0")
+        history.where(F.col("amplitude") > 0)
         .withColumns(inputs | {"number": F.row_number().over(series)})
         .where(F.col("number") > max(RANGE_SPANS))
         .select("symbol", "date", "amplitude", *inputs)
     )
     earlier, later = _split(examples, split_date)
-    model = _saved(least_squares(earlier, "amplitude", list(inputs)), model_folder).first()
+    model = _saved(least_squares(earlier, "amplitude", list(inputs)), f"{model_folder}/model").first()
     terms = [weight * F.col(name) for weight, name in zip(model.coefficients or (), inputs)]
     predictions = later.withColumn("forecast", sum(terms, F.lit(model.intercept).cast("double")))
 
@@ -57,7 +60,7 @@ def forecast_volatility(history: DataFrame, split_date: date, model_folder: str)
         return F.sqrt(F.avg(F.pow(F.col("amplitude") - F.col(guess), 2)))
 
     errors = predictions.agg(error_of("forecast").alias("forecast_error"), error_of("mean1").alias("repeat_error"))
-    scores = errors.first()
+    scores = _saved(errors, f"{model_folder}/scores").first()
     log.info("amplitude error from %s on: %s forecast, %s repeating the last", split_date, *scores)
     return Backtest(predictions.select("symbol", "date", "amplitude", "forecast"), scores.asDict())
 
@@ -78,7 +81,7 @@ def direction_examples(returns: DataFrame) -> DataFrame:
 
 def score_direction(examples: DataFrame, model_folder: str) -> DataFrame:
     """The examples with the `probability` of label 1 according to a saved model."""
-    scored = LogisticRegressionModel.load(model_folder).transform(_with_features(examples, "inputs"))
+    scored = LogisticRegressionModel.load(f"{model_folder}/model").transform(_with_features(examples, "inputs"))
     return scored.select("symbol", "date", "label", vector_to_array("probability")[1].alias("probability"))
 
 
@@ -86,7 +89,7 @@ def predict_direction(returns: DataFrame, split_date: date, model_folder: str) -
     """Train a logistic regression on the examples before `split_date`, save it, and score the later ones with it.
 
     The score `auc` is the area under their ROC curve. Unless the earlier examples have both labels there is
-    nothing to learn, and every probability is one half.
+    nothing to learn, and the saved model is the constant one half.
     """
     examples, labels = measured_checkpoint(
         direction_examples(returns),
@@ -95,12 +98,13 @@ def predict_direction(returns: DataFrame, split_date: date, model_folder: str) -
     )
     earlier, later = _split(examples, split_date)
     if len(labels.earlier) < 2:
-        log.warning("there are too few examples before %s, so no model was trained", split_date)
-        return Backtest(later.selectExpr("symbol", "date", "label", "0.5D AS probability"), {"auc": None})
-    LogisticRegression(regParam=1e-4, tol=1e-4).fit(_with_features(earlier, "inputs")).save(model_folder)
+        log.warning("there are too few examples before %s, so the model is a constant", split_date)
+        earlier = returns.sparkSession.range(2).toDF("label").withColumn("inputs", F.lit([0.0] * DIRECTION_LAGS))
+    LogisticRegression(regParam=1e-4, tol=1e-4).fit(_with_features(earlier, "inputs")).save(f"{model_folder}/model")
     predictions = score_direction(later, model_folder)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     auc = evaluator.evaluate(predictions) if len(labels.later) == 2 else None
+    returns.sparkSession.range(1).select(F.lit(auc).cast("double").alias("auc")).write.parquet(f"{model_folder}/scores")
     log.info("area under the ROC curve from %s on: %s", split_date, auc)
     return Backtest(predictions, {"auc": auc})
 
@@ -136,12 +140,12 @@ def style_clusters(
         F.lit(scaling.spreads).cast("array<double>").alias("spreads"),
     )
     distance = F.sqrt(sum(F.pow(F.get("point", axis) - F.get("centre", axis), 2) for axis in axes))
-    with_centres = grouped.join(F.broadcast(_saved(centres, model_folder)), "style")
+    with_centres = grouped.join(F.broadcast(_saved(centres, f"{model_folder}/model")), "style")
     return with_centres.select("symbol", *STYLE_TRAITS, "style", distance.alias("distance"))
 
 
 def _style_traits(returns: DataFrame) -> DataFrame:
-    stocks = returns.where("weight > 0").groupBy("symbol")
+    stocks = returns.where(F.col("weight") > 0).groupBy("symbol")
     return stocks.agg(
         F.avg(F.abs("ret")).alias("mean_move"),
         F.avg("turnover").alias("mean_turnover"),

@@ -16,19 +16,19 @@ def daily_returns(history: DataFrame) -> DataFrame:
     """
     return (
         history.withColumn("weight", F.lag("floatmv", 1, 0.0).over(daily_series()))
-        .where("prev_date IS NOT NULL AND close > 0 AND prev_close > 0 AND preclose > 0")
+        .where(F.isnotnull("prev_date") & (F.col("close") > 0) & (F.col("prev_close") > 0) & (F.col("preclose") > 0))
         .withColumn("ret", F.try_divide("close", "preclose") - 1)
     )
 
 
 def weighted_return() -> Column:
     """The aggregate for the value-weighted mean of returns whose weights are positive."""
-    return F.expr("sum(ret * weight) / sum(weight)")
+    return F.sum(F.col("ret") * F.col("weight")) / F.sum("weight")
 
 
 def adjusted_closes(history: DataFrame) -> DataFrame:
     """The bars whose backward-adjusted close `adj_close` is positive."""
-    return history.withColumn("adj_close", _adjusted("close")).where("adj_close > 0")
+    return history.withColumn("adj_close", _adjusted("close")).where(F.col("adj_close") > 0)
 
 
 def return_series(returns: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def period_bars(history: DataFrame, periods: tuple[str, ...] = ("week", "month")
     """Bars per week, month, quarter or year from the backward-adjusted daily bars with a positive close."""
     starts = (F.struct(F.lit(name).alias("period"), F.trunc("date", name).alias("period_start")) for name in periods)
     return (
-        history.where("close > 0")
+        history.where(F.col("close") > 0)
         .withColumns({price: _adjusted(price) for price in PRICES})
         .select("*", F.inline(F.array(*starts)))
         .groupBy("symbol", "period", "period_start")
@@ -58,7 +58,7 @@ def calendar_panel(history: DataFrame, holidays: DataFrame) -> DataFrame:
     carried_days = F.coalesce(F.datediff(F.lead("date").over(daily_series()), "date") - 1, F.lit(0))
     is_filled = F.col("age") > 0
     return (
-        history.where("close > 0")
+        history.where(F.col("close") > 0)
         .withColumn("carried_days", carried_days)
         .withColumn("age", F.explode(F.sequence(F.lit(0), "carried_days")))
         .select(

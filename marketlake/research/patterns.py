@@ -3,6 +3,7 @@
 Every pattern is filed under the nearest of some random directions, its cell (spherical locality-sensitive hashing).
 A stock's latest pattern is compared with every pattern in the cells nearest to it, at true distances. The number of
 cells grows with the root of the number of stocks, which balances the cost of filing against that of comparing.
+Smaller cells put true neighbours into more of them, so the cells searched grow with the root of their number.
 """
 
 from math import ceil, sqrt
@@ -17,8 +18,7 @@ from marketlake.operators.ranking import top_rows
 from marketlake.research.panels import return_series
 from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint
 
-# The cap keeps the directions, which every task receives, under a megabyte. Full cells are split, never cut.
-_MAX_CELLS = 4096
+# Full cells are split, never cut.
 _PATTERNS_PER_TASK = 100_000
 _ASKERS_PER_TASK = 5_000
 _DISTANCES_AT_ONCE = 4_000_000
@@ -29,11 +29,13 @@ def similar_patterns(
 ) -> DataFrame:
     """For each stock, the patterns of other stocks nearest to its latest `length` returns, with their distances.
 
-    More `probes`, the cells searched per stock, find the truly nearest more often. A stock whose cells hold too
-    few patterns is compared with all of them, so it always gets `matches` if that many exist.
+    More `probes`, the least number of cells searched per stock, find the truly nearest more often. A stock whose
+    cells hold too few patterns is compared with all of them, so it always gets `matches` if that many exist.
     """
     series, stocks = counted_checkpoint(return_series(returns).where(F.size("rets") >= length))
-    cells = min(max(ceil(sqrt(probes * stocks)), 1), _MAX_CELLS)
+    # Every task receives the directions. For a hundred million stocks they come to six megabytes.
+    cells = max(ceil(sqrt(probes * stocks)), 1)
+    probes = max(probes, ceil(sqrt(cells)))
     directions = np.random.default_rng(seed).normal(size=(length, cells))
     directions /= np.linalg.norm(directions, axis=0)
 
@@ -44,8 +46,9 @@ def similar_patterns(
 
     @F.arrow_udf("array<int>")
     def nearest_cells(patterns: pa.Array) -> pa.Array:
-        nearest = np.argsort(-_matrix(patterns, length) @ directions, axis=1, kind="stable")[:, :probes]
-        return pa.array(list(nearest), pa.list_(pa.int32()))
+        pieces = np.array_split(_matrix(patterns, length), ceil(len(patterns) * cells / _DISTANCES_AT_ONCE))
+        nearest = [np.argsort(-piece @ directions, axis=1, kind="stable")[:, :probes].copy() for piece in pieces]
+        return pa.array(list(np.concatenate(nearest)), pa.list_(pa.int32()))
 
     latest = F.slice("rets", -length, length)
     filed = checkpoint(

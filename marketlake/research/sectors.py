@@ -1,9 +1,5 @@
 """Sector studies. Members are pre-aggregated in each task, so a sector that holds most stocks is no hot spot."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +12,7 @@ def sector_index(returns: DataFrame, members: DataFrame, base_level: float = 100
     """Per sector and date, its members' value-weighted and plain mean return, and the weighted index level."""
     growth = F.product(F.col("weighted_ret") + 1).over(running(Window.partitionBy("block_code").orderBy("date")))
     return (
-        _member_returns(returns.where("weight > 0"), members)
+        _member_returns(returns.where(F.col("weight") > 0), members)
         .groupBy("block_code", "date")
         .agg(F.count("*").alias("members"), weighted_return().alias("weighted_ret"), F.avg("ret").alias("equal_ret"))
         .withColumn("level", growth * base_level)
@@ -30,7 +26,7 @@ def sector_rotation(returns: DataFrame, membership_history: DataFrame, sectors:
     was_ranked_last_week = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
     return (
         _member_returns(returns, membership_history)
-        .where("valid_from <= date AND (valid_to IS NULL OR valid_to > date)")
+        .where((F.col("valid_from") <= F.col("date")) & (F.isnull("valid_to") | (F.col("valid_to") > F.col("date"))))
         .groupBy("block_code", "date")
         .agg((F.avg("ret") + 1).alias("growth"))
         .groupBy("block_code", F.trunc("date", "week").alias("week_start"))
@@ -44,20 +40,18 @@ def sector_rotation(returns: DataFrame, membership_history: DataFrame, sectors:
 def sector_overlap(members: DataFrame) -> DataFrame:
     """For every two sectors with a common member: their sizes, the shared members, Jaccard index and containment.
 
-    Each batch of stocks multiplies its membership matrix by itself, so pairs are counted without being listed per
-    stock. The length of the sector list bounds both a stock's sectors and that product.
+    The length of the sector list bounds a stock's sectors, and each task counts its pairs before they are shuffled.
     """
     # A sector shares the most with itself, namely all its members.
     sizes = [F.max("shared").over(Window.partitionBy(f"block_{side}")).alias(f"size_{side}") for side in "ab"]
     shared, size_a, size_b = F.col("shared"), F.col("size_a"), F.col("size_b")
     return (
-        members.groupBy("stock_symbol")
-        .agg(F.collect_list("block_code").alias("sectors"))
-        .mapInArrow(_count_shared, "block_a string, block_b string, shared bigint")
+        members.withColumnRenamed("block_code", "block_a")
+        .join(members.withColumnRenamed("block_code", "block_b"), "stock_symbol")
         .groupBy("block_a", "block_b")
-        .agg(F.sum(shared).alias("shared"))
+        .agg(F.count("*").alias("shared"))
         .select("block_a", "block_b", *sizes, "shared")
-        .where("block_a < block_b")
+        .where(F.col("block_a") < F.col("block_b"))
         .withColumns({"jaccard": shared / (size_a + size_b - shared), "containment": shared / F.least(size_a, size_b)})
     )
 
@@ -65,14 +59,3 @@ def sector_overlap(members: DataFrame) -> DataFrame:
 def _member_returns(returns: DataFrame, members: DataFrame) -> DataFrame:
     """Both sides grow with the market, so neither is broadcast. Returns arrive partitioned and sorted by symbol."""
     return returns.join(members.withColumnRenamed("stock_symbol", "symbol").hint("merge"), "symbol")
-
-
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sectors = batch["sectors"].flatten().dictionary_encode()
-        codes = sectors.dictionary
-        membership = np.zeros((len(batch), len(codes)))
-        membership[batch["sectors"].value_parent_indices(), sectors.indices] = 1
-        shared = (membership.T @ membership).astype(np.int64)
-        a, b = shared.nonzero()
-        yield pa.record_batch({"block_a": codes.take(a), "block_b": codes.take(b), "shared": shared[a, b]})

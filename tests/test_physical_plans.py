@@ -41,7 +41,7 @@ def test_a_symbol_lookup_reaches_every_scan(query, name):
     rows = query(name)
     plan = physical_plan(rows.where("symbol = 'sz000001'") if name == "stock_qfq" else rows)
 
-    assert plan.count("EqualTo(symbol,sz000001)") == plan.count("ReadSchema") > 0
+    assert plan.count("EqualTo(symbol,sz000001)") == len(re.findall("ReadSchema.*symbol", plan)) > 0
 
 
 @pytest.mark.parametrize("name", ["running_vwap", "tick_order_flow"])
@@ -49,8 +49,8 @@ def test_a_busy_symbols_day_is_split_into_slices(query, name):
     plan = physical_plan(query(name))
 
     windows = re.findall(r"windowspecdefinition\(([^(]*)", plan)
-    over_trades = [window for window in windows if re.search("(ts|micros)#", window)]
-    assert over_trades and all("slice#" in window for window in over_trades)
+    over_trades = [window for window in windows if re.search("ts#", window)]
+    assert over_trades and all("_range#" in window for window in over_trades)
 
 
 def test_snapshots_are_paired_without_a_shuffle(query):
@@ -69,11 +69,13 @@ def test_boards_are_cut_before_their_shuffle(query):
         "daily_returns",
         "dividend_yield",
         "sector_index",
+        "sector_overlap",
         "suspension_spells",
         "ticks_to_minute_bars",
         "turnover_rank_ic",
         "unexplained_price_jumps",
         "validate_corporate_actions",
+        "walk_forward_backtest",
     ],
 )
 def test_no_python_no_pairing_and_no_single_task(query, name):

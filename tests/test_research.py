@@ -77,6 +77,19 @@ def test_components_converge_on_pure_noise(spark):
     brute_force.check_components(found, returns)
 
 
+@pytest.mark.parametrize(("spread", "shares"), [(0.02, [1, 0, 0]), (0, [0, 0, 0])])
+def test_components_without_variance_complete_the_basis(spark, spread, shares):
+    market = np.random.default_rng(8).normal(0, spread, 50)
+    returns = panel({f"s{n}": market * (n + 1) for n in range(4)})
+
+    found = components.return_components(on_spark(spark, returns)).toArrow().to_pandas()
+
+    loadings = found.pivot(index="symbol", columns="component", values="loading").to_numpy()
+    assert loadings.shape == (4, 3) and loadings.T @ loadings == pytest.approx(np.eye(3))
+    assert (loadings.sum(axis=0) >= 0).all()
+    assert found.groupby("component").variance_share.first().tolist() == pytest.approx(shares)
+
+
 def test_least_squares_recovers_a_plane_and_knows_when_it_is_not_unique(spark):
     points = [(float(n), float(n * n % 7)) for n in range(10)]
     rows = [("plane", 1e6 + x, y, 1 + 2 * x - 3 * y) for x, y in points]
@@ -104,10 +117,20 @@ def test_the_direction_model_learns_a_signal_and_never_looks_ahead(spark, tmp_pa
     scored = real.predictions.toArrow().to_pandas()
     assert real.scores["auc"] == pytest.approx(brute_force.area_under_roc(scored.label, scored.probability), abs=0.01)
     assert real.scores["auc"] > 0.65
+    assert spark.read.parquet(f"{tmp_path}/real/scores").first().asDict() == real.scores
     first_days = (run.predictions.where(f"date = '{split}'").select("symbol", "probability") for run in (real, other))
     assert_rows(*first_days, relative=1e-6)
 
 
+def test_without_both_labels_a_constant_direction_model_is_saved(spark, tmp_path):
+    returns = on_spark(spark, panel({"up": np.full(9, 0.01), "down": np.full(9, -0.01)}))
+
+    models.predict_direction(returns, START, str(tmp_path))
+
+    scored = models.score_direction(models.direction_examples(returns), str(tmp_path))
+    assert_rows(scored.select("probability"), [(0.5,)] * 8)
+
+
 def test_the_volatility_forecast_beats_repeating_the_last_range(spark, tmp_path):
     random = np.random.default_rng(6)
     ranges = panel({f"s{n}": (n + 1) * random.uniform(0.5, 1.5, 100) for n in range(10)})
@@ -117,7 +140,8 @@ def test_the_volatility_forecast_beats_repeating_the_last_range(spark, tmp_path)
     untrained = models.forecast_volatility(history, START, str(tmp_path / "untrained"))
 
     assert fitted.scores["forecast_error"] < 0.8 * fitted.scores["repeat_error"]
-    assert spark.read.parquet(str(tmp_path / "fitted")).first().rows == 10 * 50
+    assert spark.read.parquet(f"{tmp_path}/fitted/model").first().rows == 10 * 50
+    assert spark.read.parquet(f"{tmp_path}/fitted/scores").first().asDict() == fitted.scores
     assert untrained.predictions.where("forecast IS NULL").count() == 10 * 80
 
 
