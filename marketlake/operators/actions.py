@@ -33,12 +33,12 @@ RECORD = ("symbol", "date", "category", *NUMBERS)
 
 def is_distribution() -> Column:
     """Whether an action pays cash, or issues bonus shares or rights."""
-    return F.expr("category = 1")
+    return F.col("category") == 1
 
 
 def is_split() -> Column:
     """Whether an action splits or consolidates shares by a usable ratio."""
-    return F.expr("category = 11 AND c3 > 0")
+    return (F.col("category") == 11) & (F.col("c3") > 0)
 
 
 def is_price_action() -> Column:
@@ -48,7 +48,7 @@ def is_price_action() -> Column:
 
 def is_share_event() -> Column:
     """Whether an action gives the share capital before and after it."""
-    return F.expr("category IN (2, 3, 5, 7, 8, 9, 10)")
+    return F.col("category").isin(2, 3, 5, 7, 8, 9, 10)
 
 
 def label_actions(actions: DataFrame) -> DataFrame:
@@ -68,19 +68,22 @@ def action_days(actions: DataFrame) -> DataFrame:
     Share events give (float, total) pairs: `shares` after the day's last event, `shares_before` its first, and
     `first_shares` after the first one that leaves any floating. The day's records are ordered by seq.
     """
-    kinds = {"is_distribution": is_distribution(), "is_split": is_split(), "is_share_event": is_share_event()}
+    paid, seq = is_distribution(), F.col("seq")
+    share_seq = F.when(is_share_event(), seq)
+    before = F.struct(F.col("c1").alias("float"), F.col("c2").alias("total"))
+    after = F.struct(F.col("c3").alias("float"), F.col("c4").alias("total"))
     day = F.struct(
-        F.expr("count_if(is_distribution OR is_split) AS actions"),
-        F.expr("sum(c1) FILTER (WHERE is_distribution) AS cash"),
-        F.expr("sum(c3) FILTER (WHERE is_distribution) AS bonus"),
-        F.expr("sum(c4) FILTER (WHERE is_distribution) AS rights"),
-        F.expr("max_by(c2, seq) FILTER (WHERE is_distribution AND c2 > 0) AS rights_price"),
-        F.product(F.expr("IF(is_split, c3, NULL)")).alias("split"),
-        F.expr("max_by((c3 AS float, c4 AS total), seq) FILTER (WHERE is_share_event) AS shares"),
-        F.expr("min_by((c1 AS float, c2 AS total), seq) FILTER (WHERE is_share_event) AS shares_before"),
-        F.expr("min_by((c3 AS float, c4 AS total), seq) FILTER (WHERE is_share_event AND c3 > 0) AS first_shares"),
+        F.count_if(is_price_action()).alias("actions"),
+        F.sum(F.when(paid, F.col("c1"))).alias("cash"),
+        F.sum(F.when(paid, F.col("c3"))).alias("bonus"),
+        F.sum(F.when(paid, F.col("c4"))).alias("rights"),
+        F.max_by("c2", F.when(paid & (F.col("c2") > 0), seq)).alias("rights_price"),
+        F.product(F.when(is_split(), F.col("c3"))).alias("split"),
+        F.max_by(after, share_seq).alias("shares"),
+        F.min_by(before, share_seq).alias("shares_before"),
+        F.min_by(after, F.when(F.col("c3") > 0, share_seq)).alias("first_shares"),
     )
-    relevant = actions.withColumns(kinds).where("is_distribution OR is_split OR is_share_event")
+    relevant = actions.where(is_price_action() | is_share_event())
     return relevant.groupBy("symbol", "date").agg(day.alias("day"))
 
 

@@ -14,26 +14,6 @@ from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
 from marketlake.functions.windows import daily_series, running
 from marketlake.operators.actions import action_days
 
-# The value of ten shares, less the cash paid out and plus that paid in, over the shares they have become.
-_PRECLOSE = """CASE WHEN actions = 0 OR 10 + rights + bonus = 0 THEN prev_close
-                    ELSE try_divide(((prev_close * 10 - cash) + rights * rights_price) / (10 + rights + bonus), split)
-               END"""
-
-# What a bar multiplies the factor by. A ratio within 1e-9 of 1 is arithmetic noise.
-_FACTOR_STEP = """CASE WHEN prev_date IS NULL THEN coalesce(opening_factor, 1)
-                       WHEN preclose = 0 THEN 1
-                       WHEN abs(prev_close / preclose - 1) < 1e-9 THEN 1
-                       ELSE prev_close / preclose
-                  END"""
-
-# Share capital is that of the latest event. Before the first event it is backfilled from later ones.
-_CAPITAL = "coalesce(shares, IF(shares_before.float > 0, shares_before, first_shares), (0D AS float, 0D AS total))"
-_CAPITAL_SOURCE = """CASE WHEN shares IS NOT NULL THEN 'event'
-                          WHEN shares_before.float > 0 THEN 'before'
-                          WHEN first_shares IS NOT NULL THEN 'after'
-                          ELSE 'none'
-                     END"""
-
 # Each metric's formula and its decimals. A metric whose basis is not positive is unknown, and stored as 0.
 _METRICS = {
     "change_pct": ("IF(preclose > 0, (close - preclose) / preclose * 100, 0)", 2),
@@ -74,7 +54,7 @@ def continue_history(derived: DataFrame, new_bars: DataFrame, actions: DataFrame
         F.max_by("hfq_factor", "date").alias("opening_factor"),
     )
     bars = new_bars.withColumn("is_new", F.lit(True)).unionByName(last_bars, allowMissingColumns=True)
-    return _derive(bars, actions, ADJUSTED_CLASSES).where("is_new").drop("is_new")
+    return _derive(bars, actions, ADJUSTED_CLASSES).where(F.col("is_new")).drop("is_new")
 
 
 def _derive(bars: DataFrame, actions: DataFrame, classes: Iterable[str]) -> DataFrame:
@@ -82,7 +62,7 @@ def _derive(bars: DataFrame, actions: DataFrame, classes: Iterable[str]) -> Data
     return (
         _timeline(bars.where(wanted), action_days(actions.where(wanted)))
         .transform(_merge_onto_bars)
-        .withColumn("preclose", F.expr(_PRECLOSE))
+        .withColumn("preclose", _preclose())
         .transform(_carry_forward)
         .withColumns({name: rounded(formula, digits) for name, (formula, digits) in _METRICS.items()})
     )
@@ -95,12 +75,14 @@ def _timeline(bars: DataFrame, days: DataFrame) -> DataFrame:
     """
     backwards = Window.partitionBy("symbol").orderBy(F.desc("event_date"), F.desc("is_bar"))
     from_newest = running(backwards)
+    bar_date = F.when(F.col("is_bar"), F.col("event_date"))
     neighbours = {
-        "date": F.expr("last(IF(is_bar, event_date, NULL)) IGNORE NULLS").over(from_newest),
+        "date": F.last(bar_date, ignorenulls=True).over(from_newest),
+        # The Python function `lead` cannot skip nulls.
         "prev_date": F.expr("lead(IF(is_bar, event_date, NULL)) IGNORE NULLS").over(backwards),
         "prev_close": F.expr("lead(close) IGNORE NULLS").over(backwards),
-        "shares_before": F.expr("last(day.shares_before) IGNORE NULLS").over(from_newest),
-        "first_shares": F.expr("last(day.first_shares) IGNORE NULLS").over(from_newest),
+        "shares_before": F.last("day.shares_before", ignorenulls=True).over(from_newest),
+        "first_shares": F.last("day.first_shares", ignorenulls=True).over(from_newest),
     }
     events = bars.unionByName(days, allowMissingColumns=True).withColumnRenamed("date", "event_date")
     return events.withColumn("is_bar", F.isnull("day.actions")).withColumns(neighbours)
@@ -123,15 +105,38 @@ def _merge_onto_bars(timeline: DataFrame) -> DataFrame:
         "split": merged(F.product("day.split"), default=1),
         "shares": F.last("day.shares", ignorenulls=True).over(landed),
     }
-    return timeline.withColumns(merges).where("is_bar").drop("day", "event_date", "is_bar")
+    return timeline.withColumns(merges).where(F.col("is_bar")).drop("day", "event_date", "is_bar")
+
+
+def _preclose() -> Column:
+    """The value of ten shares, less the cash paid out and plus that paid in, over the shares they have become."""
+    value = (F.col("prev_close") * 10 - F.col("cash")) + F.col("rights") * F.col("rights_price")
+    shares = 10 + F.col("rights") + F.col("bonus")
+    is_unchanged = (F.col("actions") == 0) | (shares == 0)
+    return F.when(is_unchanged, F.col("prev_close")).otherwise(F.try_divide(value / shares, "split"))
 
 
 def _carry_forward(bars: DataFrame) -> DataFrame:
     """Add what builds up along a symbol's bars: the running product of the factor, and the share capital in force."""
-    so_far, capital = running(daily_series()), F.expr(_CAPITAL)
-    carried = {
-        "hfq_factor": F.product(F.expr(_FACTOR_STEP)).over(so_far),
-        "shares": F.last("shares", ignorenulls=True).over(so_far),
-    }
-    in_force = {"float_shares": capital["float"], "total_shares": capital["total"], "source": F.expr(_CAPITAL_SOURCE)}
+    so_far, ratio = running(daily_series()), F.col("prev_close") / F.col("preclose")
+    # A ratio within 1e-9 of 1 is arithmetic noise.
+    step = (
+        F.when(F.isnull("prev_date"), F.coalesce("opening_factor", F.lit(1)))
+        .when(F.col("preclose") == 0, 1)
+        .when(F.abs(ratio - 1) < 1e-9, 1)
+        .otherwise(ratio)
+    )
+    carried = {"hfq_factor": F.product(step).over(so_far), "shares": F.last("shares", ignorenulls=True).over(so_far)}
+
+    # Share capital is that of the latest event. Before the first event it is backfilled from later ones.
+    has_opening = F.col("shares_before.float") > 0
+    unknown = F.struct(F.lit(0.0).alias("float"), F.lit(0.0).alias("total"))
+    capital = F.coalesce("shares", F.when(has_opening, F.col("shares_before")), "first_shares", unknown)
+    source = (
+        F.when(F.isnotnull("shares"), "event")
+        .when(has_opening, "before")
+        .when(F.isnotnull("first_shares"), "after")
+        .otherwise("none")
+    )
+    in_force = {"float_shares": capital["float"], "total_shares": capital["total"], "source": source}
     return bars.withColumns(carried).withColumns(in_force).drop(*_WORKING_COLUMNS)

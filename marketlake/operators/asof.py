@@ -21,6 +21,6 @@ def asof_join(rows: DataFrame, events: DataFrame, direction: Literal["backward",
         rows.unionByName(events.select("symbol", "date", F.struct(*values).alias("_event")), allowMissingColumns=True)
         .withColumn("_is_row", F.isnull("_event"))
         .withColumn("_match", F.last("_event", ignorenulls=True).over(running(events_first)))
-        .where("_is_row")
+        .where(F.col("_is_row"))
         .select(*rows.columns, "_match.*")
     )

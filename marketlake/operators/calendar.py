@@ -27,7 +27,7 @@ def with_day_kinds(rows: DataFrame, holidays: DataFrame, day: str = "date") -> D
 
 def on_trading_days(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """The rows whose `date` is a trading day."""
-    return with_day_kinds(rows, holidays).where("is_trading_day").select(rows.columns)
+    return with_day_kinds(rows, holidays).where(F.col("is_trading_day")).select(rows.columns)
 
 
 def with_last_trading_day(days: DataFrame, holidays: DataFrame, day: str = "date") -> DataFrame:
@@ -108,7 +108,7 @@ def suspension_spells(bars: DataFrame, holidays: DataFrame) -> DataFrame:
         with_day_kinds(bars.select("symbol", "date").distinct(), holidays)
         # A bar on a closed day ends no run, but it can still be where the symbol's history starts or ends.
         .withColumn("bounds_run", F.col("is_trading_day") | previous_date.isNull() | next_date.isNull())
-        .where("bounds_run")
+        .where(F.col("bounds_run"))
         .select("symbol", F.col("date").alias("after"), next_date.alias("before"))
         .withColumn("date", F.explode(days_from(F.date_add("after", 1), F.date_sub("before", 1))))
     )

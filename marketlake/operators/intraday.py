@@ -70,7 +70,7 @@ def volume_profile(bars: DataFrame) -> DataFrame:
     day = Window.partitionBy("symbol", "date").orderBy("datetime")
     share, opens_day = F.col("volume") / F.sum("volume").over(whole(day)), F.row_number().over(day) == 1
     traded = (
-        session_bars(bars.where("volume > 0"))
+        session_bars(bars.where(F.col("volume") > 0))
         .withColumns({"share": share, "opens_day": opens_day})
         .groupBy("symbol", "minute_of_day")
         .agg(F.sum("share").alias("share"), F.count_if("opens_day").alias("days"))
@@ -93,7 +93,7 @@ def realized_volatility(bars: DataFrame) -> DataFrame:
     move = F.col("move")
     fall = F.least(move, F.lit(0.0))
     return (
-        bars.where("close > 0")
+        bars.where(F.col("close") > 0)
         .withColumn("date", F.to_date("datetime"))
         .withColumn("move", F.ln(F.col("close") / previous_close))
         .where(move.isNotNull())

@@ -18,20 +18,18 @@ from marketlake.operators.intraday import session_bars
 from marketlake.operators.trades import is_valid_tick
 from marketlake.schemas import DAILY_BARS, PRICES, TICKS
 
-# What can be wrong with the rows stored for one symbol and date, and what can be wrong with their final bar.
-ROW_RULES = {"copies": "stored_rows > versions", "versions": "versions > 1"}
-BAR_RULES = {
-    "price": "least(open, high, low, close) <= 0",
-    "range": "high < greatest(open, low, close) OR low > least(open, high, close)",
-    "no_volume": "volume <= 0",
-    "amount": "volume > 0 AND try_divide(amount, volume) NOT BETWEEN low / 2 AND high * 2",
-    "closed_day": "NOT is_trading_day",
-}
-
 
 def check_daily_bars(bars: DataFrame, holidays: DataFrame) -> DataFrame:
     """Each final bar with its `stored_rows` and the rules that they and it break, in `row_rules` and `bar_rules`."""
-    row_rules, bar_rules = ({name: F.expr(test) for name, test in rules.items()} for rules in (ROW_RULES, BAR_RULES))
+    volume, high, low = F.col("volume"), F.col("high"), F.col("low")
+    row_rules = {"copies": F.col("stored_rows") > F.col("versions"), "versions": F.col("versions") > 1}
+    bar_rules = {
+        "price": F.least(*PRICES) <= 0,
+        "range": (high < F.greatest(*PRICES)) | (low > F.least(*PRICES)),
+        "no_volume": volume <= 0,
+        "amount": (volume > 0) & ~F.try_divide("amount", volume).between(low / 2, high * 2),
+        "closed_day": ~F.col("is_trading_day"),
+    }
     final = (
         bars.groupBy(DAILY_BARS.columns)
         .agg(F.count("*").alias("copies"))
@@ -62,9 +60,9 @@ def check_actions(actions: DataFrame, bars: DataFrame, holidays: DataFrame) -> D
         "impossible_price": price_action & F.col("is_impossible"),
     }
     records = actions.groupBy(*RECORD).agg(F.min("seq").alias("seq"), F.count("*").alias("records"))
-    outcomes = derive_history(final_bars(bars), actions).selectExpr(
-        "symbol", "date", "10 + rights + bonus <= 0 OR (prev_close > 0 AND preclose <= 0) AS is_impossible"
-    )
+    no_shares = 10 + F.col("rights") + F.col("bonus") <= 0
+    is_impossible = no_shares | (F.col("prev_close") > 0) & (F.col("preclose") <= 0)
+    outcomes = derive_history(final_bars(bars), actions).select("symbol", "date", is_impossible.alias("is_impossible"))
     return (
         with_day_kinds(records, holidays)
         .join(asof_join(records.select("symbol", "date").distinct(), outcomes, "forward"), ["symbol", "date"])

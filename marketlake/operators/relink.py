@@ -26,9 +26,11 @@ def find_code_changes(bars: DataFrame, listed_names: DataFrame, max_gap_days: in
     return (
         _starts_and_ends(bars, listed_names)
         .withColumn("old", F.lag(F.struct("symbol", "pulled_on", "date", "ends")).over(same_name))
-        .where("old.ends AND NOT ends AND old.symbol != symbol AND old.pulled_on < pulled_on")
+        .where(F.col("old.ends") & ~F.col("ends") & (F.col("old.symbol") != F.col("symbol")))
+        .where(F.col("old.pulled_on") < F.col("pulled_on"))
         .where(F.datediff("date", "old.date") <= max_gap_days)
-        .selectExpr("old.symbol AS old_symbol", "symbol AS new_symbol", "old.date AS last_date", "date AS first_date")
+        .select("old.symbol", "symbol", "old.date", "date")
+        .toDF("old_symbol", "new_symbol", "last_date", "first_date")
     )
 
 
@@ -53,7 +55,7 @@ def relinked_history(bars: DataFrame, actions: DataFrame, changes: DataFrame) ->
     relinked = under_current_symbol(actions)
     newest_codes = relinked.groupBy("symbol", "date").agg(F.max("last_date").alias("last_date"))
     kept_actions = relinked.join(newest_codes, ["symbol", "date", "last_date"], "left_semi")
-    kept_bars = under_current_symbol(bars).where("date <= last_date")
+    kept_bars = under_current_symbol(bars).where(F.col("date") <= F.col("last_date"))
     hfq_close = F.col("close") * F.col("hfq_factor")
     return (
         with_latest_factor(derive_history(kept_bars, kept_actions))

@@ -17,12 +17,12 @@ SUMMARY_SCHEMA = (
 
 def is_valid_tick() -> Column:
     """Whether a tick reports a real trade."""
-    return F.expr("price > 0 AND volume > 0")
+    return (F.col("price") > 0) & (F.col("volume") > 0)
 
 
 def trade_value() -> Column:
     """The money that a trade moved."""
-    return F.expr("price * volume")
+    return F.col("price") * F.col("volume")
 
 
 def valid_trades(ticks: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ def validate_daily_bars(store: Store, bars: DataFrame, holidays: DataFrame) -> D
     Repeated rows are reported but do not put their final bar in quarantine.
     """
     checked = checkpoint(check_daily_bars(bars, holidays))
+    is_clean = F.size("bar_rules") == 0
     store.commit(
-        store.replacing(CLEAN_BARS, checked.where("size(bar_rules) = 0")),
-        store.replacing(QUARANTINED_BARS, checked.where("size(bar_rules) > 0").withColumnRenamed("bar_rules", "rules")),
+        store.replacing(CLEAN_BARS, checked.where(is_clean)),
+        store.replacing(QUARANTINED_BARS, checked.where(~is_clean).withColumnRenamed("bar_rules", "rules")),
     )
     return checked.select("symbol", "date", F.explode(F.concat("row_rules", "bar_rules")).alias("rule"), "stored_rows")
