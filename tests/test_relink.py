@@ -1,8 +1,9 @@
 """Finding changes of code, and adjusting prices across them."""
 
 from marketlake.operators.relink import find_code_changes, relinked_history
-from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS
-from tests.support import action, assert_rows, bar, day, frame
+from marketlake.queries.adjustment import relink_changed_symbols
+from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, SYMBOL_LISTING
+from tests.support import action, assert_rows, bar, day, frame, land
 
 CHANGES = [
     ("bj430001", "bj830001", day("2025-01-20"), day("2025-02-10")),
@@ -49,3 +50,18 @@ def test_prices_run_on_along_a_chain_of_changes_and_repeated_actions_count_once(
 
     expected = [("bj920001", row[0], 40.0, 10.0) for row in bars]
     assert_rows(history.select("symbol", "traded_as", "hfq_close", "qfq_close"), expected)
+
+
+def test_a_landed_change_of_code_is_found_and_bridged(spark, tmp_path):
+    pulls = [("430001", "2025-01-06"), ("920001", "2025-02-03")]
+    land(tmp_path, SYMBOL_LISTING, [(2, code, "甲公司".encode("gbk"), day(when)) for code, when in pulls])
+    land(tmp_path, DAILY_BARS, [bar("bj430001", "2025-01-17", 20.0), bar("bj920001", "2025-01-20", 11.0)])
+    land(tmp_path, CORPORATE_ACTIONS, [action(0, 11, "bj430001", "2025-01-20", c3=2)])
+
+    assert_rows(
+        relink_changed_symbols(spark, str(tmp_path)),
+        [
+            ("bj920001", day("2025-01-17"), "bj430001", 20, 20, 1, 20, 10),
+            ("bj920001", day("2025-01-20"), "bj920001", 11, 10, 2, 22, 11),
+        ],
+    )
