@@ -36,6 +36,10 @@ def build(folder: Path) -> None:
         schemas.BAR_FILES: _bar_files().items(),
         schemas.CSV_FILES: _csv_files().items(),
         schemas.ARCHIVES: [*_day_archives(), *_action_archives(actions)],
+        schemas.TICK_ARCHIVES: _tick_archives(),
+        schemas.RECODED_BARS: [bar("sh510001", "2025-05-08", 2.0), bar("sz159001", "2025-05-09", 1.0)],
+        schemas.RECODED_ACTIONS: [(1, 11, "sh510001", day("2025-05-09"), 0.0, 0.0, 2.0, 0.0)],
+        schemas.RECODED_LISTING: [(1, "510001", b"moved", PULLS[0]), (0, "159001", b"moved", PULLS[1])],
         schemas.ACTION_CIPHER: [("actions", vendor.CIPHER)],
         schemas.SYMBOL_LISTING: _symbol_listing(random),
         schemas.SECTOR_LISTING: _sector_listing(),
@@ -232,6 +236,28 @@ def _action_archives(actions: list[tuple]) -> Iterator[tuple]:
     yield from ((path, time("2025-08-14 18:00"), content) for path, content in contents.items())
 
 
+def _tick_archives() -> list[tuple]:
+    def block(code: str, *records: tuple) -> bytes:
+        return struct.pack("<6s2xI", code.encode(), len(records)) + b"".join(struct.pack("<q3I", *r) for r in records)
+
+    opening = 570 * 60_000
+    first = [(1, opening, 1000, 100), (-2, opening + 1, 1001, 2**32 - 1), (3, 86_400_000, 1000, 5), (4, 0, 0, 7)]
+    members = {
+        "sh.tic": block("600000", *first) + block("") + block("60000x", first[0]) + block("510300", first[0]),
+        "sz.tic": block("000001", (5, opening, 900, 1), (6, opening, 900, 2))[:-1],
+        "inner/bj.tic": block("430047", first[0]),
+    }
+    revised = vendor.zipped({"sh.tic": block("510300", (1, opening + 60_000, 1002, 300))})
+    contents = {
+        "20250811tic.zip": vendor.zipped(members),
+        "retry/20250811tic.zip": revised,
+        "20030811tic.zip": revised,
+        "20250231tic.zip": revised,
+        "20250812tic.zip": b"no zip",
+    }
+    return [(path, time(f"2025-08-12 1{n}:00"), content) for n, (path, content) in enumerate(contents.items())]
+
+
 def _market_and_code(symbol: str) -> tuple[int, str]:
     return {"sz": 0, "sh": 1, "bj": 2}.get(symbol[:2], 7), symbol[2:]
 

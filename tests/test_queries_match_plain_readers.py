@@ -1,5 +1,6 @@
 """The queries over binary files, which SQL cannot state, agree with a record-by-record reading of the same files."""
 
+import re
 import struct
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -17,8 +18,10 @@ from marketlake.schemas import (
     DAILY_BARS,
     HOLIDAYS,
     MINUTE_BARS,
+    RECODED_BARS,
     SECTOR_LISTING,
     SYMBOL_LISTING,
+    TICK_ARCHIVES,
 )
 from tests import plain
 from tests.support import assert_rows, by_sql, land, landed, tuples
@@ -86,10 +89,20 @@ def test_snapshot_bars(result, archives):
     assert_rows(result("snapshot_bars"), plain.snapshot_bars(archives).values(), 0, 0)
 
 
-def test_snapshots_with_bars_are_paired(result, archives):
-    paired = {(row[0], row[1][:2], row[2]) for row in tuples(result("pair_snapshots")) if row[5] == "paired"}
+def test_pair_snapshots(result, archives):
+    expected = []
+    for path, _, content in archives:
+        members = plain.archive_date(path) and plain.unzip(content) or {}
+        for name in {member[:8] for member in members if re.fullmatch(r"(sh|sz|bj)[0-9]{6}\.(cod|md1)", member)}:
+            index, quotes, year = members.get(f"{name}.cod"), members.get(f"{name}.md1"), int(name[2:4])
+            faults = {"no_index": index is None, "bad_length": len(index or b"") % 150, "no_quotes": quotes is None}
+            status = next((fault for fault, applies in faults.items() if applies), "paired")
+            counts = (len(data or b"") // size for data, size in ((index, 150), (quotes, 512)))
+            if when := plain.rolled(year + (2000 if year <= 80 else 1900), int(name[4:])):
+                expected.append((path, name, when, *counts, status))
 
-    assert {(bar[8], bar[0][:2], bar[7]) for bar in plain.snapshot_bars(archives).values()} <= paired
+    assert_rows(result("pair_snapshots"), expected)
+    assert len({row[-1] for row in expected}) > 1
 
 
 def test_unpack_archives(result, archives):
@@ -230,10 +243,87 @@ def test_convert_tick_archives_accounts_for_every_minute(result, landing):
     for bar in by_sql(landing, "ticks_to_minute_bars").to_pylist():
         months[bar["symbol"], bar["datetime"].date().replace(day=1)].append(bar["volume"])
 
-    files = result("convert_tick_archives").to_pylist()
+    assert_covers(result("convert_tick_archives"), months)
+
+
+def test_convert_zipped_ticks_accounts_for_every_minute(result, landing):
+    ticks = {}
+    for path, _, content in sorted(landed(landing, TICK_ARCHIVES), key=lambda archive: (archive[1], archive[0])):
+        when = path.endswith("tic.zip") and plain.archive_date(path.removesuffix("tic.zip") + "day.zip")
+        for market in ("sh", "sz", "bj") if when else ():
+            rest = (plain.unzip(content) or {}).get(f"{market}.tic", b"")
+            while len(rest) >= 12:
+                code, size = rest[:6], 20 * min(int.from_bytes(rest[8:12], "little"), (len(rest) - 12) // 20)
+                for seq, *values in struct.iter_unpack("<q3I", rest[12 : 12 + size]) if code.isdigit() else ():
+                    ticks[market + code.decode(), when, seq] = values
+                rest = rest[12 + 20 * int.from_bytes(rest[8:12], "little") :]
+    minutes, months = Counter(), defaultdict(list)
+    for (symbol, when, _), (millis, price, volume) in ticks.items():
+        if price and volume and millis < 86_400_000:
+            minutes[symbol, when, millis // 60_000] += volume
+    for (symbol, when, _), volume in minutes.items():
+        months[symbol, when.replace(day=1)].append(volume)
+
+    assert_covers(result("convert_zipped_ticks"), months)
+
+
+def assert_covers(files, volumes_by_month: dict[tuple, list[int]]) -> None:
+    covered = [
+        (file["symbol"], file["month"], file["records"] + file["unfit"], file["volume"] + file["unfit_volume"])
+        for file in files.to_pylist()
+    ]
+    assert_rows(covered, [(*month, len(volumes), sum(volumes)) for month, volumes in volumes_by_month.items()])
+
+
+def test_relinking_recoded_symbols_keeps_every_bar_and_joins_histories(result, landing, stored):
+    rows = result("relink_recoded_symbols").to_pylist()
+
+    bars = plain.final([*stored.values(), *landed(landing, RECODED_BARS)])
+    adjusted = [(*key, bar[4]) for key, bar in bars.items() if plain.class_of(key[0]) in ("stock", "etf")]
+    assert_rows([(row["traded_as"], row["date"], row["close"]) for row in rows], adjusted)
+    assert len({(row["symbol"], row["date"]) for row in rows}) == len(rows)
+    assert any(row["symbol"] != row["traded_as"] for row in rows)
+
+
+def test_tradable_universe(result, landing, stored):
+    lists, histories, closed = defaultdict(lambda: defaultdict(set)), defaultdict(list), set(landed(landing, HOLIDAYS))
+    for market, code, name, pull in landed(landing, SYMBOL_LISTING):
+        lists[pull][{0: "sz", 1: "sh", 2: "bj"}.get(market, "??") + code].add(plain.clean_name(name) or "")
+    for (symbol, _), bar in sorted(stored.items()):
+        histories[symbol].append(bar)
+    days = (min(lists) + timedelta(n) for n in range((max(when for _, when in stored) - min(lists)).days + 1))
+    expected = []
+    for when in (when for when in days if when.weekday() < 5 and (when,) not in closed):
+        for symbol, names in lists[max(pull for pull in lists if pull <= when)].items():
+            amounts, today = [bar[5] for bar in histories[symbol] if bar[7] < when], stored.get((symbol, when))
+            statuses = {
+                "warned": any(name.startswith(("ST", "*ST")) for name in names),
+                "untraded": not (today and today[4] > 0 and today[6] > 0),
+                "new": len(amounts) < 60,
+                "tradable": True,
+            }
+            mean = sum(amounts[-20:]) / len(amounts[-20:]) if amounts else None
+            status = next(status for status, applies in statuses.items() if applies)
+            if plain.class_of(symbol) == "stock":
+                expected.append((when, symbol, min(names - {""}, default=None), len(amounts), mean, status))
+
+    assert_rows(result("tradable_universe"), expected)
+
+
+def test_serve_other_sessions(result, landing, archives, stored, edition, tmp_path):
+    land(tmp_path, DAILY_BARS, [*stored.values(), *plain.new_days(stored, archives)])
+    land(tmp_path, CORPORATE_ACTIONS, edition)
+    histories = defaultdict(list)
+    for stage, folder in (("before", landing), ("after", str(tmp_path))):
+        for view in (f"{name}_{adjustment}" for name in ("stock", "etf") for adjustment in ("bfq", "hfq", "qfq")):
+            for row in by_sql(folder, view).sort_by("date").to_pylist():
+                histories[stage, f"v_{view}", row["symbol"]].append(row)
+    expected = [
+        (*key, len(rows), rows[-1]["date"], rows[0]["close"], rows[-1]["close"], rows[-1]["floatmv"])
+        for key, rows in histories.items()
+    ]
 
-    covered = [(file["symbol"], file["month"], file["records"] + file["unfit"], file["volume"]) for file in files]
-    assert_rows(covered, [(*month, len(volumes), sum(volumes)) for month, volumes in months.items()])
+    assert_rows(result("serve_other_sessions"), expected, 0, 0)
 
 
 def test_relinking_changes_nothing_where_no_code_changed(result, landing):
