@@ -5,17 +5,17 @@ DeBlasio, Pandey and Kingsford, 2019) labels each shingle with how often it has
 the least hashes, and keeps them in the order of the text. Two texts then share a signature only if they share those
 shingles in the same order, which follows their edit similarity.
 
-Texts that share a signature are in one *bucket*. They are linked if one becomes the other by editing at most a
-fifth of the longer one's words, and classes are the connected components of the links. A bucket may hold a third of
-the corpus, so its pairs are never listed:
-
-1. Exact copies collapse to one text.
-2. Each text is aligned with one earlier text, the first member of most of its buckets. That joins nearly all members
-   of a group of near copies, for one alignment each.
-3. Buckets that still hold several classes are searched exhaustively, in tiles of bounded size. Members of a bucket's
+Texts that share a signature are in one *bucket*. Two texts are linked if aligning their sequences of shingles takes
+edits to at most a fifth of the longer one, and classes are the connected components of the links. A bucket may hold a
+third of the corpus, so its pairs are never listed:
+
+1. Exact copies collapse to one text, and buckets with the same first member merge into one *group*.
+2. Each text is aligned with one earlier text, the first member of most of its buckets. That joins most near copies
+   of a text, for one alignment each.
+3. Groups that still hold several classes are searched exhaustively, in tiles of bounded size. Members of a group's
    largest class need not meet each other, and texts already connected are not aligned.
 
-The classes are therefore the same as if every pair in every bucket had been aligned.
+Any two similar texts that share a bucket therefore end up in one class.
 """
 
 from collections.abc import Iterator
@@ -44,10 +44,10 @@ from marketlake.runtime import checkpoint
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Texts that have a share s of their shingles in common, in the same order, meet with probability 1 - (1 - s^4)^24.
-# That is 99.9997 percent at 0.8, and 96 percent at 0.6.
+# Texts whose shingles have the Jaccard index j, in the same order, share a bucket with probability 1 - (1 - j^4)^32.
+# At a similarity of 0.8, j is at least 2/3 and that is 99.9 percent. At 0.85 one pair in 60,000 is missed.
 SAMPLED_SHINGLES = 4
-SIGNATURES = 24
+SIGNATURES = 32
 TILE_TEXTS = 1024
 
 _SLICE_BYTES = 1 << 18
@@ -69,11 +69,11 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per row of `docs` (`doc_id`, `text`): `doc_id`, and `class_id`, the least id of its class.
 
-    Words are separated by white space and compared in lower case. The similarity of two texts is one minus their
-    edit distance in words divided by the longer one's words. A text shorter than a shingle is one shingle, and all
-    null, empty and blank texts form one class. Rows without an id take no part and get a null class. Repeated rows
-    get the same class, as do different texts whose least id is the same. Other columns are ignored, and no rows
-    give no rows.
+    Words are separated by white space and compared in lower case. The similarity of two texts is one minus the edit
+    distance between their sequences of shingles, divided by the longer one's length. A text shorter than a shingle is
+    one shingle, and all null, empty and blank texts form one class. Rows without an id take no part and get a null
+    class. Repeated rows get the same class, as do different texts whose least id is the same. Other columns are
+    ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -93,18 +93,19 @@ def near_duplicate_classes(
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     shared = shared.where(F.col("first") < F.col("last")).drop("last")
-    members = checkpoint(members.join(shared, "bucket"))
+    members = checkpoint(members.join(shared, "bucket").groupBy("first", "node").agg(F.count("*").alias("buckets")))
     texts = docs.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi")
     texts = checkpoint(texts)
 
-    votes = members.where(F.col("first") < F.col("node")).groupBy("node", "first").count()
-    likeliest = votes.groupBy("node").agg(F.min_by("first", F.struct(-F.col("count"), "first")).alias("first"))
+    later = members.where(F.col("first") < F.col("node"))
+    likeliest = later.groupBy("node").agg(F.min_by("first", F.struct(-F.col("buckets"), "first")).alias("first"))
     pairs = likeliest.select(F.col("node").alias("tile"), F.explode(F.array("first", "node")).alias("node"))
-    first_links = _verified_links(pairs.withColumn("label", F.col("node")), texts, similarity)
+    first_links = _verified_links(pairs.withColumn("label", F.col("node")), texts, similarity, shingle_words)
     roots = follow_to_roots(first_links.select(F.col("b").alias("node"), F.col("a").alias("parent")))
 
-    labelled = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("parent", "node").alias("label"))
-    merged = connected_components(_verified_links(_tiles_of_mixed_buckets(labelled, tile_texts), texts, similarity))
+    labelled = members.join(roots, "node", "left").select("first", "node", F.coalesce("parent", "node").alias("label"))
+    tiles = _tiles_of_mixed_groups(labelled, tile_texts)
+    merged = connected_components(_verified_links(tiles, texts, similarity, shingle_words))
 
     classes = (
         nodes.join(roots, "node", "left")
@@ -118,15 +119,7 @@ def near_duplicate_classes(
 
 def order_minhash(texts: pa.Array, shingle_words: int, sampled: int, signatures: int) -> np.ndarray:
     """One row of signatures per text. Each hashes the `sampled` least shingles under one hash function, in order."""
-    words, first_words = split_words(pc.utf8_lower(texts))
-    # Padding after each text gives one that is too short a shingle of its own.
-    padded = np.insert(hash_texts(words), np.repeat(first_words[1:], shingle_words), 0)
-    counts = np.maximum(np.diff(first_words) - shingle_words + 1, 1)
-    starts = ragged_range(first_words[:-1] + shingle_words * np.arange(len(texts)), counts)
-    shingles = np.zeros(len(starts), np.uint64)
-    for shift in range(shingle_words):
-        shingles = shingles * ODD_MULTIPLIER + padded[starts + shift]
-
+    shingles, counts = _shingles(texts, shingle_words)
     in_text = shingles ^ np.repeat(mix(np.arange(len(texts))), counts)
     order = np.argsort(in_text, kind="stable")
     runs = run_starts(in_text[order])
@@ -151,14 +144,27 @@ def order_minhash(texts: pa.Array, shingle_words: int, sampled: int, signatures:
     return result
 
 
-def _tiles_of_mixed_buckets(labelled: DataFrame, tile_texts: int) -> DataFrame:
-    """Deal the members of each bucket into tiles, so that any two with different labels meet in one.
+def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' shingles in order, and how many each text has."""
+    words, first_words = split_words(pc.utf8_lower(texts))
+    # Padding after each text gives one that is too short a shingle of its own.
+    padded = np.insert(hash_texts(words), np.repeat(first_words[1:], shingle_words), 0)
+    counts = np.maximum(np.diff(first_words) - shingle_words + 1, 1)
+    starts = ragged_range(first_words[:-1] + shingle_words * np.arange(len(texts)), counts)
+    shingles = np.zeros(len(starts), np.uint64)
+    for shift in range(shingle_words):
+        shingles = shingles * ODD_MULTIPLIER + padded[starts + shift]
+    return shingles, counts
+
+
+def _tiles_of_mixed_groups(labelled: DataFrame, tile_texts: int) -> DataFrame:
+    """Deal the members of each group into tiles, so that any two with different labels meet in one.
 
-    The largest class of a bucket and the other members are each split into parts of half a tile. A tile is a part of
+    The largest class of a group and the other members are each split into parts of half a tile. A tile is a part of
     the others together with any further part.
     """
-    sizes = labelled.groupBy("bucket", "label").count()
-    mixed = sizes.groupBy("bucket").agg(
+    sizes = labelled.groupBy("first", "label").count()
+    mixed = sizes.groupBy("first").agg(
         F.max_by("label", F.struct("count", "label")).alias("largest"),
         F.ceil(2 * F.max("count") / tile_texts).alias("largest_parts"),
         F.ceil(2 * (F.sum("count") - F.max("count")) / tile_texts).alias("other_parts"),
@@ -167,9 +173,9 @@ def _tiles_of_mixed_buckets(labelled: DataFrame, tile_texts: int) -> DataFrame:
     salt = F.xxhash64("node")
     part = F.when(in_largest, others + F.pmod(salt, F.col("largest_parts"))).otherwise(F.pmod(salt, others))
     parts_to_meet = F.when(in_largest, others).otherwise(others + F.col("largest_parts"))
-    tile = F.xxhash64("bucket", F.least("part", "met"), F.greatest("part", "met"))
+    tile = F.xxhash64("first", F.least("part", "met"), F.greatest("part", "met"))
     return (
-        labelled.join(mixed.where(others > 0), "bucket")
+        labelled.join(mixed.where(others > 0), "first")
         .withColumn("part", part)
         .withColumn("met", F.explode(F.sequence(F.lit(0), parts_to_meet - 1)))
         .where(F.col("met") != F.col("part"))
@@ -177,14 +183,16 @@ def _tiles_of_mixed_buckets(labelled: DataFrame, tile_texts: int) -> DataFrame:
     )
 
 
-def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
     """Links (`a` < `b`) between labels, enough to connect all similar texts that share a tile."""
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, rows = set(), chain.from_iterable(batch.to_pylist() for batch in batches)
         for _, tile in groupby(rows, itemgetter("tile")):
             labels, members = zip(*dict.fromkeys(map(itemgetter("label", "text"), tile)))
-            links.update(_spanning_links(np.array(labels), pa.array(members, pa.large_string()), similarity))
+            slices = text_slices(pa.array(members, pa.large_string()), _SLICE_BYTES)
+            shingles, lengths = map(np.concatenate, zip(*(_shingles(part, shingle_words) for part in slices)))
+            links.update(_spanning_links(np.array(labels), shingles, lengths, similarity))
         ends = np.array(sorted(links), np.int64).reshape(-1, 2)
         yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
@@ -192,11 +200,12 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: float) -> Da
     return members.mapInArrow(link_tiles, "a bigint, b bigint")
 
 
-def _spanning_links(labels: np.ndarray, texts: pa.Array, similarity: float) -> Iterator[tuple[int, int]]:
+def _spanning_links(
+    labels: np.ndarray, shingles: np.ndarray, lengths: np.ndarray, similarity: float
+) -> Iterator[tuple[int, int]]:
     """Align each text with the earlier ones that it is not connected to yet, merging labels as links are found."""
-    words, offsets = split_words(pc.utf8_lower(texts))
-    coded = words.dictionary_encode()
-    sequences, lengths = np.split(coded.indices.to_numpy(), offsets[1:-1]), np.diff(offsets)
+    coded = pa.array(shingles).dictionary_encode()
+    sequences = np.split(coded.indices.to_numpy(), offsets_of(lengths)[1:-1])
     bags = [np.unique(sequence, return_counts=True) for sequence in sequences]
     bag_words, bag_counts = map(np.concatenate, zip(*bags))
     bag_offsets = offsets_of([len(distinct) for distinct, _ in bags])
@@ -208,11 +217,11 @@ def _spanning_links(labels: np.ndarray, texts: pa.Array, similarity: float) -> I
         is_open = (labels[:at] != labels[at]) & (np.abs(lengths[:at] - lengths[at]) <= limits)
         if not is_open.any():
             continue
-        # Every word that the other text lacks needs an edit, which rules out most pairs without aligning them.
+        # Every shingle that the other text lacks needs an edit, which rules out most pairs without aligning them.
         own_counts[bags[at][0]] = bags[at][1]
         overlaps = np.minimum(own_counts[bag_words[: bag_offsets[at]]], bag_counts[: bag_offsets[at]])
         own_counts[bags[at][0]] = 0
-        missing = longer - np.diff(offsets_of(overlaps)[bag_offsets[: at + 1]])
+        missing = longer - np.add.reduceat(overlaps, bag_offsets[:at])
         for other in np.flatnonzero(is_open & (missing <= limits)):
             low, high = sorted((int(labels[other]), int(labels[at])))
             limit = int(limits[other])

@@ -84,7 +84,8 @@ def test_line_removal_equals_brute_force(spark, edits, tile_lines):
 
 
 def classes_by_brute_force(texts: list, may_meet) -> list[int]:
-    sequences, labels = [(text or "").lower().encode().split() for text in texts], list(range(len(texts)))
+    splits, labels = [(text or "").lower().encode().split() for text in texts], list(range(len(texts)))
+    sequences = [[tuple(split[at : at + 5]) for at in range(max(len(split) - 4, 1))] for split in splits]
     for i, a in enumerate(sequences):
         for j, b in enumerate(sequences[:i]):
             limit = max(len(a), len(b)) // 5
@@ -109,7 +110,9 @@ def test_near_copies_are_grouped_and_other_documents_left_alone(spark):
     copies = [mutate(random, original, 3, ["other"]) for original in originals[6:] + originals[:1] * 20]
     halves = [original[:75] + words(random, 75) for original in originals[:3]]
     swapped = [original[75:] + original[:75] for original in originals[3:6]]
-    texts = [" ".join(text) for text in originals + originals[:2] + copies + halves + swapped] + ODD_TEXTS * 2
+    reworded = [mutate(random, original, 15, ["other"]) for original in originals[:3]]
+    texts = [" ".join(text) for text in originals + originals[:2] + copies + halves + swapped + reworded]
+    texts += ODD_TEXTS * 2
     random.shuffle(texts)
     rows = [*enumerate(texts), (5, texts[5]), (None, texts[0])]
 
@@ -123,12 +126,13 @@ def test_crowded_buckets_lose_no_link(spark):
     # All texts share a long passage and lie around the limit, so most buckets hold many classes.
     random = Random(6)
     passage, tails = words(random, 40), [words(random, 16) for _ in range(12)]
-    texts = [" ".join(passage + mutate(random, random.choice(tails), 9, words(random, 9))) for _ in range(90)]
+    texts = [" ".join(passage + mutate(random, random.choice(tails), 2, words(random, 9))) for _ in range(90)]
     signatures = order_minhash(pa.array(texts), 5, 2, 4)
 
     found = near_duplicate_classes(documents(spark, list(enumerate(texts))), sampled=2, signatures=4, tile_texts=16)
 
-    expected = classes_by_brute_force(texts, lambda i, j: np.any(signatures[i] == signatures[j]))
+    groups = [set(np.argmax(signatures == own, axis=0)) for own in signatures]
+    expected = classes_by_brute_force(texts, lambda i, j: groups[i] & groups[j])
     assert sorted(map(tuple, found.collect())) == list(enumerate(expected))
     assert 10 < len(set(expected)) < 80
 
