@@ -25,7 +25,7 @@ from marketlake.llm.arrays import hash_spans, mix, split_words, text_bytes, text
 from marketlake.runtime import checkpoint
 
 FEATURES = 256
-BANDWIDTH = 4.0
+BANDWIDTH = 8.0
 RIDGE = 0.1
 # Losing a good document costs more than keeping a poor one, so the bar is below one half.
 THRESHOLD = 0.3
