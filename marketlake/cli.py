@@ -12,10 +12,9 @@ from marketlake.errors import MarketLakeError
 from marketlake.operators.bars import between_dates, symbol_history
 from marketlake.operators.coverage import table_summary
 from marketlake.plans import daily_bars, minute_bars
-from marketlake.plans.adoption import adopt_tables
+from marketlake.plans.daily_bars import CLEAN_BARS, QUARANTINED_BARS, adopt_tables, validate_daily_bars
 from marketlake.plans.derived import refresh_derived
 from marketlake.plans.update import STEPS, due_steps, run_daily_update
-from marketlake.plans.validation import CLEAN_BARS, QUARANTINED_BARS, validate_daily_bars
 from marketlake.plans.views import publish_views
 from marketlake.queries.catalog import all_queries
 from marketlake.runtime import build_session

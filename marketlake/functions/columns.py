@@ -1,12 +1,20 @@
-"""General helpers for building columns: combining conditions and looking up constants."""
+"""Column expressions and windows that recur throughout the library.
+
+Rounding here is that of quotes: scale, round halves away from zero, scale back, all in double arithmetic. It is not
+Spark's `round(value, digits)`, which works on decimal digits and turns 1.005 into 1.01, not 1.0.
+"""
 
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# `round` goes through a decimal string for every row, so it is kept for the exact halves that `rint` gets wrong.
+# Adding zero turns a negative zero into a plain one.
+_NEAREST = "IF(abs({x} - rint({x})) = 0.5D, round({x}), rint({x}) + 0D)"
+
 
 def as_column(value: Column | str) -> Column:
     """A column, or the column of this name."""
@@ -26,3 +34,38 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def lookup(key: Column | str, values: Mapping) -> Column:
     """What a small mapping of constants gives for `key`; null if it has no such key."""
     return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key)
+
+
+def nearest_integer(formula: str) -> Column:
+    """A column or SQL formula rounded to a whole number, as a double."""
+    return F.expr(_NEAREST.format(x=f"({formula})"))
+
+
+def rounded(formula: str, digits: int) -> Column:
+    """A column or SQL formula rounded to some decimals."""
+    return F.expr(rounding_sql(formula, digits))
+
+
+def rounding_sql(formula: str, digits: int) -> str:
+    """The expression of `rounded` as SQL text, for use in views."""
+    return _NEAREST.format(x=f"({formula}) * 1E{digits}") + f" / 1E{digits}"
+
+
+def daily_series() -> WindowSpec:
+    """One symbol's rows in date order. With one row per date, the calendar bounds it however large the table is."""
+    return Window.partitionBy("symbol").orderBy("date")
+
+
+def running(window: WindowSpec) -> WindowSpec:
+    """The rows up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def earlier(window: WindowSpec) -> WindowSpec:
+    """The rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows of the partition. Keeping the order lets Spark compute it in one pass with the running frames."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -9,9 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.rounding import rounded
+from marketlake.functions.columns import daily_series, rounded, running
 from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
-from marketlake.functions.windows import daily_series, running
 from marketlake.operators.actions import action_days
 
 # Each metric's formula and its decimals. A metric whose basis is not positive is unknown, and stored as 0.

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.windows import running
+from marketlake.functions.columns import running
 
 
 def asof_join(rows: DataFrame, events: DataFrame, direction: Literal["backward", "forward"] = "backward") -> DataFrame:

@@ -7,8 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import daily_series
 from marketlake.functions.symbols import price_scale, symbol_class
-from marketlake.functions.windows import daily_series
 
 
 def final_version() -> Column:

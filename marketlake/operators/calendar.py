@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import daily_series
 from marketlake.functions.times import days_from
-from marketlake.functions.windows import daily_series
 
 LOOK_BACK_DAYS = 30
 

@@ -6,9 +6,9 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import running, whole
 from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
 from marketlake.functions.times import AFTERNOON, MORNING, at_minute, in_session, minute_of_day, session_minutes
-from marketlake.functions.windows import running, whole
 from marketlake.operators.bars import roll_up
 from marketlake.schemas import MINUTE_BARS, PRICES
 

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import running
 from marketlake.functions.symbols import symbol_class
 from marketlake.functions.times import date_array
-from marketlake.functions.windows import running
 from marketlake.schemas import Table
 
 MEMBERSHIP_HISTORY = Table(

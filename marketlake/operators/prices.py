@@ -9,8 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.rounding import rounding_sql
-from marketlake.functions.windows import daily_series, whole
+from marketlake.functions.columns import daily_series, rounding_sql, whole
 from marketlake.operators.adjust import derive_history
 from marketlake.schemas import PRICES
 

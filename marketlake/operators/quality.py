@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import any_of
+from marketlake.functions.columns import any_of, daily_series
 from marketlake.functions.symbols import CLASS_PREFIXES, in_classes
 from marketlake.functions.times import AFTERNOON, MORNING, at_minute, in_session, minute_of_day, session_minutes
-from marketlake.functions.windows import daily_series
 from marketlake.operators.actions import CATEGORIES, RECORD, is_price_action, is_share_event
 from marketlake.operators.adjust import derive_history
 from marketlake.operators.asof import asof_join

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.windows import running, whole
+from marketlake.functions.columns import running, whole
 from marketlake.runtime import checkpoint
 
 # Away from zero, this many buckets of ranks cover each step by a factor of e.

@@ -8,7 +8,7 @@ of a day, and each slice then takes over from the small summaries of the slices
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlake.functions.windows import earlier, running
+from marketlake.functions.columns import earlier, running
 from marketlake.operators.ranking import sorted_ranges
 from marketlake.operators.trades import trade_value, valid_trades
 

@@ -1,6 +1,11 @@
-"""Jobs that fill the daily bar table. Each commits the class table together with the bars, so the two always agree."""
+"""Jobs that fill, repair and validate the daily bar table, or take it over from another warehouse.
+
+Each commits the class table together with the bars, so the two always agree.
+"""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +13,11 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
 from marketlake.operators.bars import final_bars, symbol_classes
+from marketlake.operators.quality import check_daily_bars
 from marketlake.plans.faults import reporting_faults
 from marketlake.plans.views import publish_views
 from marketlake.runtime import alongside, checkpoint, counted_checkpoint, measured_checkpoint
-from marketlake.schemas import DAILY_BARS, PRICED_BARS, PRICES, SYMBOL_CLASSES
+from marketlake.schemas import DAILY_BARS, LATEST_FACTORS, MINUTE_BARS, PRICED_BARS, PRICES, SYMBOL_CLASSES, Table
 from marketlake.sources.archives import day_archives
 from marketlake.sources.bar_files import bar_file_faults, read_daily_bars
 from marketlake.sources.files import as_files
@@ -22,6 +28,11 @@ log = logging.getLogger(__name__)
 
 _KEY = list(DAILY_BARS.key)
 
+CLEAN_BARS = replace(DAILY_BARS, name="clean_daily_bars")
+QUARANTINED_BARS = replace(
+    DAILY_BARS, name="quarantined_daily_bars", schema=f"{DAILY_BARS.schema}, rules array<string>"
+)
+
 
 def initial_load(store: Store, files: DataFrame | str, strict: bool = False) -> bool:
     """Load day files, given as a table or a folder tree, unless the store has daily bars. Returns whether it did."""
@@ -130,3 +141,33 @@ def _rebuilt_classes(store: Store, new_bars: DataFrame) -> Change:
     """The class table is rebuilt from itself and the new bars, without scanning the stored ones."""
     symbols = store.read(SYMBOL_CLASSES).select("symbol").union(new_bars.select("symbol"))
     return store.replacing(SYMBOL_CLASSES, symbol_classes(symbols))
+
+
+def adopt_tables(store: Store, tables: Mapping[Table, DataFrame]) -> None:
+    """Replace the store's tables with the given rows, in one commit. Of bars, only the final ones are kept.
+
+    New daily bars get their classes, and what was derived from the old ones is withdrawn until it is recomputed.
+    """
+    contents = {
+        table: final_bars(rows, table.time) if table in (DAILY_BARS, MINUTE_BARS) else rows
+        for table, rows in tables.items()
+    }
+    if DAILY_BARS in tables:
+        contents[SYMBOL_CLASSES] = symbol_classes(tables[DAILY_BARS])
+        if not store.is_empty(PRICED_BARS):
+            contents |= {table: store.read(table).limit(0) for table in (PRICED_BARS, LATEST_FACTORS)}
+    store.commit(*(store.replacing(table, rows) for table, rows in contents.items()))
+
+
+def validate_daily_bars(store: Store, bars: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Split the final bars into a clean and a quarantine table, and return one row per symbol, date and broken rule.
+
+    Repeated rows are reported but do not put their final bar in quarantine.
+    """
+    checked = checkpoint(check_daily_bars(bars, holidays))
+    is_clean = F.size("bar_rules") == 0
+    store.commit(
+        store.replacing(CLEAN_BARS, checked.where(is_clean)),
+        store.replacing(QUARANTINED_BARS, checked.where(~is_clean).withColumnRenamed("bar_rules", "rules")),
+    )
+    return checked.select("symbol", "date", F.explode(F.concat("row_rules", "bar_rules")).alias("rule"), "stored_rows")

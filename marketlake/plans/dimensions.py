@@ -11,8 +11,13 @@ from marketlake.plans.faults import reporting_faults
 from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint
 from marketlake.schemas import CORPORATE_ACTIONS, HOLIDAYS, SECTOR_MEMBERS, SECTORS, SYMBOL_NAMES
 from marketlake.sources import listings
-from marketlake.sources.action_files import action_file_faults, action_files, read_corporate_actions
-from marketlake.sources.holiday_lists import holiday_lists, read_holidays
+from marketlake.sources.action_files import (
+    action_file_faults,
+    action_files,
+    holiday_lists,
+    read_corporate_actions,
+    read_holidays,
+)
 from marketlake.store import Store
 
 log = logging.getLogger(__name__)

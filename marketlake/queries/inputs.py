@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from marketlake.functions.symbols import ADJUSTED_CLASSES
 from marketlake.operators.adjust import derive_history
 from marketlake.operators.bars import final_bars
-from marketlake.plans.adoption import adopt_tables
+from marketlake.plans.daily_bars import adopt_tables
 from marketlake.research.panels import daily_returns
 from marketlake.runtime import scratch_folder
 from marketlake.schemas import (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import calendar, coverage, quality
 from marketlake.operators.adjust import derive_history
-from marketlake.plans import validation
+from marketlake.plans import daily_bars
 from marketlake.plans.derived import refresh_derived
 from marketlake.plans.update import latest_dates
 from marketlake.queries.inputs import Inputs
@@ -58,7 +58,7 @@ def table_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def validate_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sound daily bars and the quarantined ones to separate tables, and return every broken rule."""
     inputs = Inputs(spark, folder)
-    return validation.validate_daily_bars(inputs.new_store(), inputs.read(DAILY_BARS), inputs.read(HOLIDAYS))
+    return daily_bars.validate_daily_bars(inputs.new_store(), inputs.read(DAILY_BARS), inputs.read(HOLIDAYS))
 
 
 def validate_corporate_actions(spark: SparkSession, folder: str) -> DataFrame:

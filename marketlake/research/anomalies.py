@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import all_of
-from marketlake.functions.windows import daily_series, whole
+from marketlake.functions.columns import all_of, daily_series, whole
 from marketlake.operators.ranking import numbered
 from marketlake.runtime import checkpoint
 

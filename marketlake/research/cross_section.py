@@ -7,8 +7,7 @@ Per-date results are broadcast back; the calendar bounds them.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.rounding import rounded
-from marketlake.functions.windows import daily_series, running
+from marketlake.functions.columns import daily_series, rounded, running
 from marketlake.operators.membership import display_names
 from marketlake.operators.ranking import numbered, rank_correlation, top_rows
 from marketlake.operators.regression import least_squares

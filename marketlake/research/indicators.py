@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlake.functions.windows import daily_series, running, whole
+from marketlake.functions.columns import daily_series, running, whole
 from marketlake.operators.actions import is_distribution
 from marketlake.operators.asof import asof_join
 from marketlake.research.panels import adjusted_closes

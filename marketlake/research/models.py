@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.windows import daily_series
+from marketlake.functions.columns import daily_series
 from marketlake.operators.ranking import daily_median
 from marketlake.operators.regression import least_squares
 from marketlake.runtime import checkpoint, measured_checkpoint

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.windows import daily_series
+from marketlake.functions.columns import daily_series
 from marketlake.operators.bars import roll_up
 from marketlake.operators.calendar import on_trading_days
 from marketlake.schemas import PRICES

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.rounding import rounded
-from marketlake.functions.windows import running
+from marketlake.functions.columns import rounded, running
 from marketlake.research.panels import weighted_return
 
 

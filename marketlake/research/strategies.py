@@ -9,10 +9,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.rounding import rounded
+from marketlake.functions.columns import daily_series, rounded, running
 from marketlake.functions.symbols import in_classes
 from marketlake.functions.times import date_array, days_from
-from marketlake.functions.windows import daily_series, running
 from marketlake.operators.asof import asof_join
 from marketlake.operators.calendar import on_trading_days
 from marketlake.operators.membership import pull_dates

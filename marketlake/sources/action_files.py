@@ -1,14 +1,20 @@
-"""Enciphered corporate-action files: a 4-byte record count, then 29-byte records."""
+"""What the action archives hold: corporate actions and holiday lists.
+
+An action file is a 4-byte record count, then enciphered 29-byte records. A holiday list is text in an inner zip, with
+one line per year such as `Y7=2010,0101,0501,`.
+"""
+
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.binary import decipher_records, read_uint32, record_layout, zip_members
 from marketlake.functions.symbols import resolve_code
-from marketlake.functions.times import integer_date
+from marketlake.functions.times import integer_date, real_date
 from marketlake.operators.ranking import numbered
 from marketlake.schemas import CORPORATE_ACTIONS
-from marketlake.sources.archives import is_action_archive
+from marketlake.sources.archives import is_action_archive, unzip
 from marketlake.sources.files import split_records
 
 ACTION_MEMBER = "gbbq"
@@ -26,6 +32,11 @@ ACTION_RECORD = record_layout(
 
 _COUNT_BYTES = 4
 
+INNER_ARCHIVE = "zhb.zip"
+LIST_MEMBER = "needini.dat"
+
+_YEAR_LINE = r"(?s)\A\s*Y[^=]*=(.*)"
+
 
 def action_files(archives: DataFrame) -> DataFrame:
     """One row per action archive: its path, the action file's `content`, and the `fault` that rules it out, if any."""
@@ -67,3 +78,25 @@ def read_corporate_actions(files: DataFrame, cipher_table: bytes) -> DataFrame:
     """The edition that the action files hold together, with `seq` counting from 0 by path, then position."""
     records = numbered(action_records(files, cipher_table), ["path", "position"], "number")
     return records.withColumn("seq", F.col("number") - 1).select(CORPORATE_ACTIONS.columns)
+
+
+def holiday_lists(archives: DataFrame) -> DataFrame:
+    """The holiday lists that can be read, as (path, content)."""
+    inner = unzip(archives.where(is_action_archive()), re.escape(INNER_ARCHIVE))
+    return unzip(inner, re.escape(LIST_MEMBER)).where(F.isnotnull("content")).drop("member")
+
+
+def read_holidays(lists: DataFrame) -> DataFrame:
+    """One row per entry that is a real date. A date that is listed twice comes twice."""
+    # Latin-1 gives every byte a character, so the other text in the file cannot fail the job.
+    lines = F.split(F.decode("content", "ISO-8859-1"), "\n")
+    listed = F.split(F.regexp_extract("line", _YEAR_LINE, 1), ",")
+    entries = F.array_remove(F.transform(listed, lambda entry: F.regexp_replace(entry, r"\A\s+|\s+\z", "")), "")
+    return (
+        lists.select(F.explode(lines).alias("line"))
+        .select(entries.alias("entries"))
+        .select(F.get("entries", 0).alias("year"), F.posexplode("entries").alias("position", "month_day"))
+        .where((F.col("position") > 0) & (F.length("year") == 4))
+        .select(real_date(F.concat("year", "month_day")).alias("date"))
+        .dropna()
+    )

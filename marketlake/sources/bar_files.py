@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.binary import pack_records, read_uint32, record_layout
-from marketlake.functions.columns import lookup
-from marketlake.functions.rounding import nearest_integer
+from marketlake.functions.columns import lookup, nearest_integer
 from marketlake.functions.symbols import price_scale
 from marketlake.functions.times import date_number, integer_date, minute_of_day, packed_date, packed_timestamp
 from marketlake.operators.ranking import top_rows

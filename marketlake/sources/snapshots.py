@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.binary import record_layout, unpack_records, zip_members
-from marketlake.functions.rounding import nearest_integer
+from marketlake.functions.columns import nearest_integer
 from marketlake.functions.symbols import price_scale
 from marketlake.functions.times import short_date
 from marketlake.operators.ranking import top_rows

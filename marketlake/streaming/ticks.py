@@ -3,8 +3,13 @@
 Each reduces a batch's new trades to mergeable summaries and merges those into its table. The tables that grow
 through the day are partitioned by half hour, and a batch rewrites only those it touches. The board and a day's alerts
 have at most two rows per symbol.
+
+Every trade counts once, however late it comes and however often. Deduplicating in operator state would keep every seq
+for ever, since no watermark may drop a late tick. Instead each stream has a ledger table of the seqs it has counted,
+and a batch is checked against its own half hours and its own range of seqs only.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import lru_cache
 
@@ -12,21 +17,22 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.functions.columns import daily_series, earlier, running
 from marketlake.functions.times import date_array, floor_time, wall_clock
-from marketlake.functions.windows import daily_series, earlier, running
 from marketlake.operators.ranking import top_rows
 from marketlake.operators.trades import (
     SUMMARY_SCHEMA,
+    is_valid_tick,
     merge_summaries,
     minute_summaries,
     summaries_as_bars,
     summarize_trades,
     trade_value,
 )
-from marketlake.runtime import checkpoint
-from marketlake.schemas import Table
+from marketlake.runtime import checkpoint, counted_checkpoint
+from marketlake.schemas import TICKS, Table
 from marketlake.store import Change, Store, partition_of
-from marketlake.streaming.ledger import follow_trades
+from marketlake.streaming.batches import follow
 
 LIVE_MINUTES = Table(
     "live_minutes",
@@ -58,6 +64,9 @@ SECTOR_FLOWS = Table(
     period="half_hour",
 )
 
+# Every batch adds a folder to the ledger of its half hour. Beyond this many, they are merged.
+_BATCHES_PER_PARTITION = 16
+
 
 def follow_minute_bars(store: Store, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one-minute bars current. A late tick corrects the bar of its own minute."""
@@ -235,3 +244,34 @@ def _partitions_of_bursts_near(store: Store, half_hours: list[Row], silence: tim
 
 def _add_flows(flows: DataFrame, *keys: str) -> DataFrame:
     return flows.groupBy(*keys).agg(*(F.sum(total).alias(total) for total in ("trades", "volume", "amount")))
+
+
+def follow_trades(
+    store: Store,
+    ticks: DataFrame,
+    name: str,
+    merge: Callable[[DataFrame, list[Row]], Change],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Commit the change that `merge` makes of each batch, together with the batch's ledger entries.
+
+    `merge` is given the valid trades that are new, each with its `date`, and the batch's half hours. Each of those
+    has its `partition` and the times of its `first` and `last` tick; the clock bounds their number.
+    """
+    ledger = Table(f"{name}_ledger", "seq bigint, ts timestamp_ntz", key=("seq",), time="ts", period="half_hour")
+
+    def apply_batch(batch: DataFrame) -> None:
+        valid = batch.where(is_valid_tick()).select(TICKS.columns)
+        extents = F.min("ts").alias("first"), F.max("ts").alias("last"), F.min("seq"), F.max("seq")
+        half_hours = valid.groupBy(partition_of(ledger).alias("partition")).agg(*extents).collect()
+        if not half_hours:
+            return
+        partitions, _, _, first_seqs, last_seqs = zip(*half_hours)
+        counted = store.read(ledger, partitions).where(F.col("seq").between(min(first_seqs), max(last_seqs)))
+        # Redeliveries repeat the whole row, so each task can drop its own before the shuffle.
+        trades, count = counted_checkpoint(valid.distinct().join(counted, "seq", "left_anti"))
+        if count:
+            store.commit(Change(ledger, trades), merge(trades.withColumn("date", F.to_date("ts")), half_hours))
+            store.compact(ledger, _BATCHES_PER_PARTITION)
+
+    return follow(store, ticks, name, apply_batch, every)

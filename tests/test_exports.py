@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException, PythonException
 
 from marketlake.errors import MarketLakeError
 from marketlake.plans import exports
-from marketlake.plans.validation import CLEAN_BARS, QUARANTINED_BARS, validate_daily_bars
+from marketlake.plans.daily_bars import CLEAN_BARS, QUARANTINED_BARS, validate_daily_bars
 from marketlake.schemas import ARCHIVES, BAR_FILES, DAILY_BARS, FAULTS, HOLIDAYS, MINUTE_BARS, TICKS, Table
 from marketlake.sources.csv_files import read_csv, write_csv
 from marketlake.sources.files import write_file_tree

@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from marketlake.functions import binary, symbols, times
-from marketlake.functions.rounding import rounded
+from marketlake.functions.columns import rounded
 from marketlake.sources.bar_files import BAR_RECORD
 from tests import plain, vendor
 from tests.support import day, frame, time, tuples

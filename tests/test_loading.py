@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.errors import BacklogError, BadInputError
 from marketlake.operators.membership import MEMBERSHIP_HISTORY
 from marketlake.plans import daily_bars, dimensions, minute_bars
-from marketlake.plans.adoption import adopt_tables
+from marketlake.plans.daily_bars import adopt_tables
 from marketlake.runtime import checkpoint
 from marketlake.schemas import (
     ARCHIVES,

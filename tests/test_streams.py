@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlake import schemas
-from marketlake.plans.adoption import adopt_tables
+from marketlake.plans.daily_bars import adopt_tables
 from marketlake.plans.derived import refresh_derived
 from marketlake.schemas import ARCHIVES, CORPORATE_ACTIONS, DAILY_BARS, PRICED_BARS, SECTOR_MEMBERS, TICKS
 from marketlake.sources.landing import Landing

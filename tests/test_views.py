@@ -7,8 +7,7 @@ import pytest
 from marketlake.operators.adjust import derive_history
 from marketlake.operators.prices import latest_factors
 from marketlake.plans import derived as derived_jobs
-from marketlake.plans.adoption import adopt_tables
-from marketlake.plans.daily_bars import commit_past_bars
+from marketlake.plans.daily_bars import adopt_tables, commit_past_bars
 from marketlake.plans.derived import apply_action_edition, catch_up_derived, derived_is_stale, refresh_derived
 from marketlake.plans.views import publish_views
 from marketlake.queries.adjustment import PRICE_VIEWS, stock_qfq
