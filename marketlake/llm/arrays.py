@@ -59,7 +59,19 @@ def bounded_slices(lengths: np.ndarray, size: int) -> list[slice]:
 def text_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     """A column of texts in consecutive slices of about `size` bytes. No text is cut, and null becomes empty."""
     texts = texts.fill_null("")
-    return (texts[part] for part in bounded_slices(pc.binary_length(texts).to_numpy(), size))
+    parts = bounded_slices(pc.binary_length(texts).to_numpy(), size)
+    if len(parts) > 1:
+        release_memory()
+    return (texts[part] for part in parts)
+
+
+def release_memory() -> None:
+    """Hand freed memory back before a large piece of work.
+
+    A Python worker outlives its task, and Arrow and NumPy each hold on to the most that any earlier task needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def take_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

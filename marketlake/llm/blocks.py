@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketlake.llm.arrays import run_starts
+from marketlake.llm.arrays import release_memory, run_starts
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 # A small corpus is spread over the shuffle partitions for the sake of parallelism, down to blocks of this size.
 _SMALLEST_BLOCK_BYTES = 64 << 10
@@ -55,6 +55,7 @@ def deal_into_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[D
 
 def in_block_order(block: pa.Table) -> pa.Table:
     """A block's rows in the one order that every pass, and every retry of a pass, sees."""
+    release_memory()
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
 
 

@@ -43,6 +43,7 @@ END_WORD = ""
 # A gram is a context and its next byte as one big-endian number. It is sorted with its text's number in the low bits.
 _TEXT_BITS = 24
 _SORTED_AT_ONCE = 1 << 20
+_COUNTED_AT_ONCE = 16 << 20
 _SHARD_ROWS = 1_000_000
 
 
@@ -78,13 +79,13 @@ def train_model(docs: DataFrame, folder: str, order: int = ORDER) -> LanguageMod
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch["text"], BLOCK_BYTES):
+            for texts in text_slices(batch["text"], _COUNTED_AT_ONCE):
                 grams, counts = zip(*((grams, counts) for grams, counts, _ in _sorted_grams(texts, order)))
                 yield pa.record_batch(list(_sum_by(np.concatenate(grams), np.concatenate(counts))), ["gram", "count"])
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch["text"], BLOCK_BYTES):
+            for texts in text_slices(batch["text"], _COUNTED_AT_ONCE):
                 words, tokens, _ = _tokens(texts)
                 yield pa.record_batch({"word": words, "count": np.bincount(tokens)})
 

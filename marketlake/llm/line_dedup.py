@@ -146,9 +146,9 @@ def remove_repeated_lines(
         .groupBy("block")
         .agg(F.collect_set("line").alias("near_copies"))
     )
-    verdicts = firsts.unionByName(near_copies, allowMissingColumns=True)
+    findings = firsts.unionByName(near_copies, allowMissingColumns=True)
     schema = "text string, n_lines bigint, n_copies bigint, n_near_copies bigint"
-    return annotate_blocks(blocks, verdicts, _rewrite_texts, schema)
+    return annotate_blocks(blocks, findings, _rewrite_texts, schema)
 
 
 def probes(length: int, max_edits: int, min_length: int) -> list[tuple[slice, int]]:
@@ -191,8 +191,8 @@ def _near_repeats(lines: list[str], max_edits: int) -> Iterator[int]:
             yield at
 
 
-def _rewrite_texts(block: pa.Table, verdicts: pa.Table) -> dict:
-    firsts, near_copies = (set(unpack(verdicts, name).tolist()) for name in ("firsts", "near_copies"))
+def _rewrite_texts(block: pa.Table, findings: pa.Table) -> dict:
+    firsts, near_copies = (set(unpack(findings, name).tolist()) for name in ("firsts", "near_copies"))
     columns, start = {"text": [], "n_lines": [], "n_copies": [], "n_near_copies": []}, 0
     for lines in _split_lines(block):
         filled = {at for at, line in enumerate(lines, start) if line.strip()}

@@ -71,21 +71,10 @@ def cut_into_pieces(
             return binary_array(ids.view(np.uint8), ID_BYTES * firsts).cast(pa.binary())
 
         for batch in batches:
-            data, offsets = text_bytes(encode_by_word(batch["text"], encode_words))
-            ids = np.insert(data.view("<u4"), offsets[1:] // ID_BYTES, end_id)
-            sizes = np.diff(offsets) // ID_BYTES + 1
-            counts = -(-sizes // capacity)
-            owners, pieces = np.repeat(np.arange(len(sizes)), counts), ragged_range(np.zeros_like(counts), counts)
-            ends = sizes[owners] - (counts[owners] - 1 - pieces) * capacity
-            lengths = np.minimum(ends, capacity)
-            columns = {
-                "doc_id": batch["doc_id"].take(owners),
-                "piece": pieces.astype(np.int32),
-                "start": ends - lengths,
-                "length": lengths,
-                "ids": binary_array(ids.view(np.uint8), ID_BYTES * offsets_of(lengths)).cast(pa.binary()),
-            }
-            yield from pa.table(columns).to_batches(1024)
+            doc_ids = batch["doc_id"]
+            for encoded in encode_by_word(batch["text"], encode_words):
+                yield _pieces(doc_ids, encoded, capacity, end_id)
+                doc_ids = doc_ids[len(encoded) :]
 
     text = F.make_valid_utf8(F.col("text").cast("string"))
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
@@ -164,6 +153,24 @@ def best_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int
     return bins, offsets
 
 
+def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
+    data, offsets = text_bytes(encoded)
+    ids = np.insert(data.view("<u4"), offsets[1:] // ID_BYTES, end_id)
+    sizes = np.diff(offsets) // ID_BYTES + 1
+    counts = -(-sizes // capacity)
+    owners, pieces = np.repeat(np.arange(len(sizes)), counts), ragged_range(np.zeros_like(counts), counts)
+    ends = sizes[owners] - (counts[owners] - 1 - pieces) * capacity
+    lengths = np.minimum(ends, capacity)
+    columns = {
+        "doc_id": doc_ids.take(owners),
+        "piece": pieces.astype(np.int32),
+        "start": ends - lengths,
+        "length": lengths,
+        "ids": binary_array(ids.view(np.uint8), ID_BYTES * offsets_of(lengths)).cast(pa.binary()),
+    }
+    return pa.record_batch(columns)
+
+
 def _require_plain_byte_level(tokenizer: Tokenizer) -> None:
     """Refuse tokenizers under which a word's ids could depend on the words around it."""
     splitter = tokenizer.pre_tokenizer

@@ -31,7 +31,8 @@ ID_BYTES = 4
 MAX_TRANSITIONS = 500_000
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
-_WORD_CACHE_BYTES = 32 << 20
+_SLICE_BYTES = 2 << 20
+_WORDS_AT_ONCE = 4096
 # The first bytes of all characters that may be white space.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # UTF-8: for each lead byte, how many bytes follow it, and the range of the first of them.
@@ -84,7 +85,7 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
             return pa.array([b"".join([run(piece.encode()) for piece in split(word)]) for word in words], pa.binary())
 
         for texts in batches:
-            yield encode_by_word(texts, encode_words)
+            yield from encode_by_word(texts, encode_words)
 
     # Marked so that the optimizer does not copy the call into every expression that uses its result.
     return encode_texts.asNondeterministic()(F.make_valid_utf8(text.cast("string")))
@@ -120,27 +121,29 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     return decode_ids(ids)
 
 
-def encode_by_word(texts: pa.Array, encode_words: Callable[[Sequence[str]], pa.Array]) -> pa.Array:
-    """The packed ids of each text, given a function that encodes words. Each distinct word is encoded once.
+def encode_by_word(texts: pa.Array, encode_words: Callable[[Sequence[str]], pa.Array]) -> Iterator[pa.Array]:
+    """The packed ids of each text, slice by slice, given a function that encodes words. Each word is encoded once.
 
     Words are cut before every space that is followed by something other than white space, where a match of
     `SPLIT_PATTERN` always starts.
     """
-    starts_word, encoded = ~np.isin(np.arange(256), _SPACE_LEADS), []
-    for part in text_slices(texts, _WORD_CACHE_BYTES):
+    starts_word, slices = ~np.isin(np.arange(256), _SPACE_LEADS), []
+    for part in text_slices(texts, _SLICE_BYTES):
         data, offsets = text_bytes(part)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == ord(" ")) & starts_word[data[1:]]
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words, first_words = binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
-        del is_cut, cuts
-        distinct = words.dictionary.view(pa.large_string())
-        ids = [encode_words(distinct[at : at + 8192].to_pylist()) for at in range(0, len(distinct) or 1, 8192)]
-        rows = pa.ListArray.from_arrays(pa.array(first_words, pa.int32()), pa.concat_arrays(ids).take(words.indices))
-        encoded.append(pc.binary_join(rows, b""))
-    return pa.concat_arrays(encoded)
+        slices.append((binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets).astype(np.int32)))
+
+    merged = pa.concat_arrays([words.dictionary for words, _ in slices]).dictionary_encode()
+    distinct, numbers = merged.dictionary.view(pa.large_string()), merged.indices
+    steps = range(0, len(distinct) or 1, _WORDS_AT_ONCE)
+    ids = pa.concat_arrays([encode_words(distinct[at : at + _WORDS_AT_ONCE].to_pylist()) for at in steps])
+    for words, first_words in slices:
+        yield pc.binary_join(pa.ListArray.from_arrays(first_words, ids.take(numbers.take(words.indices))), b"")
+        numbers = numbers[len(words.dictionary) :]
 
 
 class Transducer:
@@ -199,12 +202,12 @@ class Transducer:
 
     def _may_follow(self, left: bytes, right: bytes) -> bool:
         """Whether two tokens, given as packed ids, are their own encoding. `left` is empty at a certain boundary."""
-        verdict = self._neighbours.get(left + right)
-        if verdict is None:
+        allowed = self._neighbours.get(left + right)
+        if allowed is None:
             first, second = self._tokens[left], self._tokens[right]
-            verdict = merge_bytes(first + second, self._ranks) == ([first, second] if first else [second])
-            self._neighbours[left + right] = verdict
-        return verdict
+            allowed = merge_bytes(first + second, self._ranks) == ([first, second] if first else [second])
+            self._neighbours[left + right] = allowed
+        return allowed
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
