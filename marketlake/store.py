@@ -20,6 +20,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
 from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,14 +94,18 @@ class Store:
             if not database.isidentifier() or spark.catalog.databaseExists(database):
                 raise MarketLakeError(f"{database} is not a free name for a database")
             store.commit(notes={"schema_version": SCHEMA_VERSION, "database": database})
-        store.check_version()
-        return store
+            return store
+        return cls.open(spark, root)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Self:
         """Open an existing store."""
         store = cls(spark, root)
         store.check_version()
+        # A copy of a store has the same database name, and must not redirect the views of the original.
+        if spark.catalog.databaseExists(store.database):
+            if unquote(spark.catalog.getDatabase(store.database).locationUri) != f"{store.root}/_database":
+                raise MarketLakeError(f"the database {store.database} belongs to another folder than {store.root}")
         return store
 
     @property

@@ -1,6 +1,7 @@
 """Changes to a store take effect whole or not at all."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.errors import PySparkException
@@ -84,6 +85,14 @@ def test_an_application_with_an_empty_catalog_finds_the_tables_again(spark, stor
     assert tuples(Store.open(spark, store.root).read(DAILY_BARS)) == [NEW]
 
 
+def test_a_copy_of_a_store_cannot_take_over_its_database(spark, store, tmp_path):
+    store.register(DAILY_BARS)
+    shutil.copytree(tmp_path / "store", tmp_path / "copy")
+
+    with pytest.raises(MarketLakeError, match="another folder"):
+        Store.open(spark, str(tmp_path / "copy"))
+
+
 def test_a_failed_commit_publishes_nothing(spark, store):
     store.replace(DAILY_BARS, frame(spark, DAILY_BARS, [OLD]))
     before = store.manifest()
