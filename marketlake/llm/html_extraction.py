@@ -62,6 +62,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # These bound the trees, not the text: what lies deeper or comes later joins an existing node.
 _MAX_DEPTH = 64
@@ -204,7 +206,7 @@ def parse_page(html: str) -> Node:
         open_tags[tag] -= 1
         return tag
 
-    parts, alike = _MARKUP.split(html + "\n") + [None] * 4, {}
+    parts, alike = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html)) + [None] * 4, {}
     for text, is_end, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             pieces.append(unescape(text))

@@ -71,6 +71,7 @@ def test_articles_come_out_of_every_template(spark):
         ("<form><div class='has-sidebar'><main><p>kept</main><aside>no</aside></div></form>", "kept"),
         ("</div></p>stray<!-- never closed", "stray"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}", id="long references"),
     ],
 )
 def test_single_pages(html, text):
