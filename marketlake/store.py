@@ -38,8 +38,6 @@ Partitions = Collection[int | date | str] | None
 # A part is what one batch wrote to one partition, such as "7-1f3a9c2e/2025".
 Parts = frozenset[str]
 
-# A partition is spread over this many hash shards; adaptive execution merges small ones and splits large ones.
-_SHARDS = 32
 _LOCKS = defaultdict(threading.RLock)
 
 
@@ -219,10 +217,10 @@ class Store:
         folder, columns = f"{table.name}/batch={batch}", list(table.partitioning)
         rows = change.rows.select(table.columns).to(StructType.fromDDL(table.schema))
         if columns:
-            # Without this shuffle, every task would write a small file into every partition.
             rows = rows.withColumns({column: F.expr(sql) for column, (_, sql) in table.partitioning.items()})
-            shard = F.pmod(F.xxhash64(table.key[0]), _SHARDS)
-            rows = rows.withColumn("shard", shard).hint("rebalance", *columns, "shard").drop("shard")
+            # Without this shuffle, every task would write a small file into every partition. Adaptive execution
+            # merges the small partitions of a rebalance and splits the large ones.
+            rows = rows.hint("rebalance", *columns)
         rows.sortWithinPartitions(*columns, *table.key).write.parquet(f"{self.root}/{folder}", partitionBy=columns)
         self._own_batches.add(batch)
 
