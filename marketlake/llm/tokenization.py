@@ -51,12 +51,12 @@ def token_round_trip(spark: SparkSession, sf_dir: str, ranks_file: str | None =
     """Encode every document, decode it again, and return its number of tokens and digests of both results."""
     ranks = read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    encoded = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", encode_and_decode(F.col("text"), ranks).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -75,17 +75,7 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("binary")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A Python worker keeps its copy of a broadcast from task to task, and so goes on extending one machine.
-        kept = vocabulary.value
-        if "transducer" not in kept:
-            kept["transducer"] = Transducer(kept["ranks"])
-        run, split = kept["transducer"].run, regex.compile(SPLIT_PATTERN).findall
-
-        def encode_words(words: Sequence[str]) -> pa.Array:
-            return pa.array([b"".join([run(piece.encode()) for piece in split(word)]) for word in words], pa.binary())
-
-        for texts in batches:
-            yield from encode_by_word(texts, encode_words)
+        return _encoded(batches, vocabulary.value)
 
     # Marked so that the optimizer does not copy the call into every expression that uses its result.
     return encode_texts.asNondeterministic()(F.make_valid_utf8(text.cast("string")))
@@ -96,31 +86,66 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = [REPLACEMENT] * (max(ranks.values()) + 2)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        stream = Utf8Stream()
-        is_fragment = np.array([stream.feed(token) + stream.finish() != token for token in tokens])
-        for batch in batches:
-            data, offsets = text_bytes(batch)
-            numbers, offsets = np.minimum(data.view("<u4"), len(tokens) - 1), offsets // ID_BYTES
-            # A token of whole characters takes the machine from its start state back to it and comes out as it is,
-            # so only the runs of other tokens have to be stepped through.
-            fragment_at = np.append(is_fragment[numbers], False)
-            places = np.flatnonzero(fragment_at)
-            fragment_at[offsets] = False
-            emitted = [
-                stream.feed(tokens[number]) + (b"" if run_goes_on else stream.finish())
-                for number, run_goes_on in zip(numbers[places].tolist(), fragment_at[places + 1].tolist())
-            ]
-            numbers[places] = len(tokens) + np.arange(len(places))
-            pieces = pa.array(tokens + emitted, pa.binary()).take(numbers)
-            rows = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces)
-            yield pc.binary_join(rows, b"").cast(pa.string())
+        decode_slice = _decoder(ranks)
+        return (decode_slice(part) for batch in batches for part in text_slices(batch, _SLICE_BYTES))
 
     return decode_ids(ids)
 
 
+def encode_and_decode(text: Column, ranks: dict[bytes, int]) -> Column:
+    """A struct of what `encode` gives (`ids`) and what `decode` makes of that (`decoded`), to verify a vocabulary.
+
+    Calling the two in turn gives the same, but takes a second Python worker for every task.
+    """
+    vocabulary = SparkSession.active().sparkContext.broadcast({"ranks": ranks})
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode_slice = _decoder(vocabulary.value["ranks"])
+        for ids in _encoded(batches, vocabulary.value):
+            yield pa.StructArray.from_arrays([ids, decode_slice(ids)], ["ids", "decoded"])
+
+    return both_ways.asNondeterministic()(F.make_valid_utf8(text.cast("string")))
+
+
+def _encoded(batches: Iterator[pa.Array], vocabulary: dict) -> Iterator[pa.Array]:
+    # A Python worker keeps its copy of a broadcast from task to task, and so goes on extending one machine.
+    if "transducer" not in vocabulary:
+        vocabulary["transducer"] = Transducer(vocabulary["ranks"])
+    run, split = vocabulary["transducer"].run, regex.compile(SPLIT_PATTERN).findall
+
+    def encode_words(words: Sequence[str]) -> pa.Array:
+        return pa.array([b"".join([run(piece.encode()) for piece in split(word)]) for word in words], pa.binary())
+
+    for texts in batches:
+        yield from encode_by_word(texts, encode_words)
+
+
+def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    tokens, stream = [REPLACEMENT] * (max(ranks.values()) + 2), Utf8Stream()
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    is_fragment = np.array([stream.feed(token) + stream.finish() != token for token in tokens])
+
+    def decode_slice(ids: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(ids)
+        numbers, offsets = np.minimum(data.view("<u4"), len(tokens) - 1), offsets // ID_BYTES
+        # A token of whole characters takes the machine from its start state back to it and comes out as it is, so
+        # only the runs of other tokens have to be stepped through.
+        fragment_at = np.append(is_fragment[numbers], False)
+        places = np.flatnonzero(fragment_at)
+        fragment_at[offsets] = False
+        emitted = [
+            stream.feed(tokens[number]) + (b"" if run_goes_on else stream.finish())
+            for number, run_goes_on in zip(numbers[places].tolist(), fragment_at[places + 1].tolist())
+        ]
+        numbers[places] = len(tokens) + np.arange(len(places))
+        pieces = pa.array(tokens + emitted, pa.binary()).take(numbers)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces), b"").cast(pa.string())
+
+    return decode_slice
+
+
 def encode_by_word(texts: pa.Array, encode_words: Callable[[Sequence[str]], pa.Array]) -> Iterator[pa.Array]:
     """The packed ids of each text, slice by slice, given a function that encodes words. Each word is encoded once.
 

@@ -73,6 +73,14 @@ def test_round_trip_job_equals_tiktoken(spark, tmp_path, texts, library):
     assert rows == [(at, *expected(text or "")) for at, text in enumerate(texts)]
 
 
+def test_encoding_and_then_decoding_gives_the_text(spark, ranks, library):
+    encoded = documents(spark, list(enumerate(ODD_TEXTS))).select("doc_id", encode(F.col("text"), ranks).alias("ids"))
+
+    rows = sorted(encoded.withColumn("text", decode(F.col("ids"), ranks)).collect())
+
+    assert rows == [(at, packed(library.encode_ordinary(text or "")), text or "") for at, text in enumerate(ODD_TEXTS)]
+
+
 def test_decoding_arbitrary_ids(spark, ranks, library):
     random = Random(5)
     lists = [random.choices(range(300), k=random.randrange(8)) for _ in range(300)]
