@@ -9,6 +9,7 @@ Pieces are dealt by hash into shards of bounded size, which are packed independe
 of the lengths, so it packs almost as tightly as the whole corpus would.
 """
 
+import json
 import math
 import os
 from collections.abc import Iterator, Sequence
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from marketlake.llm.arrays import binary_array, offsets_of, ragged_range, text_bytes
 from marketlake.llm.tokenization import ID_BYTES, encode_by_word
@@ -53,10 +54,9 @@ def cut_into_pieces(
     _require_plain_byte_level(Tokenizer.from_str(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        # Spark provides the parallelism.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = _load_tokenizer(definition)
         # A byte-level token is written with one character per byte.
         token_sizes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
 
@@ -171,6 +171,18 @@ def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) ->
     return pa.record_batch(columns)
 
 
+def _load_tokenizer(definition: str) -> Tokenizer:
+    tokenizer, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
+    # The library's word cache is of no use on distinct words, and outlives its tokenizer, so it would fill the worker.
+    merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    whole_words = model.get("ignore_merges", False)
+    tokenizer.model = models.BPE(model["vocab"], merges, cache_capacity=0, ignore_merges=whole_words)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _require_plain_byte_level(tokenizer: Tokenizer) -> None:
     """Refuse tokenizers under which a word's ids could depend on the words around it."""
     splitter = tokenizer.pre_tokenizer
