@@ -92,7 +92,8 @@ def near_duplicate_classes(
     nodes = identified.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    shared = shared.where(F.col("first") < F.col("last")).drop("last")
+    # Spark splits a crowded key of a join only if the other side does not come straight from an aggregation.
+    shared = checkpoint(shared.where(F.col("first") < F.col("last")).drop("last"))
     members = checkpoint(members.join(shared, "bucket").groupBy("first", "node").agg(F.count("*").alias("buckets")))
     texts = docs.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi")
     texts = checkpoint(texts)
@@ -175,7 +176,7 @@ def _tiles_of_mixed_groups(labelled: DataFrame, tile_texts: int) -> DataFrame:
     parts_to_meet = F.when(in_largest, others).otherwise(others + F.col("largest_parts"))
     tile = F.xxhash64("first", F.least("part", "met"), F.greatest("part", "met"))
     return (
-        labelled.join(mixed.where(others > 0), "first")
+        labelled.join(checkpoint(mixed.where(others > 0)), "first")
         .withColumn("part", part)
         .withColumn("met", F.explode(F.sequence(F.lit(0), parts_to_meet - 1)))
         .where(F.col("met") != F.col("part"))
