@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import __version__
 from marketlake.errors import MarketLakeError
-from marketlake.operators.bars import between_dates, symbol_history
 from marketlake.operators.coverage import table_summary
-from marketlake.plans import daily_bars, minute_bars
+from marketlake.plans import daily_bars, minute_bars, upkeep
 from marketlake.plans.daily_bars import CLEAN_BARS, QUARANTINED_BARS, adopt_tables, validate_daily_bars
 from marketlake.plans.derived import refresh_derived
 from marketlake.plans.update import STEPS, due_steps, run_daily_update
-from marketlake.plans.views import publish_views
+from marketlake.plans.views import priced_history, publish_views
 from marketlake.queries.catalog import all_queries
 from marketlake.runtime import build_session
-from marketlake.schemas import ARCHIVES, CORE_TABLES, DAILY_BARS, HOLIDAYS, PRICED_BARS, PRICES
+from marketlake.schemas import ARCHIVES, CORE_TABLES, DAILY_BARS, HOLIDAYS
 from marketlake.sources.csv_files import read_csv, write_csv
 from marketlake.sources.landing import Landing
 from marketlake.store import Store
-from marketlake.streaming.feeds import LIVE_TABLES, STREAMS, start_stream
+from marketlake.streaming.feeds import LIVE_TABLES, STREAM_MEMORY, STREAMS, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +32,13 @@ _OPTIONS = {
     "files": {"help": "the root of a folder tree of files"},
     "folder": {"help": "a folder of CSV files"},
     "table": {"choices": _TABLES, "metavar": "table", "help": "one of: %(choices)s"},
+    "partitions": {"nargs": "*", "help": "years such as 2025, or days for minute bars; by default all"},
     "symbol": {"help": "a symbol such as sz000001"},
     "text": {"help": "a Spark SQL query"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
     "--database": {"help": "the name under which other sessions will find the tables and views"},
+    "--buckets": {"type": int, "help": "how many tasks will derive prices; by default the shuffle partitions"},
     "--today": {"type": date.fromisoformat, "required": True, "help": "the exchange's date, as YYYY-MM-DD"},
     "--start": {"type": date.fromisoformat, "help": "the first date to include"},
     "--end": {"type": date.fromisoformat, "help": "the last date to include"},
@@ -49,9 +50,9 @@ _OPTIONS = {
 }
 
 
-def init(spark: SparkSession, store: str, files: str, database: str | None, strict: bool) -> None:
+def init(spark: SparkSession, store: str, files: str, database: str | None, buckets: int | None, strict: bool) -> None:
     """Create a store and load a tree of day files into it."""
-    daily_bars.initial_load(Store.create(spark, store, database), files, strict)
+    daily_bars.initial_load(Store.create(spark, store, database, buckets), files, strict)
 
 
 def update(spark: SparkSession, store: str, landing: str, today: date, minutes: bool, incremental: bool) -> None:
@@ -111,12 +112,16 @@ def restore(spark: SparkSession, store: str, table: str, folder: str) -> None:
     adopt_tables(opened, {_TABLES[table]: read_csv(spark, folder, _TABLES[table])})
 
 
-def compact(spark: SparkSession, store: str) -> None:
-    """Rewrite the partitions that appends have fragmented, and list the folders that are no longer used."""
+def rewrite(spark: SparkSession, store: str, table: str, partitions: list[str]) -> None:
+    """Write a table, or some of its years or days, anew in a few large files."""
+    upkeep.rewrite(Store.open(spark, store), _TABLES[table], *partitions)
+
+
+def unused(spark: SparkSession, store: str) -> None:
+    """List the folders that no table uses any more."""
     opened = Store.open(spark, store)
-    for table in _TABLES.values():
-        opened.compact(table)
-        for folder in opened.unused_folders(table):
+    for table in (*_TABLES.values(), *STREAM_MEMORY):
+        for folder in upkeep.unused_folders(opened, table):
             print(folder)
 
 
@@ -125,9 +130,8 @@ def history(
 ) -> None:
     """Look up one symbol's daily bars with their metrics and factors, in date order."""
     opened = Store.open(spark, store)
-    metrics = spark.table(opened.register(PRICED_BARS)).drop(*PRICES, "amount", "volume", *PRICED_BARS.partitioning)
-    bars = between_dates(opened.read(DAILY_BARS), start, end).join(metrics, ["symbol", "date"], "left")
-    _deliver(symbol_history(bars, symbol), output)
+    publish_views(opened)
+    _deliver(priced_history(opened, symbol, start, end), output)
 
 
 def sql(spark: SparkSession, store: str, text: str, output: str | None) -> None:
@@ -147,7 +151,7 @@ def run(spark: SparkSession, query: str, landing: str, output: str | None) -> No
 
 
 _COMMANDS = {
-    init: ("store", "files", "--database", "--strict"),
+    init: ("store", "files", "--database", "--buckets", "--strict"),
     update: ("store", "landing", "--today", "--minutes", "--incremental"),
     status: ("store", "--today"),
     repair: ("store", "landing", "--today", "--strict"),
@@ -157,7 +161,8 @@ _COMMANDS = {
     follow: ("stream", "store", "landing", "--every"),
     backup: ("store", "table", "folder"),
     restore: ("store", "table", "folder"),
-    compact: ("store",),
+    rewrite: ("store", "table", "partitions"),
+    unused: ("store",),
     history: ("store", "symbol", "--start", "--end", "--output"),
     sql: ("store", "text", "--output"),
     run: ("query", "landing", "--output"),

@@ -9,10 +9,6 @@ class SchemaVersionError(MarketLakeError):
     """The store has no schema version, or one that this library cannot work with."""
 
 
-class ConcurrentWriteError(MarketLakeError):
-    """Another writer changed the same part of the store first. Nothing was published; run the job again."""
-
-
 class BadInputError(MarketLakeError):
     """Landed files are damaged, and the job was strict or had nothing else to work with."""
 

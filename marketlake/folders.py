@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,8 @@ class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         self._files = self._new_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(self._new_path(path))
 
@@ -50,26 +52,37 @@ class Folder:
         """Remove a subfolder that this run has made."""
         self._files.delete(self._child(subfolder), True)
 
-    def read(self, name: str) -> bytes:
-        """The content of a small file."""
-        stream = self._files.open(self._child(name))
-        try:
+    def make(self, subfolder: str) -> bool:
+        """Make a subfolder. Returns False if the name is taken."""
+        if self.exists(subfolder):
+            return False
+        if not self._files.mkdirs(self._child(subfolder)):
+            raise OSError(f"cannot make {self.path}/{subfolder}")
+        return True
+
+    def read(self, name: str) -> bytes | None:
+        """The content that `write` last gave a small file, or None."""
+        # An object store replaces a file in two steps, and between them only the finished draft exists.
+        found = next(filter(self.exists, (name, f"{name}.draft")), None)
+        if found is None:
+            return None
+        with closing(self._files.open(self._child(found))) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def create(self, name: str, content: bytes) -> bool:
-        """Make a file appear whole or not at all. Returns False if the name is taken."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
+
+    def write(self, name: str, content: bytes) -> None:
+        """Give a small file new content, whole or not at all."""
+        draft, target = self._child(f"{name}.draft"), self._child(name)
+        is_local = self.path.startswith("file:")
+        # Hadoop would keep a local file's checksum in a second file, and the two cannot be renamed in one step.
+        files = self._files.getRaw() if is_local else self._files
+        with closing(files.create(draft, True)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
-        if not self.exists(name) and self._files.rename(draft, self._child(name)):
-            return True
-        self._files.delete(draft, False)
-        return False
+        if not is_local:
+            overwrite = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+            overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, target, overwrite)
+        elif not files.rename(draft, target):
+            raise OSError(f"cannot write {self.path}/{name}")
 
     def temporary_subfolder(self, prefix: str) -> str:
         """Make a subfolder with a new name. It is removed when this Spark application ends."""

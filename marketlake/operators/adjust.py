@@ -25,7 +25,9 @@ _METRICS = {
 _WORKING_COLUMNS = ("opening_factor", "shares", "shares_before", "first_shares")
 
 
-def derive_history(bars: DataFrame, actions: DataFrame, classes: Iterable[str] = ADJUSTED_CLASSES) -> DataFrame:
+def derive_history(
+    bars: DataFrame, actions: DataFrame, classes: Iterable[str] = ADJUSTED_CLASSES, partitions: int | None = None
+) -> DataFrame:
     """Each bar of the given classes with everything derived from it. Select what you need; Spark drops the rest.
 
     `bars` must hold one row per symbol and date, and each symbol's whole history. Filter by symbol before or
@@ -37,11 +39,15 @@ def derive_history(bars: DataFrame, actions: DataFrame, classes: Iterable[str] =
     - float_shares, total_shares, source: share capital in 10,000s and where it comes from.
     - change_pct, amplitude (percent), turnover (a fraction), floatmv, totalmv (yuan): 0 when unknown.
     - hfq_factor: the cumulative backward-adjustment factor, 1 on the first bar.
+
+    With as many `partitions` as a table has buckets by symbol, the result is written to it without another shuffle.
     """
-    return _derive(bars.withColumn("opening_factor", F.lit(1.0)), actions, classes)
+    return _derive(bars.withColumn("opening_factor", F.lit(1.0)), actions, classes, partitions)
 
 
-def continue_history(derived: DataFrame, new_bars: DataFrame, actions: DataFrame) -> DataFrame:
+def continue_history(
+    derived: DataFrame, new_bars: DataFrame, actions: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """As `derive_history`, for stock and fund bars that follow those already `derived` under the same actions.
 
     Of the past, only each symbol's last close and factor are needed, so the past is scanned but not shuffled.
@@ -53,13 +59,14 @@ def continue_history(derived: DataFrame, new_bars: DataFrame, actions: DataFrame
         F.max_by("hfq_factor", "date").alias("opening_factor"),
     )
     bars = new_bars.withColumn("is_new", F.lit(True)).unionByName(last_bars, allowMissingColumns=True)
-    return _derive(bars, actions, ADJUSTED_CLASSES).where(F.col("is_new")).drop("is_new")
+    return _derive(bars, actions, ADJUSTED_CLASSES, partitions).where(F.col("is_new")).drop("is_new")
 
 
-def _derive(bars: DataFrame, actions: DataFrame, classes: Iterable[str]) -> DataFrame:
+def _derive(bars: DataFrame, actions: DataFrame, classes: Iterable[str], partitions: int | None) -> DataFrame:
     wanted = in_classes(classes)
+    events = bars.where(wanted).unionByName(action_days(actions.where(wanted)), allowMissingColumns=True)
     return (
-        _timeline(bars.where(wanted), action_days(actions.where(wanted)))
+        _timeline(events.repartition(partitions, "symbol") if partitions else events)
         .transform(_merge_onto_bars)
         .withColumn("preclose", _preclose())
         .transform(_carry_forward)
@@ -67,7 +74,7 @@ def _derive(bars: DataFrame, actions: DataFrame, classes: Iterable[str]) -> Data
     )
 
 
-def _timeline(bars: DataFrame, days: DataFrame) -> DataFrame:
+def _timeline(events: DataFrame) -> DataFrame:
     """Bars and action days together. Read from the newest back, each action day learns the `date` of its bar.
 
     The same pass gives each bar the bar before it, and the share counts of the next events after it.
@@ -83,7 +90,7 @@ def _timeline(bars: DataFrame, days: DataFrame) -> DataFrame:
         "shares_before": F.last("day.shares_before", ignorenulls=True).over(from_newest),
         "first_shares": F.last("day.first_shares", ignorenulls=True).over(from_newest),
     }
-    events = bars.unionByName(days, allowMissingColumns=True).withColumnRenamed("date", "event_date")
+    events = events.withColumnRenamed("date", "event_date")
     return events.withColumn("is_bar", F.isnull("day.actions")).withColumns(neighbours)
 
 

@@ -1,5 +1,6 @@
 """Bar tables: choosing among versions of a bar, rolling bars up, classifying symbols and looking rows up."""
 
+import operator
 from collections.abc import Collection, Mapping
 from datetime import date
 from typing import Any
@@ -52,11 +53,15 @@ def where_equal(rows: DataFrame, conditions: Mapping[str, Any] | None = None) ->
 
 
 def between_dates(rows: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The rows whose `date` is within the inclusive bounds. Either bound may be left out."""
-    if start is not None:
-        rows = rows.where(F.col("date") >= start)
-    if end is not None:
-        rows = rows.where(F.col("date") <= end)
+    """The rows whose `date` is within the inclusive bounds. Either bound may be left out.
+
+    If the rows also have the `year` of that date, as a store's daily tables do, it is bounded too. Spark cannot infer
+    that from a range, and needs it to pass over the other years' partitions.
+    """
+    for bound, within in ((start, operator.ge), (end, operator.le)):
+        if bound is not None:
+            rows = rows.where(within(F.col("date"), bound))
+            rows = rows.where(within(F.col("year"), bound.year)) if "year" in rows.columns else rows
     return rows
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
 from marketlake.operators.bars import final_bars, symbol_classes
 from marketlake.operators.quality import check_daily_bars
+from marketlake.plans.derived import DERIVED_THROUGH, derived_through
 from marketlake.plans.faults import reporting_faults
+from marketlake.plans.upkeep import in_turn
 from marketlake.plans.views import publish_views
 from marketlake.runtime import alongside, checkpoint, counted_checkpoint, measured_checkpoint
 from marketlake.schemas import DAILY_BARS, LATEST_FACTORS, MINUTE_BARS, PRICED_BARS, PRICES, SYMBOL_CLASSES, Table
@@ -34,6 +36,7 @@ QUARANTINED_BARS = replace(
 )
 
 
+@in_turn
 def initial_load(store: Store, files: DataFrame | str, strict: bool = False) -> bool:
     """Load day files, given as a table or a folder tree, unless the store has daily bars. Returns whether it did."""
     store.check_version()
@@ -47,6 +50,7 @@ def initial_load(store: Store, files: DataFrame | str, strict: bool = False) ->
         return True
 
 
+@in_turn
 def append_new_days(store: Store, archives: DataFrame, today: date, strict: bool = False) -> None:
     """Append the snapshot bars dated after the table's latest date, from archives up to `today`.
 
@@ -67,6 +71,7 @@ def append_new_days(store: Store, archives: DataFrame, today: date, strict: bool
         _append_later_bars(store, first_delivered_bars(snapshots).where(is_new("date")))
 
 
+@in_turn
 def backfill_gaps(store: Store, archives: DataFrame, strict: bool = False) -> DataFrame:
     """Append the snapshot bars that are absent up to the table's latest date, and return them with a `reason`.
 
@@ -93,6 +98,7 @@ def backfill_gaps(store: Store, archives: DataFrame, strict: bool = False) -> Da
     return gaps
 
 
+@in_turn
 def upsert_revisions(store: Store, archives: DataFrame, today: date, strict: bool = False) -> DataFrame:
     """Merge in the last delivery of each bar up to `today`, and return the bars written with their `outcome`.
 
@@ -122,8 +128,8 @@ def commit_past_bars(store: Store, new_bars: DataFrame, *changes: Change) -> Non
     The price views take the days that are already derived from the priced bars, so bars of those days go there too.
     Until the next derivation, a revised bar keeps its metrics and a new one has none.
     """
-    if derived_through := store.latest_date(PRICED_BARS):
-        served = new_bars.where(in_classes(ADJUSTED_CLASSES) & (F.col("date") <= derived_through))
+    if last_derived := derived_through(store):
+        served = new_bars.where(in_classes(ADJUSTED_CLASSES) & (F.col("date") <= last_derived))
         served, partitions = store.locate(PRICED_BARS, served.select(DAILY_BARS.columns))
         if partitions:
             metrics = store.read(PRICED_BARS, partitions).drop(*PRICES, "amount", "volume")
@@ -133,8 +139,8 @@ def commit_past_bars(store: Store, new_bars: DataFrame, *changes: Change) -> Non
 
 def _append_later_bars(store: Store, bars: DataFrame) -> None:
     staged = store.stage(Change(DAILY_BARS, bars))
-    if staged.written:
-        store.commit(staged, _rebuilt_classes(store, store.read_parts(DAILY_BARS, staged.written)))
+    if staged.batch:
+        store.commit(staged, _rebuilt_classes(store, store.read_staged(staged)))
 
 
 def _rebuilt_classes(store: Store, new_bars: DataFrame) -> Change:
@@ -143,6 +149,7 @@ def _rebuilt_classes(store: Store, new_bars: DataFrame) -> Change:
     return store.replacing(SYMBOL_CLASSES, symbol_classes(symbols))
 
 
+@in_turn
 def adopt_tables(store: Store, tables: Mapping[Table, DataFrame]) -> None:
     """Replace the store's tables with the given rows, in one commit. Of bars, only the final ones are kept.
 
@@ -156,9 +163,11 @@ def adopt_tables(store: Store, tables: Mapping[Table, DataFrame]) -> None:
         contents[SYMBOL_CLASSES] = symbol_classes(tables[DAILY_BARS])
         if not store.is_empty(PRICED_BARS):
             contents |= {table: store.read(table).limit(0) for table in (PRICED_BARS, LATEST_FACTORS)}
-    store.commit(*(store.replacing(table, rows) for table, rows in contents.items()))
+    changes = (store.replacing(table, rows) for table, rows in contents.items())
+    store.commit(*changes, notes={DERIVED_THROUGH: None} if DAILY_BARS in tables else None)
 
 
+@in_turn
 def validate_daily_bars(store: Store, bars: DataFrame, holidays: DataFrame) -> DataFrame:
     """Split the final bars into a clean and a quarantine table, and return one row per symbol, date and broken rule.
 

@@ -1,22 +1,32 @@
 """Jobs that keep metrics and factors equal to what the bars and actions imply.
 
-They are stored beside their bars in `priced_bars`, of which `daily_metrics` and `adjust_factors` are views, together
-with each symbol's latest factor. The same commit notes which parts of the bars and actions they were derived from.
-Whatever is stored later, even during the derivation, therefore shows as not yet derived.
+They are stored beside their bars in `priced_bars`, of which `daily_metrics` and `adjust_factors` are views. That table
+is bucketed by symbol, and each task of a derivation writes its own bucket. The same commit publishes each symbol's
+latest factor, the last derived day, and the editions of the bars and actions that all this was derived from. Whatever
+is stored later, even during the derivation, therefore shows as not yet derived.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import asdict
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import any_of
 from marketlake.operators.actions import changed_symbols
 from marketlake.operators.adjust import continue_history, derive_history
 from marketlake.operators.prices import latest_factors
+from marketlake.plans.upkeep import in_turn
 from marketlake.runtime import checkpoint, measured_checkpoint
-from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, LATEST_FACTORS, PRICED_BARS
-from marketlake.store import Change, Parts, Store, partition_of
+from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, LATEST_FACTORS, PRICED_BARS, Table
+from marketlake.store import Change, Edition, Slices, Store
+from marketlake.tables import partition_of
+
+DERIVED_THROUGH = "derived_through"
+# Every reader tests the rows against the list of symbols whose year was replaced on its own, so that list stays short.
+RESTATED_SYMBOL_YEARS = 64
 
-_BARS_NOTE, _ACTIONS_NOTE = "derived_from.daily_bars", "derived_from.corporate_actions"
+_INPUTS = (DAILY_BARS, CORPORATE_ACTIONS)
 _KEY = list(PRICED_BARS.key)
 _REPORTED = ("preclose", "floatmv", "hfq_factor")
 
@@ -26,50 +36,58 @@ def derived_history(store: Store) -> DataFrame:
     return store.read(PRICED_BARS).where(F.col("hfq_factor").isNotNull())
 
 
+def derived_through(store: Store) -> date | None:
+    """The last day that has been derived."""
+    noted = store.note(DERIVED_THROUGH)
+    return noted and date.fromisoformat(noted)
+
+
 def derived_is_stale(store: Store) -> bool:
     """Whether any bar or action was stored or changed after those that metrics and factors were derived from."""
-    return _inputs(store) != _derived_inputs(store)
+    return any(store.edition(table) != _derived_from(store, table) for table in _INPUTS)
 
 
+@in_turn
 def refresh_derived(store: Store) -> None:
     """Recompute metrics and factors over all stored history in one pass, unless their inputs are unchanged."""
     if derived_is_stale(store):
-        bars, actions = _inputs(store)
-        history = derive_history(store.read_parts(DAILY_BARS, bars), store.read_parts(CORPORATE_ACTIONS, actions))
-        store_derived(store, history, {_BARS_NOTE: sorted(bars), _ACTIONS_NOTE: sorted(actions)})
+        editions = {table: store.edition(table) for table in _INPUTS}
+        bars, actions = (store.read(table, edition=editions[table]) for table in _INPUTS)
+        store_derived(store, bars, actions, _noting(editions))
 
 
-def store_derived(store: Store, history: DataFrame, notes: dict | None = None) -> None:
-    """Replace the priced bars and the latest factors. An empty history leaves them as they are."""
-    priced = store.stage(store.replacing(PRICED_BARS, history))
-    latest = store.replacing(LATEST_FACTORS, latest_factors(store.read_parts(PRICED_BARS, priced.written)))
-    store.commit(*([priced, latest] if priced.written else []), notes=notes)
+@in_turn
+def store_derived(store: Store, bars: DataFrame, actions: DataFrame, notes: dict | None = None) -> None:
+    """Replace the priced bars and latest factors by those of some final bars. Without any, they stay as they are."""
+    priced = store.stage(store.replacing(PRICED_BARS, derive_history(bars, actions, partitions=store.buckets)))
+    _commit_days(store, priced, notes or {})
 
 
+@in_turn
 def catch_up_derived(store: Store) -> None:
     """Append the metrics and factors of the days that lack them. Recompute all only if the past has changed."""
-    (bars, actions), (derived_bars, derived_actions) = _inputs(store), _derived_inputs(store)
-    new_bars, latest = store.read_parts(DAILY_BARS, bars - derived_bars), store.latest_date(PRICED_BARS)
-    only_appended = latest and derived_bars < bars and derived_actions == actions
+    editions, latest = {table: store.edition(table) for table in _INPUTS}, derived_through(store)
+    appended = editions[DAILY_BARS].appended_to(_derived_from(store, DAILY_BARS))
+    same_actions = editions[CORPORATE_ACTIONS] == _derived_from(store, CORPORATE_ACTIONS)
+    new_bars = store.read(DAILY_BARS, edition=appended)
+    only_appended = latest and appended and same_actions and derived_is_stale(store)
     if not only_appended or not new_bars.where(F.col("date") <= latest).isEmpty():
         refresh_derived(store)
         return
-    history = continue_history(derived_history(store), new_bars, store.read_parts(CORPORATE_ACTIONS, actions))
-    priced = store.stage(Change(PRICED_BARS, history))
-    factors = latest_factors(store.read_parts(PRICED_BARS, priced.written))
-    notes = {_BARS_NOTE: sorted(bars), _ACTIONS_NOTE: sorted(actions)}
-    store.commit(priced, store.updating(LATEST_FACTORS, factors), notes=notes)
+    actions = store.read(CORPORATE_ACTIONS, edition=editions[CORPORATE_ACTIONS])
+    history = continue_history(derived_history(store), new_bars, actions, store.buckets)
+    _commit_days(store, store.stage(Change(PRICED_BARS, history)), _noting(editions))
 
 
+@in_turn
 def apply_action_edition(store: Store, actions: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Replace the actions and recompute only the symbols that this affects.
 
     Returns the old and new preclose, floatmv and hfq_factor of the bars on which one of them moved by more than
     `tolerance`, relative to the larger value.
     """
-    edition = store.stage(store.replacing(CORPORATE_ACTIONS, actions))
-    stored, landed = (store.read_parts(CORPORATE_ACTIONS, parts) for parts in (edition.superseded, edition.written))
-    restated = restate_symbols(store, changed_symbols(stored, landed), edition)
+    landed = store.stage(store.replacing(CORPORATE_ACTIONS, actions))
+    restated = restate_symbols(store, changed_symbols(store.read(CORPORATE_ACTIONS), store.read_staged(landed)), landed)
     moved, columns = [], []
     for name in _REPORTED:
         old, new = F.col(f"old.{name}"), F.col(name)
@@ -78,38 +96,59 @@ def apply_action_edition(store: Store, actions: DataFrame, tolerance: float = 1e
     return restated.where(any_of(moved)).select(*_KEY, *columns)
 
 
+@in_turn
 def restate_symbols(store: Store, symbols: DataFrame, action_change: Change) -> DataFrame:
     """Commit a change of the actions together with the recomputed rows of the symbols that it affects.
 
-    Only the years and symbol buckets in which a row differs are rewritten. Bars that are not derived yet stay so.
-    Returns the restated rows, with their previous values in the struct `old`.
+    Only the years in which a row differs are rewritten, and for a few symbols only their own rows in those years.
+    Bars that are not derived yet stay so. Returns the restated rows, with their previous values in the struct `old`.
     """
     symbols, action_change = checkpoint(symbols), store.stage(action_change)
-    actions_before = store.parts(CORPORATE_ACTIONS)
-    actions_after = actions_before - action_change.superseded | action_change.written
+    actions_before = store.edition(CORPORATE_ACTIONS)
+    actions_after = actions_before.after(action_change)
     values = F.struct(*(name for name in PRICED_BARS.columns if name not in _KEY))
 
     bars = store.read(DAILY_BARS).join(symbols, "symbol", "left_semi")
-    actions = store.read_parts(CORPORATE_ACTIONS, actions_after).join(symbols, "symbol", "left_semi")
+    actions = store.read(CORPORATE_ACTIONS, edition=actions_after).join(symbols, "symbol", "left_semi")
     stored = derived_history(store).join(symbols, "symbol", "left_semi").select(*_KEY, values.alias("old"))
     recomputed = derive_history(bars, actions).select(PRICED_BARS.columns)
     restated, found = measured_checkpoint(
         recomputed.join(stored, _KEY).where(~F.equal_null("old", values)),
-        partitions=F.collect_set(partition_of(PRICED_BARS)),
+        years=F.collect_set(partition_of(PRICED_BARS)),
     )
     changes = [action_change]
-    if found.partitions:
+    if found.years:
         factors = latest_factors(restated.join(store.read(LATEST_FACTORS), _KEY, "left_semi"))
-        changes += [store.updating(PRICED_BARS, restated, found.partitions), store.updating(LATEST_FACTORS, factors)]
+        slices = _few_symbol_years(store, restated) or found.years
+        changes += [store.updating(PRICED_BARS, restated, slices), store.updating(LATEST_FACTORS, factors)]
     # If the other symbols lagged behind the actions before, they still do.
-    was_current = actions_before == _derived_inputs(store)[1]
-    store.commit(*changes, notes={_ACTIONS_NOTE: sorted(actions_after)} if was_current else None)
+    was_current = actions_before == _derived_from(store, CORPORATE_ACTIONS)
+    store.commit(*changes, notes=_noting({CORPORATE_ACTIONS: actions_after}) if was_current else None)
     return restated
 
 
-def _inputs(store: Store) -> tuple[Parts, Parts]:
-    return store.parts(DAILY_BARS), store.parts(CORPORATE_ACTIONS)
+def _commit_days(store: Store, priced: Change, notes: dict) -> None:
+    """Publish staged bars that reach to the latest day, together with that day and their symbols' latest factors."""
+    if not priced.batch:
+        store.commit(notes=notes)
+        return
+    written = Observation()
+    factors = latest_factors(store.read_staged(priced))
+    change = (store.replacing if priced.slices else store.updating)(LATEST_FACTORS, factors)
+    latest = store.stage(store.replacing(LATEST_FACTORS, change.rows.observe(written, F.max("date").alias("day"))))
+    store.commit(priced, latest, notes=notes | {DERIVED_THROUGH: written.get["day"].isoformat()})
+
+
+def _few_symbol_years(store: Store, rows: DataFrame) -> Slices:
+    """The slices by year and symbol into which the rows fall, if there is room to list them."""
+    room = max(RESTATED_SYMBOL_YEARS - len(store.edition(PRICED_BARS).since), 0)
+    found = rows.select(F.concat_ws("/", partition_of(PRICED_BARS), "symbol")).distinct().head(room + 1)
+    return [name for (name,) in found] if len(found) <= room else ()
+
+
+def _derived_from(store: Store, table: Table) -> Edition:
+    return Edition(**store.note(f"derived_from.{table.name}") or {})
 
 
-def _derived_inputs(store: Store) -> tuple[Parts, Parts]:
-    return frozenset(store.note(_BARS_NOTE) or ()), frozenset(store.note(_ACTIONS_NOTE) or ())
+def _noting(editions: dict[Table, Edition]) -> dict:
+    return {f"derived_from.{table.name}": asdict(edition) for table, edition in editions.items()}

@@ -19,6 +19,7 @@ from marketlake.plans import dimensions
 from marketlake.plans.daily_bars import append_new_days, initial_load
 from marketlake.plans.derived import apply_action_edition, catch_up_derived, derived_is_stale, refresh_derived
 from marketlake.plans.minute_bars import append_new_minutes
+from marketlake.plans.views import publish_views
 from marketlake.runtime import concurrently
 from marketlake.schemas import (
     ARCHIVES,
@@ -95,9 +96,10 @@ def run_daily_update(
     incremental: bool = False,
     stop_after: str | None = None,
 ) -> RunReport:
-    """Bring the store up to `today` from the landed tables. Does nothing if nothing is due.
+    """Bring the store up to `today` from the landed tables, and its views up to their current definitions.
 
-    Metrics and factors wait for the bars and the actions. All other steps run at the same time.
+    If nothing is due, no table is touched. Metrics and factors wait for the bars and the actions. All other steps run
+    at the same time.
 
     Args:
         minutes: Also append minute bars from the landed ticks.
@@ -110,6 +112,7 @@ def run_daily_update(
     switched_off = {*(() if minutes else ("minute_bars",)), *(() if listings else LISTING_STEPS)}
     due = due_steps(store, today) - switched_off
     if not due:
+        publish_views(store)
         report = RunReport(needs_first_load=store.is_empty(DAILY_BARS))
         log.info("the store needs its first load" if report.needs_first_load else "the store is up to date")
         return report
@@ -133,7 +136,8 @@ def run_daily_update(
             concurrently(store.spark, partial(run, "daily_bars"), partial(run, "corporate_actions"))
             run("derived")
 
-    concurrently(store.spark, update_prices, *(partial(run, step) for step in OTHER_STEPS))
+    others = (partial(run, step) for step in OTHER_STEPS)
+    concurrently(store.spark, update_prices, partial(publish_views, store), *others)
     return report
 
 

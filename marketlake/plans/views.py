@@ -1,36 +1,34 @@
 """SQL access to a store: every table by its name, and the price views `v_{stock,etf}_{bfq,hfq,qfq}`.
 
 All are permanent objects of the store's database. Other sessions on the same catalog, and with a metastore other
-applications, query them without this library and see every later commit.
+applications, query them without this library and see every later commit, each whole.
 """
 
-from marketlake.functions.symbols import class_condition
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from marketlake.functions.symbols import ADJUSTED_CLASSES, class_condition
+from marketlake.operators.bars import symbol_history
 from marketlake.operators.prices import ADJUSTMENTS, PRICE_DIGITS, Adjustment, price_columns
+from marketlake.plans.derived import DERIVED_THROUGH
 from marketlake.schemas import ADJUST_FACTORS, CORE_TABLES, DAILY_BARS, DAILY_METRICS, PRICED_BARS
 from marketlake.store import Store
+from marketlake.tables import define_view
 
-# `priced_bars` holds every stock and fund bar through the last derived day, beside its metrics and factor. Only the
-# bars after that day come from `daily_bars`, so the one join is with a table of one row per symbol. A symbol's class
-# follows from its prefix; testing that instead of joining the class table lets Spark push the test into every scan.
-_PRICE_VIEW = """
-    CREATE VIEW IF NOT EXISTS {database}.{name} AS
-    SELECT {columns}
-    FROM (
-        SELECT * EXCEPT (hfq_factor, latest_factor),
-               coalesce(hfq_factor, 1) AS hfq_factor, coalesce(latest_factor, 1) AS latest_factor
-        FROM (
-            SELECT {priced} FROM {database}.priced_bars
-            UNION ALL
-            SELECT {unpriced} FROM {database}.daily_bars
-            WHERE year >= year({derived_through}) AND date > {derived_through}
-        )
-        LEFT JOIN (SELECT symbol, latest_factor FROM {database}.latest_factors) USING (symbol)
-    )
-    WHERE {is_of_class}"""
-_DERIVED_THROUGH = "(SELECT coalesce(max(date), DATE '0000-01-01') FROM {database}.latest_factors)"
-_DERIVED_VIEW = """
-    CREATE VIEW IF NOT EXISTS {database}.{name} AS
-    SELECT {columns} FROM {database}.priced_bars WHERE {present} IS NOT NULL"""
+# `priced_bars` holds every stock and fund bar through the last derived day, beside its metrics and factor, and the bars
+# after that day come from `daily_bars`. The day is published with the bars, so to Spark it is a constant, and no bar is
+# joined with anything. A symbol's class follows from its prefix, which Spark can test in every scan.
+_SERVED_BARS = """
+    SELECT {bar}, {metrics}, coalesce(hfq_factor, 1) AS hfq_factor, year
+    FROM {database}.priced_bars WHERE date <= {derived_through}
+    UNION ALL
+    SELECT {bar}, {no_metrics}, 1, year
+    FROM {database}.daily_bars WHERE year >= year({derived_through}) AND date > {derived_through} AND ({is_priced})"""
+_DERIVED_THROUGH = "(SELECT date(coalesce(notes['{note}'], '0000-01-01')) FROM {database}.published)"
+_WITH_LATEST_FACTOR = """(
+    SELECT bars.*, coalesce(latest.latest_factor, 1) AS latest_factor
+    FROM {database}.served_bars bars LEFT JOIN {database}.latest_factors latest ON latest.symbol = bars.symbol)"""
 
 
 def view_name(security_class: str, adjustment: Adjustment) -> str:
@@ -39,25 +37,44 @@ def view_name(security_class: str, adjustment: Adjustment) -> str:
 
 
 def publish_views(store: Store) -> None:
-    """Create the core tables and the views in the store's database, where they are missing. No row is lost.
+    """Create the core tables where they are missing, and give every view its current definition. No row is touched.
 
     A bar that is not derived yet is served with factor 1 and null metrics.
     """
-    spark, database = store.spark, store.database
     for table in CORE_TABLES:
         store.register(table)
+    for name, query in _definitions(store.database).items():
+        define_view(store.spark, f"{store.database}.{name}", query)
+
+
+def priced_history(store: Store, symbol: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """One symbol's bars between two inclusive dates in date order, with whatever metrics and factors they have.
+
+    Only the years of the range are read, and of the derived ones only the symbol's bucket. Needs `publish_views`.
+    """
+    served = store.spark.sql(f"SELECT * FROM {store.database}.served_bars")
+    others = store.spark.table(store.register(DAILY_BARS)).where(f"NOT ({class_condition(ADJUSTED_CLASSES)})")
+    return symbol_history(served.unionByName(others, allowMissingColumns=True), symbol, start, end).drop("year")
+
+
+def _definitions(database: str) -> dict[str, str]:
+    """The query of each view, after those that it uses."""
+    metrics = [name for name in DAILY_METRICS.columns if name not in DAILY_BARS.columns]
+    served_bars = _SERVED_BARS.format(
+        database=database,
+        bar=", ".join(DAILY_BARS.columns),
+        metrics=", ".join(metrics),
+        no_metrics=", ".join(["NULL"] * len(metrics)),
+        derived_through=_DERIVED_THROUGH.format(database=database, note=DERIVED_THROUGH),
+        is_priced=class_condition(ADJUSTED_CLASSES),
+    )
+    queries = {"served_bars": served_bars}
     for view, present in ((DAILY_METRICS, "preclose"), (ADJUST_FACTORS, "hfq_factor")):
         columns = ", ".join(view.columns)
-        spark.sql(_DERIVED_VIEW.format(database=database, name=view.name, columns=columns, present=present))
-    for security_class in PRICE_DIGITS:
-        for adjustment in ADJUSTMENTS:
-            definition = _PRICE_VIEW.format(
-                database=database,
-                name=view_name(security_class, adjustment),
-                columns=", ".join(price_columns(security_class, adjustment)),
-                priced=", ".join(PRICED_BARS.columns),
-                unpriced=", ".join(name if name in DAILY_BARS.columns else "NULL" for name in PRICED_BARS.columns),
-                derived_through=_DERIVED_THROUGH.format(database=database),
-                is_of_class=class_condition([security_class]),
-            )
-            spark.sql(definition)
+        queries[view.name] = f"SELECT {columns} FROM {database}.{PRICED_BARS.name} WHERE {present} IS NOT NULL"
+    for adjustment in ADJUSTMENTS:
+        bars = f"{database}.served_bars" if adjustment == "hfq" else _WITH_LATEST_FACTOR.format(database=database)
+        for name in PRICE_DIGITS:
+            columns = ", ".join(price_columns(name, adjustment))
+            queries[view_name(name, adjustment)] = f"SELECT {columns} FROM {bars} WHERE {class_condition([name])}"
+    return queries

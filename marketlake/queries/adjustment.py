@@ -8,11 +8,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.functions.symbols import symbol_class
+from marketlake.functions.symbols import class_condition, symbol_class
 from marketlake.operators import actions
 from marketlake.operators.bars import final_bars, symbol_history, where_equal
 from marketlake.operators.prices import ADJUSTMENTS, PRICE_DIGITS, adjusted_prices, latest_factors
 from marketlake.operators.relink import find_code_changes, relinked_history
+from marketlake.plans import views
 from marketlake.plans.daily_bars import append_new_days
 from marketlake.plans.derived import apply_action_edition, derived_history, refresh_derived, store_derived
 from marketlake.plans.dimensions import landed_actions, refresh_actions
@@ -32,6 +33,7 @@ from marketlake.schemas import (
 )
 from marketlake.sources.listings import listed_names
 from marketlake.store import Store
+from marketlake.tables import define_view
 
 DEFAULT_SYMBOL = "sz000001"
 DEFAULT_CONDITIONS = MappingProxyType({"class": "stock", "date": date(2025, 9, 19)})
@@ -45,8 +47,13 @@ VIEW_BY_SYMBOL = """
 VIEW_BY_YEAR = """
     SELECT :view AS view_name, year(date) AS year, count(*) AS row_count, count(DISTINCT symbol) AS symbols,
            sum(volume) AS volume, min(close) AS min_close, max(close) AS max_close
-    FROM IDENTIFIER(:view)
+    FROM IDENTIFIER(:database || '.' || :view)
     GROUP BY year(date)"""
+VIEW_SHAPE = """
+    SELECT :stage AS stage, :view AS view_name, symbol, int(:columns) AS column_count, count(*) AS row_count,
+           min_by(close, date) AS first_close, max_by(close, date) AS last_close
+    FROM IDENTIFIER(:view)
+    GROUP BY symbol"""
 
 
 def align_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +77,7 @@ def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return each stock's and fund's restated close, change, amplitude, turnover and market values."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store()
-    store_derived(store, inputs.history())
+    store_derived(store, inputs.daily_bars(), inputs.read(CORPORATE_ACTIONS))
     return derived_history(store).select(DAILY_METRICS.columns)
 
 
@@ -78,7 +85,7 @@ def adjust_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the cumulative backward-adjustment factor of every stock and fund bar."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store()
-    store_derived(store, inputs.history())
+    store_derived(store, inputs.daily_bars(), inputs.read(CORPORATE_ACTIONS))
     return derived_history(store).select(ADJUST_FACTORS.columns)
 
 
@@ -114,44 +121,39 @@ def relink_recoded_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_bfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of unadjusted stock prices, with their metrics and both factors."""
-    _serve(spark, folder)
-    return spark.table("v_stock_bfq")
+    return spark.table(f"{_serve(spark, folder).database}.v_stock_bfq")
 
 
 def stock_hfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of backward-adjusted stock prices, in which the first bar keeps its price."""
-    _serve(spark, folder)
-    return spark.table("v_stock_hfq")
+    return spark.table(f"{_serve(spark, folder).database}.v_stock_hfq")
 
 
 def stock_qfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of forward-adjusted stock prices, in which the latest bar keeps its price."""
-    _serve(spark, folder)
-    return spark.table("v_stock_qfq")
+    return spark.table(f"{_serve(spark, folder).database}.v_stock_qfq")
 
 
 def etf_bfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of unadjusted fund prices, with their metrics and both factors."""
-    _serve(spark, folder)
-    return spark.table("v_etf_bfq")
+    return spark.table(f"{_serve(spark, folder).database}.v_etf_bfq")
 
 
 def etf_hfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of backward-adjusted fund prices, in which the first bar keeps its price."""
-    _serve(spark, folder)
-    return spark.table("v_etf_hfq")
+    return spark.table(f"{_serve(spark, folder).database}.v_etf_hfq")
 
 
 def etf_qfq(spark: SparkSession, folder: str) -> DataFrame:
     """The view of forward-adjusted fund prices, in which the latest bar keeps its price."""
-    _serve(spark, folder)
-    return spark.table("v_etf_qfq")
+    return spark.table(f"{_serve(spark, folder).database}.v_etf_qfq")
 
 
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize each of the six price views by year, asking for them by name in SQL."""
-    _serve(spark, folder)
-    return reduce(DataFrame.union, (spark.sql(VIEW_BY_YEAR, {"view": view}) for view in PRICE_VIEWS))
+    database = _serve(spark, folder).database
+    summaries = (spark.sql(VIEW_BY_YEAR, {"database": database, "view": view}) for view in PRICE_VIEWS)
+    return reduce(DataFrame.union, summaries)
 
 
 def serve_other_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,6 +172,29 @@ def serve_other_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return before.union(read_views("after"))
 
 
+def replace_view_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse an upgrade: what a second session reads from the price views before and after the ordinary set-up.
+
+    Beforehand the views are put as an older release might have left them: one is current, one is missing, and the
+    others serve nothing but unadjusted closes.
+    """
+    store, reader = _serve(spark, folder), spark.newSession()
+    reader.sql(f"USE {store.database}")
+    current, missing = view_name("etf", "bfq"), view_name("etf", "hfq")
+    for name in PRICE_DIGITS:
+        closes = f"SELECT symbol, date, close FROM {store.database}.daily_bars WHERE {class_condition([name])}"
+        for view in {view_name(name, adjustment) for adjustment in ADJUSTMENTS} - {current, missing}:
+            define_view(spark, f"{store.database}.{view}", closes)
+    spark.sql(f"DROP VIEW {store.database}.{missing}")
+
+    def read_view(stage: str, view: str) -> DataFrame:
+        return reader.sql(VIEW_SHAPE, {"stage": stage, "view": view, "columns": len(reader.table(view).columns)})
+
+    before = checkpoint(reduce(DataFrame.union, (read_view("before", view) for view in PRICE_VIEWS if view != missing)))
+    publish_views(store)
+    return reduce(DataFrame.union, (read_view("after", view) for view in PRICE_VIEWS), before)
+
+
 def bar_history(
     spark: SparkSession,
     folder: str,
@@ -181,6 +206,17 @@ def bar_history(
     return symbol_history(Inputs(spark, folder).daily_bars(), symbol, start, end)
 
 
+def priced_history(
+    spark: SparkSession,
+    folder: str,
+    symbol: str = DEFAULT_SYMBOL,
+    start: date | None = date(2025, 6, 1),
+    end: date | None = date(2025, 8, 29),
+) -> DataFrame:
+    """As `bar_history` with metrics and factors, from a store that reads only the years of the range."""
+    return views.priced_history(_serve(spark, folder), symbol, start, end)
+
+
 def metric_history(spark: SparkSession, folder: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     """One stock's or fund's daily metrics over its whole history, in date order."""
     return symbol_history(Inputs(spark, folder).history().select(DAILY_METRICS.columns), symbol)
@@ -201,9 +237,8 @@ def market_cross_section(
 
 
 def _serve(spark: SparkSession, folder: str) -> Store:
-    """Store all bars and actions, derive the rest as the daily run does, and make that the current database."""
+    """Store all bars and actions, derive the rest as the daily run does, and set up the views."""
     store = Inputs(spark, folder).new_store(DAILY_BARS, CORPORATE_ACTIONS)
     with alongside(spark, lambda: publish_views(store)):
         refresh_derived(store)
-    spark.catalog.setCurrentDatabase(store.database)
     return store

@@ -27,7 +27,7 @@ from marketlake.schemas import (
     TICKS,
     Table,
 )
-from marketlake.store import Parts, Store
+from marketlake.store import Edition, Store
 
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def incremental_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Append the days that landed after the latest stored one, and return the daily table with them marked."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store(DAILY_BARS)
-    before = store.parts(DAILY_BARS)
+    before = store.edition(DAILY_BARS)
     daily_bars.append_new_days(store, inputs.read(ARCHIVES), inputs.run_date())
     return _marking_appended(store, DAILY_BARS, before)
 
@@ -110,7 +110,7 @@ def incremental_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Append bars from the ticks after the latest stored day, and return the minute table with them marked."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store(MINUTE_BARS)
-    before = store.parts(MINUTE_BARS)
+    before = store.edition(MINUTE_BARS)
     minute_bars.append_new_minutes(store, inputs.read(TICKS), inputs.run_date(TICKS))
     return _marking_appended(store, MINUTE_BARS, before)
 
@@ -119,7 +119,7 @@ def load_minute_files(spark: SparkSession, folder: str) -> DataFrame:
     """Append the bars of the minute files that are not stored, and return the minute table with them marked."""
     inputs = Inputs(spark, folder)
     store = inputs.new_store(MINUTE_BARS)
-    before = store.parts(MINUTE_BARS)
+    before = store.edition(MINUTE_BARS)
     minute_bars.load_minute_files(store, inputs.read(BAR_FILES))
     return _marking_appended(store, MINUTE_BARS, before)
 
@@ -132,10 +132,9 @@ def import_minute_csv(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(MINUTE_BARS)
 
 
-def _marking_appended(store: Store, table: Table, before: Parts) -> DataFrame:
-    """The table's rows, with `appended` true for those that are not in the parts it had `before`."""
-    parts = store.parts(table)
-    old, new = store.read_parts(table, parts & before), store.read_parts(table, parts - before)
+def _marking_appended(store: Store, table: Table, before: Edition) -> DataFrame:
+    """The table's rows, with `appended` true for those that are not in the edition it had `before`."""
+    old, new = (store.read(table, edition=edition) for edition in (before, store.edition(table).appended_to(before)))
     return old.withColumn("appended", F.lit(False)).union(new.withColumn("appended", F.lit(True)))
 
 

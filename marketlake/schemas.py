@@ -19,7 +19,8 @@ class Table:
         key: The columns that identify a row. Files are sorted by them.
         time: The date or timestamp column, if there is one.
         period: Whether the table is partitioned by the year, the day or the half hour of `time`.
-        buckets: Into how many partitions each period is split, by the hash of the first key column.
+        bucketed: Whether Spark buckets the table by its first key column.
+        live: Whether a stream rewrites its recent days, which are then partitioned apart from the closed ones.
     """
 
     name: str
@@ -27,7 +28,8 @@ class Table:
     key: tuple[str, ...] = ()
     time: str | None = None
     period: Literal["year", "day", "half_hour"] | None = None
-    buckets: int = 1
+    bucketed: bool = False
+    live: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -49,9 +51,21 @@ class Table:
             "day": day,
             "half_hour": day | {"half_hour": ("int", f"hour({self.time}) * 2 + int(minute({self.time}) / 30)")},
         }[self.period]
-        if self.buckets == 1:
-            return by_time
-        return by_time | {"bucket": ("int", f"pmod(hash({self.key[0]}), {self.buckets})")}
+        return {"is_closed": ("boolean", "is_closed")} | by_time if self.live else by_time
+
+    @property
+    def levels(self) -> list[str]:
+        """The columns that cut the table into ever finer slices: its partitions, and then its bucketed column."""
+        return [*self.partitioning, *self.key[: self.bucketed]]
+
+    def slice_values(self, name: str) -> list[str]:
+        """The value of each level in the name of a slice, such as `2025/sh600000`. The whole table's name is empty."""
+        return name.split("/", len(self.levels) - 1) if name else []
+
+    def slices_around(self, name: str) -> list[str]:
+        """The names of a slice and of all that contain it."""
+        values = self.slice_values(name)
+        return ["/".join(values[:depth]) for depth in range(len(values) + 1)]
 
 
 PRICES = ("open", "high", "low", "close")
@@ -69,9 +83,8 @@ CORPORATE_ACTIONS = Table(
     time="date",
 )
 _METRICS = "preclose double, change_pct double, amplitude double, turnover double, floatmv double, totalmv double"
-# The buckets keep the restatement of one symbol from rewriting the whole market.
 PRICED_BARS = replace(
-    DAILY_BARS, name="priced_bars", schema=f"{DAILY_BARS.schema}, {_METRICS}, hfq_factor double", buckets=16
+    DAILY_BARS, name="priced_bars", schema=f"{DAILY_BARS.schema}, {_METRICS}, hfq_factor double", bucketed=True
 )
 LATEST_FACTORS = Table("latest_factors", "symbol string, date date, latest_factor double", key=("symbol",), time="date")
 # These two are views of the priced bars.

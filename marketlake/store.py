@@ -1,20 +1,17 @@
-"""A store: a database of partitioned Parquet tables in Spark's catalog, which jobs change all at once or not at all.
+"""A store: a database of Parquet tables in Spark's catalog, which jobs change all at once or not at all.
 
-Overwriting Parquet in place loses the old rows if the job dies halfway. So every write is a new batch of partitions
-of the catalog table `<name>_batches`, and the view `<name>` selects the current ones::
+Overwriting Parquet in place loses the old rows if the job dies halfway. So every write is inserted as a new `batch`
+partition of the table `<name>_batches`, and the view `<name>` selects the batches that count. All views look those up
+in the one-row view `published`, whose constants Spark folds into partition filters. Redefining that view is the one
+step of a commit, so a session on the same catalog sees all of a change or none of it, without this library.
 
-    <root>/daily_bars/batch=7-1f3a9c2e/year=2025/part-*.parquet
-    <root>/_commits/0000000007.json
-
-A change takes effect when a commit file lists its partitions, and the views are then pointed at them. Finding and
-pruning files is left to Spark, so any session on the same catalog reads the tables by name, without this library.
+Spark's default catalog ends with the application, so the published row is also kept in the file `published.json`.
 """
 
 import json
 import threading
-import time
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -22,78 +19,97 @@ from functools import partial
 from typing import Any, Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from marketlake.errors import ConcurrentWriteError, MarketLakeError, SchemaVersionError
+from marketlake import tables
+from marketlake.errors import MarketLakeError, SchemaVersionError
 from marketlake.folders import Folder
 from marketlake.runtime import concurrently, measured_checkpoint
 from marketlake.schemas import Table
 
 SCHEMA_VERSION = "5.0"
 
-# A partition is named by its values, such as 2025 or "2025-01-02/19". None stands for all of a table's partitions.
-Partitions = Collection[int | date | str] | None
-# A part is what one batch wrote to one partition, such as "7-1f3a9c2e/2025".
-Parts = frozenset[str]
+# A slice is named by the values of a table's first levels, such as 2025 or "2025-01-02/19". None is the whole table.
+Slices = Collection[int | date | str] | None
 
+_PUBLISHED_FILE = "published.json"
 _LOCKS = defaultdict(threading.RLock)
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """The current parts of each table after `version` commits, and small `notes` that jobs leave for later runs."""
-
-    version: int = 0
-    parts: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Change:
-    """Rows to store in a table. On its own it appends them; `Store.replacing` and `Store.updating` make the others.
+    """Rows to append to a table, or to put in place of what some `slices` held in the batches up to `seen`.
 
-    Attributes:
-        partitions: The partitions that the rows replace.
-        superseded: What those partitions held when the change was planned.
-        written: Where the rows lie, once they are staged.
+    Once staged, they lie in `batch`, which is 0 if there were none.
     """
 
     table: Table
     rows: DataFrame
-    partitions: Partitions = ()
-    superseded: Parts = frozenset()
-    written: Parts | None = None
+    slices: tuple[str, ...] = ()
+    seen: int = 0
+    batch: int | None = None
 
 
-def partition_of(table: Table) -> Column:
-    """The name of the partition into which a row falls."""
-    return F.concat_ws("/", *(F.expr(formula) for _, formula in table.partitioning.values()))
+@dataclass(frozen=True)
+class Edition:
+    """The batches of a table that count: all up to `last` but the `skipped`, and in a replaced slice those `since`."""
+
+    last: int = 0
+    skipped: list[int] = field(default_factory=list)
+    since: dict[str, int] = field(default_factory=dict)
+
+    def after(self, staged: Change) -> Self:
+        """This edition with a staged change. Batches that it passes over have not been published, and may never be."""
+        replaced = dict.fromkeys(staged.slices if staged.seen else (), staged.seen + 1)
+        others = {
+            name: first
+            for name, first in self.since.items()
+            if first > staged.seen + 1 or replaced.keys().isdisjoint(staged.table.slices_around(name))
+        }
+        since, passed = replaced | others, {*self.skipped, *range(self.last + 1, staged.batch)} - {staged.batch}
+        return Edition(max(self.last, staged.batch), sorted(n for n in passed if n >= since.get("", 0)), since)
+
+    def appended_to(self, earlier: Self) -> Self | None:
+        """The batches that were added since an earlier edition; None if anything else has changed."""
+        if self.since != earlier.since or not set(earlier.skipped) <= set(self.skipped):
+            return None
+        return replace(self, since={"": earlier.last + 1})
 
 
 class Store:
-    """The tables under one root folder. Use `create` or `open` to get one; threads may share it."""
+    """The tables under one root folder. Use `create` or `open` to get one; threads may share it.
+
+    Attributes:
+        turn: The lock that jobs hold while they read and rewrite tables that other jobs rewrite too.
+        own_batches: The batches that this object has written to each table.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self._folder = spark, Folder(spark, root)
-        self.root = self._folder.path
-        self._lock, self._manifest = _LOCKS[self.root], Manifest()
-        self._in_catalog: dict[str, Parts] = {}
-        self._own_batches: set[str] = set()
-        self._superseded_at: dict[tuple[Table, str], float] = {}
+        self.spark, self.folder = spark, Folder(spark, root)
+        self.root = self.folder.path
+        self.turn, self._lock = _LOCKS[self.root, "turn"], _LOCKS[self.root]
+        self.own_batches: dict[Table, set[int]] = defaultdict(set)
+        self.database, self.buckets = self.note("database"), self.note("buckets")
+        self._registered_through: dict[Table, int] = {}
+        self._shown = None
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, database: str | None = None) -> Self:
-        """Open a store, setting it up first if it is new. Its `database` gets a new name unless one is given."""
+    def create(cls, spark: SparkSession, root: str, database: str | None = None, buckets: int | None = None) -> Self:
+        """Open a store, setting it up first if it is new.
+
+        Its `database` gets a new name unless one is given. `buckets` is the number of tasks that will derive its
+        prices and of files that they write for each year; by default, the session's number of shuffle partitions.
+        """
         store = cls(spark, root)
-        if store.note("schema_version") is None:
-            database = database or f"marketlake_{uuid.uuid4().hex[:12]}"
-            if not database.isidentifier() or spark.catalog.databaseExists(database):
-                raise MarketLakeError(f"{database} is not a free name for a database")
-            store.commit(notes={"schema_version": SCHEMA_VERSION, "database": database})
-            return store
-        return cls.open(spark, root)
+        if store.note("schema_version") is not None:
+            return cls.open(spark, root)
+        store.database = database or f"marketlake_{uuid.uuid4().hex[:12]}"
+        store.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if not store.database.isidentifier() or spark.catalog.databaseExists(store.database):
+            raise MarketLakeError(f"{store.database} is not a free name for a database")
+        store.commit(notes={"schema_version": SCHEMA_VERSION, "database": store.database, "buckets": store.buckets})
+        return store
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Self:
@@ -106,11 +122,6 @@ class Store:
                 raise MarketLakeError(f"the database {store.database} belongs to another folder than {store.root}")
         return store
 
-    @property
-    def database(self) -> str:
-        """The database that holds the store's tables and views."""
-        return self._manifest.notes["database"]
-
     def check_version(self) -> None:
         """Refuse a store without a schema version, or with another major version."""
         found = self.note("schema_version")
@@ -119,119 +130,95 @@ class Store:
         if found.split(".")[0] != SCHEMA_VERSION.split(".")[0]:
             raise SchemaVersionError(f"{self.root} has schema version {found}, this library needs {SCHEMA_VERSION}")
 
-    def manifest(self) -> Manifest:
-        """The latest commit."""
+    def published(self) -> dict[str, dict]:
+        """What the last commit published: the `editions` of the tables, and `notes` that jobs leave for later runs."""
         with self._lock:
-            if not self._manifest.version or self._folder.exists(_commit_file(self._manifest.version + 1)):
-                if names := [name for name in self._folder.names("_commits") if name.endswith(".json")]:
-                    self._manifest = Manifest(**json.loads(self._folder.read(f"_commits/{max(names)}")))
-            return self._manifest
+            return json.loads(self.folder.read(_PUBLISHED_FILE) or '{"editions": {}, "notes": {}}')
 
     def note(self, name: str) -> Any:
         """A small value that a job committed, or None."""
-        return self.manifest().notes.get(name)
+        return self.published()["notes"].get(name)
 
-    def parts(self, table: Table, partitions: Partitions = None) -> Parts:
-        """The current parts of a table, or of some of its partitions. They change exactly when its rows do."""
-        parts, wanted = self.manifest().parts.get(table.name, ()), set(map(str, partitions or ()))
-        return frozenset(part for part in parts if partitions is None or part.partition("/")[2] in wanted)
+    def edition(self, table: Table) -> Edition:
+        """The table's current edition. It changes whenever the table's rows do."""
+        return Edition(**self.published()["editions"].get(table.name, {}))
+
+    def register(self, table: Table) -> str:
+        """The table's name in the catalog, where it is defined anew and brought up to the last commit."""
+        with self._lock:
+            self._show(self.published())
+            if table not in self._registered_through:
+                tables.define_table(self.spark, self.database, self.root, table, self.buckets)
+                self._registered_through[table] = 0
+            if (last := self.edition(table).last) > self._registered_through[table]:
+                self.spark.catalog.recoverPartitions(f"{self.database}.{table.name}_batches")
+                self._registered_through[table] = last
+        return f"{self.database}.{table.name}"
+
+    def read(self, table: Table, slices: Slices = None, edition: Edition | None = None) -> DataFrame:
+        """The rows of the table or of some slices, as of now or of an edition. Later commits do not change them."""
+        edition = edition or self.edition(table)
+        rows = tables.read_edition(self.spark, self.register(table), table, json.dumps(asdict(edition)))
+        return (rows if slices is None else rows.where(tables.in_slices(table, slices))).select(table.columns)
+
+    def read_staged(self, staged: Change) -> DataFrame:
+        """The rows that a change has written."""
+        return self.read(staged.table, edition=Edition(staged.batch, since={"": staged.batch}))
 
     def is_empty(self, table: Table) -> bool:
-        """Whether the table has no rows. Reads no data."""
-        return not self.parts(table)
+        """Whether the table has no rows."""
+        return not self.edition(table).last or self.read(table).isEmpty()
 
     def latest_date(self, table: Table) -> date | None:
         """The latest date of a table that is partitioned by time, from its newest year or day alone."""
-        periods = [part.split("/")[1] for part in self.parts(table)]
-        if not periods:
-            return None
-        is_newest = F.col(next(iter(table.partitioning))) == max(periods, key=lambda period: (len(period), period))
-        return self.spark.table(self.register(table)).where(is_newest).agg(F.to_date(F.max(table.time))).first()[0]
+        return tables.latest_date(self.spark, self.register(table), table) if self.edition(table).last else None
 
-    def register(self, table: Table) -> str:
-        """The table's name in the catalog, where it is created if it is missing and brought up to the last commit."""
-        name = f"{self.database}.{table.name}"
-        with self._lock:
-            parts, known = self.parts(table), self._in_catalog.get(table.name)
-            if parts == known:
-                return name
-            is_new = known is None and not self.spark.catalog.tableExists(name)
-            if is_new:
-                self._create_table(table)
-            self._alter_partitions(table, "ADD IF NOT EXISTS", parts - (known or frozenset()))
-            # Stating how the partition columns follow from the others lets Spark turn a filter on one date or one
-            # symbol into a partition filter.
-            added = {column: sql for column, (_, sql) in table.partitioning.items() if column not in table.columns}
-            conditions = [_is_one_of(table, parts), *(f"{column} = {sql}" for column, sql in added.items())]
-            self.spark.sql(
-                f"{'CREATE' if is_new else 'ALTER'} VIEW {name} AS "
-                f"SELECT {', '.join([*table.columns, *added])} FROM {name}_batches WHERE {' AND '.join(conditions)}"
-            )
-            self._in_catalog[table.name] = parts
-        return name
-
-    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
-        """The table's rows as of now, or those of some partitions. Later commits do not change them."""
-        return self.read_parts(table, self.parts(table, partitions))
-
-    def read_parts(self, table: Table, parts: Parts) -> DataFrame:
-        """The rows of some parts, such as those of a staged change or those added since some moment."""
-        batches = self.spark.table(f"{self.register(table)}_batches")
-        return batches.where(F.expr(_is_one_of(table, parts))).select(table.columns)
-
-    def locate(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Partitions]:
+    def locate(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Slices]:
         """Find the partitions into which `rows` fall. Go on with the rows returned, not to compute them twice."""
-        if not table.partitioning or self.is_empty(table):
+        if not table.partitioning or not self.edition(table).last:
             return rows, None
-        rows, found = measured_checkpoint(rows, partitions=F.collect_set(partition_of(table)))
+        rows, found = measured_checkpoint(rows, partitions=F.collect_set(tables.partition_of(table)))
         return rows, found.partitions
 
-    def replacing(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> Change:
-        """The change that puts `rows` in place of the whole table, or of some of its partitions."""
-        return Change(table, rows, partitions, self.parts(table, partitions))
+    def replacing(self, table: Table, rows: DataFrame, slices: Slices = None) -> Change:
+        """The change that puts `rows` in place of what the whole table, or some of its slices, hold now."""
+        return Change(table, rows, ("",) if slices is None else tuple(map(str, slices)), self.edition(table).last)
 
-    def updating(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> Change:
-        """The change that stores `rows` by key. It rewrites `partitions`, which must hold every displaced row."""
-        stored = self.parts(table, partitions)
-        if stored:
-            kept = self.read_parts(table, stored).join(rows, list(table.key), "left_anti")
-            rows = kept.unionByName(rows.select(table.columns))
-        return Change(table, rows, partitions, stored)
+    def updating(self, table: Table, rows: DataFrame, slices: Slices = None) -> Change:
+        """The change that stores `rows` by key. It rewrites `slices`, which must hold every displaced row."""
+        kept = self.read(table, slices).join(rows, list(table.key), "left_anti")
+        return self.replacing(table, kept.unionByName(rows.select(table.columns)), slices)
 
     def append(self, table: Table, rows: DataFrame) -> bool:
         """Add the rows whose key is not stored yet. Returns whether there were any."""
-        if not self.is_empty(table):
-            rows, partitions = self.locate(table, rows)
-            rows = rows.join(self.read(table, partitions), list(table.key), "left_anti")
-        return self.commit(Change(table, rows))
+        with _LOCKS[self.root, table]:
+            if self.edition(table).last:
+                rows, partitions = self.locate(table, rows)
+                rows = rows.join(self.read(table, partitions), list(table.key), "left_anti")
+            return self.commit(Change(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self.commit(self.replacing(table, rows))
+        with _LOCKS[self.root, table]:
+            self.commit(self.replacing(table, rows))
 
     def stage(self, change: Change) -> Change:
-        """Write a change's rows as a new batch, sorted by key. No reader sees them until they are committed."""
-        if change.written is not None:
+        """Insert a change's rows as a new batch. No reader sees them until they are committed."""
+        if change.batch is not None:
             return change
-        table, batch = change.table, f"{self._manifest.version + 1}-{uuid.uuid4().hex[:8]}"
-        folder, columns = f"{table.name}/batch={batch}", list(table.partitioning)
-        rows = change.rows.select(table.columns).to(StructType.fromDDL(table.schema))
-        if columns:
-            rows = rows.withColumns({column: F.expr(sql) for column, (_, sql) in table.partitioning.items()})
-            # Without this shuffle, every task would write a small file into every partition. Adaptive execution
-            # merges the small partitions of a rebalance and splits the large ones.
-            rows = rows.hint("rebalance", *columns)
-        rows.sortWithinPartitions(*columns, *table.key).write.parquet(f"{self.root}/{folder}", partitionBy=columns)
-        self._own_batches.add(batch)
-
-        if columns:
-            written = frozenset(map(_part_in, self._folder.glob(folder + "/*=*" * len(columns))))
-        else:
-            is_empty = self.spark.read.schema(table.schema).parquet(f"{self.root}/{folder}").isEmpty()
-            written = frozenset([] if is_empty else [batch])
-        self.register(table)
-        self._alter_partitions(table, "ADD IF NOT EXISTS", written)
-        return replace(change, written=written)
+        table, name = change.table, self.register(change.table)
+        with _LOCKS[self.root, table]:
+            batch = self.edition(table).last + 1
+            # The folder is made first, so that the number of a write that was killed is never used again.
+            while not self.folder.make(folder := f"{table.name}/batch={batch}"):
+                batch += 1
+            tables.laid_out(change.rows, table, batch, self.buckets).write.insertInto(f"{name}_batches")
+            if not self.folder.names(folder):
+                self.folder.remove(folder)
+                return replace(change, batch=0)
+            self.own_batches[table].add(batch)
+            self._registered_through[table] = batch
+        return replace(change, batch=batch)
 
     def commit(self, *changes: Change, notes: dict[str, Any] | None = None) -> bool:
         """Write the changes, then publish them and the notes together. Returns whether any row was written.
@@ -240,77 +227,18 @@ class Store:
         """
         staged = concurrently(self.spark, *(partial(self.stage, change) for change in changes))
         with self._lock:
-            last = self.manifest()
-            parts = dict(last.parts)
-            for change in staged:
-                if self.parts(change.table, change.partitions) != change.superseded:
-                    raise ConcurrentWriteError(f"{change.table.name} changed while it was being rewritten")
-                parts[change.table.name] = sorted(self.parts(change.table) - change.superseded | change.written)
-            parts = {name: listed for name, listed in parts.items() if listed}
-            notes = {name: value for name, value in (last.notes | (notes or {})).items() if value is not None}
-            if (parts, notes) != (last.parts, last.notes):
-                manifest = Manifest(last.version + 1, parts, notes)
-                if not self._folder.create(_commit_file(manifest.version), json.dumps(asdict(manifest)).encode()):
-                    raise ConcurrentWriteError(f"another application is writing to {self.root}")
-                self._manifest = manifest
+            before = self.published()
+            editions, notes = dict(before["editions"]), before["notes"] | (notes or {})
             for change in staged:
-                self._superseded_at |= {(change.table, part): time.monotonic() for part in change.superseded}
-                self.register(change.table)
-        return any(change.written for change in staged)
-
-    def compact(self, table: Table, max_batches: int = 1) -> None:
-        """Rewrite the partitions that more than `max_batches` have written to, so that readers open few files."""
-        batches = Counter(part.partition("/")[2] for part in self.parts(table))
-        if fragmented := [partition for partition, count in batches.items() if count > max_batches]:
-            parts = self.parts(table, fragmented)
-            self.commit(Change(table, self.read_parts(table, parts), fragmented, parts))
-
-    def expire(self, grace_seconds: float = 3600) -> None:
-        """Remove the parts that this object both wrote and superseded, once running queries have had time to end."""
-        with self._lock:
-            for (table, part), since in list(self._superseded_at.items()):
-                if part.partition("/")[0] in self._own_batches and time.monotonic() - since >= grace_seconds:
-                    self._alter_partitions(table, "DROP IF EXISTS", [part])
-                    self._folder.remove(_folder_of(table, part))
-                    del self._superseded_at[table, part]
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """The table's folders that are not current. They can be removed once no reader or writer is running."""
-        written = self._folder.glob(table.name + "/*=*" * (1 + len(table.partitioning)))
-        unused = set(map(_part_in, written)) - self.parts(table)
-        return sorted(f"{self.root}/{_folder_of(table, part)}" for part in unused)
-
-    def _create_table(self, table: Table) -> None:
-        root = self.root.replace("\\", "\\\\").replace("'", "\\'")
-        types = table.types | {"batch": "string"} | {name: kind for name, (kind, _) in table.partitioning.items()}
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{root}/_database'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.database}.{table.name}_batches "
-            f"({', '.join(f'{name} {kind}' for name, kind in types.items())}) USING parquet "
-            f"PARTITIONED BY ({', '.join(['batch', *table.partitioning])}) LOCATION '{root}/{table.name}'"
-        )
-
-    def _alter_partitions(self, table: Table, action: str, parts: Collection[str]) -> None:
-        columns = ["batch", *table.partitioning]
-        specs = (", ".join(f"{name} = '{value}'" for name, value in zip(columns, part.split("/"))) for part in parts)
-        if listed := " ".join(f"PARTITION ({spec})" for spec in specs):
-            self.spark.sql(f"ALTER TABLE {self.database}.{table.name}_batches {action} {listed}")
-
-
-def _is_one_of(table: Table, parts: Parts) -> str:
-    """The condition on the partition columns that selects these parts, as SQL because views are made of it."""
-    listed = ", ".join(f"'{part}'" for part in sorted(parts))
-    return f"concat_ws('/', {', '.join(['batch', *table.partitioning])}) IN ({listed})" if parts else "false"
-
-
-def _folder_of(table: Table, part: str) -> str:
-    levels = (f"{name}={value}" for name, value in zip(["batch", *table.partitioning], part.split("/")))
-    return "/".join([table.name, *levels])
-
-
-def _part_in(folder: str) -> str:
-    return "/".join(level.rpartition("=")[2] for level in folder.rpartition("/batch=")[2].split("/"))
-
-
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:010d}.json"
+                if (edition := Edition(**editions.get(change.table.name, {})).after(change)).last:
+                    editions[change.table.name] = asdict(edition)
+            state = {"editions": editions, "notes": {name: value for name, value in notes.items() if value is not None}}
+            if state != before:
+                self.folder.write(_PUBLISHED_FILE, json.dumps(state).encode())
+            self._show(state)
+        return any(change.batch for change in staged)
+
+    def _show(self, state: dict) -> None:
+        if state != self._shown:
+            tables.publish(self.spark, self.database, self.root, json.dumps(state))
+            self._shown = state

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.plans.upkeep import Expiry
 from marketlake.store import Store
 
 
@@ -15,10 +16,11 @@ def follow(
 
     The query ends when it has caught up, unless `every` gives an interval such as "30 seconds".
     """
+    expiry = Expiry(store)
 
     def apply_and_tidy(batch: DataFrame, _: int) -> None:
         apply_batch(batch)
-        store.expire()
+        expiry.sweep()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -1,6 +1,7 @@
 """Streams of landed archives and of corporate actions."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from marketlake.errors import BadInputError
 from marketlake.plans.daily_bars import commit_past_bars
 from marketlake.plans.derived import restate_symbols
 from marketlake.plans.faults import reporting_faults
+from marketlake.plans.upkeep import in_turn
 from marketlake.runtime import checkpoint, measured_checkpoint
 from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS
 from marketlake.sources.snapshots import first_delivered_bars, read_snapshots, snapshot_faults
@@ -43,23 +45,25 @@ def follow_actions(store: Store, actions: DataFrame, every: str | None = None) -
     A full edition numbers its records afresh, so a feed that is numbered otherwise can bring a stored `seq` with
     another record. The stream then stops rather than lose either; nothing of that batch is stored.
     """
+    return follow(store, actions, "actions", partial(_add_actions, store), every)
 
-    def add_actions(batch: DataFrame) -> None:
-        record = F.struct(*CORPORATE_ACTIONS.columns)
-        stored = store.read(CORPORATE_ACTIONS).select("seq", record.alias("stored"))
-        new, found = measured_checkpoint(
-            batch.dropDuplicates(["seq"]).join(stored, "seq", "left").where(~F.equal_null("stored", record)),
-            actions=F.count("*"),
-            clash=F.min("stored.seq"),
-        )
-        if found.clash is not None:
-            raise BadInputError(f"action {found.clash} differs from the stored action with that seq")
-        if found.actions:
-            restate_symbols(store, new.select("symbol").distinct(), Change(CORPORATE_ACTIONS, new))
 
-    return follow(store, actions, "actions", add_actions, every)
+@in_turn
+def _add_actions(store: Store, batch: DataFrame) -> None:
+    record = F.struct(*CORPORATE_ACTIONS.columns)
+    stored = store.read(CORPORATE_ACTIONS).select("seq", record.alias("stored"))
+    new, found = measured_checkpoint(
+        batch.dropDuplicates(["seq"]).join(stored, "seq", "left").where(~F.equal_null("stored", record)),
+        actions=F.count("*"),
+        clash=F.min("stored.seq"),
+    )
+    if found.clash is not None:
+        raise BadInputError(f"action {found.clash} differs from the stored action with that seq")
+    if found.actions:
+        restate_symbols(store, new.select("symbol").distinct(), Change(CORPORATE_ACTIONS, new))
 
 
+@in_turn
 def _keep_first_deliveries(store: Store, offers: DataFrame) -> None:
     key, delivery = list(DAILY_BARS.key), F.struct("landed_at", "path")
     offers, years = store.locate(DAILY_BARS, offers)

@@ -17,6 +17,7 @@ STREAMS = {
     "sector_flows": (ticks.follow_sector_flows, TICKS, (SECTOR_MEMBERS,)),
 }
 LIVE_TABLES = (ticks.LIVE_MINUTES, ticks.QUOTE_BOARD, ticks.PRICE_ALERTS, ticks.TRADING_BURSTS, ticks.SECTOR_FLOWS)
+STREAM_MEMORY = (daily.BAR_DELIVERIES, *map(ticks.ledger_of, LIVE_TABLES))
 
 
 def start_stream(name: str, store: Store, landing: Landing, every: str | None = None) -> StreamingQuery:

@@ -29,10 +29,11 @@ from marketlake.operators.trades import (
     summarize_trades,
     trade_value,
 )
-from marketlake.runtime import checkpoint, counted_checkpoint
+from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint
 from marketlake.schemas import TICKS, Table
-from marketlake.store import Change, Store, partition_of
+from marketlake.store import Change, Store
 from marketlake.streaming.batches import follow
+from marketlake.streaming.days import LiveDays, period_of
 
 LIVE_MINUTES = Table(
     "live_minutes",
@@ -40,6 +41,7 @@ LIVE_MINUTES = Table(
     key=("symbol", "datetime"),
     time="datetime",
     period="half_hour",
+    live=True,
 )
 QUOTE_BOARD = Table("quote_board", f"symbol string, date date, {SUMMARY_SCHEMA}", key=("symbol",), time="date")
 PRICE_ALERTS = Table(
@@ -48,6 +50,7 @@ PRICE_ALERTS = Table(
     key=("symbol", "date", "direction"),
     time="date",
     period="day",
+    live=True,
 )
 TRADING_BURSTS = Table(
     "trading_bursts",
@@ -55,6 +58,7 @@ TRADING_BURSTS = Table(
     key=("symbol", "end_ts"),
     time="end_ts",
     period="half_hour",
+    live=True,
 )
 SECTOR_FLOWS = Table(
     "sector_flows",
@@ -62,21 +66,19 @@ SECTOR_FLOWS = Table(
     key=("block_code", "window_start"),
     time="window_start",
     period="half_hour",
+    live=True,
 )
 
-# Every batch adds a folder to the ledger of its half hour. Beyond this many, they are merged.
-_BATCHES_PER_PARTITION = 16
-
 
 def follow_minute_bars(store: Store, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one-minute bars current. A late tick corrects the bar of its own minute."""
 
-    def merge(trades: DataFrame, half_hours: list[Row]) -> Change:
+    def merge(live: LiveDays, trades: DataFrame, half_hours: list[Row]) -> Change:
         partitions = [half_hour.partition for half_hour in half_hours]
-        minutes = minute_summaries(trades).unionByName(store.read(LIVE_MINUTES, partitions))
-        return store.replacing(LIVE_MINUTES, merge_summaries(minutes, LIVE_MINUTES.key), partitions)
+        minutes = minute_summaries(trades).unionByName(live.read(LIVE_MINUTES, partitions))
+        return live.replacing(LIVE_MINUTES, merge_summaries(minutes, LIVE_MINUTES.key), partitions)
 
-    return follow_trades(store, ticks, LIVE_MINUTES.name, merge, every)
+    return follow_trades(store, ticks, LIVE_MINUTES, merge, every)
 
 
 def live_minute_bars(store: Store) -> DataFrame:
@@ -87,12 +89,12 @@ def live_minute_bars(store: Store) -> DataFrame:
 def follow_quote_board(store: Store, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row per symbol with the totals of its latest trading date. A tick of an earlier date changes nothing."""
 
-    def merge(trades: DataFrame, _: list[Row]) -> Change:
+    def merge(live: LiveDays, trades: DataFrame, _: list[Row]) -> Change:
         totals = summarize_trades(trades, ["symbol", "date"]).unionByName(store.read(QUOTE_BOARD))
         latest = top_rows(merge_summaries(totals, ["symbol", "date"]), ["symbol"], [F.desc("date")])
         return store.replacing(QUOTE_BOARD, latest)
 
-    return follow_trades(store, ticks, QUOTE_BOARD.name, merge, every)
+    return follow_trades(store, ticks, QUOTE_BOARD, merge, every)
 
 
 def quote_board(store: Store) -> DataFrame:
@@ -142,7 +144,7 @@ def follow_price_alerts(
         current = closes.where((valid_through >= days[0]) & (valid_from <= days[-1]))
         return checkpoint(current.select("symbol", "reference_close", F.explode(covered).alias("date")))
 
-    def merge(trades: DataFrame, half_hours: list[Row]) -> Change:
+    def merge(live: LiveDays, trades: DataFrame, half_hours: list[Row]) -> Change:
         days = tuple(sorted({half_hour.first.date() for half_hour in half_hours}))
         breaches = (
             # Trades at one price breach together, so a busy symbol enters the join with one row per price.
@@ -151,11 +153,11 @@ def follow_price_alerts(
             .withColumn("direction", direction)
             .where(F.isnotnull("direction"))
             .drop("price")
-            .unionByName(store.read(PRICE_ALERTS, days))
+            .unionByName(live.read(PRICE_ALERTS, days))
         )
-        return store.replacing(PRICE_ALERTS, merge_summaries(breaches, PRICE_ALERTS.key, first_reference), days)
+        return live.replacing(PRICE_ALERTS, merge_summaries(breaches, PRICE_ALERTS.key, first_reference), days)
 
-    return follow_trades(store, ticks, PRICE_ALERTS.name, merge, every)
+    return follow_trades(store, ticks, PRICE_ALERTS, merge, every)
 
 
 def price_alerts(store: Store) -> DataFrame:
@@ -178,20 +180,20 @@ def follow_trading_bursts(
     # No silence fits inside a slot of its own length, so a slot's trades enter the window as one piece.
     slot = F.window("ts", f"{silence_seconds} seconds")["start"]
 
-    def merge(trades: DataFrame, half_hours: list[Row]) -> Change:
+    def merge(live: LiveDays, trades: DataFrame, half_hours: list[Row]) -> Change:
         partitions = _partitions_of_bursts_near(store, half_hours, timedelta(seconds=silence_seconds))
         pieces = (
             summarize_trades(trades.withColumn("slot", slot), ["slot", "symbol"])
             .drop("slot")
-            .unionByName(store.read(TRADING_BURSTS, partitions).drop("end_ts"))
+            .unionByName(live.read(TRADING_BURSTS, partitions).drop("end_ts"))
             .withColumn("start_ts", F.col("first_trade.ts"))
             .withColumn("follows_silence", F.col("start_ts") > reach)
             .withColumn("burst", F.count_if("follows_silence").over(running(in_order)))
         )
         bursts = merge_summaries(pieces, ["symbol", "burst"], F.max("last_trade.ts").alias("end_ts"))
-        return store.replacing(TRADING_BURSTS, bursts, partitions)
+        return live.replacing(TRADING_BURSTS, bursts, partitions)
 
-    return follow_trades(store, ticks, TRADING_BURSTS.name, merge, every)
+    return follow_trades(store, ticks, TRADING_BURSTS, merge, every)
 
 
 def trading_bursts(store: Store) -> DataFrame:
@@ -216,16 +218,17 @@ def follow_sector_flows(
     flow_of_trade = {"slot": floor_time("ts", slide_minutes), "trades": F.lit(1), "amount": trade_value()}
     window_start = F.window("slot", f"{window_minutes} minutes", f"{slide_minutes} minutes")["start"]
 
-    def merge(trades: DataFrame, _: list[Row]) -> Change:
+    def merge(live: LiveDays, trades: DataFrame, _: list[Row]) -> Change:
         # Trades are summed per symbol and slide before they fan out to sectors, and again before they fan out to
         # windows. A window can start on the day before its trades.
         by_symbol = _add_flows(trades.withColumns(flow_of_trade), "symbol", "slot")
         by_sector = _add_flows(by_symbol.join(sectors, "symbol"), "block_code", "slot")
-        flows, partitions = store.locate(SECTOR_FLOWS, by_sector.withColumn("window_start", window_start).drop("slot"))
-        merged = _add_flows(flows.unionByName(store.read(SECTOR_FLOWS, partitions)), *SECTOR_FLOWS.key)
-        return store.replacing(SECTOR_FLOWS, merged, partitions)
+        flows = by_sector.withColumn("window_start", window_start).drop("slot")
+        flows, (partitions,) = measured_checkpoint(flows, partitions=F.collect_set(period_of(SECTOR_FLOWS)))
+        merged = _add_flows(flows.unionByName(live.read(SECTOR_FLOWS, partitions)), *SECTOR_FLOWS.key)
+        return live.replacing(SECTOR_FLOWS, merged, partitions)
 
-    return follow_trades(store, ticks, SECTOR_FLOWS.name, merge, every)
+    return follow_trades(store, ticks, SECTOR_FLOWS, merge, every)
 
 
 def _partitions_of_bursts_near(store: Store, half_hours: list[Row], silence: timedelta) -> list[str]:
@@ -238,7 +241,7 @@ def _partitions_of_bursts_near(store: Store, half_hours: list[Row], silence: tim
     )
     not_before = (F.col("date") > earliest.date()) | (F.col("half_hour") >= 2 * earliest.hour)
     bursts = store.spark.table(store.register(TRADING_BURSTS)).where((F.col("date") >= earliest.date()) & not_before)
-    (near,) = bursts.where(is_near).agg(F.collect_set(partition_of(TRADING_BURSTS))).first()
+    (near,) = bursts.where(is_near).agg(F.collect_set(period_of(TRADING_BURSTS))).first()
     return [*near, *(half_hour.partition for half_hour in half_hours)]
 
 
@@ -246,32 +249,40 @@ def _add_flows(flows: DataFrame, *keys: str) -> DataFrame:
     return flows.groupBy(*keys).agg(*(F.sum(total).alias(total) for total in ("trades", "volume", "amount")))
 
 
+def ledger_of(table: Table) -> Table:
+    """The table of the seqs that the stream into a live table has counted."""
+    return Table(f"{table.name}_ledger", "seq bigint, ts timestamp_ntz", ("seq",), "ts", "half_hour", live=True)
+
+
 def follow_trades(
     store: Store,
     ticks: DataFrame,
-    name: str,
-    merge: Callable[[DataFrame, list[Row]], Change],
+    table: Table,
+    merge: Callable[[LiveDays, DataFrame, list[Row]], Change],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Commit the change that `merge` makes of each batch, together with the batch's ledger entries.
+    """Commit the change to `table` that `merge` makes of each batch, together with the batch's ledger entries.
 
-    `merge` is given the valid trades that are new, each with its `date`, and the batch's half hours. Each of those
-    has its `partition` and the times of its `first` and `last` tick; the clock bounds their number.
+    `merge` is given the live tables, the valid trades that are new, each with its `date`, and the batch's half hours.
+    Each of those has its `partition` and the times of its `first` and `last` tick; the clock bounds their number.
     """
-    ledger = Table(f"{name}_ledger", "seq bigint, ts timestamp_ntz", key=("seq",), time="ts", period="half_hour")
+    ledger = ledger_of(table)
 
     def apply_batch(batch: DataFrame) -> None:
         valid = batch.where(is_valid_tick()).select(TICKS.columns)
-        extents = F.min("ts").alias("first"), F.max("ts").alias("last"), F.min("seq"), F.max("seq")
-        half_hours = valid.groupBy(partition_of(ledger).alias("partition")).agg(*extents).collect()
+        extents = F.min("ts").alias("first"), F.max("ts").alias("last"), F.min("seq"), F.max("seq"), F.count("*")
+        half_hours = valid.groupBy(period_of(ledger).alias("partition")).agg(*extents).collect()
         if not half_hours:
             return
-        partitions, _, _, first_seqs, last_seqs = zip(*half_hours)
-        counted = store.read(ledger, partitions).where(F.col("seq").between(min(first_seqs), max(last_seqs)))
+        partitions, firsts, _, first_seqs, last_seqs, counts = zip(*half_hours)
+        # The busiest half hour tells the day, so that a stray tick from the future closes nothing.
+        _, now = max(zip(counts, firsts))
+        live = LiveDays.on(now.date(), store, table.name, [table, ledger])
+        counted = live.read(ledger, partitions).where(F.col("seq").between(min(first_seqs), max(last_seqs)))
         # Redeliveries repeat the whole row, so each task can drop its own before the shuffle.
         trades, count = counted_checkpoint(valid.distinct().join(counted, "seq", "left_anti"))
         if count:
-            store.commit(Change(ledger, trades), merge(trades.withColumn("date", F.to_date("ts")), half_hours))
-            store.compact(ledger, _BATCHES_PER_PARTITION)
+            dated = trades.withColumn("date", F.to_date("ts"))
+            store.commit(live.appending(ledger, trades), merge(live, dated, half_hours))
 
-    return follow(store, ticks, name, apply_batch, every)
+    return follow(store, ticks, table.name, apply_batch, every)

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
+    # A second name for the local disk, which only Hadoop's file systems understand.
+    "spark.hadoop.fs.viewfs.mounttable.test.link./disk": "file:///",
     # The rest only cuts the fixed cost of many tiny queries.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
     "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
@@ -51,6 +53,12 @@ def store(spark, tmp_path) -> Store:
     return Store.create(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def mounted(tmp_path) -> str:
+    """The test's folder under a name that Spark can open and Arrow cannot."""
+    return f"viewfs://test/disk{tmp_path}"
+
+
 @pytest.fixture(scope="session")
 def built_landing(tmp_path_factory) -> str:
     """A small, very dirty landing folder."""

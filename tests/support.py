@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.queries import sql
 from marketlake.schemas import Table
+from marketlake.store import Edition, Store
 
 day = date.fromisoformat
 time = datetime.fromisoformat
@@ -104,6 +105,11 @@ def by_sql(folder: str, name: str) -> pa.Table:
         return database.sql(sql.statement(name)).to_arrow_table()
 
 
+def written_since(store: Store, table: Table, before: Edition) -> DataFrame:
+    """All rows that were written to a table after it had this edition."""
+    return store.spark.table(f"{store.register(table)}_batches").where(f"batch > {before.last}").select(table.columns)
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

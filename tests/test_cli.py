@@ -41,7 +41,8 @@ def test_load_update_repair_and_query(spark, command, tmp_path):
     assert command("history", root, "sh600000", "--start=2025-01-03").count("sh600000") == 1
     assert "due: nothing" in command("status", root, today)
     assert "closed_day" in command("validate", root)
-    assert "/daily_bars/" in command("compact", root)
+    command("rewrite", root, "holidays")
+    assert {"daily_bars", "holidays"} <= set(re.findall(r"/(\w+)/batch=", command("unused", root)))
 
 
 def test_minutes_are_loaded_backed_up_and_restored(spark, command, store, tmp_path):

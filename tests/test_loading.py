@@ -7,6 +7,7 @@ from marketlake.errors import BacklogError, BadInputError
 from marketlake.operators.membership import MEMBERSHIP_HISTORY
 from marketlake.plans import daily_bars, dimensions, minute_bars
 from marketlake.plans.daily_bars import adopt_tables
+from marketlake.plans.upkeep import unused_folders
 from marketlake.runtime import checkpoint
 from marketlake.schemas import (
     ARCHIVES,
@@ -68,7 +69,7 @@ def test_a_strict_load_fails_before_any_bar_is_written(spark, store, load, table
     with pytest.raises(BadInputError, match=rows[1][0]):
         load(store, frame(spark, table, rows), strict=True)
 
-    assert all(store.is_empty(bars) and not store.unused_folders(bars) for bars in (DAILY_BARS, MINUTE_BARS))
+    assert all(store.is_empty(bars) and not unused_folders(store, bars) for bars in (DAILY_BARS, MINUTE_BARS))
     assert [fault[0] for fault in faults(store)] == [rows[1][0]]
 
 
@@ -82,14 +83,14 @@ def test_new_days_come_from_archives_in_range_and_only_once(spark, store):
     archives = checkpoint(frame(spark, ARCHIVES, rows)).withColumn("content", untouchable)
 
     daily_bars.append_new_days(store, archives, day("2025-01-08"))
-    after = store.manifest()
+    after = store.published()
     daily_bars.append_new_days(store, archives, day("2025-01-08"))
 
     new = [bar(STOCK, "2025-01-07", 7.0), bar("sh510300", "2025-01-07", 1.235, amount=123.45)]
     assert_rows(store.read(DAILY_BARS), [stored, *new])
     assert_rows(store.read(SYMBOL_CLASSES).select("class"), [("stock",), ("etf",)])
     assert [fault[1:] for fault in faults(store)] == [("", "corrupt_archive"), ("sz250107.cod", "bad_length")]
-    assert store.manifest() == after
+    assert store.published() == after
 
 
 def test_backfills_and_revisions_can_be_replayed(spark, store):

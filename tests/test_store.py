@@ -2,14 +2,18 @@
 
 import re
 import shutil
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from marketlake.errors import ConcurrentWriteError, MarketLakeError, SchemaVersionError
+from marketlake.errors import MarketLakeError, SchemaVersionError
+from marketlake.plans.upkeep import Expiry, rewrite, unused_folders
+from marketlake.runtime import concurrently
 from marketlake.schemas import CORE_TABLES, DAILY_BARS, HOLIDAYS, MINUTE_BARS
 from marketlake.store import Change, Store
-from tests.support import assert_rows, bar, day, frame, physical_plan, tuples
+from tests.support import assert_rows, bar, day, frame, physical_plan, tuples, written_since
 
 OLD, NEW = bar("sh600000", "2024-12-31", 1.0), bar("sh600000", "2025-01-02", 2.0)
 
@@ -38,28 +42,28 @@ def test_the_schema_version_is_checked(spark, store, tmp_path):
 def test_appending_adds_only_absent_keys(spark, tmp_path):
     store = Store.create(spark, str(tmp_path / "a folder's" / "batch=odd"))
     assert store.append(DAILY_BARS, frame(spark, DAILY_BARS, [OLD]))
-    before = store.parts(DAILY_BARS)
+    before = store.edition(DAILY_BARS)
 
     batch = frame(spark, DAILY_BARS, [bar("sh600000", "2024-12-31", 9.0), NEW])
     assert store.append(DAILY_BARS, batch)
-    after = store.manifest()
+    after = store.published()
     assert not store.append(DAILY_BARS, batch)
 
-    assert store.manifest() == after == Store.create(spark, store.root).manifest()
+    assert store.published() == after == Store.create(spark, store.root).published()
     assert_rows(store.read(DAILY_BARS), [OLD, NEW])
-    assert_rows(store.read_parts(DAILY_BARS, store.parts(DAILY_BARS) - before), [NEW])
+    assert_rows(written_since(store, DAILY_BARS, before), [NEW])
     assert store.latest_date(DAILY_BARS) == day("2025-01-02")
 
 
 def test_an_update_rewrites_only_its_partitions_and_earlier_reads_stay_valid(spark, store):
     other, revised = bar("sh600001", "2025-01-02", 3.0), bar("sh600000", "2025-01-02", 4.0)
     store.replace(DAILY_BARS, frame(spark, DAILY_BARS, [OLD, NEW, other]))
-    earlier, before = store.read(DAILY_BARS), store.parts(DAILY_BARS)
+    earlier, before = store.read(DAILY_BARS), store.edition(DAILY_BARS)
 
     store.commit(store.updating(DAILY_BARS, frame(spark, DAILY_BARS, [revised]), [2025]))
 
     assert_rows(store.read(DAILY_BARS), [OLD, other, revised])
-    assert_rows(store.read_parts(DAILY_BARS, store.parts(DAILY_BARS) - before), [other, revised])
+    assert_rows(written_since(store, DAILY_BARS, before), [other, revised])
     assert_rows(earlier, [OLD, NEW, other])
 
 
@@ -95,50 +99,81 @@ def test_a_copy_of_a_store_cannot_take_over_its_database(spark, store, tmp_path)
 
 def test_a_failed_commit_publishes_nothing(spark, store):
     store.replace(DAILY_BARS, frame(spark, DAILY_BARS, [OLD]))
-    before = store.manifest()
+    before = store.published()
     failing = spark.range(1).selectExpr("CAST(raise_error('lost') AS DATE) AS date")
 
     with pytest.raises(PySparkException, match="lost"):
         sound = store.replacing(DAILY_BARS, frame(spark, DAILY_BARS, [NEW]))
         store.commit(sound, Change(HOLIDAYS, failing), notes={"done": True})
 
-    assert Store.open(spark, store.root).manifest() == before
+    assert Store.open(spark, store.root).published() == before
     assert tuples(store.read(DAILY_BARS)) == [OLD]
-    assert [folder.rpartition("/")[2] for folder in store.unused_folders(DAILY_BARS)] == ["year=2025"]
+    assert [folder.rpartition("/")[2] for folder in unused_folders(store, DAILY_BARS)] == ["year=2025"]
+
+
+def test_a_batch_that_was_never_published_stays_hidden_behind_later_ones(spark, store):
+    abandoned = store.stage(Change(DAILY_BARS, frame(spark, DAILY_BARS, [NEW])))
+    spark.sql(f"DROP DATABASE {store.database} CASCADE")
+    reopened = Store.open(spark, store.root)
+
+    reopened.append(DAILY_BARS, frame(spark, DAILY_BARS, [OLD]))
+
+    assert tuples(spark.table(f"{store.database}.daily_bars").drop("year")) == [OLD]
+    assert reopened.latest_date(DAILY_BARS) == day("2024-12-31")
+    assert unused_folders(reopened, DAILY_BARS) == [f"{store.root}/daily_bars/batch={abandoned.batch}/year=2025"]
 
 
 def test_a_rewrite_never_discards_what_another_writer_added(spark, store):
+    store.replace(DAILY_BARS, frame(spark, DAILY_BARS, [bar("sh600000", "2025-01-03", 9.0)]))
     whole = store.replacing(DAILY_BARS, frame(spark, DAILY_BARS, [OLD]))
-    one_year = store.replacing(DAILY_BARS, frame(spark, DAILY_BARS, [OLD]), [2024])
     Store.open(spark, store.root).append(DAILY_BARS, frame(spark, DAILY_BARS, [NEW]))
 
-    with pytest.raises(ConcurrentWriteError):
-        store.commit(whole)
-    store.commit(one_year)
+    store.commit(whole)
 
     assert_rows(store.read(DAILY_BARS), [OLD, NEW])
 
 
+def test_threads_that_store_the_same_rows_store_them_once(spark, store):
+    bars, holidays = frame(spark, DAILY_BARS, [OLD, NEW]), frame(spark, HOLIDAYS, [(day("2025-01-01"),)])
+
+    concurrently(spark, *[lambda: store.append(DAILY_BARS, bars), lambda: store.replace(HOLIDAYS, holidays)] * 3)
+
+    assert_rows(store.read(DAILY_BARS), bars)
+    assert_rows(store.read(HOLIDAYS), holidays)
+
+
 def test_expiry_removes_only_what_the_same_writer_made_and_superseded(spark, store):
     Store.open(spark, store.root).replace(DAILY_BARS, frame(spark, DAILY_BARS, [OLD]))
     for _ in range(2):
         store.replace(DAILY_BARS, frame(spark, DAILY_BARS, [NEW]))
+    patient, eager = Expiry(store), Expiry(store, grace_seconds=0)
 
-    store.expire()
-    assert len(store.unused_folders(DAILY_BARS)) == 2
-    store.expire(grace_seconds=0)
+    for expiry in (patient, patient, eager):
+        expiry.sweep()
+    assert len(unused_folders(store, DAILY_BARS)) == 2
+    eager.sweep()
 
-    assert [folder.rpartition("/")[2] for folder in store.unused_folders(DAILY_BARS)] == ["year=2024"]
+    assert [folder.rpartition("/")[2] for folder in unused_folders(store, DAILY_BARS)] == ["year=2024"]
     assert tuples(store.read(DAILY_BARS)) == [NEW]
 
 
-def test_compaction_merges_appends_and_keeps_the_rows(spark, store):
-    later = bar("sh600000", "2025-01-03", 3.0)
-    for rows in ([OLD, NEW], [later]):
+def test_a_rewrite_merges_appends_into_one_sorted_file_per_partition(spark, store):
+    later = [bar(f"sh60000{n}", "2025-01-03", 3.0) for n in (5, 2, 7, 0, 3)]
+    for rows in (later, [OLD, NEW]):
         store.commit(Change(DAILY_BARS, frame(spark, DAILY_BARS, rows)))
 
-    store.compact(DAILY_BARS)
+    rewrite(store, DAILY_BARS, "2025")
+
+    (file,) = store.read(DAILY_BARS, [2025]).inputFiles()
+    assert tuples(pq.ParquetFile(urlparse(file).path).read()) == [NEW, *sorted(later)]
+    assert len(unused_folders(store, DAILY_BARS)) == 2
+    assert_rows(store.read(DAILY_BARS), [OLD, NEW, *later])
+
+
+def test_a_store_works_on_a_file_system_other_than_the_local_one(spark, mounted):
+    store = Store.create(spark, f"{mounted}/store")
+
+    for rows in ([OLD], [NEW]):
+        store.append(DAILY_BARS, frame(spark, DAILY_BARS, rows))
 
-    assert sorted(part.partition("/")[2] for part in store.parts(DAILY_BARS)) == ["2024", "2025"]
-    assert len(store.unused_folders(DAILY_BARS)) == 2
-    assert_rows(store.read(DAILY_BARS), [OLD, NEW, later])
+    assert_rows(Store.open(spark, store.root).read(DAILY_BARS), [OLD, NEW])

@@ -1,5 +1,6 @@
 """Streams reach the batch result however their input is cut and ordered, across stops and replayed batches."""
 
+import re
 import shutil
 from pathlib import Path
 from random import Random
@@ -17,7 +18,7 @@ from marketlake.store import Store
 from marketlake.streaming import ticks
 from marketlake.streaming.feeds import start_stream
 from tests import vendor
-from tests.support import action, assert_rows, bar, by_sql, day, frame, land, tick, time
+from tests.support import action, assert_rows, bar, by_sql, day, frame, land, tick, time, written_since
 
 STOCK = "sh600000"
 TICK_RESULTS = {
@@ -120,9 +121,25 @@ def test_rows_written_per_batch_do_not_grow_with_the_day(spark, store, tmp_path)
     tables, written = (ticks.LIVE_MINUTES, ticks.TRADING_BURSTS, ticks.SECTOR_FLOWS), []
     for hour in range(9, 14):
         land(tmp_path, TICKS, [tick(STOCK, f"2025-01-02 {hour:02d}:{n}", hour * 60 + n, 1.0) for n in (10, 15, 20)])
-        before = {table: store.parts(table) for table in tables}
+        before = {table: store.edition(table) for table in tables}
         for query in [start_stream(table.name, store, Landing(spark, str(tmp_path))) for table in tables]:
             query.awaitTermination()
-        written.append([store.read_parts(table, store.parts(table) - before[table]).count() for table in tables])
+        written.append([written_since(store, table, before[table]).count() for table in tables])
 
     assert written == [[3, 3, 4]] * 5
+
+
+def test_what_a_commit_publishes_stops_growing_and_closed_days_still_take_late_ticks(spark, store, tmp_path):
+    def catch_up(*rows: tuple) -> int:
+        land(tmp_path, TICKS, rows)
+        start_stream("live_minutes", Store.open(spark, store.root), Landing(spark, str(tmp_path))).awaitTermination()
+        (definition,) = spark.sql(f"SHOW CREATE TABLE {store.database}.published").first()
+        return len(re.sub("[0-9]+", "0", definition))
+
+    days = [[tick(STOCK, f"2025-01-{n} {hour}:00", 100 * n + hour, 1.0) for hour in (10, 14)] for n in range(10, 28, 3)]
+    sizes = [catch_up(*trades) for trades in days]
+    catch_up(*days[0], tick(STOCK, "2025-01-10 10:00:30", 1, 2.0))
+
+    assert len(set(sizes[1:])) == 1
+    assert spark.table(store.register(ticks.LIVE_MINUTES)).where("is_closed").count() == 8
+    assert_rows(ticks.live_minute_bars(store), by_sql(str(tmp_path), "stream_minute_bars"))

@@ -1,19 +1,36 @@
 """The derived tables, and the SQL views over a store."""
 
 import re
+from collections import Counter
+from itertools import count
 
 import pytest
+from pyspark.sql import SparkSession
 
+from marketlake import tables
+from marketlake.folders import Folder
 from marketlake.operators.adjust import derive_history
 from marketlake.operators.prices import latest_factors
 from marketlake.plans import derived as derived_jobs
-from marketlake.plans.daily_bars import adopt_tables, commit_past_bars
+from marketlake.plans.daily_bars import adopt_tables, commit_past_bars, upsert_revisions
 from marketlake.plans.derived import apply_action_edition, catch_up_derived, derived_is_stale, refresh_derived
-from marketlake.plans.views import publish_views
+from marketlake.plans.update import run_daily_update
+from marketlake.plans.views import priced_history, publish_views
 from marketlake.queries.adjustment import PRICE_VIEWS, stock_qfq
-from marketlake.schemas import CORE_TABLES, CORPORATE_ACTIONS, DAILY_BARS, LATEST_FACTORS, PRICED_BARS
+from marketlake.runtime import alongside, concurrently
+from marketlake.schemas import (
+    ARCHIVES,
+    CORE_TABLES,
+    CORPORATE_ACTIONS,
+    DAILY_BARS,
+    HOLIDAYS,
+    LATEST_FACTORS,
+    PRICED_BARS,
+)
+from marketlake.sources.landing import Landing
 from marketlake.store import Change, Store
-from tests.support import action, assert_rows, bar, by_sql, frame, physical_plan, tuples
+from tests import vendor
+from tests.support import action, assert_rows, bar, by_sql, day, frame, physical_plan, tuples, written_since
 
 STOCK, FUND = "sh600000", "sh510300"
 BARS = [bar(symbol, when, 10.0) for symbol in (STOCK, FUND) for when in ("2024-12-31", "2025-01-02")]
@@ -22,8 +39,8 @@ SPLITS = [action(0, 11, STOCK, "2025-01-01", c3=3), action(1, 11, FUND, "2025-01
 
 @pytest.fixture
 def derived(spark, store) -> Store:
-    tables = {DAILY_BARS: BARS, CORPORATE_ACTIONS: SPLITS}
-    adopt_tables(store, {table: frame(spark, table, rows) for table, rows in tables.items()})
+    given = {DAILY_BARS: BARS, CORPORATE_ACTIONS: SPLITS}
+    adopt_tables(store, {table: frame(spark, table, rows) for table, rows in given.items()})
     refresh_derived(store)
     return store
 
@@ -52,8 +69,10 @@ def test_every_table_and_view_of_a_new_store_can_be_queried(store):
 def test_after_one_view_query_every_bar_is_stored_and_every_view_is_full(spark, built_landing):
     session = spark.newSession()
 
-    stock_qfq(session, built_landing)
+    root = stock_qfq(session, built_landing).inputFiles()[0].partition("/batch=")[0].rpartition("/")[0]
 
+    assert session.catalog.currentDatabase() == "default"
+    session.catalog.setCurrentDatabase(Store.open(session, root).database)
     final_bars = by_sql(built_landing, "final_daily_bars").select(DAILY_BARS.columns)
     assert_rows(session.table("daily_bars").select(DAILY_BARS.columns), final_bars)
     for name in ("symbol_classes", "daily_metrics", "adjust_factors", *PRICE_VIEWS):
@@ -69,6 +88,129 @@ def test_a_price_view_joins_the_bars_with_the_latest_factors_alone(derived):
     assert re.findall(r"Left keys \[\d+\]: \[(.*)#\d+\]", plan) == ["symbol"]
 
 
+def test_backward_adjusted_views_are_plain_scans_cut_at_the_last_derived_day(derived):
+    reader = serve(derived)
+
+    for view in ("v_stock_hfq", "v_etf_hfq"):
+        plan = physical_plan(reader.table(view))
+
+        assert not re.search("Join|Subquery|Exchange", plan)
+        assert re.search(r"PartitionFilters: .*year#\d+ >= 2025", plan) and re.search(r"date#\d+ > 2025-01-02", plan)
+
+
+def test_a_reader_sees_each_key_once_and_all_views_alike_at_every_step_of_a_commit(spark, derived, monkeypatch):
+    reader = serve(derived)
+    derived.append(DAILY_BARS, frame(spark, DAILY_BARS, [bar(symbol, "2025-01-03", 4.0) for symbol in (STOCK, FUND)]))
+    derived.append(CORPORATE_ACTIONS, frame(spark, CORPORATE_ACTIONS, [action(2, 11, STOCK, "2025-01-03", c3=2)]))
+    all_views = " UNION ALL ".join(f"SELECT '{v}', symbol, date, close, change_pct FROM {v}" for v in PRICE_VIEWS)
+    run_sql, seen = SparkSession.sql, []
+
+    def look() -> None:
+        seen.append(sorted(tuples(run_sql(reader, all_views))))
+
+    def watched(step, changes_something=lambda *_: True):
+        def run(*arguments):
+            result = step(*arguments)
+            if changes_something(*arguments):
+                look()
+            return result
+
+        return run
+
+    look()
+    monkeypatch.setattr(SparkSession, "sql", watched(run_sql, lambda _, text: not text.startswith("SELECT")))
+    monkeypatch.setattr(Store, "stage", watched(Store.stage, lambda _, change: change.batch is None))
+    monkeypatch.setattr(Folder, "write", watched(Folder.write))
+    refresh_derived(derived)
+
+    *before, after = seen
+    assert len(before) >= 4 and all(rows == before[0] != after for rows in before)
+    assert [Counter(Counter(row[:3] for row in rows).values()) for rows in (before[0], after)] == [{1: 18}] * 2
+
+
+def test_a_query_that_races_with_commits_sees_all_tables_of_one_of_them(spark, derived):
+    reader, states = serve(derived), [derived.folder.read("published.json").decode()]
+    derived.append(DAILY_BARS, frame(spark, DAILY_BARS, [bar(STOCK, "2025-01-03", 4.0)]))
+    refresh_derived(derived)
+    states.append(derived.folder.read("published.json").decode())
+    names, seen = ("v_stock_qfq", "daily_bars", "latest_factors"), []
+    query = " UNION ALL ".join(f"SELECT symbol FROM {name} WHERE date = '2025-01-03'" for name in names)
+
+    def switch_back_and_forth() -> None:
+        for turn in count():
+            tables.publish(spark, derived.database, derived.root, states[turn % 2])
+            if len(seen) == 8 or turn > 5000:
+                return
+
+    with alongside(spark, switch_back_and_forth):
+        seen.extend(len(reader.sql(query).collect()) for _ in range(8))
+
+    assert set(seen) <= {0, len(names)}
+
+
+def test_a_writer_that_stops_before_the_switch_leaves_the_old_views_until_the_next_set_up(spark, derived, monkeypatch):
+    def stop(*_) -> None:
+        raise InterruptedError
+
+    reader = serve(derived)
+    derived.append(DAILY_BARS, frame(spark, DAILY_BARS, [bar(STOCK, "2025-01-03", 4.0)]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "publish", stop)
+        refresh_derived(derived)
+
+    assert_rows(reader.sql("SELECT close FROM v_stock_hfq"), [(10.0,), (30.0,), (4.0,)])
+    publish_views(Store.open(spark, derived.root))
+    assert_rows(reader.sql("SELECT close FROM v_stock_hfq"), [(10.0,), (30.0,), (12.0,)])
+
+
+def test_the_daily_run_brings_outdated_and_missing_views_back_even_if_nothing_is_due(spark, derived, tmp_path):
+    derived.replace(HOLIDAYS, frame(spark, HOLIDAYS, [(day("2025-01-01"),)]))
+    reader, before = serve(derived), derived.published()
+    expected = {view: tuples(reader.table(view)) for view in ("v_stock_qfq", "v_etf_hfq")}
+    reader.sql("ALTER VIEW v_stock_qfq AS SELECT 1 AS close")
+    reader.sql("DROP VIEW v_etf_hfq")
+
+    run_daily_update(derived, Landing(spark, str(tmp_path)), day("2025-01-02"))
+
+    for view, rows in expected.items():
+        assert_rows(reader.table(view), rows)
+    assert derived.published() == before
+
+
+def test_derived_rows_go_into_their_buckets_without_another_shuffle(derived):
+    bars, actions = derived.read(DAILY_BARS), derived.read(CORPORATE_ACTIONS)
+
+    for buckets in (derived.buckets, 7):
+        history = derive_history(bars, actions, partitions=buckets)
+        plan = physical_plan(tables.laid_out(history, PRICED_BARS, 1, buckets))
+
+        shuffles = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", re.sub(r"#\d+", "", plan))
+        assert shuffles == ["symbol, date", "symbol"] and plan.count(") Exchange") == 2
+
+
+def test_stored_prices_are_grouped_by_symbol_without_a_shuffle(derived):
+    stored = derived.read(PRICED_BARS)
+
+    assert "Exchange" not in physical_plan(latest_factors(stored))
+    assert len(stored.inputFiles()) <= 2 * derived.buckets
+
+
+def test_a_range_of_dates_reads_only_its_years_and_the_symbols_bucket(spark, derived):
+    index = [bar("sh000001", when, 3000.0) for when in ("2024-12-31", "2025-01-03")]
+    derived.append(DAILY_BARS, frame(spark, DAILY_BARS, [*index, bar(STOCK, "2025-01-03", 4.0)]))
+    publish_views(derived)
+
+    late = priced_history(derived, STOCK, start=day("2025-01-01"))
+    early = priced_history(derived, STOCK, end=day("2024-12-31"))
+
+    for rows, year in ((late, "2025"), (early, "2024")):
+        read = {re.search(r"/(\w+)/batch=\d+/year=(\d+)", path).groups() for path in rows.inputFiles()}
+        assert read - {("daily_bars", year)} == {("priced_bars", year)}
+        assert f"SelectedBucketsCount: 1 out of {derived.buckets}" in physical_plan(rows)
+    assert tuples(late.select("position", "close", "change_pct")) == [(1, 10, 200), (2, 4, None)]
+    assert tuples(priced_history(derived, "sh000001", day("2025-01-01")).select(DAILY_BARS.columns)) == index[1:]
+
+
 def test_views_follow_the_tables_and_serve_a_bar_that_is_not_derived_yet(spark, derived):
     reader = serve(derived)
     assert reader.table("v_stock_qfq").count() == 2
@@ -97,10 +239,10 @@ def test_revised_and_late_bars_are_served_before_their_metrics_catch_up(spark, d
 
 @pytest.mark.parametrize("late_day", ["2025-01-01", "2025-01-03"])
 def test_a_bar_that_is_stored_during_a_refresh_stays_due(spark, derived, monkeypatch, late_day):
-    def derive_while_a_bar_lands(*inputs):
+    def derive_while_a_bar_lands(*inputs, **options):
         late = frame(spark, DAILY_BARS, [bar(STOCK, late_day, 11.0)])
         commit_past_bars(derived, late, Change(DAILY_BARS, late))
-        return derive_history(*inputs)
+        return derive_history(*inputs, **options)
 
     derived.append(DAILY_BARS, frame(spark, DAILY_BARS, [bar(STOCK, "2025-01-06", 12.0)]))
     with monkeypatch.context() as patch:
@@ -113,12 +255,12 @@ def test_a_bar_that_is_stored_during_a_refresh_stays_due(spark, derived, monkeyp
 
 
 def test_unchanged_inputs_are_not_derived_again(derived):
-    before = derived.manifest()
+    before = derived.published()
 
     refresh_derived(derived)
     catch_up_derived(derived)
 
-    assert derived.manifest() == before
+    assert derived.published() == before
 
 
 def test_an_empty_result_leaves_the_derived_tables_alone(spark, derived):
@@ -131,12 +273,12 @@ def test_an_empty_result_leaves_the_derived_tables_alone(spark, derived):
 
 def test_a_new_edition_rewrites_only_what_it_changes_and_equals_a_full_recomputation(spark, derived):
     edition = frame(spark, CORPORATE_ACTIONS, [action(5, 11, STOCK, "2025-01-01", c3=2), (6, *SPLITS[1][1:])])
-    before = derived.parts(PRICED_BARS)
+    before = derived.edition(PRICED_BARS)
 
     restated = apply_action_edition(derived, edition)
 
     assert tuples(restated.select("symbol", "old_hfq_factor", "new_hfq_factor")) == [(STOCK, 3, 2)]
-    rewritten = derived.read_parts(PRICED_BARS, derived.parts(PRICED_BARS) - before)
+    rewritten = written_since(derived, PRICED_BARS, before)
     assert tuples(rewritten.select(DAILY_BARS.columns)) == [bar(STOCK, "2025-01-02", 10.0)]
     assert_fully_derived(derived)
     assert_rows(derived.read(CORPORATE_ACTIONS), edition)
@@ -151,3 +293,30 @@ def test_restating_one_symbol_does_not_hide_that_a_new_day_is_not_derived_yet(sp
     catch_up_derived(derived)
 
     assert_fully_derived(derived)
+
+
+def test_symbols_are_restated_on_their_own_until_there_are_too_many_to_list(spark, derived, monkeypatch):
+    monkeypatch.setattr(derived_jobs, "RESTATED_SYMBOL_YEARS", 1)
+    reader, replaced = serve(derived), []
+    for ratios in ((2, 3), (2, 5)):
+        splits = [action(n, 11, symbol, "2025-01-01", c3=ratios[n]) for n, symbol in enumerate((STOCK, FUND))]
+
+        apply_action_edition(derived, frame(spark, CORPORATE_ACTIONS, splits))
+
+        replaced.append(list(derived.edition(PRICED_BARS).since))
+        assert_rows(reader.table("adjust_factors").select("hfq_factor"), [(float(n),) for n in (1, 1, *ratios)])
+    assert replaced == [[f"2025/{STOCK}"], ["2025"]]
+
+
+def test_jobs_that_rewrite_the_same_year_at_once_take_turns(spark, derived):
+    revised = frame(spark, ARCHIVES, [vendor.day_archive("2025-01-02", {FUND: 11.0})])
+    edition = frame(spark, CORPORATE_ACTIONS, [action(0, 11, STOCK, "2025-01-01", c3=2), SPLITS[1]])
+
+    concurrently(
+        spark,
+        lambda: upsert_revisions(derived, revised, day("2025-01-02")),
+        lambda: apply_action_edition(derived, edition),
+    )
+
+    latest = derived.read(PRICED_BARS, [2025]).select("symbol", "close", "hfq_factor")
+    assert_rows(latest, [(STOCK, 10.0, 2.0), (FUND, 11.0, 3.0)])
