@@ -95,6 +95,12 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return ((as_column(end) - as_column(start)) * 1_000_000).cast("bigint")
 
 
+def epoch_micros(time: Column | str) -> Column:
+    """The microseconds from the start of 1970 to a wall-clock time."""
+    day = as_column(time).cast("date")
+    return F.unix_date(day) * 86_400_000_000 + micros_between(day.cast("timestamp_ntz"), time)
+
+
 def in_session(minute: Column | str) -> Column:
     """Whether a minute of the day starts within a trading session."""
     minute = as_column(minute)

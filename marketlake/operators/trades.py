@@ -1,11 +1,12 @@
 """Ticks, trades and their summaries. Summaries merge, so each task reduces its share of a busy symbol first."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import floor_time
+from marketlake.functions.times import epoch_micros, floor_time
 from marketlake.schemas import TICKS
 
 _TRADE = "struct<ts:timestamp_ntz, seq:bigint, price:double>"
@@ -30,19 +31,29 @@ def valid_trades(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_valid_tick()).select(TICKS.columns).distinct()
 
 
-def summarize_trades(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One summary per value of the key columns. Spark sorts by them, so put the most varied one first."""
+def summarize_trades(trades: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """One summary per value of the key columns, along with any `further` aggregates."""
     trade, price = F.struct("ts", "seq", "price"), F.col("price")
     single = {"first_trade": trade, "last_trade": trade, "high": price, "low": price}
-    return merge_summaries(trades.withColumns(single | {"amount": trade_value(), "trades": F.lit(1)}), keys)
+    return merge_summaries(trades.withColumns(single | {"amount": trade_value(), "trades": F.lit(1)}), keys, *further)
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
-    """Merge summaries of disjoint sets of trades by key, along with any `further` aggregates."""
-    return summaries.groupBy(*keys).agg(
+    """Merge summaries of disjoint sets of trades by key, along with any `further` aggregates.
+
+    The least of some structs would make Spark sort all rows. Each field is therefore picked by a single number, which
+    leaves only buffers of fixed width, and those Spark keeps in a hash table.
+    """
+
+    def picked(trade: str, extreme: Callable, pick: Callable) -> Column:
+        others = (pick(f"{trade}.{field}", f"{trade}_order").alias(field) for field in ("seq", "price"))
+        return F.struct(extreme(f"{trade}.ts").alias("ts"), *others).alias(trade)
+
+    ordered = summaries.withColumns({f"{trade}_order": _order_of(trade) for trade in ("first_trade", "last_trade")})
+    return ordered.groupBy(*keys).agg(
         *further,
-        F.min("first_trade").alias("first_trade"),
-        F.max("last_trade").alias("last_trade"),
+        picked("first_trade", F.min, F.min_by),
+        picked("last_trade", F.max, F.max_by),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.sum("volume").alias("volume"),
@@ -51,9 +62,9 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str], *further: Column)
     )
 
 
-def minute_summaries(trades: DataFrame) -> DataFrame:
+def minute_summaries(trades: DataFrame, *further: Column) -> DataFrame:
     """One summary per symbol and minute, labelled with the minute's start."""
-    return summarize_trades(trades.withColumn("datetime", floor_time("ts")), ["datetime", "symbol"])
+    return summarize_trades(trades.withColumn("datetime", floor_time("ts")), ["datetime", "symbol"], *further)
 
 
 def summaries_as_bars(minutes: DataFrame) -> DataFrame:
@@ -65,3 +76,8 @@ def summaries_as_bars(minutes: DataFrame) -> DataFrame:
 def ticks_to_minute_bars(ticks: DataFrame) -> DataFrame:
     """One bar per symbol and minute with a valid trade. Trades are ordered by ts, then seq."""
     return summaries_as_bars(minute_summaries(valid_trades(ticks)))
+
+
+def _order_of(trade: str) -> Column:
+    """A 38-digit number that orders trades by ts and then seq, whatever 64 bits the seq has."""
+    return epoch_micros(f"{trade}.ts").cast("decimal(19)") * F.lit(Decimal(2**64)) + F.col(f"{trade}.seq")

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from marketlake.operators.adjust import derive_history
+from marketlake.operators.trades import ticks_to_minute_bars
 from marketlake.queries.catalog import all_queries
-from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS
+from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, TICKS
 from marketlake.sources.landing import Landing
-from tests.support import physical_plan
+from tests.support import assert_rows, frame, physical_plan, tick
 
 
 @pytest.fixture
@@ -53,6 +54,18 @@ def test_a_busy_symbols_day_is_split_into_slices(query, name):
     assert over_trades and all("_range#" in window for window in over_trades)
 
 
+def test_ticks_become_bars_in_hash_tables_with_ties_broken_by_any_seq(spark, query):
+    seqs = (-(2**63), -1, 0, 2**53, 2**53 + 1, 2**63 - 1)
+    times = ("0001-01-01 00:00:00", "1969-12-31 23:59:59", "2025-03-09 02:30:00", "9999-12-31 23:58:59")
+    in_order = [(f"{second}.{micros}", seq) for second in times for micros in ("999998", "999999") for seq in seqs]
+    ticks = [tick("s", when, seq, float(number)) for number, (when, seq) in enumerate(in_order, 1)]
+
+    bars = ticks_to_minute_bars(frame(spark, TICKS, ticks[1::2] + ticks[::-2] + ticks[::2]))
+
+    assert_rows(bars.select("open", "close", "trades"), [(start + 1, start + 12, 12) for start in range(0, 48, 12)])
+    assert "Sort" not in physical_plan(query("ticks_to_minute_bars"))
+
+
 def test_snapshots_are_paired_without_a_shuffle(query):
     assert "Exchange" not in physical_plan(query("pair_snapshots"))
 
