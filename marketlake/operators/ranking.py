@@ -57,11 +57,14 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], position: str, per_
     )
 
 
-def daily_median(rows: DataFrame, value: str) -> DataFrame:
-    """The exact `median` of a column on each `date`: the mean of the two middle values for an even count."""
-    ranked = numbered(rows.select("date", value), [value], "rank", per_date="date")
+def daily_median(rows: DataFrame, value: str, per: str = "date") -> DataFrame:
+    """The exact `median` of a column on each date: the mean of the two middle values for an even count.
+
+    `per` may name another column that has only a few values for each date.
+    """
+    ranked = numbered(rows.select(per, value), [value], "rank", per_date=per)
     is_middle = F.abs(F.col("rank") - (F.col("date_rows") + 1) / 2) < 1
-    return ranked.where(is_middle).groupBy("date").agg(F.avg(value).alias("median"))
+    return ranked.where(is_middle).groupBy(per).agg(F.avg(value).alias("median"))
 
 
 def rank_correlation(rows: DataFrame, group: str, x: str, y: str, resolution: float = 1e-3) -> DataFrame:

@@ -17,7 +17,9 @@ from marketlake.research import (
     models,
     panels,
     patterns,
+    risk,
     sectors,
+    signals,
     strategies,
 )
 from marketlake.runtime import scratch_folder
@@ -196,3 +198,18 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     prices = adjusted_prices(inputs.daily_bars(), inputs.read(CORPORATE_ACTIONS), "stock", "hfq")
     return strategies.walk_forward_backtest(prices)
+
+
+def neutralized_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stock's daily momentum, volatility and turnover, clipped and cleared of size and of its industry then."""
+    inputs = Inputs(spark, folder)
+    sector_listing, member_listing = inputs.read(SECTOR_LISTING), inputs.read(MEMBER_LISTING)
+    industries = listings.sectors(sector_listing).where("block_type = 'industry' AND block_level = 1")
+    members = listings.pulled_members(sector_listing, member_listing).join(industries, "block_code", "left_semi")
+    return signals.neutralized_signals(inputs.stock_returns(), membership_spells(members, pull_dates(member_listing)))
+
+
+def sector_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sector's daily value at risk from replaying the past year on its holdings, against its actual loss."""
+    inputs = Inputs(spark, folder)
+    return risk.sector_value_at_risk(inputs.stock_returns(), inputs.sector_members())
