@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.symbols import ADJUSTED_CLASSES
+from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
 from marketlake.operators.adjust import derive_history
 from marketlake.operators.graph import follow_to_roots
-from marketlake.operators.prices import with_latest_factor
+from marketlake.operators.prices import price_columns, with_latest_factor
 from marketlake.runtime import checkpoint
 
 # Exchanges put passing markers before a name: special treatment, ex-dividend or ex-rights, and first trading days.
@@ -34,6 +34,32 @@ def find_code_changes(bars: DataFrame, listed_names: DataFrame, max_gap_days: in
     )
 
 
+def unresolved_symbols(listed_names: DataFrame, changes: DataFrame) -> DataFrame:
+    """The symbols that a name ties to an earlier or a later one, but no change does. They call for a human's look.
+
+    Two symbols match if one was last listed under a name and the other first listed under it in a later pull. No
+    change follows if there are several heirs, the classes differ, or the histories overlap, pause long or are missing.
+    """
+    entries, ends, pulled_on = checkpoint(_first_and_last_entries(listed_names)), F.col("ends"), F.col("pulled_on")
+    extents = entries.groupBy("name").agg(
+        F.min(F.when(ends, pulled_on)).alias("first_exit"), F.max(F.when(~ends, pulled_on)).alias("last_entry")
+    )
+    has_match = F.when(ends, pulled_on < F.col("last_entry")).otherwise(pulled_on > F.col("first_exit"))
+    linked = changes.select("old_symbol", F.lit(True)).union(changes.select("new_symbol", F.lit(False)))
+    matched = entries.join(extents, "name").where(has_match)
+    return matched.join(linked.toDF("symbol", "ends"), ["symbol", "ends"], "left_anti").select("symbol").distinct()
+
+
+def relinked_prices(bars: DataFrame, actions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The forward-adjusted rows that the price views would serve if each `security` had always had its current code.
+
+    `symbol` is the code that the bar was stored under. Changes and actions count as in `relinked_history`.
+    """
+    stock, fund = (F.struct(*map(F.expr, price_columns(name, "qfq")[1:])) for name in ("stock", "etf"))
+    served = _relinked(bars, actions, changes).withColumn("row", F.when(in_classes(["stock"]), stock).otherwise(fund))
+    return served.select(F.col("symbol").alias("security"), F.col("traded_as").alias("symbol"), "row.*")
+
+
 def relinked_history(bars: DataFrame, actions: DataFrame, changes: DataFrame) -> DataFrame:
     """Adjusted closes under each security's current `symbol`, running on across changes of code.
 
@@ -41,6 +67,15 @@ def relinked_history(bars: DataFrame, actions: DataFrame, changes: DataFrame) ->
     changes are followed to their end. Vendors often repeat old actions under the new code, so on each date only
     the records of the newest code that has any count. `traded_as` is the symbol that the bar was stored under.
     """
+    hfq_close = F.col("close") * F.col("hfq_factor")
+    return (
+        _relinked(bars, actions, changes)
+        .withColumns({"hfq_close": hfq_close, "qfq_close": F.try_divide(hfq_close, "latest_factor")})
+        .select("symbol", "date", "traded_as", "close", "preclose", "hfq_factor", "hfq_close", "qfq_close")
+    )
+
+
+def _relinked(bars: DataFrame, actions: DataFrame, changes: DataFrame) -> DataFrame:
     changes = checkpoint(changes.withColumnsRenamed({"old_symbol": "node", "new_symbol": "parent"}))
     aliases = follow_to_roots(changes).join(changes.select("node", "last_date"), "node")
 
@@ -56,11 +91,23 @@ def relinked_history(bars: DataFrame, actions: DataFrame, changes: DataFrame) ->
     newest_codes = relinked.groupBy("symbol", "date").agg(F.max("last_date").alias("last_date"))
     kept_actions = relinked.join(newest_codes, ["symbol", "date", "last_date"], "left_semi")
     kept_bars = under_current_symbol(bars).where(F.col("date") <= F.col("last_date"))
-    hfq_close = F.col("close") * F.col("hfq_factor")
+    return with_latest_factor(derive_history(kept_bars, kept_actions))
+
+
+def _first_and_last_entries(listed_names: DataFrame) -> DataFrame:
+    """Each symbol's name and pull where it first has a name, and where its listing `ends`.
+
+    A marker can push the end of a long name out of its field, so of several names in one pull the longest counts.
+    """
+    entry, fullest, pull = F.struct("pulled_on", "name"), (F.length("name"), "name"), F.unix_date("pulled_on")
+    first, last = (F.max_by(entry, F.struct(order, *fullest)) for order in (-pull, pull))
     return (
-        with_latest_factor(derive_history(kept_bars, kept_actions))
-        .withColumns({"hfq_close": hfq_close, "qfq_close": F.try_divide(hfq_close, "latest_factor")})
-        .select("symbol", "date", "traded_as", "close", "preclose", "hfq_factor", "hfq_close", "qfq_close")
+        listed_names.withColumn("name", F.regexp_replace("name", _NAME_NOISE, ""))
+        .where(F.col("class").isin(*ADJUSTED_CLASSES) & (F.col("name") != ""))
+        .groupBy("symbol", "class")
+        .agg(F.array(first, last).alias("entries"))
+        .select("symbol", "class", F.posexplode("entries").alias("side", "entry"))
+        .select("symbol", "class", "entry.*", (F.col("side") == 1).alias("ends"))
     )
 
 
@@ -70,21 +117,11 @@ def _starts_and_ends(bars: DataFrame, listed_names: DataFrame) -> DataFrame:
     Symbols that do so on one day under one name cannot be told apart, and give one row with a null symbol. So the
     calendar bounds the rows of a name, however many symbols share it.
     """
-    entry = F.struct("pulled_on", "name")
-    listed = (
-        listed_names.withColumn("name", F.regexp_replace("name", _NAME_NOISE, ""))
-        .where(F.col("class").isin(*ADJUSTED_CLASSES) & (F.col("name") != ""))
-        .groupBy("symbol", "class")
-        .agg(F.min(entry).alias("first_entry"), F.max(entry).alias("last_entry"))
-    )
     traded = bars.groupBy("symbol").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    both_ends = (
-        F.struct(f"{side}_entry.*", F.col(f"{side}_date").alias("date"), F.lit(side == "last").alias("ends"))
-        for side in ("first", "last")
-    )
     return (
-        listed.join(traded, "symbol")
-        .select("symbol", "class", F.inline(F.array(*both_ends)))
+        _first_and_last_entries(listed_names)
+        .join(traded, "symbol")
+        .withColumn("date", F.when(F.col("ends"), F.col("last_date")).otherwise(F.col("first_date")))
         .groupBy("class", "name", "date", "ends")
         .agg(F.when(F.count("*") == 1, F.min("symbol")).alias("symbol"), F.min("pulled_on").alias("pulled_on"))
     )

@@ -7,12 +7,12 @@ from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.functions.symbols import class_condition, symbol_class
-from marketlake.operators import actions
+from marketlake.operators import actions, relink
 from marketlake.operators.bars import final_bars, symbol_history, where_equal
 from marketlake.operators.prices import ADJUSTMENTS, PRICE_DIGITS, adjusted_prices, latest_factors
-from marketlake.operators.relink import find_code_changes, relinked_history
 from marketlake.plans import views
 from marketlake.plans.daily_bars import append_new_days
 from marketlake.plans.derived import apply_action_edition, derived_history, refresh_derived, store_derived
@@ -104,19 +104,18 @@ def restate_changed_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relink_changed_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    """Adjusted closes of every stock and fund under its current symbol, across any code change the listings show."""
-    inputs = Inputs(spark, folder)
-    changes = find_code_changes(inputs.read(DAILY_BARS), listed_names(inputs.read(SYMBOL_LISTING)))
-    return relinked_history(inputs.daily_bars(), inputs.read(CORPORATE_ACTIONS), changes)
+    """Forward-adjusted prices of every stock and fund across its changes of code, with doubtful codes `unresolved`."""
+    bars, all_actions, names = _with_recoded(Inputs(spark, folder))
+    changes = checkpoint(relink.find_code_changes(bars, names))
+    doubtful = relink.unresolved_symbols(names, changes).withColumn("unresolved", F.lit(True))
+    prices = relink.relinked_prices(final_bars(bars), all_actions, changes)
+    return prices.join(doubtful, "symbol", "left").fillna(False, "unresolved").select(*prices.columns, "unresolved")
 
 
 def relink_recoded_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    """As `relink_changed_symbols`, together with the separate delivery of securities whose code has changed."""
-    inputs = Inputs(spark, folder)
-    bars = inputs.read(DAILY_BARS).unionByName(inputs.read(RECODED_BARS))
-    all_actions = inputs.read(CORPORATE_ACTIONS).unionByName(inputs.read(RECODED_ACTIONS))
-    listing = inputs.read(SYMBOL_LISTING).unionByName(inputs.read(RECODED_LISTING))
-    return relinked_history(final_bars(bars), all_actions, find_code_changes(bars, listed_names(listing)))
+    """Unrounded adjusted closes and factors of every stock and fund under its current code, across all changes."""
+    bars, all_actions, names = _with_recoded(Inputs(spark, folder))
+    return relink.relinked_history(final_bars(bars), all_actions, relink.find_code_changes(bars, names))
 
 
 def stock_bfq(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,6 +235,17 @@ def market_cross_section(
     return where_equal(metrics.select("date", "symbol", "class", *DAILY_METRICS.columns[2:]), conditions)
 
 
+def _with_recoded(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The bars, actions and listed names, together with the separate delivery of securities whose code has changed."""
+    # Of two actions with one seq, that of the separate delivery is the later.
+    later_actions = inputs.read(RECODED_ACTIONS).withColumn("seq", F.expr("seq + 0.5"))
+    return (
+        inputs.read(DAILY_BARS).unionByName(inputs.read(RECODED_BARS)),
+        inputs.read(CORPORATE_ACTIONS).unionByName(later_actions),
+        listed_names(inputs.read(SYMBOL_LISTING).unionByName(inputs.read(RECODED_LISTING))),
+    )
+
+
 def _serve(spark: SparkSession, folder: str) -> Store:
     """Store all bars and actions, derive the rest as the daily run does, and set up the views."""
     store = Inputs(spark, folder).new_store(DAILY_BARS, CORPORATE_ACTIONS)

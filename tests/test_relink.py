@@ -1,7 +1,8 @@
 """Finding changes of code, and adjusting prices across them."""
 
-from marketlake.operators.relink import find_code_changes, relinked_history
-from marketlake.queries.adjustment import relink_changed_symbols
+from marketlake import schemas
+from marketlake.operators.relink import find_code_changes, relinked_history, unresolved_symbols
+from marketlake.queries.adjustment import relink_changed_symbols, relink_recoded_symbols
 from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, SYMBOL_LISTING
 from tests.support import action, assert_rows, bar, day, frame, land
 
@@ -32,7 +33,9 @@ def test_a_change_needs_one_name_and_adjoining_histories(spark):
     listed = [(symbol, name, "stock", day(f"{month}-15")) for symbol, name, month in months]
 
     names = frame(spark, "symbol string, name string, class string, pulled_on date", listed)
-    assert_rows(find_code_changes(bars, names), CHANGES)
+    changes = find_code_changes(bars, names)
+    assert_rows(changes, CHANGES)
+    assert_rows(unresolved_symbols(names, changes), [(f"sh60000{n}",) for n in range(3, 8)])
 
 
 def test_prices_run_on_along_a_chain_of_changes_and_repeated_actions_count_once(spark):
@@ -53,15 +56,30 @@ def test_prices_run_on_along_a_chain_of_changes_and_repeated_actions_count_once(
 
 
 def test_a_landed_change_of_code_is_found_and_bridged(spark, tmp_path):
-    pulls = [("430001", "2025-01-06"), ("920001", "2025-02-03")]
-    land(tmp_path, SYMBOL_LISTING, [(2, code, "甲公司".encode("gbk"), day(when)) for code, when in pulls])
-    land(tmp_path, DAILY_BARS, [bar("bj430001", "2025-01-17", 20.0), bar("bj920001", "2025-01-20", 11.0)])
-    land(tmp_path, CORPORATE_ACTIONS, [action(0, 11, "bj430001", "2025-01-20", c3=2)])
+    # The marker XD pushes the end of the name out of its field.
+    old_names = [(2, "430001", name.encode("gbk"), day("2025-01-06")) for name in ("甲乙丙丁戊己庚辛", "XD甲乙丙丁戊己龟")]
+    heirs = [(2, "920001", "甲乙丙丁戊己庚辛".encode("gbk")), (1, "510002", b"fund"), (1, "510003", b"fund")]
+    land(tmp_path, SYMBOL_LISTING, [*old_names, (1, "510001", b"fund", day("2025-01-06"))])
+    land(tmp_path, schemas.RECODED_LISTING, [(*heir, day("2025-02-03")) for heir in heirs])
+    land(tmp_path, DAILY_BARS, [bar("bj430001", "2025-01-17", 20.0), bar("sh510001", "2025-01-17", 1.234)])
+    land(tmp_path, schemas.RECODED_BARS, [bar("bj920001", "2025-01-20", 11.0)])
+    shares = [action(1, 5, "bj430001", "2025-01-02", c3=floating, c4=3) for floating in (1, 2)]
+    land(tmp_path, CORPORATE_ACTIONS, [action(0, 11, "bj430001", "2025-01-20", c3=2), shares[0]])
+    land(tmp_path, schemas.RECODED_ACTIONS, shares[1:])
 
     assert_rows(
-        relink_changed_symbols(spark, str(tmp_path)),
+        relink_recoded_symbols(spark, str(tmp_path)).where("symbol LIKE 'bj%'"),
         [
             ("bj920001", day("2025-01-17"), "bj430001", 20, 20, 1, 20, 10),
             ("bj920001", day("2025-01-20"), "bj920001", 11, 10, 2, 22, 11),
         ],
     )
+    served = relink_changed_symbols(spark, str(tmp_path))
+    assert_rows(
+        served.select("security", "symbol", "close", "preclose", "floatmv", "change_pct", "qfq_factor", "unresolved"),
+        [
+            ("bj920001", "bj430001", 10, 10, 400_000, 0, 0.5, False),
+            ("bj920001", "bj920001", 11, 10, 220_000, 10, 1, False),
+            ("sh510001", "sh510001", 1.234, 1.234, 0, 0, 1, True),
+        ],
+    )
