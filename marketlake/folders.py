@@ -21,11 +21,6 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._path.toString()
 
-    @property
-    def uri(self) -> str:
-        """The absolute path as a percent-encoded URI."""
-        return self._path.toUri().toASCIIString()
-
     def exists(self, name: str = ".") -> bool:
         """Whether the folder holds `name`."""
         return self._files.exists(self._child(name))
@@ -100,4 +95,4 @@ class Folder:
 
 def escape_glob(path: str) -> str:
     """A path as the pattern that matches it alone. Spark and Hadoop read every path as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)

@@ -7,7 +7,7 @@ import io
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from lzma import LZMAError
 
 import numpy as np
@@ -21,9 +21,23 @@ ANY_NAME = "(?s).*"
 NO_NAME = "(?!)"
 
 _SPARK_TYPES = {"u": "bigint", "i": "bigint", "f": "double", "S": "string"}
-_UNPACKED_BYTES_PER_BATCH = 32 << 20
+_BATCH_BYTES = 32 << 20
 # Damaged bytes fail in the zip reader or in a decompressor, or lead to an impossible offset, name or method.
-_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
+ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
+
+
+def bounded_groups(items: Iterable, size_of: Callable, limit: int = _BATCH_BYTES) -> Iterator[list]:
+    """Consecutive items in lists whose sizes add up to at most `limit`. An item that is larger stands alone."""
+    group, total = [], 0
+    for item in items:
+        size = size_of(item)
+        if group and total + size > limit:
+            yield group
+            group, total = [], 0
+        group.append(item)
+        total += size
+    if group:
+        yield group
 
 
 def record_layout(size: int, **fields: tuple[int, str]) -> np.dtype:
@@ -110,6 +124,7 @@ def zip_members(content: Column | str, wanted: str = ANY_NAME) -> Column:
     """The files in a zip whose names match `wanted`, as an array of (member, content).
 
     Every file's checksum is verified, wanted or not. A null or damaged zip gives one element with null content.
+    This suits archives whose format bounds their size; `sources.zips` splits the others over many tasks.
     """
 
     def members(archive: bytes | None) -> list[tuple[str, bytes | None]]:
@@ -117,22 +132,16 @@ def zip_members(content: Column | str, wanted: str = ANY_NAME) -> Column:
             with zipfile.ZipFile(io.BytesIO(archive or b"")) as opened:
                 files = ((entry.filename, opened.read(entry)) for entry in opened.infolist() if not entry.is_dir())
                 return list({name: data for name, data in files if re.fullmatch(wanted, name)}.items())
-        except _ZIP_ERRORS:
+        except ZIP_ERRORS:
             return [("", None)]
 
     @F.arrow_udf("array<struct<member string, content binary>>")
     def unzip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("member", pa.string()), ("content", pa.binary())]))
         for archives in batches:
-            ready, size = [], 0
-            for archive in archives:
-                ready.append(members(archive.as_py()))
-                size += sum(len(data or b"") for _, data in ready[-1])
-                if size >= _UNPACKED_BYTES_PER_BATCH:
-                    yield pa.array(ready, kind)
-                    ready, size = [], 0
-            if ready:
-                yield pa.array(ready, kind)
+            opened = (members(archive.as_py()) for archive in archives)
+            for group in bounded_groups(opened, lambda files: sum(len(data or b"") for _, data in files)):
+                yield pa.array(group, kind)
 
     return unzip(content)
 

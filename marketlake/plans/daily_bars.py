@@ -21,8 +21,7 @@ from marketlake.plans.views import publish_views
 from marketlake.runtime import alongside, checkpoint, counted_checkpoint, measured_checkpoint
 from marketlake.schemas import DAILY_BARS, LATEST_FACTORS, MINUTE_BARS, PRICED_BARS, PRICES, SYMBOL_CLASSES, Table
 from marketlake.sources.archives import day_archives
-from marketlake.sources.bar_files import bar_file_faults, read_daily_bars
-from marketlake.sources.files import as_files
+from marketlake.sources.bar_files import bar_file_faults, history_files, read_daily_bars
 from marketlake.sources.snapshots import first_delivered_bars, last_delivered_bars, read_snapshots, snapshot_faults
 from marketlake.store import Change, Store
 
@@ -38,13 +37,13 @@ QUARANTINED_BARS = replace(
 
 @in_turn
 def initial_load(store: Store, files: DataFrame | str, strict: bool = False) -> bool:
-    """Load day files, given as a table or a folder tree, unless the store has daily bars. Returns whether it did."""
+    """Load day files from a table, a folder tree or a zip, unless the store has daily bars. Returns whether it did."""
     store.check_version()
     with alongside(store.spark, lambda: publish_views(store)):
         if not store.is_empty(DAILY_BARS):
             log.info("%s already holds daily bars; nothing is loaded", store.root)
             return False
-        files = as_files(store.spark, files, "*.day")
+        files = history_files(store.spark, files, "*.day")
         with reporting_faults(store, "initial_load", bar_file_faults(files, "day"), strict):
             _append_later_bars(store, final_bars(read_daily_bars(files)))
         return True

@@ -1,23 +1,26 @@
 """Jobs whose product is files: vendor-format history for charting tools, tick files and unpacked archives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from marketlake.operators.trades import minute_summaries, summaries_as_bars, valid_trades
+from marketlake.folders import Folder
+from marketlake.functions.columns import nearest_integer
+from marketlake.functions.symbols import price_scale
+from marketlake.operators.trades import is_valid_tick, minute_summaries, summaries_as_bars, valid_trades
 from marketlake.plans.faults import reporting_faults
 from marketlake.runtime import alongside, checkpoint
-from marketlake.schemas import Table
+from marketlake.schemas import TICKS, Table
 from marketlake.sources.archives import unpack_members
 from marketlake.sources.bar_files import encode_minute_files, extend_day_files, with_fit
 from marketlake.sources.files import as_files, write_file_tree
 from marketlake.sources.snapshots import first_delivered_bars, read_snapshots, snapshot_faults
-from marketlake.sources.tick_archives import read_ticks, tick_members
+from marketlake.sources.tick_archives import read_ticks, tick_chunks, tick_faults
 from marketlake.store import Store
 
 ARCHIVE_MEMBERS = Table(
     "archive_members",
-    "path string, member string, status string, size bigint, sha256 string, content binary",
-    key=("path", "member"),
+    "path string, member string, piece int, status string, size bigint, sha256 string, content binary",
+    key=("path", "member", "piece"),
 )
 
 
@@ -45,12 +48,7 @@ def convert_ticks(ticks: DataFrame, folder: str) -> DataFrame:
     checksum, and the number and volume of the `unfit` bars in the overflow.
     """
     trades = checkpoint(valid_trades(ticks))
-
-    def write_ticks() -> None:
-        in_order = trades.repartitionByRange("symbol", "ts", "seq").sortWithinPartitions("symbol", "ts", "seq")
-        in_order.write.parquet(f"{folder}/ticks", partitionBy="symbol")
-
-    with alongside(ticks.sparkSession, write_ticks):
+    with alongside(ticks.sparkSession, lambda: _tick_writer(trades).parquet(f"{folder}/ticks")):
         bars = checkpoint(with_fit(summaries_as_bars(minute_summaries(trades)), "minute"))
         overflow = bars.where(~F.col("fits")).drop("fits")
         overflow.write.parquet(f"{folder}/overflow")
@@ -62,14 +60,58 @@ def convert_ticks(ticks: DataFrame, folder: str) -> DataFrame:
 
 def convert_zipped_ticks(store: Store, archives: DataFrame, folder: str) -> DataFrame:
     """As `convert_ticks`, from daily tick archives. Damaged ones and times beyond the day go to the store's faults."""
-    members = checkpoint(tick_members(archives))
-    ticks = checkpoint(read_ticks(members))
-    corrupt = members.where(F.isnull("content")).select("path", "member", F.lit("corrupt_archive").alias("reason"))
-    untimed = ticks.where(F.col("ts").isNull()).select("path", F.concat_ws(" ", "symbol", "seq"), F.lit("bad_time"))
-    with reporting_faults(store, "convert_zipped_ticks", corrupt.union(untimed)):
+    chunks = tick_chunks(archives)
+    ticks = checkpoint(read_ticks(chunks))
+    with reporting_faults(store, "convert_zipped_ticks", tick_faults(chunks, ticks)):
         return convert_ticks(ticks.where(F.col("ts").isNotNull()), folder)
 
 
+def extend_tick_history(store: Store, archives: DataFrame, folder: str) -> DataFrame:
+    """Add daily tick archives to a folder that holds each symbol's whole history, and describe it symbol by symbol.
+
+    `ticks/symbol=<symbol>/` keeps every tick without loss, zeros included; those that it already has are not written
+    again. `minutes/<symbol>.01` holds the one-minute bars of its trades. It can only grow at its end, so a day that
+    comes after later ones fails the job. Damaged archives, times beyond the day and bars that the format cannot hold
+    are listed in the store's faults.
+    """
+    chunks, target = tick_chunks(archives), Folder(store.spark, folder)
+    delivered = checkpoint(read_ticks(chunks))
+    reader, job = store.spark.read.schema(TICKS.schema), "extend_tick_history"
+    with reporting_faults(store, job, tick_faults(chunks, delivered)):
+        new = delivered.where(F.isnotnull("ts")).withColumn("date", F.to_date("ts"))
+        if target.exists("ticks"):
+            known = reader.parquet(f"{folder}/ticks").withColumn("date", F.to_date("ts"))
+            new = new.join(known, ["seq", "symbol", "date"], "left_anti")
+        _tick_writer(new.select(TICKS.columns)).parquet(f"{folder}/ticks", mode="append")
+
+    ticks = reader.parquet(f"{folder}/ticks").withColumn("scale", price_scale())
+    # Summed in whole price units, the amount is exact, and so the file's bytes do not depend on the order of the sum.
+    units = F.sum(nearest_integer("price * scale").cast("bigint").cast("decimal(10)") * F.col("volume")).alias("units")
+    minutes = minute_summaries(ticks.where(is_valid_tick()), units)
+    minutes = minutes.withColumn("amount", F.col("units").cast("double") / price_scale())
+    bars = checkpoint(with_fit(summaries_as_bars(minutes), "minute"))
+    unfit = bars.where(~F.col("fits"))
+    faults = unfit.select(F.concat("symbol", F.lit(".01")), F.col("datetime").cast("string"), F.lit("unfit_bar"))
+    with reporting_faults(store, job, faults.toDF("path", "member", "reason")):
+        files = encode_minute_files(bars.where(F.col("fits")), by_month=False)
+        files = write_file_tree(files, f"{folder}/minutes", extend=True)
+
+    extents = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    return (
+        ticks.groupBy("symbol")
+        .agg(F.count("*").alias("ticks"), F.sum("volume").alias("tick_volume"), *extents)
+        .join(files.select("symbol", F.col("records").alias("bars"), "sha256"), "symbol", "left")
+        .join(unfit.groupBy("symbol").agg(F.count("*").alias("rejected_bars")), "symbol", "left")
+        .fillna(0, ["bars", "rejected_bars"])
+        .select("symbol", "ticks", "tick_volume", "first_ts", "last_ts", "bars", "rejected_bars", "sha256")
+    )
+
+
 def unpack_archives(store: Store, archives: DataFrame) -> None:
     """Replace the table `archive_members` with every file in the archives. A damaged archive never stops the rest."""
     store.replace(ARCHIVE_MEMBERS, unpack_members(archives))
+
+
+def _tick_writer(ticks: DataFrame) -> DataFrameWriter:
+    in_order = ticks.repartitionByRange("symbol", "ts", "seq").sortWithinPartitions("symbol", "ts", "seq")
+    return in_order.write.partitionBy("symbol")

@@ -12,9 +12,8 @@ from marketlake.operators.trades import ticks_to_minute_bars
 from marketlake.plans.faults import reporting_faults
 from marketlake.runtime import checkpoint
 from marketlake.schemas import MINUTE_BARS
-from marketlake.sources.bar_files import bar_file_faults, read_minute_bars
+from marketlake.sources.bar_files import bar_file_faults, history_files, read_minute_bars
 from marketlake.sources.csv_files import accepted_rows, lines_of_files, lines_of_tree, parse_lines, rejected_files
-from marketlake.sources.files import as_files
 from marketlake.store import Change, Store
 
 BACKLOG_LIMIT = 30
@@ -37,8 +36,8 @@ def append_new_minutes(store: Store, ticks: DataFrame, today: date, backlog_limi
 
 
 def load_minute_files(store: Store, files: DataFrame | str, strict: bool = False) -> None:
-    """Append the bars of minute files, given as a table or a folder tree, that are not stored yet."""
-    files = as_files(store.spark, files, "*.01")
+    """Append the bars of minute files, given as a table, a folder tree or a zip, that are not stored yet."""
+    files = history_files(store.spark, files, "*.01")
     with reporting_faults(store, "load_minute_files", bar_file_faults(files, "minute"), strict):
         store.append(MINUTE_BARS, final_bars(read_minute_bars(files), "datetime"))
 

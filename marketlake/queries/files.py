@@ -35,7 +35,8 @@ def unpack_archives(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     store = inputs.new_store()
     exports.unpack_archives(store, inputs.read(ARCHIVES))
-    return store.read(exports.ARCHIVE_MEMBERS).drop("content")
+    members = store.read(exports.ARCHIVE_MEMBERS)
+    return members.where("sha256 IS NOT NULL OR status = 'corrupt'").drop("piece", "content")
 
 
 def merge_snapshots_to_day_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +47,19 @@ def merge_snapshots_to_day_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def convert_tick_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn the daily tick archives into one tick history and one minute file per symbol, and say what each holds."""
+    inputs = Inputs(spark, folder)
+    store, target = inputs.new_store(), scratch_folder(spark, "tick-files")
+    return exports.extend_tick_history(store, inputs.read(TICK_ARCHIVES), target)
+
+
+def convert_landed_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Write the landed ticks as tick files and one-minute files per symbol, and list the minute files."""
     return exports.convert_ticks(Inputs(spark, folder).read(TICKS), scratch_folder(spark, "tick-files"))
 
 
 def convert_zipped_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode the zipped daily tick archives, write them as `convert_tick_archives` does, and list the minute files."""
+    """Decode the zipped daily tick archives, write them as `convert_landed_ticks` does, and list the minute files."""
     inputs = Inputs(spark, folder)
     store, target = inputs.new_store(), scratch_folder(spark, "tick-files")
     return exports.convert_zipped_ticks(store, inputs.read(TICK_ARCHIVES), target)

@@ -58,6 +58,20 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     return saved, found.rows
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """As `checkpoint`, as a Parquet table. Use it for large values that most readers of the result do not need."""
+    folder = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that each stand for much work over all tasks. Left to itself, Spark would merge them into few."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together and return their results. All finish before any error is raised."""
     if len(calls) < 2:

@@ -1,11 +1,18 @@
 """Landed zip archives: `YYYYMMDDday.zip` holds a day's snapshots and `gbbq.zip` corporate actions and holidays."""
 
-from pyspark.sql import Column, DataFrame
+import fnmatch
+from collections.abc import Iterator
+from typing import BinaryIO
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.errors import BadInputError
 from marketlake.functions.binary import ANY_NAME, is_intact_zip, zip_members
 from marketlake.functions.times import real_date
 from marketlake.sources.files import file_name
+from marketlake.sources.trees import list_files
+from marketlake.sources.zips import PIECES, in_pieces, inflate
 
 ACTION_ARCHIVE = "gbbq.zip"
 
@@ -24,7 +31,7 @@ def day_archives(archives: DataFrame) -> DataFrame:
 
 
 def unzip(archives: DataFrame, wanted: str = ANY_NAME) -> DataFrame:
-    """One row per file whose name matches `wanted`, as (path, member, content).
+    """One row per file of small archives whose name matches `wanted`, as (path, member, content), without a shuffle.
 
     A null or damaged archive gives one row with an empty member name and null content.
     """
@@ -32,32 +39,36 @@ def unzip(archives: DataFrame, wanted: str = ANY_NAME) -> DataFrame:
 
 
 def unpack_members(archives: DataFrame) -> DataFrame:
-    """Every file in the archives, as (path, member, status, size, sha256, content).
+    """Every file in archives of any size, as (path, member, piece, status, size, sha256, content).
 
-    Inner zips are not listed. Those of action archives are opened one level deep, and their files named
-    `<inner zip>/<file>`. A damaged archive gives one row with the status corrupt.
+    A large file comes in several pieces, of which only the last has its size and checksum. Inner zips are not listed.
+    Those of action archives are opened one level deep, and their files named `<inner zip>/<file>`. A damaged archive
+    gives one row with the status corrupt.
     """
-    is_zip = F.lower("member").endswith(".zip")
-    is_opened = is_zip & is_action_archive()
+    members, is_zip = inflate(archives, in_pieces, PIECES), F.lower("member").endswith(".zip")
+    inner_zips = members.where(is_zip & is_action_archive())
+    inner_files = (
+        inner_zips.select("path", F.col("member").alias("outer"), F.inline(zip_members("content")))
+        .where(F.isnotnull("content"))
+        .withColumns({"member": F.concat_ws("/", "outer", "member"), "piece": F.lit(0)})
+        .withColumns({"size": F.length("content"), "sha256": F.sha2("content", 256)})
+    )
+    status = F.when(F.isnull("content"), "corrupt").otherwise("ok")
+    listed = members.unionByName(inner_files, allowMissingColumns=True).where(~is_zip)
+    return listed.select("path", "member", "piece", status.alias("status"), "size", "sha256", "content")
 
-    def under_outer_name(file: Column) -> Column:
-        return file.withField("member", F.concat_ws("/", "member", file["member"]))
 
-    inner_files = F.transform(F.filter("inner", lambda file: file["content"].isNotNull()), under_outer_name)
-    return (
-        unzip(archives)
-        .withColumn("inner", zip_members(F.when(is_opened, F.col("content"))))
-        .select("path", F.inline(F.when(is_opened, inner_files).otherwise(F.array(F.struct("member", "content")))))
-        .where(~is_zip)
-        .select(
-            "path",
-            "member",
-            F.when(F.isnull("content"), "corrupt").otherwise("ok").alias("status"),
-            F.length("content").cast("bigint").alias("size"),
-            F.sha2("content", 256).alias("sha256"),
-            "content",
-        )
-    )
+def zipped_tree(spark: SparkSession, archive: str, names: str = "*") -> DataFrame:
+    """The files of one zip whose names match the glob, as (path, content). A damaged zip is an error."""
+
+    def whole(_: str, stream: BinaryIO) -> Iterator[dict]:
+        yield {"content": stream.read()}
+
+    members = inflate(list_files(spark, archive), whole, "content binary", fnmatch.translate(names))
+    if not members.where(F.isnull("content")).isEmpty():
+        raise BadInputError(f"{archive} is not an intact zip")
+    # Archives that were made on Windows separate their folders with backslashes.
+    return members.select(F.concat_ws("/", "path", F.translate("member", "\\", "/")).alias("path"), "content")
 
 
 def deliveries(dated_archives: DataFrame) -> DataFrame:

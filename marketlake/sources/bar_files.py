@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.binary import pack_records, read_uint32, record_layout
@@ -10,8 +10,11 @@ from marketlake.functions.columns import lookup, nearest_integer
 from marketlake.functions.symbols import price_scale
 from marketlake.functions.times import date_number, integer_date, minute_of_day, packed_date, packed_timestamp
 from marketlake.operators.ranking import top_rows
+from marketlake.runtime import spread
 from marketlake.schemas import DAILY_BARS, MINUTE_BARS, PRICES
-from marketlake.sources.files import file_name, split_records
+from marketlake.sources.archives import zipped_tree
+from marketlake.sources.files import as_files, file_name, split_records, with_location
+from marketlake.sources.trees import file_size, is_listing, read_range
 
 Kind = Literal["day", "minute"]
 
@@ -39,9 +42,18 @@ _HALF_WORD = 2**16
 _WORD = 2**32
 
 
+def history_files(spark: SparkSession, source: DataFrame | str, names: str) -> DataFrame:
+    """Rows of files from a table of them, from a folder tree, or from the zip in which the vendor ships that tree."""
+    is_zip = isinstance(source, str) and source.lower().endswith(".zip")
+    return zipped_tree(spark, source, names) if is_zip else as_files(spark, source, names)
+
+
 def scan_bar_files(files: DataFrame) -> DataFrame:
-    """Every file with its `symbol`, `kind` and `status`: ignored, unreadable, empty, bad_length or ok."""
-    length = F.length("content")
+    """Every file with its `symbol`, `kind` and `status`: ignored, unreadable, empty, bad_length or ok.
+
+    Files that are neither ok nor empty lose their content. A listed file is not opened.
+    """
+    length = file_size(files)
     status = (
         F.when(F.isnull("kind"), "ignored")
         .when(length.isNull(), "unreadable")
@@ -51,7 +63,9 @@ def scan_bar_files(files: DataFrame) -> DataFrame:
     )
     symbol = F.when(F.isnotnull("kind"), F.substring_index(file_name(), ".", 1))
     named = files.withColumn("kind", lookup(F.regexp_extract(file_name(), _BAR_FILE_NAME, 1), _KINDS))
-    return named.select("path", symbol.alias("symbol"), "kind", status.alias("status"), "content")
+    held = "listed_size" if is_listing(files) else "content"
+    scanned = named.select("path", symbol.alias("symbol"), "kind", status.alias("status"), held)
+    return scanned.withColumn(held, F.when(F.col("status").isin("ok", "empty"), F.col(held)))
 
 
 def bar_file_faults(files: DataFrame, kind: Kind) -> DataFrame:
@@ -76,9 +90,8 @@ def read_minute_bars(files: DataFrame) -> DataFrame:
 
 def audit_bar_files(files: DataFrame) -> DataFrame:
     """One row per file: its status, and for a sound one its record count, unreadable dates and date range."""
-    scanned = scan_bar_files(files).withColumn("content", F.when(F.col("status") == "ok", F.col("content")))
     return (
-        split_records(scanned, BAR_RECORD)
+        split_records(scan_bar_files(files), BAR_RECORD)
         .withColumn("date", F.when(F.col("kind") == "day", _record_date()).otherwise(F.to_date(_record_time())))
         .groupBy("path", "symbol", "kind", "status")
         .agg(
@@ -95,9 +108,11 @@ def extend_day_files(files: DataFrame, bars: DataFrame) -> DataFrame:
 
     A symbol starts from its sound day file directly inside a folder named `lday`, or from nothing. Existing
     bytes never change. `bars` must hold one row per symbol and date, so the calendar bounds each file.
+
+    Only the bars and the names of the files are shuffled. The task that gets a symbol's bars opens its old file itself.
     """
     sound = scan_bar_files(files).where((F.col("kind") == "day") & F.col("status").isin("ok", "empty"))
-    starts = top_rows(sound.where(F.col("path").rlike(r"(\A|/)lday/[^/]*\z")), ["symbol"], ["path"])
+    starts = top_rows(with_location(sound.where(F.col("path").rlike(r"(\A|/)lday/[^/]*\z"))), ["symbol"], ["path"])
     last_time = F.when(F.col("status") == "ok", read_uint32("content", -BAR_RECORD.itemsize)).otherwise(-1)
     newer = F.filter("offered", lambda record: record["time"] > F.col("last_time"))
 
@@ -105,7 +120,8 @@ def extend_day_files(files: DataFrame, bars: DataFrame) -> DataFrame:
         return (F.length(content) / BAR_RECORD.itemsize).cast("bigint")
 
     return (
-        starts.join(_day_records(bars), "symbol", "full")
+        spread(starts.join(_day_records(bars), "symbol", "full"), "symbol")
+        .withColumn("content", read_range("location", F.lit(0), "listed_size"))
         .withColumn("last_time", last_time)
         .withColumn("added", pack_records(newer, BAR_RECORD))
         .withColumn("content", F.coalesce(F.concat("content", "added"), "added"))
@@ -129,17 +145,19 @@ def with_fit(bars: DataFrame, kind: Kind) -> DataFrame:
     return bars.withColumn("scale", price_scale()).withColumn("fits", fits).drop("scale")
 
 
-def encode_minute_files(bars: DataFrame) -> DataFrame:
-    """One minute file per symbol and month of final minute bars that fit, with its path, content and what it covers.
+def encode_minute_files(bars: DataFrame, by_month: bool = True) -> DataFrame:
+    """The minute files of final minute bars that fit, each with its path, content and what it covers.
 
-    Nulls are written as 0. The clock bounds each file.
+    There is one per symbol and month, or else one per symbol. Nulls are written as 0. The clock bounds each file.
     """
     time = packed_date(F.to_date("datetime")) + minute_of_day("datetime") * _HALF_WORD
-    path = F.format_string("%04d%02d/%s.01", F.year("month"), F.month("month"), F.url_encode("symbol"))
+    months = [F.trunc(F.to_date("datetime"), "month").alias("month")] if by_month else []
+    folder = F.format_string("%04d%02d/", F.year("month"), F.month("month")) if by_month else F.lit("")
+    path = F.concat(folder, F.url_encode("symbol"), F.lit(".01"))
     return (
         _in_price_units(bars.fillna({"amount": 0.0, "volume": 0}))
         .withColumns({"time": time, "flag": F.lit(0)})
-        .groupBy("symbol", F.trunc(F.to_date("datetime"), "month").alias("month"))
+        .groupBy("symbol", *months)
         .agg(
             F.min("datetime").alias("first_minute"),
             F.max("datetime").alias("last_minute"),
@@ -153,7 +171,7 @@ def encode_minute_files(bars: DataFrame) -> DataFrame:
 
 def _scaled_records(files: DataFrame, kind: Kind) -> DataFrame:
     sound = scan_bar_files(files).where((F.col("kind") == kind) & (F.col("status") == "ok"))
-    records = split_records(sound.select("path", "symbol", price_scale().alias("scale"), "content"), BAR_RECORD)
+    records = split_records(sound.withColumn("scale", price_scale()).drop("kind", "status"), BAR_RECORD)
     return records.withColumns({price: F.try_divide(price, "scale") for price in PRICES})
 
 

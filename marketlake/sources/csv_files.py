@@ -2,12 +2,14 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import running
 from marketlake.functions.times import format_wall_clock, parse_wall_clock
+from marketlake.runtime import measured_checkpoint
 from marketlake.schemas import Table
-from marketlake.sources.files import tree_roots
+from marketlake.sources.trees import tree_roots
 
 CHUNK_LINES = 4096
 
@@ -39,6 +41,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, table: Table, keep_text: Collection[str] = ()) -> DataFrame:
     """Read a folder of CSV files with a table's schema. A wrong header or a bad value fails the job.
 
+    Many tasks read a long file. Spark can split one only if no field holds a line break, so a first scan counts the
+    lines that open or close a quoted field. If there are any, records are put together from their lines first.
     Each time column in `keep_text` is also returned as written, in `<column>_text`.
     """
 
@@ -48,10 +52,21 @@ def read_csv(spark: SparkSession, folder: str, table: Table, keep_text: Collecti
 
     schema = ", ".join(f"{name} {'string' if _needs_text(kind) else kind}" for name, kind in table.types.items())
     # With a null marker that never occurs, only an unquoted empty field is null.
-    options = _DIALECT | {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True, "nullValue": "\0"}
+    options = _DIALECT | {"mode": "FAILFAST", "enforceSchema": False, "nullValue": "\0"}
     values = {name: converted(name, kind) for name, kind in table.types.items() if _needs_text(kind)}
     texts = {f"{name}_text": F.col(name) for name in keep_text}
-    return spark.read.schema(schema).options(**options).csv(folder).withColumns(values | texts)
+
+    lines = _split_lines(spark.read, folder)
+    lines = lines.withColumn("toggles", (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2)
+    breaks = F.col("toggles") + F.substring("value", 1, F.length("value") - 1).contains("\r").cast("int")
+    splits = lines.groupBy("path", "split").agg(F.sum("toggles").alias("in_split"), F.sum(breaks).alias("breaks"))
+    splits, found = measured_checkpoint(splits, breaks=F.sum("breaks"))
+    if found.breaks:
+        fields = F.from_csv("record", schema, {name: str(value) for name, value in options.items()})
+        rows = _records(lines, splits, table).select(F.inline(F.array(fields)))
+    else:
+        rows = spark.read.schema(schema).options(**options).csv(folder)
+    return rows.withColumns(values | texts)
 
 
 def lines_of_tree(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +74,9 @@ def lines_of_tree(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines are numbered within each split and offset by its first byte, so their numbers rise through a file.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     line = F.regexp_replace("value", r"\r\z", "")
-    lines = reader.text(tree_roots(spark, folder)).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.when(F.trim(line) != "", line).alias("line"),
-    )
+    lines = _split_lines(reader, tree_roots(spark, folder)).withColumn("line", F.when(F.trim(line) != "", line))
     in_split = Window.partitionBy("path", "split").orderBy(F.col("line").isNull(), "place")
     return (
         lines.withColumn("line_number", F.col("split") + F.row_number().over(in_split) - 1)
@@ -114,6 +124,45 @@ def accepted_rows(lines: DataFrame) -> DataFrame:
     return rows.join(rejected_files(lines), "path", "left_anti").drop("path", "line_number", "fault")
 
 
+def _split_lines(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
+    """Each line's `value`, its file's `path`, the first byte of its `split`, and its `place` within that."""
+    return reader.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+
+
+def _records(lines: DataFrame, splits: DataFrame, table: Table) -> DataFrame:
+    """The `record` of every row, joined from its lines wherever in a file they were read. Headers are checked.
+
+    A line with an odd number of quotes toggles between the outside and the inside of a field, so the toggles before a
+    line tell whether it continues a record, and which one. Each split only has to learn how many came before it.
+    """
+    in_file = Window.partitionBy("path").orderBy("split")
+    in_split = Window.partitionBy("path", "split").orderBy("place")
+    before = F.sum("in_split").over(running(in_file)) - F.col("in_split")
+    counted = lines.join(splits.select("path", "split", before.alias("before")), ["path", "split"]).withColumns(
+        {
+            "so_far": F.col("before") + F.sum("toggles").over(running(in_split)),
+            "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
+        }
+    )
+    is_whole = (F.col("toggles") == 0) & (F.col("so_far") % 2 == 0)
+    has_names = F.translate("value", '"\r', "") == ",".join(table.columns)
+    bad_header = F.raise_error(F.concat(F.lit("bad header in "), "path"))
+    is_row = F.when(~F.col("is_header"), True).when(has_names, False).otherwise(bad_header)
+    rows = counted.where(is_row)
+
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "value")))["value"]
+    unclosed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "path"))
+    joined = F.when(F.sum("toggles") == 2, F.array_join(in_order, "\n")).otherwise(unclosed)
+    broken = rows.where(~is_whole).groupBy("path", F.shiftright(F.col("so_far") + 1, 1)).agg(joined.alias("value"))
+    records = rows.where(is_whole).select("value").union(broken.select("value"))
+    return records.select(F.regexp_replace("value", r"\r\z", "").alias("record")).where(F.col("record") != "")
+
+
 def _line_fault(table: Table, optional: Collection[str]) -> Column:
     """What is wrong with a line, followed by the line itself; null for a sound one."""
 

@@ -1,81 +1,76 @@
-"""Folder trees of binary files, and files of fixed-size records."""
+"""Rows of files, from a table or a folder tree: cutting them into fixed-size records, and writing them."""
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from marketlake.errors import MarketLakeError
-from marketlake.folders import Folder, escape_glob
+from marketlake.folders import Folder
 from marketlake.functions.binary import unpack_records
-from marketlake.functions.times import exchange_time
-from marketlake.runtime import checkpoint
-
-Reader = DataFrameReader | DataStreamReader
+from marketlake.runtime import checkpoint, scratch_folder, spread
+from marketlake.sources.trees import file_size, file_system_of, is_listing, list_files, read_range
 
 CHUNK_RECORDS = 16_384
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def file_name() -> Column:
     """What follows the last slash in `path`."""
     return F.substring_index("path", "/", -1)
 
 
-def tree_roots(spark: SparkSession, folder: str) -> list[str]:
-    """The paths to give a recursive reader so that it finds every file under a folder once.
-
-    Spark passes over subfolders whose names start with `_` or `.`, unless they are given to it themselves.
-    """
-    return [escape_glob(root) for root in (folder, *Folder(spark, folder).hidden_subfolders())]
+def as_files(spark: SparkSession, source: DataFrame | str, names: str = "*") -> DataFrame:
+    """Rows of files from either a table of them or the root of a folder tree."""
+    return list_files(spark, source, names=names) if isinstance(source, str) else source
 
 
-def read_file_tree(reader: Reader, roots: str | list[str], names: str = "*") -> DataFrame:
-    """The files at any depth whose names match the glob, as (path, landed_at, content).
+def with_location(files: DataFrame) -> DataFrame:
+    """Files with their `listed_size` and the `location` where any task can read them, in place of their content.
 
-    `landed_at` is the modification time on the exchange's clock. `path` is a URI from the file listing, so a filter
-    on it keeps files from being read at all. Spark leaves out files of length zero, and those whose own names start
-    with `_` or `.`, as no vendor file's does.
+    Files that come as rows are put in the shared folder by the tasks that scan them, so their bytes need no shuffle.
     """
-    reader = reader.format("binaryFile").schema(_BINARY_FILE).options(recursiveFileLookup=True, pathGlobFilter=names)
-    return reader.load(roots).select(
-        F.col("_metadata.file_path").alias("path"), exchange_time("modificationTime").alias("landed_at"), "content"
-    )
+    if is_listing(files):
+        return files.withColumn("location", F.col("path")).drop("content")
+    folder = scratch_folder(files.sparkSession, "files")
+    named = files.withColumns({"origin": F.col("path"), "path": F.sha2("path", 256), "listed_size": file_size(files)})
+    located = {"location": F.concat_ws("/", F.lit(folder), "path"), "path": F.col("origin")}
+    return write_file_tree(named, folder).withColumns(located).drop("origin", "sha256")
 
 
-def as_files(spark: SparkSession, source: DataFrame | str, names: str = "*") -> DataFrame:
-    """Rows of files from either a table of them or the root of a folder tree."""
-    return read_file_tree(spark.read, tree_roots(spark, source), names) if isinstance(source, str) else source
-
+def split_records(files: DataFrame, layout: np.dtype, clear_content: Column | str = "content") -> DataFrame:
+    """One row per complete record of a file: the file's other columns, `position` from 0 and the fields.
 
-def split_records(
-    files: DataFrame, layout: np.dtype, clear_content: Column | str = "content", spread_by: Sequence[str] = ("path",)
-) -> DataFrame:
-    """One row per complete record in `content`: the file's other columns, `position` from 0 and the fields.
-
-    Files are cut into chunks that are spread over the cluster, so one large file is decoded by many tasks.
-    `clear_content` is applied to each chunk first. A file without records keeps one row, with a null position.
+    Files are cut into chunks of whole records that are spread over the cluster, so one large file is decoded by many
+    tasks. `clear_content` is applied to each chunk first. A file without records keeps one row, with a null position.
     """
-    kept = [name for name in files.columns if name != "content"]
-    size = CHUNK_RECORDS * layout.itemsize
-    starts = F.sequence(F.lit(1), F.greatest(F.length("content"), F.lit(1)), F.lit(size))
-    pieces = F.transform(starts, lambda start: F.substring("content", start, size))
+    kept = files.drop("content", "listed_size").columns
     position = F.col("chunk").cast("bigint") * CHUNK_RECORDS + F.col("place")
     return (
-        files.select(*kept, F.posexplode(pieces).alias("chunk", "content"))
-        .repartition(*spread_by, "chunk")
+        file_chunks(files, CHUNK_RECORDS * layout.itemsize)
         .select(*kept, "chunk", F.posexplode_outer(unpack_records(clear_content, layout)).alias("place", "record"))
         .select(*kept, position.alias("position"), "record.*")
     )
 
 
+def file_chunks(files: DataFrame, size: int) -> DataFrame:
+    """At least one row per file, with the `content` of each `chunk` of `size` bytes. Tasks fetch their own ranges."""
+    kept = files.drop("content").columns
+    if not is_listing(files):
+        starts = F.sequence(F.lit(1), F.greatest(F.length("content"), F.lit(1)), F.lit(size))
+        pieces = F.transform(starts, lambda start: F.substring("content", start, size))
+        return files.select(*kept, F.posexplode(pieces).alias("chunk", "content")).repartition("path", "chunk")
+    starts = F.sequence(F.lit(0), F.greatest(F.col("listed_size") - 1, F.lit(0)), F.lit(size))
+    ranges = spread(files.select(*kept, F.posexplode(starts).alias("chunk", "start")), "path", "chunk")
+    remaining = F.col("listed_size") - F.col("start")
+    content = read_range(F.when(remaining > 0, F.col("path")), "start", F.least(remaining, F.lit(size)))
+    return ranges.withColumn("content", content).drop("start")
+
+
 def write_file_tree(files: DataFrame, folder: str, extend: bool = False) -> DataFrame:
     """Write each row's `content` to its relative `path` under a shared folder, from the executors.
 
@@ -86,11 +81,10 @@ def write_file_tree(files: DataFrame, folder: str, extend: bool = False) -> Data
     target = Folder(files.sparkSession, folder)
     if not extend and target.names():
         raise MarketLakeError(f"{target.path} is not empty")
-    # Arrow knows Amazon's object store by the scheme s3 only.
-    uri = target.uri.replace("s3a://", "s3://", 1)
+    absolute = target.path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
+        system, root = file_system_of(absolute)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 if {"", ".."} & set(path.split("/")):

@@ -6,16 +6,14 @@ A table of files, such as `archives`, may instead be a folder `<table>` that hol
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.errors import BadInputError
 from marketlake.folders import Folder
 from marketlake.schemas import ACTION_CIPHER, Table
-from marketlake.sources.files import Reader, file_name, read_file_tree, tree_roots
-
-# By default a stream ignores files that are dated a week before the newest one. No input is ever too late here.
-_ANY_AGE = "36500d"
+from marketlake.sources.files import file_name
+from marketlake.sources.trees import ANY_AGE, is_listing, list_files, stream_files
 
 
 @dataclass(frozen=True)
@@ -26,14 +24,18 @@ class Landing:
     folder: str
 
     def read(self, table: Table) -> DataFrame:
-        """The table, with its declared schema."""
-        return self._load(self.spark.read, table, f"{table.name}.parquet")
+        """The table, with its declared schema. The files of a folder also have their `listed_size`."""
+        if self._is_file_tree(table):
+            return _as_table(list_files(self.spark, f"{self.folder}/{table.name}"), table)
+        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
 
     def stream(self, table: Table, batch_bytes: int = 256 << 30) -> DataFrame:
-        """The table as a stream of its files. A backlog is taken in batches of about `batch_bytes`."""
-        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+        """The rows of `read` as they land. A backlog of Parquet files is taken in batches of about `batch_bytes`."""
+        if self._is_file_tree(table):
+            return _as_table(stream_files(self.spark, f"{self.folder}/{table.name}"), table)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
         # The file source insists on a folder unless it is given a pattern.
-        return self._load(reader, table, f"{{{table.name}.parquet}}")
+        return reader.schema(table.schema).parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
     def latest_date(self, table: Table) -> date | None:
         """The date of the table's latest row; None if it is empty."""
@@ -46,17 +48,13 @@ class Landing:
             raise BadInputError(f"{ACTION_CIPHER.name} has no row named 'actions'")
         return bytes(found.content)
 
-    def _load(self, reader: Reader, table: Table, parquet_name: str) -> DataFrame:
-        if self._is_file_tree(table):
-            tree = f"{self.folder}/{table.name}"
-            # A stream takes a single path, so it does not follow hidden subfolders.
-            roots = tree_roots(self.spark, tree) if isinstance(reader, DataFrameReader) else tree
-            files = read_file_tree(reader, roots).withColumn("name", file_name())
-            return files.select([F.col(name).cast(kind) for name, kind in table.types.items()])
-        return reader.schema(table.schema).parquet(f"{self.folder}/{parquet_name}")
-
     def _is_file_tree(self, table: Table) -> bool:
         if "content" not in table.columns:
             return False
         folder = Folder(self.spark, self.folder)
         return folder.exists(table.name) and not folder.exists(f"{table.name}.parquet")
+
+
+def _as_table(files: DataFrame, table: Table) -> DataFrame:
+    types = table.types | ({"listed_size": "bigint"} if is_listing(files) else {})
+    return files.withColumn("name", file_name()).select([F.col(name).cast(kind) for name, kind in types.items()])

@@ -1,21 +1,25 @@
 """Daily tick archives: `YYYYMMDDtic.zip` holds one member of trade reports per market, such as `sh.tic`.
 
-A member is a run of blocks, each a head with a code and a count, followed by that many records. Python only finds the
-blocks. Their records are spread over the cluster in chunks, so a busy symbol is decoded by many tasks.
+A member is a run of blocks, each a head with a code and a count, followed by that many records. The members of an
+archive are inflated side by side and cut into chunks of records as they stream by, so a day may be of any size. The
+chunks are then decoded by many tasks, even those of one busy symbol.
 """
 
 import struct
+from collections.abc import Iterator
+from itertools import count
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.binary import record_layout, zip_members
+from marketlake.functions.binary import record_layout, unpack_records
 from marketlake.functions.symbols import price_scale
 from marketlake.functions.times import real_date
 from marketlake.operators.ranking import top_rows
 from marketlake.schemas import TICKS
-from marketlake.sources.files import file_name, split_records
+from marketlake.sources.files import CHUNK_RECORDS, file_name
+from marketlake.sources.zips import inflate
 
 # A block's head is a code and a record count. A record's time is in milliseconds after midnight.
 BLOCK_HEAD = "<6s2xI"
@@ -26,47 +30,45 @@ _MEMBER_NAME = r"(sh|sz|bj)\.tic"
 _MILLIS_PER_DAY = 86_400_000
 
 
-def tick_members(archives: DataFrame) -> DataFrame:
-    """The markets' members of the tick archives, with their `date`. A damaged archive gives one with null content."""
-    return (
-        archives.withColumn("date", real_date(F.regexp_extract(file_name(), _ARCHIVE_NAME, 1)))
-        .where(F.col("date").isNotNull())
-        .select("path", "landed_at", "date", F.inline(zip_members("content", _MEMBER_NAME)))
-    )
+def tick_chunks(archives: DataFrame) -> DataFrame:
+    """The records of the tick archives in chunks, each with its `date`, `member`, `code` and `number` in the member.
+
+    A damaged archive gives one row with null content.
+    """
+    dated = archives.withColumn("date", real_date(F.regexp_extract(file_name(), _ARCHIVE_NAME, 1)))
+    return inflate(dated.dropna(subset="date"), _chunks, "number bigint, code string, content binary", _MEMBER_NAME)
 
 
-def read_ticks(members: DataFrame) -> DataFrame:
+def read_ticks(chunks: DataFrame) -> DataFrame:
     """One tick per symbol, date and seq, with its archive's `path`. Redeliveries revise prices, so the last wins.
 
     Blocks whose code is not six digits are skipped, and a member that is cut off ends with its last whole record.
     `ts` is null if the time lies beyond the day.
     """
-
-    @F.arrow_udf("array<struct<code string, content binary>>")
-    def blocks_of(contents: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("code", pa.string()), ("content", pa.binary())]))
-        return pa.array([_blocks(content.as_py() or b"") for content in contents], kind)
-
-    blocks = (
-        members.select("*", F.posexplode(blocks_of("content")).alias("number", "block"))
-        .where(F.col("block.code").rlike(r"\A[0-9]{6}\z"))
-        .withColumn("symbol", F.concat(F.substring("member", 1, 2), "block.code"))
-        .select("path", "landed_at", "date", "number", "symbol", price_scale().alias("scale"), "block.content")
-    )
     time = F.timestamp_add("MILLISECOND", "millis", F.col("date").cast("timestamp_ntz"))
     ticks = (
-        split_records(blocks, TICK_RECORD, spread_by=("path", "number"))
-        .where(F.col("position").isNotNull())
+        chunks.where(F.col("code").rlike(r"\A[0-9]{6}\z"))
+        .withColumn("symbol", F.concat(F.substring("member", 1, 2), "code"))
+        .withColumn("scale", price_scale())
+        .select("*", F.posexplode(unpack_records("content", TICK_RECORD)).alias("position", "record"))
+        .select("*", "record.*")
         .withColumns({"ts": F.when(F.col("millis") < _MILLIS_PER_DAY, time), "price": F.try_divide("price", "scale")})
     )
     last_first = [F.desc(name) for name in ("landed_at", "path", "number", "position")]
     return top_rows(ticks, ["seq", "symbol", "date"], last_first).select(*TICKS.columns, "path")
 
 
-def _blocks(content: bytes) -> list[tuple[str, bytes]]:
-    blocks, end = [], 0
-    while (start := end + struct.calcsize(BLOCK_HEAD)) <= len(content):
-        code, count = struct.unpack_from(BLOCK_HEAD, content, end)
-        end = start + count * TICK_RECORD.itemsize
-        blocks.append((code.decode("latin-1"), content[start:end]))
-    return blocks
+def tick_faults(chunks: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The damaged archives and the ticks whose time lies beyond their day, as (path, member, reason)."""
+    corrupt = chunks.where(F.isnull("content")).select("path", "member", F.lit("corrupt_archive").alias("reason"))
+    untimed = ticks.where(F.isnull("ts")).select("path", F.concat_ws(" ", "symbol", "seq"), F.lit("bad_time"))
+    return corrupt.union(untimed)
+
+
+def _chunks(_: str, stream: BinaryIO) -> Iterator[dict]:
+    numbers, head_bytes = count(), struct.calcsize(BLOCK_HEAD)
+    while len(head := stream.read(head_bytes)) == head_bytes:
+        code, remaining = struct.unpack(BLOCK_HEAD, head)
+        while remaining > 0 and (content := stream.read(min(remaining, CHUNK_RECORDS) * TICK_RECORD.itemsize)):
+            yield {"number": next(numbers), "code": code.decode("latin-1"), "content": content}
+            remaining -= CHUNK_RECORDS

@@ -1,5 +1,6 @@
 """Files that the library writes read back to what was written."""
 
+import struct
 from hashlib import sha256
 
 import pytest
@@ -94,6 +95,24 @@ def test_converted_ticks_read_back_as_the_trades_and_their_minute_bars(spark, tm
     ]
 
 
+def test_tick_histories_grow_by_new_days_and_never_by_repeats(spark, store, tmp_path):
+    def archive(when: str, *records: tuple) -> tuple:
+        block = struct.pack("<6s2xI", b"600000", len(records)) + b"".join(struct.pack("<q3I", *row) for row in records)
+        return f"{when}tic.zip", time("2025-02-01"), vendor.zipped({"sh.tic": block})
+
+    first = archive("20250102", (1, 60_000, 1000, 100), (2, 61_000, 0, 5), (3, 86_400_000, 1000, 1))
+    later = [archive("20250103", (1, 60_000, 1000, 100)), archive("20030102", (1, 60_000, 1000, 7))]
+    folder = tmp_path / "history"
+
+    for rows in ([first], [first, *later]):
+        listed = exports.extend_tick_history(store, frame(spark, ARCHIVES, rows), str(folder))
+
+    assert tuples(listed.select("ticks", "tick_volume", "bars", "rejected_bars")) == [(4, 212, 2, 1)]
+    minutes = b"".join(vendor.minute_record(2025, month_day, 1) for month_day in (102, 103))
+    assert (folder / "minutes/sh600000.01").read_bytes() == minutes
+    assert_rows(store.read(FAULTS).select("reason"), [("bad_time",), ("unfit_bar",)])
+
+
 def test_unpacked_members_are_stored_with_their_content(spark, store):
     exports.unpack_archives(store, frame(spark, ARCHIVES, [vendor.action_archive([], [b"text"])]))
 

@@ -6,9 +6,11 @@ from datetime import UTC
 import pytest
 
 from marketlake.plans.daily_bars import append_new_days
-from marketlake.schemas import ARCHIVES, CSV_FILES, DAILY_BARS
+from marketlake.schemas import ARCHIVES, CSV_FILES, DAILY_BARS, FAULTS
 from marketlake.sources.landing import Landing
+from marketlake.sources.trees import stream_files
 from marketlake.store import Store
+from marketlake.streaming.daily import follow_archives
 from marketlake.streaming.feeds import start_stream
 from tests import vendor
 from tests.support import assert_rows, bar, day, time, tuples, write_tree
@@ -18,8 +20,8 @@ STOCK = "sh600000"
 
 @pytest.fixture
 def deliver(tmp_path):
-    def write(when: str, closes: dict[str, float]) -> None:
-        path, landed_at, content = vendor.day_archive(when, closes)
+    def write(when: str, closes: dict[str, float], folder: str = "feed") -> None:
+        path, landed_at, content = vendor.day_archive(when, closes, folder)
         write_tree(tmp_path / "archives", {path: content})
         modified = landed_at.replace(tzinfo=UTC).timestamp() - 8 * 3600
         os.utime(tmp_path / "archives" / path, (modified, modified))
@@ -36,15 +38,15 @@ def test_folders_of_files_read_as_their_tables(spark, tmp_path, deliver):
     assert tuples(landing.read(ARCHIVES).select("landed_at")) == [(time("2025-01-02 18:00"),)]
 
 
-def test_archives_outside_the_range_are_not_even_read(spark, tmp_path, deliver):
+def test_archives_outside_the_range_are_not_even_read(spark, store, tmp_path, deliver):
     deliver("2025-01-02", {STOCK: 1.0})
-    deliver("2025-01-03", {f"sh60{number:04d}": number for number in range(1000)})
-    session = spark.newSession()
-    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
-    store = Store.create(session, str(tmp_path / "store"))
+    deliver("2025-01-03", {STOCK: 2.0})
+    archives = Landing(spark, str(tmp_path)).read(ARCHIVES)
+    (tmp_path / "archives/feed/20250103day.zip").unlink()
 
-    append_new_days(store, Landing(session, str(tmp_path)).read(ARCHIVES), day("2025-01-02"))
+    append_new_days(store, archives, day("2025-01-02"))
 
+    assert archives.count() == 2
     assert tuples(store.read(DAILY_BARS)) == [bar(STOCK, "2025-01-02", 1.0)]
 
 
@@ -55,3 +57,44 @@ def test_a_stream_takes_a_file_however_old_it_is(spark, store, tmp_path, deliver
         start_stream("daily_bars", store, Landing(spark, str(tmp_path))).awaitTermination()
 
     assert_rows(store.read(DAILY_BARS), [bar(STOCK, when, 1.0) for when in dates])
+
+
+@pytest.mark.parametrize("open_to_arrow", [True, False])
+def test_batch_and_stream_load_a_tree_with_hidden_folders_alike_across_a_restart(
+    spark, store, tmp_path, mounted, deliver, open_to_arrow
+):
+    landing = Landing(spark, str(tmp_path) if open_to_arrow else mounted)
+    for folders in ({2: "feed", 3: "_late"}, {6: ".retry", 7: "feed/a/b/_c/d/.e", 8: "_late"}):
+        for number, folder in folders.items():
+            deliver(f"2025-01-0{number}", {STOCK: number}, folder)
+        start_stream("daily_bars", store, landing).awaitTermination()
+
+    in_one_batch = Store.create(spark, str(tmp_path / "batch"))
+    append_new_days(in_one_batch, landing.read(ARCHIVES), day("2025-01-08"))
+
+    assert store.read(DAILY_BARS).count() == 5
+    assert_rows(store.read(DAILY_BARS), in_one_batch.read(DAILY_BARS))
+
+
+def test_a_stream_of_several_roots_offers_each_file_once_and_again_when_it_is_rewritten(spark, tmp_path):
+    def catch_up(*roots: str) -> list[bytes]:
+        seen = []
+        files = stream_files(spark, *(str(tmp_path / root) for root in roots)).select("content")
+        writer = files.writeStream.foreachBatch(lambda batch, _: seen.extend(tuples(batch)))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+        return sorted(content for (content,) in seen)
+
+    write_tree(tmp_path, {"a/one": b"1", "b/_x/two": b"half", "c/three": b"3"})
+    assert catch_up("a", "b") == [b"1", b"half"]
+    write_tree(tmp_path, {"b/_x/two": b"whole"})
+    assert catch_up("a", "b", "c") == [b"3", b"whole"]
+
+
+def test_an_archive_that_was_seen_while_it_landed_is_loaded_once_it_is_whole(spark, store, tmp_path):
+    path, _, content = vendor.day_archive("2025-01-02", {STOCK: 1.0})
+    for landed in (content[:50], content):
+        tree = write_tree(tmp_path / "archives", {path: landed})
+        follow_archives(store, stream_files(spark, tree)).awaitTermination()
+
+    assert tuples(store.read(FAULTS).select("reason")) == [("corrupt_archive",)]
+    assert tuples(store.read(DAILY_BARS)) == [bar(STOCK, "2025-01-02", 1.0)]

@@ -5,10 +5,13 @@ import struct
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from hashlib import sha256
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import mul
 
 import pytest
 
+from marketlake.operators.relink import find_code_changes, relinked_history
+from marketlake.queries.inputs import Inputs
 from marketlake.schemas import (
     ACTION_CIPHER,
     ARCHIVES,
@@ -18,13 +21,15 @@ from marketlake.schemas import (
     DAILY_BARS,
     HOLIDAYS,
     MINUTE_BARS,
+    RECODED_ACTIONS,
     RECODED_BARS,
     SECTOR_LISTING,
     SYMBOL_LISTING,
     TICK_ARCHIVES,
 )
+from marketlake.sources.listings import listed_names
 from tests import plain
-from tests.support import assert_rows, by_sql, land, landed, tuples
+from tests.support import assert_rows, by_sql, land, landed, time, tuples
 
 
 @pytest.fixture(scope="module")
@@ -238,15 +243,17 @@ def test_label_actions_numbers_every_record_in_order(result, landing):
     assert_rows(result("label_actions").select(["position", *CORPORATE_ACTIONS.columns]), expected, 0, 0)
 
 
-def test_convert_tick_archives_accounts_for_every_minute(result, landing):
+def test_convert_landed_ticks_accounts_for_every_minute(result, landing):
     months = defaultdict(list)
     for bar in by_sql(landing, "ticks_to_minute_bars").to_pylist():
         months[bar["symbol"], bar["datetime"].date().replace(day=1)].append(bar["volume"])
 
-    assert_covers(result("convert_tick_archives"), months)
+    assert_covers(result("convert_landed_ticks"), months)
 
 
-def test_convert_zipped_ticks_accounts_for_every_minute(result, landing):
+@pytest.fixture
+def zipped_ticks(landing) -> dict[tuple, list[int]]:
+    """The milliseconds, price and volume last delivered for each symbol, date and seq."""
     ticks = {}
     for path, _, content in sorted(landed(landing, TICK_ARCHIVES), key=lambda archive: (archive[1], archive[0])):
         when = path.endswith("tic.zip") and plain.archive_date(path.removesuffix("tic.zip") + "day.zip")
@@ -257,8 +264,35 @@ def test_convert_zipped_ticks_accounts_for_every_minute(result, landing):
                 for seq, *values in struct.iter_unpack("<q3I", rest[12 : 12 + size]) if code.isdigit() else ():
                     ticks[market + code.decode(), when, seq] = values
                 rest = rest[12 + 20 * int.from_bytes(rest[8:12], "little") :]
+    return ticks
+
+
+def test_convert_tick_archives(result, zipped_ticks):
+    kept, expected = defaultdict(list), []
+    for (symbol, when, seq), (millis, price, volume) in zipped_ticks.items():
+        if millis < 86_400_000:
+            kept[symbol].append((time(str(when)) + timedelta(milliseconds=millis), seq, price, volume))
+    for symbol, ticks in kept.items():
+        trades, records, rejected = sorted(tick for tick in ticks if all(tick[2:])), [], 0
+        for minute, group in groupby(trades, lambda trade: trade[0].replace(second=0, microsecond=0)):
+            _, _, prices, volumes = zip(*group)
+            if not 2004 <= minute.year <= 2035 or sum(volumes) >= 2**32:
+                rejected += 1
+                continue
+            stamp = (minute.year - 2004) * 2048 + minute.month * 100 + minute.day, minute.hour * 60 + minute.minute
+            amount = float(sum(map(mul, prices, volumes))) / plain.units(1, symbol)
+            bar = prices[0], max(prices), min(prices), prices[-1], amount, sum(volumes)
+            records.append(struct.pack("<2H4If2I", *stamp, *bar, 0))
+        checksum = sha256(b"".join(records)).hexdigest() if records else None
+        totals = len(ticks), sum(tick[3] for tick in ticks), min(ticks)[0], max(ticks)[0]
+        expected.append((symbol, *totals, len(records), rejected, checksum))
+
+    assert_rows(result("convert_tick_archives"), expected)
+
+
+def test_convert_zipped_ticks_accounts_for_every_minute(result, zipped_ticks):
     minutes, months = Counter(), defaultdict(list)
-    for (symbol, when, _), (millis, price, volume) in ticks.items():
+    for (symbol, when, _), (millis, price, volume) in zipped_ticks.items():
         if price and volume and millis < 86_400_000:
             minutes[symbol, when, millis // 60_000] += volume
     for (symbol, when, _), volume in minutes.items():
@@ -285,6 +319,19 @@ def test_relinking_recoded_symbols_keeps_every_bar_and_joins_histories(result, l
     assert any(row["symbol"] != row["traded_as"] for row in rows)
 
 
+def test_relinked_prices_follow_the_relinked_factors_and_equal_the_views_where_no_code_changed(result, landing):
+    prices, factors = result("relink_changed_symbols"), result("relink_recoded_symbols")
+    changed = {security for security, symbol, *_ in tuples(prices) if security != symbol}
+
+    keys = prices.select(["security", "symbol", "date", "close"])
+    assert_rows(keys, factors.select(["symbol", "traded_as", "date", "qfq_close"]), absolute=0.00501)
+    unchanged = {row[1:3]: row[1:-1] for row in tuples(prices) if row[0] not in changed}
+    recoded = {row[0] for row in landed(landing, RECODED_BARS)} | {row[2] for row in landed(landing, RECODED_ACTIONS)}
+    served = [row for name in ("stock_qfq", "etf_qfq") for row in tuples(by_sql(landing, name))]
+    served = [row for row in served if row[:2] in unchanged and row[0] not in recoded]
+    assert served and [unchanged[row[:2]] for row in served] == served
+
+
 def test_tradable_universe(result, landing, stored):
     lists, histories, closed = defaultdict(lambda: defaultdict(set)), defaultdict(list), set(landed(landing, HOLIDAYS))
     for market, code, name, pull in landed(landing, SYMBOL_LISTING):
@@ -326,10 +373,13 @@ def test_serve_other_sessions(result, landing, archives, stored, edition, tmp_pa
     assert_rows(result("serve_other_sessions"), expected, 0, 0)
 
 
-def test_relinking_changes_nothing_where_no_code_changed(result, landing):
+def test_relinking_changes_nothing_where_no_code_changed(spark, landing):
+    inputs = Inputs(spark, landing)
+    changes = find_code_changes(inputs.read(DAILY_BARS), listed_names(inputs.read(SYMBOL_LISTING)))
+    relinked = relinked_history(inputs.daily_bars(), inputs.read(CORPORATE_ACTIONS), changes)
     columns = ["symbol", "date", "close", "preclose", "hfq_factor"]
 
-    assert_rows(result("relink_changed_symbols").select(columns), by_sql(landing, "derived_bars").select(columns), 0, 0)
+    assert_rows(relinked.select(columns), by_sql(landing, "derived_bars").select(columns), 0, 0)
 
 
 def test_refresh_sectors(result, landing):
