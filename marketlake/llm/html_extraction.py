@@ -2,8 +2,9 @@
 
 Pages of one host are filled-in copies of a template. Their DOM trees are aligned by simple tree matching (Yang, 1991)
 and merged into one tree, the *wrapper*, which counts what each node held. Text that is the same on nearly all pages is
-template, and nodes whose text varies are slots. Menus, adverts and comments vary too, so the article is taken to be
-the subtree that holds most of the varying prose, leaving out links and what the markup itself calls page furniture.
+template, and nodes whose text varies are slots. Menus, adverts and comments vary too, so the article is grown from the
+slot with the most varying prose. What the markup calls page furniture counts against a slot, and is left out beside the
+chosen one, but no element around that slot is ever removed for its name.
 
 Wrappers merge like sums. Each task folds its pages into one wrapper per host, and those are merged in two salted
 steps, so every page counts and no task sees all pages of a large host. Each page is then aligned with its host's
@@ -11,13 +12,14 @@ wrapper. Nodes that the wrapper lacks are judged by the page alone, and so are h
 """
 
 import json
+import math
 import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from html import unescape
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 from typing import Self
 
@@ -37,6 +39,7 @@ _PROSE = frozenset(
 )
 _FURNITURE = frozenset("nav aside header footer form dialog menu button select label".split())
 _CONTAINERS = frozenset("div section article main center details fieldset hgroup table thead tbody tr td th".split())
+_BOXES = _CONTAINERS - {"td", "th", "tr", "hgroup"}
 # For each element, the open elements that its start tag closes.
 _CLOSES = {
     "li": {"li"},
@@ -53,10 +56,20 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer hidden masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sidebar signup social sponsor sponsored subscribe widget""".split()
 )
+# Words that only say where or how something is shown. Beside any other word, as in `has-sidebar` or `market-share`, a
+# furniture word is no more than a hint.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box buttons container content entry form inline inner item items left
+    links list main page post posts primary reader right section site slot top unit user wrap wrapper""".split()
+)
+_MARKED, _HINTED = "#furniture", "#hint"
+# How much a slot's prose counts within an element that is furniture, may be furniture, or says that it is the article.
+_ODDS = {_MARKED: 0.02, _HINTED: 0.5, "article": 10, "main": 10}
+_INLINE = frozenset("a span ins small em strong b i".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>]).*?(?:</\1\s*>|\Z)
+      | <(script|style|title|textarea|noscript|template|iframe|svg(?![^>]*/>))(?=[\s>]).*?(?:</\1\s*>|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
       | <[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -65,12 +78,13 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
-# These bound the trees, not the text: what lies deeper or comes later joins an existing node.
+# Elements that are nested deeper than this lie side by side in the tree.
 _MAX_DEPTH = 64
-_MAX_LIKE_SIBLINGS = 8
-# A wrapper that outgrows these forgets its rarest nodes and texts, which could not be template anyway.
-_MAX_NODES = 2000
-_MAX_TEXTS = 32
+# Two long lists of children are matched in stretches of this many, which keeps the cost linear.
+_STRETCH = 32
+# A growing wrapper forgets what fewer than one page in this many holds. That is far from being template.
+_RARITY = 64
+_NODES_BEFORE_FORGETTING = 2000
 _HOSTS_AT_ONCE = 256
 _SALTS = 16
 
@@ -80,14 +94,17 @@ class Node:
 
     Attributes:
         label: The tag and the words of its class, id and role. Only equal labels match.
+        mark: Whether the label says, or only hints, that the node is page furniture.
         chars, link_chars: The characters directly in the node, on all its pages, and those of them in links.
+        text_count: The texts directly in the node, on all its pages.
         texts: For the checksum of each text directly in the node: the pages that hold it, and its characters on them.
         blocks: On a page, the position, checksum and content of each of those texts.
     """
 
-    def __init__(self, label: str, pages: int = 1, chars: int = 0, link_chars: int = 0):
+    def __init__(self, label: str, pages: int = 1, chars: int = 0, link_chars: int = 0, text_count: int = 0):
         self.label, self.pages, self.chars, self.link_chars = label, pages, chars, link_chars
-        self.tag = label.partition(" ")[0]
+        self.tag, self.mark = label.partition(" ")[0], label[label.rfind("#") :] if "#" in label else None
+        self.text_count = text_count
         self.texts: dict[int, tuple[int, int]] = {}
         self.blocks: list[tuple[int, int, str]] = []
         self.children: list[Node] = []
@@ -102,13 +119,14 @@ class Node:
     def to_lists(self) -> list:
         """The tree without its blocks, in a form that JSON can hold."""
         children = [child.to_lists() for child in self.children]
-        return [self.label, self.pages, self.chars, self.link_chars, list(self.texts.items()), children]
+        counts = self.pages, self.chars, self.link_chars, self.text_count
+        return [self.label, *counts, list(self.texts.items()), children]
 
     @classmethod
     def from_lists(cls, lists: list) -> Self:
         """The inverse of `to_lists`."""
-        node = cls(*lists[:4])
-        node.texts, node.children = dict(lists[4]), [cls.from_lists(child) for child in lists[5]]
+        node = cls(*lists[:5])
+        node.texts, node.children = dict(lists[5]), [cls.from_lists(child) for child in lists[6]]
         return node
 
 
@@ -120,7 +138,7 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Learn from all `pages` (`url`, `html`) one `wrapper`, as JSON, for each `host` that has several of them.
+    """Learn from all `pages` (`url`, `html`) one `wrapper`, as JSON, for each `host` that has several `pages`.
 
     Pages without a host or without HTML are left out. The table can be stored and used for later crawls.
     """
@@ -145,7 +163,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _wrapper_batches((host, _keep_template(tree)) for host, tree in merged(batches) if tree.pages > 1)
 
-    schema = "host string, wrapper string"
+    schema = "host string, wrapper string, pages bigint"
     return (
         pages.select(_host().alias("host"), F.col("html").cast("string"))
         .where(F.col("html").isNotNull() & (F.col("host") != ""))
@@ -165,7 +183,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     Character references are decoded and white space within a block becomes one space. Null or empty HTML, and a page
     that is all template, give an empty text. Broken markup is read as far as it goes. A page without a usable URL
-    is judged on its own, repeated pages each get the same text, and no rows give no rows.
+    is judged on its own, and of two equally likely slots the first wins. A page may have any length and depth,
+    repeated pages each get the same text, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -186,16 +205,17 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
 
 def parse_page(html: str) -> Node:
-    """The tree of a page's block elements. Inline elements only contribute their text."""
+    """The tree of a page's block elements. Inline elements only contribute their text, unless they are furniture."""
     root = Node("body")
     open_elements, open_tags = [("body", root)], Counter()
-    pieces, link_chars, in_link, position = [], 0, False, 0
+    pieces, link_chars, in_link, position, muted = [], 0, False, 0, []
 
     def end_block() -> None:
         nonlocal link_chars, position
         if text := " ".join("".join(pieces).split()):
             node, checksum = open_elements[-1][1], zlib.crc32(text.encode())
             node.blocks.append((position := position + 1, checksum, text))
+            node.text_count += 1
             node.texts[checksum] = 1, node.texts.get(checksum, (0, 0))[1] + len(text)
             node.chars, node.link_chars = node.chars + len(text), node.link_chars + min(link_chars, len(text))
         pieces.clear()
@@ -206,36 +226,44 @@ def parse_page(html: str) -> Node:
         open_tags[tag] -= 1
         return tag
 
-    parts, alike = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html)) + [None] * 4, {}
+    def open_element(tag: str, attributes: str) -> None:
+        while open_elements[-1][0] == "p" or open_elements[-1][0] in _CLOSES.get(tag, ()):
+            close_element()
+        # The header of an article holds its title, unlike that of a page.
+        label = _label("hgroup" if tag == "header" and open_tags["article"] + open_tags["main"] else tag, attributes)
+        node, parent = open_elements[-1][1], open_elements[min(len(open_elements), _MAX_DEPTH) - 1][1]
+        if node is parent or node.mark != _MARKED:
+            if tag not in _PROSE or (parent, label) not in repeated:
+                repeated[parent, label] = Node(label)
+                parent.children.append(repeated[parent, label])
+            node = repeated[parent, label]
+        open_elements.append((tag, node))
+        open_tags[tag] += 1
+
+    parts, repeated = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html)) + [None] * 4, {}
     for text, is_end, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-        if text:
+        if text and not muted:
             pieces.append(unescape(text))
             link_chars += in_link * len(pieces[-1])
         tag = (tag or "").lower()
-        if tag == "a":
-            in_link = not is_end and "href" in attributes.lower()
+        if tag in _INLINE:
+            if tag in muted and is_end:
+                muted.pop()
+            elif tag in muted or not muted and attributes and _label(tag, attributes).endswith(_MARKED):
+                muted.append(tag)
+            if tag == "a":
+                in_link = not is_end and "href" in attributes.lower()
         elif tag in ("br", "hr"):
             end_block()
         elif tag in _PROSE or tag in _CONTAINERS or tag in _FURNITURE:
             end_block()
+            muted.clear()
             if is_end:
                 in_link = False
                 while open_tags[tag] and close_element() != tag:
                     pass
-                continue
-            while open_elements[-1][0] == "p" or open_elements[-1][0] in _CLOSES.get(tag, ()):
-                close_element()
-            # The header of an article holds its title, unlike that of a page.
-            label = _label("hgroup" if tag == "header" and open_tags["article"] else tag, attributes)
-            node = parent = open_elements[-1][1]
-            if len(open_elements) < _MAX_DEPTH:
-                siblings = alike.setdefault((id(parent), label), [])
-                if len(siblings) < (1 if tag in _PROSE else _MAX_LIKE_SIBLINGS):
-                    siblings.append(Node(label))
-                    parent.children.append(siblings[-1])
-                node = siblings[-1]
-            open_elements.append((tag, node))
-            open_tags[tag] += 1
+            else:
+                open_element(tag, attributes)
     end_block()
     return root
 
@@ -246,29 +274,22 @@ def match_trees(a: Node, b: Node) -> tuple[int, tuple]:
     Returns its weight, and for each matched pair of children their two indexes and the mapping below them. A pair
     weighs one, or two if it shares a text, which keeps the template aligned around optional nodes.
     """
-    previous = [(0, ())] * (len(b.children) + 1)
-    for i, left in enumerate(a.children):
-        current = [(0, ())]
-        for j, right in enumerate(b.children):
-            best = previous[j + 1] if previous[j + 1][0] >= current[j][0] else current[j]
-            if left.label == right.label:
-                weight, below = match_trees(left, right)
-                if previous[j][0] + weight > best[0]:
-                    best = previous[j][0] + weight, (*previous[j][1], (i, j, below))
-            current.append(best)
-        previous = current
-    weight, mapping = previous[-1]
-    return weight + 1 + (not a.texts.keys().isdisjoint(b.texts)), mapping
+    total, mapping = 1 + (not a.texts.keys().isdisjoint(b.texts.keys())), []
+    if a.children and b.children:
+        cuts = range(_STRETCH, min(len(a.children), len(b.children)) - _STRETCH, _STRETCH)
+        for start, end in pairwise([0, *cuts, None]):
+            weight, pairs = _match_children(a.children[start:end], b.children[start:end], start)
+            total += weight
+            mapping += pairs
+    return total, tuple(mapping)
 
 
 def merge_trees(wrapper: Node, other: Node) -> Node:
     """Add a page or another wrapper to `wrapper`. Matched nodes add up, and the others are inserted in their order."""
     _add_aligned(wrapper, other, match_trees(wrapper, other)[1])
-    rare = 1
-    while len(nodes := wrapper.walk()) > _MAX_NODES:
+    if len(nodes := wrapper.walk()) > _NODES_BEFORE_FORGETTING:
         for node in nodes:
-            node.children = [child for child in node.children if child.pages > rare]
-        rare *= 2
+            node.children = [child for child in node.children if child.pages * _RARITY >= wrapper.pages]
     return wrapper
 
 
@@ -279,76 +300,138 @@ def main_text(page: Node, wrapper: Node) -> str:
         learned[node] = counterpart
         pending.extend((node.children[i], counterpart.children[j], below) for i, j, below in mapping)
 
-    # Characters per page in each subtree, averaged over the host, so that a short article is found where long ones are.
-    chars, links, template = {}, {}, {}
-    for node in reversed(page.walk()):
-        node.children = [child for child in node.children if not _is_furniture(child, chars[child], links[child])]
+    # Characters per page in each node, averaged over the host, so that a short article is found where long ones are.
+    # Template keeps a trace of weight, to find the article on a host whose pages are all copies.
+    chars, links, template, varying = {}, {}, {}, {}
+    for node in page.walk():
         counts = learned.get(node, node)
-        constant = sum(size for _, size in counts.texts.values()) if node in learned else 0
-        for totals, own in ((chars, counts.chars), (links, counts.link_chars), (template, constant)):
-            totals[node] = own / counts.pages + sum(totals[child] for child in node.children)
+        chars[node], links[node] = counts.chars / counts.pages, counts.link_chars / counts.pages
+        template[node] = sum(size for _, size in counts.texts.values()) / counts.pages if node in learned else 0
+        varying[node] = chars[node] - 0.999 * max(template[node], links[node])
 
-    # Template keeps a trace of weight, to find the article on a host whose pages are all copies.
-    article = _article_root(page, {node: chars[node] - 0.999 * template[node] for node in chars})
+    path = _path_to_main_slot(page, varying)
+    _remove_furniture(page, set(path), chars, links)
+    article = _article_root(path, _subtree_totals(page, varying))
     # Where the article itself hardly varies, the pages are copies of one another and its constants are no template.
-    has_template = template[article] <= 0.8 * chars[article]
+    nodes = article.walk()
+    has_template = sum(map(template.get, nodes)) <= 0.8 * sum(map(chars.get, nodes))
     blocks = (
         (position, text)
-        for node in article.walk()
+        for node in nodes
         for position, checksum, text in node.blocks
         if not (has_template and node in learned and checksum in learned[node].texts)
     )
     return "\n".join(text for _, text in sorted(blocks))
 
 
-def _article_root(node: Node, weights: dict[Node, float]) -> Node:
-    """Go down while one container holds most of the varying text, and neither title nor paragraphs lie beside it."""
-    while node.tag != "article" and (containers := [child for child in node.children if child.tag not in _PROSE]):
-        marked = [child for child in containers if any(each.tag in ("article", "main") for each in child.walk())]
-        heaviest = max(containers, key=weights.get)
-        if len(marked) == 1 and weights[marked[0]] >= 0.1 * weights[node]:
-            node = marked[0]
-            continue
-        loose_prose = weights[node] - sum(weights[child] for child in containers)
-        has_title = any(child.tag in ("h1", "hgroup") and weights[child] >= 1 for child in node.children)
-        # Containers with one label may be the sections of one article, and a long run of them always is.
-        alike = [weights[child] for child in containers if child.label == heaviest.label]
-        is_section = len(alike) >= _MAX_LIKE_SIBLINGS or weights[heaviest] <= 0.75 * sum(alike)
-        if has_title or is_section or loose_prose > 0.1 * weights[node] or weights[heaviest] <= weights[node] / 2:
-            break
-        node = heaviest
-    return node
-
-
-def _is_furniture(node: Node, chars: float, link_chars: float) -> bool:
-    """Whether a subtree is a list of links, or is called furniture without being the frame around the article."""
-    if link_chars > 0.6 * chars and (node.tag in ("ul", "ol") or node.tag in _CONTAINERS - {"td", "th", "tr"}):
+def _match_children(lefts: list[Node], rights: list[Node], first: int) -> tuple[int, tuple]:
+    previous = [(0, ())] * (len(rights) + 1)
+    for i, left in enumerate(lefts, first):
+        current = [(0, ())]
+        for j, right in enumerate(rights):
+            best = previous[j + 1] if previous[j + 1][0] >= current[j][0] else current[j]
+            if left.label == right.label:
+                weight, below = match_trees(left, right)
+                if previous[j][0] + weight > best[0]:
+                    best = previous[j][0] + weight, (*previous[j][1], (i, first + j, below))
+            current.append(best)
+        previous = current
+    return previous[-1]
+
+
+def _path_to_main_slot(page: Node, varying: dict[Node, float]) -> list[Node]:
+    """The nodes from the root down to the container whose own paragraphs vary the most, given the odds of its place."""
+    paths, odds, scores = {page: [page]}, {page: 1.0}, Counter({page: 0})
+    for node in page.walk():
+        slot = next(each for each in reversed(paths[node]) if each.tag not in _PROSE)
+        scores[slot] += odds[node] * varying[node]
+        for child in node.children:
+            paths[child] = [*paths[node], child]
+            odds[child] = odds[node] * _ODDS.get(child.mark, 1) * _ODDS.get(child.tag, 1) * _may_hold_article(child)
+    return paths[max(scores, key=scores.get)]
+
+
+def _may_hold_article(node: Node) -> bool:
+    """Furniture may only if it has the makings of one, as when its end tag is missing or its name misleads."""
+    if node.mark != _MARKED:
         return True
-    if node.tag not in _FURNITURE and _FURNITURE_WORDS.isdisjoint(node.label.split()):
-        return False
     inside = {each.tag for each in node.walk()}
-    return not ("main" in inside or {"article", "h1"} <= inside)
+    if node.tag in _FURNITURE:
+        return "main" in inside or {"article", "h1"} <= inside
+    return "main" in inside or "p" in inside and not inside.isdisjoint(("h1", "h2", "h3"))
+
+
+def _remove_furniture(page: Node, path: set[Node], chars: dict[Node, float], links: dict[Node, float]) -> None:
+    """Drop the marked elements and the boxes of links beside the path. A list of links after a paragraph is text."""
+    chars, links = dict(chars), dict(links)
+    for node in reversed(page.walk()):
+        kept, follows_prose = [], False
+        for child in node.children:
+            is_box = child.tag in _BOXES or child.tag in ("ul", "ol") and not follows_prose
+            is_menu = is_box and links[child] > 0.6 * chars[child]
+            is_marked = child.mark == _MARKED or child.mark == _HINTED and child.tag in ("div", "form", "ul")
+            if child in path or not (is_marked or is_menu):
+                kept.append(child)
+                chars[node], links[node] = chars[node] + chars[child], links[node] + links[child]
+                follows_prose |= child.tag == "p"
+        node.children = kept
+
+
+def _article_root(path: list[Node], weights: dict[Node, float]) -> Node:
+    """Go down the path while it holds most of the varying text, and neither title nor paragraphs lie beside it."""
+    for depth, (node, inner) in enumerate(pairwise(path), 1):
+        if node.tag == "article":
+            return node
+        if any(each.tag in ("article", "main") for each in path[depth:]):
+            if sum(child.label == inner.label for child in node.children) == 1 or inner.tag != "article":
+                continue
+        others = [child for child in node.children if child is not inner]
+        loose_prose = weights[node] - weights[inner] - sum(weights[each] for each in others if each.tag not in _PROSE)
+        has_title = any(child.tag in ("h1", "hgroup") and weights[child] >= 1 for child in others)
+        # Containers with one label may be the sections of one article, unless the slot has the title to itself.
+        alike = sum(weights[child] for child in node.children if child.label == inner.label)
+        is_section = weights[inner] <= 0.75 * alike
+        rival = max((weights[child] for child in others), default=0)
+        stands_out = weights[inner] > 3 * rival and any(each.tag == "h1" for each in inner.walk())
+        is_shared = is_section or weights[inner] <= weights[node] / 2
+        if has_title or loose_prose > 0.1 * weights[node] or is_shared and not stands_out:
+            return node
+    return path[-1]
+
+
+def _subtree_totals(page: Node, own: dict[Node, float]) -> dict[Node, float]:
+    totals = {}
+    for node in reversed(page.walk()):
+        totals[node] = own[node] + sum(totals[child] for child in node.children)
+    return totals
 
 
 def _label(tag: str, attributes: str) -> str:
-    words = set()
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role"):
-            words.update(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value))
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
-            words.add("hidden")
-    return " ".join([tag, *sorted(words)])
+    names = []
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        attribute = attribute.lower()
+        if attribute in ("class", "id", "role"):
+            names += ({word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)} for name in value.split())
+        elif attribute == "hidden" or attribute == "style" and "display:none" in value.replace(" ", "").lower():
+            names.append({"hidden"})
+    telling = [words - _FURNITURE_WORDS for words in names if not words.isdisjoint(_FURNITURE_WORDS)]
+    # Some frameworks put a form around the whole page, so a form is only a hint too.
+    is_marked = tag in _FURNITURE and tag != "form" or any(others <= _LAYOUT_WORDS for others in telling)
+    marks = [_MARKED] if is_marked else [_HINTED] if telling or tag == "form" else []
+    return " ".join([tag, *sorted(set().union(*names)), *marks])
 
 
 def _add_aligned(node: Node, other: Node, mapping: tuple) -> None:
     node.pages, node.chars = node.pages + other.pages, node.chars + other.chars
     node.link_chars, node.blocks = node.link_chars + other.link_chars, []
+    node.text_count += other.text_count
     for checksum, (pages, chars) in other.texts.items():
         earlier_pages, earlier_chars = node.texts.get(checksum, (0, 0))
         node.texts[checksum] = earlier_pages + pages, earlier_chars + chars
-    if len(node.texts) > 4 * _MAX_TEXTS:
-        node.texts = dict(sorted(node.texts.items(), key=lambda item: -item[1][0])[:_MAX_TEXTS])
+    # No more texts than this can be common, however many the node has on each page.
+    room = _RARITY * math.ceil(node.text_count / node.pages)
+    if len(node.texts) > 2 * room:
+        node.texts = dict(sorted(node.texts.items(), key=lambda item: -item[1][0])[:room])
 
     children, done, other_done = [], 0, 0
     for i, j, below in mapping:
@@ -375,11 +458,12 @@ def _host() -> Column:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    pairs = chain.from_iterable(zip(*batch.columns) for batch in batches)
+    pairs = chain.from_iterable(zip(*batch.columns[:2]) for batch in batches)
     return ((host.as_py(), content.as_py()) for host, content in pairs)
 
 
 def _wrapper_batches(wrappers: Iterator[tuple[str, Node]]) -> Iterator[pa.RecordBatch]:
-    rows = ({"host": host, "wrapper": json.dumps(tree.to_lists(), separators=(",", ":"))} for host, tree in wrappers)
+    encode = json.JSONEncoder(separators=(",", ":")).encode
+    rows = ({"host": host, "wrapper": encode(tree.to_lists()), "pages": tree.pages} for host, tree in wrappers)
     while batch := list(islice(rows, _HOSTS_AT_ONCE)):
         yield pa.RecordBatch.from_pylist(batch)

@@ -1,6 +1,7 @@
 """Articles put into made-up site templates come out again exactly."""
 
 from html import escape
+from itertools import combinations, product, starmap
 from random import Random
 
 import pytest
@@ -22,6 +23,15 @@ TEMPLATES = {
         <div>All rights kept.</div><div>Visit 1{number}</div>""",
     "tables.example": """<table><tr><td>Weather<td>Sport<td>Money<tr><td>Our long history of honest reporting
         <td><h1>{title}</h1>{body}<td>Call us today</table>""",
+    # The names of the next four mislead.
+    "layout.example": """<div class="content has-sidebar"><h1>{title}</h1>{body}</div><div class="sidebar">{noise}""",
+    "forms.example": """<form><div>Search here</div><div><h2>{title}</h2>{body}</div></form><div>{noise}</div>""",
+    "states.example": """<div class="post comments-open"><h2>{title}</h2>{body}</div>
+        <div class="comment-list"><h3>Replies</h3>{body}{body}</div>""",
+    "topics.example": """<svg viewBox="0 0 1 1" /><div>{noise}</div><div class="widget">
+        <article class="post category-social"><h2>{title}</h2>{body}</article></div>""",
+    "boxes.example": "<div>{noise}</div>" * 70 + "<div><h1>{title}</h1>{body}</div>" + "<div>{number}</div>" * 9,
+    "notices.example": "<h1>{title}</h1>{body}" + "".join(f"<p>{number}" for number in range(300)),
 }
 
 
@@ -69,6 +79,13 @@ def test_articles_come_out_of_every_template(spark):
         ("<P>one<STYLE>p{}</STYLE><form>Name<input></form><p hidden>no</p><p>two<script>never closed", "one\ntwo"),
         ("<article>a<p>b</p>c<ul><li>d<li>e</ul><p>f</article>", "a\nb\nc\nd\ne\nf"),
         ("<form><div class='has-sidebar'><main><p>kept</main><aside>no</aside></div></form>", "kept"),
+        ("<article><p>a<section id='market-share'><h2>b</h2><p>c</section><div id='share-bar'>no</div>", "a\nb\nc"),
+        ("<header><h1>Site</h1></header><main><header><h1>Title</h1></header><p>Some text</main>", "Title\nSome text"),
+        ("<article><ul class='x'><li><a href=a>no</a></ul><p>See:<ul><li><a href=b>one</a></ul>", "See:\none"),
+        ("<p>a <span class='ad'>buy <span>it</span> now</span>b<div class='google-ad'>no</div>", "a b"),
+        ("<nav>Home</nav><div class='ad'><p>Buy</div><footer><p>Ours</footer>", ""),
+        ("<div class='one-ad'>first</div><div class='two-ad'>other</div>", "first"),
+        pytest.param("<div>" * 70 + "<nav><p>no</nav><p>kept<footer>no</footer>", "kept", id="deep furniture"),
         ("</div></p>stray<!-- never closed", "stray"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}", id="long references"),
@@ -85,6 +102,31 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     assert match_trees(a, b) == (4, ((1, 2, ((0, 0, ()), (1, 1, ()))),))
 
 
+def test_tree_matching_equals_trying_every_mapping():
+    def tree(depth: int) -> str:
+        tags = random.choices(["div", "section"], k=random.randint(0, 4) if depth else 0)
+        return random.choice("xyz") + "".join(f"<{tag}>{tree(depth - 1)}</{tag}>" for tag in tags)
+
+    def heaviest(a: Node, b: Node) -> int:
+        mappings = (
+            list(zip(lefts, rights))
+            for size in range(5)
+            for lefts, rights in product(combinations(a.children, size), combinations(b.children, size))
+        )
+        allowed = (pairs for pairs in mappings if all(left.label == right.label for left, right in pairs))
+        return 1 + bool(a.texts.keys() & b.texts.keys()) + max(sum(starmap(heaviest, pairs)) for pairs in allowed)
+
+    random = Random(1)
+    for _ in range(150):
+        a, b = parse_page(tree(2)), parse_page(tree(2))
+        assert match_trees(a, b)[0] == heaviest(a, b)
+
+
+@pytest.mark.parametrize("host", ["unnamed.example", "notices.example"])
+def test_only_the_wrapper_tells_unmarked_template_from_the_article(host):
+    assert all(main_text(parse_page(html), Node("body", 0)) != article for _, html, article in site(host, 24))
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], PAGES)
 
