@@ -24,6 +24,7 @@ BLOCK_COMPONENTS = 2_000_000
 
 _QUERIES_AT_ONCE = 64
 _LONGEST_STRIPE = 8192
+_GREATEST_SCORE = 2**63 - 1
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
@@ -50,12 +51,11 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """`vec_id` and the integer `vector` floor(scale * `embedding`), on which scores are exact and ties are real.
 
-    Left out are rows whose id or embedding is null, and embeddings with a null or non-finite component or so long
-    that an inner product might not fit 64 bits. Other columns are ignored.
+    Left out are rows whose id or embedding is null, and embeddings with a null or non-finite component. A component
+    beyond 64 bits stops at their limit. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 9e18))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x) < math.inf))
     return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
 
 
@@ -66,7 +66,7 @@ def top_inner_products(
 
     Both tables are as `quantize` returns them. A query never finds its own id, and ties go to the smaller id. Shorter
     vectors count as padded with zeros. A repeated candidate is ranked each time, and of several queries with one id
-    the least vector is used. If either table is empty, so is the result.
+    the least vector is used. A score beyond 64 bits stops at their limit. If either table is empty, so is the result.
     """
     queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     candidates = candidates.select("vec_id", "vector")
@@ -109,7 +109,14 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, width: int, k:
     queries, vectors = _matrix(query_rows["vector"], width), _matrix(candidate_rows["vector"], width)
     levels = list(zip(segment_summaries(queries), segment_summaries(vectors)))
     # Bounds are computed in floating point, and this margin is far above their rounding error.
-    margins = 1e-9 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
+    greatest = np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
+    margins = 1e-9 * greatest
+
+    def exact_scores(query: int, candidates: np.ndarray) -> np.ndarray:
+        if greatest[query] + margins[query] < _GREATEST_SCORE:
+            return vectors[candidates] @ queries[query]
+        unbounded = vectors[candidates].astype(object) @ queries[query].astype(object)
+        return unbounded.clip(-_GREATEST_SCORE, _GREATEST_SCORE).astype(np.int64)
 
     none = np.zeros(0, np.int64)
     best_ids, best_scores, to_reach = [none] * len(queries), [none] * len(queries), np.full(len(queries), -np.inf)
@@ -126,7 +133,7 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, width: int, k:
                 stripe, alive = stripe[wanted], alive[:, wanted]
             for query in first + np.flatnonzero(alive.any(axis=1)):
                 survivors = stripe[alive[query - first]]
-                scores = np.append(best_scores[query], vectors[survivors] @ queries[query])
+                scores = np.append(best_scores[query], exact_scores(query, survivors))
                 best = np.argsort(-scores, kind="stable")[:k]
                 best_ids[query], best_scores[query] = np.append(best_ids[query], ids[survivors])[best], scores[best]
                 if len(best) == k:

@@ -30,7 +30,7 @@ def test_equals_brute_force(spark, k, block_components):
     smooth = random.normal(size=(500, 21)).cumsum(axis=1).tolist()
     vectors = [*smooth, *random.normal(size=(100, 21)).tolist(), *smooth[:1] * 300, [], [0.5], [-1e5]]
     usable = [*zip(random.permutation(len(vectors)).tolist(), vectors), (1000, []), (1001, [9.0]), (1001, [9.0])]
-    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [-math.inf], [1e300]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [-math.inf]]
     rows = [*usable, *zip(range(2000, 2200, 20), unusable), (None, [1.0])]
     table = quantize(spark.createDataFrame(rows, EMBEDDINGS).coalesce(2).withColumn("vector", F.lit("extra")))
 
@@ -44,6 +44,16 @@ def test_equals_brute_force(spark, k, block_components):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_very_long_vectors_take_part_and_only_scores_beyond_64_bits_are_cut(spark):
+    rows = [(1, [1.0, 0.0]), (2, [3e6, 0.0]), (3, [0.5, 1.0]), (4, [0.0, -1e300])]
+    table = quantize(spark.createDataFrame(rows, EMBEDDINGS))
+
+    found = sorted(top_inner_products(table.where("vec_id IN (1, 3)"), table).collect())
+
+    assert [row[2:] for row in found[:3]] == [(2, 3 * 10**6 << 20), (3, 1 << 19), (4, 0)]
+    assert [row[2:] for row in found[3:]] == [(2, 3 * 10**6 << 19), (1, 1 << 19), (4, 1 - 2**63)]
+
+
 def test_fewer_candidates_than_wanted(spark):
     table = quantize(spark.createDataFrame([(1, [1.0]), (2, [-0.5])], EMBEDDINGS))
 
