@@ -4,25 +4,32 @@ Each paragraph is hashed to a wide vector, and a document's fingerprint is the s
 every lane (Bellare and Micciancio, 1997). A sum ignores order, so documents with the same paragraphs have the same
 fingerprint. It can also be updated without the rest of the text: add what was inserted, subtract what was deleted.
 
-A vector has three parts:
+A vector has four parts:
 
 - lane 0 is one, so its sum counts the paragraphs;
 - the next `DENSE_LANES` are the paragraph's SHA-256, which makes an accidental equality as good as impossible;
-- of the remaining `SPARSE_LANES`, a paragraph fills only one. An edit thus changes few of them, and the number of
-  lanes in which two fingerprints differ tells in how many paragraphs their documents do.
+- of the next `SPARSE_LANES`, a paragraph fills only one. An edit thus changes few of them, and the number of
+  lanes in which two fingerprints differ tells in how many paragraphs their documents do;
+- the remaining `RARE_LANES` are each filled less often than the one before. They go on counting when documents differ
+  in so many paragraphs that no sparse lane is left equal.
 
 The width guards against accidents, not against an adversary who crafts many paragraphs to reach a given sum.
 """
 
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DENSE_LANES = 8
 SPARSE_LANES = 119
-LANES = 1 + DENSE_LANES + SPARSE_LANES
+RARE_LANES = 128
+LANES = 1 + DENSE_LANES + SPARSE_LANES + RARE_LANES
 
+# A rare lane is filled half as often as the sixth before it, which reaches the most paragraphs that a text can have.
+_RARER = 0.5 ** (1 / 6)
+_RARE_SHARE = _RARER / (1 - _RARER) / SPARSE_LANES
 _LANE_MASK = 2**32 - 1
 _LANE_DIGITS = 8
 
@@ -38,18 +45,22 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def fingerprint(text: Column) -> Column:
     """The `LANES` sums over the paragraphs of a text: its lines, trimmed, that are not blank.
 
-    A paragraph counts as often as it occurs. A null, empty or blank text gives all zeros.
+    A paragraph counts as often as it occurs. A text may have any length; a null or blank one gives all zeros.
     """
 
     def hashed(digest: Column) -> Column:
         sparse_lane = 1 + DENSE_LANES + F.pmod(F.hash(digest), SPARSE_LANES)
         sparse_value = F.xxhash64(digest).bitwiseAND(_LANE_MASK).bitwiseOR(1)
-        return F.struct(digest.alias("digest"), sparse_lane.alias("lane"), sparse_value.alias("value"))
+        draw = (F.shiftrightunsigned(F.xxhash64(digest), 32) + 1) / 2**32
+        rare_lane = LANES - RARE_LANES + F.floor(F.log(draw / _RARE_SHARE) / math.log(_RARER))
+        lanes = sparse_lane.alias("lane"), F.when(draw <= _RARE_SHARE, rare_lane.cast("int")).alias("rare_lane")
+        return F.struct(digest.alias("digest"), *lanes, sparse_value.alias("value"))
 
     def add_paragraph(sums: Column, paragraph: Column) -> Column:
         def add_lane(total: Column, lane: Column) -> Column:
             digits = paragraph["digest"].substr((lane - 1) * _LANE_DIGITS + 1, F.lit(_LANE_DIGITS))
-            sparse = F.when(lane == paragraph["lane"], total + paragraph["value"]).otherwise(total)
+            is_filled = (lane == paragraph["lane"]) | (lane == paragraph["rare_lane"])
+            sparse = F.when(is_filled, total + paragraph["value"]).otherwise(total)
             dense = total + F.conv(digits, 16, 10).cast("long")
             return F.when(lane > DENSE_LANES, sparse).when(lane > 0, dense).otherwise(total + 1)
 
@@ -75,13 +86,11 @@ def delete(whole: Column, deleted: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """An estimate, from 0 to 1, of the share of their paragraphs that two fingerprinted documents have in common.
 
-    It is 1 for equal fingerprints, those of two empty texts included, and 0 if no filled lane is equal. Once the
-    documents differ in more than about 500 paragraphs, no lane is left equal, whatever else they share.
+    It is 1 for equal fingerprints, those of two empty texts included, and 0 if no filled lane is equal.
     """
-    sparse_a, sparse_b = (F.slice(lanes, 2 + DENSE_LANES, SPARSE_LANES) for lanes in (a, b))
+    sparse_a, sparse_b = (F.slice(lanes, 2 + DENSE_LANES, SPARSE_LANES + RARE_LANES) for lanes in (a, b))
     equal = F.array_compact(F.zip_with(sparse_a, sparse_b, lambda x, y: F.when(x == y, x)))
-    # Linear counting: d differing paragraphs leave a lane untouched with probability (1 - 1 / lanes)^d.
-    differing = F.log(F.size(equal) / SPARSE_LANES) / math.log(1 - 1 / SPARSE_LANES)
+    differing = F.lit(_differences_by_equal_lanes())[F.size(equal)]
     paragraphs = a[0] + b[0]
     shared = F.greatest(F.try_divide(paragraphs - differing, paragraphs + differing), F.lit(0.0))
     return F.when(a == b, 1.0).when(F.array_max(equal) > 0, shared).otherwise(0.0)
@@ -96,3 +105,15 @@ def from_hex(digits: Column) -> Column:
     """The inverse of `to_hex`."""
     lanes = F.regexp_extract_all(digits, F.lit(f".{{{_LANE_DIGITS}}}"), 0)
     return F.transform(lanes, lambda lane: F.conv(lane, 16, 10).cast("long"))
+
+
+@cache
+def _differences_by_equal_lanes() -> list[float]:
+    """For each number of sparse and rare lanes, how many differing paragraphs leave that many equal on average."""
+    chances = [_RARER ** max(lane + 1 - SPARSE_LANES, 0) / SPARSE_LANES for lane in range(SPARSE_LANES + RARE_LANES)]
+    differences, table = 1.0, []
+    for lanes in reversed(range(len(chances) + 1)):
+        while sum((1 - chance) ** differences for chance in chances) > max(lanes, 0.5):
+            differences *= 1.01
+        table.append(differences)
+    return table[::-1]

@@ -54,6 +54,17 @@ def test_likeness_estimates_the_shared_paragraphs(spark, size):
     assert found == [1, pytest.approx(0.6, abs=0.1), pytest.approx(1 / 3, abs=0.12), 0, 1, 0]
 
 
+@pytest.mark.parametrize("size", [3000, 30_000])
+def test_likeness_holds_when_thousands_of_paragraphs_differ(spark, size):
+    texts = ["\n".join(map(str, range(first, first + size))) for first in (0, size // 10, size)]
+    table = spark.createDataFrame([texts], "a string, b string, c string")
+    table = table.withColumns({name: fingerprint(F.col(name)) for name in "abc"})
+
+    found = table.select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("c"))).first()
+
+    assert found == (pytest.approx(9 / 11, abs=0.1), 0)
+
+
 def test_needs_neither_python_nor_a_shuffle(spark, tmp_path, capsys):
     documents(spark, []).write.parquet(f"{tmp_path}/documents")
     result = fingerprint_documents(spark.read.parquet(f"{tmp_path}/documents"))
