@@ -8,7 +8,8 @@ Lines that meet under a key are verified by banded bit-parallel edit distance. N
 
 1. Exact copies collapse to their first occurrence, so a line on every page costs no more than any other.
 2. First occurrences count their keys. Only lines with a key that another line has too are sent anywhere.
-3. Those lines meet by key. A crowded key is split into tiles of bounded size, and a line stops at its first partner.
+3. Those lines meet by key, in tiles of bounded size, and a line stops at its first partner. The lines of a crowded key
+   are first told apart by where they vary.
 4. Each document keeps the first occurrences that found no earlier partner.
 """
 
@@ -20,7 +21,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.alignment import edit_distance
@@ -36,12 +37,15 @@ from marketlake.llm.blocks import (
     sharded_keys,
     unpack,
 )
+from marketlake.operators.ranking import top_rows
+from marketlake.runtime import checkpoint
 
 MAX_EDITS = 2
 MIN_LENGTH = 30
 TILE_LINES = 1024
 
 _CHARACTER_BINS = 61
+_GRAM_CHARACTERS = 4
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,8 +69,8 @@ def remove_repeated_lines(
 
     Returns one row per row of `docs`: its other columns, the remaining `text`, `n_lines` (not blank, before) and the
     numbers removed as `n_copies` and `n_near_copies`. A null text becomes empty, and a null id comes after all others.
-    Rows with the same id are put in a fixed but arbitrary order, so one of two repeated rows keeps its lines. No
-    rows give no rows.
+    Rows with the same id are put in a fixed but arbitrary order, so one of two repeated rows keeps its lines. Texts
+    and lines may have any length, and no rows give no rows.
     """
     if not 0 <= max_edits < min_length:
         raise ValueError("the number of edits must be from 0 to less than the minimum length")
@@ -129,17 +133,8 @@ def remove_repeated_lines(
     schema = "doc_id bigint, block int, line int, content string, key array<bigint>, total array<bigint>"
     candidates = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(send_candidates, schema)
 
-    # The lines of a key are dealt into parts, and each two parts make a tile. Nearly all keys have a single part.
-    entries = (
-        candidates.select("doc_id", "block", "line", "content", F.inline(F.arrays_zip("key", "total")))
-        .withColumn("parts", F.ceil(2 * F.col("total") / tile_lines))
-        .withColumn("part", F.pmod(F.xxhash64("block", "line"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where((F.col("other") != F.col("part")) | (F.col("parts") == 1))
-    )
-    tile = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
     near_copies = (
-        entries.select(tile.alias("tile"), "doc_id", "block", "line", "content")
+        deal_into_tiles(checkpoint(candidates), max_edits, min_length, tile_lines)
         .repartition("tile")
         .sortWithinPartitions("tile", "doc_id", "block", "line")
         .mapInArrow(verify_tiles, "block int, line int")
@@ -151,6 +146,40 @@ def remove_repeated_lines(
     return annotate_blocks(blocks, findings, _rewrite_texts, schema)
 
 
+def deal_into_tiles(candidates: DataFrame, max_edits: int, min_length: int, tile_lines: int) -> DataFrame:
+    """Copy lines into tiles of bounded size, so that any two within the limit that share a `key` meet in one.
+
+    Lines made from one template share its segments without being alike. Those with a crowded key therefore meet under
+    their rarest few grams instead, which come from where they vary. An edit destroys no more grams than a gram has
+    characters, so two lines within the limit still share one of them (Xiao, Wang and Lin, "Ed-Join", 2008).
+    """
+    line, crowd = ["block", "line"], 2 * tile_lines
+    size = min(_GRAM_CHARACTERS, min_length // (max_edits + 1))
+
+    def with_totals(keyed: DataFrame) -> DataFrame:
+        total = F.sum(F.count("*")).over(Window.partitionBy("key"))
+        return keyed.join(keyed.groupBy("key", "block").agg(total.alias("total")), ["key", "block"])
+
+    by_segment = candidates.select("doc_id", *line, "content", F.inline(F.arrays_zip("key", "total")))
+    crowded = candidates.where(F.array_max("total") > crowd).drop("key", "total")
+    grams = F.array_distinct(F.regexp_extract_all("content", F.lit(f"(?s)(?=(.{{{size}}}))."), 1))
+    keyed = crowded.select(*line, F.explode(grams).alias("key")).withColumn("key", F.xxhash64("key"))
+    rarest = top_rows(with_totals(keyed), line, ["total", "key"], max_edits * size + 1).drop("total")
+    by_gram = with_totals(rarest).where(F.col("total") > 1).join(crowded, line)
+
+    # The lines of a key are dealt into parts, and each two parts make a tile. Nearly all keys have a single part.
+    tile = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
+    return (
+        by_segment.where(F.col("total") <= crowd)
+        .unionByName(by_gram)
+        .withColumn("parts", F.ceil(2 * F.col("total") / tile_lines))
+        .withColumn("part", F.pmod(F.xxhash64(*line), F.col("parts")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where((F.col("other") != F.col("part")) | (F.col("parts") == 1))
+        .select(tile.alias("tile"), "doc_id", *line, "content")
+    )
+
+
 def probes(length: int, max_edits: int, min_length: int) -> list[tuple[slice, int]]:
     """The substrings that a line of this length offers, each with a number for (partner's length, segment).
 

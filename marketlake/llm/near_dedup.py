@@ -5,7 +5,7 @@ DeBlasio, Pandey and Kingsford, 2019) labels each shingle with how often it has
 the least hashes, and keeps them in the order of the text. Two texts then share a signature only if they share those
 shingles in the same order, which follows their edit similarity.
 
-Texts that share a signature are in one *bucket*. Two texts are linked if aligning their sequences of shingles takes
+Texts that share a signature are in one *bucket*. Two texts are linked if aligning their sequences of words takes
 edits to at most a fifth of the longer one, and classes are the connected components of the links. A bucket may hold a
 third of the corpus, so its pairs are never listed:
 
@@ -45,7 +45,8 @@ from marketlake.runtime import checkpoint
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Texts whose shingles have the Jaccard index j, in the same order, share a bucket with probability 1 - (1 - j^4)^32.
-# At a similarity of 0.8, j is at least 2/3 and that is 99.9 percent. At 0.85 one pair in 60,000 is missed.
+# That is over 99.5 percent if a fifth of a text is rewritten in one place, or a twentieth of its words here and there.
+# With a tenth of the words changed at random it is 64 percent.
 SAMPLED_SHINGLES = 4
 SIGNATURES = 32
 TILE_TEXTS = 1024
@@ -54,7 +55,7 @@ _SLICE_BYTES = 1 << 18
 
 
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's class, and whether it is the one document of that class to keep."""
+    """Each document's class, and whether its id is the one to keep. Rows that repeat an id share its fate."""
     classes = near_duplicate_classes(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
@@ -70,10 +71,10 @@ def near_duplicate_classes(
     """One row per row of `docs` (`doc_id`, `text`): `doc_id`, and `class_id`, the least id of its class.
 
     Words are separated by white space and compared in lower case. The similarity of two texts is one minus the edit
-    distance between their sequences of shingles, divided by the longer one's length. A text shorter than a shingle is
+    distance between their sequences of words, divided by the longer one's length. A text shorter than a shingle is
     one shingle, and all null, empty and blank texts form one class. Rows without an id take no part and get a null
-    class. Repeated rows get the same class, as do different texts whose least id is the same. Other columns are
-    ignored, and no rows give no rows.
+    class. Repeated rows get the same class, as do different texts whose least id is the same. A text may have any
+    length. Other columns are ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -101,12 +102,12 @@ def near_duplicate_classes(
     later = members.where(F.col("first") < F.col("node"))
     likeliest = later.groupBy("node").agg(F.min_by("first", F.struct(-F.col("buckets"), "first")).alias("first"))
     pairs = likeliest.select(F.col("node").alias("tile"), F.explode(F.array("first", "node")).alias("node"))
-    first_links = _verified_links(pairs.withColumn("label", F.col("node")), texts, similarity, shingle_words)
+    first_links = _verified_links(pairs.withColumn("label", F.col("node")), texts, similarity)
     roots = follow_to_roots(first_links.select(F.col("b").alias("node"), F.col("a").alias("parent")))
 
     labelled = members.join(roots, "node", "left").select("first", "node", F.coalesce("parent", "node").alias("label"))
     tiles = _tiles_of_mixed_groups(labelled, tile_texts)
-    merged = connected_components(_verified_links(tiles, texts, similarity, shingle_words))
+    merged = connected_components(_verified_links(tiles, texts, similarity))
 
     classes = (
         nodes.join(roots, "node", "left")
@@ -184,7 +185,7 @@ def _tiles_of_mixed_groups(labelled: DataFrame, tile_texts: int) -> DataFrame:
     )
 
 
-def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (`a` < `b`) between labels, enough to connect all similar texts that share a tile."""
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,8 +193,8 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: float, shing
         for _, tile in groupby(rows, itemgetter("tile")):
             labels, members = zip(*dict.fromkeys(map(itemgetter("label", "text"), tile)))
             slices = text_slices(pa.array(members, pa.large_string()), _SLICE_BYTES)
-            shingles, lengths = map(np.concatenate, zip(*(_shingles(part, shingle_words) for part in slices)))
-            links.update(_spanning_links(np.array(labels), shingles, lengths, similarity))
+            words, lengths = map(np.concatenate, zip(*(_shingles(part, 1) for part in slices)))
+            links.update(_spanning_links(np.array(labels), words, lengths, similarity))
         ends = np.array(sorted(links), np.int64).reshape(-1, 2)
         yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
@@ -202,10 +203,10 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: float, shing
 
 
 def _spanning_links(
-    labels: np.ndarray, shingles: np.ndarray, lengths: np.ndarray, similarity: float
+    labels: np.ndarray, words: np.ndarray, lengths: np.ndarray, similarity: float
 ) -> Iterator[tuple[int, int]]:
     """Align each text with the earlier ones that it is not connected to yet, merging labels as links are found."""
-    coded = pa.array(shingles).dictionary_encode()
+    coded = pa.array(words).dictionary_encode()
     sequences = np.split(coded.indices.to_numpy(), offsets_of(lengths)[1:-1])
     bags = [np.unique(sequence, return_counts=True) for sequence in sequences]
     bag_words, bag_counts = map(np.concatenate, zip(*bags))
@@ -218,7 +219,7 @@ def _spanning_links(
         is_open = (labels[:at] != labels[at]) & (np.abs(lengths[:at] - lengths[at]) <= limits)
         if not is_open.any():
             continue
-        # Every shingle that the other text lacks needs an edit, which rules out most pairs without aligning them.
+        # Every word that the other text lacks needs an edit, which rules out most pairs without aligning them.
         own_counts[bags[at][0]] = bags[at][1]
         overlaps = np.minimum(own_counts[bag_words[: bag_offsets[at]]], bag_counts[: bag_offsets[at]])
         own_counts[bags[at][0]] = 0

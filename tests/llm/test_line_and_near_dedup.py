@@ -1,15 +1,19 @@
 """Edit distances, line removal and near-duplicate classes equal those found by comparing every pair."""
 
+import os
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.llm.alignment import edit_distance
-from marketlake.llm.line_dedup import probes, remove_repeated_lines
-from marketlake.llm.near_dedup import near_duplicate_classes, order_minhash
+from marketlake.llm.line_dedup import deal_into_tiles, deduplicated_lines, probes, remove_repeated_lines
+from marketlake.llm.near_dedup import near_duplicate_classes, near_duplicate_report, order_minhash
 from tests.llm.corpus import ODD_TEXTS, documents, levenshtein, mutate, prose, words
 
 
@@ -62,7 +66,7 @@ def lines_by_brute_force(rows: list[tuple], edits: int, min_length: int) -> list
     return result
 
 
-@pytest.mark.parametrize(("edits", "tile_lines"), [(2, 1024), (3, 8)])
+@pytest.mark.parametrize(("edits", "tile_lines"), [(2, 1024), (3, 8), (2, 2)])
 def test_line_removal_equals_brute_force(spark, edits, tile_lines):
     random = Random(edits)
     common = [prose(random, random.randint(3, 12)) for _ in range(12)]
@@ -83,9 +87,36 @@ def test_line_removal_equals_brute_force(spark, edits, tile_lines):
     assert sum(row[-1] for row in expected) > 20
 
 
+def test_lines_from_one_template_are_copied_in_proportion_to_their_number(spark):
+    def tiled(count: int) -> list:
+        random = Random(count)
+        tails = ["😀" + "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(count // 2)]
+        tails += ["".join(mutate(random, tail, 2, ["?"])) for tail in tails]
+        rows = [(at, 0, at, f"All of these lines start in just the same way: {tail}") for at, tail in enumerate(tails)]
+        lines = spark.createDataFrame(rows, "doc_id bigint, block int, line int, content string")
+        shared = {"key": F.lit(list(range(9))), "total": F.lit([count] * 9)}
+        tiles = deal_into_tiles(lines.withColumns(shared), 2, 30, 64).select("line", "tile").collect()
+        met = Counter((line % (count // 2), tile) for line, tile in tiles)
+        assert {pair for (pair, _), members in met.items() if members == 2} == set(range(count // 2))
+        return tiles
+
+    few, many = len(tiled(2000)), len(tiled(4000))
+
+    assert many <= 2.2 * few and many <= 9 * 4000
+
+
+def test_line_job_equals_brute_force(spark, tmp_path):
+    random = Random(9)
+    common = [prose(random, 12) for _ in range(5)]
+    lines = ["".join(mutate(random, random.choice(common), random.randrange(5), ["x"])) for _ in range(60)]
+    rows = [(at, "\n".join(lines[at::20])) for at in range(20)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    assert sorted(map(tuple, deduplicated_lines(spark, str(tmp_path)).collect())) == lines_by_brute_force(rows, 2, 30)
+
+
 def classes_by_brute_force(texts: list, may_meet) -> list[int]:
-    splits, labels = [(text or "").lower().encode().split() for text in texts], list(range(len(texts)))
-    sequences = [[tuple(split[at : at + 5]) for at in range(max(len(split) - 4, 1))] for split in splits]
+    sequences, labels = [(text or "").lower().encode().split() for text in texts], list(range(len(texts)))
     for i, a in enumerate(sequences):
         for j, b in enumerate(sequences[:i]):
             limit = max(len(a), len(b)) // 5
@@ -137,6 +168,27 @@ def test_crowded_buckets_lose_no_link(spark):
     assert 10 < len(set(expected)) < 80
 
 
+def test_job_on_the_sample_finds_nine_in_ten_of_all_similar_pairs_and_no_others(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    ids, texts = pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()
+    bags = [Counter(text.lower().encode().split()) for text in texts]
+    sizes = [bag.total() for bag in bags]
+
+    found = {row.doc_id: row for row in near_duplicate_report(spark, folder).collect()}
+
+    def share_enough_words(i: int, j: int) -> bool:
+        needed = 0.8 * max(sizes[i], sizes[j])
+        return min(sizes[i], sizes[j]) >= needed and (bags[i] & bags[j]).total() >= needed
+
+    def inexact_pairs(labels: list[int]) -> set[tuple]:
+        return {(i, j) for i, j in combinations(range(len(ids)), 2) if labels[i] == labels[j] and texts[i] != texts[j]}
+
+    caught = inexact_pairs([found[doc_id].class_id for doc_id in ids])
+    similar = inexact_pairs(classes_by_brute_force(texts, share_enough_words))
+    assert caught <= similar and len(caught) >= 0.9 * len(similar) > 0
+    assert {row.doc_id for row in found.values() if row.keep} == {row.class_id for row in found.values()}
+
+
 def test_empty_tables(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
     assert near_duplicate_classes(documents(spark, [])).collect() == []
