@@ -2,14 +2,18 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return the columns of `documents`, with `n_chars` brought up to date where a text changed, and drop any
-others. Null texts count as empty, null ids and attributes pass through, and no rows give no rows.
+others. Null texts count as empty, null ids and attributes pass through, a text may have any length, and no rows
+give no rows.
 """
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.folders import Folder
 from marketlake.llm.line_dedup import remove_repeated_lines
-from marketlake.llm.near_dedup import near_duplicate_classes
+from marketlake.llm.near_dedup import SIMILARITY, near_duplicate_classes
 from marketlake.llm.packing import count_shards, cut_into_pieces, pack_pieces
 from marketlake.llm.quality import THRESHOLD, fit_quality_model, quality_score
 from marketlake.llm.repeated_spans import remove_repeated_spans
@@ -28,7 +32,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat or nearly repeat earlier ones, and the documents that lose all of theirs."""
+    """Remove the lines that repeat or nearly repeat earlier ones, and the documents that lose all of theirs.
+
+    Of two repeated rows, one keeps its lines.
+    """
     cleaned = remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
     removed = F.col("n_copies") + F.col("n_near_copies")
     kept = cleaned.where((removed == 0) | (removed < F.col("n_lines")))
@@ -43,15 +50,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that earlier documents hold, and drop the documents of which only white space is left."""
+    """Cut out the passages that earlier documents hold, and drop the documents that consist mostly of them.
+
+    Such a document is usually a near copy that the line stage has reduced to its changed lines, so that it no longer
+    resembled its original as a whole. Rows with the same id do not count as earlier than one another.
+    """
     cleaned = remove_repeated_spans(docs.select(DOCUMENT_COLUMNS), whole_characters=True)
     cleaned = cleaned.withColumn("text", F.col("kept").cast("string"))
-    kept = cleaned.where((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
+    has_own_text = (F.length("kept") > (1 - SIMILARITY) * F.col("n_bytes")) & F.col("text").rlike(r"\S")
+    kept = cleaned.where((F.size("spans") == 0) | has_own_text)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a tokenized document, with its token ids and its place in a training sequence."""
+    """One row per piece of a tokenized document, with its token ids and its place in a training sequence.
+
+    Repeated rows are each packed.
+    """
     return pack_pieces(cut_into_pieces(docs), count_shards(docs))
 
 
@@ -68,11 +83,27 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to `documents` and return the last one's result.
 
     Each result is written as Parquet and read again, so losing an executor costs at most part of one stage. They go
-    to new subfolders of `output_dir`, or else to the shared scratch folder for as long as the application runs.
+    to subfolders of `output_dir`, or else to the shared scratch folder for as long as the application runs. A run
+    that was stopped goes on after its last finished stage, and refuses a folder that was made from other input.
     """
-    folder = output_dir or scratch_folder(spark, "corpus")
+    folder = Folder(spark, output_dir or scratch_folder(spark, "corpus"))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    if output_dir:
+        _claim(folder, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        # An unfinished write is left where it is, and the stage is written again beside it.
+        attempts = chain([name], (f"{name}-{attempt}" for attempt in count(2)))
+        target = next(each for each in attempts if not folder.exists(each) or folder.exists(f"{each}/_SUCCESS"))
+        if not folder.exists(target):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{target}")
+        docs = spark.read.parquet(f"{folder.path}/{target}")
     return docs
+
+
+def _claim(folder: Folder, *inputs: DataFrame) -> None:
+    """Note a checksum of the inputs in the folder, or compare it with the one that is there."""
+    sums = [table.select(F.sum(F.xxhash64("*").cast("decimal(38)"))).first()[0] for table in inputs]
+    checksum = repr(sums).encode()
+    if folder.read("_inputs") not in (None, checksum):
+        raise ValueError(f"{folder.path} holds the stages of other input")
+    folder.write("_inputs", checksum)
