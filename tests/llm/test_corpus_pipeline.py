@@ -6,12 +6,15 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 
+ODD_ROWS = [*enumerate(ODD_TEXTS), (40, prose(Random(2), 50_000)), (50, "twice"), (50, "twice"), (None, "no id")]
+
 
 def land(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
     attributes = {"lang": F.lit(None).cast("string"), "source": F.lit("web"), "n_chars": F.length("text").cast("long")}
@@ -24,6 +27,7 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     random = Random(1)
     clean = {doc_id: prose(random, 100) for doc_id in range(20)}
     clean |= {doc_id: prose(random, 700).replace("\n", " ") for doc_id in range(20, 30)}
+    clean[19] = "\n".join(prose(random, 48).replace("\n", " ") for _ in range(10))
     junk = {doc_id: "### ".join(words(random, 80)).upper() for doc_id in range(30, 40)}
     own = prose(random, 90)
     repeats = {
@@ -31,6 +35,7 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
         41: f"{own}\n{clean[1].splitlines()[0]}!",
         42: clean[20].replace(". ", ". Changed ", 3),
         43: f"{prose(random, 90)}<{clean[21][200:700]}>",
+        44: "\n".join(line + " Changed." * (at % 2) for at, line in enumerate(clean[19].splitlines())),
     }
     labels = [(doc_id, int(doc_id in clean)) for doc_id in clean | junk if doc_id % 4]
     folder = land(spark, tmp_path, list((clean | junk | repeats).items()), labels)
@@ -39,9 +44,9 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
 
     stages = [spark.read.parquet(f"{folder}/out/{name}").collect() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert [{row.doc_id for row in rows} - set(clean) for rows in stages] == [
-        {40, 41, 42, 43},
-        {41, 42, 43},
-        {41, 43},
+        {40, 41, 42, 43, 44},
+        {41, 42, 43, 44},
+        {41, 43, 44},
         {41, 43},
     ]
     assert all(row[2:] == (None, "web", len(row.text)) for rows in stages for row in rows)
@@ -52,7 +57,24 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert texts == clean | {41: own, 43: repeats[43].replace(clean[21][200:700], "")}
 
 
-@pytest.mark.parametrize("rows", [[], [*enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (None, "no id")]])
+def test_a_stopped_run_goes_on_after_its_last_finished_stage_but_not_with_other_input(spark, tmp_path, monkeypatch):
+    def stage(spark, docs, _):
+        started.append(docs.count())
+        return docs.where(F.raise_error("stopped").isNull() if len(started) == 2 else F.col("doc_id") > len(started))
+
+    started, output = [], str(tmp_path / "out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    folder, other = (land(spark, tmp_path / text, [(n, text) for n in range(6)], []) for text in "ab")
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run(spark, folder, output)
+
+    assert [corpus_pipeline.run(spark, folder, output).count() for _ in range(2)] == [2, 2]
+    assert started == [6, 4, 4]
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, other, output)
+
+
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, tmp_path, rows):
     folder = land(spark, tmp_path, rows, [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -61,4 +83,5 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, tmp_path, rows):
 
     assert all(result.columns == corpus_pipeline.DOCUMENT_COLUMNS for result in results[:-1])
     # One of the repeated rows goes in either deduplication, and two of the three blank texts among near duplicates.
-    assert [len(result.collect()) for result in results] == ([11, 10, 8, 11, 11] if rows else [0] * 5)
+    assert [len(result.collect()) for result in results[:-1]] == ([12, 11, 9, 12] if rows else [0] * 4)
+    assert results[-1].where("piece = 0").count() == len(rows)
