@@ -1,14 +1,14 @@
 """Values that run along each symbol's trades of a day, in the order of ts and then seq.
 
-One symbol can hold a large share of all trades, and one auction a large share of those, so no task gets a whole day
-or even a whole instant. Trades are sorted into ranges of equal size. Values are computed inside each range's *slice*
-of a day, and each slice then takes over from the small summaries of the slices before it.
+One symbol can hold a large share of all trades, so no task gets its whole day. Values are computed inside *slices* of a
+day, and each slice then takes over from the small summaries of the slices before it.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import earlier, running
+from marketlake.functions.times import floor_time
 from marketlake.operators.ranking import sorted_ranges
 from marketlake.operators.trades import trade_value, valid_trades
 
@@ -20,24 +20,30 @@ _MICROS_PER_SECOND = 1_000_000
 def running_vwap(ticks: DataFrame, recent_seconds: int = 300) -> DataFrame:
     """Each valid trade with the day's volume and volume-weighted price so far, and the volume of the recent seconds.
 
-    `recent_volume` includes both ends of its span, and so every trade with an equal ts. It is a running sum too: an
-    instant's volume enters before the instant's trades, and leaves again when the span has passed.
+    `recent_volume` includes both ends of its span, and so every trade with an equal ts. It is a running sum too: a
+    trade's volume enters at its time, and leaves again when the span has passed. A slice is one minute.
     """
-    trades = valid_trades(ticks).withColumns({"date": F.to_date("ts"), "amount": trade_value()})
     expiry = F.timestamp_add("MICROSECOND", F.lit(recent_seconds * _MICROS_PER_SECOND + 1), "ts")
-    enters, leaves = F.struct("ts", "change"), F.struct(expiry.alias("ts"), (-F.col("change")).alias("change"))
-    instants = trades.groupBy(*_DAY, "ts").agg(F.sum("volume").alias("change"))
-    changes = instants.select(*_DAY, F.inline(F.array(enters, leaves)))
-    events = sorted_ranges(trades.unionByName(changes, allowMissingColumns=True), [*_DAY, "ts", "seq"])
+    enters = F.col("sign") > 0
+    of_trade = {"seq": F.col("seq"), "price": F.col("price"), "volume": F.col("volume"), "amount": trade_value()}
+    events = (
+        valid_trades(ticks)
+        .withColumn("date", F.to_date("ts"))
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumns({"ts": F.when(enters, F.col("ts")).otherwise(expiry), "change": F.col("sign") * F.col("volume")})
+        .withColumns({name: F.when(enters, value) for name, value in of_trade.items()})
+        .withColumn("_range", floor_time("ts"))
+    )
 
     # Each slice opens with one row that holds the totals of its day's earlier slices.
     totals, before = ("volume", "amount", "change"), earlier(_across_slices())
     openings = events.groupBy(_SLICE).agg(*(F.sum(F.sum(total)).over(before).alias(total) for total in totals))
-    so_far = running(Window.partitionBy(_SLICE).orderBy(F.asc_nulls_first("ts"), F.asc_nulls_first("seq")))
-    volume, amount, recent_volume = (F.sum(total).over(so_far) for total in totals)
+    in_slice = Window.partitionBy(_SLICE)
+    volume, amount = (F.sum(total).over(running(in_slice.orderBy("ts", "seq"))) for total in ("volume", "amount"))
     return (
         events.unionByName(openings, allowMissingColumns=True)
-        .withColumns({"day_volume": volume, "vwap": F.try_divide(amount, volume), "recent_volume": recent_volume})
+        .withColumns({"day_volume": volume, "vwap": F.try_divide(amount, volume)})
+        .withColumn("recent_volume", F.sum("change").over(in_slice.orderBy("ts")))
         .where(F.isnotnull("seq"))
         .select("seq", "symbol", "ts", "price", "day_volume", "vwap", "recent_volume")
     )
