@@ -147,6 +147,7 @@ class Store:
         """The table's name in the catalog, where it is defined anew and brought up to the last commit."""
         with self._lock:
             self._show(self.published())
+        with _LOCKS[self.root, table, "catalog"]:
             if table not in self._registered_through:
                 tables.define_table(self.spark, self.database, self.root, table, self.buckets)
                 self._registered_through[table] = 0
