@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.runtime import measured_checkpoint
+
 # A text is template if this share of the pages with its node hold it, and they are this many and half of the host.
 TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 3
@@ -193,11 +195,17 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
         trees = (parse_page(html.as_py() or "") for html in htmls)
         return pa.array((main_text(tree, load(saved.as_py())) for tree, saved in zip(trees, definitions)), pa.string())
 
-    # The salt spreads a large host over several tasks, and adaptive execution splits those further if need be.
-    salted_pages = pages.select(
-        F.struct("*").alias("page"), _host().alias("host"), F.pmod(F.hash("url", "html"), _SALTS).alias("salt")
+    # A host gets one salt for each share of all pages that it has, so fewer hosts than shares get more than one.
+    wrappers, (total,) = measured_checkpoint(wrappers, pages=F.sum("pages"))
+    shares = _SALTS * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wrappers = wrappers.withColumn("salts", F.ceil(F.col("pages") / max(math.ceil((total or 0) / shares), _SALTS)))
+    large_hosts = F.broadcast(wrappers.where(F.col("salts") > 1).select("host", "salts"))
+    salted_pages = (
+        pages.select(F.struct("*").alias("page"), _host().alias("host"), F.hash("url", "html").alias("hash"))
+        .join(large_hosts, "host", "left")
+        .select("page", "host", F.pmod("hash", F.coalesce("salts", F.lit(1))).alias("salt"))
     )
-    salted_wrappers = wrappers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted_wrappers = wrappers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     text = extract(F.make_valid_utf8(F.col("page.html").cast("string")), "wrapper")
     joined = salted_pages.join(salted_wrappers, ["host", "salt"], "left")
     own = [name for name in pages.columns if name.lower() != "text"]
