@@ -56,7 +56,8 @@ def laid_out(rows: DataFrame, table: Table, batch: int, buckets: int) -> DataFra
     if table.partitioning:
         # Adaptive execution merges the small partitions of a rebalance and splits the large ones.
         rows = rows.hint("rebalance", *table.partitioning)
-    return rows.sortWithinPartitions(*added, *table.key)
+    # The constant batch must stay out of the sort, or the writer replaces that by its own, which lacks the key.
+    return rows.sortWithinPartitions(*table.partitioning, *table.key)
 
 
 def partition_of(table: Table) -> Column:

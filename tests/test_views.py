@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from itertools import count
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -188,11 +190,16 @@ def test_derived_rows_go_into_their_buckets_without_another_shuffle(derived):
         assert shuffles == ["symbol, date", "symbol"] and plan.count(") Exchange") == 2
 
 
-def test_stored_prices_are_grouped_by_symbol_without_a_shuffle(derived):
+def test_stored_prices_are_sorted_and_grouped_by_symbol_without_a_shuffle(spark, derived):
+    later = [bar(f"sh6001{n:02d}", f"2025-01-0{when}", 1.0) for when in (7, 3, 6) for n in reversed(range(20))]
+    derived.append(DAILY_BARS, frame(spark, DAILY_BARS, later))
+    refresh_derived(derived)
+
     stored = derived.read(PRICED_BARS)
 
     assert "Exchange" not in physical_plan(latest_factors(stored))
-    assert len(stored.inputFiles()) <= 2 * derived.buckets
+    files = [pq.ParquetFile(urlparse(path).path).read(list(PRICED_BARS.key)) for path in stored.inputFiles()]
+    assert len(files) <= 2 * derived.buckets and all(tuples(file) == sorted(tuples(file)) for file in files)
 
 
 def test_a_range_of_dates_reads_only_its_years_and_the_symbols_bucket(spark, derived):
