@@ -38,7 +38,6 @@ from marketlake.llm.blocks import (
     unpack,
 )
 from marketlake.operators.ranking import top_rows
-from marketlake.runtime import checkpoint
 
 MAX_EDITS = 2
 MIN_LENGTH = 30
@@ -133,8 +132,11 @@ def remove_repeated_lines(
     schema = "doc_id bigint, block int, line int, content string, key array<bigint>, total array<bigint>"
     candidates = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(send_candidates, schema)
 
+    # Several branches use the candidates. Passed through a shuffle as whole rows they are computed once, and unlike
+    # with a checkpoint the last pass still reuses the shuffle of the texts.
+    packed = candidates.select("block", F.array(F.struct("*")).alias("row")).repartition("block")
     near_copies = (
-        deal_into_tiles(checkpoint(candidates), max_edits, min_length, tile_lines)
+        deal_into_tiles(packed.select(F.inline("row")), max_edits, min_length, tile_lines)
         .repartition("tile")
         .sortWithinPartitions("tile", "doc_id", "block", "line")
         .mapInArrow(verify_tiles, "block int, line int")

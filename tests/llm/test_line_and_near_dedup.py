@@ -15,6 +15,7 @@ from marketlake.llm.alignment import edit_distance
 from marketlake.llm.line_dedup import deal_into_tiles, deduplicated_lines, probes, remove_repeated_lines
 from marketlake.llm.near_dedup import near_duplicate_classes, near_duplicate_report, order_minhash
 from tests.llm.corpus import ODD_TEXTS, documents, levenshtein, mutate, prose, words
+from tests.support import physical_plan
 
 
 def test_edit_distance_equals_the_whole_table():
@@ -105,14 +106,19 @@ def test_lines_from_one_template_are_copied_in_proportion_to_their_number(spark)
     assert many <= 2.2 * few and many <= 9 * 4000
 
 
-def test_line_job_equals_brute_force(spark, tmp_path):
+def test_line_job_equals_brute_force_and_picks_its_candidates_once(spark, tmp_path):
     random = Random(9)
     common = [prose(random, 12) for _ in range(5)]
     lines = ["".join(mutate(random, random.choice(common), random.randrange(5), ["x"])) for _ in range(60)]
     rows = [(at, "\n".join(lines[at::20])) for at in range(20)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
 
-    assert sorted(map(tuple, deduplicated_lines(spark, str(tmp_path)).collect())) == lines_by_brute_force(rows, 2, 30)
+    result = deduplicated_lines(spark, str(tmp_path))
+
+    assert sorted(map(tuple, result.collect())) == lines_by_brute_force(rows, 2, 30)
+    static = spark.newSession()
+    static.conf.set("spark.sql.adaptive.enabled", "false")
+    assert physical_plan(deduplicated_lines(static, str(tmp_path))).count("send_candidates(") == 1
 
 
 def classes_by_brute_force(texts: list, may_meet) -> list[int]:
