@@ -13,7 +13,7 @@ from marketlake.errors import BadInputError
 from marketlake.folders import Folder
 from marketlake.schemas import ACTION_CIPHER, Table
 from marketlake.sources.files import file_name
-from marketlake.sources.trees import ANY_AGE, is_listing, list_files, stream_files
+from marketlake.sources.trees import ANY_AGE, BATCH_BYTES, is_listing, list_files, stream_files
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class Landing:
             return _as_table(list_files(self.spark, f"{self.folder}/{table.name}"), table)
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
 
-    def stream(self, table: Table, batch_bytes: int = 256 << 30) -> DataFrame:
+    def stream(self, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The rows of `read` as they land. A backlog of Parquet files is taken in batches of about `batch_bytes`."""
         if self._is_file_tree(table):
             return _as_table(stream_files(self.spark, f"{self.folder}/{table.name}"), table)

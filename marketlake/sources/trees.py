@@ -8,6 +8,7 @@ Executors reach the files through Arrow. Where it cannot open a file system, Spa
 in. That gives the same rows without `listed_size`, and reads each file whole.
 """
 
+import math
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
@@ -22,10 +23,13 @@ from pyspark.sql import functions as F
 from marketlake.folders import Folder, escape_glob
 from marketlake.functions.binary import bounded_groups
 from marketlake.functions.times import exchange_time
-from marketlake.runtime import checkpoint, spread
+from marketlake.operators.ranking import numbered
+from marketlake.runtime import checkpoint, measured_checkpoint, spread
 
 # By default Spark's file streams ignore files that are dated a week before the newest. No input is ever too late here.
 ANY_AGE = "36500d"
+# How much of a backlog a stream takes into one commit.
+BATCH_BYTES = 256 << 30
 
 # The schemes that Arrow can open, each with the name under which it knows them.
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
@@ -69,10 +73,30 @@ def stream_files(spark: SparkSession, *roots: str, names: str = "*") -> DataFram
         parent = escape_glob(posixpath.dirname(path)) + "/"
         return parent + "{" + ",".join(root.removeprefix(parent) for root in tree_roots(spark, path)) + "}"
 
-    reader = spark.readStream.option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=ANY_AGE)
     return reduce(DataFrame.union, (_binary_files(reader, one_pattern(path), names) for path in paths))
 
 
+def in_portions(files: DataFrame, portion_bytes: int = BATCH_BYTES) -> Iterator[DataFrame]:
+    """Listed files in the order of landing, cut into equally long runs of at most `portion_bytes` on average.
+
+    A trigger of `stream_files` offers a whole backlog at once, and this lets a job commit it bit by bit. No file is
+    opened to plan the portions. Files that come with their bytes stay together, since their source sets its own limit.
+    """
+    if not is_listing(files):
+        yield files
+        return
+    entries, found = measured_checkpoint(files.drop("content"), files=F.count("*"), size=F.sum("listed_size"))
+    count = min(math.ceil((found.size or 1) / portion_bytes), found.files)
+    portions = [entries] * count
+    if count > 1:
+        ordered = checkpoint(numbered(entries, ["landed_at", "path"], "position"))
+        portion = F.floor((F.col("position") - 1) * count / found.files)
+        portions = (spread(ordered.where(portion == number), "path") for number in range(count))
+    content = _whole_file().cast(files.schema["content"].dataType)
+    yield from (rows.withColumn("content", content).select(files.columns) for rows in portions)
+
+
 def is_listing(files: DataFrame) -> bool:
     """Whether rows of files stand for files that `read_range` can open, rather than holding their bytes."""
     return "listed_size" in files.columns
@@ -165,8 +189,12 @@ def _entries(path: str, names: str, to_any_depth: bool) -> Iterable[dict]:
 
 
 def _as_files(entries: DataFrame) -> DataFrame:
-    landed_at, content = exchange_time(F.timestamp_micros("modified")), read_range("path", F.lit(0), "listed_size")
-    return entries.select("path", landed_at.alias("landed_at"), "listed_size", content.alias("content"))
+    landed_at = exchange_time(F.timestamp_micros("modified"))
+    return entries.select("path", landed_at.alias("landed_at"), "listed_size", _whole_file().alias("content"))
+
+
+def _whole_file() -> Column:
+    return read_range("path", F.lit(0), "listed_size")
 
 
 def _binary_files(reader, patterns: str | list[str], names: str) -> DataFrame:

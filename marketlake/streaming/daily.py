@@ -15,6 +15,7 @@ from marketlake.plans.upkeep import in_turn
 from marketlake.runtime import checkpoint, measured_checkpoint
 from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS
 from marketlake.sources.snapshots import first_delivered_bars, read_snapshots, snapshot_faults
+from marketlake.sources.trees import BATCH_BYTES, in_portions
 from marketlake.store import Change, Store
 from marketlake.streaming.batches import follow
 
@@ -24,17 +25,21 @@ BAR_DELIVERIES = replace(
 )
 
 
-def follow_archives(store: Store, archives: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_archives(
+    store: Store, archives: DataFrame, every: str | None = None, commit_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Add the snapshot bars of archives as they land, whatever their date.
 
     Bars that were stored by other means never change. A streamed bar gives way if an archive that landed before its
-    own turns up, so the first delivery wins in whatever order the archives are seen.
+    own turns up, so the first delivery wins in whatever order the archives are seen. A backlog in a folder is
+    committed oldest first, about `commit_bytes` of archives at a time, and what was committed before a stop stays.
     """
 
     def add_bars(batch: DataFrame) -> None:
-        snapshots = checkpoint(read_snapshots(batch))
-        with reporting_faults(store, "follow_archives", snapshot_faults(snapshots)):
-            _keep_first_deliveries(store, first_delivered_bars(snapshots))
+        for portion in in_portions(batch, commit_bytes):
+            snapshots = checkpoint(read_snapshots(portion))
+            with reporting_faults(store, "follow_archives", snapshot_faults(snapshots)):
+                _keep_first_deliveries(store, first_delivered_bars(snapshots))
 
     return follow(store, archives, "archives", add_bars, every)
 

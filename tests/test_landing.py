@@ -4,12 +4,14 @@ import os
 from datetime import UTC
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from marketlake.plans.daily_bars import append_new_days
 from marketlake.schemas import ARCHIVES, CSV_FILES, DAILY_BARS, FAULTS
 from marketlake.sources.landing import Landing
-from marketlake.sources.trees import stream_files
+from marketlake.sources.trees import in_portions, stream_files
 from marketlake.store import Store
+from marketlake.streaming import daily
 from marketlake.streaming.daily import follow_archives
 from marketlake.streaming.feeds import start_stream
 from tests import vendor
@@ -90,6 +92,44 @@ def test_a_stream_of_several_roots_offers_each_file_once_and_again_when_it_is_re
     assert catch_up("a", "b", "c") == [b"3", b"whole"]
 
 
+def test_portions_follow_the_order_of_landing_and_open_no_file(spark, tmp_path, deliver):
+    for number, folder in enumerate("dcba", 6):
+        deliver(f"2025-01-0{number}", {STOCK: 1.0}, folder)
+    archives = Landing(spark, str(tmp_path)).read(ARCHIVES)
+    size = sum(size for (size,) in tuples(archives.select("listed_size")))
+    (tmp_path / "archives/d/20250106day.zip").unlink()
+
+    def days(files, portion_bytes: int) -> list[list[int]]:
+        portions = in_portions(files, portion_bytes)
+        return [sorted(when.day for (when,) in tuples(portion.select("landed_at"))) for portion in portions]
+
+    assert days(archives, size) == [[6, 7, 8, 9]]
+    assert days(archives, size - 1) == [[6, 7], [8, 9]]
+    assert days(archives, 1) == [[6], [7], [8], [9]]
+    assert days(archives.where("listed_size = 0"), 1) == []
+
+
+def test_a_backlog_is_committed_in_portions_that_outlast_a_stop(spark, store, tmp_path, deliver, monkeypatch):
+    expected = [bar(STOCK, "2025-01-02", 1.0), bar(STOCK, "2025-01-03", 2.0)]
+    deliver("2025-01-02", {STOCK: 1.0})
+    deliver("2025-01-03", {STOCK: 2.0}, "_late")
+
+    def catch_up() -> None:
+        follow_archives(store, Landing(spark, str(tmp_path)).stream(ARCHIVES), commit_bytes=1).awaitTermination()
+
+    def stop_after_one(files, portion_bytes: int):
+        yield next(in_portions(files, portion_bytes))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        patched.setattr(daily, "in_portions", stop_after_one)
+        catch_up()
+    assert_rows(store.read(DAILY_BARS), expected[:1])
+
+    catch_up()
+    assert_rows(store.read(DAILY_BARS), expected)
+
+
 def test_an_archive_that_was_seen_while_it_landed_is_loaded_once_it_is_whole(spark, store, tmp_path):
     path, _, content = vendor.day_archive("2025-01-02", {STOCK: 1.0})
     for landed in (content[:50], content):
