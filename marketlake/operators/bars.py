@@ -68,4 +68,6 @@ def between_dates(rows: DataFrame, start: date | None = None, end: date | None =
 def symbol_history(rows: DataFrame, symbol: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """One symbol's rows within the inclusive bounds, in date order and numbered from 1 in `position`."""
     selected = between_dates(where_equal(rows, {"symbol": symbol}), start, end)
-    return selected.withColumn("position", F.row_number().over(daily_series()).cast("bigint")).orderBy("date")
+    numbered = selected.withColumn("position", F.row_number().over(daily_series()).cast("bigint"))
+    # One symbol's days already lie in one partition. Saying so spares the sort its sampling pass and its shuffle.
+    return numbered.coalesce(1).orderBy("date")

@@ -35,31 +35,14 @@ def summarize_trades(trades: DataFrame, keys: Sequence[str], *further: Column) -
     """One summary per value of the key columns, along with any `further` aggregates."""
     trade, price = F.struct("ts", "seq", "price"), F.col("price")
     single = {"first_trade": trade, "last_trade": trade, "high": price, "low": price}
-    return merge_summaries(trades.withColumns(single | {"amount": trade_value(), "trades": F.lit(1)}), keys, *further)
+    summaries = trades.withColumns(single | {"amount": trade_value(), "trades": F.lit(1), "order": _order_of(trade)})
+    return summaries.groupBy(*keys).agg(*further, *_merging("order", "order"))
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
-    """Merge summaries of disjoint sets of trades by key, along with any `further` aggregates.
-
-    The least of some structs would make Spark sort all rows. Each field is therefore picked by a single number, which
-    leaves only buffers of fixed width, and those Spark keeps in a hash table.
-    """
-
-    def picked(trade: str, extreme: Callable, pick: Callable) -> Column:
-        others = (pick(f"{trade}.{field}", f"{trade}_order").alias(field) for field in ("seq", "price"))
-        return F.struct(extreme(f"{trade}.ts").alias("ts"), *others).alias(trade)
-
-    ordered = summaries.withColumns({f"{trade}_order": _order_of(trade) for trade in ("first_trade", "last_trade")})
-    return ordered.groupBy(*keys).agg(
-        *further,
-        picked("first_trade", F.min, F.min_by),
-        picked("last_trade", F.max, F.max_by),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.sum("volume").alias("volume"),
-        F.sum("amount").alias("amount"),
-        F.sum("trades").alias("trades"),
-    )
+    """Merge summaries of disjoint sets of trades by key, along with any `further` aggregates."""
+    orders = {f"{trade}_order": _order_of(F.col(trade)) for trade in ("first_trade", "last_trade")}
+    return summaries.withColumns(orders).groupBy(*keys).agg(*further, *_merging(*orders))
 
 
 def minute_summaries(trades: DataFrame, *further: Column) -> DataFrame:
@@ -78,6 +61,28 @@ def ticks_to_minute_bars(ticks: DataFrame) -> DataFrame:
     return summaries_as_bars(minute_summaries(valid_trades(ticks)))
 
 
-def _order_of(trade: str) -> Column:
+def _merging(first_order: str, last_order: str) -> list[Column]:
+    """The aggregates that merge summaries, given the columns that order their first and their last trades.
+
+    The least of some structs would make Spark sort all rows. Each field is therefore picked by a single number, which
+    leaves only buffers of fixed width, and those Spark keeps in a hash table.
+    """
+
+    def picked(trade: str, order: str, extreme: Callable, pick: Callable) -> Column:
+        others = (pick(f"{trade}.{field}", order).alias(field) for field in ("seq", "price"))
+        return F.struct(extreme(f"{trade}.ts").alias("ts"), *others).alias(trade)
+
+    return [
+        picked("first_trade", first_order, F.min, F.min_by),
+        picked("last_trade", last_order, F.max, F.max_by),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("volume").alias("volume"),
+        F.sum("amount").alias("amount"),
+        F.sum("trades").alias("trades"),
+    ]
+
+
+def _order_of(trade: Column) -> Column:
     """A 38-digit number that orders trades by ts and then seq, whatever 64 bits the seq has."""
-    return epoch_micros(f"{trade}.ts").cast("decimal(19)") * F.lit(Decimal(2**64)) + F.col(f"{trade}.seq")
+    return epoch_micros(trade["ts"]).cast("decimal(19)") * F.lit(Decimal(2**64)) + trade["seq"]

@@ -17,7 +17,7 @@ from marketlake.operators.actions import changed_symbols
 from marketlake.operators.adjust import continue_history, derive_history
 from marketlake.operators.prices import latest_factors
 from marketlake.plans.upkeep import in_turn
-from marketlake.runtime import checkpoint, measured_checkpoint
+from marketlake.runtime import alongside, checkpoint, measured_checkpoint
 from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, LATEST_FACTORS, PRICED_BARS, Table
 from marketlake.store import Change, Edition, Slices, Store
 from marketlake.tables import partition_of
@@ -59,7 +59,8 @@ def refresh_derived(store: Store) -> None:
 @in_turn
 def store_derived(store: Store, bars: DataFrame, actions: DataFrame, notes: dict | None = None) -> None:
     """Replace the priced bars and latest factors by those of some final bars. Without any, they stay as they are."""
-    priced = store.stage(store.replacing(PRICED_BARS, derive_history(bars, actions, partitions=store.buckets)))
+    with alongside(store.spark, lambda: [store.register(table) for table in (PRICED_BARS, LATEST_FACTORS)]):
+        priced = store.stage(store.replacing(PRICED_BARS, derive_history(bars, actions, partitions=store.buckets)))
     _commit_days(store, priced, notes or {})
 
 

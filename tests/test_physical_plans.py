@@ -45,6 +45,11 @@ def test_a_symbol_lookup_reaches_every_scan(query, name):
     assert plan.count("EqualTo(symbol,sz000001)") == len(re.findall("ReadSchema.*symbol", plan)) > 0
 
 
+@pytest.mark.parametrize("name", ["bar_history", "metric_history", "adjusted_history"])
+def test_a_symbol_lookup_is_ordered_without_a_further_shuffle(query, name):
+    assert "rangepartitioning" not in physical_plan(query(name))
+
+
 @pytest.mark.parametrize("name", ["running_vwap", "tick_order_flow"])
 def test_a_busy_symbols_day_is_split_into_slices(query, name):
     plan = physical_plan(query(name))
