@@ -1,10 +1,18 @@
 """Finding changes of code, and adjusting prices across them."""
 
+import os
+from random import Random
+
+import pandas as pd
+
 from marketlake import schemas
+from marketlake.functions.symbols import ADJUSTED_CLASSES, in_classes
 from marketlake.operators.relink import find_code_changes, relinked_history, unresolved_symbols
 from marketlake.queries.adjustment import relink_changed_symbols, relink_recoded_symbols
 from marketlake.schemas import CORPORATE_ACTIONS, DAILY_BARS, SYMBOL_LISTING
-from tests.support import action, assert_rows, bar, day, frame, land
+from marketlake.sources.landing import Landing
+from marketlake.sources.listings import listed_names
+from tests.support import action, assert_rows, bar, day, frame, land, tuples
 
 CHANGES = [
     ("bj430001", "bj830001", day("2025-01-20"), day("2025-02-10")),
@@ -38,6 +46,33 @@ def test_a_change_needs_one_name_and_adjoining_histories(spark):
     assert_rows(unresolved_symbols(names, changes), [(f"sh60000{n}",) for n in range(3, 8)])
 
 
+def test_changes_planted_in_the_sample_are_found_or_else_flagged(spark):
+    sample, random = Landing(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")), Random(1)
+    names = listed_names(sample.read(SYMBOL_LISTING)).where(in_classes(ADJUSTED_CLASSES)).toArrow().to_pandas()
+    bars = sample.read(DAILY_BARS).select("symbol", "date").toArrow().to_pandas()
+    # Every security takes a new code at some pull, and one in five does so after half a year without a bar.
+    pulls = sorted(set(names.pulled_on))[1:]
+    change_days = {symbol: random.choice(pulls) for symbol in sorted(set(bars.symbol) | set(names.symbol))}
+    paused = {symbol for symbol in change_days if random.random() < 0.2}
+    days_left = (pd.to_datetime(bars.symbol.map(change_days)) - pd.to_datetime(bars.date)).dt.days
+    bars = bars[~(bars.symbol.isin(paused) & days_left.between(1, 180))]
+    bars, names = (
+        rows.assign(symbol=rows.symbol.where(rows[when] < rows.symbol.map(change_days), rows.symbol + "9"))
+        for rows, when in ((bars, "date"), (names, "pulled_on"))
+    )
+    known = set(bars.symbol) & set(names.symbol)
+    planted = {symbol for symbol in known if f"{symbol}9" in known}
+    names = frame(spark, "symbol string, name string, class string, pulled_on date", names.dropna().values)
+
+    changes = find_code_changes(frame(spark, "symbol string, date date", bars.values), names)
+
+    found = dict(tuples(changes.select("old_symbol", "new_symbol")))
+    flagged = planted & {symbol for (symbol,) in tuples(unresolved_symbols(names, changes))}
+    assert all(new == f"{old}9" for old, new in found.items())
+    assert len(found) >= 0.9 * len(planted - paused) > 50
+    assert len(flagged & paused) >= 0.9 * len(planted & paused) > 10
+
+
 def test_prices_run_on_along_a_chain_of_changes_and_repeated_actions_count_once(spark):
     changes = frame(spark, "old_symbol string, new_symbol string, last_date date, first_date date", CHANGES)
     bars = [
