@@ -1,6 +1,7 @@
 """The quality classifier solves the ridge problem exactly and is accurate on documents that it has not seen."""
 
 import os
+import zlib
 from random import Random
 
 import numpy as np
@@ -53,6 +54,56 @@ def test_fit_equals_ridge_regression_in_one_piece(spark):
     assert all(0 <= score <= 1 for score in scores) and scores[60] == pytest.approx(scores[61])
 
 
+def noisy_corpus(count: int) -> tuple[list[str], np.ndarray]:
+    """Texts that are corrupted on purpose to varying degrees, with labels that follow the degree only loosely."""
+    random = Random(count)
+    degrees = [random.random() for _ in range(count)]
+    texts = [prose(random, 60).replace(" ", "## ", int(50 * degree)) for degree in degrees]
+    return texts, np.array([int(random.random() > degree) for degree in degrees])
+
+
+def isotonic_by_brute_force(labels: np.ndarray) -> list[float]:
+    """Each place's greatest, over all starts before it, of the least mean up to any end after it."""
+    sums, count = np.append(0, np.cumsum(labels)), len(labels)
+    means = [(sums[start + 1 :] - sums[start]) / np.arange(1, count - start + 1) for start in range(count)]
+    return [max(means[start][at - start :].min() for start in range(at + 1)) for at in range(count)]
+
+
+def test_calibration_equals_exact_isotonic_regression_on_fits_that_leave_each_row_out(spark):
+    texts, labels = noisy_corpus(150)
+    known = spark.createDataFrame(list(enumerate(labels.tolist())), LABELS)
+
+    model = quality.fit_quality_model(documents(spark, list(enumerate(texts))), known, features=32)
+
+    matrix = model.features(quality.text_statistics(pa.array(texts)))
+
+    def left_out(at: int) -> float:
+        others = np.delete(matrix, at, axis=0)
+        gram = others.T @ others + quality.RIDGE * np.eye(matrix.shape[1])
+        return matrix[at] @ np.linalg.solve(gram, others.T @ np.delete(labels, at))
+
+    scores = np.array([left_out(at) for at in range(len(texts))])
+    exact = isotonic_by_brute_force(labels[np.argsort(scores)])
+    errors = np.abs(np.interp(np.sort(scores).round(3), model.knots, model.levels) - exact)
+    assert len(set(exact)) > 4 and np.median(errors) < 1e-9 and errors.mean() < 0.005
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
+    texts, labels = noisy_corpus(60)
+    held_out = np.array([zlib.crc32(str(at).encode()) % 5 == 0 for at in range(len(texts))])
+
+    def scores(name: str, given: np.ndarray) -> list[float]:
+        documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        known = spark.createDataFrame(list(enumerate(given.tolist())), LABELS)
+        known.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        return [row.score for row in sorted(quality.quality_scores(spark, f"{tmp_path}/{name}").collect())]
+
+    as_given = scores("as_given", labels)
+
+    assert scores("held_out_flipped", labels ^ held_out) == pytest.approx(as_given, abs=1e-6)
+    assert scores("others_flipped", labels ^ ~held_out) != pytest.approx(as_given, abs=0.1)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])
 def test_too_few_labels_give_a_constant(spark, labels, score):
     docs = documents(spark, [(1, "one"), (2, "two"), (3, None)])

@@ -122,6 +122,17 @@ def test_sequences_hold_every_document_whole_and_without_gaps(spark, texts):
     assert len(sequences) <= sum(map(len, expected)) / (4 * 64) + 4
 
 
+def test_packing_in_shards_costs_about_one_sequence_per_shard(spark):
+    random, shards = Random(11), 4
+    lengths = [int(random.lognormvariate(5.5, 1)) % 1024 + 1 for _ in range(20_000)]
+    rows = [(at, 0, length) for at, length in enumerate(lengths)]
+
+    placed = packing.pack_pieces(spark.createDataFrame(rows, "doc_id bigint, piece int, length bigint"), shards)
+
+    all_at_once = max(packing.best_fit(sorted(lengths, reverse=True), 1024)[0]) + 1
+    assert placed.select("sequence_id").distinct().count() <= all_at_once + shards
+
+
 def test_packing_job_keeps_repeated_rows_and_null_ids(spark, tmp_path):
     documents(spark, [(1, None), (1, None), (None, "")]).write.parquet(f"{tmp_path}/documents.parquet")
 
