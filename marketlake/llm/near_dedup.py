@@ -11,7 +11,7 @@ third of the corpus, so its pairs are never listed:
 
 1. Exact copies collapse to one text, and buckets with the same first member merge into one *group*.
 2. Each text is aligned with one earlier text, the first member of most of its buckets. That joins most near copies
-   of a text, for one alignment each.
+   of a text, for one alignment each. The earlier text travels once to each task, however many copies wait there.
 3. Groups that still hold several classes are searched exhaustively, in tiles of bounded size. Members of a group's
    largest class need not meet each other, and texts already connected are not aligned.
 
@@ -19,7 +19,7 @@ Any two similar texts that share a bucket therefore end up in one class.
 """
 
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -101,13 +101,11 @@ def near_duplicate_classes(
 
     later = members.where(F.col("first") < F.col("node"))
     likeliest = later.groupBy("node").agg(F.min_by("first", F.struct(-F.col("buckets"), "first")).alias("first"))
-    pairs = likeliest.select(F.col("node").alias("tile"), F.explode(F.array("first", "node")).alias("node"))
-    first_links = _verified_links(pairs.withColumn("label", F.col("node")), texts, similarity)
-    roots = follow_to_roots(first_links.select(F.col("b").alias("node"), F.col("a").alias("parent")))
+    roots = follow_to_roots(_links_to_firsts(salted_stars(likeliest), texts, similarity))
 
     labelled = members.join(roots, "node", "left").select("first", "node", F.coalesce("parent", "node").alias("label"))
     tiles = _tiles_of_mixed_groups(labelled, tile_texts)
-    merged = connected_components(_verified_links(tiles, texts, similarity))
+    merged = checkpoint(connected_components(_links_in_tiles(tiles, texts, similarity)))
 
     classes = (
         nodes.join(roots, "node", "left")
@@ -146,6 +144,13 @@ def order_minhash(texts: pa.Array, shingle_words: int, sampled: int, signatures:
     return result
 
 
+def salted_stars(pairs: DataFrame) -> DataFrame:
+    """Deal the `node`s that are paired with one `first` text over salts, and add that text once to each salt in use."""
+    salts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("node"), salts))
+    return salted.withColumn("node", F.explode(F.array("first", "node"))).select("first", "salt", "node").distinct()
+
+
 def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all texts' shingles in order, and how many each text has."""
     words, first_words = split_words(pc.utf8_lower(texts))
@@ -185,28 +190,54 @@ def _tiles_of_mixed_groups(labelled: DataFrame, tile_texts: int) -> DataFrame:
     )
 
 
-def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _links_to_firsts(stars: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Each `node` that is similar to its first text, with that as its `parent`."""
+
+    def link_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = set()
+        for first, node, words in _with_words(batches, "first", "node"):
+            # A first text is the least node of its star, so it arrives before the others.
+            if node == first:
+                centre = words
+            else:
+                links.update(_spanning_links([first, node], [centre, words], similarity))
+        yield _link_batch(links, "parent", "node")
+
+    members = stars.join(texts, "node").repartition("first", "salt").sortWithinPartitions("first", "node")
+    return members.mapInArrow(link_stars, "parent bigint, node bigint")
+
+
+def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (`a` < `b`) between labels, enough to connect all similar texts that share a tile."""
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, rows = set(), chain.from_iterable(batch.to_pylist() for batch in batches)
-        for _, tile in groupby(rows, itemgetter("tile")):
-            labels, members = zip(*dict.fromkeys(map(itemgetter("label", "text"), tile)))
-            slices = text_slices(pa.array(members, pa.large_string()), _SLICE_BYTES)
-            words, lengths = map(np.concatenate, zip(*(_shingles(part, 1) for part in slices)))
-            links.update(_spanning_links(np.array(labels), words, lengths, similarity))
-        ends = np.array(sorted(links), np.int64).reshape(-1, 2)
-        yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
+        links = set()
+        for _, tile in groupby(_with_words(batches, "tile", "label"), itemgetter(0)):
+            distinct = {(label, words.tobytes()): words for _, label, words in tile}
+            links.update(_spanning_links([label for label, _ in distinct], list(distinct.values()), similarity))
+        yield _link_batch(links, "a", "b")
 
     members = tiles.join(texts, "node").repartition("tile").sortWithinPartitions("tile", "node")
     return members.mapInArrow(link_tiles, "a bigint, b bigint")
 
 
-def _spanning_links(
-    labels: np.ndarray, words: np.ndarray, lengths: np.ndarray, similarity: float
-) -> Iterator[tuple[int, int]]:
+def _with_words(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """Row by row, the values of some columns and the hashes of the words of `text`."""
+    for batch in batches:
+        slices = (_shingles(part, 1) for part in text_slices(batch["text"], _SLICE_BYTES))
+        texts = (text for words, lengths in slices for text in np.split(words, offsets_of(lengths)[1:-1]))
+        yield from zip(*(batch[name].to_pylist() for name in columns), texts)
+
+
+def _link_batch(links: set[tuple[int, int]], lesser: str, greater: str) -> pa.RecordBatch:
+    ends = np.array(sorted(links), np.int64).reshape(-1, 2)
+    return pa.record_batch({lesser: ends[:, 0], greater: ends[:, 1]})
+
+
+def _spanning_links(classes: list[int], texts: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int]]:
     """Align each text with the earlier ones that it is not connected to yet, merging labels as links are found."""
-    coded = pa.array(words).dictionary_encode()
+    labels, lengths = np.array(classes), np.array([len(words) for words in texts])
+    coded = pa.array(np.concatenate(texts)).dictionary_encode()
     sequences = np.split(coded.indices.to_numpy(), offsets_of(lengths)[1:-1])
     bags = [np.unique(sequence, return_counts=True) for sequence in sequences]
     bag_words, bag_counts = map(np.concatenate, zip(*bags))

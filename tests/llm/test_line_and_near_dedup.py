@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.alignment import edit_distance
 from marketlake.llm.line_dedup import deal_into_tiles, deduplicated_lines, probes, remove_repeated_lines
-from marketlake.llm.near_dedup import near_duplicate_classes, near_duplicate_report, order_minhash
+from marketlake.llm.near_dedup import near_duplicate_classes, near_duplicate_report, order_minhash, salted_stars
 from tests.llm.corpus import ODD_TEXTS, documents, levenshtein, mutate, prose, words
 from tests.support import physical_plan
 
@@ -159,6 +159,17 @@ def test_near_copies_are_grouped_and_other_documents_left_alone(spark):
     assert Counter(map(tuple, found)) == Counter([*enumerate(expected), (5, expected[5]), (None, None)])
 
 
+def test_a_text_with_many_near_copies_is_sent_once_per_task(spark):
+    pairs = spark.range(1, 5001).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("first"))
+    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    rows = salted_stars(pairs).collect()
+
+    assert sorted(row.salt for row in rows if row.node == 0) == list(range(salts))
+    assert sorted(row.node for row in rows if row.node) == list(range(1, 5001))
+    assert max(Counter(row.salt for row in rows).values()) < 1.2 * 5000 / salts
+
+
 def test_crowded_buckets_lose_no_link(spark):
     # All texts share a long passage and lie around the limit, so most buckets hold many classes.
     random = Random(6)
