@@ -9,19 +9,19 @@ Lines that meet under a key are verified by banded bit-parallel edit distance. N
 1. Exact copies collapse to their first occurrence, so a line on every page costs no more than any other.
 2. First occurrences count their keys. Only lines with a key that another line has too are sent anywhere.
 3. Those lines meet by key, in tiles of bounded size, and a line stops at its first partner. The lines of a crowded key
-   are first told apart by where they vary.
+   are first told apart by where they vary, and those already known to have a partner do not meet each other.
 4. Each document keeps the first occurrences that found no earlier partner.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import chain, groupby
+from itertools import chain, compress, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.alignment import edit_distance
@@ -45,6 +45,8 @@ TILE_LINES = 1024
 
 _CHARACTER_BINS = 61
 _GRAM_CHARACTERS = 4
+_NEIGHBOURS = 256
+_CORPUS_ORDER = ("doc_id", "block", "line")
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,11 +117,10 @@ def remove_repeated_lines(
         return pa.table(columns)
 
     def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, rows = set(), chain.from_iterable(batch.to_pylist() for batch in batches)
-        for _, tile in groupby(rows, itemgetter("tile")):
-            tile = list(tile)
-            repeats = _near_repeats([row["content"] for row in tile], max_edits)
-            found.update(tile[at]["block"] << 32 | tile[at]["line"] for at in repeats)
+        found, rows = set(), chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for _, tile in groupby(rows, itemgetter(0)):
+            _, members, lines, known = zip(*tile)
+            found.update(compress(members, _near_repeats(lines, known, max_edits)))
         places = np.fromiter(found, np.int64)
         yield pa.record_batch({"block": (places >> 32).astype(np.int32), "line": places.astype(np.int32)})
 
@@ -132,13 +133,11 @@ def remove_repeated_lines(
     schema = "doc_id bigint, block int, line int, content string, key array<bigint>, total array<bigint>"
     candidates = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(send_candidates, schema)
 
-    # Several branches use the candidates. Passed through a shuffle as whole rows they are computed once, and unlike
-    # with a checkpoint the last pass still reuses the shuffle of the texts.
-    packed = candidates.select("block", F.array(F.struct("*")).alias("row")).repartition("block")
     near_copies = (
-        deal_into_tiles(packed.select(F.inline("row")), max_edits, min_length, tile_lines)
+        deal_into_tiles(_computed_once(candidates), max_edits, min_length, tile_lines)
         .repartition("tile")
-        .sortWithinPartitions("tile", "doc_id", "block", "line")
+        .sortWithinPartitions("tile", *_CORPUS_ORDER)
+        .selectExpr("tile", "shiftleft(bigint(block), 32) | line AS place", "content", "is_repeat")
         .mapInArrow(verify_tiles, "block int, line int")
         .groupBy("block")
         .agg(F.collect_set("line").alias("near_copies"))
@@ -149,36 +148,46 @@ def remove_repeated_lines(
 
 
 def deal_into_tiles(candidates: DataFrame, max_edits: int, min_length: int, tile_lines: int) -> DataFrame:
-    """Copy lines into tiles of bounded size, so that any two within the limit that share a `key` meet in one.
+    """Copy lines into tiles of bounded size, so that each meets all those within the limit that share a `key` with it.
 
     Lines made from one template share its segments without being alike. Those with a crowded key therefore meet under
     their rarest few grams instead, which come from where they vary. An edit destroys no more grams than a gram has
     characters, so two lines within the limit still share one of them (Xiao, Wang and Lin, "Ed-Join", 2008).
+
+    Lines that vary only in a counter have too few rare grams for that. But nearly all of them have an earlier partner
+    among their neighbours in alphabetical order. They are marked `is_repeat`, and need only meet the unmarked ones.
     """
     line, crowd = ["block", "line"], 2 * tile_lines
     size = min(_GRAM_CHARACTERS, min_length // (max_edits + 1))
 
-    def with_totals(keyed: DataFrame) -> DataFrame:
-        total = F.sum(F.count("*")).over(Window.partitionBy("key"))
-        return keyed.join(keyed.groupBy("key", "block").agg(total.alias("total")), ["key", "block"])
+    def with_counts(keyed: DataFrame, **counts: Column) -> DataFrame:
+        totals = (F.sum(count).over(Window.partitionBy("key")).alias(name) for name, count in counts.items())
+        return keyed.join(keyed.groupBy("key", "block").agg(*totals), ["key", "block"])
 
-    by_segment = candidates.select("doc_id", *line, "content", F.inline(F.arrays_zip("key", "total")))
-    crowded = candidates.where(F.array_max("total") > crowd).drop("key", "total")
-    grams = F.array_distinct(F.regexp_extract_all("content", F.lit(f"(?s)(?=(.{{{size}}}))."), 1))
-    keyed = crowded.select(*line, F.explode(grams).alias("key")).withColumn("key", F.xxhash64("key"))
-    rarest = top_rows(with_totals(keyed), line, ["total", "key"], max_edits * size + 1).drop("total")
-    by_gram = with_totals(rarest).where(F.col("total") > 1).join(crowded, line)
+    def parts_for(count: Column) -> Column:
+        return F.greatest(F.ceil(2 * count / tile_lines), F.lit(1))
 
-    # The lines of a key are dealt into parts, and each two parts make a tile. Nearly all keys have a single part.
+    by_segment = candidates.select(*_CORPUS_ORDER, "content", F.inline(F.arrays_zip("key", "total")))
+    by_segment = by_segment.where(F.col("total") <= crowd).withColumns({"is_repeat": F.lit(False), "repeats": F.lit(0)})
+    crowded = _computed_once(_mark_neighbours(candidates.where(F.array_max("total") > crowd), max_edits))
+    grams = F.array_distinct(F.regexp_extract_all("content", F.lit(f"(?s)(?=(.{{{size}}}))."), 1))
+    keyed = crowded.select(*line, "is_repeat", F.explode(grams).alias("key")).withColumn("key", F.xxhash64("key"))
+    rarest = top_rows(with_counts(keyed, total=F.count("*")), line, ["total", "key"], max_edits * size + 1)
+    rarest = with_counts(rarest.drop("total"), total=F.count("*"), repeats=F.count_if("is_repeat"))
+    by_gram = rarest.where(F.col("total") > 1).join(crowded.drop("is_repeat"), line)
+
+    # A key's unmarked and marked lines are each dealt into parts, and a tile is an unmarked part with any other part.
+    # Nearly all keys have one part of each kind, and so a single tile.
+    is_repeat, salt = F.col("is_repeat"), F.xxhash64(*line)
+    unmarked, marked = parts_for(F.col("total") - F.col("repeats")), parts_for(F.col("repeats"))
+    parts_to_meet = F.when(is_repeat, unmarked).otherwise(unmarked + marked)
     tile = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
     return (
-        by_segment.where(F.col("total") <= crowd)
-        .unionByName(by_gram)
-        .withColumn("parts", F.ceil(2 * F.col("total") / tile_lines))
-        .withColumn("part", F.pmod(F.xxhash64(*line), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where((F.col("other") != F.col("part")) | (F.col("parts") == 1))
-        .select(tile.alias("tile"), "doc_id", *line, "content")
+        by_segment.unionByName(by_gram)
+        .withColumn("part", F.when(is_repeat, unmarked + F.pmod(salt, marked)).otherwise(F.pmod(salt, unmarked)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts_to_meet - 1)))
+        .where(F.col("other") != F.col("part"))
+        .select(tile.alias("tile"), *_CORPUS_ORDER, "content", "is_repeat")
     )
 
 
@@ -198,6 +207,28 @@ def probes(length: int, max_edits: int, min_length: int) -> list[tuple[slice, in
     return found
 
 
+def _computed_once(lines: DataFrame) -> DataFrame:
+    """Lines for several branches of a plan, passed through a shuffle as whole rows so that the branches share it.
+
+    A checkpoint would end the plan, and the last pass could then not reuse the shuffle of the texts.
+    """
+    return lines.select("block", F.array(F.struct("*")).alias("row")).repartition("block").select(F.inline("row"))
+
+
+def _mark_neighbours(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Distinct lines with `is_repeat`: whether an earlier line close by in alphabetical order is within the limit."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _NEIGHBOURS):
+                run = batch.slice(start, _NEIGHBOURS).sort_by([(name, "ascending") for name in _CORPUS_ORDER])
+                found = _near_repeats(run["content"].to_pylist(), [False] * len(run), max_edits)
+                yield run.append_column("is_repeat", pa.array(found, pa.bool_()))
+
+    ordered = lines.select(*_CORPUS_ORDER, "content").repartitionByRange("content").sortWithinPartitions("content")
+    return ordered.mapInArrow(mark, "doc_id bigint, block int, line int, content string, is_repeat boolean")
+
+
 def _split_lines(block: pa.Table) -> Iterator[list[str]]:
     return (text.as_py().decode(errors="replace").split("\n") for text in block["text"].cast(pa.binary()))
 
@@ -211,15 +242,17 @@ def _trimmed_lines(block: pa.Table) -> tuple[list[str], np.ndarray]:
     return lines, np.repeat(block["doc_id"].to_numpy(), counts)
 
 
-def _near_repeats(lines: list[str], max_edits: int) -> Iterator[int]:
-    """The indexes of the lines that differ from an earlier one by 1 to `max_edits` edits."""
-    # An edit changes at most two character counts by one, which rules out most pairs without aligning them.
+def _near_repeats(lines: Sequence[str], known: Sequence[bool], max_edits: int) -> list[bool]:
+    """For each line, whether it is `known` as a repeat or differs from an earlier one by 1 to `max_edits` edits."""
     characters = (np.frombuffer(line.encode("utf-32-le"), "<u4") for line in lines)
     counts = np.array([np.bincount(codes % _CHARACTER_BINS, minlength=_CHARACTER_BINS) for codes in characters])
-    for at in range(1, len(lines)):
+
+    def has_partner(at: int) -> bool:
+        # An edit changes at most two character counts by one, which rules out most pairs without aligning them.
         close = np.flatnonzero(np.abs(counts[:at] - counts[at]).sum(axis=1) <= 2 * max_edits)
-        if any(0 < edit_distance(lines[other], lines[at], max_edits) <= max_edits for other in close):
-            yield at
+        return any(0 < edit_distance(lines[other], lines[at], max_edits) <= max_edits for other in close)
+
+    return [is_known or (at > 0 and has_partner(at)) for at, is_known in enumerate(known)]
 
 
 def _rewrite_texts(block: pa.Table, findings: pa.Table) -> dict:

@@ -106,6 +106,34 @@ def test_lines_from_one_template_are_copied_in_proportion_to_their_number(spark)
     assert many <= 2.2 * few and many <= 9 * 4000
 
 
+def numbered_lines(count: int) -> list[str]:
+    numbers = Random(count).sample(range(count), count)
+    return [f"You are reading page {number:05d} of our catalogue" for number in numbers]
+
+
+def test_numbered_lines_are_copied_in_proportion_to_their_number(spark):
+    def copies(count: int) -> int:
+        rows = [(at, 0, at, line) for at, line in enumerate(numbered_lines(count))]
+        lines = spark.createDataFrame(rows, "doc_id bigint, block int, line int, content string")
+        shared = {"key": F.lit(list(range(9))), "total": F.lit([count] * 9)}
+        return deal_into_tiles(lines.withColumns(shared), 2, 30, 512).count()
+
+    few, many = copies(8000), copies(16_000)
+
+    assert many <= 2.3 * few and many <= 12 * 16_000
+
+
+def test_numbered_lines_are_removed_as_by_brute_force(spark):
+    lines = numbered_lines(600)
+    # The only partners of these last lines are numbered ones that are removed themselves.
+    rows = list(enumerate(lines + [f"{sign}{sign}{line}" for sign, line in zip("!#$%&*+<=>?@^~", lines[::-1])]))
+
+    result = remove_repeated_lines(documents(spark, rows), tile_lines=16)
+
+    found = map(tuple, result.select("doc_id", "text", "n_lines", "n_copies", "n_near_copies").collect())
+    assert sorted(found) == lines_by_brute_force(rows, 2, 30)
+
+
 def test_line_job_equals_brute_force_and_picks_its_candidates_once(spark, tmp_path):
     random = Random(9)
     common = [prose(random, 12) for _ in range(5)]
