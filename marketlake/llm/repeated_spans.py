@@ -91,8 +91,8 @@ def remove_repeated_spans(
     spans grow to the edges of characters, so that what is kept is still UTF-8.
 
     Strings are judged on the input and never cross documents. A null text is an empty one. Rows with the same id,
-    like repeats within one text, do not remove from each other, and a null id comes after all others. No rows give
-    no rows.
+    like repeats within one text, do not remove from each other, and a null id comes after all others. A text and
+    the rest of its block must stay under 2 GiB; an offset beyond that fails the job. No rows give no rows.
     """
     if min_length < 1:
         raise ValueError("the minimum length must be positive")
@@ -130,7 +130,7 @@ def remove_repeated_spans(
             "shard",
             keys >> 32,
             block=number,
-            starts=starts.astype(np.int32),
+            starts=pa.array(starts, pa.int32()),
             lengths=lengths.astype(np.int32),
             lanes=keys.astype(np.int8),
             doc_ids=doc_ids,
