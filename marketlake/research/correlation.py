@@ -2,30 +2,37 @@
 
 Symbols are hashed into blocks, and each pair of blocks is one tile of the correlation matrix. A task computes its
 tile with matrix products and passes on only what the answer can depend on: each stock's best peers, or a spanning
-forest. So memory per task is fixed, and the rows shuffled grow with stocks times blocks rather than stocks squared.
+forest. The returns stream by in stretches of days, of which only running moments are kept. So memory per task is fixed
+however long the history, and the rows shuffled grow with stocks times blocks rather than stocks squared.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from math import ceil, isqrt
+from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.graph import connected_components, local_forest, spanning_forest
 from marketlake.operators.ranking import top_rows
 from marketlake.research.panels import return_series
-from marketlake.runtime import checkpoint, counted_checkpoint
+from marketlake.runtime import checkpoint, counted_checkpoint, spread
 
 # Every series is shuffled once per block, so blocks are as large as a task's memory allows at 200 bytes a pair.
-TILE_BYTES = 1 << 30
+TILE_BYTES = 256 << 20
 BLOCK_SYMBOLS = isqrt(TILE_BYTES // 200)
 
 _MIN_BLOCKS = 4
-_DAYS_AT_ONCE = 2048
-_CELLS_AT_ONCE = 1_000_000
+_STRETCH_DAYS = 256
+# This stretch comes before all dates. It names the stocks and holds no returns.
+_ROSTER = -(2**31)
+_CELLS_AT_ONCE = 250_000
 # Below this ratio of variance to mean square, one-pass sums have lost digits and the pair is computed again.
 _CANCELLATION = 1e-3
 
@@ -46,6 +53,36 @@ class _Tile:
         return -np.rint(self.correlation * 1e9).astype(np.int64)
 
 
+@dataclass
+class _Moments:
+    """For each pair of a tile, over its common `days`: the means, and the centred sums of squares and of products.
+
+    All but `days` and `products` have one matrix for each side of the pair. A mean is counted from its origin, a return
+    of the same stock, so that it keeps its digits and a constant series has no spread at all.
+    """
+
+    days: np.ndarray
+    origins: np.ndarray
+    means: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of_no_days(cls, *shape: int) -> Self:
+        return cls(np.zeros(shape), *np.zeros((3, 2, *shape)), np.zeros(shape))
+
+    def add(self, later: Self) -> None:
+        """Take in the moments of other days, by the formulas of Chan, Golub and LeVeque (1979)."""
+        np.copyto(self.origins, later.origins, where=self.days == 0)
+        steps = (later.origins - self.origins) + (later.means - self.means)
+        share = later.days / np.maximum(self.days + later.days, 1)
+        weighted = steps * (self.days * share)
+        self.squares += later.squares + steps * weighted
+        self.products += later.products + steps[0] * weighted[1]
+        self.means += steps * share
+        self.days += later.days
+
+
 def correlated_peers(
     returns: DataFrame, peers: int = 5, min_days: int = 40, block_symbols: int = BLOCK_SYMBOLS
 ) -> DataFrame:
@@ -89,7 +126,8 @@ def correlation_clusters(
     stars = checkpoint(_map_tiles(series, local_clusters, "a string, b string, links bigint", min_days))
     links = stars.groupBy(F.col("a").alias("symbol")).agg(F.sum("links").alias("links"))
     stocks = checkpoint(
-        series.select("symbol")
+        series.where(F.col("stretch") == _ROSTER)
+        .select("symbol")
         .join(links, "symbol", "left")
         .join(connected_components(stars).withColumnRenamed("node", "symbol"), "symbol", "left")
         .withColumns({"links": F.coalesce("links", F.lit(0)), "component": F.coalesce("component", "symbol")})
@@ -122,87 +160,104 @@ def correlation_spanning_tree(returns: DataFrame, min_days: int = 40, block_symb
 
 
 def _blocked_series(returns: DataFrame, block_symbols: int) -> DataFrame:
-    """The return series, computed once, each with its `block` and the number of `blocks`."""
-    series, symbols = counted_checkpoint(return_series(returns))
+    """The return series, computed once, as one row per symbol and `stretch`, with `block` and number of `blocks`."""
+    stretch = F.floor(F.unix_date("date") / _STRETCH_DAYS)
+    series = checkpoint(return_series(returns.withColumn("stretch", stretch), "stretch"))
+    roster, symbols = counted_checkpoint(series.select("symbol").distinct().withColumn("stretch", F.lit(_ROSTER)))
     blocks = F.lit(max(ceil(symbols / block_symbols), _MIN_BLOCKS))
+    series = series.dropna(subset="stretch").unionByName(roster, allowMissingColumns=True)
     return series.withColumns({"block": F.pmod(F.xxhash64("symbol"), blocks), "blocks": blocks})
 
 
 def _map_tiles(series: DataFrame, reduce_tile: Callable[[_Tile], pa.Table], schema: str, min_days: int) -> DataFrame:
-    def run(members: pa.Table) -> pa.Table:
-        return reduce_tile(_correlate(members, min_days))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, stretches in groupby(_stretches(batches), lambda stretch: stretch["tile"][0].as_py()):
+            yield from reduce_tile(_correlate(stretches, min_days)).to_batches()
 
     return (
-        series.where(F.size("days") >= min_days)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        series.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("tile", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
-        .groupBy("tile")
-        .applyInArrow(run, schema)
+        .transform(spread, "tile")
+        .sortWithinPartitions("tile", "stretch")
+        .mapInArrow(run, schema)
     )
 
 
-def _correlate(members: pa.Table, min_days: int) -> _Tile:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by tile and stretch, as one table for each stretch of each tile."""
+
+    def parts() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([batch["tile"].to_numpy(), batch["stretch"].to_numpy()])
+            changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                yield keys[start].tolist(), batch[start:end]
+
+    for _, same in groupby(parts(), itemgetter(0)):
+        yield pa.Table.from_batches([part for _, part in same])
+
+
+def _correlate(stretches: Iterator[pa.Table], min_days: int) -> _Tile:
     """Pearson correlations between a tile's two blocks, each pair over exactly its common days."""
-    members = members.sort_by("symbol")
-    days, rets = members["days"].combine_chunks(), members["rets"].combine_chunks()
-    block, other = members["block"].to_numpy(), members["other"].to_numpy()
+    roster = next(stretches).sort_by("symbol")
+    symbols, block, other = roster["symbol"].combine_chunks(), roster["block"].to_numpy(), roster["other"].to_numpy()
     rows, columns = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
 
-    sums = np.zeros((6, len(rows), len(columns)))
-    for values, present in _dense_stretches(days, rets):
-        x, y, has_x, has_y = values[rows], values[columns].T, present[rows], present[columns].T
-        sums += [has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y]
+    total = _Moments.of_no_days(len(rows), len(columns))
+    for stretch in stretches:
+        rets = _by_day(stretch, symbols)
+        total.add(_moments(rets[rows], rets[columns]))
 
-    wanted = (sums[0] >= min_days) & ((block[0] != other[0]) | (rows[:, None] < columns))
+    wanted = (total.days >= min_days) & ((block[0] != other[0]) | (rows[:, None] < columns))
+    wanted &= (total.squares > 0).all(axis=0)
     row, column = wanted.nonzero()
     a, b = rows[row], columns[column]
-    common, sum_x, sum_y, squares_x, squares_y, products = sums[:, wanted]
-    xx, yy, xy = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common, products - sum_x * sum_y / common
-    inexact = np.flatnonzero((xx < _CANCELLATION * squares_x) | (yy < _CANCELLATION * squares_y))
-    xx[inexact], yy[inexact], xy[inexact] = _scatter(days, rets, a[inexact], b[inexact])
-
-    varies = (xx > 0) & (yy > 0)
     return _Tile(
-        symbols=members["symbol"].combine_chunks(),
-        a=np.minimum(a, b)[varies],
-        b=np.maximum(a, b)[varies],
-        days=common[varies].astype(np.int64),
-        correlation=(xy[varies] / np.sqrt(xx[varies] * yy[varies])).clip(-1, 1),
+        symbols=symbols,
+        a=np.minimum(a, b),
+        b=np.maximum(a, b),
+        days=total.days[wanted].astype(np.int64),
+        correlation=(total.products[wanted] / np.sqrt(total.squares[:, wanted].prod(axis=0))).clip(-1, 1),
     )
 
 
-def _dense_stretches(days: pa.ListArray, rets: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The series, a stretch of days at a time, as a matrix of symbols by days that is 0 where absent, and its mask.
-
-    Each series is shifted by its median, which keeps sums small in spite of outliers and makes a constant one 0.
-    """
-    symbol = days.value_parent_indices().to_numpy()
+def _by_day(stretch: pa.Table, symbols: pa.Array) -> np.ndarray:
+    """The returns of a stretch as a matrix of `symbols` by days that is NaN where absent."""
+    days, rets = stretch["days"].combine_chunks(), stretch["rets"].combine_chunks()
+    symbol = pc.index_in(stretch["symbol"], symbols).to_numpy().repeat(days.value_lengths().to_numpy())
     all_days, day = np.unique(days.flatten().to_numpy(), return_inverse=True)
-    shifted = rets.flatten().to_numpy() - np.array([np.median(series.values) for series in rets])[symbol]
-    for start in range(0, len(all_days), _DAYS_AT_ONCE):
-        end = min(start + _DAYS_AT_ONCE, len(all_days))
-        inside = (day >= start) & (day < end)
-        values, present = np.zeros((2, len(days), end - start))
-        values[symbol[inside], day[inside] - start] = shifted[inside]
-        present[symbol[inside], day[inside] - start] = 1
-        yield values, present
-
-
-def _scatter(days: pa.ListArray, rets: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For pairs of series, both centred sums of squares and the sum of products over common days, in two passes."""
-    all_days, sums = np.sort(days.flatten().unique().to_numpy()), np.empty((3, len(a)))
-
-    def by_day(series: np.ndarray) -> np.ndarray:
-        matrix, own_days = np.full((len(series), len(all_days)), np.nan), days.take(series)
-        matrix[own_days.value_parent_indices(), all_days.searchsorted(own_days.flatten())] = rets.take(series).flatten()
-        return matrix
-
-    step = max(_CELLS_AT_ONCE // len(all_days), 1)
-    for pairs in (slice(start, start + step) for start in range(0, len(a), step)):
-        both = np.stack([by_day(a[pairs]), by_day(b[pairs])])
+    matrix = np.full((len(symbols), len(all_days)), np.nan)
+    matrix[symbol, day] = rets.flatten().to_numpy()
+    return matrix
+
+
+def _moments(left: np.ndarray, right: np.ndarray) -> _Moments:
+    """The moments of each series of one matrix with each of another."""
+    (x, has_x, origin_x), (y, has_y, origin_y) = _shifted(left), _shifted(right)
+    days, origins = has_x @ has_y.T, np.stack(np.broadcast_arrays(origin_x, origin_y.T))
+    sums, raw_squares = np.stack([x @ has_y.T, has_x @ y.T]), np.stack([x**2 @ has_y.T, has_x @ y.T**2])
+    means = sums / np.maximum(days, 1)
+    squares, products = raw_squares - sums * means, x @ y.T - sums[0] * means[1]
+
+    inexact = np.argwhere((squares < _CANCELLATION * raw_squares).any(axis=0))
+    step = _CELLS_AT_ONCE // left.shape[1]
+    for start in range(0, len(inexact), step):
+        row, column = inexact[start : start + step].T
+        both = np.stack([left[row], right[column]])
         both[:, np.isnan(both).any(axis=0)] = np.nan
         # Shifting by one of its own values makes a constant series exactly zero.
-        both -= np.nanmax(both, axis=2, keepdims=True)
-        x, y = both - np.nanmean(both, axis=2, keepdims=True)
-        sums[:, pairs] = np.nansum([x * x, y * y, x * y], axis=2)
-    return sums
+        origins[:, row, column] = np.nanmax(both, axis=2)
+        both -= origins[:, row, column, None]
+        means[:, row, column] = np.nanmean(both, axis=2)
+        both -= means[:, row, column, None]
+        squares[:, row, column] = np.nansum(both**2, axis=2)
+        products[row, column] = np.nansum(both[0] * both[1], axis=1)
+    return _Moments(days, origins, means, squares, products)
+
+
+def _shifted(rets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Series less their medians and 0 where absent, their mask, and the medians. Outliers leave the sums small."""
+    present = ~np.isnan(rets)
+    middle = present.sum(axis=1, keepdims=True) // 2
+    medians = np.nan_to_num(np.take_along_axis(np.sort(rets, axis=1), middle, axis=1))
+    return np.where(present, rets - medians, 0), present.astype(np.float64), medians

@@ -31,13 +31,14 @@ def adjusted_closes(history: DataFrame) -> DataFrame:
     return history.withColumn("adj_close", _adjusted("close")).where(F.col("adj_close") > 0)
 
 
-def return_series(returns: DataFrame) -> DataFrame:
-    """One row per symbol, with its `days` since 1970 and their `rets` as arrays in date order.
+def return_series(returns: DataFrame, *parts: str) -> DataFrame:
+    """One row per symbol and value of any `parts`, with its `days` since 1970 and their `rets` as arrays in date order.
 
     The calendar bounds the arrays: a century of trading makes 25,000 elements.
     """
     series = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("days"), F.col("ret").alias("rets"))))
-    return returns.groupBy("symbol").agg(series.alias("series")).select("symbol", "series.days", "series.rets")
+    grouped = returns.groupBy("symbol", *parts).agg(series.alias("series"))
+    return grouped.select("symbol", *parts, "series.days", "series.rets")
 
 
 def period_bars(history: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> DataFrame:
