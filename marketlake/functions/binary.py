@@ -21,10 +21,13 @@ ANY_NAME = "(?s).*"
 NO_NAME = "(?!)"
 
 _SPARK_TYPES = {"u": "bigint", "i": "bigint", "f": "double", "S": "string"}
-_BATCH_BYTES = 32 << 20
+# Spark hands over batches of up to 64 MB, and decoding makes several copies. So it goes by portions of this size.
+_BATCH_BYTES = 2 << 20
 # Damaged bytes fail in the zip reader or in a decompressor, or lead to an impossible offset, name or method.
 ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
+_Files = list[tuple[str, bytes | None]]
+
 
 def bounded_groups(items: Iterable, size_of: Callable, limit: int = _BATCH_BYTES) -> Iterator[list]:
     """Consecutive items in lists whose sizes add up to at most `limit`. An item that is larger stands alone."""
@@ -61,14 +64,10 @@ def read_uint32(content: Column | str, offset: int) -> Column:
 
 def unpack_records(content: Column | str, layout: np.dtype) -> Column:
     """The complete records in a binary value, as an array of structs. Numbers are widened without rounding."""
-    fields = ", ".join(f"{name} {_SPARK_TYPES[layout[name].kind]}" for name in layout.names)
 
-    @F.arrow_udf(f"array<struct<{fields}>>")
-    def unpack(contents: pa.Array) -> pa.Array:
-        whole, offsets = _whole_records(contents, layout.itemsize)
-        records = np.frombuffer(whole, layout)
-        values = pa.StructArray.from_arrays([_widen(records[name]) for name in layout.names], layout.names)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    @F.arrow_udf(_records_type(layout))
+    def unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_unpacked(contents, layout) for contents in _portions(batches))
 
     return unpack(content)
 
@@ -105,8 +104,7 @@ def decipher_records(content: Column | str, cipher_table: bytes, record_size: in
     def mix(x: np.ndarray) -> np.ndarray:
         return ((boxes[0][x >> 24] + boxes[1][x >> 16 & 255]) ^ boxes[2][x >> 8 & 255]) + boxes[3][x & 255]
 
-    @F.arrow_udf("binary")
-    def decipher(contents: pa.Array) -> pa.Array:
+    def decipher_portion(contents: list[bytes]) -> pa.Array:
         whole, offsets = _whole_records(contents, record_size)
         records = np.frombuffer(whole, np.uint8).reshape(-1, record_size).copy()
         halves = records[:, : 8 * blocks].copy().view("<u4")
@@ -117,31 +115,51 @@ def decipher_records(content: Column | str, cipher_table: bytes, record_size: in
         records[:, : 8 * blocks] = halves.view(np.uint8)
         return _split_bytes(records.ravel(), offsets * record_size)
 
+    @F.arrow_udf("binary")
+    def decipher(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(decipher_portion, _portions(batches))
+
     return decipher(content)
 
 
-def zip_members(content: Column | str, wanted: str = ANY_NAME) -> Column:
-    """The files in a zip whose names match `wanted`, as an array of (member, content).
+def zip_members(content: Column | str, wanted: str = ANY_NAME, inside: str | None = None) -> Column:
+    """The files in a zip, or in its inner zip named `inside`, whose names match `wanted`, as (member, content) array.
 
     Every file's checksum is verified, wanted or not. A null or damaged zip gives one element with null content.
     This suits archives whose format bounds their size; `sources.zips` splits the others over many tasks.
     """
 
-    def members(archive: bytes | None) -> list[tuple[str, bytes | None]]:
-        try:
-            with zipfile.ZipFile(io.BytesIO(archive or b"")) as opened:
-                files = ((entry.filename, opened.read(entry)) for entry in opened.infolist() if not entry.is_dir())
-                return list({name: data for name, data in files if re.fullmatch(wanted, name)}.items())
-        except ZIP_ERRORS:
-            return [("", None)]
-
     @F.arrow_udf("array<struct<member string, content binary>>")
     def unzip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("member", pa.string()), ("content", pa.binary())]))
-        for archives in batches:
-            opened = (members(archive.as_py()) for archive in archives)
-            for group in bounded_groups(opened, lambda files: sum(len(data or b"") for _, data in files)):
-                yield pa.array(group, kind)
+        return (pa.array(opened, kind) for opened in _opened_portions(batches, wanted, inside))
+
+    return unzip(content)
+
+
+def zip_records(content: Column | str, wanted: str, **kinds: tuple[str, np.dtype]) -> Column:
+    """As `zip_members`, with the files decoded where they are inflated, so that their bytes go no further.
+
+    Each of the `kinds` is a suffix and a layout. A file's content becomes a struct of its `size` and one array for each
+    kind, which holds its complete records if its name has that suffix and is empty otherwise.
+    """
+    fields = ", ".join(f"{kind} {_records_type(layout)}" for kind, (_, layout) in kinds.items())
+
+    def decode(opened: list[_Files]) -> pa.Array:
+        files = [file for members in opened for file in members]
+        sizes = pa.array([None if data is None else len(data) for _, data in files], pa.int64())
+        records = (
+            _unpacked([data if data and name.endswith(suffix) else b"" for name, data in files], layout)
+            for suffix, layout in kinds.values()
+        )
+        contents = pa.StructArray.from_arrays([sizes, *records], ["size", *kinds], mask=sizes.is_null())
+        names = pa.array([name for name, _ in files], pa.string())
+        offsets = pa.array(np.cumsum([0, *map(len, opened)]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([names, contents], ["member", "content"]))
+
+    @F.arrow_udf(f"array<struct<member string, content struct<size bigint, {fields}>>>")
+    def unzip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(decode, _opened_portions(batches, wanted))
 
     return unzip(content)
 
@@ -163,9 +181,48 @@ def clean_name(padded: Column | str) -> Column:
     return decode_gbk(padded)
 
 
-def _whole_records(contents: pa.Array, size: int) -> tuple[bytes, np.ndarray]:
+def _portions(batches: Iterator[pa.Array]) -> Iterator[list[bytes]]:
+    """The binary values of each batch in lists of bounded size. A null is empty."""
+    for contents in batches:
+        yield from bounded_groups((content.as_py() or b"" for content in contents), len)
+
+
+def _opened_portions(batches: Iterator[pa.Array], wanted: str, inside: str | None = None) -> Iterator[list[_Files]]:
+    """The wanted files of each zip, for so many zips at a time that their inflated size is bounded."""
+
+    def files_of(archive: bytes | None) -> _Files:
+        zips = [archive] if inside is None else [inner for _, inner in _zip_files(archive, re.escape(inside))]
+        return [file for each in zips for file in _zip_files(each, wanted)]
+
+    for archives in batches:
+        opened = (files_of(archive.as_py()) for archive in archives)
+        yield from bounded_groups(opened, lambda files: sum(len(data or b"") for _, data in files))
+
+
+def _zip_files(archive: bytes | None, wanted: str) -> _Files:
+    try:
+        with zipfile.ZipFile(io.BytesIO(archive or b"")) as opened:
+            files = ((entry.filename, opened.read(entry)) for entry in opened.infolist() if not entry.is_dir())
+            return list({name: data for name, data in files if re.fullmatch(wanted, name)}.items())
+    except ZIP_ERRORS:
+        return [("", None)]
+
+
+def _records_type(layout: np.dtype) -> str:
+    fields = ", ".join(f"{name} {_SPARK_TYPES[layout[name].kind]}" for name in layout.names)
+    return f"array<struct<{fields}>>"
+
+
+def _unpacked(contents: list[bytes], layout: np.dtype) -> pa.Array:
+    whole, offsets = _whole_records(contents, layout.itemsize)
+    records = np.frombuffer(whole, layout)
+    values = pa.StructArray.from_arrays([_widen(records[name]) for name in layout.names], layout.names)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _whole_records(contents: list[bytes], size: int) -> tuple[bytes, np.ndarray]:
     """The complete records of all values end to end, and the record number at which each value starts."""
-    values = [value[: len(value) // size * size] for value in contents.fill_null(b"").to_pylist()]
+    values = [value[: len(value) // size * size] for value in contents]
     return b"".join(values), np.cumsum([0, *(len(value) // size for value in values)])
 
 

@@ -82,8 +82,8 @@ def read_corporate_actions(files: DataFrame, cipher_table: bytes) -> DataFrame:
 
 def holiday_lists(archives: DataFrame) -> DataFrame:
     """The holiday lists that can be read, as (path, content)."""
-    inner = unzip(archives.where(is_action_archive()), re.escape(INNER_ARCHIVE))
-    return unzip(inner, re.escape(LIST_MEMBER)).where(F.isnotnull("content")).drop("member")
+    lists = unzip(archives.where(is_action_archive()), re.escape(LIST_MEMBER), inside=INNER_ARCHIVE)
+    return lists.where(F.isnotnull("content")).drop("member")
 
 
 def read_holidays(lists: DataFrame) -> DataFrame:

@@ -30,12 +30,13 @@ def day_archives(archives: DataFrame) -> DataFrame:
     return archives.withColumn("archive_date", archive_date).where(F.isnotnull("archive_date"))
 
 
-def unzip(archives: DataFrame, wanted: str = ANY_NAME) -> DataFrame:
+def unzip(archives: DataFrame, wanted: str = ANY_NAME, inside: str | None = None) -> DataFrame:
     """One row per file of small archives whose name matches `wanted`, as (path, member, content), without a shuffle.
 
-    A null or damaged archive gives one row with an empty member name and null content.
+    With `inside`, the files are those of the inner zip of that name. A null or damaged archive gives one row with an
+    empty member name and null content.
     """
-    return archives.select("path", F.inline(zip_members("content", wanted)))
+    return archives.select("path", F.inline(zip_members("content", wanted, inside)))
 
 
 def unpack_members(archives: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ same archive, so they are paired and joined where that archive is read, without
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.binary import record_layout, unpack_records, zip_members
+from marketlake.functions.binary import record_layout, zip_records
 from marketlake.functions.columns import nearest_integer
 from marketlake.functions.symbols import price_scale
 from marketlake.functions.times import short_date
@@ -37,21 +37,22 @@ def read_snapshots(archives: DataFrame) -> DataFrame:
         index, quotes = (F.try_element_at("members", F.concat(name, F.lit(suffix))) for suffix in (".cod", ".md1"))
         return F.struct(name.alias("snapshot"), index.alias("index"), quotes.alias("quotes"))
 
+    members = zip_records("content", _MEMBER_NAME, entries=(".cod", INDEX_ENTRY), blocks=(".md1", QUOTE_BLOCK))
     names = F.array_distinct(F.transform(F.map_keys("members"), lambda member: F.substring_index(member, ".", 1)))
     is_corrupt = F.col("snapshot") == ""
     decoded = {
         "date": short_date(F.substring("snapshot", 3, 6)),
         "status": F.when(is_corrupt, "corrupt_archive")
         .when(F.isnull("index"), "no_index")
-        .when(F.length("index") % INDEX_ENTRY.itemsize != 0, "bad_length")
+        .when(F.col("index.size") % INDEX_ENTRY.itemsize != 0, "bad_length")
         .when(F.isnull("quotes"), "no_quotes")
         .otherwise("paired"),
-        "entries": unpack_records("index", INDEX_ENTRY),
-        "blocks": unpack_records("quotes", QUOTE_BLOCK),
+        "entries": F.coalesce("index.entries", F.array()),
+        "blocks": F.coalesce("quotes.blocks", F.array()),
     }
     return (
         day_archives(archives)
-        .withColumn("members", F.map_from_entries(zip_members("content", _MEMBER_NAME)))
+        .withColumn("members", F.map_from_entries(members))
         .select("path", "landed_at", F.inline(F.transform(names, pair)))
         .withColumns(decoded)
         .where(F.isnotnull("date") | is_corrupt)

@@ -1,12 +1,16 @@
 """What a task holds at once must not grow with the tables. All archives, prices and returns here are made up."""
 
+import re
 import tracemalloc
 
 import pytest
 from pyspark.sql import DataFrame
 
 from marketlake.research import correlation
-from tests.support import assert_rows
+from marketlake.schemas import ARCHIVES
+from marketlake.sources import action_files, snapshots
+from tests import vendor
+from tests.support import assert_rows, day, frame, physical_plan
 
 
 @pytest.fixture
@@ -37,3 +41,19 @@ def test_clusters_of_a_long_history_take_little_memory(long_history):
     clusters = correlation.correlation_clusters(long_history)
 
     assert_rows(clusters, [(f"s{n:02d}", f"s{n - n % 2:02d}", 2, 1) for n in range(40)])
+
+
+def python_steps(rows: DataFrame) -> int:
+    """How many Python workers a task of this plan keeps busy at once."""
+    return len(re.findall(r"\(\d+\) (?:ArrowEvalPython|MapInArrow)", physical_plan(rows)))
+
+
+def test_a_task_opens_snapshots_or_holiday_lists_in_one_python_worker(spark):
+    listed = vendor.action_archive([], [b"Y1=2025,0101,"])
+    archives = frame(spark, ARCHIVES, [vendor.day_archive("2025-01-02", {"sh600000": 10.0}), listed])
+
+    opened, lists = snapshots.read_snapshots(archives), action_files.holiday_lists(archives)
+
+    assert python_steps(opened) == python_steps(lists) == 1
+    assert_rows(snapshots.first_delivered_bars(opened).select("symbol", "close"), [("sh600000", 10.0)])
+    assert_rows(action_files.read_holidays(lists), [(day("2025-01-01"),)])
