@@ -57,3 +57,9 @@ def test_a_task_opens_snapshots_or_holiday_lists_in_one_python_worker(spark):
     assert python_steps(opened) == python_steps(lists) == 1
     assert_rows(snapshots.first_delivered_bars(opened).select("symbol", "close"), [("sh600000", 10.0)])
     assert_rows(action_files.read_holidays(lists), [(day("2025-01-01"),)])
+
+
+def test_peers_of_a_long_history_take_little_memory(long_history):
+    peers = correlation.correlated_peers(long_history, peers=1)
+
+    assert_rows(peers, [(f"s{n:02d}", 1, f"s{n ^ 1:02d}", 25_000, 1.0) for n in range(40)])
