@@ -2,10 +2,14 @@
 
 import re
 import tracemalloc
+from collections.abc import Callable
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marketlake.functions import binary
 from marketlake.research import correlation
 from marketlake.schemas import ARCHIVES
 from marketlake.sources import action_files, snapshots
@@ -63,3 +67,24 @@ def test_peers_of_a_long_history_take_little_memory(long_history):
     peers = correlation.correlated_peers(long_history, peers=1)
 
     assert_rows(peers, [(f"s{n:02d}", 1, f"s{n ^ 1:02d}", 25_000, 1.0) for n in range(40)])
+
+
+@pytest.fixture
+def in_portions(monkeypatch) -> Callable[..., pa.ChunkedArray]:
+    """Runs a codec on one batch of 200 copies of a value, as a worker would. No portion may reach 4 MB."""
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: lambda _: function)
+
+    def run(codec: Callable, value, *arguments, **options) -> pa.ChunkedArray:
+        portions = list(codec("content", *arguments, **options)(iter([pa.array([value] * 200)])))
+        assert len(portions) > 1 and max(portion.nbytes for portion in portions) < 4 << 20
+        return pa.chunked_array(portions)
+
+    return run
+
+
+def test_a_batch_of_archives_is_inflated_in_portions(in_portions):
+    content = bytes(100_000)
+
+    members = in_portions(binary.zip_members, vendor.zipped({"gbbq": content}))
+
+    assert members.to_pylist() == [[{"member": "gbbq", "content": content}]] * 200
