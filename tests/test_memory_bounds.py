@@ -88,3 +88,11 @@ def test_a_batch_of_archives_is_inflated_in_portions(in_portions):
     members = in_portions(binary.zip_members, vendor.zipped({"gbbq": content}))
 
     assert members.to_pylist() == [[{"member": "gbbq", "content": content}]] * 200
+
+
+def test_a_batch_of_actions_is_deciphered_in_portions(in_portions):
+    record = vendor.action_file([("600000", 20250102, 1, 1.0, 0.0, 0.0, 0.0)])[4:]
+
+    clear = in_portions(binary.decipher_records, record * 2000, vendor.CIPHER, len(record), 3).to_pylist()
+
+    assert clear[0][1:7] == b"600000" and clear == [clear[0][: len(record)] * 2000] * 200
