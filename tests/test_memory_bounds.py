@@ -96,3 +96,10 @@ def test_a_batch_of_actions_is_deciphered_in_portions(in_portions):
     clear = in_portions(binary.decipher_records, record * 2000, vendor.CIPHER, len(record), 3).to_pylist()
 
     assert clear[0][1:7] == b"600000" and clear == [clear[0][: len(record)] * 2000] * 200
+
+
+def test_the_spanning_tree_of_a_long_history_takes_little_memory(long_history):
+    edges = correlation.correlation_spanning_tree(long_history).collect()
+
+    assert len(edges) == 39
+    assert_rows([edge for edge in edges if edge[2] > 0.1], [(f"s{n:02d}", f"s{n + 1:02d}", 1) for n in range(0, 40, 2)])
