@@ -103,3 +103,11 @@ def test_the_spanning_tree_of_a_long_history_takes_little_memory(long_history):
 
     assert len(edges) == 39
     assert_rows([edge for edge in edges if edge[2] > 0.1], [(f"s{n:02d}", f"s{n + 1:02d}", 1) for n in range(0, 40, 2)])
+
+
+def test_a_batch_of_records_is_unpacked_in_portions(in_portions):
+    content = b"".join(vendor.index_entry("600000", slot) for slot in range(400))
+
+    entries = in_portions(binary.unpack_records, content + b"cut off", snapshots.INDEX_ENTRY)
+
+    assert entries.to_pylist() == [[{"code": "600000", "slot": slot} for slot in range(400)]] * 200
