@@ -111,3 +111,12 @@ def test_a_batch_of_records_is_unpacked_in_portions(in_portions):
     entries = in_portions(binary.unpack_records, content + b"cut off", snapshots.INDEX_ENTRY)
 
     assert entries.to_pylist() == [[{"code": "600000", "slot": slot} for slot in range(400)]] * 200
+
+
+def test_a_batch_of_snapshots_is_decoded_in_portions_without_passing_on_their_bytes(in_portions):
+    archive = vendor.zipped({"a.cod": vendor.index_entry("600000", 7), "a.md1": bytes(100_000)})
+
+    files = in_portions(binary.zip_records, archive, binary.ANY_NAME, entries=(".cod", snapshots.INDEX_ENTRY))
+
+    index = {"member": "a.cod", "content": {"size": 150, "entries": [{"code": "600000", "slot": 7}]}}
+    assert files.to_pylist() == [[index, {"member": "a.md1", "content": {"size": 100_000, "entries": []}}]] * 200
