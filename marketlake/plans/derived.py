@@ -112,7 +112,7 @@ def restate_symbols(store: Store, symbols: DataFrame, action_change: Change) ->
     bars = store.read(DAILY_BARS).join(symbols, "symbol", "left_semi")
     actions = store.read(CORPORATE_ACTIONS, edition=actions_after).join(symbols, "symbol", "left_semi")
     stored = derived_history(store).join(symbols, "symbol", "left_semi").select(*_KEY, values.alias("old"))
-    recomputed = derive_history(bars, actions).select(PRICED_BARS.columns)
+    recomputed = derive_history(bars, actions, partitions=store.buckets).select(PRICED_BARS.columns)
     restated, found = measured_checkpoint(
         recomputed.join(stored, _KEY).where(~F.equal_null("old", values)),
         years=F.collect_set(partition_of(PRICED_BARS)),

@@ -27,7 +27,7 @@ def freshness_report(spark: SparkSession, folder: str, days_ahead: int = 30) ->
     inputs = Inputs(spark, folder)
     store = inputs.new_store(DAILY_BARS, CORPORATE_ACTIONS, HOLIDAYS)
     stages = [{"state": "bars"} | latest_dates(store)]
-    history = derive_history(store.read(DAILY_BARS), store.read(CORPORATE_ACTIONS))
+    history = derive_history(store.read(DAILY_BARS), store.read(CORPORATE_ACTIONS), partitions=store.buckets)
     store.replace(PRICED_BARS, history.withColumn("hfq_factor", F.lit(None)))
     stages.append({"state": "metrics"} | latest_dates(store))
     refresh_derived(store)

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake import tables
 from marketlake.functions import binary
+from marketlake.queries import monitoring
 from marketlake.research import correlation
-from marketlake.schemas import ARCHIVES
+from marketlake.schemas import ARCHIVES, PRICED_BARS
 from marketlake.sources import action_files, snapshots
 from tests import vendor
 from tests.support import assert_rows, day, frame, physical_plan
@@ -120,3 +122,19 @@ def test_a_batch_of_snapshots_is_decoded_in_portions_without_passing_on_their_by
 
     index = {"member": "a.cod", "content": {"size": 150, "entries": [{"code": "600000", "slot": 7}]}}
     assert files.to_pylist() == [[index, {"member": "a.md1", "content": {"size": 100_000, "entries": []}}]] * 200
+
+
+def test_the_freshness_report_derives_each_bucket_in_a_task_of_its_own(spark, built_landing, monkeypatch):
+    laid_out, shuffles = tables.laid_out, []
+
+    def noting_shuffles(rows, table, *layout):
+        if table == PRICED_BARS:
+            shuffles.extend(re.findall(r"hashpartitioning\(symbol#\d+, \d+\), (\w+)", physical_plan(rows)))
+        return laid_out(rows, table, *layout)
+
+    monkeypatch.setattr(tables, "laid_out", noting_shuffles)
+
+    monitoring.freshness_report(spark, built_landing)
+
+    # Adaptive execution would merge the partitions of any other kind of shuffle.
+    assert shuffles == ["REPARTITION_BY_NUM"] * 2
