@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from marketlake import tables
 from marketlake.functions import binary
+from marketlake.plans import daily_bars
 from marketlake.queries import monitoring
 from marketlake.research import correlation
-from marketlake.schemas import ARCHIVES, PRICED_BARS
+from marketlake.schemas import ARCHIVES, DAILY_BARS, PRICED_BARS
 from marketlake.sources import action_files, snapshots
 from tests import vendor
-from tests.support import assert_rows, day, frame, physical_plan
+from tests.support import assert_rows, bar, day, frame, physical_plan
 
 
 @pytest.fixture
@@ -138,3 +139,14 @@ def test_the_freshness_report_derives_each_bucket_in_a_task_of_its_own(spark, bu
 
     # Adaptive execution would merge the partitions of any other kind of shuffle.
     assert shuffles == ["REPARTITION_BY_NUM"] * 2
+
+
+def test_a_backfill_opens_its_archives_in_one_python_worker_per_task(spark, store, monkeypatch):
+    checkpoint, steps = daily_bars.checkpoint, []
+    monkeypatch.setattr(daily_bars, "checkpoint", lambda rows: steps.append(python_steps(rows)) or checkpoint(rows))
+    daily_bars.adopt_tables(store, {DAILY_BARS: frame(spark, DAILY_BARS, [bar("sh600000", "2025-01-03", 11.0)])})
+
+    gaps = daily_bars.backfill_gaps(store, frame(spark, ARCHIVES, [vendor.day_archive("2025-01-02", {"sh600000": 10})]))
+
+    assert steps == [1]
+    assert_rows(gaps.select("date", "close", "reason"), [(day("2025-01-02"), 10.0, "missed_day")])
