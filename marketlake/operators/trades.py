@@ -27,8 +27,12 @@ def trade_value() -> Column:
 
 
 def valid_trades(ticks: DataFrame) -> DataFrame:
-    """The ticks with a positive price and volume, each once. A redelivery repeats the whole row."""
-    return ticks.where(is_valid_tick()).select(TICKS.columns).distinct()
+    """The ticks with a positive price and volume, each once. A redelivery repeats the whole row.
+
+    Redeliveries are rare, so the ticks are shuffled first. A scanning task would otherwise hold its whole split in a
+    hash table, only to pass nearly all of it on.
+    """
+    return ticks.where(is_valid_tick()).select(TICKS.columns).repartition(*TICKS.columns).distinct()
 
 
 def summarize_trades(trades: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:

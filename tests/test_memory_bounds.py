@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from marketlake import tables
 from marketlake.functions import binary
+from marketlake.operators.trades import valid_trades
 from marketlake.plans import daily_bars
 from marketlake.queries import monitoring
 from marketlake.research import correlation
-from marketlake.schemas import ARCHIVES, DAILY_BARS, PRICED_BARS
+from marketlake.schemas import ARCHIVES, DAILY_BARS, PRICED_BARS, TICKS
 from marketlake.sources import action_files, snapshots
 from tests import vendor
-from tests.support import assert_rows, bar, day, frame, physical_plan
+from tests.support import assert_rows, bar, day, frame, physical_plan, tick
 
 
 @pytest.fixture
@@ -150,3 +151,13 @@ def test_a_backfill_opens_its_archives_in_one_python_worker_per_task(spark, stor
 
     assert steps == [1]
     assert_rows(gaps.select("date", "close", "reason"), [(day("2025-01-02"), 10.0, "missed_day")])
+
+
+def test_redeliveries_are_dropped_after_the_shuffle_so_that_no_task_holds_its_split(spark):
+    first, second = (tick("sh600000", "2025-01-02 09:30", seq, 10.0) for seq in (1, 2))
+
+    trades = valid_trades(frame(spark, TICKS, [first, second, first, tick("sh600000", "2025-01-02 09:30", 3, 0.0)]))
+
+    steps = re.findall(r"\(\d+\) (Exchange|HashAggregate)", physical_plan(trades))
+    assert steps == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert_rows(trades, [first, second])
