@@ -75,8 +75,7 @@ def unpack_records(content: Column | str, layout: np.dtype) -> Column:
 def pack_records(records: Column | str, layout: np.dtype) -> Column:
     """The bytes of an array of structs. An integer that does not fit its field fails the job."""
 
-    @F.arrow_udf("binary")
-    def pack(arrays: pa.Array) -> pa.Array:
+    def pack_portion(arrays: pa.Array) -> pa.Array:
         values = arrays.flatten()
         packed = np.zeros(len(values), layout)
         for name in layout.names:
@@ -87,6 +86,13 @@ def pack_records(records: Column | str, layout: np.dtype) -> Column:
         offsets = np.cumsum([0, *arrays.value_lengths().fill_null(0).to_pylist()])
         return _split_bytes(packed.view(np.uint8), offsets * layout.itemsize)
 
+    @F.arrow_udf("binary")
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for arrays in batches:
+            sizes = [length * layout.itemsize for length in arrays.value_lengths().fill_null(0).to_pylist()]
+            for places in bounded_groups(range(len(arrays)), sizes.__getitem__):
+                yield pack_portion(arrays.slice(places[0], len(places)))
+
     return pack(records)
 
 

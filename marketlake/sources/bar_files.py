@@ -151,13 +151,15 @@ def encode_minute_files(bars: DataFrame, by_month: bool = True) -> DataFrame:
     There is one per symbol and month, or else one per symbol. Nulls are written as 0. The clock bounds each file.
     """
     time = packed_date(F.to_date("datetime")) + minute_of_day("datetime") * _HALF_WORD
-    months = [F.trunc(F.to_date("datetime"), "month").alias("month")] if by_month else []
+    keys = ["symbol", "month"] if by_month else ["symbol"]
     folder = F.format_string("%04d%02d/", F.year("month"), F.month("month")) if by_month else F.lit("")
     path = F.concat(folder, F.url_encode("symbol"), F.lit(".01"))
     return (
         _in_price_units(bars.fillna({"amount": 0.0, "volume": 0}))
-        .withColumns({"time": time, "flag": F.lit(0)})
-        .groupBy("symbol", *months)
+        .withColumns({"time": time, "flag": F.lit(0), "month": F.trunc(F.to_date("datetime"), "month")})
+        # A task hands all its files to Python at once, so their partitions must not be merged.
+        .transform(spread, *keys)
+        .groupBy(*keys)
         .agg(
             F.min("datetime").alias("first_minute"),
             F.max("datetime").alias("last_minute"),

@@ -15,8 +15,8 @@ from marketlake.operators.trades import valid_trades
 from marketlake.plans import daily_bars
 from marketlake.queries import monitoring
 from marketlake.research import correlation
-from marketlake.schemas import ARCHIVES, DAILY_BARS, PRICED_BARS, TICKS
-from marketlake.sources import action_files, snapshots
+from marketlake.schemas import ARCHIVES, DAILY_BARS, MINUTE_BARS, PRICED_BARS, TICKS
+from marketlake.sources import action_files, bar_files, snapshots
 from tests import vendor
 from tests.support import assert_rows, bar, day, frame, physical_plan, tick
 
@@ -153,6 +153,21 @@ def test_a_backfill_opens_its_archives_in_one_python_worker_per_task(spark, stor
     assert_rows(gaps.select("date", "close", "reason"), [(day("2025-01-02"), 10.0, "missed_day")])
 
 
+def test_a_batch_of_records_is_packed_in_portions(in_portions):
+    layout = binary.record_layout(64, number=(0, "u1"))
+
+    packed = in_portions(binary.pack_records, [{"number": 7}] * 1000, layout)
+
+    assert packed.to_pylist() == [(b"\7" + bytes(63)) * 1000] * 200
+
+
+@pytest.mark.parametrize("by_month", [True, False])
+def test_minute_files_are_spread_over_all_tasks_in_one_shuffle(spark, by_month):
+    files = bar_files.encode_minute_files(frame(spark, MINUTE_BARS, [bar("sh600000", "2025-01-02 09:30", 1)]), by_month)
+
+    assert re.findall(r"hashpartitioning\(.*\), (\w+)", physical_plan(files)) == ["REPARTITION_BY_NUM"]
+
+
 def test_redeliveries_are_dropped_after_the_shuffle_so_that_no_task_holds_its_split(spark):
     first, second = (tick("sh600000", "2025-01-02 09:30", seq, 10.0) for seq in (1, 2))
 
