@@ -2,16 +2,17 @@
 
 Symbols are hashed into blocks, and each pair of blocks is one tile of the correlation matrix. A task computes its
 tile with matrix products and passes on only what the answer can depend on: each stock's best peers, or a spanning
-forest. The returns stream by in stretches of days, of which only running moments are kept. So memory per task is fixed
-however long the history, and the rows shuffled grow with stocks times blocks rather than stocks squared.
+forest. The returns stream by in stretches of days, of which only running moments are kept, and the work on them goes
+by portions of pairs. So memory per task is fixed however long the history, and the rows shuffled grow with stocks times
+blocks rather than stocks squared.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
-from math import ceil, isqrt
+from math import ceil
 from operator import itemgetter
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,15 @@ from marketlake.operators.ranking import top_rows
 from marketlake.research.panels import return_series
 from marketlake.runtime import checkpoint, counted_checkpoint, spread
 
-# Every series is shuffled once per block, so blocks are as large as a task's memory allows at 200 bytes a pair.
-TILE_BYTES = 256 << 20
-BLOCK_SYMBOLS = isqrt(TILE_BYTES // 200)
+# Every series is shuffled once per block, so blocks are large. At 64 bytes a pair, a full tile's moments take 86 MB.
+BLOCK_SYMBOLS = 1158
 
 _MIN_BLOCKS = 4
 _STRETCH_DAYS = 256
 # This stretch comes before all dates. It names the stocks and holds no returns.
 _ROSTER = -(2**31)
 _CELLS_AT_ONCE = 250_000
+_PAIRS_AT_ONCE = 50_000
 # Below this ratio of variance to mean square, one-pass sums have lost digits and the pair is computed again.
 _CANCELLATION = 1e-3
 
@@ -52,6 +53,26 @@ class _Tile:
         """The sort key for strongest first. Nine decimals keep the order of the sums from deciding a tie."""
         return -np.rint(self.correlation * 1e9).astype(np.int64)
 
+    def take(self, pairs: np.ndarray) -> Self:
+        return replace(self, **{name: getattr(self, name)[pairs] for name in ("a", "b", "days", "correlation")})
+
+    def thinned(self, pick: Callable[[Self], np.ndarray]) -> Self:
+        """The pairs whose places `pick` returns. It is offered a portion at a time, with those it has kept so far."""
+        kept = np.empty(0, np.int64)
+        for start in range(0, len(self.a), _PAIRS_AT_ONCE):
+            offered = np.append(kept, np.arange(start, min(start + _PAIRS_AT_ONCE, len(self.a))))
+            kept = offered[pick(self.take(offered))]
+        return self.take(kept)
+
+
+class _Shifted(NamedTuple):
+    """Series of `rets`, also as `values` less their `medians` and 0 where absent, and the mask of those `present`."""
+
+    rets: np.ndarray
+    values: np.ndarray
+    present: np.ndarray
+    medians: np.ndarray
+
 
 @dataclass
 class _Moments:
@@ -88,16 +109,20 @@ def correlated_peers(
 ) -> DataFrame:
     """Each stock's most correlated others over their common dates, ties going to the lesser symbol."""
 
-    def best_peers(tile: _Tile) -> pa.Table:
+    def best_links(tile: _Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         symbol, peer = np.append(tile.a, tile.b), np.append(tile.b, tile.a)
         order = np.lexsort((peer, np.tile(tile.weakness, 2), symbol))
         ranked = symbol[order]
         best = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < peers]
-        pair = best % max(len(tile.a), 1)
+        return best % max(len(tile.a), 1), symbol[best], peer[best]
+
+    def best_peers(tile: _Tile) -> pa.Table:
+        tile = tile.thinned(lambda portion: np.unique(best_links(portion)[0]))
+        pair, symbol, peer = best_links(tile)
         return pa.table(
             {
-                "symbol": tile.symbols.take(symbol[best]),
-                "peer": tile.symbols.take(peer[best]),
+                "symbol": tile.symbols.take(symbol),
+                "peer": tile.symbols.take(peer),
                 "days": tile.days[pair],
                 "correlation": tile.correlation[pair],
                 "weakness": tile.weakness[pair],
@@ -203,22 +228,25 @@ def _correlate(stretches: Iterator[pa.Table], min_days: int) -> _Tile:
     symbols, block, other = roster["symbol"].combine_chunks(), roster["block"].to_numpy(), roster["other"].to_numpy()
     rows, columns = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
 
-    total = _Moments.of_no_days(len(rows), len(columns))
+    strips = np.array_split(rows, max(ceil(len(rows) * len(columns) / _PAIRS_AT_ONCE), 1))
+    totals = [_Moments.of_no_days(len(strip), len(columns)) for strip in strips]
     for stretch in stretches:
         rets = _by_day(stretch, symbols)
-        total.add(_moments(rets[rows], rets[columns]))
-
-    wanted = (total.days >= min_days) & ((block[0] != other[0]) | (rows[:, None] < columns))
-    wanted &= (total.squares > 0).all(axis=0)
-    row, column = wanted.nonzero()
-    a, b = rows[row], columns[column]
-    return _Tile(
-        symbols=symbols,
-        a=np.minimum(a, b),
-        b=np.maximum(a, b),
-        days=total.days[wanted].astype(np.int64),
-        correlation=(total.products[wanted] / np.sqrt(total.squares[:, wanted].prod(axis=0))).clip(-1, 1),
-    )
+        right = _shifted(rets[columns])
+        for strip, total in zip(strips, totals):
+            total.add(_moments(_shifted(rets[strip]), right))
+
+    def pairs_of(strip: np.ndarray, total: _Moments) -> tuple[np.ndarray, ...]:
+        wanted = (total.days >= min_days) & ((block[0] != other[0]) | (strip[:, None] < columns))
+        wanted &= (total.squares > 0).all(axis=0)
+        row, column = wanted.nonzero()
+        a, b = strip[row], columns[column]
+        correlation = total.products[wanted] / np.sqrt(total.squares[:, wanted].prod(axis=0))
+        return np.minimum(a, b), np.maximum(a, b), total.days[wanted].astype(np.int64), correlation.clip(-1, 1)
+
+    # Each strip's moments are let go as soon as its pairs are listed.
+    pairs = [pairs_of(strip, totals.pop(0)) for strip in strips]
+    return _Tile(symbols, *map(np.concatenate, zip(*pairs)))
 
 
 def _by_day(stretch: pa.Table, symbols: pa.Array) -> np.ndarray:
@@ -231,19 +259,19 @@ def _by_day(stretch: pa.Table, symbols: pa.Array) -> np.ndarray:
     return matrix
 
 
-def _moments(left: np.ndarray, right: np.ndarray) -> _Moments:
+def _moments(left: _Shifted, right: _Shifted) -> _Moments:
     """The moments of each series of one matrix with each of another."""
-    (x, has_x, origin_x), (y, has_y, origin_y) = _shifted(left), _shifted(right)
+    (_, x, has_x, origin_x), (_, y, has_y, origin_y) = left, right
     days, origins = has_x @ has_y.T, np.stack(np.broadcast_arrays(origin_x, origin_y.T))
     sums, raw_squares = np.stack([x @ has_y.T, has_x @ y.T]), np.stack([x**2 @ has_y.T, has_x @ y.T**2])
     means = sums / np.maximum(days, 1)
     squares, products = raw_squares - sums * means, x @ y.T - sums[0] * means[1]
 
     inexact = np.argwhere((squares < _CANCELLATION * raw_squares).any(axis=0))
-    step = _CELLS_AT_ONCE // left.shape[1]
+    step = _CELLS_AT_ONCE // x.shape[1]
     for start in range(0, len(inexact), step):
         row, column = inexact[start : start + step].T
-        both = np.stack([left[row], right[column]])
+        both = np.stack([left.rets[row], right.rets[column]])
         both[:, np.isnan(both).any(axis=0)] = np.nan
         # Shifting by one of its own values makes a constant series exactly zero.
         origins[:, row, column] = np.nanmax(both, axis=2)
@@ -255,9 +283,9 @@ def _moments(left: np.ndarray, right: np.ndarray) -> _Moments:
     return _Moments(days, origins, means, squares, products)
 
 
-def _shifted(rets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Series less their medians and 0 where absent, their mask, and the medians. Outliers leave the sums small."""
+def _shifted(rets: np.ndarray) -> _Shifted:
+    """Series counted from their medians, so that outliers leave the sums small."""
     present = ~np.isnan(rets)
     middle = present.sum(axis=1, keepdims=True) // 2
     medians = np.nan_to_num(np.take_along_axis(np.sort(rets, axis=1), middle, axis=1))
-    return np.where(present, rets - medians, 0), present.astype(np.float64), medians
+    return _Shifted(rets, np.where(present, rets - medians, 0), present.astype(np.float64), medians)

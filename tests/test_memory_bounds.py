@@ -4,6 +4,7 @@ import re
 import tracemalloc
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
@@ -176,3 +177,44 @@ def test_redeliveries_are_dropped_after_the_shuffle_so_that_no_task_holds_its_sp
     steps = re.findall(r"\(\d+\) (Exchange|HashAggregate)", physical_plan(trades))
     assert steps == ["Exchange", "HashAggregate", "HashAggregate"]
     assert_rows(trades, [first, second])
+
+
+@pytest.fixture
+def wide_market(spark, monkeypatch) -> tuple[DataFrame, np.ndarray]:
+    """45 days of 2,400 stocks, and their correlations. A tile fails if it takes 45 MB, or 14 MB to be reduced."""
+
+    def within(megabytes: int, step: Callable) -> Callable:
+        def run(*arguments):
+            tracemalloc.start()
+            try:
+                result = step(*arguments)
+                assert tracemalloc.get_traced_memory()[1] < megabytes << 20
+            finally:
+                tracemalloc.stop()
+            return result
+
+        return run
+
+    map_tiles = correlation._map_tiles
+    monkeypatch.setattr(correlation, "_correlate", within(45, correlation._correlate))
+    monkeypatch.setattr(correlation, "_map_tiles", lambda rows, step, *rest: map_tiles(rows, within(14, step), *rest))
+    rets = np.random.default_rng(7).normal(0, 0.02, (2400, 45))
+    # Forty copies of one series tie with each other, and for every other stock.
+    rets[::60] = rets[0]
+    stock, days = np.indices(rets.shape).reshape(2, -1)
+    # Day 19,712 begins a new stretch, so moments are merged as well.
+    returns = spark.createDataFrame(pa.table({"stock": stock, "day": 19_690 + days, "ret": rets.ravel()})).selectExpr(
+        "format_string('s%04d', stock) AS symbol", "date_from_unix_date(int(day)) AS date", "ret"
+    )
+    return returns, np.corrcoef(rets)
+
+
+def test_peers_in_a_wide_market_take_little_memory(wide_market):
+    returns, expected = wide_market
+    np.fill_diagonal(expected, -2)
+    best = np.argsort(-expected.round(9), axis=1, kind="stable")[:, :5]
+
+    peers = correlation.correlated_peers(returns)
+
+    places = np.ndenumerate(best)
+    assert_rows(peers, [(f"s{a:04d}", at + 1, f"s{b:04d}", 45, expected[a, b]) for (a, at), b in places], relative=0)
