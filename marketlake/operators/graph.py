@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint
+from marketlake.runtime import checkpoint, counted_checkpoint, measured_checkpoint, written
 
 
 def spanning_forest(edges: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -24,7 +24,9 @@ def spanning_forest(edges: DataFrame, order: Sequence[str]) -> DataFrame:
     while count:
         picks, roots = _pick_best_edges(live)
         kept.append(picks.select("edge").distinct())
-        live, count = counted_checkpoint(_contract(live, roots))
+        # A checkpoint keeps its size estimate, which the joins of each pass multiply until planning takes minutes.
+        live = written(_contract(live, roots), "edges")
+        count = live.count()
     return reduce(DataFrame.union, kept).select("edge.*").select(edges.columns)
 
 

@@ -166,15 +166,18 @@ def correlation_clusters(
 def correlation_spanning_tree(returns: DataFrame, min_days: int = 40, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:
     """The maximum spanning forest of the correlations. An edge that is redundant in its tile is redundant overall."""
 
-    def local_tree(tile: _Tile) -> pa.Table:
+    def forest_edges(tile: _Tile) -> np.ndarray:
         order = np.lexsort((tile.b, tile.a, tile.weakness))
-        kept = order[local_forest(tile.a[order], tile.b[order], len(tile.symbols))[0]]
+        return order[local_forest(tile.a[order], tile.b[order], len(tile.symbols))[0]]
+
+    def local_tree(tile: _Tile) -> pa.Table:
+        forest = tile.thinned(forest_edges)
         return pa.table(
             {
-                "a": tile.symbols.take(tile.a[kept]),
-                "b": tile.symbols.take(tile.b[kept]),
-                "correlation": tile.correlation[kept],
-                "weakness": tile.weakness[kept],
+                "a": tile.symbols.take(forest.a),
+                "b": tile.symbols.take(forest.b),
+                "correlation": forest.correlation,
+                "weakness": forest.weakness,
             }
         )
 

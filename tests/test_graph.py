@@ -1,9 +1,11 @@
 """Graph contraction gives the same forests and components as Kruskal's algorithm."""
 
+import re
 from random import Random
 
 import pytest
 
+from marketlake.operators import graph
 from marketlake.operators.graph import connected_components, follow_to_roots, spanning_forest
 from tests import brute_force
 from tests.support import assert_rows, frame, tuples
@@ -42,3 +44,15 @@ def test_a_graph_without_edges(spark):
 def test_a_cycle_of_pointers_is_refused(spark):
     with pytest.raises(ValueError, match="cycle"):
         follow_to_roots(frame(spark, "node string, parent string", [("a", "b"), ("b", "c"), ("c", "a")]))
+
+
+def test_size_estimates_of_a_spanning_forest_do_not_compound_from_pass_to_pass(spark, monkeypatch, capsys):
+    pick = graph._pick_best_edges
+    monkeypatch.setattr(graph, "_pick_best_edges", lambda live: live.explain("cost") or pick(live))
+    # Each pass can only join neighbouring trees in twos, so sixteen nodes need four.
+    path = spark.range(1, 16).selectExpr("id - 1 AS a", "id AS b", "id & -id AS weight")
+
+    assert_rows(spanning_forest(path, ["weight", "a"]), path)
+
+    estimates = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
+    assert len(estimates) >= 4 and all(re.fullmatch(r"[\d.]+ (B|KiB)", size) for size in estimates)

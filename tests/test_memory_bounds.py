@@ -218,3 +218,16 @@ def test_peers_in_a_wide_market_take_little_memory(wide_market):
 
     places = np.ndenumerate(best)
     assert_rows(peers, [(f"s{a:04d}", at + 1, f"s{b:04d}", 45, expected[a, b]) for (a, at), b in places], relative=0)
+
+
+def test_the_spanning_tree_of_a_wide_market_takes_little_memory(wide_market):
+    returns, expected = wide_market
+    left, right = np.triu_indices(len(expected), 1)
+    order = np.argsort(-expected[left, right].round(9), kind="stable")
+    trees, edges = np.arange(len(expected)), []
+    for a, b in zip(left[order], right[order]):
+        if trees[a] != trees[b]:
+            trees[trees == trees[a]] = trees[b]
+            edges.append((f"s{a:04d}", f"s{b:04d}", expected[a, b]))
+
+    assert_rows(correlation.correlation_spanning_tree(returns), edges, relative=0)
