@@ -26,9 +26,12 @@ _SERVED_BARS = """
     SELECT {bar}, {no_metrics}, 1, year
     FROM {database}.daily_bars WHERE year >= year({derived_through}) AND date > {derived_through} AND ({is_priced})"""
 _DERIVED_THROUGH = "(SELECT date(coalesce(notes['{note}'], '0000-01-01')) FROM {database}.published)"
+# A symbol has one latest factor. Grouping tells Spark so, and it then drops the join from queries that use no factor.
 _WITH_LATEST_FACTOR = """(
     SELECT bars.*, coalesce(latest.latest_factor, 1) AS latest_factor
-    FROM {database}.served_bars bars LEFT JOIN {database}.latest_factors latest ON latest.symbol = bars.symbol)"""
+    FROM {database}.served_bars bars
+    LEFT JOIN (SELECT symbol, max(latest_factor) AS latest_factor FROM {database}.latest_factors GROUP BY symbol) latest
+    ON latest.symbol = bars.symbol)"""
 
 
 def view_name(security_class: str, adjustment: Adjustment) -> str:

@@ -39,11 +39,12 @@ DEFAULT_SYMBOL = "sz000001"
 DEFAULT_CONDITIONS = MappingProxyType({"class": "stock", "date": date(2025, 9, 19)})
 
 PRICE_VIEWS = [view_name(name, adjustment) for name in PRICE_DIGITS for adjustment in ADJUSTMENTS]
-VIEW_BY_SYMBOL = """
-    SELECT :stage AS stage, :view AS view_name, symbol, count(*) AS row_count, max(date) AS last_date,
+VIEW_ROWS = [f"SELECT '{view}' AS view_name, symbol, date, close, floatmv FROM {view}" for view in PRICE_VIEWS]
+VIEWS_BY_SYMBOL = f"""
+    SELECT :stage AS stage, view_name, symbol, count(*) AS row_count, max(date) AS last_date,
            min_by(close, date) AS first_close, max_by(close, date) AS last_close, max_by(floatmv, date) AS last_floatmv
-    FROM IDENTIFIER(:view)
-    GROUP BY symbol"""
+    FROM ({" UNION ALL ".join(VIEW_ROWS)})
+    GROUP BY view_name, symbol"""
 VIEW_BY_YEAR = """
     SELECT :view AS view_name, year(date) AS year, count(*) AS row_count, count(DISTINCT symbol) AS symbols,
            sum(volume) AS volume, min(close) AS min_close, max(close) AS max_close
@@ -161,8 +162,7 @@ def serve_other_sessions(spark: SparkSession, folder: str) -> DataFrame:
     reader.sql(f"USE {store.database}")
 
     def read_views(stage: str) -> DataFrame:
-        summaries = (reader.sql(VIEW_BY_SYMBOL, {"stage": stage, "view": view}) for view in PRICE_VIEWS)
-        return reduce(DataFrame.union, summaries)
+        return reader.sql(VIEWS_BY_SYMBOL, {"stage": stage})
 
     before = checkpoint(read_views("before"))
     with alongside(spark, lambda: append_new_days(store, inputs.read(ARCHIVES), inputs.run_date())):

@@ -13,6 +13,9 @@ from marketlake.schemas import Table
 
 _EDITION = "struct<last int, skipped array<int>, since map<string, int>>"
 _PUBLISHED = f"editions map<string, {_EDITION}>, notes map<string, string>"
+# A filter on the sorted column skips whole Parquet pages. By default one has 20,000 rows, which are a year of eighty
+# symbols, so stocks and funds share their pages. A page of this size holds a year of about two symbols.
+_BUCKET_PAGE_ROWS = 512
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
@@ -33,6 +36,7 @@ def define_table(spark: SparkSession, database: str, root: str, table: Table, bu
     name, layout = f"{database}.{table.name}", f"PARTITIONED BY ({', '.join(['batch', *table.partitioning])})"
     if table.bucketed:
         layout += f" CLUSTERED BY ({table.key[0]}) SORTED BY ({', '.join(table.key)}) INTO {buckets} BUCKETS"
+        layout += f" OPTIONS ('parquet.page.row.count.limit' = '{_BUCKET_PAGE_ROWS}')"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name}_batches ({_stored_schema(table)}) USING parquet {layout} "
         f"LOCATION {_quoted(root + '/' + table.name)}"

@@ -71,6 +71,14 @@ def test_ticks_become_bars_in_hash_tables_with_ties_broken_by_any_seq(spark, que
     assert "Sort" not in physical_plan(query("ticks_to_minute_bars"))
 
 
+def test_all_price_views_are_summarized_in_one_shuffle(query):
+    plan = physical_plan(query("serve_other_sessions"))
+
+    # Only the two forward-adjusted views need the latest factors, of which each shuffles one row per symbol.
+    assert shuffle_keys(plan) == ["symbol", "symbol", "view_name, symbol"]
+    assert len(re.findall(r"\(\d+\) Scan parquet \S*latest_factors", plan)) == 2
+
+
 def test_snapshots_are_paired_without_a_shuffle(query):
     assert "Exchange" not in physical_plan(query("pair_snapshots"))
 

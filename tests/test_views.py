@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import timedelta
 from itertools import count
 from urllib.parse import urlparse
 
@@ -90,6 +91,42 @@ def test_a_price_view_joins_the_bars_with_the_latest_factors_alone(derived):
     assert re.findall(r"Left keys \[\d+\]: \[(.*)#\d+\]", plan) == ["symbol"]
 
 
+def test_unadjusted_prices_are_read_without_the_latest_factors(derived):
+    plan = physical_plan(serve(derived).sql("SELECT symbol, date, close, floatmv FROM v_stock_bfq"))
+
+    assert not re.search("Join|latest_factors", plan)
+
+
+def test_a_price_view_skips_the_bars_of_the_other_class(spark, tmp_path):
+    store = Store.create(spark, str(tmp_path / "store"), buckets=1)
+    days = [str(day("2025-01-01") + timedelta(n)) for n in range(250)]
+    bars = [bar(f"{prefix}{n:03d}", when, 10.0) for prefix in ("sh600", "sh510") for n in range(20) for when in days]
+    adopt_tables(store, {DAILY_BARS: frame(spark, DAILY_BARS, bars)})
+    refresh_derived(store)
+    reader = serve(store)
+    reader.conf.set("spark.sql.adaptive.enabled", "false")
+
+    for view in ("v_stock_hfq", "v_etf_hfq"):
+        rows = reader.table(view)
+
+        assert len(rows.collect()) == len(bars) / 2
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert len(bars) / 2 <= scan.metrics().apply("numOutputRows").value() < len(bars) * 0.6
+
+
+def test_views_serve_bars_with_nulls_or_copies_and_symbols_without_a_latest_factor_once(spark, store):
+    no_close = (STOCK, None, None, None, None, None, None, day("2025-01-03"))
+    adopt_tables(store, {DAILY_BARS: frame(spark, DAILY_BARS, [*BARS, *BARS, no_close, bar(None, "2025-01-02", 1.0)])})
+    refresh_derived(store)
+    store.append(DAILY_BARS, frame(spark, DAILY_BARS, [bar("sz000001", "2025-01-06", 4.0)]))
+    reader = serve(store)
+
+    for view in ("v_stock_bfq", "v_stock_qfq"):
+        served = reader.sql(f"SELECT symbol, close, qfq_factor FROM {view}")
+
+        assert_rows(served, [(STOCK, 10.0, 1.0), (STOCK, 10.0, 1.0), (STOCK, None, 1.0), ("sz000001", 4.0, 1.0)])
+
+
 def test_backward_adjusted_views_are_plain_scans_cut_at_the_last_derived_day(derived):
     reader = serve(derived)
 
