running_vwap: stop shuffling a second row for every trade

Symptom: 0.05 GB of ticks made the query write 621 MB of shuffle and read 753 MB.
Evidence: Each trade became two wide rows, one for entering the last five minutes and one for leaving them. For 5.3 million trades the last shuffle took 11.6 million rows (343 MB), and the minute totals 146 MB.
Fix: Take the recent volume from range frames over 20-minute slices, and copy only the volumes of a slice's last five minutes. Twice as many tasks share the slices, because each sorts twice. Amounts are added in the same order as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 925 -> 971 s, shuffle 8.13 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 1007 -> 940 MB; at 6 GB of input CPU 5949 -> 4292 s, shuffle 52.16 -> 29.76 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 1118 -> 881 s, shuffle 7.72 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 973 -> 940 MB.

@@ -4,6 +4,8 @@ One symbol can hold a large share of all trades, so no task gets its whole day.
 day, and each slice then takes over from the small summaries of the slices before it.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,36 +16,42 @@ from marketlake.operators.trades import trade_value, valid_trades
 
 _DAY = ["symbol", "date"]
 _SLICE = [*_DAY, "_range"]
-_MICROS_PER_SECOND = 1_000_000
+# Longer slices need fewer copies of trades, and shorter ones spread a busy symbol over more tasks.
+_SPANS_PER_SLICE = 4
 
 
 def running_vwap(ticks: DataFrame, recent_seconds: int = 300) -> DataFrame:
     """Each valid trade with the day's volume and volume-weighted price so far, and the volume of the recent seconds.
 
-    `recent_volume` includes both ends of its span, and so every trade with an equal ts. It is a running sum too: a
-    trade's volume enters at its time, and leaves again when the span has passed. A slice is one minute.
+    `recent_volume` includes both ends of its span, and so every trade with an equal ts. A slice is four such spans
+    long, and also gets a copy of the volumes of the span before it.
     """
-    expiry = F.timestamp_add("MICROSECOND", F.lit(recent_seconds * _MICROS_PER_SECOND + 1), "ts")
-    enters = F.col("sign") > 0
-    of_trade = {"seq": F.col("seq"), "price": F.col("price"), "volume": F.col("volume"), "amount": trade_value()}
-    events = (
-        valid_trades(ticks)
-        .withColumn("date", F.to_date("ts"))
-        .withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumns({"ts": F.when(enters, F.col("ts")).otherwise(expiry), "change": F.col("sign") * F.col("volume")})
-        .withColumns({name: F.when(enters, value) for name, value in of_trade.items()})
+    trades, totals = valid_trades(ticks), {"volume": F.col("volume"), "amount": trade_value()}
+
+    # Each minute opens with one row that holds the totals of its day's earlier minutes.
+    before = earlier(_across_slices())
+    openings = (
+        trades.withColumn("date", F.to_date("ts"))
         .withColumn("_range", floor_time("ts"))
+        .groupBy(_SLICE)
+        .agg(*(F.sum(F.sum(value)).over(before).alias(f"opening_{name}") for name, value in totals.items()))
+        .withColumnRenamed("_range", "ts")
+        .drop("date")
     )
-
-    # Each slice opens with one row that holds the totals of its day's earlier slices.
-    totals, before = ("volume", "amount", "change"), earlier(_across_slices())
-    openings = events.groupBy(_SLICE).agg(*(F.sum(F.sum(total)).over(before).alias(total) for total in totals))
-    in_slice = Window.partitionBy(_SLICE)
-    volume, amount = (F.sum(total).over(running(in_slice.orderBy("ts", "seq"))) for total in ("volume", "amount"))
+    sliced = _overlapping_slices(trades.unionByName(openings, allowMissingColumns=True), recent_seconds)
+
+    # Spark would add up a sliding frame anew for every trade, so the span is the difference of two growing frames.
+    in_slice = f"PARTITION BY {', '.join(_SLICE)} ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING"
+    entered = F.expr(f"sum(volume) OVER ({in_slice} AND CURRENT ROW)")
+    expired = F.expr(f"sum(volume) OVER ({in_slice} AND INTERVAL '{recent_seconds}.000001' SECOND PRECEDING)")
+    in_minute = running(Window.partitionBy(*_SLICE, "minute").orderBy("ts", "seq"))
+    volume, amount = (F.sum(name).over(in_minute) for name in totals)
     return (
-        events.unionByName(openings, allowMissingColumns=True)
+        sliced.withColumn("recent_volume", entered - F.zeroifnull(expired))
+        .where(F.col("ts") >= F.col("_range"))
+        .withColumn("minute", floor_time("ts"))
+        .withColumns({name: F.coalesce(value, f"opening_{name}") for name, value in totals.items()})
         .withColumns({"day_volume": volume, "vwap": F.try_divide(amount, volume)})
-        .withColumn("recent_volume", F.sum("change").over(in_slice.orderBy("ts")))
         .where(F.isnotnull("seq"))
         .select("seq", "symbol", "ts", "price", "day_volume", "vwap", "recent_volume")
     )
@@ -58,6 +66,25 @@ def order_flow(ticks: DataFrame, large_volume: int = 5000) -> DataFrame:
     return _day_flows(_slice_flows(sliced, large_volume))
 
 
+def _overlapping_slices(rows: DataFrame, span_seconds: int) -> DataFrame:
+    """Shuffle rows into slices of whole minutes that start at `_range`, and give them their `date`.
+
+    A volume in the last span of a slice also goes to the next one, without its seq and price.
+    """
+    minutes = max(span_seconds * _SPANS_PER_SLICE // 60, 1)
+    ts, start, end = F.col("ts"), F.col("_range"), F.col("_range") + timedelta(minutes=minutes)
+    is_copied = F.isnotnull("volume") & (ts + timedelta(seconds=span_seconds) >= end)
+    # A task sorts its rows twice, by slice and by minute, so it gets half of its usual share.
+    tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn("_range", floor_time("ts", minutes))
+        .withColumn("_range", F.explode(F.when(is_copied, F.array(start, end)).otherwise(F.array(start))))
+        .withColumns({name: F.when(ts >= start, F.col(name)) for name in ("seq", "price")})
+        .repartition(tasks, "symbol", "_range")
+        .withColumn("date", F.to_date("ts"))
+    )
+
+
 def _slice_flows(sliced: DataFrame, large_volume: int) -> DataFrame:
     """Each slice's volume by side, as far as the slice itself can tell. The rest is its `lead_volume`."""
     in_order = Window.partitionBy(_SLICE).orderBy("ts", "seq")
