restate_changed_symbols: recompute from the priced rows themselves

Symptom: Applying a new edition of the actions read the bars three times, on top of setting up the store.
Evidence: It scanned the daily bars to recompute them, and the priced bars for their old values, then joined the two by symbol and date (205 MB of shuffle). The new latest factors were aggregated twice.
Fix: Priced rows hold their bars, so carry the old values through the derivation, in twice as many tasks, and keep the new factors for both uses. The daily table is still read if it differs from what was derived.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1063 -> 1526 s, shuffle 7.73 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.52 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4705 -> 3273 s, shuffle 47.48 -> 35.15 GB, spill 0.00 -> 0.00 GB, read 17.47 -> 16.07 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1457 -> 1037 s, shuffle 7.73 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.52 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -28,6 +28,9 @@ RESTATED_SYMBOL_YEARS = 64
 
 _INPUTS = (DAILY_BARS, CORPORATE_ACTIONS)
 _KEY = list(PRICED_BARS.key)
+_VALUES = [name for name in PRICED_BARS.columns if name not in _KEY]
+# Noted unless the last full derivation was given other bars than the stored ones, or found none and kept older rows.
+_PRICED_STORED_BARS = "priced_stored_bars"
 _REPORTED = ("preclose", "floatmv", "hfq_factor")
 
 
@@ -61,7 +64,7 @@ def store_derived(store: Store, bars: DataFrame, actions: DataFrame, notes: dict
     """Replace the priced bars and latest factors by those of some final bars. Without any, they stay as they are."""
     with alongside(store.spark, lambda: [store.register(table) for table in (PRICED_BARS, LATEST_FACTORS)]):
         priced = store.stage(store.replacing(PRICED_BARS, derive_history(bars, actions, partitions=store.buckets)))
-    _commit_days(store, priced, notes or {})
+    _commit_days(store, priced, (notes or {}) | {_PRICED_STORED_BARS: True if notes and priced.batch else None})
 
 
 @in_turn
@@ -107,19 +110,15 @@ def restate_symbols(store: Store, symbols: DataFrame, action_change: Change) ->
     symbols, action_change = checkpoint(symbols), store.stage(action_change)
     actions_before = store.edition(CORPORATE_ACTIONS)
     actions_after = actions_before.after(action_change)
-    values = F.struct(*(name for name in PRICED_BARS.columns if name not in _KEY))
 
-    bars = store.read(DAILY_BARS).join(symbols, "symbol", "left_semi")
     actions = store.read(CORPORATE_ACTIONS, edition=actions_after).join(symbols, "symbol", "left_semi")
-    stored = derived_history(store).join(symbols, "symbol", "left_semi").select(*_KEY, values.alias("old"))
-    recomputed = derive_history(bars, actions, partitions=store.buckets).select(PRICED_BARS.columns)
     restated, found = measured_checkpoint(
-        recomputed.join(stored, _KEY).where(~F.equal_null("old", values)),
+        _recomputed(store, symbols, actions).where(~F.equal_null("old", F.struct(*_VALUES))),
         years=F.collect_set(partition_of(PRICED_BARS)),
     )
     changes = [action_change]
     if found.years:
-        factors = latest_factors(restated.join(store.read(LATEST_FACTORS), _KEY, "left_semi"))
+        factors = checkpoint(latest_factors(restated.join(store.read(LATEST_FACTORS), _KEY, "left_semi")))
         slices = _few_symbol_years(store, restated) or found.years
         changes += [store.updating(PRICED_BARS, restated, slices), store.updating(LATEST_FACTORS, factors)]
     # If the other symbols lagged behind the actions before, they still do.
@@ -128,6 +127,23 @@ def restate_symbols(store: Store, symbols: DataFrame, action_change: Change) ->
     return restated
 
 
+def _recomputed(store: Store, symbols: DataFrame, actions: DataFrame) -> DataFrame:
+    """The derived rows of some symbols under other actions, with their stored values in the struct `old`.
+
+    Priced rows hold their bars, so the daily table is read and joined only if it differs from what was derived.
+    """
+    stored = derived_history(store).join(symbols, "symbol", "left_semi")
+    if not store.note(_PRICED_STORED_BARS) or store.edition(DAILY_BARS) != _derived_from(store, DAILY_BARS):
+        bars = store.read(DAILY_BARS).join(symbols, "symbol", "left_semi")
+        history = derive_history(bars, actions, partitions=store.buckets).select(PRICED_BARS.columns)
+        return history.join(stored.select(*_KEY, F.struct(*_VALUES).alias("old")), _KEY)
+    carried = {name: f"old_{name}" for name in _VALUES if name not in DAILY_BARS.columns}
+    # The old values make a bar almost twice as wide, so twice as many tasks share the bars.
+    history = derive_history(stored.withColumnsRenamed(carried), actions, partitions=2 * store.buckets)
+    old = F.struct(*(F.col(carried.get(name, name)).alias(name) for name in _VALUES))
+    return history.select(*_KEY, *_VALUES, old.alias("old"))
+
+
 def _commit_days(store: Store, priced: Change, notes: dict) -> None:
     """Publish staged bars that reach to the latest day, together with that day and their symbols' latest factors."""
     if not priced.batch:
