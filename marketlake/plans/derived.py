restate_changed_symbols: compare the finished values only

Symptom: The stage that recomputes the changed symbols took more CPU than deriving and writing all of them (23 s against 18 s).
Evidence: Spark pushes the test for changed rows below the last projection, and so copies every rounding formula into it.
Fix: Count the recomputed rows before the test, which keeps it on the finished values. Record the measured costs in the notes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1063 -> 1526 s, shuffle 7.73 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.52 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4705 -> 3273 s, shuffle 47.48 -> 35.15 GB, spill 0.00 -> 0.00 GB, read 17.47 -> 16.07 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1457 -> 1037 s, shuffle 7.73 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.52 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -141,7 +141,8 @@ def _recomputed(store: Store, symbols: DataFrame, actions: DataFrame) -> DataFra
     # The old values make a bar almost twice as wide, so twice as many tasks share the bars.
     history = derive_history(stored.withColumnsRenamed(carried), actions, partitions=2 * store.buckets)
     old = F.struct(*(F.col(carried.get(name, name)).alias(name) for name in _VALUES))
-    return history.select(*_KEY, *_VALUES, old.alias("old"))
+    # Counting here keeps later filters on the finished values. Spark would otherwise copy every formula into them.
+    return history.select(*_KEY, *_VALUES, old.alias("old")).observe("recomputed", F.count("*").alias("rows"))
 
 
 def _commit_days(store: Store, priced: Change, notes: dict) -> None:
